@@ -167,16 +167,18 @@ WITH marked AS (
     SELECT article_id, para_pos, qa_pos, generate_subscripts(answers, 1)::INT - 1 AS answer_pos, context,
            is_impossible, unnest(answers).text AS text, unnest(answers).answer_start AS answer_start
     FROM ({_QUESTIONS})),
-spelled AS (
-    SELECT *, CASE WHEN answer_start BETWEEN 0 AND length(context)
-                   THEN substr(context, answer_start + 1, length(text)) = text ELSE false END AS in_place,
-           CASE WHEN NOT in_place THEN string_split(context, '') END AS letters, string_split(text, '') AS wanted
+halves AS (
+    SELECT *, least(greatest(answer_start, 0), length(context)) AS origin,
+           context[: origin + length(text)] AS head, context[origin + 1 :] AS tail
     FROM marked),
+candidates AS (
+    SELECT *, [CASE WHEN contains(head, text) THEN length(regexp_extract(head, '(?s)^(.*)' || regexp_escape(text), 1)) END,
+               CASE WHEN contains(tail, text) THEN origin + instr(tail, text) - 1 END] AS found
+    FROM halves),
 located AS (
-    SELECT *, CASE WHEN answer_start IS NULL OR text = '' THEN NULL WHEN in_place THEN answer_start
-                   ELSE list_min([(abs(i::HUGEINT - answer_start), i) FOR i IN range(len(letters))
-                                  IF letters[i + 1 : i + len(wanted)] = wanted])[2] END AS true_start
-    FROM spelled)
+    SELECT *, CASE WHEN answer_start IS NOT NULL AND text != ''
+                   THEN list_min([(abs(i::HUGEINT - answer_start), i) FOR i IN found IF i IS NOT NULL])[2] END AS true_start
+    FROM candidates)
 SELECT article_id, para_pos, qa_pos, answer_pos,
        CASE WHEN context IS NULL OR answer_start IS NULL OR coalesce(text, '') = '' THEN 'incomplete'
             WHEN true_start = answer_start THEN 'ok'

@@ -18,14 +18,18 @@ from clausemill.operators.contracts import (
 )
 from clausemill.operators.deliveries import check_files, delivered_articles, rejected_files
 from clausemill.operators.inference import BATCH_SIZE, classify_texts
+from clausemill.runtime import materialize
 from clausemill.sources.store import StoredTable
 from clausemill.streaming.runner import MicroBatch, start
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 
-def quarantine_batch(checked: MicroBatch, quarantine: StoredTable) -> None:
-    if checked.is_new_to(quarantine):
-        quarantine.append(rejected_files(checked.rows).hint("rebalance"), checked.stamp)
+def accepted_articles(files: MicroBatch, quarantine: StoredTable) -> DataFrame:
+    """Parse a batch of files once, add the rejected ones to ``quarantine`` and return the others' articles."""
+    checked = materialize(check_files(files.rows.hint("rebalance")))
+    if files.is_new_to(quarantine):
+        quarantine.append(rejected_files(checked), files.stamp)
+    return delivered_articles(checked)
 
 
 def ingest_corpus(
@@ -41,11 +45,9 @@ def ingest_corpus(
     }
 
     def apply_batch(batch: MicroBatch) -> None:
-        quarantine_batch(batch, quarantine)
-        if batch.is_new_to(delivered):
-            delivered.append(delivered_articles(batch.rows).withColumns(derived).hint("rebalance"), batch.stamp)
+        delivered.append(accepted_articles(batch, quarantine).withColumns(derived), batch.stamp)
 
-    return start(check_files(deliveries), apply_batch, output, interval)
+    return start(deliveries, apply_batch, delivered, interval)
 
 
 def count_classes(
@@ -64,10 +66,9 @@ def count_classes(
     )
 
     def apply_batch(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            table.replace(batch.rows.withColumn("kept", is_kept(min_class_size)).coalesce(1), notes=batch.stamp)
+        table.replace(batch.rows.withColumn("kept", is_kept(min_class_size)), notes=batch.stamp)
 
-    return start(counts, apply_batch, output, interval, "complete")
+    return start(counts, apply_batch, table, interval, "complete")
 
 
 def classify_articles(
@@ -86,9 +87,4 @@ def classify_articles(
     )
     disagrees = (F.col("title_type") != UNKNOWN) & ~F.col("title_type").eqNullSafe(F.col("predicted"))
     predictions = classify_texts(texts, tokenizer, classifier, batch_size).withColumn("disagrees", disagrees)
-
-    def apply_batch(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            table.append(batch.rows, batch.stamp)
-
-    return start(predictions, apply_batch, output, interval)
+    return start(predictions, lambda batch: table.append(batch.rows, batch.stamp), table, interval)

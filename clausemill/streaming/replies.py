@@ -26,12 +26,7 @@ def keep_latest_replies(replies: DataFrame, output: str, interval: str | None =
         )
         .select(*CALL_KEY, "calls", "failed", "latest.reply_id", "latest.reply")
     )
-
-    def apply_batch(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            table.merge(batch.rows, on=CALL_KEY, notes=batch.stamp)
-
-    return start(requests, apply_batch, output, interval, "update")
+    return start(requests, lambda batch: table.merge(batch.rows, CALL_KEY, notes=batch.stamp), table, interval, "update")
 
 
 def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -51,10 +46,9 @@ def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, int
     }
 
     def apply_batch(batch: MicroBatch) -> None:
-        if not batch.is_new_to(table):
-            return
-        mentioned = answers.join(broadcast_if_small(batch.rows.select("article_id").distinct()), "article_id", "left_semi")
-        counts = salted_lookup(batch.rows, mentioned, REQUEST_KEY, salt_by="reply_id").select(
+        calls = materialize(batch.rows)
+        mentioned = answers.join(broadcast_if_small(calls.select("article_id").distinct()), "article_id", "left_semi")
+        counts = salted_lookup(calls, mentioned, REQUEST_KEY, salt_by="reply_id").select(
             "model",
             F.to_date("requested_at").alias("day"),
             *(flag.cast("bigint").alias(name) for name, flag in tallies.items()),
@@ -64,4 +58,4 @@ def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, int
         days = counts.groupBy("model", "day").agg(*(F.sum(name).alias(name) for name in tallies))
         table.replace(days.withColumn("accuracy", F.try_divide("correct", "scored")), notes=batch.stamp)
 
-    return start(replies.dropDuplicates(["reply_id"]), apply_batch, output, interval)
+    return start(replies.dropDuplicates(["reply_id"]), apply_batch, table, interval)

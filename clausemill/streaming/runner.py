@@ -1,8 +1,8 @@
 """Starting streams whose batches reach stored tables exactly once.
 
 Spark replays the last batch after a stop. Each table records the number of the last batch in the
-same step as that batch's rows, so a replay finds its work done. The stream's checkpoint lies in the
-output folder, beside the tables, and the two must be kept together.
+same step as that batch's rows, so a replay finds its work done. The stream's checkpoint lies inside
+its table's folder, so the two stay together.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,25 +39,28 @@ class MicroBatch:
 
 def start(
     stream: DataFrame,
-    apply_batch: Callable[[MicroBatch], None],
-    output: str,
+    apply_batch: Callable[[MicroBatch], object],
+    table: StoredTable,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop."""
+    """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop.
+
+    ``table`` is the one that ``apply_batch`` writes last.
+    """
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        try:
-            # Computed in full even on a replay, because that is what commits the stream's state.
-            rows.persist().write.format("noop").mode("append").save()
-            apply_batch(MicroBatch(rows, number))
-        finally:
-            rows.unpersist()
+        batch = MicroBatch(rows, number)
+        if batch.is_new_to(table):
+            apply_batch(batch)
+        else:
+            # Computing the rows is what commits the stream's state.
+            rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{output}/_checkpoint")
+        return writer.start(checkpointLocation=f"{table.folder.path}/_checkpoint")
 
 
 @contextmanager

@@ -11,21 +11,15 @@ from clausemill.functions.text import Sliding
 from clausemill.models.interfaces import Encoder, Generator
 from clausemill.operators.chunks import CHUNK, chunk_id, chunk_texts
 from clausemill.operators.contracts import CONTRACT_KEY
-from clausemill.operators.deliveries import (
-    DELIVERY_ORDER,
-    check_files,
-    delivered_articles,
-    latest_versions,
-    newer_than,
-)
+from clausemill.operators.deliveries import DELIVERY_ORDER, latest_versions, newer_than
 from clausemill.operators.search import HITS
 from clausemill.plans.answer import answer_from_chunks
 from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits
 from clausemill.plans.index import embedded
-from clausemill.runtime import materialize, side_by_side
+from clausemill.runtime import materialize
 from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
 from clausemill.sources.store import StoredTable
-from clausemill.streaming.corpus import quarantine_batch
+from clausemill.streaming.corpus import accepted_articles
 from clausemill.streaming.runner import MicroBatch, start
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
@@ -51,21 +45,16 @@ def update_index(
     is_indexed = (F.col("corpus") == corpus) & (title_type("title", contract_types) != UNKNOWN)
     contract_type = title_type("filename", contract_types)
 
-    def replace_chunks(batch: MicroBatch) -> None:
-        # The versions are written last: until then, a replay of the batch arrives at the same winners.
-        if not batch.is_new_to(versions):
-            return
-        winners = latest_versions(delivered_articles(batch.rows).where(is_indexed))
+    def apply_batch(batch: MicroBatch) -> None:
+        winners = latest_versions(accepted_articles(batch, quarantine).where(is_indexed))
         winners = materialize(newer_than(winners, versions.read()) if versions.exists() else winners)
         chunks = chunk_texts(winners.withColumn("contract_type", contract_type), window)
         rows = embedded(chunks.withColumn("chunk_id", chunk_id("filename")), encoder)
         collection.merge(rows, on=["filename"], outdated=winners)
+        # Written last: until then, a replay of the batch finds the same winners and repeats the same merge.
         versions.merge(winners.select(*CONTRACT_KEY, *DELIVERY_ORDER), on=CONTRACT_KEY, notes=batch.stamp)
 
-    def apply_batch(batch: MicroBatch) -> None:
-        side_by_side(spark, lambda: quarantine_batch(batch, quarantine), lambda: replace_chunks(batch))
-
-    return start(check_files(deliveries), apply_batch, feed, interval)
+    return start(deliveries, apply_batch, versions, interval)
 
 
 def chunks_with_source_file(spark: SparkSession, folder: str, name: str = DEFAULT_COLLECTION) -> DataFrame:
@@ -90,8 +79,7 @@ def answer_arriving_questions(
     answers, calls = StoredTable(spark, f"{output}/answers"), StoredTable(spark, f"{output}/calls")
 
     def apply_batch(batch: MicroBatch) -> None:
-        if batch.is_new_to(answers):
-            answered = answer_from_chunks(batch.rows, collection.read(), encoder, generator, calls, k, limits)
-            answers.append(answered, batch.stamp)
+        answered = answer_from_chunks(batch.rows, collection.read(), encoder, generator, calls, k, limits)
+        answers.append(answered, batch.stamp)
 
-    return start(questions, apply_batch, output, interval)
+    return start(questions, apply_batch, answers, interval)
