@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clausemill.models.interfaces import SpecialIds
+
 
 def batch_udf(compute: Callable[..., pa.Array], return_type: str, batch_size: int) -> Callable[..., Column]:
     """A column function that calls ``compute`` on Arrow arrays of at most ``batch_size`` rows.
@@ -60,3 +62,8 @@ def padded(rows: Sequence[Sequence[int]], padding_id: int) -> tuple[np.ndarray,
     input_ids = np.full(mask.shape, padding_id, np.int64)
     input_ids[mask] = np.concatenate(rows)
     return input_ids, mask.astype(np.int64)
+
+
+def model_inputs(rows: Sequence[Sequence[int]], special: SpecialIds) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``padded``, with each row between a start and an end mark."""
+    return padded([np.concatenate([[special.start], row, [special.separator]]) for row in rows], special.padding)

@@ -1,12 +1,11 @@
 """Counting the words and word pairs of a batch of texts.
 
 A token is a run of two or more letters, numbers or underscores in the lower-cased text. Terms are
-the tokens and each two consecutive tokens. Counting happens on integer codes, so the string of a
-word pair is built once per batch and not once per occurrence.
+the tokens and each two consecutive tokens. The pattern runs once per distinct spelling and counting
+happens on integer codes, so no string is built per occurrence.
 """
 
 import re
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +15,16 @@ import pyarrow.compute as pc
 _TOKEN = re.compile(r"\w{2,}")
 
 
+class TokenStream(NamedTuple):
+    """All tokens of a batch in order: number ``i`` is ``spellings[codes[i]]`` and stands in text ``rows[i]``."""
+
+    spellings: pa.Array
+    codes: np.ndarray
+    rows: np.ndarray
+
+
 class TermCounts(NamedTuple):
-    """A sparse matrix, by row: text ``rows[i]`` has term ``terms[columns[i]]`` ``counts[i]`` times."""
+    """A sorted sparse matrix: text ``rows[i]`` has the term ``terms[columns[i]]`` ``counts[i]`` times."""
 
     terms: pa.Array
     rows: np.ndarray
@@ -25,21 +32,26 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
 
 
-def split_tokens(texts: Sequence[str]) -> pa.ListArray:
-    return pa.array((_TOKEN.findall(text.lower()) for text in texts), pa.list_(pa.string()), size=len(texts))
-
+def split_tokens(texts: pa.Array) -> TokenStream:
+    runs = pc.ascii_split_whitespace(texts)
+    distinct = runs.flatten().dictionary_encode()
+    per_run = pa.array([_TOKEN.findall(run.lower()) for run in distinct.dictionary.to_pylist()], pa.list_(pa.string()))
+    coded = per_run.flatten().dictionary_encode()
+    tokens = pa.ListArray.from_arrays(per_run.offsets, coded.indices).take(distinct.indices)
+    rows = pc.list_parent_indices(runs).take(pc.list_parent_indices(tokens))
+    return TokenStream(coded.dictionary, tokens.flatten().to_numpy().astype(np.int64), rows.to_numpy())
 
-def count_terms(tokens: pa.ListArray) -> TermCounts:
-    coded = tokens.flatten().dictionary_encode()
-    words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    owners = pc.list_parent_indices(tokens).to_numpy()
 
-    adjacent = owners[1:] == owners[:-1]
+def count_terms(tokens: TokenStream, vocabulary: pa.Array | None = None) -> TermCounts:
+    """Count all terms, or only those of a ``vocabulary``, whose positions then are the columns."""
+    words, codes, rows = tokens
+    adjacent = rows[1:] == rows[:-1]
     pairs = pa.array((codes[:-1] * len(words) + codes[1:])[adjacent]).dictionary_encode()
     first, second = np.divmod(pairs.dictionary.to_numpy(), len(words))
     terms = pa.concat_arrays([words, pc.binary_join_element_wise(words.take(first), words.take(second), " ")])
-
-    pair_codes = pairs.indices.to_numpy() + len(words)
-    cells = np.concatenate([owners * len(terms) + codes, owners[1:][adjacent] * len(terms) + pair_codes])
-    cells, counts = np.unique(cells, return_counts=True)
+    columns = np.concatenate([codes, pairs.indices.to_numpy() + len(words)])
+    rows = np.concatenate([rows, rows[1:][adjacent]])
+    if vocabulary is not None:
+        terms, columns = vocabulary, pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[columns]
+    cells, counts = np.unique((rows * len(terms) + columns)[columns >= 0], return_counts=True)
     return TermCounts(terms, *np.divmod(cells, len(terms)), counts)

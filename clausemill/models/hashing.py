@@ -17,7 +17,7 @@ class HashingEncoder:
         self.dimensions = dimensions
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        found = count_terms(split_tokens(texts))
+        found = count_terms(split_tokens(pa.array(texts, pa.string())))
         terms = found.terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
         digests = b"".join([md5(term, usedforsecurity=False).digest() for term in terms])
         hashes = np.frombuffer(digests, ">u4")[::4].astype(np.int64)[found.columns]

@@ -23,7 +23,7 @@ from clausemill.sources.store import StoredTable
 
 INTERCEPT = "<intercept>"
 # Every task returns a whole gradient, which only pays if it has this many contracts to work on.
-_MIN_CONTRACTS_PER_TASK = 1_000
+_MIN_CONTRACTS_PER_TASK = 800
 
 
 @dataclass(frozen=True)

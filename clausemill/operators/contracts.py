@@ -12,16 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.functions.common import ordered_concat
+from clausemill.functions.common import constant, ordered_concat
 from clausemill.functions.keywords import title_type
 from clausemill.functions.text import first_words, has_word
 from clausemill.operators.skew import top_per_group
-from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize
+from clausemill.runtime import MAX_LOOKUP_ROWS, collect_if_small, materialize
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 CONTRACT_KEY = ["corpus", "filename"]
 MIN_CLASS_SIZE = 5
 MAX_PARTS_PER_ROW = 256
+HAS_TEXT = "array_max(paragraphs.context) IS NOT NULL"
+
+_IS_PART = f"title IS NOT NULL AND {HAS_TEXT}"
+_MAX_INLINED_CLASSES = 500
 
 
 @dataclass(frozen=True)
@@ -81,49 +85,55 @@ def article_text() -> Column:
     return F.concat_ws("\n", "paragraphs.context")
 
 
-def has_text() -> Column:
-    """Whether an article has a non-null context."""
-    return F.array_max("paragraphs.context").isNotNull()
-
-
 def contract_parts(articles: DataFrame) -> DataFrame:
     """The articles that belong to a contract, with ``filename`` and ``text`` added."""
-    named = articles.where(F.col("title").isNotNull() & has_text())
-    return named.withColumns({"filename": F.col("title"), "text": article_text()})
+    return articles.where(_IS_PART).withColumns({"filename": F.col("title"), "text": article_text()})
 
 
-def assemble(articles: DataFrame, order: Sequence[str] = ("article_id",), by: Sequence[str] = ()) -> DataFrame:
-    """One row per corpus, title and value of ``by``, with its whole ``text`` and ``n_paragraphs``."""
+def assemble(
+    articles: DataFrame, order: Sequence[str] = ("article_id",), by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """One row per corpus, title and value of ``by``, with its whole ``text`` and ``n_paragraphs``.
+
+    ``tasks`` fixes the number of partitions, where Spark would size them by bytes and not by the work to come.
+    """
+    parts = contract_parts(articles)
     return (
-        contract_parts(articles)
+        (parts.repartition(tasks, *CONTRACT_KEY) if tasks else parts)
         .groupBy(*CONTRACT_KEY, *by)
         .agg(
             ordered_concat("\n", "text", list(order)).alias("text"),
-            F.sum(F.size(F.array_compact("paragraphs.context"))).alias("n_paragraphs"),
+            F.expr("sum(size(array_compact(paragraphs.context))) AS n_paragraphs"),
         )
     )
 
 
-def gather(articles: DataFrame, by: Sequence[str] = (), max_parts: int = MAX_PARTS_PER_ROW) -> Contracts:
+def gather(
+    articles: DataFrame, by: Sequence[str] = (), max_parts: int = MAX_PARTS_PER_ROW, tasks: int | None = None
+) -> Contracts:
     """Group articles into contracts, leaving those of more than ``max_parts`` articles in parts.
 
     ``by`` names further key columns, which must follow from the title. Finding the oversized
     contracts reads no text.
     """
     on = ["corpus", "title"]
-    sizes = articles.where("title IS NOT NULL").groupBy(*on).count()
-    oversized = sizes.where(F.col("count") > max_parts).drop("count")
+    oversized = articles.where("title IS NOT NULL").groupBy(*on).count().where(f"count > {max_parts}").drop("count")
     listed = collect_if_small(oversized, MAX_LOOKUP_ROWS)
-    if listed is not None:
-        if listed.num_rows == 0:
-            return Contracts(assemble(articles, by=by).drop("n_paragraphs"))
+    if listed is None:
+        # Adaptive execution splits the hot keys of a join only if its inputs are plain scans.
+        oversized = materialize(oversized.hint("rebalance"))
+    elif listed.num_rows:
         oversized = F.broadcast(articles.sparkSession.createDataFrame(listed))
     else:
-        # As a plain join input, and not an aggregate, it lets adaptive execution split the hot keys.
-        oversized = materialize(oversized.hint("rebalance"))
-    whole = assemble(articles.join(oversized, on, "left_anti"), by=by).drop("n_paragraphs")
+        return Contracts(_whole(articles, by, tasks))
     parts = contract_parts(articles.join(oversized, on, "left_semi"))
-    return Contracts(whole, parts.select(*CONTRACT_KEY, *by, F.col("article_id").alias("position"), "text"))
+    parts = parts.select(*CONTRACT_KEY, *by, F.col("article_id").alias("position"), "text")
+    whole = _whole(articles.join(oversized, on, "left_anti"), by, tasks)
+    return Contracts(whole, parts.repartition(tasks, "position") if tasks else parts)
+
+
+def _whole(articles: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
+    return assemble(articles, by=by, tasks=tasks).drop("n_paragraphs")
 
 
 def label_titles(articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES) -> DataFrame:
@@ -146,15 +156,9 @@ def class_counts(
     articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES, min_class_size: int = MIN_CLASS_SIZE
 ) -> DataFrame:
     """Contracts per corpus and type, their share of the corpus, and whether the type is ``kept``."""
-    names = contract_parts(articles).select(*CONTRACT_KEY).distinct()
-    typed = names.withColumn("contract_type", title_type("filename", contract_types))
-    counts = typed.groupBy("corpus", "contract_type").agg(F.count("*").alias("contracts"))
-    return counts.withColumns(
-        {
-            "share": F.col("contracts") / F.sum("contracts").over(Window.partitionBy("corpus")),
-            "kept": is_kept(min_class_size),
-        }
-    )
+    counts = _count_types(articles.withColumn("contract_type", title_type("title", contract_types)))
+    share = F.col("contracts") / F.sum("contracts").over(Window.partitionBy("corpus"))
+    return counts.withColumns({"share": share, "kept": is_kept(min_class_size)}).drop("most_parts")
 
 
 def labelled_articles(
@@ -164,14 +168,34 @@ def labelled_articles(
 
     The filter needs titles only, so it runs before any text is shuffled.
     """
-    kept = class_counts(articles, contract_types, min_class_size).where("kept").select("corpus", "contract_type")
-    typed = articles.withColumn("contract_type", title_type("title", contract_types))
-    return typed.join(broadcast_if_small(kept), kept.columns, "left_semi")
+    return _keep_supported(articles, contract_types, min_class_size)[0]
 
 
 def labelled_contracts(
-    articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES, corpus: str | None = None
+    articles: DataFrame,
+    contract_types: Sequence[str] = CONTRACT_TYPES,
+    min_class_size: int = MIN_CLASS_SIZE,
+    tasks: int | None = None,
 ) -> Contracts:
-    """The contracts that feed the classifiers and the index, of one corpus or of all."""
-    chosen = articles if corpus is None else articles.where(F.col("corpus") == corpus)
-    return gather(labelled_articles(chosen, contract_types), by=["contract_type"])
+    """The contracts that feed the classifiers and the index."""
+    labelled, may_be_oversized = _keep_supported(articles, contract_types, min_class_size)
+    by = ["contract_type"]
+    return gather(labelled, by, tasks=tasks) if may_be_oversized else Contracts(_whole(labelled, by, tasks))
+
+
+def _count_types(typed: DataFrame) -> DataFrame:
+    sizes = typed.where(_IS_PART).groupBy("corpus", "contract_type", "title").count()
+    return sizes.groupBy("corpus", "contract_type").agg(F.expr("count(*) AS contracts"), F.expr("max(count) AS most_parts"))
+
+
+def _keep_supported(articles: DataFrame, contract_types: Sequence[str], min_class_size: int) -> tuple[DataFrame, bool]:
+    """The labelled articles, and whether any of their contracts may be oversized, from one counting pass."""
+    typed = articles.withColumn("contract_type", title_type("title", contract_types))
+    kept = _count_types(typed).where(is_kept(min_class_size))
+    listed = collect_if_small(kept, _MAX_INLINED_CLASSES)
+    if listed is None:
+        return typed.join(kept, ["corpus", "contract_type"], "left_semi"), True
+    classes = listed.to_pylist()
+    pairs = constant([[row["corpus"], row["contract_type"]] for row in classes], "array<array<string>>")
+    labelled = typed.where(F.array_contains(pairs, F.array("corpus", "contract_type")))
+    return labelled, any(row["most_parts"] > MAX_PARTS_PER_ROW for row in classes)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.functions.batches import batch_udf, from_rows, padded, to_rows
+from clausemill.functions.batches import batch_udf, from_rows, model_inputs, padded, to_rows
 from clausemill.functions.text import Sliding
 from clausemill.functions.vectors import argmax, top_probability
 from clausemill.models.interfaces import Encoder, SequenceClassifier, SpanModel, Tokenizer
@@ -44,14 +44,16 @@ def classify_texts(
     length: int = MAX_LENGTH,
 ) -> DataFrame:
     """Replace ``text`` by the ``predicted`` label and its ``probability``. The model reads ``length`` tokens."""
-    special = tokenizer.special
 
     def class_logits(batch: pa.Array) -> pa.Array:
-        sequences = [np.r_[special.start, ids[: length - 2], special.separator] for ids in tokenizer.ids(batch.to_pylist())]
-        return from_rows(classifier.logits(*padded(sequences, special.padding)), np.float64)
+        sequences = [ids[: length - 2] for ids in tokenizer.ids(batch.to_pylist())]
+        return from_rows(classifier.logits(*model_inputs(sequences, tokenizer.special)), np.float64)
 
     scored = texts.withColumn("logits", batch_udf(class_logits, "array<double>", batch_size)("text"))
-    decoded = {"predicted": decode_label(argmax("logits"), list(classifier.labels)), "probability": top_probability("logits")}
+    decoded = {
+        "predicted": decode_label(argmax("logits"), list(classifier.labels)),
+        "probability": top_probability("logits"),
+    }
     return scored.withColumns(decoded).drop("text", "logits")
 
 

@@ -79,6 +79,21 @@ def per_clause(paragraphs: DataFrame) -> DataFrame:
     return listed.withColumn("questions", F.filter("questions", lambda qa: qa["clause"] == F.col("clause")))
 
 
+def question_tags(articles: DataFrame, clause_types: Sequence[str] = CLAUSE_TYPES) -> DataFrame:
+    """Every distinct wording of a question, how often it is ``asked`` and ``answered``, and its ``clause``.
+
+    A null clause shows which annotations no tracked clause makes use of.
+    """
+    has_answer = F.size(usable_answers(F.col("answers"), F.col("is_impossible"))) > 0
+    wordings = (
+        flatten_questions(articles)
+        .where("question IS NOT NULL")
+        .groupBy("question")
+        .agg(F.count("*").alias("asked"), F.count_if(has_answer).alias("answered"))
+    )
+    return wordings.withColumn("clause", first_keyword("question", clause_types))
+
+
 def first_articles(articles: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` articles with the lowest ids, numbered by ``sample_pos``: a sample for a fixed budget.
 

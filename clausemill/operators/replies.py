@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from clausemill.functions.answers import matches_gold, says_not_found
 from clausemill.functions.batches import batch_udf, from_rows
 from clausemill.functions.common import constant
+from clausemill.functions.text import has_word, single_spaced, strip
 from clausemill.operators.metrics import by_clause
-from clausemill.operators.questions import QUESTION_KEY, REQUEST_KEY, per_clause, per_question
+from clausemill.operators.questions import PARAGRAPH_KEY, QUESTION_KEY, REQUEST_KEY, per_clause, per_question
 from clausemill.operators.splits import SEED
 from clausemill.runtime import collect_bounded
 from clausemill.taxonomy import NOT_FOUND
@@ -25,15 +26,16 @@ RESAMPLES = 1_000
 MAX_MODELS = 10_000
 
 
+def latest_replies(replies: DataFrame) -> DataFrame:
+    """Per model and request, the latest successful reply as ``predicted``; a null one counts as empty."""
+    latest = F.max_by(F.coalesce("reply", F.lit("")), F.struct(*CALL_ORDER))
+    return replies.where("status = 'ok'").groupBy(*CALL_KEY).agg(latest.alias("predicted"))
+
+
 def judge_replies(replies: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """Judge each model's latest successful reply to every question of the asked paragraphs."""
-    latest = (
-        replies.where("status = 'ok'")
-        .groupBy(*CALL_KEY)
-        .agg(F.max_by(F.coalesce("reply", F.lit("")), F.struct(*CALL_ORDER)).alias("predicted"))
-    )
     gold, predicted = F.col("gold"), F.col("predicted")
-    return latest.join(per_question(paragraphs), REQUEST_KEY).select(
+    return latest_replies(replies).join(per_question(paragraphs), REQUEST_KEY).select(
         "model",
         *QUESTION_KEY,
         "clause",
@@ -59,6 +61,26 @@ def reply_accuracy(replies: DataFrame, paragraphs: DataFrame) -> DataFrame:
     )
 
 
+def reply_grounding(replies: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Per model and clause, how many latest replies really quote the paragraph. It needs no annotations.
+
+    A reply is ``blank``, ``declined`` (not found), ``verbatim``, ``respaced`` (a quote but for white
+    space) or ``unsupported``. ``quote_rate`` is the share of quotes among the last three kinds.
+    """
+    reply, context = F.col("predicted"), F.col("context")
+    kind = (
+        F.when(~has_word(reply), "blank")
+        .when(context.contains(strip(reply)), "verbatim")
+        .when(says_not_found(reply), "declined")
+        .when(single_spaced(context).contains(single_spaced(reply)), "respaced")
+        .otherwise("unsupported")
+    )
+    kinds = latest_replies(replies).join(paragraphs.where(context.isNotNull()), PARAGRAPH_KEY).withColumn("kind", kind)
+    names = ("blank", "declined", "verbatim", "respaced", "unsupported")
+    counts = by_clause(kinds, ["model"], *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in names))
+    return counts.selectExpr("*", "try_divide(verbatim + respaced, verbatim + respaced + unsupported) AS quote_rate")
+
+
 def compare_with_spans(judged: DataFrame, spans: DataFrame) -> DataFrame:
     """Where both a language model and the span model answered, count who was right."""
     both = judged.join(spans.select(*QUESTION_KEY, "epoch_no", F.col("predicted").alias("span")), QUESTION_KEY)

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 12
+BLOCK_BITS = 10
 SALTS = 256
 
 
 def position_block() -> Column:
-    """Numbers runs of 4,096 values of ``position``. Positions are unique, so no block is larger."""
+    """Numbers runs of 1,024 values of ``position``. Positions are unique, so no block is larger."""
     return F.shiftright("position", BLOCK_BITS)
 
 

@@ -19,7 +19,7 @@ from clausemill.operators.blocks import Blocks
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-7
-_HISTORY = 20
+_HISTORY = 10
 _ROWS_PER_BLOCK = 64
 
 log = logging.getLogger(__name__)
@@ -129,7 +129,7 @@ def _minimise(
             continue
         change = new_gradient - gradient
         if (curvature := np.vdot(step, change)) > 0:
-            history.append((step, change, curvature))
+            history.append((step, change.astype(np.float32), float(curvature)))
         point, value, gradient, length = point + step, new_value, new_gradient, 1.0
     log.warning("The classifier had not converged after %d iterations.", max_iterations)
     return point
@@ -137,7 +137,7 @@ def _minimise(
 
 def _newton_direction(gradient: np.ndarray, history: deque, diagonal: np.ndarray) -> np.ndarray:
     """The gradient times the inverse Hessian, as estimated from the recent steps."""
-    direction, shares = gradient.copy(), []
+    direction, shares = gradient.astype(np.float32), []
     for step, change, curvature in reversed(history):
         shares.append(np.vdot(step, direction) / curvature)
         direction -= shares[-1] * change

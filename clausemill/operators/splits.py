@@ -4,7 +4,7 @@ Every row draws a ticket: a hash of the seed and its key. A split cuts each stra
 at exact ranks. The tickets at those ranks are found from a histogram of ticket prefixes, so no
 stratum is ever sorted as a whole. Each function returns a column that compares a row's ticket with
 those cut-offs. It applies to any table that has the key, without a join or a shuffle, and gives the
-same answer for any row order or partitioning.
+same answer for any row order or partitioning. The rows are read twice, so materialize costly ones.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant, let
-from clausemill.runtime import collect_bounded, materialize
+from clausemill.runtime import collect_bounded
 
 SEED = 42
 VALIDATION_SHARE = 0.2
@@ -106,7 +106,7 @@ def _find_cutoffs(
     choose_ranks: Callable[[Mapping[str, int]], Mapping[str, list[int]]],
 ) -> tuple[dict[str, int], dict[str, list[str]]]:
     """The size of each stratum, by name, and its tickets at the chosen ranks, which count from 1."""
-    tickets = materialize(rows.select(group.alias("stratum"), ticket.alias("ticket")))
+    tickets = rows.select(group.alias("stratum"), ticket.alias("ticket"))
     tickets = tickets.withColumn("prefix", F.substring("ticket", 1, _PREFIX_DIGITS))
     counted = tickets.groupBy("stratum", "prefix").count()
     histogram = collect_bounded(counted, _MAX_STRATA * 16**_PREFIX_DIGITS, "histogram bars").to_pandas()

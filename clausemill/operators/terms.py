@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,16 +67,11 @@ def term_vector(text: Column | str, vocabulary: Vocabulary) -> Column:
     """``struct<indices, weights>``: ``(1 + ln tf) * idf`` of the text's vocabulary terms, at unit length."""
 
     def weigh_terms(texts: pa.Array) -> pa.Array:
-        found = count_terms(split_tokens(texts.to_pylist()))
-        indices = pc.index_in(found.terms, vocabulary.terms).fill_null(-1).to_numpy()[found.columns]
-        known = np.flatnonzero(indices >= 0)
-        # In index order, equal texts get weights that are equal to the last bit, whatever their batch.
-        known = known[np.argsort(found.rows[known] * len(vocabulary.terms) + indices[known])]
-        rows, indices = found.rows[known], indices[known]
-        weights = (1 + np.log(found.counts[known])) * vocabulary.idf[indices]
+        _, rows, indices, counts = count_terms(split_tokens(texts), vocabulary.terms)
+        weights = (1 + np.log(counts)) * vocabulary.idf[indices]
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
-        fields = [pa.ListArray.from_arrays(bounds, values) for values in (indices, weights)]
+        fields = [pa.ListArray.from_arrays(bounds, values) for values in (indices.astype(np.int32), weights)]
         return pa.StructArray.from_arrays(fields, ["indices", "weights"])
 
     return batch_udf(weigh_terms, "struct<indices: array<int>, weights: array<double>>", _TEXTS_PER_CALL)(text)
@@ -112,7 +106,7 @@ def _frequent_terms(contracts: Contracts, size: int) -> DataFrame:
 
     def total_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = count_terms(split_tokens(batch["text"].to_pylist()))
+            found = count_terms(split_tokens(batch["text"]))
             totals = np.bincount(found.columns, found.counts).astype(np.int64)
             yield pa.record_batch({"term": found.terms, "tf": totals, "texts": np.bincount(found.columns)})
 
@@ -129,12 +123,13 @@ def _bag_of_terms(text: str) -> Column:
     """A text's distinct terms with their counts, and its first and last token."""
 
     def bag_of_terms(texts: pa.Array) -> pa.Array:
-        tokens = split_tokens(texts.to_pylist())
+        tokens = split_tokens(texts)
         found = count_terms(tokens)
         entries = pa.StructArray.from_arrays([found.terms.take(found.columns), found.counts], ["term", "tf"])
         terms = pa.ListArray.from_arrays(bounds_of(np.bincount(found.rows, minlength=len(texts))), entries)
-        bounds = tokens.offsets.to_numpy()
-        edges = [tokens.values.take(pa.array(at, mask=bounds[:-1] == bounds[1:])) for at in (bounds[:-1], bounds[1:] - 1)]
+        bounds, codes = tokens.rows.searchsorted(np.arange(len(texts) + 1)), pa.array(tokens.codes)
+        places = (pa.array(at, mask=bounds[:-1] == bounds[1:]) for at in (bounds[:-1], bounds[1:] - 1))
+        edges = [tokens.spellings.take(codes.take(at)) for at in places]
         return pa.StructArray.from_arrays([terms, *edges], ["terms", "first", "last"])
 
     return_type = "struct<terms: array<struct<term: string, tf: bigint>>, first: string, last: string>"

@@ -50,7 +50,7 @@ def answer_questions(
 ) -> DataFrame:
     """Answer the questions whose ``query_id`` is not in ``output/answers`` yet, and return that table."""
     spark = questions.sparkSession
-    chunks = open_collection(spark, collection_folder, name).read()
+    chunks = open_collection(spark, collection_folder, name, encoder).read()
     answers = StoredTable(spark, f"{output}/answers")
     if answers.exists():
         questions = questions.join(answers.read().select("query_id"), "query_id", "left_anti")

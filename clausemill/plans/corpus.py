@@ -82,6 +82,10 @@ def load_contracts(
     return StoredTable(spark, f"{output}/contracts").replace(contracts.select(*CONTRACT_KEY, "text", "contract_type"))
 
 
+def contract_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/current_contracts")
+
+
 def start_contract_table(articles: DataFrame, output: str) -> None:
     """Store the assembled corpus as ``output/current_contracts``, ready to take deliveries."""
     rows = assemble(articles).selectExpr(
@@ -91,7 +95,7 @@ def start_contract_table(articles: DataFrame, output: str) -> None:
         "string(NULL) AS source_file",
         "sha2(text, 256) AS starting_digest",
     )
-    StoredTable(articles.sparkSession, f"{output}/current_contracts").replace(rows)
+    contract_table(articles.sparkSession, output).replace(rows)
 
 
 def merge_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
@@ -100,7 +104,7 @@ def merge_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     Returns the table with each row's ``action`` relative to the starting table. Rows remember their
     delivery, so neither the order of deliveries nor repeating them makes a difference.
     """
-    table = StoredTable(deliveries.sparkSession, f"{output}/current_contracts")
+    table = contract_table(deliveries.sparkSession, output)
     stored = table.read().select(*CONTRACT_KEY, *DELIVERY_ORDER, "starting_digest")
     versions = latest_versions(delivered_articles(validate_deliveries(deliveries, output)))
     table.merge(newer_than(versions, stored), on=CONTRACT_KEY)

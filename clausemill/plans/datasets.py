@@ -67,9 +67,9 @@ def prepare_qa_dataset(
     """
     spark, paragraphs = articles.sparkSession, asked_paragraphs(articles, clause_types)
     if split_by_contract:
-        split = grouped_split(paragraphs, seed=seed)
+        split = grouped_split(materialize(paragraphs.select("article_id", "title")), seed=seed)
     else:
-        split = validation_split(per_question(paragraphs), QUESTION_KEY, seed=seed)
+        split = validation_split(materialize(per_question(paragraphs).select(*QUESTION_KEY)), QUESTION_KEY, seed=seed)
     windows = qa_windows(paragraphs, tokenizer, window, keep_skipped=True).withColumn("split", split)
     columns = [*WINDOW_KEY, "split", "input_ids", "attention_mask", "start_position", "end_position"]
     subset = F.when(F.col("skip_reason").isNull(), F.col("split")).otherwise(SKIPPED)

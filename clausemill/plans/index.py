@@ -18,7 +18,7 @@ from clausemill.operators.search import HITS, question_vectors
 from clausemill.operators.skew import salted_lookup
 from clausemill.plans.answer import search_text
 from clausemill.runtime import collect_bounded, materialize
-from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
+from clausemill.sources.collection import DEFAULT_COLLECTION, encoder_note, open_collection
 from clausemill.sources.store import StoredTable
 
 CHUNK_COLUMNS = ["chunk_id", "text", "filename", "contract_type"]
@@ -44,14 +44,14 @@ def add_contracts(contracts: Contracts, encoder: Encoder, collection: StoredTabl
     chunks = chunk_contracts(contracts, window)
     if collection.exists():
         chunks = chunks.join(collection.read().select("chunk_id"), "chunk_id", "left_anti")
-    return collection.append(embedded(chunks, encoder))
+    return collection.append(embedded(chunks, encoder), encoder_note(encoder))
 
 
 def build_index(
     contracts: Contracts, encoder: Encoder, folder: str, name: str = DEFAULT_COLLECTION, window: Sliding = CHUNK
 ) -> DataFrame:
     """Create or complete a collection from one corpus of labelled contracts, and try a search on it."""
-    collection = open_collection(contracts.whole.sparkSession, folder, name, create=True)
+    collection = open_collection(contracts.whole.sparkSession, folder, name, encoder, create=True)
     add_contracts(contracts, encoder, collection, window)
     stored = collection.read()
     hits = search_text(TRIAL_QUESTION, stored, encoder, TRIAL_HITS).collect()
@@ -72,7 +72,7 @@ def refresh_index(
     what changes is embedded.
     """
     spark = contracts.whole.sparkSession
-    collection = open_collection(spark, folder, name)
+    collection = open_collection(spark, folder, name, encoder)
     content = F.struct("text", "filename", "contract_type")
     stored = collection.read()
     covered = contracts.names().select("filename", F.lit(True).alias("covered"))
@@ -92,6 +92,7 @@ def refresh_index(
         embedded(changes.where("action IN ('inserted', 'updated')"), encoder),
         on=["chunk_id"],
         outdated=changes.where("action IN ('updated', 'deleted')"),
+        notes=encoder_note(encoder),
     )
     return changes
 

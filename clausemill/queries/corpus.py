@@ -89,6 +89,12 @@ def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profile.dataset_counts(inputs.read("articles"), inputs.contract_types(), inputs.clause_types())
 
 
+def tag_clause(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracked clause, if any, that each wording of a question is taken to be about."""
+    inputs = Inputs(spark, folder)
+    return questions.question_tags(inputs.read("articles"), inputs.clause_types())
+
+
 def qa_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The questions about tracked clauses, with their usable answers as parallel lists."""
     return questions.per_question(Inputs(spark, folder).asked()).selectExpr(

@@ -113,13 +113,18 @@ SELECT corpus, contract_type, count(*) AS contracts, count(*) / sum(count(*)) OV
        contract_type != 'Unknown' AND count(*) >= 5 AS kept
 FROM ({TYPED_DOCUMENTS}) GROUP BY corpus, contract_type"""
 
-_TRACKED_QUESTIONS = f"""
+_TAGGED_QUESTIONS = f"""
 SELECT *, coalesce(CASE WHEN is_impossible IS NOT TRUE THEN
               list_filter(answers, lambda a: a.text IS NOT NULL AND a.answer_start IS NOT NULL) END, []) AS usable
 FROM (SELECT *, (SELECT arg_min(clause, clause_pos) FROM clause_types
                  WHERE contains(lower(question), lower(clause))) AS clause
-      FROM ({_QUESTIONS}))
-WHERE clause IS NOT NULL AND context IS NOT NULL"""
+      FROM ({_QUESTIONS}))"""
+
+QUESTION_TAGS = f"""
+SELECT question, count(*) AS asked, count(*) FILTER (len(usable) > 0) AS answered, clause
+FROM ({_TAGGED_QUESTIONS}) WHERE question IS NOT NULL GROUP BY ALL"""
+
+_TRACKED_QUESTIONS = f"SELECT * FROM ({_TAGGED_QUESTIONS}) WHERE clause IS NOT NULL AND context IS NOT NULL"
 
 QA_EXAMPLES = f"""
 SELECT article_id, para_pos, qa_pos, clause, question, context,

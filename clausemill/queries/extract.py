@@ -6,6 +6,7 @@ from clausemill.models.generators import ClauseLineGenerator
 from clausemill.models.networks import ConvolutionalSpanNetwork
 from clausemill.models.words import SimilaritySpanModel, WordTokenizer
 from clausemill.operators import inference, replies, span_scores
+from clausemill.operators.questions import flatten_paragraphs
 from clausemill.plans import datasets, finetune
 from clausemill.plans import extract as jobs
 from clausemill.queries.classify import empty_if_nothing_to_learn
@@ -90,6 +91,12 @@ def accuracy_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return replies.accuracy_intervals(answer_match(spark, folder))
 
 
+def reply_grounding(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each logged language model quotes the contract, as it is told to, and how often it does not."""
+    inputs = Inputs(spark, folder)
+    return replies.reply_grounding(inputs.read("llm_replies"), flatten_paragraphs(inputs.spread("articles")))
+
+
 def compare_extractors(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the logged span model and each logged language model fail on the same questions."""
     return replies.compare_with_spans(answer_match(spark, folder), decode_span(spark, folder))

@@ -2,7 +2,7 @@
 
 from clausemill.functions.prompts import EXTRACTION_INSTRUCTIONS
 from clausemill.queries.classify_sql import CLASSIFIED_CONTRACTS
-from clausemill.queries.corpus_sql import EVALUATION_PAIRS, QA_EXAMPLES, SPACE, TYPED_DOCUMENTS, WORD
+from clausemill.queries.corpus_sql import EVALUATION_PAIRS, PARAGRAPHS, QA_EXAMPLES, SPACE, TYPED_DOCUMENTS, WORD
 from clausemill.queries.datasets_sql import LABELLED_WINDOWS, TOKEN_OF_WORD, finite
 
 
@@ -134,12 +134,28 @@ FROM (SELECT epoch_no, count(*) AS windows,
                  + ln(list_sum(list_transform(end_logits, lambda x: exp(x::DOUBLE)))) - end_logits[end_position + 1]) / 2 AS loss
       FROM ({_SCORED_WINDOWS}) GROUP BY epoch_no)"""
 
+_LATEST_REPLIES = """
+SELECT model, article_id, para_pos, clause,
+       first(coalesce(reply, '') ORDER BY requested_at DESC, reply_id DESC) AS predicted
+FROM llm_replies WHERE status = 'ok' GROUP BY ALL"""
+
 JUDGED_REPLIES = f"""
 SELECT model, article_id, para_pos, qa_pos, clause, gold, predicted, {is_correct("predicted")} AS correct,
        correct AND {_stripped("predicted")} != '' AS strict_correct
-FROM ({EVALUATION_PAIRS})
-JOIN (SELECT model, article_id, para_pos, clause, first(coalesce(reply, '') ORDER BY requested_at DESC, reply_id DESC) AS predicted
-      FROM llm_replies WHERE status = 'ok' GROUP BY ALL) USING (article_id, para_pos, clause)"""
+FROM ({EVALUATION_PAIRS}) JOIN ({_LATEST_REPLIES}) USING (article_id, para_pos, clause)"""
+
+REPLY_GROUNDING = f"""
+SELECT model, coalesce(clause, 'ALL') AS clause, count(*) FILTER (kind = 0) AS blank,
+       count(*) FILTER (kind = 2) AS declined, count(*) FILTER (kind = 1) AS verbatim,
+       count(*) FILTER (kind = 3) AS respaced, count(*) FILTER (kind = 4) AS unsupported,
+       (verbatim + respaced) / nullif(verbatim + respaced + unsupported, 0) AS quote_rate
+FROM (SELECT model, clause, {_stripped("predicted")} AS bare,
+             CASE WHEN bare = '' THEN 0 WHEN contains(context, bare) THEN 1
+                  WHEN contains(upper(bare), 'NOT FOUND') THEN 2
+                  WHEN contains(regexp_replace(context, '[{SPACE}]+', ' ', 'g'),
+                                regexp_replace(bare, '[{SPACE}]+', ' ', 'g')) THEN 3 ELSE 4 END AS kind
+      FROM ({_LATEST_REPLIES}) JOIN ({PARAGRAPHS}) USING (article_id, para_pos) WHERE context IS NOT NULL) kinds
+GROUP BY model, ROLLUP (kinds.clause)"""
 
 REPLY_ACCURACY = f"""
 SELECT model, coalesce(clause, 'ALL') AS clause, count(correct) AS pairs, avg(correct::INT) AS accuracy,

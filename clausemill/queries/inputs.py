@@ -13,10 +13,13 @@ from clausemill.sources.tables import Tables
 class Inputs(Tables):
     def contracts(self) -> Contracts:
         """Every contract, whatever its title."""
-        return gather(self.read("articles"))
+        return gather(self.read("articles"), tasks=self.tasks("articles"))
 
     def labelled(self, corpus: str | None = None) -> Contracts:
-        return labelled_contracts(self.read("articles"), self.contract_types(), corpus)
+        """The labelled contracts of one corpus, or of all."""
+        articles = self.read("articles")
+        chosen = articles if corpus is None else articles.where(articles["corpus"] == corpus)
+        return labelled_contracts(chosen, self.contract_types(), tasks=self.tasks("articles"))
 
     def asked(self) -> DataFrame:
         """The paragraphs with questions about tracked clauses."""

@@ -114,11 +114,16 @@ def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.keyword_search(inputs.read("search_questions"), contracts, Vocabulary.fit(contracts))
 
 
+def rag_context(spark: SparkSession, folder: str) -> DataFrame:
+    """For every question, the chunks that were retrieved and the cited excerpts that a generator would see."""
+    inputs = Inputs(spark, folder)
+    return search.with_context(inputs.read("search_questions"), _search(inputs))
+
+
 def rag_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The chat request for every question, with its retrieved excerpts."""
-    inputs = Inputs(spark, folder)
     request = answer_request(question_message(F.col("question"), F.col("context")))
-    return search.with_context(inputs.read("search_questions"), _search(inputs)).select("query_id", *flat_request(request))
+    return rag_context(spark, folder).select("query_id", *flat_request(request))
 
 
 def rag_answer(spark: SparkSession, folder: str) -> DataFrame:

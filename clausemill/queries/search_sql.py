@@ -116,6 +116,8 @@ LEFT JOIN (SELECT query_id, list(chunk_id ORDER BY rank) AS ids,
            FROM ({NEAREST_CHUNKS}) GROUP BY query_id) USING (query_id)
 WHERE question IS NOT NULL"""
 
+QUESTION_CONTEXTS = f"SELECT query_id, question, chunk_ids, context FROM ({GROUNDED_QUESTIONS})"
+
 ANSWER_REQUESTS = f"""
 SELECT query_id, '{ANSWER_INSTRUCTIONS}' AS system_message, user_message, 0::DOUBLE AS temperature, 500 AS max_tokens
 FROM ({GROUNDED_QUESTIONS})"""

@@ -12,7 +12,7 @@ from clausemill.runtime import scratch_folder
 from clausemill.sources.deliveries import FILES_PER_BATCH, stream_deliveries
 from clausemill.sources.store import StoredTable
 from clausemill.streaming import corpus, replies, search
-from clausemill.streaming.replay import REPLAY_BATCHES, replay
+from clausemill.streaming.replay import REPLAY_BATCHES, replay, replay_options
 
 
 def stream_ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,8 @@ def stream_index_updates(spark: SparkSession, folder: str) -> DataFrame:
 def stream_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of articles and contracts per corpus and type."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "counts")
-    stream = corpus.count_classes(replay(inputs, "articles"), output, inputs.contract_types())
+    articles, options = replay(inputs, "articles"), replay_options(inputs, "articles")
+    stream = corpus.count_classes(articles, output, inputs.contract_types(), options=options)
     return _result(spark, stream, f"{output}/class_counts")
 
 
@@ -48,15 +49,16 @@ def stream_classify_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The current answer of each language model to each request."""
-    output = scratch_folder(spark, "replies")
-    stream = replies.keep_latest_replies(replay(Inputs(spark, folder), "llm_replies"), output)
+    inputs, output = Inputs(spark, folder), scratch_folder(spark, "replies")
+    stream = replies.keep_latest_replies(replay(inputs, "llm_replies"), output, replay_options(inputs, "llm_replies"))
     return _result(spark, stream, f"{output}/latest_replies")
 
 
 def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, failures and extraction accuracy per language model and day."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "accuracy")
-    stream = replies.monitor_accuracy(replay(inputs, "llm_replies"), inputs.evaluated(), output)
+    calls, options = replay(inputs, "llm_replies"), replay_options(inputs, "llm_replies")
+    stream = replies.monitor_accuracy(calls, inputs.evaluated(), output, options)
     return _result(spark, stream, f"{output}/daily_accuracy")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from clausemill.models.interfaces import Encoder
 from clausemill.sources.schemas import CHUNKS
 from clausemill.sources.store import StoredTable
 
@@ -10,9 +11,13 @@ DEFAULT_COLLECTION = "contracts"
 
 
 def open_collection(
-    spark: SparkSession, folder: str, name: str = DEFAULT_COLLECTION, create: bool = False
+    spark: SparkSession,
+    folder: str,
+    name: str = DEFAULT_COLLECTION,
+    encoder: Encoder | None = None,
+    create: bool = False,
 ) -> StoredTable:
-    """Open the collection ``name`` in ``folder`` and check its columns.
+    """Open the collection ``name`` in ``folder``, checking its columns and that ``encoder`` suits it.
 
     A missing collection is an error unless ``create`` is set; then its first write creates it.
     """
@@ -25,4 +30,12 @@ def open_collection(
     found = dict(collection.read().dtypes)
     if found != expected:
         raise ValueError(f"The collection {name!r} in {folder} has the columns {found}, not {expected}.")
+    built_with = collection.notes().get("encoder")
+    if encoder and built_with not in (None, encoder_note(encoder)["encoder"]):
+        raise ValueError(f"The collection {name!r} was built with the encoder {built_with}; use the same one.")
     return collection
+
+
+def encoder_note(encoder: Encoder) -> dict:
+    """Written along with new vectors, because those of different encoders cannot be compared."""
+    return {"encoder": f"{type(encoder).__name__}({encoder.dimensions})"}

@@ -4,12 +4,13 @@ Both readers give ``(source_file, corpus, exported_at, body)``, one row per file
 the file's modification time in UTC, and ``body`` is null if the file is not UTF-8 text.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +20,22 @@ FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _EMPTY_NAME = "%"
+_HIDDEN = (".", "_")
+
+log = logging.getLogger(__name__)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return _deliveries(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
+    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    empty = _zero_byte_files(spark, folder)
+    return _deliveries(files.union(spark.createDataFrame(empty, _FILE_SCHEMA)) if empty else files)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Watch the folder. A file is picked up however old its modification time is."""
+    """Watch the folder, into which files must be moved whole.
+
+    A file is picked up however old its modification time is. One of zero bytes is not seen.
+    """
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return _deliveries(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options))
 
@@ -35,11 +44,10 @@ def write_deliveries(deliveries: DataFrame, folder: str) -> int:
     """Write each ``body`` as the file ``folder/corpus/source_file``. Returns the number of files.
 
     Executors write the files, each under a hidden name first, so a watcher never sees half a file
-    and a retried task does no harm. Spark's file sources pass over files of zero bytes, so a
-    missing body is written as one line break and still gets rejected visibly.
+    and a retried task does no harm. A missing body is written as one line break, so that a watcher
+    sees and rejects it.
     """
-    uri = Folder(deliveries.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
-    system, root = FileSystem.from_uri(uri)
+    system, root = _file_system(deliveries.sparkSession, folder)
     system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,10 +66,26 @@ def write_deliveries(deliveries: DataFrame, folder: str) -> int:
     return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+def _file_system(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(Folder(spark, folder).uri().replace("s3a://", "s3://", 1))
+
+
+def _zero_byte_files(spark: SparkSession, folder: str) -> list[tuple]:
+    """Spark's file sources pass over these, but an export that wrote nothing has failed and must be reported."""
+    try:
+        system, root = _file_system(spark, folder)
+        listed = system.get_file_info(FileSelector(root, recursive=True))
+    except (OSError, pa.ArrowException) as error:
+        log.warning("Could not look for files of zero bytes in %s: %s", folder, error)
+        return []
+    empty = (file for file in listed if file.size == 0 and not file.base_name.startswith(_HIDDEN))
+    return [(file.path, file.mtime, 0, b"") for file in empty]
+
+
 def _escape(name: str) -> str:
     """A name that stays inside its folder and that Spark does not take for a hidden file."""
     escaped = quote(name, safe="")
-    if escaped.startswith((".", "_")):
+    if escaped.startswith(_HIDDEN):
         return f"%{ord(escaped[0]):02X}{escaped[1:]}"
     return escaped or _EMPTY_NAME
 

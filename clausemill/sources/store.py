@@ -124,7 +124,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, previous: dict | None, layout: dict) -> str:
         name = f"v{_next_version(previous):06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*layout["partition_by"]).save(f"{self.folder.path}/{name}", format=layout["format"])
+        writer = rows.write.format(layout["format"]).partitionBy(*layout["partition_by"])
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(f"{self.folder.path}/{name}")
         return name
 
     def _publish(self, previous: dict | None, layout: dict, paths: list[str], notes: Mapping | None) -> None:

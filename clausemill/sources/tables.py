@@ -31,15 +31,18 @@ class Tables:
             return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder.path}/{name}.parquet")
         return StoredTable(self.spark, f"{self.folder.path}/{name}").read()
 
+    def tasks(self, name: str) -> int | None:
+        """One task per core if the table is too small for its scan to give them that; else None."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return cores if self.size(name) < cores * BYTES_PER_SCAN_TASK else None
+
     def spread(self, name: str) -> DataFrame:
-        """Read a table, keyed by its first column, for work that is heavy per row.
+        """Read a table for work that is heavy per row.
 
-        A table too small to give every core a scan task is dealt out by that key. A large one is
-        never shuffled for this.
+        A small table is dealt out to all cores by its first column. A large one is not shuffled.
         """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, rows.columns[0]) if self.size(name) < cores * BYTES_PER_SCAN_TASK else rows
+        rows, tasks = self.read(name), self.tasks(name)
+        return rows.repartition(tasks, rows.columns[0]) if tasks else rows
 
     def contract_types(self) -> list[str]:
         """Contract types in matching order; the default list if the folder has no such table."""

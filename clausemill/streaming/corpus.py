@@ -8,19 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clausemill.functions.keywords import title_type
 from clausemill.models.interfaces import SequenceClassifier, Tokenizer
-from clausemill.operators.contracts import (
-    CONTRACT_KEY,
-    MIN_CLASS_SIZE,
-    article_text,
-    contract_parts,
-    has_text,
-    is_kept,
-)
+from clausemill.operators.contracts import CONTRACT_KEY, HAS_TEXT, MIN_CLASS_SIZE, article_text, contract_parts, is_kept
 from clausemill.operators.deliveries import check_files, delivered_articles, rejected_files
 from clausemill.operators.inference import BATCH_SIZE, classify_texts
 from clausemill.runtime import materialize
 from clausemill.sources.store import StoredTable
-from clausemill.streaming.runner import MicroBatch, start
+from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, start
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 
@@ -33,7 +26,7 @@ def accepted_articles(files: MicroBatch, quarantine: StoredTable) -> DataFrame:
 
 
 def ingest_corpus(
-    deliveries: DataFrame, output: str, contract_types: Sequence[str] = CONTRACT_TYPES, interval: str | None = None
+    deliveries: DataFrame, output: str, contract_types: Sequence[str] = CONTRACT_TYPES, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the whole, labelled articles of arriving files to ``output/delivered``; bad files go to ``quarantine``."""
     delivered = StoredTable(deliveries.sparkSession, f"{output}/delivered")
@@ -47,7 +40,7 @@ def ingest_corpus(
     def apply_batch(batch: MicroBatch) -> None:
         delivered.append(accepted_articles(batch, quarantine).withColumns(derived), batch.stamp)
 
-    return start(deliveries, apply_batch, delivered, interval)
+    return start(deliveries, apply_batch, delivered, options)
 
 
 def count_classes(
@@ -55,7 +48,7 @@ def count_classes(
     output: str,
     contract_types: Sequence[str] = CONTRACT_TYPES,
     min_class_size: int = MIN_CLASS_SIZE,
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep ``output/class_counts`` current: articles and distinct titles per corpus and type."""
     table = StoredTable(articles.sparkSession, f"{output}/class_counts")
@@ -68,7 +61,7 @@ def count_classes(
     def apply_batch(batch: MicroBatch) -> None:
         table.replace(batch.rows.withColumn("kept", is_kept(min_class_size)), notes=batch.stamp)
 
-    return start(counts, apply_batch, table, interval, "complete")
+    return start(counts, apply_batch, table, options, "complete")
 
 
 def classify_articles(
@@ -78,13 +71,13 @@ def classify_articles(
     output: str,
     contract_types: Sequence[str] = CONTRACT_TYPES,
     batch_size: int = BATCH_SIZE,
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Append each article's predicted type to ``output/predictions``, flagging titles that name another."""
     table = StoredTable(articles.sparkSession, f"{output}/predictions")
-    texts = articles.where(has_text()).select(
+    texts = articles.where(HAS_TEXT).select(
         "article_id", title_type("title", contract_types).alias("title_type"), article_text().alias("text")
     )
     disagrees = (F.col("title_type") != UNKNOWN) & ~F.col("title_type").eqNullSafe(F.col("predicted"))
     predictions = classify_texts(texts, tokenizer, classifier, batch_size).withColumn("disagrees", disagrees)
-    return start(predictions, lambda batch: table.append(batch.rows, batch.stamp), table, interval)
+    return start(predictions, lambda batch: table.append(batch.rows, batch.stamp), table, options)

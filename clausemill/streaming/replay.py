@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clausemill.runtime import scratch_folder
 from clausemill.sources.schemas import TABLES
 from clausemill.sources.tables import Tables
+from clausemill.streaming.runner import StreamOptions
 
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 1_000
@@ -31,3 +32,9 @@ def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFram
         n_files, folder = batches * min(per_batch, spark.sparkContext.defaultParallelism), scratch_folder(spark, name)
         tables.read(name).repartition(n_files).write.parquet(folder)
     return stream_table(spark, folder, name, min(n_files // batches, FILES_PER_BATCH))
+
+
+def replay_options(tables: Tables, name: str) -> StreamOptions:
+    """Every state partition writes files in every batch, so a small table gets few of them."""
+    tasks = tables.tasks(name)
+    return StreamOptions(state_partitions=tasks and min(math.ceil(tables.size(name) / _MIN_FILE_BYTES), tasks))

@@ -10,10 +10,10 @@ from clausemill.operators.replies import CALL_KEY
 from clausemill.operators.skew import salted_lookup
 from clausemill.runtime import broadcast_if_small, materialize
 from clausemill.sources.store import StoredTable
-from clausemill.streaming.runner import MicroBatch, start
+from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, start
 
 
-def keep_latest_replies(replies: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def keep_latest_replies(replies: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Upsert ``output/latest_replies``: per model and request, its calls and its latest successful reply."""
     table = StoredTable(replies.sparkSession, f"{output}/latest_replies")
     requests = (
@@ -26,10 +26,10 @@ def keep_latest_replies(replies: DataFrame, output: str, interval: str | None =
         )
         .select(*CALL_KEY, "calls", "failed", "latest.reply_id", "latest.reply")
     )
-    return start(requests, lambda batch: table.merge(batch.rows, CALL_KEY, notes=batch.stamp), table, interval, "update")
+    return start(requests, lambda batch: table.merge(batch.rows, CALL_KEY, notes=batch.stamp), table, options, "update")
 
 
-def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep ``output/daily_accuracy`` current: calls, failures and accuracy per model and day.
 
     Replies are judged against the asked paragraphs as they are when the stream starts. Each batch
@@ -58,4 +58,4 @@ def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, int
         days = counts.groupBy("model", "day").agg(*(F.sum(name).alias(name) for name in tallies))
         table.replace(days.withColumn("accuracy", F.try_divide("correct", "scored")), notes=batch.stamp)
 
-    return start(replies.dropDuplicates(["reply_id"]), apply_batch, table, interval)
+    return start(replies.dropDuplicates(["reply_id"]), apply_batch, table, options)

@@ -15,12 +15,34 @@ from pyspark.sql.streaming import StreamingQuery
 from clausemill.sources.store import StoredTable
 
 # No row is dropped for being late, so state is kept for good and has to live on disk.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A mounted file system renames atomically and has Hadoop's checksums. Spark's general way of getting
+# both starts a dozen processes there for every checkpoint file.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """A batch runs every ``interval``, such as ``"1 minute"``; without one, the stream catches up and stops.
+
+    ``state_partitions`` is fixed at the first start, and defaults to the session's shuffle partitions.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamOptions()
 
 
 @dataclass(frozen=True)
@@ -41,13 +63,10 @@ def start(
     stream: DataFrame,
     apply_batch: Callable[[MicroBatch], object],
     table: StoredTable,
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop.
-
-    ``table`` is the one that ``apply_batch`` writes last.
-    """
+    """Apply every batch that ``table``, the last one that ``apply_batch`` writes, does not have yet."""
 
     def run_batch(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number)
@@ -57,20 +76,28 @@ def start(
             # Computing the rows is what commits the stream's state.
             rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    spark = stream.sparkSession
+    defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if table.folder.uri().startswith("file:") else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode).trigger(**trigger)
+    with _temporarily(spark, settings):
         return writer.start(checkpointLocation=f"{table.folder.path}/_checkpoint")
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the session gets its own back afterwards."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the session can have its own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,10 +17,10 @@ from clausemill.plans.answer import answer_from_chunks
 from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits
 from clausemill.plans.index import embedded
 from clausemill.runtime import materialize
-from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
+from clausemill.sources.collection import DEFAULT_COLLECTION, encoder_note, open_collection
 from clausemill.sources.store import StoredTable
 from clausemill.streaming.corpus import accepted_articles
-from clausemill.streaming.runner import MicroBatch, start
+from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, start
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 
@@ -32,7 +32,7 @@ def update_index(
     corpus: str = "train",
     contract_types: Sequence[str] = CONTRACT_TYPES,
     window: Sliding = CHUNK,
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep a collection at the latest delivered version of every typed contract of one corpus.
 
@@ -40,7 +40,7 @@ def update_index(
     that arrives late changes nothing, even where the newer one has no chunks.
     """
     spark, feed = deliveries.sparkSession, f"{folder}/{name}_feed"
-    collection = open_collection(spark, folder, name, create=True)
+    collection = open_collection(spark, folder, name, encoder, create=True)
     versions, quarantine = StoredTable(spark, f"{feed}/versions"), StoredTable(spark, f"{feed}/quarantine")
     is_indexed = (F.col("corpus") == corpus) & (title_type("title", contract_types) != UNKNOWN)
     contract_type = title_type("filename", contract_types)
@@ -50,11 +50,11 @@ def update_index(
         winners = materialize(newer_than(winners, versions.read()) if versions.exists() else winners)
         chunks = chunk_texts(winners.withColumn("contract_type", contract_type), window)
         rows = embedded(chunks.withColumn("chunk_id", chunk_id("filename")), encoder)
-        collection.merge(rows, on=["filename"], outdated=winners)
+        collection.merge(rows, on=["filename"], outdated=winners, notes=encoder_note(encoder))
         # Written last: until then, a replay of the batch finds the same winners and repeats the same merge.
         versions.merge(winners.select(*CONTRACT_KEY, *DELIVERY_ORDER), on=CONTRACT_KEY, notes=batch.stamp)
 
-    return start(deliveries, apply_batch, versions, interval)
+    return start(deliveries, apply_batch, versions, options)
 
 
 def chunks_with_source_file(spark: SparkSession, folder: str, name: str = DEFAULT_COLLECTION) -> DataFrame:
@@ -72,7 +72,7 @@ def answer_arriving_questions(
     output: str,
     k: int = HITS,
     limits: CallLimits = DEFAULT_LIMITS,
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Append answers to ``output/answers``. Every batch searches the collection as it is at that moment."""
     spark = questions.sparkSession
@@ -82,4 +82,4 @@ def answer_arriving_questions(
         answered = answer_from_chunks(batch.rows, collection.read(), encoder, generator, calls, k, limits)
         answers.append(answered, batch.stamp)
 
-    return start(questions, apply_batch, answers, interval)
+    return start(questions, apply_batch, answers, options)

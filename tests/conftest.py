@@ -10,10 +10,20 @@ from tests import odd_tables
 # Models that tests define have to reach the Python workers too.
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.buffer.pageSize": "1m",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -31,6 +31,7 @@ STATED = {
     corpus.labelled_contracts: corpus_sql.LABELLED_CONTRACTS,
     corpus.class_counts: corpus_sql.CLASS_COUNTS,
     corpus.dataset_counts: corpus_sql.DATASET_COUNTS,
+    corpus.tag_clause: corpus_sql.QUESTION_TAGS,
     corpus.qa_examples: corpus_sql.QA_EXAMPLES,
     corpus.evaluation_pairs: corpus_sql.EVALUATION_PAIRS,
     corpus.first_articles: corpus_sql.FIRST_ARTICLES,
@@ -69,6 +70,7 @@ STATED = {
     extract.select_span_checkpoint: extract_sql.SPAN_LOSSES,
     extract.answer_match: extract_sql.JUDGED_REPLIES,
     extract.extraction_accuracy: extract_sql.REPLY_ACCURACY,
+    extract.reply_grounding: extract_sql.REPLY_GROUNDING,
     extract.compare_extractors: extract_sql.SHARED_FAILURES,
     extract.pending_extractions: extract_sql.PENDING_REQUESTS,
     search.chunk_words: search_sql.WORD_CHUNKS,
@@ -82,6 +84,7 @@ STATED = {
     search.filtered_search: search_sql.NEAREST_CHUNKS_OF_TYPE,
     search.search_contracts: search_sql.NEAREST_CONTRACTS,
     search.keyword_search: search_sql.KEYWORD_HITS,
+    search.rag_context: search_sql.QUESTION_CONTEXTS,
     search.rag_prompts: search_sql.ANSWER_REQUESTS,
     search.rag_answer: search_sql.CITED_ANSWERS,
     search.index_and_search: search_sql.NEAREST_NEW_CHUNKS,
