@@ -21,7 +21,7 @@ from clausemill.models.networks import AttentionClassifier, ConvolutionalSpanNet
 from clausemill.models.words import SimilaritySpanModel
 from clausemill.operators.baseline import BaselineModel
 from clausemill.operators.chunks import CHUNK
-from clausemill.operators.contracts import MIN_CLASS_SIZE
+from clausemill.operators.contracts import IS_TRAINING, MIN_CLASS_SIZE
 from clausemill.operators.inference import BATCH_SIZE
 from clausemill.operators.questions import evaluation_paragraphs, first_articles
 from clausemill.operators.search import HITS
@@ -303,7 +303,7 @@ def locate(spark: SparkSession, table: str, compact: bool = False):
 def _evaluated(inputs: Inputs, max_articles: int | None) -> DataFrame:
     if max_articles is None:
         return inputs.evaluated()
-    sample = first_articles(inputs.read("articles").where(classify.IS_TRAINING), max_articles)
+    sample = first_articles(inputs.read("articles").where(IS_TRAINING), max_articles)
     return evaluation_paragraphs(sample, inputs.clause_types())
 
 

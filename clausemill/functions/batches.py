@@ -67,3 +67,14 @@ def padded(rows: Sequence[Sequence[int]], padding_id: int) -> tuple[np.ndarray,
 def model_inputs(rows: Sequence[Sequence[int]], special: SpecialIds) -> tuple[np.ndarray, np.ndarray]:
     """Like ``padded``, with each row between a start and an end mark."""
     return padded([np.concatenate([[special.start], row, [special.separator]]) for row in rows], special.padding)
+
+
+def question_and_context(
+    input_ids: np.ndarray, attention_mask: np.ndarray, special: SpecialIds
+) -> tuple[np.ndarray, np.ndarray]:
+    """For padded question-answering windows: which positions hold question tokens, and which context tokens."""
+    positions = np.arange(input_ids.shape[1])
+    question_ends = (input_ids == special.separator).argmax(axis=1, keepdims=True)
+    context_ends = attention_mask.sum(axis=1, keepdims=True) - 1
+    in_question = (positions > 0) & (positions < question_ends)
+    return in_question, (positions >= question_ends + special.separators) & (positions < context_ends)

@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space plus the four information separators, as the inside of a character class.
-WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 
 def words(text: Column | str) -> Column:
     """The maximal runs without white space."""
-    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
 def has_word(text: Column | str) -> Column:

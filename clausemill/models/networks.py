@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from clausemill.functions.batches import question_and_context
 from clausemill.models.interfaces import Batch, Trainable, Weights
 from clausemill.models.words import WordVectors
 
@@ -127,10 +128,8 @@ class ConvolutionalSpanNetwork:
 
     def _forward(self, weights: Weights, batch: Batch) -> Batch:
         ids, special = batch["input_ids"], self.vectors.tokenizer.special
-        question_ends, positions = (ids == special.separator).argmax(axis=1), np.arange(ids.shape[1])
-        context_ends = batch["attention_mask"].sum(axis=1) - 1
-        in_context = (positions >= question_ends[:, None] + special.separators) & (positions < context_ends[:, None])
-        questions = np.array([self.vectors.vector(row[1:end]) for row, end in zip(ids, question_ends)], np.float32)
+        in_question, in_context = question_and_context(ids, batch["attention_mask"], special)
+        questions = self.vectors.unit_vectors([row[asked] for row, asked in zip(ids, in_question)]).astype(np.float32)
 
         rows = self.vectors.rows(ids)
         similarity = np.take_along_axis(questions * (1 + weights["gate"]) @ self.vectors.embeddings.T, rows, axis=1)

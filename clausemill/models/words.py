@@ -4,10 +4,11 @@ import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.functions.batches import flat_values
+from clausemill.functions.batches import flat_values, question_and_context
 from clausemill.functions.vectors import DIMENSIONS, is_finite
 from clausemill.models.interfaces import SpecialIds, Tokens
 from clausemill.runtime import collect_bounded
@@ -82,16 +83,25 @@ class WordVectors:
         found = self.token_ids.searchsorted(ids)
         return np.where(self.token_ids[found] == ids, found, len(self.token_ids) - 1)
 
-    def total(self, ids: np.ndarray) -> np.ndarray:
-        distinct, counts = np.unique(ids, return_counts=True)
-        return counts.astype(np.float64) @ self.embeddings[self.rows(distinct)].astype(np.float64)
+    def totals(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        """Per sequence of token ids, the sum of its embeddings: counts times the batch's distinct embeddings."""
+        embeddings, columns = self.distinct_embeddings(np.concatenate(sequences))
+        owners = np.repeat(np.arange(len(sequences)), [len(ids) for ids in sequences])
+        counts = np.bincount(owners * len(embeddings) + columns, minlength=len(sequences) * len(embeddings))
+        return counts.reshape(len(sequences), -1).astype(np.float64) @ embeddings
 
-    def vector(self, ids: np.ndarray) -> np.ndarray:
-        total = self.total(ids)
-        return total / (np.sqrt(total @ total) or 1.0)
+    def distinct_embeddings(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embeddings of the distinct ids, in double precision, and for each id its place among them."""
+        coded = pa.array(ids).dictionary_encode()
+        return self.embeddings[self.rows(coded.dictionary.to_numpy())].astype(np.float64), coded.indices.to_numpy()
+
+    def unit_vectors(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        totals = self.totals(sequences)
+        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+        return totals / np.where(lengths > 0, lengths, 1)
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        return np.array([self.vector(ids) for ids in self.tokenizer.ids(texts)])
+        return self.unit_vectors(self.tokenizer.ids(texts))
 
 
 class LinearClassifier:
@@ -110,7 +120,8 @@ class LinearClassifier:
 
     def logits(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
         # Summed row by row, so that not even the last bit depends on the rest of the batch.
-        return np.array([(self.weights * self.vectors.vector(ids)).sum(axis=1) + self.biases for ids in input_ids])
+        vectors = self.vectors.unit_vectors(input_ids)
+        return np.array([(self.weights * vector).sum(axis=1) for vector in vectors]) + self.biases
 
 
 class SimilaritySpanModel:
@@ -124,15 +135,17 @@ class SimilaritySpanModel:
         self.vectors, self.reach, self.threshold = vectors, reach, threshold
 
     def logits(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        special = self.vectors.tokenizer.special
-        starts, ends = np.full((2, *input_ids.shape), -np.inf)
-        starts[:, 0] = ends[:, 0] = self.threshold
-        question_ends = (input_ids == special.separator).argmax(axis=1)
-        for row, (ids, question_end, size) in enumerate(zip(input_ids, question_ends, attention_mask.sum(axis=1))):
-            context = slice(question_end + special.separators, size - 1)
-            words = self.vectors.embeddings[self.vectors.rows(ids[context])].astype(np.float64)
-            sums = np.convolve(words @ self.vectors.total(ids[1:question_end]), np.ones(self.reach + 1))
-            forward, backward = sums[self.reach :], sums[: len(words)]
-            if min(forward.max(), backward.max()) > self.threshold:
-                starts[row, context], ends[row, context] = forward, backward
-        return starts, ends
+        in_question, in_context = question_and_context(input_ids, attention_mask, self.vectors.tokenizer.special)
+        questions = self.vectors.totals([ids[asked] for ids, asked in zip(input_ids, in_question)])
+        embeddings, columns = self.vectors.distinct_embeddings(input_ids[in_context])
+        weights = np.zeros(input_ids.shape)
+        weights[in_context] = (questions @ embeddings.T)[in_context.nonzero()[0], columns]
+
+        scores = np.stack([weights, weights])
+        for distance in range(1, self.reach + 1):
+            scores[0, :, :-distance] += weights[:, distance:]
+            scores[1, :, distance:] += weights[:, :-distance]
+        scores = np.where(in_context, scores, -np.inf)
+        scores[:, scores.max(axis=2).min(axis=0) <= self.threshold] = -np.inf
+        scores[:, :, 0] = self.threshold
+        return scores[0], scores[1]

@@ -22,8 +22,7 @@ from clausemill.runtime import collect_bounded, side_by_side
 from clausemill.sources.store import StoredTable
 
 INTERCEPT = "<intercept>"
-# Every task returns a whole gradient, which only pays if it has this many contracts to work on.
-_MIN_CONTRACTS_PER_TASK = 800
+_MIN_CONTRACTS_PER_TASK, _MAX_CONTRACTS_PER_TASK = 800, 200_000
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,7 @@ def fit_candidates(
         spark, lambda: Labels.fit(contracts.names()).for_training(), lambda: Vocabulary.fit(contracts, vocabulary_size)
     )
     examples = labels.encode(term_vectors(contracts, vocabulary))
-    tasks = min(math.ceil(sum(labels.sizes) / _MIN_CONTRACTS_PER_TASK), 4 * spark.sparkContext.defaultParallelism)
+    tasks = _gradient_tasks(sum(labels.sizes), spark.sparkContext.defaultParallelism)
     with training_blocks(examples.repartition(tasks, "filename").sortWithinPartitions("filename")) as blocks:
         problem = SoftmaxProblem(blocks, len(vocabulary.terms), len(labels.names))
         solutions = side_by_side(spark, *(partial(problem.solve, c) for c in c_values))
@@ -115,3 +114,9 @@ def cross_val_predict(contracts: Contracts, folds: int = FOLDS, seed: int = SEED
 
     steps = (partial(predict_fold, fold) for fold in range(folds))
     return reduce(DataFrame.unionByName, side_by_side(contracts.whole.sparkSession, *steps))
+
+
+def _gradient_tasks(n_contracts: int, cores: int) -> int:
+    """Every task returns a whole gradient in every pass, so use few: one per core, within limits on their size."""
+    fewest, most = (math.ceil(n_contracts / size) for size in (_MAX_CONTRACTS_PER_TASK, _MIN_CONTRACTS_PER_TASK))
+    return max(fewest, min(cores, most))

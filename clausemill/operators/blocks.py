@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-_RESULTS_PER_REDUCER = 16
+_RESULTS_PER_REDUCER = 32
 
 
 class Blocks:

@@ -16,12 +16,13 @@ from clausemill.functions.common import constant, ordered_concat
 from clausemill.functions.keywords import title_type
 from clausemill.functions.text import first_words, has_word
 from clausemill.operators.skew import top_per_group
-from clausemill.runtime import MAX_LOOKUP_ROWS, collect_if_small, materialize
+from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 CONTRACT_KEY = ["corpus", "filename"]
 MIN_CLASS_SIZE = 5
 MAX_PARTS_PER_ROW = 256
+IS_TRAINING, IS_TEST = "corpus = 'train'", "corpus = 'test'"
 HAS_TEXT = "array_max(paragraphs.context) IS NOT NULL"
 
 _IS_PART = f"title IS NOT NULL AND {HAS_TEXT}"
@@ -156,7 +157,7 @@ def class_counts(
     articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES, min_class_size: int = MIN_CLASS_SIZE
 ) -> DataFrame:
     """Contracts per corpus and type, their share of the corpus, and whether the type is ``kept``."""
-    counts = _count_types(articles.withColumn("contract_type", title_type("title", contract_types)))
+    counts = _count_types(_contract_sizes(_typed(articles, contract_types)))
     share = F.col("contracts") / F.sum("contracts").over(Window.partitionBy("corpus"))
     return counts.withColumns({"share": share, "kept": is_kept(min_class_size)}).drop("most_parts")
 
@@ -168,7 +169,8 @@ def labelled_articles(
 
     The filter needs titles only, so it runs before any text is shuffled.
     """
-    return _keep_supported(articles, contract_types, min_class_size)[0]
+    typed = _typed(articles, contract_types)
+    return _keep_supported(typed, _contract_sizes(typed), min_class_size)[0]
 
 
 def labelled_contracts(
@@ -178,24 +180,41 @@ def labelled_contracts(
     tasks: int | None = None,
 ) -> Contracts:
     """The contracts that feed the classifiers and the index."""
-    labelled, may_be_oversized = _keep_supported(articles, contract_types, min_class_size)
+    typed = _typed(articles, contract_types)
+    labelled, may_be_oversized = _keep_supported(typed, _contract_sizes(typed), min_class_size)
     by = ["contract_type"]
     return gather(labelled, by, tasks=tasks) if may_be_oversized else Contracts(_whole(labelled, by, tasks))
 
 
-def _count_types(typed: DataFrame) -> DataFrame:
-    sizes = typed.where(_IS_PART).groupBy("corpus", "contract_type", "title").count()
-    return sizes.groupBy("corpus", "contract_type").agg(F.expr("count(*) AS contracts"), F.expr("max(count) AS most_parts"))
+def labelled_names(
+    articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES, min_class_size: int = MIN_CLASS_SIZE
+) -> DataFrame:
+    """``(corpus, filename, contract_type)`` of the labelled contracts, materialized from one scan."""
+    sizes = materialize(_contract_sizes(_typed(articles, contract_types)))
+    supported, _ = _keep_supported(sizes, sizes, min_class_size)
+    return supported.selectExpr("corpus", "title AS filename", "contract_type")
+
+
+def _typed(articles: DataFrame, contract_types: Sequence[str]) -> DataFrame:
+    return articles.withColumn("contract_type", title_type("title", contract_types))
+
+
+def _contract_sizes(typed: DataFrame) -> DataFrame:
+    return typed.where(_IS_PART).groupBy("corpus", "contract_type", "title").count()
+
+
+def _count_types(sizes: DataFrame) -> DataFrame:
+    per_type = sizes.groupBy("corpus", "contract_type")
+    return per_type.agg(F.expr("count(*) AS contracts"), F.expr("max(count) AS most_parts"))
 
 
-def _keep_supported(articles: DataFrame, contract_types: Sequence[str], min_class_size: int) -> tuple[DataFrame, bool]:
-    """The labelled articles, and whether any of their contracts may be oversized, from one counting pass."""
-    typed = articles.withColumn("contract_type", title_type("title", contract_types))
-    kept = _count_types(typed).where(is_kept(min_class_size))
+def _keep_supported(rows: DataFrame, sizes: DataFrame, min_class_size: int) -> tuple[DataFrame, bool]:
+    """The rows of the types that are kept, and whether any contract of those types may be oversized."""
+    kept = _count_types(sizes).where(is_kept(min_class_size))
     listed = collect_if_small(kept, _MAX_INLINED_CLASSES)
     if listed is None:
-        return typed.join(kept, ["corpus", "contract_type"], "left_semi"), True
+        return rows.join(broadcast_if_small(kept), ["corpus", "contract_type"], "left_semi"), True
     classes = listed.to_pylist()
     pairs = constant([[row["corpus"], row["contract_type"]] for row in classes], "array<array<string>>")
-    labelled = typed.where(F.array_contains(pairs, F.array("corpus", "contract_type")))
-    return labelled, any(row["most_parts"] > MAX_PARTS_PER_ROW for row in classes)
+    supported = rows.where(F.array_contains(pairs, F.array("corpus", "contract_type")))
+    return supported, any(row["most_parts"] > MAX_PARTS_PER_ROW for row in classes)

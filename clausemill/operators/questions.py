@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.answers import gold_answer, nearest_occurrence, usable_answers
+from clausemill.functions.common import constant
 from clausemill.functions.keywords import first_keyword
+from clausemill.runtime import collect_bounded
 from clausemill.taxonomy import CLAUSE_TYPES
 
 PARAGRAPH_KEY = ["article_id", "para_pos"]
 QUESTION_KEY = [*PARAGRAPH_KEY, "qa_pos"]
 REQUEST_KEY = [*PARAGRAPH_KEY, "clause"]
 MAX_CONTEXT_CHARS = 8_000
+_MAX_SAMPLE = 100_000
 
 
 def flatten_paragraphs(articles: DataFrame) -> DataFrame:
@@ -100,9 +103,11 @@ def first_articles(articles: DataFrame, count: int = 20) -> DataFrame:
     Apply it before any other filter, so that the sample does not depend on them.
     """
     lowest = articles.select("article_id").orderBy("article_id").limit(count)
-    listed = lowest.agg(F.sort_array(F.collect_list("article_id")).alias("ids"))
-    numbered = listed.select(F.posexplode("ids").alias("sample_pos", "article_id"))
-    return articles.join(numbered, "article_id")
+    ids = sorted(collect_bounded(lowest, _MAX_SAMPLE, "sampled articles")["article_id"].to_pylist())
+    # A plain bound on the id reaches the scan, which then skips the rest of the corpus.
+    sample = articles.where(F.col("article_id") <= max(ids, default=None))
+    position = F.array_position(constant(ids, "array<bigint>"), F.col("article_id")) - 1
+    return sample.withColumn("sample_pos", position.cast("int"))
 
 
 def audit_answers(articles: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """L2-regularised multinomial logistic regression on sparse vectors, one Spark pass per step.
 
 MLlib's estimator always rescales features to unit variance. With a penalty on the unscaled
-coefficients of rare terms, that makes the problem so ill-conditioned that it takes some twenty
-times as many passes. Here the features are centred instead, and L-BFGS (Nocedal, 1980) starts from
-the diagonal of the Hessian.
+coefficients of rare terms, that makes the problem so ill-conditioned that it takes hundreds of
+passes. Here the features are centred instead, and L-BFGS (Nocedal, 1980) starts from a guess at the
+Hessian's diagonal, which takes a dozen or two. Neither changes the solution.
 """
 
 import logging
@@ -40,26 +40,30 @@ class SoftmaxProblem:
 
     def __init__(self, blocks: Blocks, n_features: int, n_classes: int):
         self.blocks, self.n_classes = blocks, n_classes
-        self.total_weight, sums, squares = blocks.total(_moments, n_features)
-        self.mean = sums / self.total_weight
-        self.variance = squares / self.total_weight - self.mean**2
+        class_weights, sums, squares = blocks.total(_moments, (n_features, n_classes))
+        self.total_weight = class_weights.sum()
+        mean = sums.sum(axis=1) / self.total_weight
+        self.variance = squares / self.total_weight - mean**2
+        # A class is decided about halfway between its own mean and everyone's, so it is centred there.
+        self.centres = (sums / class_weights + mean[:, None]) / 2
 
     def solve(self, c: float, max_iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, np.ndarray]:
         """Coefficients (features by classes) and intercepts. Of two classes, the first is held at zero."""
 
         def uncentred(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return point[:-1], point[-1] - self.mean @ point[:-1]
+            return point[:-1], point[-1] - np.einsum("fc,fc->c", self.centres, point[:-1])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             coefficients, intercepts = uncentred(point)
             loss, slopes, intercept_slopes = self.blocks.total(_loss, (coefficients.astype(np.float32), intercepts))
-            slopes = c * (slopes - np.outer(self.mean, intercept_slopes)) + coefficients
-            gradient = np.vstack([slopes, c * intercept_slopes])
+            gradient = np.vstack([c * (slopes - self.centres * intercept_slopes) + coefficients, c * intercept_slopes])
             if self.n_classes == 2:
                 gradient[:, 0] = 0
             return c * loss + np.vdot(coefficients, coefficients) / 2, gradient
 
-        curvature = c * self.total_weight / self.n_classes
+        # The more weight the data has, the surer the fitted model is, and sure predictions add no curvature.
+        class_weight = c * self.total_weight / self.n_classes
+        curvature = min(class_weight, 2 * np.sqrt(class_weight))
         diagonal = np.append(1 + curvature * self.variance, curvature)[:, None]
         return uncentred(_minimise(objective, np.zeros((len(diagonal), self.n_classes)), diagonal, max_iterations))
 
@@ -84,14 +88,15 @@ def _dense(block: dict[str, np.ndarray]) -> np.ndarray:
     return matrix
 
 
-def _moments(n_features: int, blocks: Iterable[dict]) -> tuple[float, np.ndarray, np.ndarray]:
-    total_weight, sums, squares = 0.0, np.zeros(n_features), np.zeros(n_features)
+def _moments(shape: tuple[int, int], blocks: Iterable[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    class_weights, sums, squares = np.zeros(shape[1]), np.zeros(shape, np.float32), np.zeros(shape[0])
     for block in blocks:
         matrix = _dense(block)
-        total_weight += block["weights"].sum()
-        sums[block["features"]] += block["weights"] @ matrix
-        squares[block["features"]] += block["weights"] @ matrix**2
-    return total_weight, sums, squares
+        memberships = (block["labels"][:, None] == np.arange(shape[1])) * block["weights"][:, None].astype(np.float32)
+        class_weights += memberships.sum(axis=0)
+        sums[block["features"]] += matrix.T @ memberships
+        squares[block["features"]] += memberships.sum(axis=1) @ matrix**2
+    return class_weights, sums, squares
 
 
 def _loss(model: tuple[np.ndarray, np.ndarray], blocks: Iterable[dict]) -> tuple[float, np.ndarray, np.ndarray]:
@@ -123,6 +128,10 @@ def _minimise(
         promised = -np.vdot(gradient, step)
         if promised / 2 <= TOLERANCE * value:
             return point
+        if promised > value:
+            # The objective cannot fall below zero, so this step is certainly too long.
+            length *= float(0.9 * value / promised)
+            continue
         new_value, new_gradient = objective(point + step)
         if new_value > value - 1e-4 * promised:
             length /= 3

@@ -1,73 +1,88 @@
-"""Logged start and end scores of an outside span model: decoding them and measuring their loss."""
+"""Logged start and end scores of an outside span model: decoding them and measuring their loss.
 
+A logged row is usable if the asked paragraphs have its window and both of its lists hold one finite
+score per position. Repeated rows count once. Only paragraphs that the log mentions are tokenized.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.functions.text import Sliding
+from clausemill.functions.batches import batch_udf, from_rows, to_rows
 from clausemill.functions.vectors import argmax, is_finite, log_sum_exp
 from clausemill.models.interfaces import Tokenizer
 from clausemill.operators.metrics import mark_best, preference
 from clausemill.operators.questions import PARAGRAPH_KEY, QUESTION_KEY
-from clausemill.operators.windows import QA_WINDOW, WINDOW_KEY, qa_windows, span_text
+from clausemill.operators.windows import WINDOW_KEY, qa_windows, span_text
+from clausemill.runtime import materialize
 from clausemill.taxonomy import NOT_FOUND
 
-# One walk over the context positions. It carries the best start so far, and keeps a span only if it
-# beats every earlier one, so ties go to the lowest start and end.
-_BEST_SPAN = """
-aggregate(
-    sequence(context_start, n_tokens - 2),
-    named_struct('opening', context_start, 'score', double('-inf'), 'start', 0, 'end', 0),
-    (best, at) -> transform(
-        array(if(start_logits[at] > start_logits[best.opening], at, best.opening)),
-        opening -> if(
-            double(start_logits[opening]) + end_logits[at] > best.score,
-            named_struct(
-                'opening', opening, 'score', double(start_logits[opening]) + end_logits[at], 'start', opening, 'end', at),
-            named_struct('opening', opening, 'score', best.score, 'start', best.start, 'end', best.end)))[0])
-"""
-
-
-def scored_windows(
-    span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer, window: Sliding = QA_WINDOW
-) -> DataFrame:
-    """The log's usable rows, once each, with the columns of their window in the asked paragraphs.
-
-    A row is usable if its window exists and both lists have one finite score per position. Only
-    paragraphs that the log mentions are tokenized.
-    """
-    size = F.size("start_logits")
-    sound = span_logits.where(is_finite("start_logits", size) & is_finite("end_logits", size))
-    logged = paragraphs.join(span_logits.select(*PARAGRAPH_KEY).distinct(), PARAGRAPH_KEY, "left_semi")
-    scores = sound.dropDuplicates([*WINDOW_KEY, "epoch_no"])
-    return qa_windows(logged, tokenizer, window).join(scores, WINDOW_KEY).where(size == F.col("n_tokens"))
-
 
 def decode_first_windows(span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per question and epoch, the answer of the first window, with start and end chosen independently."""
-    windows = scored_windows(span_logits.where("window_no = 0"), paragraphs, tokenizer)
-    chosen = windows.withColumns({"start_position": argmax("start_logits"), "end_position": argmax("end_logits")})
-    predicted = span_text(F.col("start_position"), F.col("end_position"))
-    return chosen.select(*QUESTION_KEY, "epoch_no", "start_position", "end_position", predicted.alias("predicted"))
+    choices = _sound(span_logits.where("window_no = 0")).select(
+        *WINDOW_KEY, "epoch_no", "n_tokens", argmax("start_logits").alias("start"), argmax("end_logits").alias("end")
+    )
+    start, end = F.col("start"), F.col("end")
+    return _with_windows(choices, paragraphs, tokenizer).select(
+        *QUESTION_KEY,
+        "epoch_no",
+        start.alias("start_position"),
+        end.alias("end_position"),
+        span_text(start, end).alias("predicted"),
+    )
 
 
-def decode_best_spans(windows: DataFrame) -> DataFrame:
-    """Per question and epoch, the best span of any scored window, unless "no answer" scores as high."""
-    spans = windows.withColumn("best", F.expr(_BEST_SPAN))
-    wording = span_text(F.col("best.start"), F.col("best.end"))
-    candidate = F.struct((-F.col("best.score")).alias("cost"), "window_no", wording.alias("wording"))
-    chosen = spans.groupBy(*QUESTION_KEY, "epoch_no").agg(
-        F.min(candidate).alias("best"), F.expr("min(double(start_logits[0]) + end_logits[0]) AS null_score")
+def decode_best_spans(span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Per question and epoch, the best span of any window, unless "no answer" scores as high."""
+    best_span = batch_udf(_best_spans, "array<int>", batch_size=1_024)("start_logits", "end_logits", "context_start")
+    spans = _with_windows(_sound(span_logits), paragraphs, tokenizer).withColumn("span", best_span)
+    candidates = spans.select(
+        *WINDOW_KEY,
+        "epoch_no",
+        F.expr("double(start_logits[span[0]]) + end_logits[span[1]] AS score"),
+        F.expr("double(start_logits[0]) + end_logits[0] AS null_score"),
+        span_text(F.col("span")[0], F.col("span")[1]).alias("wording"),
     )
-    score = 0.0 - F.col("best.cost")
-    predicted = F.when(score > F.col("null_score"), F.col("best.wording")).otherwise(NOT_FOUND)
-    return chosen.select(
-        *QUESTION_KEY, "epoch_no", "best.window_no", score.alias("score"), "null_score", predicted.alias("predicted")
+    chosen = candidates.groupBy(*QUESTION_KEY, "epoch_no").agg(
+        F.expr("min_by(struct(window_no, score, wording), struct(0 - score, window_no)) AS best"),
+        F.min("null_score").alias("null_score"),
     )
+    predicted = F.when(F.col("best.score") > F.col("null_score"), F.col("best.wording")).otherwise(NOT_FOUND)
+    columns = ("epoch_no", "best.window_no", "best.score", "null_score", predicted.alias("predicted"))
+    return chosen.select(*QUESTION_KEY, *columns)
 
 
-def loss_per_epoch(windows: DataFrame) -> DataFrame:
-    """The mean cross-entropy of scored windows against their labels; the lowest is marked ``best``."""
+def loss_per_epoch(span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The mean cross-entropy of all windows against their labels; the lowest is marked ``best``."""
     start_loss = log_sum_exp("start_logits") - F.expr("start_logits[start_position]")
     end_loss = log_sum_exp("end_logits") - F.expr("end_logits[end_position]")
-    epochs = windows.groupBy("epoch_no").agg(F.count("*").alias("windows"), F.avg((start_loss + end_loss) / 2).alias("loss"))
+    epochs = (
+        _with_windows(_sound(span_logits), paragraphs, tokenizer)
+        .groupBy("epoch_no")
+        .agg(F.count("*").alias("windows"), F.avg((start_loss + end_loss) / 2).alias("loss"))
+    )
     return mark_best(epochs, preference("loss", "epoch_no", greater_is_better=False))
+
+
+def _sound(span_logits: DataFrame) -> DataFrame:
+    size = F.size("start_logits")
+    sound = span_logits.where(is_finite("start_logits", size) & is_finite("end_logits", size))
+    return sound.withColumn("n_tokens", size)
+
+
+def _with_windows(scores: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    scores = materialize(scores.dropDuplicates([*WINDOW_KEY, "epoch_no"]))
+    logged = paragraphs.join(scores.select(*PARAGRAPH_KEY).distinct(), PARAGRAPH_KEY, "left_semi")
+    return qa_windows(logged, tokenizer).join(scores, [*WINDOW_KEY, "n_tokens"])
+
+
+def _best_spans(start_logits: pa.Array, end_logits: pa.Array, context_starts: pa.Array) -> pa.Array:
+    """Pairs each start with the best end at or after it, in linear time. Ties go to the lowest positions."""
+    spans = []
+    for starts, ends, first in zip(to_rows(start_logits), to_rows(end_logits), context_starts.to_pylist()):
+        best_ends = np.maximum.accumulate(ends[first:-1][::-1], dtype=np.float64)[::-1]
+        start = first + (starts[first:-1] + best_ends).argmax()
+        spans.append((start, start + ends[start:-1].argmax()))
+    return from_rows(spans, np.int32)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clausemill.functions.common import constant
 from clausemill.models.interfaces import SequenceClassifier, Tokenizer
 from clausemill.operators.baseline import BaselineModel, cross_val_predict, fit_baseline, fit_candidates
-from clausemill.operators.contracts import Contracts
+from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts
 from clausemill.operators.inference import BATCH_SIZE, classify_contracts
 from clausemill.operators.labels import Labels
 from clausemill.operators.metrics import classification_report, classification_scores, mark_best
@@ -20,7 +20,6 @@ from clausemill.operators.splits import FOLDS, SEED, TRAIN, VALIDATION, validati
 from clausemill.runtime import side_by_side
 from clausemill.sources.store import StoredTable
 
-IS_TRAINING, IS_TEST = "corpus = 'train'", "corpus = 'test'"
 C_VALUES = (0.1, 1.0, 10.0)
 
 

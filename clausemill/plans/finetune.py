@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clausemill.functions.batches import batch_udf, to_matrix
 from clausemill.models.interfaces import Encoder, Trainable, Weights
 from clausemill.models.networks import LinearHead
-from clausemill.operators.contracts import Contracts
+from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts
 from clausemill.operators.inference import embedding
 from clausemill.operators.labels import Labels, NothingToLearnError, decode_label, require_two_types
 from clausemill.operators.metrics import COMPARED_DECIMALS, classification_report
@@ -25,7 +25,6 @@ from clausemill.operators.splits import TRAIN, VALIDATION, validation_split
 from clausemill.operators.tokens import MAX_LENGTH
 from clausemill.operators.training import Schedule, shard, train_epoch, validate
 from clausemill.operators.windows import WINDOW_KEY
-from clausemill.plans.classify import IS_TEST, IS_TRAINING
 from clausemill.plans.datasets import SKIPPED
 from clausemill.runtime import materialize, side_by_side
 from clausemill.sources.files import Folder

@@ -11,12 +11,11 @@ from clausemill.models.networks import AttentionClassifier
 from clausemill.operators import baseline, class_scores, metrics, terms
 from clausemill.operators.baseline import BaselineModel
 from clausemill.operators.class_scores import CHECKPOINT_KEY
-from clausemill.operators.contracts import gather
+from clausemill.operators.contracts import IS_TEST, IS_TRAINING, gather
 from clausemill.operators.inference import classify_contracts
 from clausemill.operators.labels import NothingToLearnError, decode_label
 from clausemill.plans import classify as jobs
 from clausemill.plans import datasets, finetune
-from clausemill.plans.classify import IS_TEST, IS_TRAINING
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder
 from clausemill.taxonomy import UNKNOWN

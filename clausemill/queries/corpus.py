@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.operators import clauses, contracts, profile, questions
-from clausemill.operators.contracts import CONTRACT_KEY
+from clausemill.operators.contracts import CONTRACT_KEY, IS_TRAINING
 from clausemill.operators.questions import PARAGRAPH_KEY, QUESTION_KEY
 from clausemill.plans import corpus as jobs
 from clausemill.queries.inputs import Inputs
@@ -111,7 +111,7 @@ def evaluation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def first_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 training articles, a sample for a small budget, and the evaluation pairs that each yields."""
     inputs = Inputs(spark, folder)
-    sample = questions.first_articles(inputs.read("articles").where("corpus = 'train'"))
+    sample = questions.first_articles(inputs.read("articles").where(IS_TRAINING))
     pairs = questions.evaluation_paragraphs(sample, inputs.clause_types()).withColumn("pairs", F.size("questions"))
     everything = sample.unionByName(pairs, allowMissingColumns=True)
     return everything.groupBy("article_id", "sample_pos", "title").agg(F.expr("coalesce(sum(pairs), 0) AS pairs"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausemill.models.words import WordTokenizer
 from clausemill.operators import splits, tokens, windows
+from clausemill.operators.contracts import IS_TRAINING, labelled_names
 from clausemill.operators.questions import QUESTION_KEY, per_question
 from clausemill.operators.windows import WINDOW_KEY
 from clausemill.plans import datasets as jobs
@@ -74,4 +75,5 @@ def prepare_qa_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_names(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(Inputs(spark, folder).labelled("train").names().select("filename", "contract_type"))
+    inputs = Inputs(spark, folder)
+    return labelled_names(inputs.read("articles").where(IS_TRAINING), inputs.contract_types()).drop("corpus")

@@ -62,18 +62,17 @@ def finetune_span_extractor(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_span(spark: SparkSession, folder: str) -> DataFrame:
     """The logged scores of first windows as answer text."""
-    inputs = Inputs(spark, folder)
-    return span_scores.decode_first_windows(inputs.read("span_logits"), inputs.asked(), WordTokenizer())
+    return span_scores.decode_first_windows(*_scores_and_paragraphs(spark, folder), WordTokenizer())
 
 
 def decode_all_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The best logged answer to each question over all its windows."""
-    return span_scores.decode_best_spans(_scored_windows(spark, folder))
+    return span_scores.decode_best_spans(*_scores_and_paragraphs(spark, folder), WordTokenizer())
 
 
 def select_span_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """The logged span model's validation loss per epoch, and which epoch is best."""
-    return span_scores.loss_per_epoch(_scored_windows(spark, folder))
+    return span_scores.loss_per_epoch(*_scores_and_paragraphs(spark, folder), WordTokenizer())
 
 
 def answer_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +111,9 @@ def extraction_cost_latency(spark: SparkSession, folder: str) -> DataFrame:
     return replies.monthly_usage(Inputs(spark, folder).read("llm_replies"))
 
 
-def _scored_windows(spark: SparkSession, folder: str) -> DataFrame:
+def _scores_and_paragraphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, folder)
-    return span_scores.scored_windows(inputs.read("span_logits"), inputs.asked(), WordTokenizer())
+    return inputs.read("span_logits"), inputs.asked()
 
 
 def _log_and_paragraphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
