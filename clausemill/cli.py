@@ -85,7 +85,7 @@ def train_baseline(spark: SparkSession, corpus: str, model: str, folds: int = FO
 @command
 def tune_baseline(spark: SparkSession, corpus: str, model: str, seed: int = SEED):
     """Try three strengths of regularisation and save the best classifier."""
-    return classify.tune_baseline(Inputs(spark, corpus).labelled("train"), model, seed=seed)
+    return classify.tune_baseline(Inputs(spark, corpus).training(), model, seed=seed)
 
 
 @command
@@ -123,7 +123,7 @@ def prepare_classifier_dataset(
     """Write tokenized training and validation sets for a sequence classifier."""
     inputs = Inputs(spark, corpus)
     examples = datasets.prepare_classifier_dataset(
-        inputs.labelled("train"), tokenizer or inputs.tokenizer(), output, validation_share, seed
+        inputs.training(), tokenizer or inputs.tokenizer(), output, validation_share, seed
     )
     return examples.groupBy("split").count()
 
@@ -226,7 +226,7 @@ def build_index(
 ):
     """Add the labelled training contracts to a collection; with --refresh, also replace and delete stale chunks."""
     window, job = Sliding(chunk_size, overlap), index.refresh_index if refresh else index.build_index
-    rows = job(Inputs(spark, corpus).labelled("train"), encoder or _encoder(spark, corpus), collections, name, window)
+    rows = job(Inputs(spark, corpus).training(), encoder or _encoder(spark, corpus), collections, name, window)
     return rows.groupBy("action" if refresh else "contract_type").count()
 
 

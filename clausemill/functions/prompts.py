@@ -22,7 +22,8 @@ ANSWER_INSTRUCTIONS = (
 
 
 def extraction_request(clause: Column, contract: Column) -> Column:
-    return _request(EXTRACTION_INSTRUCTIONS, F.concat(F.lit("Clause type: "), clause, F.lit("\n\nContract:\n"), contract))
+    message = F.concat(F.lit("Clause type: "), clause, F.lit("\n\nContract:\n"), contract)
+    return _request(EXTRACTION_INSTRUCTIONS, message)
 
 
 def question_message(question: Column, context: Column) -> Column:

@@ -5,6 +5,7 @@ the same jobs through the ``Trainable`` interface.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -42,6 +43,16 @@ class LinearHead:
         return {"output": batch["vector"].T @ errors, "bias": errors.sum(axis=0)}
 
 
+class _Pooling(NamedTuple):
+    """The intermediate values of attention pooling, over the batch's distinct tokens."""
+
+    rows: np.ndarray
+    embeddings: np.ndarray
+    attention: np.ndarray
+    lengths: np.ndarray
+    vectors: np.ndarray
+
+
 class AttentionClassifier:
     """Pools token embeddings with one learnt attention query and classifies the result.
 
@@ -51,42 +62,52 @@ class AttentionClassifier:
     ADJUSTMENT_SCALE = 0.01
 
     def __init__(self, vectors: WordVectors, n_classes: int):
-        self.vectors, self.head = vectors, LinearHead(vectors.dimensions, n_classes)
+        self.vectors = vectors
+        self.head = LinearHead(vectors.dimensions, n_classes)
 
     def initial_weights(self, random: np.random.Generator) -> Weights:
         own = {"adjustments": _zeros(*self.vectors.embeddings.shape), "query": _zeros(self.vectors.dimensions)}
         return own | self.head.initial_weights(random)
 
     def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
-        return self.head.logits(weights, self._pool(weights, batch))
+        return self.head.logits(weights, {"vector": self._pool(weights, batch).vectors})
 
     def gradients(self, weights: Weights, batch: Batch) -> Weights:
-        pooled = self._pool(weights, batch)
-        vector, attention, embeddings = pooled["vector"], pooled["attention"], pooled["embeddings"]
-        errors = _errors(self.head.logits(weights, pooled), batch["target"])
+        rows, embeddings, attention, lengths, vectors = self._pool(weights, batch)
+        errors = _errors(self.head.logits(weights, {"vector": vectors}), batch["target"])
         by_vector = errors @ weights["output"].T
-        by_sum = (by_vector - vector * (vector * by_vector).sum(axis=1, keepdims=True)) / pooled["length"]
+        by_sum = (by_vector - vectors * (vectors * by_vector).sum(axis=1, keepdims=True)) / lengths
         by_score = (attention * (by_sum @ embeddings.T)).sum(axis=0)
         adjustments = np.zeros_like(weights["adjustments"])
-        adjustments[pooled["rows"]] = self.ADJUSTMENT_SCALE * (attention.T @ by_sum + np.outer(by_score, weights["query"]))
+        adjustments[rows] = self.ADJUSTMENT_SCALE * (attention.T @ by_sum + np.outer(by_score, weights["query"]))
         return {
             "adjustments": adjustments,
             "query": by_score @ embeddings,
-            "output": vector.T @ errors,
+            "output": vectors.T @ errors,
             "bias": errors.sum(axis=0),
         }
 
-    def _pool(self, weights: Weights, batch: Batch) -> Batch:
-        """Works on the batch's distinct tokens. Special ids and unknown words get no attention."""
+    def _pool(self, weights: Weights, batch: Batch) -> _Pooling:
+        """Special ids and unknown words share the last row of the embeddings, which gets no attention."""
         token_rows = self.vectors.rows(batch["input_ids"])
         counts = np.array([np.bincount(row, minlength=len(self.vectors.embeddings))[:-1] for row in token_rows])
         rows = np.flatnonzero(counts.any(axis=0))
         embeddings = self.vectors.embeddings[rows] + self.ADJUSTMENT_SCALE * weights["adjustments"][rows]
         scores = embeddings @ weights["query"]
-        attention = counts[:, rows].astype(scores.dtype) * np.exp(np.minimum(scores, 30))
+        attention = counts[:, rows].astype(scores.dtype) * np.exp(scores - scores.max(initial=0))
         sums = attention @ embeddings
-        length = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        return {"vector": sums / length, "length": length, "attention": attention, "embeddings": embeddings, "rows": rows}
+        lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+        return _Pooling(rows, embeddings, attention, lengths, sums / lengths)
+
+
+class _SpanPass(NamedTuple):
+    """The intermediate values of the span network."""
+
+    rows: np.ndarray
+    in_context: np.ndarray
+    questions: np.ndarray
+    neighbourhoods: np.ndarray
+    logits: np.ndarray
 
 
 class ConvolutionalSpanNetwork:
@@ -109,26 +130,27 @@ class ConvolutionalSpanNetwork:
 
     def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
         """Shaped (window, start or end, position)."""
-        return self._forward(weights, batch)["logits"]
+        return self._forward(weights, batch).logits
 
     def gradients(self, weights: Weights, batch: Batch) -> Weights:
-        state, n_tokens = self._forward(weights, batch), len(self.vectors.embeddings)
-        errors = _errors(state["logits"], batch["target"])
-        by_score = errors.transpose(0, 2, 1) * state["in_context"][..., None]
+        rows, in_context, questions, neighbourhoods, logits = self._forward(weights, batch)
+        n_tokens = len(self.vectors.embeddings)
+        errors = _errors(logits, batch["target"])
+        by_score = errors.transpose(0, 2, 1) * in_context[..., None]
         mirrored = weights["kernel"][:, ::-1].transpose(1, 0, 2).reshape(-1, self.cues + 1)
-        by_feature = self._neighbourhoods(by_score) @ mirrored * state["in_context"].reshape(-1, 1)
-        by_similarity = by_feature[:, 0].reshape(state["rows"].shape)
-        per_token = np.array([np.bincount(rows, by, n_tokens) for rows, by in zip(state["rows"], by_similarity)])
+        by_feature = self._neighbourhoods(by_score) @ mirrored * in_context.reshape(-1, 1)
+        by_similarity = by_feature[:, 0].reshape(rows.shape)
+        per_token = np.array([np.bincount(own, slopes, n_tokens) for own, slopes in zip(rows, by_similarity)])
         return {
-            "gate": (per_token.astype(errors.dtype) @ self.vectors.embeddings * state["questions"]).sum(axis=0),
-            "cues": np.array([np.bincount(state["rows"].ravel(), by, n_tokens) for by in by_feature.T[1:]]).T,
-            "kernel": (by_score.reshape(-1, 2).T @ state["neighbourhoods"]).reshape(weights["kernel"].shape),
+            "gate": (per_token.astype(errors.dtype) @ self.vectors.embeddings * questions).sum(axis=0),
+            "cues": np.array([np.bincount(rows.ravel(), slopes, n_tokens) for slopes in by_feature.T[1:]]).T,
+            "kernel": (by_score.reshape(-1, 2).T @ neighbourhoods).reshape(weights["kernel"].shape),
             "abstention": errors[:, :, 0].sum(axis=0),
         }
 
-    def _forward(self, weights: Weights, batch: Batch) -> Batch:
-        ids, special = batch["input_ids"], self.vectors.tokenizer.special
-        in_question, in_context = question_and_context(ids, batch["attention_mask"], special)
+    def _forward(self, weights: Weights, batch: Batch) -> _SpanPass:
+        ids = batch["input_ids"]
+        in_question, in_context = question_and_context(ids, batch["attention_mask"], self.vectors.tokenizer.special)
         questions = self.vectors.unit_vectors([row[asked] for row, asked in zip(ids, in_question)]).astype(np.float32)
 
         rows = self.vectors.rows(ids)
@@ -138,7 +160,7 @@ class ConvolutionalSpanNetwork:
         scores = (neighbourhoods @ weights["kernel"].reshape(2, -1).T).reshape(*ids.shape, 2).transpose(0, 2, 1)
         logits = np.where(in_context[:, None], scores, -np.inf)
         logits[:, :, 0] = weights["abstention"]
-        return {"logits": logits, "in_context": in_context, "questions": questions, "rows": rows, "neighbourhoods": neighbourhoods}
+        return _SpanPass(rows, in_context, questions, neighbourhoods, logits)
 
     def _neighbourhoods(self, values: np.ndarray) -> np.ndarray:
         """From (window, position, channel): one row per position, with its neighbours' channels end to end."""

@@ -65,7 +65,8 @@ class _OnnxNetwork(_LoadedOnFirstUse):
 
     def _run(self, input_ids: np.ndarray, attention_mask: np.ndarray, segments: np.ndarray | int = 0) -> list:
         """Feed the network those of the usual three inputs that it declares."""
-        offered = {"input_ids": input_ids, "attention_mask": attention_mask, "token_type_ids": attention_mask * segments}
+        token_type_ids = attention_mask * segments
+        offered = {"input_ids": input_ids, "attention_mask": attention_mask, "token_type_ids": token_type_ids}
         return self._loaded.run(None, {wanted.name: offered[wanted.name] for wanted in self._loaded.get_inputs()})
 
 

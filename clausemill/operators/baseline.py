@@ -89,7 +89,7 @@ def fit_candidates(
 
     The contracts are read several times, so pass them materialized.
     """
-    spark = contracts.whole.sparkSession
+    spark = contracts.spark
     labels, vocabulary = side_by_side(
         spark, lambda: Labels.fit(contracts.names()).for_training(), lambda: Vocabulary.fit(contracts, vocabulary_size)
     )
@@ -113,7 +113,7 @@ def cross_val_predict(contracts: Contracts, folds: int = FOLDS, seed: int = SEED
         return fit_baseline(folded.where(f"fold != {fold}")).predict(folded.where(f"fold = {fold}"))
 
     steps = (partial(predict_fold, fold) for fold in range(folds))
-    return reduce(DataFrame.unionByName, side_by_side(contracts.whole.sparkSession, *steps))
+    return reduce(DataFrame.unionByName, side_by_side(contracts.spark, *steps))
 
 
 def _gradient_tasks(n_contracts: int, cores: int) -> int:

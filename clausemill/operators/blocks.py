@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-_RESULTS_PER_REDUCER = 32
+_MAX_FAN_IN = 32
+_BYTES_PER_REDUCER = 256 << 20
 
 
 class Blocks:
@@ -28,7 +29,6 @@ class Blocks:
 
         packed = rows.mapInArrow(pack_blocks, "block binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _RESULTS_PER_REDUCER))
 
     def __enter__(self) -> "Blocks":
         return self
@@ -38,9 +38,12 @@ class Blocks:
 
     def total(self, compute: Callable[[Any, Iterable], Sequence], model: Any) -> list:
         """The element-wise sum over all tasks of ``compute(model, that task's blocks)``."""
+        # A result is about as large as the model. The larger that is, the fewer may meet in one place.
+        fan_in = min(max(_BYTES_PER_REDUCER // len(pickle.dumps(model)), 2), _MAX_FAN_IN)
+        depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), fan_in))
         shared = self._blocks.context.broadcast(model)
         try:
             per_task = self._blocks.mapPartitions(lambda blocks: [compute(shared.value, blocks)])
-            return per_task.treeReduce(lambda left, right: [a + b for a, b in zip(left, right)], self._depth)
+            return per_task.treeReduce(lambda left, right: [a + b for a, b in zip(left, right)], depth)
         finally:
             shared.destroy()

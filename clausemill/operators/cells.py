@@ -1,7 +1,7 @@
-"""Cells of similar vectors (k-means), and the approximate searches that look only into near cells."""
+"""Cells of similar vectors, by k-means: topics to browse, and the routing step of approximate search."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,16 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, from_rows, to_matrix
-from clausemill.functions.vectors import DIMENSIONS, is_searchable
 from clausemill.operators.blocks import Blocks
-from clausemill.operators.neighbours import TopK
-from clausemill.operators.skew import top_per_group
 from clausemill.operators.splits import SEED
 from clausemill.runtime import collect_bounded, materialize
 from clausemill.sources.store import StoredTable
 
 MAX_CELLS = 16_384
-MAX_CELL_ROWS = 4_096
 _SEED_POOL = 512
 _TRAINING_ROWS_PER_CELL = 64
 _VECTORS_PER_PRODUCT = 1_024
@@ -60,11 +56,16 @@ class Cells:
 
     @classmethod
     def fit_for_search(cls, items: DataFrame, n_items: int) -> "Cells":
-        """Many small cells. Their centres are learnt from 64 items each, which is enough to route by."""
+        """Many small cells, for routing searches.
+
+        Every item is later placed in a cell and can be found. But the centres need not be precise, so
+        in a large collection they are learnt from about 64 items each.
+        """
         count = min(max(round(4 * math.sqrt(n_items)), 1), MAX_CELLS)
-        every = max(n_items // (count * _TRAINING_ROWS_PER_CELL), 1)
-        training = items.where(F.pmod(F.xxhash64("item_id"), F.lit(every)) == 0).select("vector")
-        return cls.fit(materialize(training.hint("rebalance")), count, max_passes=4)
+        one_in = max(n_items // (count * _TRAINING_ROWS_PER_CELL), 1)
+        training = items.where(is_drawn("item_id", one_in)) if one_in > 1 else items
+        tasks = n_items // one_in // max(count, _VECTORS_PER_PRODUCT) + 1
+        return cls.fit(materialize(training.repartition(tasks, "item_id").select("vector")), count, max_passes=4)
 
     def place(self, vector: Column | str) -> Column:
         """``struct<cell, distance>``: the vector's cell and its squared distance to that cell's mean."""
@@ -77,29 +78,32 @@ class Cells:
 
         return batch_udf(place_vectors, "struct<cell: int, distance: double>", _VECTORS_PER_PRODUCT)(vector)
 
-    def near(self, vector: Column | str, probes: int, source: Column | str | None = None, owners: list | None = None) -> Column:
-        """The ``probes`` nearest cells, leaving out those whose entry in ``owners`` is the row's ``source``."""
-        centres, names = self.centres, pa.array(owners or [None] * len(self), pa.string())
-        owner_codes = pc.index_in(names, names, skip_nulls=True).fill_null(-1).to_numpy()
+    def near(
+        self, vector: str, probes: int, source: str | None = None, sole_sources: Mapping[int, str] | None = None
+    ) -> Column:
+        """The ``probes`` nearest cells. A cell whose sole source is the row's own ``source`` comes last."""
+        if not len(self):
+            return F.array().cast("array<int>")
+        centres = self.centres
+        owners = pa.array([(sole_sources or {}).get(cell) for cell in range(len(self))], pa.string())
+        owner_codes = pc.index_in(owners, owners, skip_nulls=True).fill_null(-1).to_numpy()
 
         def near_cells(vectors: pa.Array, sources: pa.Array) -> pa.Array:
             costs = _remoteness(to_matrix(vectors), centres)
-            codes = pc.index_in(sources, names, skip_nulls=True).fill_null(-2).to_numpy()
+            codes = pc.index_in(sources, owners, skip_nulls=True).fill_null(-2).to_numpy()
             costs[codes[:, None] == owner_codes] = np.inf
             return from_rows(costs.argpartition(min(probes, len(centres)) - 1, axis=1)[:, :probes], np.int32)
 
-        if not len(self):
-            return F.array().cast("array<int>")
-        source = F.lit(None).cast("string") if source is None else source
-        return batch_udf(near_cells, "array<int>", _VECTORS_PER_PRODUCT)(vector, source)
+        sources = F.col(source) if source else F.lit(None).cast("string")
+        return batch_udf(near_cells, "array<int>", _VECTORS_PER_PRODUCT)(vector, sources)
 
-    def save(self, table: StoredTable, notes: dict | None = None) -> None:
+    def save(self, table: StoredTable) -> None:
         rows = {
             "cell": np.arange(len(self), dtype=np.int32),
             "centre": from_rows(self.centres, np.float64),
             "mean": from_rows(self.means, np.float64),
         }
-        table.replace(table.spark.createDataFrame(pa.table(rows)).coalesce(1), notes=notes)
+        table.replace(table.spark.createDataFrame(pa.table(rows)).coalesce(1))
 
     @classmethod
     def load(cls, table: StoredTable) -> "Cells":
@@ -107,73 +111,9 @@ class Cells:
         return cls(*(to_matrix(rows[name]) if len(rows) else np.empty((0, 0)) for name in ("centre", "mean")))
 
 
-def searchable_items(chunks: DataFrame, *extra: Column | str, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The chunks with a sound vector, as the items of a top-k join."""
-    sound = chunks.where(is_searchable("embedding", dimensions))
-    return sound.select(F.col("chunk_id").alias("item_id"), F.col("embedding").alias("vector"), *extra)
-
-
-def similar_passages(
-    chunks: DataFrame, k: int = 3, probes: int = 8, dimensions: int = DIMENSIONS, max_cell_rows: int = MAX_CELL_ROWS
-) -> DataFrame:
-    """For every chunk, ``k`` near chunks of other contracts: ``(chunk_id, rank, neighbour_id, distance)``.
-
-    A chunk is compared with the members of its ``probes`` nearest cells only. Cells that hold nothing
-    but its own contract do not use up a probe, so it always finds ``k`` neighbours if there are as
-    many. While cells average more than ``max_cell_rows`` members, they are subdivided, which keeps
-    the work per chunk logarithmic in the size of the collection.
-    """
-    probes = max(probes, k)
-    named = chunks.where("filename IS NOT NULL")
-    passages = searchable_items(named, F.col("filename").alias("source"), dimensions=dimensions)
-    items = materialize(_without_surplus_copies(passages, k))
-    n_items = items.count()
-    cells = Cells.fit_for_search(items, n_items)
-    items = materialize(items.withColumn("scope", cells.place("vector")["cell"]))
-
-    sole = collect_bounded(_sole_sources(items), MAX_CELLS, "cells").to_pydict()
-    owners = list(map(dict(zip(sole["scope"], sole["source"])).get, range(len(cells))))
-    queries = passages.withColumnRenamed("item_id", "query_id")
-    queries = materialize(queries.withColumn("scopes", cells.near("vector", probes, "source", owners)))
-
-    cell_rows = n_items // max(len(cells), 1)
-    while cell_rows > max_cell_rows:
-        cell_rows = max(math.isqrt(cell_rows), cell_rows // max_cell_rows)
-        queries, items = _subdivide(queries, items, cell_rows, probes)
-    hits = TopK(k).join_in_tiles(queries, items)
-    return hits.toDF("chunk_id", "rank", "neighbour_id", "distance")
-
-
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Of items with equal vectors, keep ``k`` per source and ``2k`` in all.
-
-    Whatever source a query excludes, that leaves it ``k`` of them if there were as many. No distance
-    at any rank changes, and a large group of copies no longer costs its size squared.
-    """
-    hashed = items.select("item_id", "source", F.struct(F.xxhash64("vector"), F.hash("vector")).alias("digest"))
-    per_source = top_per_group(hashed, ["digest", "source"], ["item_id"], k)
-    kept = top_per_group(per_source, ["digest"], ["item_id"], 2 * k)
-    return items.join(kept.select("item_id"), "item_id", "left_semi")
-
-
-def _sole_sources(items: DataFrame) -> DataFrame:
-    """Every scope that has items, with their ``source`` if they all have the same one."""
-    return items.groupBy("scope").agg(F.expr("if(min(source) = max(source), min(source), NULL) AS source"))
-
-
-def _subdivide(queries: DataFrame, items: DataFrame, cell_rows: int, probes: int) -> tuple[DataFrame, DataFrame]:
-    """Split every cell around leaders drawn from its members (Chierichetti et al., PODS 2007)."""
-    drawn = items.where(F.pmod(F.xxhash64("item_id", F.lit(cell_rows)), F.lit(cell_rows)) == 0).select("item_id")
-    one_per_cell = items.groupBy("scope").agg(F.min("item_id").alias("item_id")).select("item_id")
-    leaders = materialize(items.drop("source").join(drawn.union(one_per_cell), "item_id", "left_semi"))
-
-    members = items.selectExpr("item_id AS query_id", "vector", "array(scope) AS scopes")
-    homes = TopK(1).join_in_tiles(members, leaders).selectExpr("query_id AS item_id", "item_id AS scope")
-    items = materialize(items.drop("scope").join(homes, "item_id"))
-
-    followed = materialize(leaders.join(_sole_sources(items).withColumnRenamed("scope", "item_id"), "item_id"))
-    routes = TopK(probes).join_in_tiles(queries, followed).groupBy("query_id").agg(F.collect_list("item_id").alias("scopes"))
-    return materialize(queries.drop("scopes").join(routes, "query_id")), items
+def is_drawn(key: str, one_in: int) -> Column:
+    """A repeatable pseudo-random draw of about one row in ``one_in``, for choosing centres."""
+    return F.pmod(F.xxhash64(key, F.lit(one_in)), F.lit(one_in)) == 0
 
 
 def _seeds(vectors: DataFrame, count: int, seed: int) -> np.ndarray:

@@ -19,9 +19,8 @@ def decode_scores(class_logits: DataFrame, contract_types: Sequence[str] = CONTR
     """Per model, epoch and contract: the latest sound scores as ``label`` and ``predicted``, and the ``truth``."""
     usable = class_logits.where(F.col("filename").isNotNull() & is_finite("logits", len(contract_types)))
     latest = usable.groupBy(*CHECKPOINT_KEY, "filename").agg(F.max_by(argmax("logits"), "score_id").alias("label"))
-    return latest.withColumns(
-        {"predicted": decode_label(F.col("label"), list(contract_types)), "truth": title_type("filename", contract_types)}
-    )
+    predicted = decode_label(F.col("label"), list(contract_types))
+    return latest.withColumns({"predicted": predicted, "truth": title_type("filename", contract_types)})
 
 
 def judged_scores(class_logits: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES) -> DataFrame:

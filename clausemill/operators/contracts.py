@@ -9,12 +9,12 @@ what it is asked for. Everything else goes through ``Contracts``, which leaves i
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant, ordered_concat
 from clausemill.functions.keywords import title_type
-from clausemill.functions.text import first_words, has_word
+from clausemill.functions.text import first_words
 from clausemill.operators.skew import top_per_group
 from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
@@ -28,6 +28,8 @@ HAS_TEXT = "array_max(paragraphs.context) IS NOT NULL"
 _IS_PART = f"title IS NOT NULL AND {HAS_TEXT}"
 _MAX_INLINED_CLASSES = 500
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Contracts:
@@ -41,11 +43,15 @@ class Contracts:
     whole: DataFrame
     parts: DataFrame | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.whole.sparkSession
+
     @property
     def keys(self) -> list[str]:
         return [name for name in self.whole.columns if name != "text"]
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Contracts":
+    def transform(self, step: Step) -> "Contracts":
         """Apply a step that depends on the key columns alone."""
         return Contracts(step(self.whole), None if self.parts is None else step(self.parts))
 
@@ -58,7 +64,7 @@ class Contracts:
     def materialized(self) -> "Contracts":
         return self.transform(materialize)
 
-    def derive(self, from_whole: Callable[[DataFrame], DataFrame], from_parts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def derive(self, from_whole: Step, from_parts: Step) -> DataFrame:
         """One result for all contracts, computed in the way that suits each form."""
         result = from_whole(self.whole)
         return result if self.parts is None else result.unionByName(from_parts(self.parts))
@@ -69,16 +75,18 @@ class Contracts:
 
     def openings(self, n_words: int) -> DataFrame:
         """One row per contract, its text cut after ``n_words`` words, for models that read no further."""
+        return self.derive(
+            lambda whole: whole.withColumn("text", first_words("text", n_words)),
+            lambda parts: openings_of_parts(parts, self.keys, n_words),
+        )
 
-        def cut(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("text", first_words("text", n_words))
-
-        def from_parts(parts: DataFrame) -> DataFrame:
-            leading = top_per_group(cut(parts.where(has_word("text"))), self.keys, ["position"], n_words)
-            joined = leading.groupBy(*self.keys).agg(ordered_concat("\n", "text", ["position"]).alias("text"))
-            return cut(parts.select(*self.keys).distinct().join(joined, self.keys, "left").fillna("", "text"))
 
-        return self.derive(cut, from_parts)
+def openings_of_parts(parts: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
+    """The first ``n_words`` words lie in at most as many parts, so no other part leaves its task."""
+    shortened = parts.withColumn("text", first_words("text", n_words))
+    leading = top_per_group(shortened, keys, [F.col("text") == "", "position"], n_words)
+    joined = ordered_concat("\n", "text", ["position"])
+    return leading.groupBy(*keys).agg(first_words(joined, n_words).alias("text"))
 
 
 def article_text() -> Column:

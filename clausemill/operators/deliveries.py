@@ -1,10 +1,14 @@
 """Checking delivered files and taking articles and contracts out of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.corpus_json import OK, parse_corpus_file
+from clausemill.functions.keywords import title_type
 from clausemill.operators.contracts import CONTRACT_KEY, assemble
+from clausemill.taxonomy import CONTRACT_TYPES
 
 FILE_ORDER = ["source_file", "article_pos"]
 DELIVERY_ORDER = ["exported_at", "source_file"]
@@ -27,6 +31,17 @@ def delivered_articles(checked: DataFrame) -> DataFrame:
     return listed.select(*FILE_ORDER, "corpus", "exported_at", "article.title", "article.paragraphs")
 
 
+def describe_articles(articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES) -> DataFrame:
+    """Add the ``contract_type`` that the title names, ``n_paragraphs`` and ``n_questions``."""
+    return articles.withColumns(
+        {
+            "contract_type": title_type("title", contract_types),
+            "n_paragraphs": F.size("paragraphs"),
+            "n_questions": F.size(F.flatten("paragraphs.qas")),
+        }
+    )
+
+
 def latest_versions(articles: DataFrame) -> DataFrame:
     """For each contract, its ``text`` in the latest delivery that has any, and that delivery."""
     versions = assemble(articles, order=["article_pos"], by=DELIVERY_ORDER)

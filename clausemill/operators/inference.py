@@ -13,7 +13,7 @@ from clausemill.operators.contracts import Contracts
 from clausemill.operators.labels import decode_label
 from clausemill.operators.questions import QUESTION_KEY
 from clausemill.operators.tokens import MAX_LENGTH
-from clausemill.operators.windows import qa_windows, span_text
+from clausemill.operators.windows import QA_WINDOW, WINDOW_KEY, best_of_windows, best_span, qa_windows, span_text
 
 BATCH_SIZE = 16
 ENCODER_BATCH_SIZE = 64
@@ -93,3 +93,35 @@ def extract_spans(
     spans = first_windows.withColumn("span", batch_udf(best_positions, "array<int>", batch_size)("sequence"))
     predicted = span_text(F.col("span")[0], F.col("span")[1])
     return spans.select(*QUESTION_KEY, "clause", "gold", predicted.alias("predicted"))
+
+
+def extract_spans_anywhere(
+    paragraphs: DataFrame,
+    tokenizer: Tokenizer,
+    model: SpanModel,
+    batch_size: int = BATCH_SIZE,
+    window: Sliding = QA_WINDOW,
+) -> DataFrame:
+    """Like ``extract_spans``, but from the best span of all windows, so the context may be of any length.
+
+    Logits never leave the task that computes them; only each window's best span does.
+    """
+
+    def best_spans(sequences: pa.Array, context_starts: pa.Array) -> pa.Array:
+        found = np.zeros((len(sequences), 4))
+        if sequences.null_count < len(sequences):
+            inputs = to_rows(sequences.drop_null())
+            logits = model.logits(*padded(inputs, tokenizer.special.padding))
+            rows = np.flatnonzero(sequences.is_valid())
+            for row, ids, starts, ends in zip(rows, inputs, *logits):
+                start, end = best_span(starts[: len(ids)], ends[: len(ids)], context_starts[row].as_py())
+                found[row] = start, end, starts[start] + ends[end], starts[0] + ends[0]
+        return pa.StructArray.from_arrays(list(found.T), ["start", "end", "score", "null_score"])
+
+    return_type = "struct<start: double, end: double, score: double, null_score: double>"
+    span = batch_udf(best_spans, return_type, batch_size)("sequence", "context_start")
+    windows = qa_windows(paragraphs, tokenizer, window, keep_skipped=True).withColumn("span", span)
+    wording = span_text(F.col("span.start").cast("int"), F.col("span.end").cast("int")).alias("wording")
+    candidates = windows.select(*WINDOW_KEY, "clause", "gold", "span.score", "span.null_score", wording)
+    question = [*QUESTION_KEY, "clause", "gold"]
+    return best_of_windows(candidates, question).select(*question, "predicted")

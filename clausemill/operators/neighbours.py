@@ -87,12 +87,16 @@ class TopK:
         return details.join(F.broadcast(hits) if is_small else hits, "item_id")
 
     def join_in_tiles(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """The same join for any number of queries. Both inputs are read twice."""
-        if "scopes" not in queries.columns:
-            return self._merge(self._tile(queries.withColumn("scope", F.lit(0)), items.withColumn("scope", F.lit(0))))
-        scoped = queries.withColumn("scope", F.explode("scopes")).drop("scopes")
-        hits, unscoped = self._merge(self._tile(scoped, items)), queries.where("scopes IS NULL").drop("scopes")
-        return hits if unscoped.isEmpty() else hits.union(self.join_in_tiles(unscoped, items))
+        """The same join for any number of queries. Both inputs are read several times."""
+        if "scopes" in queries.columns:
+            unscoped = queries.where("scopes IS NULL").drop("scopes")
+            return self.join_in_scopes(queries, items).union(self.join_in_tiles(unscoped, items))
+        everything = F.lit(0)
+        return self._merge(self._tile(queries.withColumn("scope", everything), items.withColumn("scope", everything)))
+
+    def join_in_scopes(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """``join_in_tiles`` for queries that all list their scopes."""
+        return self._merge(self._tile(queries.withColumn("scope", F.explode("scopes")).drop("scopes"), items))
 
     def _scan(self, queries: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
         shared = items.sparkSession.sparkContext.broadcast((queries, *_rows_by_scope(queries)))

@@ -122,5 +122,5 @@ def audit_answers(articles: DataFrame) -> DataFrame:
         .when(complete, "absent")
         .otherwise("incomplete")
     )
-    contradicted = F.col("is_impossible").eqNullSafe(True)
-    return located.select(*QUESTION_KEY, "answer_pos", status.alias("status"), "true_start", contradicted.alias("contradicted"))
+    judged = located.withColumns({"status": status, "contradicted": F.expr("is_impossible IS TRUE")})
+    return judged.select(*QUESTION_KEY, "answer_pos", "status", "true_start", "contradicted")

@@ -113,16 +113,17 @@ def accuracy_intervals(judged: DataFrame, resamples: int = RESAMPLES, seed: int
             intervals.append(np.quantile(draws @ correct / (draws @ pairs), [0.025, 0.975]))
         return from_rows(intervals, np.float64)
 
-    articles = by_clause(judged, ["model", "article_id"], F.count("*").alias("asked"), F.count_if("correct").alias("right"))
-    kinds = articles.groupBy("model", "clause", "asked", "right").agg(F.count("*").alias("articles"))
+    tallies = (F.count("*").alias("asked"), F.count_if("correct").alias("hits"))
+    articles = by_clause(judged, ["model", "article_id"], *tallies)
+    kinds = articles.groupBy("model", "clause", "asked", "hits").agg(F.count("*").alias("articles"))
     groups = kinds.groupBy("model", "clause").agg(
         F.expr("sum(asked * articles) AS pairs"),
         F.expr("sum(articles) AS n_articles"),
-        F.expr("sum(`right` * articles) / sum(asked * articles) AS accuracy"),
-        F.sort_array(F.collect_list(F.struct("asked", "right", "articles"))).alias("histogram"),
+        F.expr("sum(hits * articles) / sum(asked * articles) AS accuracy"),
+        F.sort_array(F.collect_list(F.struct("asked", "hits", "articles"))).alias("histogram"),
     )
     resampled = groups.withColumn("ends", batch_udf(bootstrap, "array<double>", batch_size=64)("histogram"))
-    return resampled.selectExpr("model", "clause", "pairs", "n_articles", "accuracy", "ends[0] AS low", "ends[1] AS high")
+    return resampled.selectExpr("*", "ends[0] AS low", "ends[1] AS high").drop("histogram", "ends")
 
 
 def pending_requests(replies: DataFrame, paragraphs: DataFrame) -> DataFrame:

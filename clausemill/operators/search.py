@@ -5,7 +5,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, bounds_of, from_rows
@@ -14,7 +14,6 @@ from clausemill.functions.prompts import cited_excerpt
 from clausemill.functions.text import Sliding, has_word, single_spaced
 from clausemill.functions.vectors import DIMENSIONS, is_searchable, norm
 from clausemill.models.interfaces import Encoder
-from clausemill.operators.cells import searchable_items
 from clausemill.operators.chunks import CHUNK, chunk_id, chunk_texts, word_chunks
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.inference import ENCODER_BATCH_SIZE, text_vector
@@ -26,6 +25,12 @@ from clausemill.taxonomy import UNKNOWN
 HITS = 5
 
 
+def searchable_items(chunks: DataFrame, *extra: Column | str, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The chunks with a sound vector, as the items of a top-k join."""
+    sound = chunks.where(is_searchable("embedding", dimensions))
+    return sound.select(F.col("chunk_id").alias("item_id"), F.col("embedding").alias("vector"), *extra)
+
+
 def question_vectors(questions: DataFrame, encoder: Encoder, keep: Sequence[str] = ()) -> DataFrame:
     """``(query_id, vector)`` of the questions that mean something to the encoder."""
     asked = questions.where("question IS NOT NULL")
@@ -46,7 +51,8 @@ def search_chunks(
     With ``within_type``, a question that has a ``contract_type`` sees only chunks of that type. With
     ``one_per_contract``, each named contract is represented by its nearest chunk alone.
     """
-    queries, rules = question_vectors(questions, encoder, ["contract_type"] if within_type else []), []
+    queries = question_vectors(questions, encoder, keep=["contract_type"] if within_type else [])
+    rules = []
     if within_type:
         scopes = F.when(F.col("contract_type").isNotNull(), F.array("contract_type"))
         queries = queries.select("query_id", "vector", scopes.alias("scopes"))
@@ -57,7 +63,7 @@ def search_chunks(
     items = searchable_items(chunks, *rules, dimensions=encoder.dimensions)
     details = chunks.selectExpr("chunk_id AS item_id", "filename", "contract_type", "text")
     hits = TopK(k, one_per_source=one_per_contract).join(queries, items, details)
-    return hits.selectExpr("query_id", "rank", "item_id AS chunk_id", "filename", "contract_type", "text", "cost AS distance")
+    return _as_chunks(hits, "filename", "contract_type", "text")
 
 
 def search_documents(
@@ -66,9 +72,10 @@ def search_documents(
     """Search a table ``(doc_id, text)`` in one pass, without building a collection first."""
     chunks = chunk_texts(documents.select("doc_id", "text"), window)
     encoded = chunks.select(chunk_id("doc_id").alias("item_id"), text_vector("text", encoder, 1_024).alias("vector"))
-    hits = TopK(k).join(question_vectors(questions, encoder), encoded.where(is_searchable("vector", encoder.dimensions)))
+    items = encoded.where(is_searchable("vector", encoder.dimensions))
+    hits = TopK(k).join(question_vectors(questions, encoder), items)
     doc_id = F.regexp_replace("item_id", r"_chunk_\d+\z", "").cast(documents.schema["doc_id"].dataType)
-    return hits.withColumn("doc_id", doc_id).selectExpr("query_id", "rank", "item_id AS chunk_id", "doc_id", "cost AS distance")
+    return _as_chunks(hits.withColumn("doc_id", doc_id), "doc_id")
 
 
 def keyword_search(questions: DataFrame, contracts: Contracts, vocabulary: Vocabulary, k: int = HITS) -> DataFrame:
@@ -131,7 +138,8 @@ def retrieval_recall(paragraphs: DataFrame, encoder: Encoder, window: Sliding =
     # A second chunk needs more than a step of words, each of which takes a character and a space.
     long_enough = paragraphs.where(F.octet_length("context") > 2 * window.step)
     usable = long_enough.select(F.inline(F.array(prepared))).where("size(questions) > 0 AND size(chunks) > 1")
-    ranked = usable.withColumn("rankings", batch_udf(rank_chunks, "array<array<int>>", 16)("questions.question", "chunks"))
+    rankings = batch_udf(rank_chunks, "array<array<int>>", batch_size=16)("questions.question", "chunks")
+    ranked = usable.withColumn("rankings", rankings)
     examples = ranked.select("chunks", F.inline(F.arrays_zip("questions", "rankings")).alias("qa", "ranking"))
     place = let(
         single_spaced(F.col("qa.answers")[0]["text"]),
@@ -147,3 +155,7 @@ def retrieval_recall(paragraphs: DataFrame, encoder: Encoder, window: Sliding =
             F.expr("avg(if(place > 0, 1 / place, 0)) AS mrr"),
         )
     )
+
+
+def _as_chunks(hits: DataFrame, *details: str) -> DataFrame:
+    return hits.selectExpr("query_id", "rank", "item_id AS chunk_id", *details, "cost AS distance")

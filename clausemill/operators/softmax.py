@@ -40,7 +40,7 @@ class SoftmaxProblem:
 
     def __init__(self, blocks: Blocks, n_features: int, n_classes: int):
         self.blocks, self.n_classes = blocks, n_classes
-        class_weights, sums, squares = blocks.total(_moments, (n_features, n_classes))
+        class_weights, sums, squares = blocks.total(_moments, np.zeros((n_features, n_classes), np.float32))
         self.total_weight = class_weights.sum()
         mean = sums.sum(axis=1) / self.total_weight
         self.variance = squares / self.total_weight - mean**2
@@ -88,11 +88,13 @@ def _dense(block: dict[str, np.ndarray]) -> np.ndarray:
     return matrix
 
 
-def _moments(shape: tuple[int, int], blocks: Iterable[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    class_weights, sums, squares = np.zeros(shape[1]), np.zeros(shape, np.float32), np.zeros(shape[0])
+def _moments(zeros: np.ndarray, blocks: Iterable[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each class's total weight, each feature's weighted sum per class, and its weighted sum of squares."""
+    n_features, n_classes = zeros.shape
+    class_weights, sums, squares = np.zeros(n_classes), zeros.copy(), np.zeros(n_features)
     for block in blocks:
         matrix = _dense(block)
-        memberships = (block["labels"][:, None] == np.arange(shape[1])) * block["weights"][:, None].astype(np.float32)
+        memberships = (block["labels"][:, None] == np.arange(n_classes)) * block["weights"][:, None].astype(np.float32)
         class_weights += memberships.sum(axis=0)
         sums[block["features"]] += matrix.T @ memberships
         squares[block["features"]] += memberships.sum(axis=1) @ matrix**2

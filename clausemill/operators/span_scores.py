@@ -14,9 +14,8 @@ from clausemill.functions.vectors import argmax, is_finite, log_sum_exp
 from clausemill.models.interfaces import Tokenizer
 from clausemill.operators.metrics import mark_best, preference
 from clausemill.operators.questions import PARAGRAPH_KEY, QUESTION_KEY
-from clausemill.operators.windows import WINDOW_KEY, qa_windows, span_text
+from clausemill.operators.windows import WINDOW_KEY, best_of_windows, best_span, qa_windows, span_text
 from clausemill.runtime import materialize
-from clausemill.taxonomy import NOT_FOUND
 
 
 def decode_first_windows(span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -36,8 +35,8 @@ def decode_first_windows(span_logits: DataFrame, paragraphs: DataFrame, tokenize
 
 def decode_best_spans(span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per question and epoch, the best span of any window, unless "no answer" scores as high."""
-    best_span = batch_udf(_best_spans, "array<int>", batch_size=1_024)("start_logits", "end_logits", "context_start")
-    spans = _with_windows(_sound(span_logits), paragraphs, tokenizer).withColumn("span", best_span)
+    span = batch_udf(_best_spans, "array<int>", batch_size=1_024)("start_logits", "end_logits", "context_start")
+    spans = _with_windows(_sound(span_logits), paragraphs, tokenizer).withColumn("span", span)
     candidates = spans.select(
         *WINDOW_KEY,
         "epoch_no",
@@ -45,13 +44,7 @@ def decode_best_spans(span_logits: DataFrame, paragraphs: DataFrame, tokenizer:
         F.expr("double(start_logits[0]) + end_logits[0] AS null_score"),
         span_text(F.col("span")[0], F.col("span")[1]).alias("wording"),
     )
-    chosen = candidates.groupBy(*QUESTION_KEY, "epoch_no").agg(
-        F.expr("min_by(struct(window_no, score, wording), struct(0 - score, window_no)) AS best"),
-        F.min("null_score").alias("null_score"),
-    )
-    predicted = F.when(F.col("best.score") > F.col("null_score"), F.col("best.wording")).otherwise(NOT_FOUND)
-    columns = ("epoch_no", "best.window_no", "best.score", "null_score", predicted.alias("predicted"))
-    return chosen.select(*QUESTION_KEY, *columns)
+    return best_of_windows(candidates, [*QUESTION_KEY, "epoch_no"])
 
 
 def loss_per_epoch(span_logits: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -79,10 +72,5 @@ def _with_windows(scores: DataFrame, paragraphs: DataFrame, tokenizer: Tokenizer
 
 
 def _best_spans(start_logits: pa.Array, end_logits: pa.Array, context_starts: pa.Array) -> pa.Array:
-    """Pairs each start with the best end at or after it, in linear time. Ties go to the lowest positions."""
-    spans = []
-    for starts, ends, first in zip(to_rows(start_logits), to_rows(end_logits), context_starts.to_pylist()):
-        best_ends = np.maximum.accumulate(ends[first:-1][::-1], dtype=np.float64)[::-1]
-        start = first + (starts[first:-1] + best_ends).argmax()
-        spans.append((start, start + ends[start:-1].argmax()))
-    return from_rows(spans, np.int32)
+    windows = zip(to_rows(start_logits), to_rows(end_logits), context_starts.to_pylist())
+    return from_rows([best_span(*window) for window in windows], np.int32)

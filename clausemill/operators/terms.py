@@ -44,7 +44,8 @@ class Vocabulary:
     def lookup(self, spark: SparkSession) -> DataFrame:
         """``(term, term_index, idf)`` as a broadcast join side."""
         indices = np.arange(len(self.terms), dtype=np.int32)
-        return F.broadcast(spark.createDataFrame(pa.table({"term": self.terms, "term_index": indices, "idf": self.idf})))
+        table = pa.table({"term": self.terms, "term_index": indices, "idf": self.idf})
+        return F.broadcast(spark.createDataFrame(table))
 
 
 def term_counts(contracts: Contracts) -> DataFrame:
@@ -81,6 +82,9 @@ def term_vectors(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
     """The contracts' key columns with their ``vector``, which is empty if no term is known."""
     keys = contracts.keys
 
+    def from_whole(whole: DataFrame) -> DataFrame:
+        return whole.select(*keys, term_vector("text", vocabulary).alias("vector"))
+
     def from_parts(parts: DataFrame) -> DataFrame:
         known = _count_across_parts(parts, keys).join(vocabulary.lookup(parts.sparkSession), "term")
         entry = F.struct("term_index", F.expr("(1 + ln(tf)) * idf AS raw"))
@@ -90,7 +94,7 @@ def term_vectors(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
         vector = F.struct(entries["term_index"].alias("indices"), weights.alias("weights"))
         return parts.select(*keys).distinct().join(listed, keys, "left").select(*keys, vector.alias("vector"))
 
-    return contracts.derive(lambda whole: whole.select(*keys, term_vector("text", vocabulary).alias("vector")), from_parts)
+    return contracts.derive(from_whole, from_parts)
 
 
 def term_weights(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
@@ -152,5 +156,7 @@ def _count_across_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         before = F.lag("last").over(Window.partitionBy(*within).orderBy(order))
         return pieces.select(*keys, F.concat(before, F.lit(" "), "first").alias("term"), F.lit(1).alias("tf")).dropna()
 
-    counts = _listed(bags, keys).union(seams(edges, [*keys, "block"], "position")).union(seams(block_edges, keys, "block"))
+    within_blocks = seams(edges, [*keys, "block"], "position")
+    between_blocks = seams(block_edges, keys, "block")
+    counts = _listed(bags, keys).union(within_blocks).union(between_blocks)
     return counts.groupBy(*keys, "term").agg(F.sum("tf").alias("tf"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, bounds_of, from_rows
 from clausemill.models.interfaces import SpecialIds, Tokenizer
-from clausemill.operators.contracts import Contracts
+from clausemill.operators.contracts import Contracts, openings_of_parts
 
 MAX_LENGTH = 512
 _TEXTS_PER_CALL = 256
@@ -74,7 +74,7 @@ def tokenize_contracts(contracts: Contracts, tokenizer: Tokenizer, length: int =
         totals = counted.groupBy(*contracts.keys).agg(
             F.sum("tokens.n_words").alias("n_words"), F.sum("tokens.n_unknown").alias("n_unknown")
         )
-        openings = Contracts(contracts.whole.limit(0), parts).openings(length)
+        openings = openings_of_parts(parts, contracts.keys, length)
         return tokenize_texts(openings, tokenizer, length).drop("n_words", "n_unknown").join(totals, contracts.keys)
 
     return contracts.derive(lambda whole: tokenize_texts(whole, tokenizer, length), from_parts)

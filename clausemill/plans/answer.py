@@ -54,5 +54,6 @@ def answer_questions(
     answers = StoredTable(spark, f"{output}/answers")
     if answers.exists():
         questions = questions.join(answers.read().select("query_id"), "query_id", "left_anti")
-    answers.append(answer_from_chunks(questions, chunks, encoder, generator, StoredTable(spark, f"{output}/calls"), k, limits))
+    calls = StoredTable(spark, f"{output}/calls")
+    answers.append(answer_from_chunks(questions, chunks, encoder, generator, calls, k, limits))
     return answers.read()

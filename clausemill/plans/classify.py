@@ -4,7 +4,7 @@ They take labelled contracts, and use the corpora named ``train`` and ``test``.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,15 @@ def model_table(spark: SparkSession, model_folder: str) -> StoredTable:
 
 def fit_and_save(contracts: Contracts, model_folder: str, c: float = 1.0) -> StoredTable:
     """Fit the baseline on the training corpus and save it, without reports."""
-    table = model_table(contracts.whole.sparkSession, model_folder)
+    table = model_table(contracts.spark, model_folder)
     fit_baseline(contracts.where(IS_TRAINING).materialized(), c).save(table)
     return table
 
 
 def train_baseline(contracts: Contracts, model_folder: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Report the baseline's cross-validated (``cv``) and held-out (``test``) quality, and only then save it."""
-    spark, contracts = contracts.whole.sparkSession, contracts.where(f"{IS_TRAINING} OR {IS_TEST}").materialized()
+    spark = contracts.spark
+    contracts = contracts.where(f"{IS_TRAINING} OR {IS_TEST}").materialized()
     training = contracts.where(IS_TRAINING)
     labels, model, out_of_fold = side_by_side(
         spark,
@@ -55,7 +56,8 @@ def tune_baseline(
     contracts: Contracts, model_folder: str, c_values: Sequence[float] = C_VALUES, seed: int = SEED
 ) -> DataFrame:
     """Fit one candidate per C on 80% of the training corpus, and save the best by macro F1 on the rest."""
-    spark, training = contracts.whole.sparkSession, contracts.where(IS_TRAINING).materialized()
+    spark = contracts.spark
+    training = contracts.where(IS_TRAINING).materialized()
     drawn = training.with_key("split", validation_split(training.names(), ["filename"], "contract_type", seed=seed))
     split, models = side_by_side(
         spark,
@@ -88,13 +90,13 @@ def evaluate_classifiers(
     Each model's predictions and per-type report are stored. If ``model_folder`` is None, the
     baseline is listed without measures; a folder that holds no model is an error.
     """
-    spark = contracts.whole.sparkSession
-    predictors = {"sequence": partial(classify_contracts, tokenizer=tokenizer, classifier=classifier, batch_size=batch_size)}
-    if model_folder is not None:
-        predictors["baseline"] = BaselineModel.load(model_table(spark, model_folder)).predict
+    spark = contracts.spark
+    baseline = None if model_folder is None else BaselineModel.load(model_table(spark, model_folder))
     test = contracts.where(IS_TEST).materialized()
-    predicted = _stacked({name: predict(test) for name, predict in predictors.items()}, "model")
-    predictions = StoredTable(spark, f"{output}/predictions").replace(predicted, partition_by=["model"])
+    by_model = {"sequence": classify_contracts(test, tokenizer, classifier, batch_size)}
+    if baseline is not None:
+        by_model["baseline"] = baseline.predict(test)
+    predictions = StoredTable(spark, f"{output}/predictions").replace(_stacked(by_model, "model"), ["model"])
     StoredTable(spark, f"{output}/report").replace(classification_report(predictions, ["model"]))
     sizes = test.names().agg(F.count("*").alias("contracts"), F.count_distinct("contract_type").alias("classes"))
     models = sizes.withColumn("model", F.explode(constant(["baseline", "sequence"], "array<string>")))
@@ -103,8 +105,7 @@ def evaluate_classifiers(
 
 
 def _stacked(predictions: dict[str, DataFrame], tag: str) -> DataFrame:
-    tagged = (
-        rows.select(F.lit(name).alias(tag), "filename", F.col("contract_type").alias("truth"), "predicted", "probability")
-        for name, rows in predictions.items()
-    )
+    """Several sets of predictions as one table, told apart by the column ``tag``."""
+    columns = ("filename", F.col("contract_type").alias("truth"), "predicted", "probability")
+    tagged = (rows.select(F.lit(name).alias(tag), *columns) for name, rows in predictions.items())
     return reduce(DataFrame.union, tagged)

@@ -39,7 +39,7 @@ def prepare_classifier_dataset(
     length: int = MAX_LENGTH,
 ) -> DataFrame:
     """Store the labelled contracts of one corpus as token ids, split so that each type keeps its share."""
-    spark = contracts.whole.sparkSession
+    spark = contracts.spark
     openings = materialize(contracts.openings(length))
     labels, split = side_by_side(
         spark,

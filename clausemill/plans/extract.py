@@ -57,7 +57,8 @@ def extract_clauses(
     spark = paragraphs.sparkSession
     judged = _judged(_generated_answers(paragraphs, generator, output, limits))
     previews = (preview(name, RESULT_PREVIEW_CHARS).alias(name) for name in ("gold", "predicted"))
-    results = StoredTable(spark, f"{output}/results").replace(judged.select(*QUESTION_KEY, "clause", "correct", *previews))
+    shortened = judged.select(*QUESTION_KEY, "clause", "correct", *previews)
+    results = StoredTable(spark, f"{output}/results").replace(shortened)
     StoredTable(spark, f"{output}/accuracy").replace(extraction_scores(results))
     return results
 
@@ -92,7 +93,11 @@ def evaluate_extractors(
 
 
 def extract_from_long(
-    paragraphs: DataFrame, generator: Generator, output: str, limits: CallLimits = DEFAULT_LIMITS, piece: Sliding = PIECE
+    paragraphs: DataFrame,
+    generator: Generator,
+    output: str,
+    limits: CallLimits = DEFAULT_LIMITS,
+    piece: Sliding = PIECE,
 ) -> DataFrame:
     """For asked paragraphs too long for one request, ask piece by piece and keep the earliest find."""
     long = paragraphs.where(~is_short(piece.size))
@@ -116,7 +121,7 @@ def review_contracts(
     It needs no annotations. The classifier decides only where the title names no type, and
     contracts that are in the table already are skipped.
     """
-    review = StoredTable(contracts.whole.sparkSession, f"{output}/review")
+    review = StoredTable(contracts.spark, f"{output}/review")
     if review.exists():
         reviewed = review.read().select(*CONTRACT_KEY)
         contracts = contracts.transform(lambda rows: rows.join(reviewed, CONTRACT_KEY, "left_anti"))
@@ -149,7 +154,8 @@ def _ask(subjects: DataFrame, generator: Generator, output: str, limits: CallLim
 
 def _generated_answers(paragraphs: DataFrame, generator: Generator, output: str, limits: CallLimits) -> DataFrame:
     questions = F.expr("transform(questions, qa -> struct(qa.qa_pos, qa.clause, qa.gold)) AS questions")
-    subjects = paragraphs.select(*PARAGRAPH_KEY, questions, F.col("context").alias("text"), asked_clauses().alias("topics"))
+    topics = asked_clauses().alias("topics")
+    subjects = paragraphs.select(*PARAGRAPH_KEY, questions, F.col("context").alias("text"), topics)
     return _ask(subjects, generator, output, limits).selectExpr(
         *PARAGRAPH_KEY, "inline(filter(questions, qa -> qa.clause = topic))", "coalesce(reply, '') AS predicted"
     )

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, to_matrix
 from clausemill.models.interfaces import Encoder, Trainable, Weights
 from clausemill.models.networks import LinearHead
+from clausemill.operators.blocks import Blocks
 from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts
 from clausemill.operators.inference import embedding
 from clausemill.operators.labels import Labels, NothingToLearnError, decode_label, require_two_types
@@ -34,6 +35,8 @@ HEAD_SCHEDULE = Schedule(epochs=10, batch_size=8, learning_rate=0.05)
 CLASSIFIER_SCHEDULE = Schedule(epochs=10, batch_size=16, learning_rate=0.03)
 SPAN_SCHEDULE = Schedule(epochs=3, batch_size=16, learning_rate=0.05, min_shard_rows=3_000)
 
+HISTORY_SCHEMA = "epoch_no int, loss double, accuracy double, macro_f1 double, best boolean"
+
 log = logging.getLogger(__name__)
 
 
@@ -66,7 +69,8 @@ def train_encoder_head(
         lambda: Labels.fit(training).for_training(),
         lambda: validation_split(training, ["filename"], "contract_type", seed=schedule.seed),
     )
-    examples = labels.encode(training).select("filename", split.alias("split"), F.col("label").alias("target"), "vector")
+    target = F.col("label").alias("target")
+    examples = labels.encode(training).select("filename", split.alias("split"), target, "vector")
     network = LinearHead(encoder.dimensions, len(labels.names))
     final = _train(examples, ["filename"], network, schedule, model_folder, _highest_macro_f1, labels.names)
     predicted = decode_label(_best_choice(network, final.weights, vector=np.float64), labels.names)
@@ -132,39 +136,45 @@ def _train(
     labels: Sequence[str] = (),
 ) -> FinalModel:
     """Run the epochs that are not saved yet, then publish the history together with the best of them."""
-    spark, folder = examples.sparkSession, Folder(examples.sparkSession, model_folder)
-    checksum = F.bit_xor(F.xxhash64(*examples.columns))
-    sides = {side: (rows, digest) for side, rows, digest in examples.groupBy("split").agg(F.count("*"), checksum).collect()}
-    if sides.keys() != {TRAIN, VALIDATION}:
-        raise NothingToLearnError("Training needs examples on both the training and the validation side.")
+    spark = examples.sparkSession
+    folder = Folder(spark, model_folder)
+    sizes, checksum = _measure_sides(examples)
     weights = network.initial_weights(np.random.default_rng(schedule.seed))
     # Saved epochs are resumed only by a run with the same examples, schedule and kind of network.
-    identity = (sorted(sides.items()), schedule, type(network).__name__, [values.shape for values in weights.values()])
-    run = hashlib.sha256(repr(identity).encode()).hexdigest()[:12]
+    identity = (sizes, checksum, schedule, type(network).__name__, [values.shape for values in weights.values()])
+    epoch_file = f"epochs/{hashlib.sha256(repr(identity).encode()).hexdigest()[:12]}/{{:03d}}.npz".format
 
-    def shards_of(side: str):
-        return shard(examples.where(F.col("split") == side).drop("split"), key, sides[side][0], schedule)
+    def shards_of(side: str) -> Blocks:
+        return shard(examples.where(F.col("split") == side).drop("split"), key, sizes[side], schedule)
 
-    history, files = [], {}
+    history = []
     with shards_of(TRAIN) as training, shards_of(VALIDATION) as validation:
         for epoch_no in range(1, schedule.epochs + 1):
-            files[epoch_no] = f"epochs/{run}/{epoch_no:03d}.npz"
-            if folder.exists(files[epoch_no]):
-                weights, measures = _read_epoch(folder, files[epoch_no])
+            if folder.exists(epoch_file(epoch_no)):
+                weights, measures = _read_epoch(folder, epoch_file(epoch_no))
             else:
-                weights = train_epoch(training, sides[TRAIN][0], network, weights, schedule, epoch_no)
+                weights = train_epoch(training, sizes[TRAIN], network, weights, schedule, epoch_no)
                 measures = validate(validation, network, weights, 2 * schedule.batch_size)
-                _write_epoch(folder, files[epoch_no], weights, measures)
+                _write_epoch(folder, epoch_file(epoch_no), weights, measures)
             log.info("Epoch %d of %d: %s", epoch_no, schedule.epochs, measures)
             history.append({"epoch_no": epoch_no, **measures})
 
     best = min(history, key=lambda measures: round(badness(measures), COMPARED_DECIMALS))["epoch_no"]
-    rows = spark.createDataFrame(pa.Table.from_pylist(history), "epoch_no int, loss double, accuracy double, macro_f1 double")
-    final = {"epoch_no": best, "file": files[best], "labels": list(labels)}
-    _history(spark, model_folder).replace(rows.withColumn("best", F.col("epoch_no") == best).coalesce(1), notes={"final": final})
+    rows = pa.Table.from_pylist([measures | {"best": measures["epoch_no"] == best} for measures in history])
+    notes = {"final": {"epoch_no": best, "file": epoch_file(best), "labels": list(labels)}}
+    _history(spark, model_folder).replace(spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1), notes=notes)
     return FinalModel.load(spark, model_folder)
 
 
+def _measure_sides(examples: DataFrame) -> tuple[dict[str, int], int]:
+    """The number of examples on each side of the split, and a checksum of them all."""
+    digest = F.bit_xor(F.xxhash64(*examples.columns)).alias("digest")
+    sides = sorted(examples.groupBy("split").agg(F.count("*").alias("size"), digest).take(3))
+    if [side.split for side in sides] != [TRAIN, VALIDATION]:
+        raise NothingToLearnError("Training needs examples on both the training and the validation side.")
+    return {side.split: side.size for side in sides}, sum(side.digest for side in sides)
+
+
 def _write_epoch(folder: Folder, name: str, weights: Weights, measures: dict[str, float]) -> None:
     content = io.BytesIO()
     np.savez(content, **{f"weights.{part}": values for part, values in weights.items()}, **measures)
@@ -177,7 +187,7 @@ def _read_epoch(folder: Folder, name: str) -> tuple[Weights, dict[str, float]]:
         return weights, {part: float(saved[part]) for part in saved if not part.startswith("weights.")}
 
 
-def _best_choice(network: Trainable, weights: Weights, **inputs: type):
+def _best_choice(network: Trainable, weights: Weights, **inputs: type) -> Column:
     """The network's choice for each row, as a column; ``inputs`` gives its input columns and their types."""
 
     def choose(*columns: pa.Array) -> pa.Array:

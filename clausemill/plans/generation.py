@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clausemill.functions.prompts import flat_request
 from clausemill.models.interfaces import Generator
 from clausemill.runtime import materialize, scratch_folder
 from clausemill.sources.store import StoredTable
@@ -63,14 +64,15 @@ def generate(
     them. Returns the other columns of ``subjects`` with one row per ``topic`` and its ``reply``.
     """
     template = F.to_json(request(F.lit(""), F.lit("")))
-    subjects = materialize(subjects.withColumn("text_id", F.sha2(F.concat(F.lit(generator.name), template, "text"), 256)))
+    text_id = F.sha2(F.concat(F.lit(generator.name), template, "text"), 256)
+    subjects = materialize(subjects.withColumn("text_id", text_id))
     n_waves = min(math.ceil(subjects.count() / limits.texts_per_wave), _MAX_WAVES)
     for number, wave in enumerate(_waves(_unanswered(subjects, calls), n_waves), start=1):
         dealt = wave.repartition(limits.concurrency, "text_id").withColumn("topic", F.explode("topics"))
-        requests = dealt.select("text_id", "topic", request(F.col("topic"), F.col("text")).alias("request"))
-        failure = calls.append(_send(requests, generator, limits)).where("error IS NOT NULL").agg(F.max("error")).first()[0]
-        if failure is not None:
-            raise GenerationError(f"Calls to {generator.name} failed ({failure}); see {calls.folder.path}.")
+        requests = dealt.select("text_id", "topic", *flat_request(request(F.col("topic"), F.col("text"))))
+        logged = calls.append(_send(requests, generator, limits))
+        if failure := logged.where("error IS NOT NULL").select("error").first():
+            raise GenerationError(f"Calls to {generator.name} failed ({failure.error}); see {calls.folder.path}.")
         log.info("Stored wave %d of %d from %s.", number, max(n_waves, 1), generator.name)
     asked = subjects.withColumn("topic", F.explode("topics")).drop("text", "topics")
     return asked.join(_replies(calls), ["text_id", "topic"]).drop("text_id")
@@ -103,12 +105,14 @@ def _waves(pending: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 def _send(requests: DataFrame, generator: Generator, limits: CallLimits) -> DataFrame:
-    def call(request: dict) -> tuple[str | None, str | None]:
+    def call(system: str, user: str, temperature: float, max_tokens: int) -> tuple[str | None, str | None]:
+        """The reply, or the last error."""
+        messages = [{"role": "system", "content": system}, {"role": "user", "content": user}]
         for attempt in range(limits.attempts):
             if attempt:
                 time.sleep(limits.pause_seconds * 2 ** (attempt - 1))
             try:
-                return generator.reply(**request), None
+                return generator.reply(messages, temperature, max_tokens), None
             except Exception as failure:
                 error = repr(failure)
         return None, error
@@ -117,14 +121,17 @@ def _send(requests: DataFrame, generator: Generator, limits: CallLimits) -> Data
         """A task that meets nothing but failures stops calling; what it leaves out stays unanswered."""
         failures_in_a_row = 0
         for batch in batches:
-            outcomes = []
-            for request in batch["request"]:
+            text_ids, topics, *arguments = batch.columns
+            replies, errors = [], []
+            for request in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in arguments)):
                 if failures_in_a_row >= _FAILURES_BEFORE_GIVING_UP:
                     break
-                outcomes.append(call(request.as_py()))
-                failures_in_a_row = 0 if outcomes[-1][1] is None else failures_in_a_row + 1
-            if outcomes:
-                sent, results = batch.slice(0, len(outcomes)), [pa.array(side, pa.string()) for side in zip(*outcomes)]
-                yield pa.record_batch([sent["text_id"], sent["topic"], *results], names=_LOG_COLUMNS)
+                reply, error = call(*request)
+                replies.append(reply)
+                errors.append(error)
+                failures_in_a_row = 0 if error is None else failures_in_a_row + 1
+            sent = len(replies)
+            columns = [text_ids[:sent], topics[:sent], pa.array(replies, pa.string()), pa.array(errors, pa.string())]
+            yield pa.record_batch(columns, names=_LOG_COLUMNS)
 
     return requests.mapInArrow(send_requests, ", ".join(f"{name} string" for name in _LOG_COLUMNS))

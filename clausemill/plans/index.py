@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from clausemill.functions.text import Sliding
 from clausemill.functions.vectors import DIMENSIONS, is_finite, is_searchable
 from clausemill.models.interfaces import Encoder
-from clausemill.operators.cells import MAX_CELLS, Cells, searchable_items
+from clausemill.operators.cells import MAX_CELLS, Cells
 from clausemill.operators.chunks import CHUNK, chunk_contracts
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.inference import embedding
 from clausemill.operators.neighbours import TopK
-from clausemill.operators.search import HITS, question_vectors
+from clausemill.operators.search import HITS, question_vectors, searchable_items
 from clausemill.operators.skew import salted_lookup
 from clausemill.plans.answer import search_text
 from clausemill.runtime import collect_bounded, materialize
@@ -33,25 +33,24 @@ def embedded(chunks: DataFrame, encoder: Encoder) -> DataFrame:
     return chunks.select(*CHUNK_COLUMNS, embedding("text", encoder).alias("embedding"))
 
 
-def import_collection(chunks: DataFrame, folder: str, name: str = DEFAULT_COLLECTION) -> StoredTable:
+def import_collection(chunks: DataFrame, folder: str, name: str = DEFAULT_COLLECTION) -> None:
     """Store chunks that are embedded already as a collection, replacing one of the same name."""
     StoredTable(chunks.sparkSession, f"{folder}/{name}").replace(chunks.select(*CHUNK_COLUMNS, "embedding"))
-    return open_collection(chunks.sparkSession, folder, name)
 
 
-def add_contracts(contracts: Contracts, encoder: Encoder, collection: StoredTable, window: Sliding = CHUNK) -> DataFrame:
-    """Embed and store the chunks whose ids the collection lacks, and return those. Stored rows stay as they are."""
+def add_contracts(contracts: Contracts, encoder: Encoder, collection: StoredTable, window: Sliding = CHUNK) -> None:
+    """Embed and store the chunks whose ids the collection lacks. Stored rows stay as they are."""
     chunks = chunk_contracts(contracts, window)
     if collection.exists():
         chunks = chunks.join(collection.read().select("chunk_id"), "chunk_id", "left_anti")
-    return collection.append(embedded(chunks, encoder), encoder_note(encoder))
+    collection.append(embedded(chunks, encoder), encoder_note(encoder))
 
 
 def build_index(
     contracts: Contracts, encoder: Encoder, folder: str, name: str = DEFAULT_COLLECTION, window: Sliding = CHUNK
 ) -> DataFrame:
     """Create or complete a collection from one corpus of labelled contracts, and try a search on it."""
-    collection = open_collection(contracts.whole.sparkSession, folder, name, encoder, create=True)
+    collection = open_collection(contracts.spark, folder, name, encoder, create=True)
     add_contracts(contracts, encoder, collection, window)
     stored = collection.read()
     hits = search_text(TRIAL_QUESTION, stored, encoder, TRIAL_HITS).collect()
@@ -71,7 +70,7 @@ def refresh_index(
     contract no longer has them, or else ``kept``. Other contracts' chunks are left alone, and only
     what changes is embedded.
     """
-    spark = contracts.whole.sparkSession
+    spark = contracts.spark
     collection = open_collection(spark, folder, name, encoder)
     content = F.struct("text", "filename", "contract_type")
     stored = collection.read()
@@ -86,8 +85,8 @@ def refresh_index(
                      WHEN new IS NULL THEN if(covered, 'deleted', 'kept')
                      WHEN old = new AND sound THEN 'kept'
                      ELSE 'updated' END AS action"""
-    listed = compared.selectExpr("chunk_id", action, "coalesce(new, old) AS latest").select("chunk_id", "action", "latest.*")
-    changes = StoredTable(spark, f"{folder}/{name}_changes").replace(listed)
+    decided = compared.selectExpr("chunk_id", action, "coalesce(new, old) AS latest")
+    changes = StoredTable(spark, f"{folder}/{name}_changes").replace(decided.select("chunk_id", "action", "latest.*"))
     collection.merge(
         embedded(changes.where("action IN ('inserted', 'updated')"), encoder),
         on=["chunk_id"],
@@ -97,9 +96,12 @@ def refresh_index(
     return changes
 
 
-def cluster_collection(chunks: DataFrame, output: str, n_cells: int = TOPIC_CELLS, dimensions: int = DIMENSIONS) -> DataFrame:
+def cluster_collection(
+    chunks: DataFrame, output: str, n_cells: int = TOPIC_CELLS, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Group the searchable chunks by k-means; store the means as ``cells`` and the ``chunks`` in a folder per cell."""
-    spark, searchable = chunks.sparkSession, chunks.where(is_searchable("embedding", dimensions))
+    spark = chunks.sparkSession
+    searchable = chunks.where(is_searchable("embedding", dimensions))
     cells = Cells.fit(searchable.select(F.col("embedding").alias("vector")), n_cells)
     cells.save(StoredTable(spark, f"{output}/cells"))
     placed = searchable.withColumn("place", cells.place("embedding")).select(*chunks.columns, "place.*")
@@ -108,7 +110,8 @@ def cluster_collection(chunks: DataFrame, output: str, n_cells: int = TOPIC_CELL
 
 def build_approximate_index(chunks: DataFrame, output: str, dimensions: int = DIMENSIONS) -> None:
     """Store the chunks' vectors ordered by cell, so that a search can skip the cells it does not probe."""
-    spark, items = chunks.sparkSession, searchable_items(chunks, dimensions=dimensions)
+    spark = chunks.sparkSession
+    items = searchable_items(chunks, dimensions=dimensions)
     cells = Cells.fit_for_search(items, items.count())
     vectors = StoredTable(spark, f"{output}/vectors")
     # The vectors name the centres that belong to them, so a rebuild that stops halfway spoils nothing.

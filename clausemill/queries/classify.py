@@ -1,7 +1,6 @@
 """Queries that classify contracts by type, and that judge classifiers."""
 
-from collections.abc import Callable
-from functools import partial, wraps
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +15,11 @@ from clausemill.operators.inference import classify_contracts
 from clausemill.operators.labels import NothingToLearnError, decode_label
 from clausemill.plans import classify as jobs
 from clausemill.plans import datasets, finetune
+from clausemill.queries.guards import empty_if_nothing_to_learn
 from clausemill.queries.inputs import Inputs
-from clausemill.runtime import scratch_folder
+from clausemill.runtime import scratch_folder, side_by_side
 from clausemill.taxonomy import UNKNOWN
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def empty_if_nothing_to_learn(schema: str) -> Callable[[Query], Query]:
-    """Where a training job would refuse its input, the query reports no rows."""
-
-    def decorate(query: Query) -> Query:
-        @wraps(query)
-        def guarded(spark: SparkSession, folder: str) -> DataFrame:
-            try:
-                return query(spark, folder)
-            except NothingToLearnError:
-                return spark.createDataFrame([], schema)
-
-        return guarded
-
-    return decorate
-
 
 def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """How often each word and word pair occurs in each labelled contract."""
@@ -46,7 +28,7 @@ def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The 20,000 most frequent terms of the training contracts, with index and idf."""
-    return terms.vocabulary_table(Inputs(spark, folder).labelled("train"))
+    return terms.vocabulary_table(Inputs(spark, folder).training())
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +40,10 @@ def tfidf(spark: SparkSession, folder: str) -> DataFrame:
 @empty_if_nothing_to_learn("contract_type string, term string, coefficient double")
 def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the fitted and saved baseline, per type and term."""
-    saved = jobs.fit_and_save(Inputs(spark, folder).labelled("train"), scratch_folder(spark, "baseline"))
+    saved = jobs.fit_and_save(Inputs(spark, folder).training(), scratch_folder(spark, "baseline"))
     listed = saved.read().select("term", F.posexplode("coefficients").alias("label", "coefficient"))
-    return listed.select(decode_label(F.col("label"), saved.notes()["labels"]).alias("contract_type"), "term", "coefficient")
+    contract_type = decode_label(F.col("label"), saved.notes()["labels"])
+    return listed.select(contract_type.alias("contract_type"), "term", "coefficient")
 
 
 @empty_if_nothing_to_learn("filename string, contract_type string, predicted string, probability double")
@@ -74,7 +57,7 @@ def predict_contract_types(spark: SparkSession, folder: str) -> DataFrame:
 @empty_if_nothing_to_learn("filename string, contract_type string, fold int, predicted string")
 def cross_val_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Every training contract as labelled by a baseline that never saw it."""
-    training = Inputs(spark, folder).labelled("train").materialized()
+    training = Inputs(spark, folder).training().materialized()
     return baseline.cross_val_predict(training).select("filename", "contract_type", "fold", "predicted")
 
 
@@ -83,7 +66,7 @@ def classify_unknown_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline's three likeliest types for each contract whose title names none."""
     inputs = Inputs(spark, folder)
     untyped = inputs.read("articles").where(title_type("title", inputs.contract_types()) == UNKNOWN)
-    return baseline.fit_baseline(inputs.labelled("train").materialized()).suggest(gather(untyped))
+    return baseline.fit_baseline(inputs.training().materialized()).suggest(gather(untyped))
 
 
 @empty_if_nothing_to_learn(
@@ -91,7 +74,7 @@ def classify_unknown_contracts(spark: SparkSession, folder: str) -> DataFrame:
 )
 def tune_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Validation quality of the baseline at three strengths of regularisation, and which is best."""
-    return jobs.tune_baseline(Inputs(spark, folder).labelled("train"), scratch_folder(spark, "baseline"))
+    return jobs.tune_baseline(Inputs(spark, folder).training(), scratch_folder(spark, "baseline"))
 
 
 @empty_if_nothing_to_learn("stage string, label string, precision double, recall double, f1 double, support bigint")
@@ -115,22 +98,25 @@ def evaluate_classifiers(spark: SparkSession, folder: str) -> DataFrame:
 def train_encoder_head(spark: SparkSession, folder: str) -> DataFrame:
     """The test contracts as labelled by the best of ten epochs of a linear layer over the frozen encoder."""
     inputs = Inputs(spark, folder)
-    return finetune.train_encoder_head(inputs.labelled(), inputs.encoder(), scratch_folder(spark, "head"))
+    contracts, encoder = side_by_side(spark, inputs.labelled, inputs.encoder)
+    return finetune.train_encoder_head(contracts, encoder, scratch_folder(spark, "head"))
 
 
-@empty_if_nothing_to_learn("epoch_no int, loss double, accuracy double, macro_f1 double, best boolean")
+@empty_if_nothing_to_learn(finetune.HISTORY_SCHEMA)
 def finetune_sequence_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Validation quality after each of ten epochs of tuning the pretrained embeddings under an attention layer."""
     inputs, dataset = Inputs(spark, folder), scratch_folder(spark, "dataset")
-    vectors = inputs.encoder()
-    datasets.prepare_classifier_dataset(inputs.labelled("train"), vectors.tokenizer, dataset)
-    return finetune.finetune_classifier(spark, dataset, partial(AttentionClassifier, vectors), scratch_folder(spark, "model"))
+    contracts, vectors = side_by_side(spark, inputs.training, inputs.encoder)
+    datasets.prepare_classifier_dataset(contracts, vectors.tokenizer, dataset)
+    make_network = partial(AttentionClassifier, vectors)
+    return finetune.finetune_classifier(spark, dataset, make_network, scratch_folder(spark, "model"))
 
 
 def classify_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract as labelled by the sequence classifier, which reads 512 tokens."""
     inputs = Inputs(spark, folder)
-    return classify_contracts(inputs.contracts(), *inputs.classifier())
+    contracts, (tokenizer, classifier) = side_by_side(spark, inputs.contracts, inputs.classifier)
+    return classify_contracts(contracts, tokenizer, classifier)
 
 
 def argmax_label(spark: SparkSession, folder: str) -> DataFrame:

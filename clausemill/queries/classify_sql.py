@@ -7,7 +7,8 @@ from clausemill.queries.datasets_sql import finite, vectors_of
 def terms_of(texts: str, key: str) -> str:
     return rf"""
     SELECT {key}, term, count(*) AS tf
-    FROM (SELECT {key}, unnest(tokens || list_transform(list_zip(tokens[:-2], tokens[2:]), lambda p: p[1] || ' ' || p[2])) AS term
+    FROM (SELECT {key}, unnest(tokens || list_transform(list_zip(tokens[:-2], tokens[2:]),
+                                                        lambda p: p[1] || ' ' || p[2])) AS term
           FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pN_]{{2,}}') AS tokens FROM ({texts})))
     GROUP BY ALL"""
 
@@ -25,7 +26,8 @@ FROM (SELECT term, sum(tf)::BIGINT AS total_count, count(*) AS doc_freq FROM ({t
 def weights_of(texts: str, key: str) -> str:
     return f"""
     SELECT {key}, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY {key})) AS weight
-    FROM (SELECT {key}, term, (1 + ln(tf)) * idf AS raw FROM ({terms_of(texts, key)}) JOIN ({VOCABULARY}) USING (term))"""
+    FROM (SELECT {key}, term, (1 + ln(tf)) * idf AS raw FROM ({terms_of(texts, key)}) JOIN ({VOCABULARY})
+          USING (term))"""
 
 
 TERM_WEIGHTS = weights_of(LABELLED_CONTRACTS, "corpus, filename")
@@ -50,7 +52,8 @@ SELECT corpus, filename, predicted, probability FROM assembled JOIN ({prediction
 DECODED_SCORES = f"""
 SELECT model, epoch_no, filename, list_position(logits, list_max(logits)) - 1 AS label,
        names[label + 1] AS predicted, {title_type("filename")} AS truth
-FROM (SELECT * FROM (SELECT *, (SELECT list(contract_type ORDER BY type_pos) FROM contract_types) AS names FROM class_logits)
+FROM (SELECT * FROM (SELECT *, (SELECT list(contract_type ORDER BY type_pos) FROM contract_types) AS names
+                     FROM class_logits)
       WHERE filename IS NOT NULL AND {finite("logits", "len(names)")}
       QUALIFY row_number() OVER (PARTITION BY model, epoch_no, filename ORDER BY score_id DESC) = 1)"""
 

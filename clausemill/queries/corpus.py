@@ -13,7 +13,8 @@ from clausemill.runtime import scratch_folder
 
 def validate_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     """Rate every delivered file ``ok``, ``unreadable`` or ``bad_layout``, and quarantine the rejected ones."""
-    checked = jobs.validate_deliveries(Inputs(spark, folder).spread("corpus_files"), scratch_folder(spark, "validation"))
+    deliveries = Inputs(spark, folder).spread("corpus_files")
+    checked = jobs.validate_deliveries(deliveries, scratch_folder(spark, "validation"))
     return checked.select("source_file", "status", F.array_size("articles").alias("n_articles"))
 
 
@@ -97,9 +98,9 @@ def tag_clause(spark: SparkSession, folder: str) -> DataFrame:
 
 def qa_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The questions about tracked clauses, with their usable answers as parallel lists."""
-    return questions.per_question(Inputs(spark, folder).asked()).selectExpr(
-        *QUESTION_KEY, "clause", "question", "context", "answers.text AS answer_texts", "answers.answer_start AS answer_starts"
-    )
+    examples = questions.per_question(Inputs(spark, folder).asked())
+    answers = ("answers.text AS answer_texts", "answers.answer_start AS answer_starts")
+    return examples.selectExpr(*QUESTION_KEY, "clause", "question", "context", *answers)
 
 
 def evaluation_pairs(spark: SparkSession, folder: str) -> DataFrame:

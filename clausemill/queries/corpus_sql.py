@@ -96,7 +96,8 @@ TITLE_LABELS = rf"""
 SELECT filename, {title_type("filename")} AS contract_type,
        coalesce((SELECT arg_min(known.contract_type, known.type_pos) FROM contract_types known
                  WHERE CASE WHEN contains(lower(filename), lower(known.contract_type)) THEN regexp_matches(
-                     lower(filename), '(^|[^\pL\pN])' || regexp_escape(lower(known.contract_type)) || '($|[^\pL\pN])') END),
+                     lower(filename),
+                     '(^|[^\pL\pN])' || regexp_escape(lower(known.contract_type)) || '($|[^\pL\pN])') END),
                 'Unknown') AS whole_word_type
 FROM (SELECT DISTINCT title AS filename FROM articles WHERE title IS NOT NULL)"""
 
@@ -177,12 +178,14 @@ halves AS (
            context[: origin + length(text)] AS head, context[origin + 1 :] AS tail
     FROM marked),
 candidates AS (
-    SELECT *, [CASE WHEN contains(head, text) THEN length(regexp_extract(head, '(?s)^(.*)' || regexp_escape(text), 1)) END,
+    SELECT *, [CASE WHEN contains(head,
+                                  text) THEN length(regexp_extract(head, '(?s)^(.*)' || regexp_escape(text), 1)) END,
                CASE WHEN contains(tail, text) THEN origin + instr(tail, text) - 1 END] AS found
     FROM halves),
 located AS (
     SELECT *, CASE WHEN answer_start IS NOT NULL AND text != ''
-                   THEN list_min([(abs(i::HUGEINT - answer_start), i) FOR i IN found IF i IS NOT NULL])[2] END AS true_start
+                   THEN list_min([(abs(i::HUGEINT - answer_start), i) FOR i IN found IF i IS NOT NULL])[2]
+                   END AS true_start
     FROM candidates)
 SELECT article_id, para_pos, qa_pos, answer_pos,
        CASE WHEN context IS NULL OR answer_start IS NULL OR coalesce(text, '') = '' THEN 'incomplete'

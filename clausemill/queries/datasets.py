@@ -9,7 +9,7 @@ from clausemill.operators.questions import QUESTION_KEY, per_question
 from clausemill.operators.windows import WINDOW_KEY
 from clausemill.plans import datasets as jobs
 from clausemill.queries.inputs import Inputs
-from clausemill.runtime import materialize, scratch_folder
+from clausemill.runtime import materialize, scratch_folder, side_by_side
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,8 @@ def grouped_split(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract as 512 token ids with a mask, and how many words it has before the cut."""
     inputs = Inputs(spark, folder)
-    return tokens.tokenize_contracts(inputs.contracts(), inputs.tokenizer())
+    contracts, tokenizer = side_by_side(spark, inputs.contracts, inputs.tokenizer)
+    return tokens.tokenize_contracts(contracts, tokenizer)
 
 
 def qa_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,13 +66,15 @@ def align_spans(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_classifier_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Training and validation sets for fine-tuning a contract classifier."""
     inputs = Inputs(spark, folder)
-    return jobs.prepare_classifier_dataset(inputs.labelled("train"), inputs.tokenizer(), scratch_folder(spark, "dataset"))
+    contracts, tokenizer = side_by_side(spark, inputs.training, inputs.tokenizer)
+    return jobs.prepare_classifier_dataset(contracts, tokenizer, scratch_folder(spark, "dataset"))
 
 
 def prepare_qa_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Training and validation sets for fine-tuning a clause extractor."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "dataset")
-    return jobs.prepare_qa_dataset(inputs.spread("articles"), inputs.tokenizer(), output, clause_types=inputs.clause_types())
+    articles = inputs.spread("articles")
+    return jobs.prepare_qa_dataset(articles, inputs.tokenizer(), output, clause_types=inputs.clause_types())
 
 
 def _training_names(spark: SparkSession, folder: str) -> DataFrame:

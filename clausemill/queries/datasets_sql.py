@@ -8,7 +8,8 @@ TOKEN_OF_WORD = r"regexp_replace(lower(word), '[^\pL\pN]', '', 'g')"
 def _tokenized(texts: str) -> str:
     """For each distinct ``text``: its ``words`` with their ``ids``, ``starts`` and ``ends``."""
     return f"""
-    WITH numbered AS MATERIALIZED (SELECT text, row_number() OVER () AS text_no FROM (SELECT DISTINCT text FROM ({texts}))),
+    WITH numbered AS MATERIALIZED (SELECT text, row_number() OVER () AS text_no
+                                   FROM (SELECT DISTINCT text FROM ({texts}))),
     runs AS (SELECT text_no, generate_subscripts(runs, 1) AS place, unnest(runs) AS run
              FROM (SELECT text_no, regexp_extract_all(text, '[{SPACE}]*{WORD}') AS runs FROM numbered)),
     located AS (SELECT text_no, place, regexp_extract(run, '{WORD}') AS word,
@@ -45,7 +46,8 @@ SELECT filename, contract_type, CASE WHEN place <= quota THEN 'validation' ELSE
 FROM shuffled JOIN quotas USING (contract_type)"""
 
 STRATIFIED_FOLDS = f"""
-SELECT filename, contract_type, ((earlier + ntile(5) OVER (PARTITION BY contract_type ORDER BY place) - 1) % 5)::INT AS fold
+SELECT filename, contract_type, ((earlier + ntile(5) OVER (PARTITION BY contract_type ORDER BY place) - 1) % 5)::INT
+       AS fold
 FROM ({_SHUFFLED_CONTRACTS})"""
 
 RANDOM_SPLIT = f"""
@@ -65,7 +67,8 @@ USING (article_id)"""
 TOKENIZED_CONTRACTS = f"""
 WITH assembled AS ({DOCUMENTS})
 SELECT corpus, filename, list_resize([0] || ids[1:510] || [2], 512, 1) AS input_ids,
-       {_mask("len(ids) + 2")} AS attention_mask, len(ids) AS n_words, len(list_filter(ids, lambda i: i = 3)) AS n_unknown
+       {_mask("len(ids) + 2")} AS attention_mask, len(ids) AS n_words,
+       len(list_filter(ids, lambda i: i = 3)) AS n_unknown
 FROM assembled JOIN ({_tokenized("FROM assembled")}) USING (text)"""
 
 CLASSIFIER_DATASET = f"""
@@ -101,7 +104,8 @@ FROM cut"""
 QA_WINDOWS = f"""
 SELECT article_id, para_pos, qa_pos, window_no, input_ids, n_tokens, word_starts, word_ends FROM ({LABELLED_WINDOWS})"""
 
-ALIGNED_SPANS = f"SELECT article_id, para_pos, qa_pos, window_no, start_position, end_position FROM ({LABELLED_WINDOWS})"
+ALIGNED_SPANS = f"""
+SELECT article_id, para_pos, qa_pos, window_no, start_position, end_position FROM ({LABELLED_WINDOWS})"""
 
 QA_DATASET = f"""
 SELECT article_id, para_pos, qa_pos, window_no, split, input_ids, {_mask("n_tokens")} AS attention_mask,
@@ -122,7 +126,8 @@ def vectors_of(texts: str, last_word: int = -1) -> str:
         SELECT text_no, cell, sum(times * number::DOUBLE) AS total
         FROM known JOIN (SELECT token_id, generate_subscripts(embedding, 1) AS cell, unnest(embedding) AS number
                          FROM token_vocab) USING (token_id) GROUP BY ALL),
-    sums AS (SELECT text_no, list(total ORDER BY cell) AS totals, sqrt(sum(total * total)) AS size FROM cells GROUP BY ALL)
+    sums AS (SELECT text_no, list(total ORDER BY cell) AS totals, sqrt(sum(total * total)) AS size
+             FROM cells GROUP BY ALL)
     SELECT text, coalesce((SELECT sum(times) FROM known WHERE known.text_no = numbered.text_no), 0)::BIGINT AS n_known,
            CASE WHEN size > 0 THEN list_transform(totals, lambda x: x / size)
                 ELSE list_resize([]::DOUBLE[], 384, 0) END AS vector

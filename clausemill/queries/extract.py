@@ -9,9 +9,9 @@ from clausemill.operators import inference, replies, span_scores
 from clausemill.operators.questions import flatten_paragraphs
 from clausemill.plans import datasets, finetune
 from clausemill.plans import extract as jobs
-from clausemill.queries.classify import empty_if_nothing_to_learn
+from clausemill.queries.guards import empty_if_nothing_to_learn
 from clausemill.queries.inputs import Inputs
-from clausemill.runtime import scratch_folder
+from clausemill.runtime import scratch_folder, side_by_side
 
 
 def extraction_prompts(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,34 +21,44 @@ def extraction_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_clauses(spark: SparkSession, folder: str) -> DataFrame:
     """The generator's answer to every evaluation pair, judged against the annotation."""
-    return jobs.extract_clauses(Inputs(spark, folder).evaluated(), ClauseLineGenerator(), scratch_folder(spark, "extraction"))
+    paragraphs = Inputs(spark, folder).evaluated()
+    return jobs.extract_clauses(paragraphs, ClauseLineGenerator(), scratch_folder(spark, "extraction"))
 
 
 def extract_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The span model's answer to every evaluation pair."""
     inputs = Inputs(spark, folder)
-    vectors = inputs.encoder()
-    return inference.extract_spans(inputs.evaluated(), vectors.tokenizer, SimilaritySpanModel(vectors)).drop("gold")
+    paragraphs, vectors = side_by_side(spark, inputs.evaluated, inputs.encoder)
+    return inference.extract_spans(paragraphs, vectors.tokenizer, SimilaritySpanModel(vectors)).drop("gold")
+
+
+def extract_spans_anywhere(spark: SparkSession, folder: str) -> DataFrame:
+    """The span model's answer to every clause question, from the whole context however long, beside the gold."""
+    inputs = Inputs(spark, folder)
+    paragraphs, vectors = side_by_side(spark, inputs.asked, inputs.encoder)
+    return inference.extract_spans_anywhere(paragraphs, vectors.tokenizer, SimilaritySpanModel(vectors))
 
 
 def evaluate_extractors(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the span model and the generator on the same pairs, per clause and overall."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "evaluation")
-    vectors = inputs.encoder()
+    paragraphs, vectors = side_by_side(spark, inputs.evaluated, inputs.encoder)
     models = (vectors.tokenizer, SimilaritySpanModel(vectors), ClauseLineGenerator())
-    return jobs.evaluate_extractors(inputs.evaluated(), *models, output).drop("skipped")
+    return jobs.evaluate_extractors(paragraphs, *models, output).drop("skipped")
 
 
 def extract_long_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """The clauses of paragraphs too long for one request, found piece by piece."""
-    return jobs.extract_from_long(Inputs(spark, folder).asked(), ClauseLineGenerator(), scratch_folder(spark, "extraction"))
+    paragraphs = Inputs(spark, folder).asked()
+    return jobs.extract_from_long(paragraphs, ClauseLineGenerator(), scratch_folder(spark, "extraction"))
 
 
 def review_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract's type and the wording of each tracked clause, found without annotations."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "review")
-    models = (*inputs.classifier(), ClauseLineGenerator())
-    return jobs.review_contracts(inputs.contracts(), *models, output, inputs.contract_types(), inputs.clause_types())
+    contracts, (tokenizer, classifier) = side_by_side(spark, inputs.contracts, inputs.classifier)
+    models = (tokenizer, classifier, ClauseLineGenerator())
+    return jobs.review_contracts(contracts, *models, output, inputs.contract_types(), inputs.clause_types())
 
 
 @empty_if_nothing_to_learn("epoch_no int, loss double, accuracy double, best boolean")
@@ -56,8 +66,10 @@ def finetune_span_extractor(spark: SparkSession, folder: str) -> DataFrame:
     """Validation loss after each of three epochs of training a span network over the pretrained embeddings."""
     inputs, dataset = Inputs(spark, folder), scratch_folder(spark, "dataset")
     vectors = inputs.encoder()
-    datasets.prepare_qa_dataset(inputs.spread("articles"), vectors.tokenizer, dataset, clause_types=inputs.clause_types())
-    return finetune.finetune_span_model(spark, dataset, ConvolutionalSpanNetwork(vectors), scratch_folder(spark, "model"))
+    articles = inputs.spread("articles")
+    datasets.prepare_qa_dataset(articles, vectors.tokenizer, dataset, clause_types=inputs.clause_types())
+    network = ConvolutionalSpanNetwork(vectors)
+    return finetune.finetune_span_model(spark, dataset, network, scratch_folder(spark, "model"))
 
 
 def decode_span(spark: SparkSession, folder: str) -> DataFrame:

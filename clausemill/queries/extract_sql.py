@@ -20,7 +20,8 @@ def _wording(words: str) -> str:
 
 
 _GENERATED = """CASE WHEN context != '' THEN coalesce(
-    list_filter(string_split(context, chr(10)), lambda line: contains(lower(line), lower(clause)))[1], 'NOT FOUND') END"""
+    list_filter(string_split(context, chr(10)), lambda line: contains(lower(line), lower(clause)))[1],
+    'NOT FOUND') END"""
 
 EXTRACTION_REQUESTS = f"""
 SELECT DISTINCT article_id, para_pos, clause, '{EXTRACTION_INSTRUCTIONS}' AS system_message,
@@ -31,18 +32,21 @@ FROM ({EVALUATION_PAIRS})"""
 _GENERATED_ANSWERS = f"SELECT *, coalesce({_GENERATED}, '') AS reply FROM ({EVALUATION_PAIRS})"
 
 EXTRACTED_CLAUSES = f"""
-SELECT article_id, para_pos, qa_pos, clause, {is_correct("reply")} AS correct, gold[:100] AS gold, reply[:100] AS predicted
+SELECT article_id, para_pos, qa_pos, clause, {is_correct("reply")} AS correct, gold[:100] AS gold,
+       reply[:100] AS predicted
 FROM ({_GENERATED_ANSWERS})"""
 
 _SPAN_ANSWERS = f"""
 WITH pairs AS MATERIALIZED (
     SELECT * EXCLUDE (context), row_number() OVER () AS pair_no,
-           regexp_extract_all(context, '{WORD}')[:greatest(508 - len(regexp_extract_all(question, '{WORD}')), 0)] AS words
+           regexp_extract_all(context,
+                              '{WORD}')[:greatest(508 - len(regexp_extract_all(question, '{WORD}')), 0)] AS words
     FROM ({EVALUATION_PAIRS})),
 cells AS (SELECT token, generate_subscripts(embedding, 1) AS cell, unnest(embedding)::DOUBLE AS number
           FROM token_vocab WHERE {finite("embedding", "384")}),
 asked AS (SELECT question, cell, sum(number) AS total
-          FROM (SELECT question, unnest(regexp_extract_all(question, '{WORD}')) AS word FROM (SELECT DISTINCT question FROM pairs))
+          FROM (SELECT question, unnest(regexp_extract_all(question, '{WORD}')) AS word
+                FROM (SELECT DISTINCT question FROM pairs))
           JOIN cells ON token = {TOKEN_OF_WORD} GROUP BY ALL),
 seen AS (SELECT pair_no, question, place, {TOKEN_OF_WORD} AS token
          FROM (SELECT pair_no, question, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM pairs)),
@@ -51,7 +55,8 @@ weights AS (SELECT question, token, list_dot_product(totals, embedding::DOUBLE[]
             JOIN (SELECT question, list(total ORDER BY cell) AS totals FROM asked GROUP BY ALL) USING (question)
             JOIN (FROM token_vocab WHERE {finite("embedding", "384")}) USING (token)),
 logits AS (SELECT pair_no, place,
-                  sum(weight) OVER (PARTITION BY pair_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING) AS opening,
+                  sum(weight) OVER (PARTITION BY pair_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+                      AS opening,
                   sum(weight) OVER (PARTITION BY pair_no ORDER BY place ROWS 5 PRECEDING) AS closing
            FROM seen LEFT JOIN weights USING (question, token)),
 spans AS (SELECT pair_no, first(place ORDER BY opening DESC NULLS LAST, place) AS s,
@@ -83,7 +88,8 @@ def _earliest_finds(requests: str, key: str) -> str:
     GROUP BY ALL"""
 
 
-_LONG_REQUESTS = f"SELECT DISTINCT article_id, para_pos, clause, context AS text FROM ({QA_EXAMPLES}) WHERE length(context) > 8000"
+_LONG_REQUESTS = f"""
+SELECT DISTINCT article_id, para_pos, clause, context AS text FROM ({QA_EXAMPLES}) WHERE length(context) > 8000"""
 
 LONG_CONTRACT_CLAUSES = f"""
 SELECT * EXCLUDE (wording), coalesce(wording, 'NOT FOUND') AS predicted
@@ -92,13 +98,15 @@ FROM ({_earliest_finds(_LONG_REQUESTS, "article_id, para_pos")})"""
 _REVIEW_REQUESTS = f"SELECT *, unnest((SELECT list(clause) FROM clause_types)) AS clause FROM ({TYPED_DOCUMENTS})"
 
 CONTRACT_REVIEW = f"""
-SELECT corpus, filename, clause, CASE contract_type WHEN 'Unknown' THEN predicted ELSE contract_type END AS contract_type,
+SELECT corpus, filename, clause, CASE contract_type WHEN 'Unknown' THEN predicted ELSE contract_type
+END AS contract_type,
        CASE contract_type WHEN 'Unknown' THEN 'model' ELSE 'title' END AS type_source, wording
 FROM ({_earliest_finds(_REVIEW_REQUESTS, "corpus, filename, contract_type")})
 JOIN ({CLASSIFIED_CONTRACTS}) USING (corpus, filename)"""
 
 _SCORED_WINDOWS = f"""
-SELECT * FROM (SELECT DISTINCT * FROM span_logits) JOIN ({LABELLED_WINDOWS}) USING (article_id, para_pos, qa_pos, window_no)
+SELECT * FROM (SELECT DISTINCT * FROM span_logits) JOIN ({LABELLED_WINDOWS})
+USING (article_id, para_pos, qa_pos, window_no)
 WHERE {finite("start_logits", "n_tokens")} AND {finite("end_logits", "n_tokens")}"""
 
 FIRST_WINDOW_ANSWERS = f"""
@@ -111,7 +119,8 @@ FROM (SELECT *, list_position(start_logits, list_max(start_logits)) AS opening,
 BEST_WINDOW_ANSWERS = f"""
 WITH windows AS ({_SCORED_WINDOWS}),
 starts AS (
-    SELECT article_id, para_pos, qa_pos, epoch_no, window_no, opening, start_logit::DOUBLE + max(end_logit) OVER onwards AS score,
+    SELECT article_id, para_pos, qa_pos, epoch_no, window_no, opening,
+           start_logit::DOUBLE + max(end_logit) OVER onwards AS score,
            (min((-end_logit, opening)) OVER onwards)[2] AS closing
     FROM (SELECT article_id, para_pos, qa_pos, epoch_no, window_no, context_start, n_tokens,
                  generate_subscripts(start_logits, 1) AS opening, unnest(start_logits) AS start_logit,
@@ -120,7 +129,8 @@ starts AS (
     WINDOW onwards AS (PARTITION BY article_id, para_pos, qa_pos, epoch_no, window_no ORDER BY opening DESC)),
 best AS (SELECT * FROM starts QUALIFY row_number() OVER (
              PARTITION BY article_id, para_pos, qa_pos, epoch_no ORDER BY score DESC, window_no, opening) = 1),
-abstentions AS (SELECT article_id, para_pos, qa_pos, epoch_no, min(start_logits[1]::DOUBLE + end_logits[1]) AS null_score
+abstentions AS (SELECT article_id, para_pos, qa_pos, epoch_no,
+                       min(start_logits[1]::DOUBLE + end_logits[1]) AS null_score
                 FROM windows GROUP BY ALL)
 SELECT article_id, para_pos, qa_pos, epoch_no, window_no, score, null_score,
        CASE WHEN score > null_score THEN array_to_string(words[opening:closing], ' ') ELSE 'NOT FOUND' END AS predicted
@@ -131,7 +141,8 @@ SPAN_LOSSES = f"""
 SELECT *, row_number() OVER (ORDER BY round(loss, 9), epoch_no) = 1 AS best
 FROM (SELECT epoch_no, count(*) AS windows,
              avg(ln(list_sum(list_transform(start_logits, lambda x: exp(x::DOUBLE)))) - start_logits[start_position + 1]
-                 + ln(list_sum(list_transform(end_logits, lambda x: exp(x::DOUBLE)))) - end_logits[end_position + 1]) / 2 AS loss
+                 + ln(list_sum(list_transform(end_logits, lambda x: exp(x::DOUBLE))))
+                     - end_logits[end_position + 1]) / 2 AS loss
       FROM ({_SCORED_WINDOWS}) GROUP BY epoch_no)"""
 
 _LATEST_REPLIES = """
@@ -166,7 +177,8 @@ GROUP BY model, ROLLUP (judged.clause) HAVING pairs > 0 OR grouping(judged.claus
 
 SHARED_FAILURES = f"""
 SELECT model, epoch_no, clause, count(*) AS pairs,
-       count(*) FILTER (correct AND span_correct) AS both_right, count(*) FILTER (correct AND NOT span_correct) AS only_llm,
+       count(*) FILTER (correct AND span_correct) AS both_right,
+       count(*) FILTER (correct AND NOT span_correct) AS only_llm,
        count(*) FILTER (NOT correct AND span_correct) AS only_span,
        count(*) FILTER (NOT correct AND NOT span_correct) AS both_wrong
 FROM (SELECT model, epoch_no, clause, correct, {is_correct("spans.predicted")} AS span_correct

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from clausemill.models.words import LinearClassifier, WordTokenizer, WordVectors
 from clausemill.operators.contracts import Contracts, gather, labelled_contracts
 from clausemill.operators.questions import asked_paragraphs, evaluation_paragraphs
+from clausemill.plans.index import import_collection
 from clausemill.runtime import scratch_folder
 from clausemill.sources.deliveries import write_deliveries
 from clausemill.sources.tables import Tables
 
 
 class Inputs(Tables):
+    """A folder of tables, read with the default parameters."""
+
     def contracts(self) -> Contracts:
         """Every contract, whatever its title."""
         return gather(self.read("articles"), tasks=self.tasks("articles"))
@@ -21,6 +24,9 @@ class Inputs(Tables):
         chosen = articles if corpus is None else articles.where(articles["corpus"] == corpus)
         return labelled_contracts(chosen, self.contract_types(), tasks=self.tasks("articles"))
 
+    def training(self) -> Contracts:
+        return self.labelled("train")
+
     def asked(self) -> DataFrame:
         """The paragraphs with questions about tracked clauses."""
         return asked_paragraphs(self.spread("articles"), self.clause_types())
@@ -34,6 +40,12 @@ class Inputs(Tables):
         folder = scratch_folder(self.spark, "deliveries")
         return folder, write_deliveries(self.spread("corpus_files"), folder)
 
+    def collection_folder(self) -> str:
+        """Store the table ``stored_chunks`` as the default collection of a new folder, and return that folder."""
+        folder = scratch_folder(self.spark, "collections")
+        import_collection(self.read("stored_chunks"), folder)
+        return folder
+
     def tokenizer(self) -> WordTokenizer:
         return WordTokenizer.from_table(self.read("token_vocab"))
 

@@ -7,7 +7,7 @@ from clausemill.functions.prompts import answer_request, flat_request, question_
 from clausemill.functions.text import preview
 from clausemill.models.generators import SourceListGenerator
 from clausemill.models.hashing import HashingEncoder
-from clausemill.operators import cells, search
+from clausemill.operators import precedents, search
 from clausemill.operators.chunks import chunk_contracts
 from clausemill.operators.inference import embedding
 from clausemill.operators.metrics import COMPARED_DECIMALS
@@ -17,7 +17,7 @@ from clausemill.operators.tokens import token_summary
 from clausemill.plans import answer, index
 from clausemill.plans.answer import HIT_PREVIEW_CHARS
 from clausemill.queries.inputs import Inputs
-from clausemill.runtime import scratch_folder
+from clausemill.runtime import scratch_folder, side_by_side
 from clausemill.sources.collection import open_collection
 
 
@@ -31,39 +31,40 @@ def embed_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph's unit-length vector, and how many of its words the encoder knows."""
     inputs = Inputs(spark, folder)
     encoder = inputs.encoder()
-    encoded = (
-        flatten_paragraphs(inputs.spread("articles"))
-        .where("context IS NOT NULL")
-        .withColumns({"tokens": token_summary("context", encoder.tokenizer), "embedding": embedding("context", encoder)})
-    )
+    paragraphs = flatten_paragraphs(inputs.spread("articles")).where("context IS NOT NULL")
+    tokens = token_summary("context", encoder.tokenizer)
+    encoded = paragraphs.withColumns({"tokens": tokens, "embedding": embedding("context", encoder)})
     return encoded.selectExpr(*PARAGRAPH_KEY, "tokens.n_words - tokens.n_unknown AS n_known", "embedding")
 
 
 def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """A new collection of the labelled training contracts' chunks."""
     inputs = Inputs(spark, folder)
-    return index.build_index(inputs.labelled("train"), inputs.encoder(), scratch_folder(spark, "collections"))
+    contracts, encoder = side_by_side(spark, inputs.training, inputs.encoder)
+    return index.build_index(contracts, encoder, scratch_folder(spark, "collections"))
 
 
 def append_index(spark: SparkSession, folder: str) -> DataFrame:
     """The stored collection after adding the chunks that it lacked, which are marked ``added``."""
     inputs = Inputs(spark, folder)
-    collection = index.import_collection(inputs.read("stored_chunks"), scratch_folder(spark, "collections"))
-    before = collection.read().withColumn("added", F.lit(False))
-    added = index.add_contracts(inputs.labelled("train"), inputs.encoder(), collection).withColumn("added", F.lit(True))
-    return before.union(added).select(*index.CHUNK_COLUMNS, F.array_size("embedding").alias("dims"), "added")
+    contracts, encoder, collections = side_by_side(spark, inputs.training, inputs.encoder, inputs.collection_folder)
+    collection = open_collection(spark, collections)
+    earlier = collection.read().select("chunk_id", F.lit(True).alias("known"))
+    index.add_contracts(contracts, encoder, collection)
+    compared = collection.read().join(earlier, "chunk_id", "left")
+    return compared.selectExpr(*index.CHUNK_COLUMNS, "array_size(embedding) AS dims", "known IS NULL AS added")
 
 
 def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     """What happened to each chunk when the stored collection was brought up to date with the corpus."""
-    inputs, collections = Inputs(spark, folder), scratch_folder(spark, "collections")
-    index.import_collection(inputs.read("stored_chunks"), collections)
-    return index.refresh_index(inputs.labelled("train"), inputs.encoder(), collections)
+    inputs = Inputs(spark, folder)
+    contracts, encoder, collections = side_by_side(spark, inputs.training, inputs.encoder, inputs.collection_folder)
+    return index.refresh_index(contracts, encoder, collections)
 
 
 def open_index(spark: SparkSession, folder: str) -> DataFrame:
     """What the stored collection holds per contract type, and how much of it can be found."""
-    collection = index.import_collection(Inputs(spark, folder).read("stored_chunks"), scratch_folder(spark, "collections"))
+    collection = open_collection(spark, Inputs(spark, folder).collection_folder())
     return search.describe_collection(collection.read())
 
 
@@ -75,7 +76,7 @@ def cluster_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_passages(spark: SparkSession, folder: str) -> DataFrame:
     """For every stored chunk, three close passages of other contracts, as precedents."""
-    return cells.similar_passages(Inputs(spark, folder).read("stored_chunks"))
+    return precedents.similar_passages(Inputs(spark, folder).read("stored_chunks"))
 
 
 def knn_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,7 @@ def approximate_search(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     """The five training contracts whose terms match each question best, which finds rare names."""
     inputs = Inputs(spark, folder)
-    contracts = inputs.labelled("train").materialized()
+    contracts = inputs.training().materialized()
     return search.keyword_search(inputs.read("search_questions"), contracts, Vocabulary.fit(contracts))
 
 
@@ -128,19 +129,19 @@ def rag_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rag_answer(spark: SparkSession, folder: str) -> DataFrame:
     """The generator's answer to every question, with the excerpts that it was given."""
-    inputs, collections = Inputs(spark, folder), scratch_folder(spark, "collections")
-    index.import_collection(inputs.read("stored_chunks"), collections)
-    answers = answer.answer_questions(
-        inputs.read("search_questions"), collections, inputs.encoder(), SourceListGenerator(), scratch_folder(spark, "answers")
-    )
+    inputs, output = Inputs(spark, folder), scratch_folder(spark, "answers")
+    collections, encoder = side_by_side(spark, inputs.collection_folder, inputs.encoder)
+    questions = inputs.read("search_questions")
+    answers = answer.answer_questions(questions, collections, encoder, SourceListGenerator(), output)
     return answers.select("query_id", "question", F.size("chunk_ids").alias("hits"), "context", "answer")
 
 
 def index_and_search(spark: SparkSession, folder: str) -> DataFrame:
     """From the corpus to hits in one run: build a collection and search it with every question."""
     inputs = Inputs(spark, folder)
-    encoder, collection = inputs.encoder(), open_collection(spark, scratch_folder(spark, "collections"), create=True)
-    index.add_contracts(inputs.labelled("train"), encoder, collection)
+    contracts, encoder = side_by_side(spark, inputs.training, inputs.encoder)
+    collection = open_collection(spark, scratch_folder(spark, "collections"), create=True)
+    index.add_contracts(contracts, encoder, collection)
     hits = _with_preview(search.search_chunks(inputs.read("search_questions"), collection.read(), encoder))
     return hits.select("query_id", "rank", "chunk_id", "filename", "contract_type", "preview", "distance")
 
@@ -160,7 +161,8 @@ def search_documents_hashed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _search(inputs: Inputs, **rules: bool) -> DataFrame:
-    return search.search_chunks(inputs.read("search_questions"), inputs.read("stored_chunks"), inputs.encoder(), **rules)
+    questions, chunks = inputs.read("search_questions"), inputs.read("stored_chunks")
+    return search.search_chunks(questions, chunks, inputs.encoder(), **rules)
 
 
 def _with_preview(hits: DataFrame) -> DataFrame:

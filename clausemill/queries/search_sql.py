@@ -16,7 +16,8 @@ FROM ({chunks_of(DOCUMENTS)})"""
 
 PARAGRAPH_EMBEDDINGS = f"""
 WITH contexts AS (SELECT article_id, para_pos, context AS text FROM ({PARAGRAPHS}))
-SELECT article_id, para_pos, n_known, vector::FLOAT[] AS embedding FROM contexts JOIN ({vectors_of("FROM contexts")}) USING (text)"""
+SELECT article_id, para_pos, n_known, vector::FLOAT[] AS embedding FROM contexts JOIN ({vectors_of("FROM contexts")})
+USING (text)"""
 
 
 def collection_of(contracts: str) -> str:
@@ -29,7 +30,8 @@ def collection_of(contracts: str) -> str:
 NEW_COLLECTION = collection_of(TRAINING_CONTRACTS)
 
 _CURRENT_CHUNKS = f"""
-SELECT filename || '_chunk_' || word_offset AS chunk_id, text, filename, contract_type FROM ({chunks_of(TRAINING_CONTRACTS)})"""
+SELECT filename || '_chunk_' || word_offset AS chunk_id, text, filename, contract_type
+FROM ({chunks_of(TRAINING_CONTRACTS)})"""
 
 APPENDED_COLLECTION = f"""
 SELECT chunk_id, text, filename, contract_type, len(embedding)::INT AS dims, false AS added FROM stored_chunks
@@ -53,7 +55,8 @@ SELECT coalesce(contract_type, 'Unknown') AS contract_type, count(*) AS chunks,
        count(size) AS searchable, count(*) FILTER (text IS NULL OR filename IS NULL) AS incomplete,
        min(size) AS min_norm, max(size) AS max_norm
 FROM (SELECT *, CASE WHEN {_searchable("embedding")}
-                     THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x))) END AS size FROM stored_chunks)
+                     THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x))) END AS size
+                     FROM stored_chunks)
 GROUP BY ALL"""
 
 
@@ -81,7 +84,9 @@ _GOVERNING_LAW = "SELECT 0 AS query_id, 'What is the governing law?' AS question
 
 NEAREST_CHUNKS = _nearest(_STORED_DISTANCES, "query_id, rank, chunk_id, filename, contract_type, text, distance")
 
-GOVERNING_LAW_CHUNKS = _nearest(_distances(_GOVERNING_LAW, "FROM stored_chunks"), "rank, chunk_id, filename, preview, distance", 3)
+GOVERNING_LAW_CHUNKS = _nearest(
+    _distances(_GOVERNING_LAW, "FROM stored_chunks"), "rank, chunk_id, filename, preview, distance", k=3
+)
 
 NEAREST_CHUNKS_OF_TYPE = _nearest(
     f"FROM ({_STORED_DISTANCES}) WHERE wanted_type IS NULL OR wanted_type = contract_type",
@@ -95,11 +100,13 @@ NEAREST_CONTRACTS = _nearest(
 )
 
 NEAREST_NEW_CHUNKS = _nearest(
-    _distances("FROM search_questions", NEW_COLLECTION), "query_id, rank, chunk_id, filename, contract_type, preview, distance"
+    _distances("FROM search_questions", NEW_COLLECTION),
+    "query_id, rank, chunk_id, filename, contract_type, preview, distance",
 )
 
 KEYWORD_HITS = f"""
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, filename)::INT AS rank, filename, score
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, filename)::INT AS rank,
+       filename, score
 FROM (SELECT query_id, filename, sum(q.weight * c.weight) AS score
       FROM ({weights_of("SELECT query_id, question AS text FROM search_questions", "query_id")}) q
       JOIN ({weights_of(TRAINING_CONTRACTS, "filename")}) c USING (term) GROUP BY ALL)
@@ -112,7 +119,8 @@ SELECT query_id, question, coalesce(ids, []) AS chunk_ids, coalesce(excerpts, ''
        nullif(array_to_string(list_filter(cited, lambda line, i: list_position(cited, line) = i), ' '), '') AS answer
 FROM search_questions
 LEFT JOIN (SELECT query_id, list(chunk_id ORDER BY rank) AS ids,
-                  string_agg(concat(chr(10), '[Source: ', filename, ']', chr(10), text[:1000], chr(10)), '' ORDER BY rank) AS excerpts
+                  string_agg(concat(chr(10), '[Source: ', filename, ']', chr(10), text[:1000], chr(10)),
+                             '' ORDER BY rank) AS excerpts
            FROM ({NEAREST_CHUNKS}) GROUP BY query_id) USING (query_id)
 WHERE question IS NOT NULL"""
 
@@ -126,7 +134,8 @@ CITED_ANSWERS = f"SELECT query_id, question, len(chunk_ids)::INT AS hits, contex
 
 RETRIEVAL_RECALL = f"""
 WITH examples AS (
-    SELECT *, array_to_string(regexp_extract_all(answer_texts[1], '{WORD}'), ' ') AS answer FROM ({QA_EXAMPLES}) WHERE answer != ''),
+    SELECT *, array_to_string(regexp_extract_all(answer_texts[1], '{WORD}'), ' ') AS answer FROM ({QA_EXAMPLES})
+    WHERE answer != ''),
 chunks AS (
     SELECT * FROM ({chunks_of("SELECT DISTINCT article_id, para_pos, context AS text FROM examples")})
     QUALIFY count(*) OVER (PARTITION BY article_id, para_pos) > 1),
@@ -156,7 +165,8 @@ WITH asked AS ({_hashed_cells("FROM benchmark", "item_id")}),
 passages AS ({_hashed_cells(chunks_of("SELECT doc_id, text FROM documents"), "doc_id, word_offset")}),
 products AS (SELECT item_id, doc_id, word_offset, sum(asked.number * passages.number) AS product
              FROM asked JOIN passages USING (cell) GROUP BY ALL)
-SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY distance, chunk_id)::INT AS rank, chunk_id, doc_id, distance
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY distance, chunk_id)::INT AS rank, chunk_id, doc_id,
+       distance
 FROM (SELECT *, doc_id || '_chunk_' || word_offset AS chunk_id, abs(round(2 - 2 * coalesce(product, 0), 9)) AS distance
       FROM (FROM (SELECT DISTINCT item_id FROM asked), (SELECT DISTINCT doc_id, word_offset FROM passages))
       LEFT JOIN products USING (item_id, doc_id, word_offset))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clausemill.models.generators import SourceListGenerator
-from clausemill.plans.index import import_collection
+from clausemill.operators.deliveries import check_files, delivered_articles, describe_articles
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder
+from clausemill.sources.collection import open_collection
 from clausemill.sources.deliveries import FILES_PER_BATCH, stream_deliveries
 from clausemill.sources.store import StoredTable
 from clausemill.streaming import corpus, replies, search
@@ -19,9 +20,13 @@ def stream_ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled articles that a watcher of the delivery folder appended, with their sizes."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "ingest")
     watched, n_files = inputs.delivery_folder()
-    files = stream_deliveries(spark, watched, min(math.ceil(n_files / REPLAY_BATCHES) or 1, FILES_PER_BATCH))
-    stream = corpus.ingest_corpus(files, output, inputs.contract_types())
-    return _result(spark, stream, f"{output}/delivered").drop("exported_at", "paragraphs")
+    if n_files:
+        files = stream_deliveries(spark, watched, min(math.ceil(n_files / REPLAY_BATCHES), FILES_PER_BATCH))
+        articles = _result(spark, corpus.ingest_corpus(files, output, inputs.contract_types()), f"{output}/delivered")
+    else:
+        # A stream that never sees a file stores no table.
+        articles = describe_articles(delivered_articles(check_files(inputs.read("corpus_files"))))
+    return articles.drop("exported_at", "paragraphs")
 
 
 def stream_index_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +70,7 @@ def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rag_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each arriving question, with the chunks that it rests on."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "answers")
-    collection = import_collection(inputs.read("stored_chunks"), scratch_folder(spark, "collections"))
+    collection = open_collection(spark, inputs.collection_folder())
     questions = replay(inputs, "search_questions")
     stream = search.answer_arriving_questions(questions, collection, inputs.encoder(), SourceListGenerator(), output)
     return _result(spark, stream, f"{output}/answers").select("query_id", "chunk_ids", "answer")

@@ -6,7 +6,8 @@ from clausemill.queries.extract_sql import is_correct
 from clausemill.queries.search_sql import GROUNDED_QUESTIONS, collection_of
 
 INGESTED_ARTICLES = f"""
-SELECT source_file, article_pos, corpus, title, {title_type("title")} AS contract_type, len(paragraphs)::INT AS n_paragraphs,
+SELECT source_file, article_pos, corpus, title, {title_type("title")} AS contract_type,
+       len(paragraphs)::INT AS n_paragraphs,
        len(flatten(list_transform(paragraphs, lambda p: p.qas)))::INT AS n_questions
 FROM ({DELIVERED_ARTICLES})"""
 

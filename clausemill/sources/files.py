@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can read."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._at("").getFileSystem(self._settings)
 
     def uri(self) -> str:
         return self._system.makeQualified(self._at("")).toUri().toASCIIString()
@@ -19,6 +22,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._system.isFile(self._at(name))
+
     def size(self, name: str = "") -> int:
         """Bytes in a file, or in everything below a folder."""
         return self._system.getContentSummary(self._at(name)).getLength()
@@ -26,6 +32,18 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._system.globStatus(self._at(pattern)) or ())
 
+    def row_groups(self, pattern: str) -> int:
+        """The number of row groups in the Parquet files that match. No task reads less than one of them."""
+        total = 0
+        for status in self._system.globStatus(self._at(pattern)) or ():
+            file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._settings)
+            reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+            try:
+                total += reader.getRowGroups().size()
+            finally:
+                reader.close()
+        return total
+
     def last(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._system.globStatus(self._at(pattern))

@@ -10,7 +10,10 @@ from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES
 
 MAX_CATEGORIES = 1_000
-BYTES_PER_SCAN_TASK = 32 << 20
+# Spark does not split a scan more finely than this, however much work each row is.
+_BYTES_PER_SCAN_TASK = 4 << 20
+_MIN_BYTES_PER_TASK = 128 << 10
+_MAX_FILES_TO_INSPECT = 32
 
 
 class Tables:
@@ -32,14 +35,16 @@ class Tables:
         return StoredTable(self.spark, f"{self.folder.path}/{name}").read()
 
     def tasks(self, name: str) -> int | None:
-        """One task per core if the table is too small for its scan to give them that; else None."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return cores if self.size(name) < cores * BYTES_PER_SCAN_TASK else None
+        """How many tasks the table is worth, if its scan alone would leave cores idle; else None."""
+        cores, size = self.spark.sparkContext.defaultParallelism, self.size(name)
+        if size >= cores * _BYTES_PER_SCAN_TASK and not self._has_fewer_row_groups(name, cores):
+            return None
+        return min(cores, size // _MIN_BYTES_PER_TASK + 1)
 
     def spread(self, name: str) -> DataFrame:
         """Read a table for work that is heavy per row.
 
-        A small table is dealt out to all cores by its first column. A large one is not shuffled.
+        It is dealt out by its first column only if its scan would leave cores idle.
         """
         rows, tasks = self.read(name), self.tasks(name)
         return rows.repartition(tasks, rows.columns[0]) if tasks else rows
@@ -52,6 +57,11 @@ class Tables:
         """Tracked clause types in matching order; the default list if the folder has no such table."""
         return self._categories("clause_types", CLAUSE_TYPES)
 
+    def _has_fewer_row_groups(self, name: str, count: int) -> bool:
+        pattern = f"{name}.parquet" if self.folder.is_file(f"{name}.parquet") else f"{name}.parquet/*.parquet"
+        has_few_files = 0 < self.folder.count(pattern) < min(count, _MAX_FILES_TO_INSPECT)
+        return has_few_files and self.folder.row_groups(pattern) < count
+
     def _categories(self, name: str, default: Sequence[str]) -> list[str]:
         if not self.has(name):
             return list(default)

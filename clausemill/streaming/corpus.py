@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clausemill.functions.keywords import title_type
 from clausemill.models.interfaces import SequenceClassifier, Tokenizer
 from clausemill.operators.contracts import CONTRACT_KEY, HAS_TEXT, MIN_CLASS_SIZE, article_text, contract_parts, is_kept
-from clausemill.operators.deliveries import check_files, delivered_articles, rejected_files
+from clausemill.operators.deliveries import check_files, delivered_articles, describe_articles, rejected_files
 from clausemill.operators.inference import BATCH_SIZE, classify_texts
 from clausemill.runtime import materialize
 from clausemill.sources.store import StoredTable
@@ -26,19 +26,17 @@ def accepted_articles(files: MicroBatch, quarantine: StoredTable) -> DataFrame:
 
 
 def ingest_corpus(
-    deliveries: DataFrame, output: str, contract_types: Sequence[str] = CONTRACT_TYPES, options: StreamOptions = CATCH_UP
+    deliveries: DataFrame,
+    output: str,
+    contract_types: Sequence[str] = CONTRACT_TYPES,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Append the whole, labelled articles of arriving files to ``output/delivered``; bad files go to ``quarantine``."""
     delivered = StoredTable(deliveries.sparkSession, f"{output}/delivered")
     quarantine = StoredTable(deliveries.sparkSession, f"{output}/quarantine")
-    derived = {
-        "contract_type": title_type("title", contract_types),
-        "n_paragraphs": F.size("paragraphs"),
-        "n_questions": F.size(F.flatten("paragraphs.qas")),
-    }
 
     def apply_batch(batch: MicroBatch) -> None:
-        delivered.append(accepted_articles(batch, quarantine).withColumns(derived), batch.stamp)
+        delivered.append(describe_articles(accepted_articles(batch, quarantine), contract_types), batch.stamp)
 
     return start(deliveries, apply_batch, delivered, options)
 
@@ -53,7 +51,8 @@ def count_classes(
     """Keep ``output/class_counts`` current: articles and distinct titles per corpus and type."""
     table = StoredTable(articles.sparkSession, f"{output}/class_counts")
     names = contract_parts(articles).select(*CONTRACT_KEY)
-    sightings = names.withColumn("is_first", F.lit(False)).union(names.dropDuplicates().withColumn("is_first", F.lit(True)))
+    first_sightings = names.dropDuplicates().withColumn("is_first", F.lit(True))
+    sightings = names.withColumn("is_first", F.lit(False)).union(first_sightings)
     counts = sightings.groupBy("corpus", title_type("filename", contract_types).alias("contract_type")).agg(
         F.expr("count_if(NOT is_first) AS n_articles"), F.expr("count_if(is_first) AS contracts")
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clausemill.functions.answers import matches_gold
 from clausemill.operators.questions import REQUEST_KEY, per_clause
-from clausemill.operators.replies import CALL_KEY
+from clausemill.operators.replies import CALL_KEY, CALL_ORDER
 from clausemill.operators.skew import salted_lookup
 from clausemill.runtime import broadcast_if_small, materialize
 from clausemill.sources.store import StoredTable
@@ -16,20 +16,23 @@ from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, sta
 def keep_latest_replies(replies: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Upsert ``output/latest_replies``: per model and request, its calls and its latest successful reply."""
     table = StoredTable(replies.sparkSession, f"{output}/latest_replies")
+    answer = F.struct(*CALL_ORDER, F.coalesce("reply", F.lit("")).alias("reply"))
     requests = (
         replies.dropDuplicates(["reply_id"])
         .groupBy(*CALL_KEY)
         .agg(
             F.count("*").alias("calls"),
             F.expr("count_if(status != 'ok') AS failed"),
-            F.expr("max(if(status = 'ok', struct(requested_at, reply_id, coalesce(reply, '') AS reply), NULL)) AS latest"),
+            F.max(F.when(F.col("status") == "ok", answer)).alias("latest"),
         )
         .select(*CALL_KEY, "calls", "failed", "latest.reply_id", "latest.reply")
     )
     return start(requests, lambda batch: table.merge(batch.rows, CALL_KEY, notes=batch.stamp), table, options, "update")
 
 
-def monitor_accuracy(replies: DataFrame, paragraphs: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def monitor_accuracy(
+    replies: DataFrame, paragraphs: DataFrame, output: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep ``output/daily_accuracy`` current: calls, failures and accuracy per model and day.
 
     Replies are judged against the asked paragraphs as they are when the stream starts. Each batch

@@ -61,7 +61,8 @@ def chunks_with_source_file(spark: SparkSession, folder: str, name: str = DEFAUL
     """A collection that ``update_index`` feeds, with the delivery that each chunk came from, if any."""
     chunks = open_collection(spark, folder, name).read()
     versions = StoredTable(spark, f"{folder}/{name}_feed/versions").read()
-    return chunks.join(versions.select("filename", "source_file"), "filename", "left").select(*chunks.columns, "source_file")
+    traced = chunks.join(versions.select("filename", "source_file"), "filename", "left")
+    return traced.select(*chunks.columns, "source_file")
 
 
 def answer_arriving_questions(

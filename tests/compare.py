@@ -27,7 +27,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     for left, right in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
         assert list(left) == list(right)
         for name in left:
-            assert _close(left[name], right[name], 1e-9), f"{name} of {_exact_part(left)[:300]}: {left[name]!r} != {right[name]!r}"
+            if not _close(left[name], right[name], 1e-9):
+                raise AssertionError(f"{name} of {_exact_part(left)[:300]}: {left[name]!r} != {right[name]!r}")
 
 
 def _exact_part(row: dict) -> str:
@@ -39,4 +40,6 @@ def _close(left, right, tolerance: float) -> bool:
         return True
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_close(a, b, 1e-7) for a, b in zip(left, right))
-    return isinstance(left, float) and right is not None and math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+    if isinstance(left, float) and right is not None:
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+    return False

@@ -19,9 +19,9 @@ TOPICS = {
     "License Agreement": ["royalty", "patent", "trademark", "grant"],
     "Sponsorship Agreement": ["stadium", "logo", "banner", "season"],
 }
-COMMON = ["the", "party", "shall", "governing", "law", "assignment", "Non-Compete", "é_1", "𝐀𝐀", "附件", "a", "Ohio,", "(consent)"]
+COMMON = "the party shall governing law assignment Non-Compete é_1 𝐀𝐀 附件 a Ohio, (consent)".split()
 UNLISTED = ["Zorblat", "--", "📎", "x"]
-SPACES = [" "] * 12 + ["\n", "\r\n", "\t", "\xa0", "\x1f", "\x85", " ", "　", "  "]
+SPACES = [" "] * 12 + ["\n", "\r\n", "\t", "\xa0", "\x1f", "\x85", "\u2028", "\u3000", "  "]
 QUESTIONS = [
     "Find the Governing Law clause",
     "any ANTI-ASSIGNMENT wording?",
@@ -41,7 +41,8 @@ COLUMN_TYPES = {
     "paragraphs": pa.list_(pa.struct({"context": pa.string(), "qas": QAS})),
     "bias": pa.float32(),
     **dict.fromkeys(["embedding", "weights", "logits", "start_logits", "end_logits"], FLOATS),
-    **dict.fromkeys(["para_pos", "qa_pos", "window_no", "epoch_no", "prompt_tokens", "reply_tokens", "latency_ms"], pa.int32()),
+    **dict.fromkeys(["para_pos", "qa_pos", "window_no", "epoch_no"], pa.int32()),
+    **dict.fromkeys(["prompt_tokens", "reply_tokens", "latency_ms"], pa.int32()),
 }
 
 
@@ -60,7 +61,7 @@ def write(folder: Path) -> None:
         "clause_types": [{"clause_pos": at - 2, "clause": name} for at, name in enumerate(CLAUSE_TYPES)],
         "token_vocab": _token_vocab(dice),
         "head_weights": _head_weights(dice),
-        "documents": [{"doc_id": at, "text": text} for at, text in enumerate([None, "", "x " * 40, *_texts(dice, 8) * 2])],
+        "documents": _documents(dice),
         "benchmark": [{"item_id": at, "text": text} for at, text in enumerate(["?", *_texts(dice, 4)])],
     }
     for name, rows in tables.items():
@@ -82,12 +83,18 @@ def _texts(dice: random.Random, count: int) -> list[str]:
     return [_text(dice, dice.choice([20, 70, 500]), dice.choice(list(TOPICS.values()))) for _ in range(count)]
 
 
+def _documents(dice: random.Random) -> list[dict]:
+    texts = [None, "", "x " * 40, *_texts(dice, 8) * 2]
+    return [{"doc_id": at, "text": text} for at, text in enumerate(texts)]
+
+
 def _vector(dice: random.Random, spread: int = 16) -> list[float]:
     return [dice.randint(-spread, spread) / 128 for _ in range(384)]
 
 
 def _damaged(dice: random.Random, numbers: list[float]) -> list | None:
-    return dice.choice([None, [], numbers[1:], [*numbers[1:], math.nan], [None, *numbers[1:]], [-math.inf, *numbers[1:]]])
+    short = numbers[1:]
+    return dice.choice([None, [], short, [*short, math.nan], [None, *short], [-math.inf, *short]])
 
 
 def _answer(dice: random.Random, context: str) -> dict | None:
@@ -103,11 +110,14 @@ def _answer(dice: random.Random, context: str) -> dict | None:
 
 
 def _paragraph(dice: random.Random, context: str | None, questions: list[str | None]) -> dict:
+    def answers(count: int) -> list:
+        return [_answer(dice, context or "") for _ in range(count)]
+
     qas = [
         {
             "question": question,
             "is_impossible": dice.choice([None, False, False, True]),
-            "answers": dice.choice([None, *([_answer(dice, context or "") for _ in range(n)] for n in (0, 1, 1, 2, 3))]),
+            "answers": dice.choice([None, *map(answers, (0, 1, 1, 2, 3))]),
         }
         for question in questions
     ]
@@ -167,17 +177,21 @@ def _corpus_files(dice: random.Random, articles: list[dict]) -> list[dict]:
     def article() -> dict:
         qa = {"answers": [{"text": "the", "answer_start": 4, "id": 1}], "question": QUESTIONS[0]}
         qas = [qa | dice.choice([{}, {"is_impossible": None}, {"is_impossible": True}])] * dice.randint(0, 2)
-        paragraphs = [{"qas": qas, "context": _text(dice, dice.choice([0, 3, 30, 950]))} for _ in range(dice.randint(0, 2))]
+        contexts = [_text(dice, dice.choice([0, 3, 30, 950])) for _ in range(dice.randint(0, 2))]
+        paragraphs = [{"qas": qas, "context": context} for context in contexts]
         return {"title": f"firm {dice.randint(0, 8)}-{dice.choice([*TOPICS, 'Memo'])}", "paragraphs": paragraphs}
 
-    bodies = [
-        json.dumps({"version": 1, "data": [article() for _ in range(size)]}, indent=dice.choice([None, 2]), ensure_ascii=size < 5)
-        for size in dice.choices(range(12), k=30)
-    ]
-    sound = '{"data": [{"title": "t", "paragraphs": [{"context": "c", "qas": [{"question": "q", "answers": [{"text": "a", "answer_start": 0}]}]}]}]}'
-    swaps = [('"t"', "1"), ('"c"', "null"), ('"q"', '["q"]'), ("0", '"0"'), ("0", "0.0"), ("text", "Text"), ('"q",', '"q", "is_impossible": 0,')]
-    bodies += [sound.replace(old, new) for old, new in swaps]
-    bodies += [None, "", sound[:-1], sound + " x", sound * 2, f"[{sound}]", "<html>", "null", "{}", '{"data": {}}', '{"data": [null]}']
+    def sound_file(size: int) -> str:
+        content = {"version": 1, "data": [article() for _ in range(size)]}
+        return json.dumps(content, indent=dice.choice([None, 2]), ensure_ascii=size < 5)
+
+    bodies = [sound_file(size) for size in dice.choices(range(12), k=30)]
+    question = {"question": "q", "answers": [{"text": "a", "answer_start": 0}]}
+    sound = json.dumps({"data": [{"title": "t", "paragraphs": [{"context": "c", "qas": [question]}]}]})
+    swaps = [('"t"', "1"), ('"c"', "null"), ('"q"', '["q"]'), ("0", '"0"'), ("0", "0.0"), ("text", "Text")]
+    bodies += [sound.replace(old, new) for old, new in [*swaps, ('"q",', '"q", "is_impossible": 0,')]]
+    bodies += [None, "", sound[:-1], sound + " x", sound * 2, f"[{sound}]", "<html>", "null"]
+    bodies += ["{}", '{"data": {}}', '{"data": [null]}']
     unchanged = [{"context": paragraph["context"], "qas": []} for paragraph in articles[1]["paragraphs"]]
     bodies.append(json.dumps({"data": [{"title": articles[1]["title"], "paragraphs": unchanged}]}))
     names = ["_hidden.json", ".dot", "a b+c%20.json", "../up:é.json", "zipped.gz", "[x]*.json", ""]
@@ -193,6 +207,7 @@ def _replies(dice: random.Random, articles: list[dict]) -> list[dict]:
     questions, rows = _questions(articles), []
     for reply_id, (key, _, qa) in enumerate(dice.choices(questions, k=900) + [questions[0]] * 450):
         marked = ((qa["answers"] or [None])[0] or {}).get("text") or "Not found, sorry."
+        quotes = [marked, f"\u3000{marked[:9]}\x1f", f"It says: {marked}"]
         model = dice.choice(["small", "small", "large/v=2", "", "broken"])
         rows.append(
             {
@@ -203,7 +218,7 @@ def _replies(dice: random.Random, articles: list[dict]) -> list[dict]:
                 "clause": dice.choice(["Governing Law", "Governing Law", "Assignment", "Non-Compete", "governing law"]),
                 "requested_at": START + timedelta(days=dice.randint(0, 3), microseconds=-dice.randint(0, 1)),
                 "status": "denied" if model == "broken" else dice.choice(["ok", "ok", "ok", "timeout", "error"]),
-                "reply": dice.choice([marked, f"　{marked[:9]}\x1f", f"It says: {marked}", None, "", "\n", "NOT FOUND", "no"]),
+                "reply": dice.choice([*quotes, None, "", "\n", "NOT FOUND", "no"]),
                 "prompt_tokens": dice.choice([None, 2**31 - 1, 900]),
                 "reply_tokens": dice.choice([None, 20]),
                 "latency_ms": dice.choice([None, dice.randint(100, 9_000), dice.randint(100, 900)]),
@@ -243,7 +258,8 @@ def _span_logits(dice: random.Random, articles: list[dict]) -> list[dict]:
         for window_no in range(3 if n_words > 400 else 1):
             size = asked + 4 + max(min(508 - asked, n_words - window_no * (380 - asked)), 1)
             for epoch_no in dice.sample([1, 2, 3], 2):
-                rows.append(key | {"window_no": window_no, "epoch_no": epoch_no, "start_logits": scores(size), "end_logits": scores(size)})
+                logits = {"start_logits": scores(size), "end_logits": scores(size)}
+                rows.append(key | {"window_no": window_no, "epoch_no": epoch_no} | logits)
     return rows + dice.choices(rows, k=40)
 
 
@@ -257,13 +273,16 @@ def _stored_chunks(dice: random.Random, articles: list[dict]) -> list[dict]:
                 "text": dice.choice([text, text, text, None, "older\n[Source: inline]\n" + "📎" * 1_100]),
                 "filename": dice.choice([article["title"]] * 6 + [None]),
                 "contract_type": dice.choice(["Supply Agreement"] * 3 + ["License Agreement", "Unknown", None]),
-                "embedding": dice.choice([vector] * 4 + [copied, copied, _damaged(dice, vector), [0.0] * 384, _vector(dice, 20)]),
+                "embedding": dice.choice(
+                    [vector] * 4 + [copied, copied, _damaged(dice, vector), [0.0] * 384, _vector(dice, 20)]
+                ),
             }
     return [{"chunk_id": chunk_id, **row} for chunk_id, row in rows.items()]
 
 
 def _search_questions(dice: random.Random) -> list[dict]:
-    questions = [None, "", "Zorblat", "law\n[Source: asked]", "royalty", "ROYALTY", *(_text(dice, 5, topic) for topic in [*TOPICS.values()] * 4)]
+    questions = [None, "", "Zorblat", "law\n[Source: asked]", "royalty", "ROYALTY"]
+    questions += [_text(dice, 5, topic) for topic in [*TOPICS.values()] * 4]
     filters = [None, None, "Supply Agreement", "License Agreement", "supply agreement"]
     return [
         {"query_id": at, "question": question, "contract_type": filters[at % len(filters)], "asked_at": START}
@@ -280,6 +299,9 @@ def _token_vocab(dice: random.Random) -> list[dict]:
 
 
 def _head_weights(dice: random.Random) -> list[dict]:
-    rows = [{"contract_type": name, "bias": dice.choice([0.0, 0.25]), "weights": _vector(dice, 99)} for name in CONTRACT_TYPES]
+    rows = [
+        {"contract_type": name, "bias": dice.choice([0.0, 0.25]), "weights": _vector(dice, 99)}
+        for name in CONTRACT_TYPES
+    ]
     rows[0]["bias"], rows[1]["weights"], rows[3]["weights"] = math.inf, [9.0], rows[2]["weights"]
     return rows

@@ -57,7 +57,8 @@ def pairs_of(rows: list[dict], truth: str = "contract_type") -> list[tuple[str,
 
 
 def contracts_of(spark, texts_by_type: dict[str, list[str]]) -> Contracts:
-    rows = [("train", f"{kind}{at}", kind, text) for kind in texts_by_type for at, text in enumerate(texts_by_type[kind])]
+    typed = [(kind, text) for kind, texts in texts_by_type.items() for text in texts]
+    rows = [("train", f"file {at}", kind, text) for at, (kind, text) in enumerate(typed)]
     return Contracts(frame(spark, rows, "corpus string, filename string, contract_type string, text string"))
 
 

@@ -20,29 +20,40 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
+def write_corpus(folder) -> None:
+    articles = []
+    for kind, goods in GOODS.items():
+        paragraph = {"context": f"{goods} " * 5 + "\nGoverning law: Ohio", "qas": [qa(text="Ohio")]}
+        articles += [{"title": f"{number} {kind}", "paragraphs": [paragraph]} for number in range(5)]
+    folder.mkdir(parents=True)
+    (folder / "all.json").write_text(json.dumps({"data": articles}))
+
+
 def test_from_json_files_to_answers(spark, tmp_path, run):
-    for corpus in ("train", "test"):
-        articles = [
-            {"title": f"{at} {kind}", "paragraphs": [{"context": f"{goods} " * 5 + "\nGoverning law: Ohio", "qas": [qa(text="Ohio")]}]}
-            for kind, goods in GOODS.items()
-            for at in range(5)
-        ]
-        (tmp_path / "files" / corpus).mkdir(parents=True)
-        (tmp_path / "files" / corpus / "all.json").write_text(json.dumps({"data": articles}))
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return tuples(StoredTable(spark, tmp_path / name).read(), *columns)
+
+    write_corpus(tmp_path / "files" / "train")
+    write_corpus(tmp_path / "files" / "test")
     run("import-articles --deliveries @files --corpus @corpus --strict")
+    assert "|unchanged|   20|" in run("merge-deliveries --corpus @corpus --deliveries @files --output @merged")
 
     assert "macro avg" in run("train-baseline --corpus @corpus --model @model --folds 2")
     run("predict --corpus @corpus --model @model --output @types")
-    assert all(kind in name for name, kind in tuples(StoredTable(spark, tmp_path / "types/predictions").read(), "filename", "predicted"))
+    assert all(kind in name for name, kind in stored("types/predictions", "filename", "predicted"))
 
     run("extract-clauses --corpus @corpus --output @clauses --max-articles 3")
-    assert ("ALL", 3, 3, 1.0) in tuples(StoredTable(spark, tmp_path / "clauses/accuracy").read())
+    assert ("ALL", 3, 3, 1.0) in stored("clauses/accuracy")
 
     run("build-index --corpus @corpus --collections @collections")
-    assert run("search --collections @collections --hits 2 --question", "patent royalty").count("License Agreement_chunk_0") == 2
+    hits = run("search --collections @collections --hits 2 --question", "patent royalty")
+    assert hits.count("License Agreement_chunk_0") == 2
     frame(spark, [(1, "bolts")], "query_id bigint, question string").write.parquet(f"{tmp_path}/questions")
-    assert "[Source: 0 Supply Agreement]" in run("answer-questions --collections @collections --questions @questions --output @rag")
+    answers = run("answer-questions --collections @collections --questions @questions --output @rag")
+    assert "[Source: 0 Supply Agreement]" in answers
 
+    run("watch-deliveries --deliveries @files --output @watched")
+    assert len(stored("watched/delivered")) == 20
     run("watch-index --deliveries @files --collections @collections --name live")
     assert spark.read.parquet(*run("locate --table @collections/live --compact").split()).count() == 10
 

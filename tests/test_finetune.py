@@ -36,7 +36,8 @@ def test_gradients_match_finite_differences(network, target):
     weights = {name: random.normal(0, 0.3, start.shape) for name, start in network.initial_weights(random).items()}
 
     def loss(changed):
-        return -np.take_along_axis(log_softmax(network.logits(weights | changed, batch)), batch["target"][..., None], -1).mean()
+        log_shares = log_softmax(network.logits(weights | changed, batch))
+        return -np.take_along_axis(log_shares, batch["target"][..., None], -1).mean()
 
     gradients = network.gradients(weights, batch)
     for name, values in weights.items():
@@ -87,14 +88,15 @@ def test_the_tuned_classifier_labels_held_out_contracts(spark, sample_folder, ou
     inputs = Inputs(spark, sample_folder)
     vectors = inputs.encoder()
     datasets.prepare_classifier_dataset(inputs.labelled("train"), vectors.tokenizer, output)
-    history = finetune.finetune_classifier(spark, output, partial(networks.AttentionClassifier, vectors), output).collect()
+    make_network = partial(networks.AttentionClassifier, vectors)
+    history = finetune.finetune_classifier(spark, output, make_network, output).collect()
     best, final = max(history, key=lambda row: (row.macro_f1, -row.epoch_no)), finetune.FinalModel.load(spark, output)
     assert [row.epoch_no for row in history if row.best] == [best.epoch_no] == [final.epoch_no]
     assert len(history) == len(list(Path(output).rglob("*.npz"))) == 10
     report = StoredTable(spark, f"{output}/report").read()
     assert report.where("label = 'macro avg'").first().f1 == pytest.approx(best.macro_f1)
 
-    tuned = networks.TunedClassifier(networks.AttentionClassifier(vectors, len(final.labels)), final.weights, final.labels)
+    tuned = networks.TunedClassifier(make_network(len(final.labels)), final.weights, final.labels)
     predictions = classify_contracts(inputs.labelled("test"), vectors.tokenizer, tuned).collect()
     assert np.mean([row.predicted == row.contract_type for row in predictions]) > 0.7
 
@@ -114,7 +116,9 @@ def test_the_trained_span_model_beats_never_answering(spark, sample_folder, outp
     assert trained > silent + 0.1
 
 
-@pytest.mark.parametrize(("query", "epochs"), [(classify.finetune_sequence_classifier, 10), (extract.finetune_span_extractor, 3)])
+@pytest.mark.parametrize(
+    ("query", "epochs"), [(classify.finetune_sequence_classifier, 10), (extract.finetune_span_extractor, 3)]
+)
 def test_odd_rows_do_not_derail_training(spark, odd_folder, query, epochs):
     history = query(spark, odd_folder).collect()
     assert len(history) == epochs and sum(row.best for row in history) == 1

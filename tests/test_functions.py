@@ -18,6 +18,7 @@ from clausemill.taxonomy import CONTRACT_TYPES
 from tests.builders import frame
 
 ALL_SPACES = "".join(chr(point) for point in range(0x10000) if chr(point).isspace())
+SHORT_TEXT = st.text("a📎", min_size=1, max_size=3)
 in_batches = settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
 
@@ -26,7 +27,7 @@ def evaluate(spark, rows, schema, expression) -> list:
 
 
 @in_batches
-@given(st.lists(st.text(ALL_SPACES + "ab📎​᠎" * 6, max_size=30), min_size=30, max_size=30))
+@given(st.lists(st.text(ALL_SPACES + "ab📎\u200b\u180e" * 6, max_size=30), min_size=30, max_size=30))
 def test_text_functions_agree_with_python(spark, samples):
     window = text.Sliding(7, 3)
     results = F.struct(text.words("t"), text.strip("t"), text.first_words("t", 2), text.character_windows("t", window))
@@ -37,7 +38,7 @@ def test_text_functions_agree_with_python(spark, samples):
 
 
 @in_batches
-@given(st.lists(st.tuples(st.text("a📎", max_size=9), st.text("a📎", min_size=1, max_size=3), st.integers(-3, 45)), min_size=40))
+@given(st.lists(st.tuples(st.text("a📎", max_size=9), SHORT_TEXT, st.integers(-3, 45)), min_size=40))
 def test_nearest_occurrence_agrees_with_brute_force(spark, cases):
     found = evaluate(spark, cases, "c string, t string, o bigint", nearest_occurrence(*map(F.col, "cto")))
     for (context, wanted, offset), result in zip(cases, found):
@@ -137,7 +138,8 @@ def test_only_a_single_standard_json_object_is_readable(spark):
     # Deliberately corrupted files, made up for the test.
     unreadable = [None, "", "null", "1", "[]", '{"data": []', '{"data": []} x', '{"data": []}]', '{"data": []},{}']
     unreadable += ["{'data': []}", '{"data": [], "x": NaN}', '{"data": [],}', '{"data": [], "x": "\\q"}']
-    readable = [' {"data": []}\r\n', '{"marker": {"a": [1]}, "misfit": 1, "d\\u0061ta": []}', '{"data": [], "data": []}']
+    readable = [' {"data": []}\r\n', '{"data": [], "data": []}']
+    readable += ['{"marker": {"a": [1]}, "misfit": 1, "d\\u0061ta": []}']
     rows = [(body,) for body in unreadable + readable]
     statuses = evaluate(spark, rows, "body string", parse_corpus_file(F.col("body"))["status"])
     assert statuses == ["unreadable"] * len(unreadable) + ["ok"] * len(readable)

@@ -85,7 +85,8 @@ def test_the_qa_dataset_has_a_folder_per_split_and_accounts_for_every_example(sp
     contexts = ["w " * 600, "", "a", "b", "c", "d", "e", "f"]
     articles = frame(spark, [article(at, f"t{at}", context, qa()) for at, context in enumerate(contexts)], "articles")
     for _ in range(2):
-        assert datasets.prepare_qa_dataset(articles, WordTokenizer(), output, split_by_contract=by_contract).count() == 8
+        rows = datasets.prepare_qa_dataset(articles, WordTokenizer(), output, split_by_contract=by_contract)
+        assert rows.count() == 8
     assert subfolders(spark, f"{output}/examples") == ["subset=skipped", "subset=train", "subset=validation"]
     examples, skipped, windows = zip(*stored(spark, f"{output}/counts", "examples", "skipped", "windows"))
     assert (examples, sum(skipped), sum(windows)) == ((2, 6), 1, 8)
@@ -177,7 +178,8 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, tmp_
     actions = [action for _, action in tuples(index.refresh_index(current, encoder, output), "chunk_id", "action")]
     assert actions == ["updated", "deleted", "deleted", "inserted", "kept"]
     assert tuples(index.refresh_index(current, encoder, output), "action") == [("kept",)] * 3
-    assert tuples(open_collection(spark, output).read()) == tuples(index.build_index(current, encoder, f"{tmp_path}/new"))
+    rebuilt = index.build_index(current, encoder, f"{tmp_path}/new")
+    assert tuples(open_collection(spark, output).read()) == tuples(rebuilt)
 
 
 def test_a_restart_answers_only_new_questions(spark, tmp_path, output):

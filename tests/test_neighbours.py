@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clausemill.operators.cells import Cells, similar_passages
+from clausemill.operators.cells import Cells
 from clausemill.operators.neighbours import TopK
+from clausemill.operators.precedents import similar_passages
 from clausemill.plans import index
 from clausemill.queries import search, search_sql
 from clausemill.queries.inputs import Inputs
@@ -28,7 +29,8 @@ def passages(spark, vectors, filenames):
 
 
 def share_of_good_neighbours(found, chunks: list[dict]) -> float:
-    vectors, names = np.array([chunk["embedding"] for chunk in chunks]), np.array([chunk["filename"] for chunk in chunks])
+    vectors = np.array([chunk["embedding"] for chunk in chunks])
+    names = np.array([chunk["filename"] for chunk in chunks])
     places, by_chunk, good = {chunk["chunk_id"]: at for at, chunk in enumerate(chunks)}, defaultdict(list), []
     for row in found.orderBy("rank").collect():
         by_chunk[places[row.chunk_id]].append(row)
@@ -36,7 +38,8 @@ def share_of_good_neighbours(found, chunks: list[dict]) -> float:
         distances = np.where(names == names[at], np.inf, ((vectors - vectors[at]) ** 2).sum(axis=1))
         exact, hits = np.sort(distances[np.isfinite(distances)])[:3], by_chunk[at]
         assert len({hit.neighbour_id for hit in hits}) == len(hits) == len(exact)
-        assert [hit.distance for hit in hits] == pytest.approx(sorted(distances[places[hit.neighbour_id]] for hit in hits))
+        true_distances = sorted(distances[places[hit.neighbour_id]] for hit in hits)
+        assert [hit.distance for hit in hits] == pytest.approx(true_distances)
         good += [hit.distance <= 1.1 * best + 1e-5 for hit, best in zip(hits, exact)]
     return np.mean(good)
 
@@ -50,9 +53,10 @@ def test_top_k_equals_brute_force(spark, rule, max_broadcast):
     expected = []
     for query_id, vector, wanted, own in queries:
         hits = {}
-        for cost, item_id, scope, source in sorted((np.sum(np.subtract(v, vector) ** 2), i, *rest) for i, v, *rest in items):
-            hidden = (rule == "scopes" and wanted is not None and scope not in wanted) or (rule == "source" and source == own)
-            if not hidden:
+        ranked = sorted((np.sum(np.subtract(point, vector) ** 2), name, *rest) for name, point, *rest in items)
+        for cost, item_id, scope, source in ranked:
+            visible = {"scopes": wanted is None or scope in wanted, "source": source != own}
+            if visible.get(rule, True):
                 hits.setdefault(source if rule == "one_per_source" else item_id, (item_id, cost))
         expected += [(query_id, rank, *hit) for rank, hit in zip(range(1, 5), hits.values())]
 
@@ -81,7 +85,8 @@ def test_cells_are_a_k_means_optimum(spark, folder):
 
 
 def test_cells_do_not_depend_on_the_partitioning(spark):
-    vectors = frame(spark, [(list(row),) for row in np.random.default_rng(0).normal(size=(900, 4))], "vector array<float>")
+    points = np.random.default_rng(0).normal(size=(900, 4))
+    vectors = frame(spark, [(list(point),) for point in points], "vector array<float>")
     assert np.allclose(*(Cells.fit(vectors.repartition(count), 5, max_passes=3).means for count in (1, 4)))
 
 

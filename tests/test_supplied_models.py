@@ -77,7 +77,8 @@ def test_subword_labels_read_back_as_the_answer(spark, tokenizer):
 def test_an_onnx_classifier_labels_a_table(spark, tokenizer, tmp_path):
     classifier = OnnxClassifier(lookup_network(tmp_path / "c.onnx", "btk->bk", marks("law", "Oh")), ["legal", "place"])
     texts = frame(spark, [(1, "law law Ohio"), (2, "Ohio"), (3, "")], "id int, text string")
-    assert tuples(classify_texts(texts, tokenizer, classifier), "id", "predicted") == [(1, "legal"), (2, "place"), (3, "legal")]
+    predictions = classify_texts(texts, tokenizer, classifier)
+    assert tuples(predictions, "id", "predicted") == [(1, "legal"), (2, "place"), (3, "legal")]
 
 
 def test_an_onnx_span_model_extracts(spark, tokenizer, tmp_path):

@@ -1,8 +1,13 @@
+import numpy as np
+
 from clausemill.functions.text import Sliding
 from clausemill.models.words import WordTokenizer
 from clausemill.operators.questions import asked_paragraphs, evaluation_paragraphs, first_articles
 from clausemill.operators.windows import qa_windows
+from clausemill.queries import corpus_sql, extract
+from clausemill.queries.inputs import Inputs
 from tests.builders import article, frame, qa, tuples
+from tests.compare import run_sql
 
 
 def windows_of(spark, context, *qas, **options):
@@ -17,7 +22,10 @@ def test_windows_stop_at_the_first_that_reaches_the_end(spark):
 
 
 def test_answers_map_to_inclusive_token_positions(spark):
-    expected = {(10, 18): (4, 5), (16, 17): (5, 5), (8, 14): (0, 0), (19, 27): (0, 0), (18, 26): (4, 6), (10, 15): (4, 6)}
+    on_tokens = {(10, 18): (4, 5), (16, 17): (5, 5)}
+    outside = {(8, 14): (0, 0), (19, 27): (0, 0)}
+    in_gaps = {(18, 26): (4, 6), (10, 15): (4, 6)}
+    expected = on_tokens | outside | in_gaps
     questions = [qa("assignment", "x" * (end - start), start) for start, end in expected]
     found = windows_of(spark, " " * 10 + "Ohio law governs", *questions, qa("assignment"))
     assert [(row.start_position, row.end_position) for row in found] == [*expected.values(), (0, 0)]
@@ -26,10 +34,36 @@ def test_answers_map_to_inclusive_token_positions(spark):
 def test_questions_without_a_window_say_why(spark):
     crowded = windows_of(spark, "w", qa("assignment " * 8), window=Sliding(15, 3), keep_skipped=True)
     blank = windows_of(spark, " \n", qa(), keep_skipped=True)
-    assert [(row.window_no, row.skip_reason) for row in crowded + blank] == [(None, "question too long"), (None, "empty context")]
+    reasons = [(row.window_no, row.skip_reason) for row in crowded + blank]
+    assert reasons == [(None, "question too long"), (None, "empty context")]
 
 
 def test_the_sample_is_taken_before_the_length_filter(spark):
     contexts = ["x" * 8_001, "x" * 8_000, "short"]
     articles = frame(spark, [article(at, "t", context, qa()) for at, context in enumerate(contexts)], "articles")
     assert tuples(evaluation_paragraphs(first_articles(articles, 2)), "article_id") == [(1,)]
+
+
+def brute_force_answer(question: str, context: str, vectors) -> str:
+    """Try every start and end in every window."""
+    asked, words = (vectors.embeddings[vectors.rows(ids)] for ids in vectors.tokenizer.ids([question, context]))
+    weights, room = words @ asked.sum(axis=0, dtype=float), 508 - len(asked)
+    best_score, answer = 0, "NOT FOUND"
+    for first in range(0, max(len(words) - 128, 1), room - 128) if room > 128 and len(words) else ():
+        sums = np.convolve(weights[first : first + room], np.ones(6))
+        starts, ends = sums[5:], sums[:-5]
+        scores = np.triu(starts[:, None] + ends)
+        if min(starts.max(), ends.max()) > 15 and scores.max() > max(best_score, 30):
+            start, end = np.unravel_index(scores.argmax(), scores.shape)
+            best_score, answer = scores.max(), " ".join(context.split()[first + start : first + end + 1])
+    return answer
+
+
+def test_spans_are_found_anywhere_in_a_long_context(spark, folder):
+    vectors = Inputs(spark, folder).encoder()
+    expected = {
+        tuple(example.values())[:3]: brute_force_answer(example["question"], example["context"], vectors)
+        for example in run_sql(folder, corpus_sql.QA_EXAMPLES)
+    }
+    assert len(set(expected.values())) > 20
+    assert {row[:3]: row.predicted for row in extract.extract_spans_anywhere(spark, folder).collect()} == expected
