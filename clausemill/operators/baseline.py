@@ -17,8 +17,17 @@ from clausemill.operators.contracts import Contracts
 from clausemill.operators.labels import Labels, decode_label
 from clausemill.operators.softmax import SoftmaxProblem, log_softmax, training_blocks
 from clausemill.operators.splits import FOLDS, SEED, stratified_folds
-from clausemill.operators.terms import MAX_VOCABULARY_SIZE, VOCABULARY_SIZE, Vocabulary, term_vectors
-from clausemill.runtime import collect_bounded, side_by_side
+from clausemill.operators.terms import (
+    MAX_VOCABULARY_SIZE,
+    TEXTS_PER_CALL,
+    VOCABULARY_SIZE,
+    Vocabulary,
+    sum_subtotals,
+    term_subtotals,
+    term_vectors,
+    vectors_of_parts,
+)
+from clausemill.runtime import collect_bounded, materialize, side_by_side
 from clausemill.sources.store import StoredTable
 
 INTERCEPT = "<intercept>"
@@ -27,6 +36,8 @@ _MIN_CONTRACTS_PER_TASK, _MAX_CONTRACTS_PER_TASK = 800, 200_000
 
 @dataclass(frozen=True)
 class BaselineModel:
+    """``coefficients`` has a row per vocabulary term and a column per label; labels are in code point order."""
+
     vocabulary: Vocabulary
     labels: list[str]
     coefficients: np.ndarray
@@ -34,15 +45,14 @@ class BaselineModel:
 
     def score(self, contracts: Contracts) -> DataFrame:
         """The contracts' key columns with ``probabilities``, one per label."""
-        coefficients, intercepts = self.coefficients, self.intercepts
+        keys = contracts.keys
+        of_text = batch_udf(self._text_probabilities, "array<double>", TEXTS_PER_CALL)("text")
 
-        def class_probabilities(vectors: pa.StructArray) -> pa.Array:
-            rows = zip(to_rows(vectors.field("indices")), to_rows(vectors.field("weights")))
-            scores = np.array([weights @ coefficients[indices] for indices, weights in rows]) + intercepts
-            return from_rows(np.exp(log_softmax(scores)), np.float64)
+        def from_parts(parts: DataFrame) -> DataFrame:
+            of_vector = batch_udf(self._vector_probabilities, "array<double>", TEXTS_PER_CALL)("vector")
+            return vectors_of_parts(parts, keys, self.vocabulary).select(*keys, of_vector.alias("probabilities"))
 
-        probabilities = batch_udf(class_probabilities, "array<double>", batch_size=4_096)("vector")
-        return term_vectors(contracts, self.vocabulary).select(*contracts.keys, probabilities.alias("probabilities"))
+        return contracts.derive(lambda whole: whole.select(*keys, of_text.alias("probabilities")), from_parts)
 
     def predict(self, contracts: Contracts) -> DataFrame:
         """The contracts' key columns with the ``predicted`` type and its ``probability``."""
@@ -81,36 +91,55 @@ class BaselineModel:
         numbers = to_matrix(pa.concat_tables([terms, intercept])["coefficients"])
         return cls(Vocabulary.from_table(terms), table.notes()["labels"], numbers[:-1], numbers[-1])
 
+    def _text_probabilities(self, texts: pa.Array) -> pa.Array:
+        return self._vector_probabilities(self.vocabulary.weigh(texts))
+
+    def _vector_probabilities(self, vectors: pa.StructArray) -> pa.Array:
+        rows = zip(to_rows(vectors.field("indices")), to_rows(vectors.field("weights")))
+        scores = np.array([weights @ self.coefficients[indices] for indices, weights in rows]) + self.intercepts
+        return from_rows(np.exp(log_softmax(scores)), np.float64)
+
 
 def fit_candidates(
-    contracts: Contracts, c_values: Sequence[float], vocabulary_size: int = VOCABULARY_SIZE
+    contracts: Contracts,
+    c_values: Sequence[float],
+    vocabulary_size: int = VOCABULARY_SIZE,
+    subtotals: DataFrame | None = None,
 ) -> list[BaselineModel]:
     """One model per inverse regularisation strength, all from the same features.
 
-    The contracts are read several times, so pass them materialized.
+    The contracts are read several times, so pass them materialized. Pass their term ``subtotals``
+    too, if they are counted already.
     """
-    spark = contracts.spark
-    labels, vocabulary = side_by_side(
-        spark, lambda: Labels.fit(contracts.names()).for_training(), lambda: Vocabulary.fit(contracts, vocabulary_size)
-    )
+    labels = Labels.fit(contracts.names()).for_training()
+    n_contracts = sum(labels.sizes)
+    if subtotals is None:
+        subtotals = term_subtotals(contracts)
+    vocabulary = Vocabulary.from_subtotals(subtotals, n_contracts, vocabulary_size)
     examples = labels.encode(term_vectors(contracts, vocabulary))
-    tasks = _gradient_tasks(sum(labels.sizes), spark.sparkContext.defaultParallelism)
+    tasks = _gradient_tasks(n_contracts, contracts.spark.sparkContext.defaultParallelism)
     with training_blocks(examples.repartition(tasks, "filename").sortWithinPartitions("filename")) as blocks:
         problem = SoftmaxProblem(blocks, len(vocabulary.terms), len(labels.names))
-        solutions = side_by_side(spark, *(partial(problem.solve, c) for c in c_values))
+        solutions = side_by_side(contracts.spark, *(partial(problem.solve, c) for c in c_values))
     return [BaselineModel(vocabulary, labels.names, *solution) for solution in solutions]
 
 
-def fit_baseline(contracts: Contracts, c: float = 1.0, vocabulary_size: int = VOCABULARY_SIZE) -> BaselineModel:
-    return fit_candidates(contracts, [c], vocabulary_size)[0]
+def fit_baseline(contracts: Contracts, c: float = 1.0, subtotals: DataFrame | None = None) -> BaselineModel:
+    return fit_candidates(contracts, [c], subtotals=subtotals)[0]
 
 
 def cross_val_predict(contracts: Contracts, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Predict each ``fold`` with a model whose vocabulary, idf and class weights come from the others."""
-    folded = contracts.with_key("fold", stratified_folds(contracts.names(), ["filename"], "contract_type", folds, seed))
+    """Predict each ``fold`` with a model whose vocabulary, idf and class weights come from the others.
+
+    Terms are counted once, per fold, and each vocabulary is chosen from the sum of the other folds' counts.
+    """
+    fold_of_row = stratified_folds(contracts.names(), ["filename"], "contract_type", folds, seed)
+    folded = contracts.with_key("fold", fold_of_row)
+    counted = materialize(sum_subtotals(term_subtotals(folded, by="fold"), "group"))
 
     def predict_fold(fold: int) -> DataFrame:
-        return fit_baseline(folded.where(f"fold != {fold}")).predict(folded.where(f"fold = {fold}"))
+        model = fit_baseline(folded.where(f"fold != {fold}"), subtotals=counted.where(F.col("group") != fold))
+        return model.predict(folded.where(f"fold = {fold}"))
 
     steps = (partial(predict_fold, fold) for fold in range(folds))
     return reduce(DataFrame.unionByName, side_by_side(contracts.spark, *steps))

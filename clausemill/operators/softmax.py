@@ -59,7 +59,7 @@ class SoftmaxProblem:
             gradient = np.vstack([c * (slopes - self.centres * intercept_slopes) + coefficients, c * intercept_slopes])
             if self.n_classes == 2:
                 gradient[:, 0] = 0
-            return c * loss + np.vdot(coefficients, coefficients) / 2, gradient
+            return c * loss + _dot(coefficients, coefficients) / 2, gradient
 
         # The more weight the data has, the surer the fitted model is, and sure predictions add no curvature.
         class_weight = c * self.total_weight / self.n_classes
@@ -116,6 +116,11 @@ def _loss(model: tuple[np.ndarray, np.ndarray], blocks: Iterable[dict]) -> tuple
     return loss, slopes, intercept_slopes
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Avoids BLAS, whose threads would compete with those of the fits that run side by side."""
+    return float(np.einsum("fc,fc->c", left, right).sum(dtype=np.float64))
+
+
 def _minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
@@ -127,20 +132,20 @@ def _minimise(
     history, length = deque(maxlen=_HISTORY), 1.0
     for _ in range(max_iterations):
         step = -length * _newton_direction(gradient, history, diagonal)
-        promised = -np.vdot(gradient, step)
+        promised = -_dot(gradient, step)
         if promised / 2 <= TOLERANCE * value:
             return point
         if promised > value:
             # The objective cannot fall below zero, so this step is certainly too long.
-            length *= float(0.9 * value / promised)
+            length *= 0.9 * value / promised
             continue
         new_value, new_gradient = objective(point + step)
         if new_value > value - 1e-4 * promised:
             length /= 3
             continue
         change = new_gradient - gradient
-        if (curvature := np.vdot(step, change)) > 0:
-            history.append((step, change.astype(np.float32), float(curvature)))
+        if (curvature := _dot(step, change)) > 0:
+            history.append((step, change.astype(np.float32), curvature))
         point, value, gradient, length = point + step, new_value, new_gradient, 1.0
     log.warning("The classifier had not converged after %d iterations.", max_iterations)
     return point
@@ -150,12 +155,12 @@ def _newton_direction(gradient: np.ndarray, history: deque, diagonal: np.ndarray
     """The gradient times the inverse Hessian, as estimated from the recent steps."""
     direction, shares = gradient.astype(np.float32), []
     for step, change, curvature in reversed(history):
-        shares.append(np.vdot(step, direction) / curvature)
+        shares.append(_dot(step, direction) / curvature)
         direction -= shares[-1] * change
     direction /= diagonal
     if history:
         _, change, curvature = history[-1]
-        direction *= curvature / np.vdot(change, change / diagonal)
+        direction *= curvature / _dot(change, change / diagonal)
     for step, change, curvature in history:
-        direction += (shares.pop() - np.vdot(change, direction) / curvature) * step
+        direction += (shares.pop() - _dot(change, direction) / curvature) * step
     return direction

@@ -9,20 +9,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, bounds_of
-from clausemill.functions.common import let
 from clausemill.functions.ngrams import count_terms, split_tokens
-from clausemill.functions.vectors import norm
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.skew import position_block
 from clausemill.runtime import collect_bounded, materialize
 
 VOCABULARY_SIZE = 20_000
 MAX_VOCABULARY_SIZE = 1_000_000
-_TEXTS_PER_CALL = 2_048
+TEXTS_PER_CALL = 2_048
 
 
 @dataclass(frozen=True)
@@ -34,13 +33,26 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, contracts: Contracts, size: int = VOCABULARY_SIZE) -> "Vocabulary":
-        return cls.from_table(collect_bounded(_frequent_terms(contracts, size), MAX_VOCABULARY_SIZE, "terms"))
+        return cls.from_subtotals(term_subtotals(contracts), contracts.names().count(), size)
+
+    @classmethod
+    def from_subtotals(cls, subtotals: DataFrame, n_contracts: int, size: int = VOCABULARY_SIZE) -> "Vocabulary":
+        return cls.from_table(collect_bounded(_frequent_terms(subtotals, n_contracts, size), size, "terms"))
 
     @classmethod
     def from_table(cls, table: pa.Table) -> "Vocabulary":
         table = table.sort_by("term")
         return cls(table["term"].combine_chunks(), table["idf"].to_numpy())
 
+    def weigh(self, texts: pa.Array) -> pa.StructArray:
+        """Sparse vectors: ``(1 + ln tf) * idf`` of each text's vocabulary terms, scaled to unit length."""
+        _, rows, indices, counts = count_terms(split_tokens(texts), self.terms)
+        weights = (1 + np.log(counts)) * self.idf[indices]
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
+        fields = [pa.ListArray.from_arrays(bounds, values) for values in (indices.astype(np.int32), weights)]
+        return pa.StructArray.from_arrays(fields, ["indices", "weights"])
+
     def lookup(self, spark: SparkSession) -> DataFrame:
         """``(term, term_index, idf)`` as a broadcast join side."""
         indices = np.arange(len(self.terms), dtype=np.int32)
@@ -56,45 +68,73 @@ def term_counts(contracts: Contracts) -> DataFrame:
     )
 
 
+def term_subtotals(contracts: Contracts, by: str | None = None) -> DataFrame:
+    """``(group, term, total_count, doc_freq)`` per batch of contracts, still to be summed.
+
+    ``group`` is the value of the integer key column ``by``, or 0 without one.
+    """
+    group = (F.col(by) if by else F.lit(0)).cast("int").alias("group")
+
+    def total_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch["group"].unique():
+                found = count_terms(split_tokens(batch["text"].filter(pc.equal(batch["group"], value))))
+                subtotals = {
+                    "group": pa.repeat(value, len(found.terms)),
+                    "term": found.terms,
+                    "total_count": np.bincount(found.columns, found.counts).astype(np.int64),
+                    "doc_freq": np.bincount(found.columns),
+                }
+                yield pa.record_batch(subtotals)
+
+    def from_whole(whole: DataFrame) -> DataFrame:
+        schema = "group int, term string, total_count bigint, doc_freq bigint"
+        return whole.select(group, "text").mapInArrow(total_per_batch, schema)
+
+    def from_parts(parts: DataFrame) -> DataFrame:
+        counts = _count_across_parts(parts, contracts.keys)
+        return counts.select(group, "term", F.col("tf").alias("total_count"), F.lit(1).alias("doc_freq"))
+
+    return contracts.derive(from_whole, from_parts)
+
+
+def sum_subtotals(subtotals: DataFrame, *by: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total_count", "doc_freq"))
+    return subtotals.groupBy(*by, "term").agg(*sums)
+
+
 def vocabulary_table(contracts: Contracts, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent terms, ties by term, numbered in code point order."""
+    frequent = _frequent_terms(term_subtotals(contracts), contracts.names().count(), size)
     entry = F.struct("term", "total_count", "doc_freq", "idf")
-    ordered = _frequent_terms(contracts, size).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    ordered = frequent.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     numbered = ordered.select(F.posexplode("entries").alias("term_index", "entry"))
     return numbered.select("entry.term", "term_index", "entry.total_count", "entry.doc_freq", "entry.idf")
 
 
 def term_vector(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """``struct<indices, weights>``: ``(1 + ln tf) * idf`` of the text's vocabulary terms, at unit length."""
-
-    def weigh_terms(texts: pa.Array) -> pa.Array:
-        _, rows, indices, counts = count_terms(split_tokens(texts), vocabulary.terms)
-        weights = (1 + np.log(counts)) * vocabulary.idf[indices]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
-        fields = [pa.ListArray.from_arrays(bounds, values) for values in (indices.astype(np.int32), weights)]
-        return pa.StructArray.from_arrays(fields, ["indices", "weights"])
-
-    return batch_udf(weigh_terms, "struct<indices: array<int>, weights: array<double>>", _TEXTS_PER_CALL)(text)
+    """The text's TF-IDF vector as ``struct<indices, weights>``."""
+    return batch_udf(vocabulary.weigh, "struct<indices: array<int>, weights: array<double>>", TEXTS_PER_CALL)(text)
 
 
 def term_vectors(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
     """The contracts' key columns with their ``vector``, which is empty if no term is known."""
-    keys = contracts.keys
-
-    def from_whole(whole: DataFrame) -> DataFrame:
-        return whole.select(*keys, term_vector("text", vocabulary).alias("vector"))
+    return contracts.derive(
+        lambda whole: whole.select(*contracts.keys, term_vector("text", vocabulary).alias("vector")),
+        lambda parts: vectors_of_parts(parts, contracts.keys, vocabulary),
+    )
 
-    def from_parts(parts: DataFrame) -> DataFrame:
-        known = _count_across_parts(parts, keys).join(vocabulary.lookup(parts.sparkSession), "term")
-        entry = F.struct("term_index", F.expr("(1 + ln(tf)) * idf AS raw"))
-        listed = known.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        entries = F.coalesce("entries", F.array())
-        weights = let(norm(entries["raw"]), lambda length: F.transform(entries["raw"], lambda raw: raw / length))
-        vector = F.struct(entries["term_index"].alias("indices"), weights.alias("weights"))
-        return parts.select(*keys).distinct().join(listed, keys, "left").select(*keys, vector.alias("vector"))
 
-    return contracts.derive(from_whole, from_parts)
+def vectors_of_parts(parts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """However large a contract is, its vector gathers at most one entry per vocabulary term."""
+    known = _count_across_parts(parts, keys).join(vocabulary.lookup(parts.sparkSession), "term")
+    raw = F.expr("(1 + ln(tf)) * idf")
+    weighted = known.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys))))
+    entry = F.struct("term_index", "weight")
+    listed = weighted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    entries = F.coalesce("entries", F.array())
+    vector = F.struct(entries["term_index"].alias("indices"), entries["weight"].alias("weights"))
+    return parts.select(*keys).distinct().join(listed, list(keys), "left").select(*keys, vector.alias("vector"))
 
 
 def term_weights(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
@@ -104,23 +144,11 @@ def term_weights(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
     return listed.join(vocabulary.lookup(listed.sparkSession), "term_index").select(*contracts.keys, "term", "weight")
 
 
-def _frequent_terms(contracts: Contracts, size: int) -> DataFrame:
+def _frequent_terms(subtotals: DataFrame, n_contracts: int, size: int) -> DataFrame:
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"The vocabulary size must be between 1 and {MAX_VOCABULARY_SIZE:,}.")
-
-    def total_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = count_terms(split_tokens(batch["text"]))
-            totals = np.bincount(found.columns, found.counts).astype(np.int64)
-            yield pa.record_batch({"term": found.terms, "tf": totals, "texts": np.bincount(found.columns)})
-
-    subtotals = contracts.derive(
-        lambda whole: whole.select("text").mapInArrow(total_per_batch, "term string, tf bigint, texts bigint"),
-        lambda parts: _count_across_parts(parts, contracts.keys).selectExpr("term", "tf", "1L AS texts"),
-    )
-    totals = subtotals.groupBy("term").agg(F.sum("tf").alias("total_count"), F.sum("texts").alias("doc_freq"))
-    idf = 1 + F.log((1 + contracts.names().count()) / (1 + F.col("doc_freq")))
-    return totals.orderBy(F.desc("total_count"), "term").limit(size).withColumn("idf", idf)
+    idf = 1 + F.log((1 + n_contracts) / (1 + F.col("doc_freq")))
+    return sum_subtotals(subtotals).orderBy(F.desc("total_count"), "term").limit(size).withColumn("idf", idf)
 
 
 def _bag_of_terms(text: str) -> Column:
@@ -137,7 +165,7 @@ def _bag_of_terms(text: str) -> Column:
         return pa.StructArray.from_arrays([terms, *edges], ["terms", "first", "last"])
 
     return_type = "struct<terms: array<struct<term: string, tf: bigint>>, first: string, last: string>"
-    return batch_udf(bag_of_terms, return_type, _TEXTS_PER_CALL)(text)
+    return batch_udf(bag_of_terms, return_type, TEXTS_PER_CALL)(text)
 
 
 def _listed(bags: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ same step as that batch's rows, so a replay finds its work done. The stream's ch
 its table's folder, so the two stay together.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ _MOUNTED_FOLDER_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def start(
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode).trigger(**trigger)
-    with _temporarily(spark, settings):
+    with _STARTING, _temporarily(spark, settings):
         return writer.start(checkpointLocation=f"{table.folder.path}/_checkpoint")
 
 

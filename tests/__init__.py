@@ -1,0 +1,4 @@
+import os
+
+# The brute-force checks multiply many small matrices, which threads only slow down next to Spark.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

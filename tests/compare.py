@@ -1,9 +1,14 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -43,3 +48,16 @@ def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return False
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, parameter: str, run: Callable) -> Iterator[dict[Any, Future]]:
+    """Start ``run`` for every value that ``parameter`` takes in the selected tests that use this fixture.
+
+    Queries on small tables mostly wait for Spark to plan, so several at once take little longer than one.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    values = dict.fromkeys(test.callspec.params[parameter] for test in users)
+    with ThreadPoolExecutor(4) as pool:
+        yield {value: pool.submit(run, value) for value in values}
+        pool.shutdown(cancel_futures=True)

@@ -49,7 +49,8 @@ class ExactClassifier:
 
     def _minimiser(self) -> tuple[np.ndarray, np.ndarray]:
         """Plain momentum descent within the span of the training rows, until the gradient vanishes."""
-        basis, _ = np.linalg.qr(self.training.T)
+        squares, directions = np.linalg.eigh(self.training @ self.training.T)
+        basis = self.training.T @ (directions[:, squares > 1e-10] / np.sqrt(squares[squares > 1e-10]))
         inputs = np.column_stack([self.training @ basis, np.ones(len(self.training))])
         rate = 1 / (1 + self.c * len(inputs))
         point = velocity = np.zeros((inputs.shape[1], len(self.labels)))

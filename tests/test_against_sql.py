@@ -16,7 +16,7 @@ from clausemill.queries import (
     streams,
     streams_sql,
 )
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, run_ahead, run_sql
 
 STATED = {
     corpus.validate_corpus_files: corpus_sql.FILE_STATUSES,
@@ -100,8 +100,14 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    with run_ahead(request, "query", lambda query: query(spark, folder).toArrow()) as started:
+        yield started
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folder, query):
+def test_query_matches_its_sql(folder, results, query):
     expected = run_sql(folder, STATED[query])
     assert expected
-    assert_same_rows(rows_of(query(spark, folder)), expected)
+    assert_same_rows(results[query].result().to_pylist(), expected)
