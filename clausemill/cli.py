@@ -1,7 +1,6 @@
 """Run a job: ``python -m clausemill COMMAND --help`` lists its options.
 
-CORPUS is a folder of tables, as ``import-articles`` makes it. A model option takes
-``package.module:factory``, a function without arguments that returns the model.
+A model option takes ``package.module:factory``, a function without arguments that returns the model.
 """
 
 import argparse
@@ -42,6 +41,23 @@ from clausemill.streaming.search import update_index
 COMMANDS: list[Callable[..., DataFrame | None]] = []
 CONCURRENCY = DEFAULT_LIMITS.concurrency
 
+OPTION_HELP = {
+    "deliveries": "folder of JSON files, with a subfolder per corpus such as train and test",
+    "corpus": "folder of tables, as import-articles makes it",
+    "tables": "folder of tables",
+    "output": "folder for the results",
+    "model": "folder of the saved model",
+    "dataset": "output folder of the matching prepare command",
+    "collections": "folder that holds collections",
+    "questions": "Parquet file or folder",
+    "strict": "fail on an invalid file instead of only quarantining it",
+    "concurrency": "most calls to the generator at once",
+    "max_articles": "use only this many training articles, from the start of the corpus",
+    "split_by_contract": "keep all questions of a contract on the same side",
+    "interval": "time between batches, such as '1 minute'; without it, catch up and stop",
+    **dict.fromkeys(["tokenizer", "encoder", "classifier", "span_model", "generator"], "package.module:factory"),
+}
+
 
 def command(function: Callable) -> Callable:
     """Offer a function as a command. Its parameters become options, parsed by their annotations."""
@@ -321,16 +337,22 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(run=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            if parameter.annotation is bool:
-                options.add_argument(flag, action="store_true")
-            elif parameter.default is parameter.empty:
-                options.add_argument(flag, type=parameter.annotation, required=True)
-            else:
-                options.add_argument(flag, type=parameter.annotation, default=parameter.default, help="(%(default)s)")
+            _add_option(options, parameter)
     return parser
 
 
+def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    text = OPTION_HELP.get(parameter.name, "")
+    if parameter.annotation is bool:
+        options.add_argument(flag, action="store_true", help=text)
+    elif parameter.default is parameter.empty:
+        options.add_argument(flag, type=parameter.annotation, required=True, help=text)
+    else:
+        text += "" if parameter.default is None else " (default: %(default)s)"
+        options.add_argument(flag, type=parameter.annotation, default=parameter.default, help=text)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -20,14 +20,18 @@ ANSWER_INSTRUCTIONS = (
     "question, state that plainly."
 )
 
+# The layouts of the two user messages, and of one retrieved excerpt.
+EXTRACTION_LAYOUT = "Clause type: {}\n\nContract:\n{}"
+QUESTION_LAYOUT = "Question: {}\n\nContract excerpts:\n{}"
+EXCERPT_LAYOUT = "\n[Source: {}]\n{}\n"
+
 
 def extraction_request(clause: Column, contract: Column) -> Column:
-    message = F.concat(F.lit("Clause type: "), clause, F.lit("\n\nContract:\n"), contract)
-    return _request(EXTRACTION_INSTRUCTIONS, message)
+    return _request(EXTRACTION_INSTRUCTIONS, _fill(EXTRACTION_LAYOUT, clause, contract))
 
 
 def question_message(question: Column, context: Column) -> Column:
-    return F.concat(F.lit("Question: "), question, F.lit("\n\nContract excerpts:\n"), context)
+    return _fill(QUESTION_LAYOUT, question, context)
 
 
 def answer_request(message: Column) -> Column:
@@ -36,7 +40,22 @@ def answer_request(message: Column) -> Column:
 
 def cited_excerpt(filename: Column, text: Column) -> Column:
     """One block of a question's context. A missing name or text counts as empty."""
-    return F.concat_ws("", F.lit("\n[Source: "), filename, F.lit("]\n"), preview(text, EXCERPT_LENGTH), F.lit("\n"))
+    return _fill(EXCERPT_LAYOUT, filename, preview(text, EXCERPT_LENGTH))
+
+
+def flat_request(request: Column) -> list[Column]:
+    """A request as the columns ``system_message, user_message, temperature, max_tokens``."""
+    return [
+        request["messages"][0]["content"].alias("system_message"),
+        request["messages"][1]["content"].alias("user_message"),
+        request["temperature"].alias("temperature"),
+        request["max_tokens"].alias("max_tokens"),
+    ]
+
+
+def _fill(layout: str, first: Column, second: Column) -> Column:
+    before, between, after = map(F.lit, layout.split("{}"))
+    return F.concat_ws("", before, first, between, second, after)
 
 
 def _request(instructions: str, message: Column) -> Column:
@@ -49,13 +68,3 @@ def _request(instructions: str, message: Column) -> Column:
 
 def _message(role: str, content: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), content.alias("content"))
-
-
-def flat_request(request: Column) -> list[Column]:
-    """A request as the columns ``system_message, user_message, temperature, max_tokens``."""
-    return [
-        request["messages"][0]["content"].alias("system_message"),
-        request["messages"][1]["content"].alias("user_message"),
-        request["temperature"].alias("temperature"),
-        request["max_tokens"].alias("max_tokens"),
-    ]

@@ -138,7 +138,8 @@ def gather(
     parts = contract_parts(articles.join(oversized, on, "left_semi"))
     parts = parts.select(*CONTRACT_KEY, *by, F.col("article_id").alias("position"), "text")
     whole = _whole(articles.join(oversized, on, "left_anti"), by, tasks)
-    return Contracts(whole, parts.repartition(tasks, "position") if tasks else parts)
+    # Operators read the parts several times, which should not cost a scan of the whole corpus each time.
+    return Contracts(whole, materialize(parts.repartition(tasks, "position") if tasks else parts))
 
 
 def _whole(articles: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
@@ -175,7 +176,7 @@ def labelled_articles(
 ) -> DataFrame:
     """The articles whose title names a type that has enough contracts in their corpus, with that type.
 
-    The filter needs titles only, so it runs before any text is shuffled.
+    The types are counted first, so the others are dropped before any text is shuffled.
     """
     typed = _typed(articles, contract_types)
     return _keep_supported(typed, _contract_sizes(typed), min_class_size)[0]

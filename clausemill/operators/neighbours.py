@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,7 @@ from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_s
 MAX_BROADCAST_QUERIES = 20_000
 TILE_ROWS = 8_192
 _QUERIES_PER_PRODUCT = 256
+_SPARSE_ITEMS_PER_PRODUCT = 512
 
 
 def squared_distances(queries: pa.ChunkedArray, items: pa.ChunkedArray) -> np.ndarray:
@@ -53,7 +54,8 @@ def negative_products(queries: pa.ChunkedArray, items: pa.ChunkedArray) -> np.nd
         matrix[rows, columns] = flat_values(pc.struct_field(vectors, "weights"))[0][shared]
         return matrix
 
-    products = over_terms(queries) @ over_terms(items).T
+    asked, starts = over_terms(queries), range(0, len(items), _SPARSE_ITEMS_PER_PRODUCT)
+    products = np.hstack([asked @ over_terms(items.slice(start, _SPARSE_ITEMS_PER_PRODUCT)).T for start in starts])
     return np.where(products > 0, -products, np.inf)
 
 
@@ -61,12 +63,14 @@ def negative_products(queries: pa.ChunkedArray, items: pa.ChunkedArray) -> np.nd
 class TopK:
     """Find each query's ``k`` items of least cost; with ``one_per_source``, each from another source.
 
-    Costs are compared after rounding to 9 decimals, and ties go to the lowest ``item_id``.
+    Costs are compared after rounding to 9 decimals, and ties go to the lowest ``item_id``. With
+    ``round_costs`` they are also returned that way, so that they never fall from one rank to the next.
     """
 
     k: int
     cost: Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray] = squared_distances
     one_per_source: bool = False
+    round_costs: bool = False
     max_broadcast: int = MAX_BROADCAST_QUERIES
     tile_rows: int = TILE_ROWS
 
@@ -123,7 +127,7 @@ class TopK:
         )
         slices = broadcast_if_small(slices.where("query_slices > 0 AND item_slices > 0"))
 
-        def tiled(rows: DataFrame, own: str, other: str):
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             placed = (
                 rows.join(slices, "scope")
                 .withColumn(f"{own}_slice", F.expr(f"pmod(xxhash64({own}_id), {own}_slices)"))
@@ -176,7 +180,7 @@ class TopK:
         if self.one_per_source:
             candidates = top_per_group(candidates, ["query_id", "source"], ["order", "item_id"], 1)
         best = top_per_group(candidates, ["query_id"], ["order", "item_id"], self.k)
-        return best.select("query_id", "rank", "item_id", "cost")
+        return best.select("query_id", "rank", "item_id", F.col("order" if self.round_costs else "cost").alias("cost"))
 
 
 def _candidate_schema(queries: DataFrame, items: DataFrame) -> StructType:

@@ -46,7 +46,8 @@ def similar_passages(
     while cell_rows > max_cell_rows:
         cell_rows = max(math.isqrt(cell_rows), cell_rows // max(max_cell_rows, 2))
         queries, items = _subdivide(queries, items, cell_rows, probes)
-    return TopK(k).join_in_scopes(queries, items).toDF("chunk_id", "rank", "neighbour_id", "distance")
+    hits = TopK(k, round_costs=True).join_in_scopes(queries, items)
+    return hits.toDF("chunk_id", "rank", "neighbour_id", "distance")
 
 
 def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:

@@ -69,11 +69,11 @@ def search_chunks(
 def search_documents(
     questions: DataFrame, documents: DataFrame, encoder: Encoder, k: int = HITS, window: Sliding = CHUNK
 ) -> DataFrame:
-    """Search a table ``(doc_id, text)`` in one pass, without building a collection first."""
+    """Search a table ``(doc_id, text)`` in one pass, without a collection. Distances have 9 decimals."""
     chunks = chunk_texts(documents.select("doc_id", "text"), window)
     encoded = chunks.select(chunk_id("doc_id").alias("item_id"), text_vector("text", encoder, 1_024).alias("vector"))
     items = encoded.where(is_searchable("vector", encoder.dimensions))
-    hits = TopK(k).join(question_vectors(questions, encoder), items)
+    hits = TopK(k, round_costs=True).join(question_vectors(questions, encoder), items)
     doc_id = F.regexp_replace("item_id", r"_chunk_\d+\z", "").cast(documents.schema["doc_id"].dataType)
     return _as_chunks(hits.withColumn("doc_id", doc_id), "doc_id")
 

@@ -78,14 +78,9 @@ def term_subtotals(contracts: Contracts, by: str | None = None) -> DataFrame:
     def total_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch["group"].unique():
-                found = count_terms(split_tokens(batch["text"].filter(pc.equal(batch["group"], value))))
-                subtotals = {
-                    "group": pa.repeat(value, len(found.terms)),
-                    "term": found.terms,
-                    "total_count": np.bincount(found.columns, found.counts).astype(np.int64),
-                    "doc_freq": np.bincount(found.columns),
-                }
-                yield pa.record_batch(subtotals)
+                texts = batch["text"].filter(pc.equal(batch["group"], value))
+                for start in range(0, len(texts), TEXTS_PER_CALL):
+                    yield _subtotals(value, texts.slice(start, TEXTS_PER_CALL))
 
     def from_whole(whole: DataFrame) -> DataFrame:
         schema = "group int, term string, total_count bigint, doc_freq bigint"
@@ -144,6 +139,17 @@ def term_weights(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
     return listed.join(vocabulary.lookup(listed.sparkSession), "term_index").select(*contracts.keys, "term", "weight")
 
 
+def _subtotals(group: pa.Scalar, texts: pa.Array) -> pa.RecordBatch:
+    found = count_terms(split_tokens(texts))
+    columns = {
+        "group": pa.repeat(group, len(found.terms)),
+        "term": found.terms,
+        "total_count": np.bincount(found.columns, found.counts).astype(np.int64),
+        "doc_freq": np.bincount(found.columns),
+    }
+    return pa.record_batch(columns)
+
+
 def _frequent_terms(subtotals: DataFrame, n_contracts: int, size: int) -> DataFrame:
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"The vocabulary size must be between 1 and {MAX_VOCABULARY_SIZE:,}.")

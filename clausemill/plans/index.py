@@ -22,7 +22,9 @@ from clausemill.sources.collection import DEFAULT_COLLECTION, encoder_note, open
 from clausemill.sources.store import StoredTable
 
 CHUNK_COLUMNS = ["chunk_id", "text", "filename", "contract_type"]
-TRIAL_QUESTION, TRIAL_HITS = "What is the governing law?", 3
+# The search with which a freshly built collection is tried out.
+TRIAL_QUESTION = "What is the governing law?"
+TRIAL_HITS = 3
 TOPIC_CELLS = 16
 
 log = logging.getLogger(__name__)
@@ -135,5 +137,6 @@ def search_approximately(
     probes = max(probes or max(math.ceil(2 * math.sqrt(len(cells))), 16), k)
     queries = materialize(question_vectors(questions, encoder).withColumn("scopes", cells.near("vector", probes)))
     probed = collect_bounded(queries.select(F.explode("scopes").alias("scope")).distinct(), MAX_CELLS, "cells")
-    listed = ", ".join(map(str, [-1, *probed["scope"].to_pylist()]))
-    return TopK(k).join(queries, items.where(f"scope IN ({listed})")).toDF("query_id", "rank", "chunk_id", "distance")
+    listed = ", ".join(map(str, probed["scope"].to_pylist())) or "NULL"
+    hits = TopK(k, round_costs=True).join(queries, items.where(f"scope IN ({listed})"))
+    return hits.toDF("query_id", "rank", "chunk_id", "distance")

@@ -10,7 +10,6 @@ from clausemill.models.hashing import HashingEncoder
 from clausemill.operators import precedents, search
 from clausemill.operators.chunks import chunk_contracts
 from clausemill.operators.inference import embedding
-from clausemill.operators.metrics import COMPARED_DECIMALS
 from clausemill.operators.questions import PARAGRAPH_KEY, flatten_paragraphs
 from clausemill.operators.terms import Vocabulary
 from clausemill.operators.tokens import token_summary
@@ -157,7 +156,7 @@ def search_documents_hashed(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     questions = inputs.read("benchmark").selectExpr("item_id AS query_id", "text AS question")
     hits = search.search_documents(questions, inputs.spread("documents"), HashingEncoder())
-    return hits.withColumnRenamed("query_id", "item_id").withColumn("distance", F.round("distance", COMPARED_DECIMALS))
+    return hits.withColumnRenamed("query_id", "item_id")
 
 
 def _search(inputs: Inputs, **rules: bool) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clausemill.models.generators import ClauseLineGenerator
+from clausemill.models.hashing import HashingEncoder
 from clausemill.sources.schemas import TABLES
 
 LAW_QUESTION = "Find the Governing Law clause"
@@ -34,6 +35,17 @@ def qa(question: str = LAW_QUESTION, text: str | None = None, start: int = 0) ->
     return {"question": question, "answers": [] if text is None else [{"text": text, "answer_start": start}]}
 
 
+class FailingEncoder(HashingEncoder):
+    def __init__(self, failing: str):
+        super().__init__()
+        self.failing = failing
+
+    def encode(self, texts):
+        if any(self.failing in text for text in texts):
+            raise MemoryError("made up for the test")
+        return super().encode(texts)
+
+
 class RecordingGenerator(ClauseLineGenerator):
     """Leaves a file per call in ``folder``, and fails on messages that contain ``failing``."""
 

@@ -16,7 +16,7 @@ from clausemill.plans.generation import CallLimits, GenerationError
 from clausemill.queries.inputs import Inputs
 from clausemill.sources.collection import open_collection
 from clausemill.sources.store import StoredTable
-from tests.builders import RecordingGenerator, article, frame, qa, tuples
+from tests.builders import FailingEncoder, RecordingGenerator, article, frame, qa, tuples
 
 NO_PAUSE = CallLimits(attempts=2, pause_seconds=0)
 
@@ -172,6 +172,14 @@ def test_building_again_adds_only_what_is_missing(spark, output):
         assert tuples(chunks.where("filename = 'a'")) == first and chunks.count() == 2
 
 
+def test_a_build_that_dies_midway_completes_on_restart(spark, output):
+    contracts = labelled(spark, **{f"file{at}": f"word{at} " * 30 for at in range(9)})
+    with pytest.raises(Exception, match="made up for the test"):
+        index.build_index(contracts, FailingEncoder("word8"), output)
+    chunks = index.build_index(contracts, HashingEncoder(), output)
+    assert tuples(chunks, "chunk_id") == [(f"file{at}_chunk_0",) for at in range(9)]
+
+
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, tmp_path, output):
     encoder, current = HashingEncoder(8), labelled(spark, a="new " * 30, b="", c="added " * 30, d="same " * 30)
     index.build_index(labelled(spark, a="old " * 600, b="gone " * 30, d="same " * 30), encoder, output)
