@@ -54,6 +54,7 @@ OPTION_HELP = {
     "concurrency": "most calls to the generator at once",
     "max_articles": "use only this many training articles, from the start of the corpus",
     "split_by_contract": "keep all questions of a contract on the same side",
+    "waves": "store the chunks in this many steps, so that a restart keeps the finished ones",
     "interval": "time between batches, such as '1 minute'; without it, catch up and stop",
     **dict.fromkeys(["tokenizer", "encoder", "classifier", "span_model", "generator"], "package.module:factory"),
 }
@@ -238,12 +239,15 @@ def build_index(
     chunk_size: int = CHUNK.size,
     overlap: int = CHUNK.overlap,
     encoder: supplied = None,
+    waves: int = 1,
     refresh: bool = False,
 ):
     """Add the labelled training contracts to a collection; with --refresh, also replace and delete stale chunks."""
-    window, job = Sliding(chunk_size, overlap), index.refresh_index if refresh else index.build_index
-    rows = job(Inputs(spark, corpus).training(), encoder or _encoder(spark, corpus), collections, name, window)
-    return rows.groupBy("action" if refresh else "contract_type").count()
+    window = Sliding(chunk_size, overlap)
+    contracts, encoder = Inputs(spark, corpus).training(), encoder or _encoder(spark, corpus)
+    if refresh:
+        return index.refresh_index(contracts, encoder, collections, name, window).groupBy("action").count()
+    return index.build_index(contracts, encoder, collections, name, window, waves).groupBy("contract_type").count()
 
 
 @command

@@ -57,22 +57,19 @@ def shard(examples: DataFrame, key: Sequence[str], n_rows: int, schedule: Schedu
 def train_epoch(
     shards: Blocks, n_rows: int, network: Trainable, weights: Weights, schedule: Schedule, epoch_no: int
 ) -> Weights:
+    """The weights after one more epoch: the average, by rows, of what each shard makes of them."""
     rows_per_shard = n_rows / schedule.shards(n_rows)
 
     def descend(start: Weights, blocks: Iterable[Batch]) -> list:
         own = {name: values.copy() for name, values in start.items()}
-        means = {name: np.zeros_like(values) for name, values in own.items()}
-        squares = {name: np.zeros_like(values) for name, values in own.items()}
-        seen, random = 0, np.random.default_rng([schedule.seed, epoch_no])
-        for step, batch in enumerate(_batches(blocks, schedule.batch_size, random), start=1):
-            seen += len(batch["target"])
-            rate = schedule.rate(epoch_no - 1 + (seen - len(batch["target"]) / 2) / rows_per_shard)
-            unbiased = rate * math.sqrt(1 - _SQUARES_MOMENTUM**step) / (1 - _MOMENTUM**step)
+        optimizers = {name: _AdamW(values, schedule.weight_decay) for name, values in own.items()}
+        seen = 0
+        for batch in _batches(blocks, schedule.batch_size, np.random.default_rng([schedule.seed, epoch_no])):
+            size = len(batch["target"])
+            rate = schedule.rate(epoch_no - 1 + (seen + size / 2) / rows_per_shard)
             for name, gradient in network.gradients(own, batch).items():
-                means[name] += (1 - _MOMENTUM) * (gradient - means[name])
-                squares[name] += (1 - _SQUARES_MOMENTUM) * (gradient**2 - squares[name])
-                own[name] *= 1 - rate * schedule.weight_decay
-                own[name] -= unbiased * means[name] / (np.sqrt(squares[name]) + 1e-8)
+                optimizers[name].step(gradient, rate)
+            seen += size
         return [seen, *(values * seen for values in own.values())]
 
     seen, *sums = shards.total(descend, weights)
@@ -101,16 +98,51 @@ def validate(shards: Blocks, network: Trainable, weights: Weights, batch_size: i
     }
 
 
+class _AdamW:
+    """Updates one array of weights in place (Loshchilov and Hutter, 2019)."""
+
+    def __init__(self, values: np.ndarray, weight_decay: float):
+        self.values, self.weight_decay = values, weight_decay
+        self.mean, self.square, self.scratch = np.zeros((3, *values.shape), values.dtype)
+        self.steps = 0
+
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        self.mean *= _MOMENTUM
+        self.mean += gradient
+        self.square *= _SQUARES_MOMENTUM
+        self.square += np.square(gradient, out=self.scratch)
+        np.sqrt(self.square, out=self.scratch)
+        self.scratch += 1e-7
+        np.divide(self.mean, self.scratch, out=self.scratch)
+        self.scratch *= rate * math.sqrt(self._total_weight(_SQUARES_MOMENTUM)) / self._total_weight(_MOMENTUM)
+        self.values *= 1 - rate * self.weight_decay
+        self.values -= self.scratch
+
+    def _total_weight(self, momentum: float) -> float:
+        """What turns a decaying sum over the steps so far into an average."""
+        return (1 - momentum**self.steps) / (1 - momentum)
+
+
 def _pack(batch: pa.RecordBatch) -> Batch:
+    """Token ids and masks are cached in the narrowest type that holds them, a quarter of their size."""
+
     def as_array(column: pa.Array) -> np.ndarray:
-        return flat_values(column)[0].reshape(len(column), -1) if pa.types.is_nested(column.type) else column.to_numpy()
+        if not pa.types.is_nested(column.type):
+            return column.to_numpy()
+        matrix = flat_values(column)[0].reshape(len(column), -1)
+        is_counting = matrix.dtype.kind == "i" and matrix.min() >= 0
+        return matrix.astype(np.min_scalar_type(matrix.max())) if is_counting else matrix
 
     return {name: as_array(batch[name]) for name in batch.column_names}
 
 
 def _batches(blocks: Iterable[Batch], size: int, random: np.random.Generator | None = None) -> Iterator[Batch]:
+    def widened(values: np.ndarray) -> np.ndarray:
+        return values.astype(np.int64) if values.dtype.kind == "u" else values
+
     for block in blocks:
         n_rows = len(block["target"])
         order = random.permutation(n_rows) if random else np.arange(n_rows)
         for start in range(0, n_rows, size):
-            yield {name: values[order[start : start + size]] for name, values in block.items()}
+            yield {name: widened(values[order[start : start + size]]) for name, values in block.items()}

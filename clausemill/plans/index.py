@@ -40,20 +40,35 @@ def import_collection(chunks: DataFrame, folder: str, name: str = DEFAULT_COLLEC
     StoredTable(chunks.sparkSession, f"{folder}/{name}").replace(chunks.select(*CHUNK_COLUMNS, "embedding"))
 
 
-def add_contracts(contracts: Contracts, encoder: Encoder, collection: StoredTable, window: Sliding = CHUNK) -> None:
-    """Embed and store the chunks whose ids the collection lacks. Stored rows stay as they are."""
-    chunks = chunk_contracts(contracts, window)
-    if collection.exists():
-        chunks = chunks.join(collection.read().select("chunk_id"), "chunk_id", "left_anti")
-    collection.append(embedded(chunks, encoder), encoder_note(encoder))
+def add_contracts(
+    contracts: Contracts, encoder: Encoder, collection: StoredTable, window: Sliding = CHUNK, waves: int = 1
+) -> None:
+    """Embed and store the chunks whose ids the collection lacks. Stored rows stay as they are.
+
+    The contracts are dealt into ``waves`` that are stored one after another. With a slow encoder, use
+    several: each costs a scan, but a restart does not embed the finished ones again.
+    """
+    if waves < 1:
+        raise ValueError("There must be at least one wave.")
+    stored_ids = collection.read().select("chunk_id") if collection.exists() else None
+    for wave in range(waves):
+        dealt = contracts if waves == 1 else contracts.where(F.pmod(F.xxhash64("filename"), F.lit(waves)) == wave)
+        chunks = chunk_contracts(dealt, window)
+        missing = chunks if stored_ids is None else chunks.join(stored_ids, "chunk_id", "left_anti")
+        collection.append(embedded(missing, encoder), encoder_note(encoder))
 
 
 def build_index(
-    contracts: Contracts, encoder: Encoder, folder: str, name: str = DEFAULT_COLLECTION, window: Sliding = CHUNK
+    contracts: Contracts,
+    encoder: Encoder,
+    folder: str,
+    name: str = DEFAULT_COLLECTION,
+    window: Sliding = CHUNK,
+    waves: int = 1,
 ) -> DataFrame:
     """Create or complete a collection from one corpus of labelled contracts, and try a search on it."""
     collection = open_collection(contracts.spark, folder, name, encoder, create=True)
-    add_contracts(contracts, encoder, collection, window)
+    add_contracts(contracts, encoder, collection, window, waves)
     stored = collection.read()
     hits = search_text(TRIAL_QUESTION, stored, encoder, TRIAL_HITS).collect()
     if not hits:

@@ -192,3 +192,11 @@ FROM (SELECT DISTINCT unnest((SELECT list(DISTINCT model) FROM llm_replies)) AS
       FROM ({EVALUATION_PAIRS}))
 LEFT JOIN llm_replies USING (model, article_id, para_pos, clause)
 GROUP BY model, article_id, para_pos, clause HAVING count(*) FILTER (status = 'ok') = 0"""
+
+# The monthly report estimates latencies and articles. These are the exact figures behind the estimates.
+EXACT_MONTHLY_USAGE = """
+SELECT model, strftime(requested_at, '%Y-%m') AS month, count(*) AS calls,
+       count(*) FILTER (status != 'ok') AS failed, count(DISTINCT article_id) AS articles,
+       coalesce(sum(prompt_tokens), 0) + coalesce(sum(reply_tokens), 0) AS tokens,
+       list(latency_ms ORDER BY latency_ms) FILTER (status = 'ok' AND latency_ms IS NOT NULL) AS latencies
+FROM (SELECT DISTINCT * FROM llm_replies) GROUP BY ALL ORDER BY model, month"""

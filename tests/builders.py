@@ -36,12 +36,14 @@ def qa(question: str = LAW_QUESTION, text: str | None = None, start: int = 0) ->
 
 
 class FailingEncoder(HashingEncoder):
-    def __init__(self, failing: str):
+    """Fails on texts that contain any of ``failing``."""
+
+    def __init__(self, *failing: str):
         super().__init__()
         self.failing = failing
 
     def encode(self, texts):
-        if any(self.failing in text for text in texts):
+        if any(part in text for text in texts for part in self.failing):
             raise MemoryError("made up for the test")
         return super().encode(texts)
 

@@ -172,11 +172,22 @@ def test_building_again_adds_only_what_is_missing(spark, output):
         assert tuples(chunks.where("filename = 'a'")) == first and chunks.count() == 2
 
 
-def test_a_build_that_dies_midway_completes_on_restart(spark, output):
+def test_a_build_that_dies_midway_keeps_its_waves_and_completes_on_restart(spark, output, monkeypatch):
     contracts = labelled(spark, **{f"file{at}": f"word{at} " * 30 for at in range(9)})
+    append = StoredTable.append
+
+    def append_then_crash(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", append_then_crash)
+        index.build_index(contracts, FailingEncoder(), output, waves=3)
+    finished = [text for (text,) in tuples(open_collection(spark, output).read(), "text")]
+    assert 0 < len(finished) < 9
     with pytest.raises(Exception, match="made up for the test"):
-        index.build_index(contracts, FailingEncoder("word8"), output)
-    chunks = index.build_index(contracts, HashingEncoder(), output)
+        index.build_index(contracts, FailingEncoder("word"), output)
+    chunks = index.build_index(contracts, FailingEncoder(*finished), output, waves=3)
     assert tuples(chunks, "chunk_id") == [(f"file{at}_chunk_0",) for at in range(9)]
 
 

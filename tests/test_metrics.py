@@ -49,14 +49,7 @@ def test_intervals_agree_with_resampling_article_by_article(spark, folder):
 
 
 def test_usage_is_exact_in_volume_and_close_in_sketches(spark, folder):
-    expected = run_sql(
-        folder,
-        """SELECT model, strftime(requested_at, '%Y-%m') AS month, count(*) AS calls,
-                  count(*) FILTER (status != 'ok') AS failed, count(DISTINCT article_id) AS articles,
-                  coalesce(sum(prompt_tokens), 0) + coalesce(sum(reply_tokens), 0) AS tokens,
-                  list(latency_ms ORDER BY latency_ms) FILTER (status = 'ok' AND latency_ms IS NOT NULL) AS latencies
-           FROM (SELECT DISTINCT * FROM llm_replies) GROUP BY ALL ORDER BY model, month""",
-    )
+    expected = run_sql(folder, extract_sql.EXACT_MONTHLY_USAGE)
     usage = extract.extraction_cost_latency(spark, folder).orderBy("model", "month").collect()
     for row, exact in zip(usage, expected, strict=True):
         assert row[:5] == tuple(exact[name] for name in ("model", "month", "calls", "failed", "tokens"))
