@@ -19,6 +19,7 @@ from clausemill.sources.files import Folder
 FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _EMPTY_NAME = "%"
 _HIDDEN = (".", "_")
 
@@ -35,7 +36,11 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = F
     """Watch the folder, into which files must be moved whole.
 
     A file is picked up however old its modification time is. One of zero bytes is not seen.
+    Spark would look up a batch's files with one task each, which takes far longer than reading them,
+    so this limits the session's listing jobs to one task per core unless a limit is set already.
     """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return _deliveries(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options))
 
