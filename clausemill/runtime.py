@@ -36,6 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: it is compressed, and readers skip the columns they don't need."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows as an Arrow table, or None if there are more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()
