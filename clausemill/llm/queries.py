@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.llm import line_dedup, mixing, sharding
+from clausemill.llm import (
+    bpe,
+    embedding_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    sharding,
+    substring_dedup,
+    top_k,
+)
 from clausemill.sources.tables import Tables
 
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
@@ -22,6 +32,37 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of the text decoded from them."""
+    coded = bpe.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), bpe.Vocabulary.load())
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        bpe.ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dedup_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component among the vectors of its label, at a cosine of 0.98."""
+    return embedding_dedup.embedding_components(read_table(spark, folder, "embeddings"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model that never saw the quarter of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.fit_language_model(documents.where(~F.col("held_out")))
+    return language.identify_languages(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is a multiple of 100, the 10 others with the highest quantized inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.quantize("embedding", 1024).alias("terms"))
+    queries = vectors.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
+    return top_k.search_top_k(queries, vectors, exclude_own_id=True)
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, with a checksum of its text."""
     documents = read_table(spark, folder, "documents")
@@ -37,6 +78,17 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dedup_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def dedup_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, and what it lost."""
+    cleaned = substring_dedup.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "removed_words", "removed_spans", "text")
+
+
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
     cleaned = line_dedup.drop_shared_lines(read_table(spark, folder, "documents"))
