@@ -2,13 +2,19 @@
 
 Spark's own overwrite deletes the old files first, so a job that dies midway leaves half a table,
 and no job can replace a table that it also reads. Here every write goes to a new subfolder and
-then publishes a numbered manifest that lists the table's current files. Readers follow the newest
+then publishes a numbered manifest that lists the table's current segments. Readers follow the newest
 manifest, so they see the old table or the new one. Nothing is ever deleted.
+
+A segment is the rows of one write, and the keys that it drops from earlier segments. So a write
+costs what it holds, whatever the table's size. Whenever the last ``SEGMENTS_PER_TIER`` segments have
+been combined equally often, they become one, which keeps their number logarithmic in the writes.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +23,7 @@ from pyspark.sql.types import StructType
 from clausemill.sources.files import Folder
 
 MANIFESTS = "_versions"
+SEGMENTS_PER_TIER = 8
 
 
 class StoredTable:
@@ -29,6 +36,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._version = 0
 
     def exists(self) -> bool:
         return self._manifest() is not None
@@ -37,13 +45,17 @@ class StoredTable:
         manifest = self._manifest()
         return manifest["notes"] if manifest else {}
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those that match a row of ``only`` in all its columns."""
         manifest = self._required_manifest()
-        return self._load(manifest, manifest["paths"])
+        return self._resolve(manifest, manifest["segments"], only)
 
     def locations(self) -> list[str]:
-        """The folders and files that make up the table now, for readers outside this library."""
-        return [f"{self.folder.path}/{path}" for path in self._required_manifest()["paths"]]
+        """The folders that make up the table now, for readers outside this library."""
+        segments = self._required_manifest()["segments"]
+        if any(segment["drops"] for segment in segments):
+            raise ValueError(f"The files of {self.folder.path} still hold outdated rows. Compact the table first.")
+        return [f"{self.folder.path}/{segment['path']}" for segment in segments]
 
     def replace(
         self,
@@ -55,53 +67,47 @@ class StoredTable:
         """Make ``rows`` the whole table. Returns them as read back."""
         previous = self._manifest()
         layout = {"schema": rows.schema.jsonValue(), "format": file_format, "partition_by": list(partition_by)}
-        written = [self._write(rows, previous, layout)]
-        self._publish(previous, layout, written, notes)
-        return self._load(layout, written)
+        written = self._write(rows, layout)
+        self._publish(previous, layout, [{"path": written, "drops": [], "tier": 0}], notes)
+        return self._load(layout, [written])
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add ``rows``, creating the table if need be. Returns the added rows as read back."""
         current = self._manifest()
         if current is None:
             return self.replace(rows, notes=notes)
-        written = [self._write(self._conform(rows, current), current, current)]
-        self._publish(current, current, current["paths"] + written, notes)
-        return self._load(current, written)
+        written = self._write(self._conform(rows, current), current)
+        self._extend(current, {"path": written, "drops": [], "tier": 0}, notes)
+        return self._load(current, [written])
 
     def merge(
         self, rows: DataFrame, on: Sequence[str], outdated: DataFrame | None = None, notes: Mapping | None = None
     ) -> None:
         """Drop the stored rows whose ``on`` columns occur in ``outdated`` and add ``rows``, in one step.
 
-        ``outdated`` defaults to ``rows``, which makes this an upsert. Only the files that hold a
-        dropped row are rewritten.
+        ``outdated`` defaults to ``rows``, which makes this an upsert. No stored row is read for it.
         """
         current = self._manifest()
         if current is None:
             self.replace(rows, notes=notes)
             return
-        on = list(on)
-        written = [self._write(self._conform(rows, current), current, current)]
-        keys = (self._load(current, written) if outdated is None else outdated).select(*on)
-        stored = self._load(current, current["paths"])
-        holders = stored.select(*on, F.col("_metadata.file_path")).join(keys, on, "left_semi")
-        touched = {_relative(row.file_path) for row in holders.select("file_path").distinct().collect()}
-        untouched = current["paths"]
-        if touched:
-            untouched = sorted(set(map(_relative, stored.inputFiles())) - touched)
-            survivors = self._load(current, sorted(touched)).join(keys, on, "left_anti")
-            written.append(self._write(survivors, current, current))
-        self._publish(current, current, untouched + written, notes)
+        written = self._write(self._conform(rows, current), current)
+        keys = written if outdated is None else self._write(outdated.select(*on), current)
+        self._extend(current, {"path": written, "drops": [{"on": list(on), "path": keys}], "tier": 0}, notes)
 
     def compact(self) -> DataFrame:
-        """Rewrite the table into evenly sized files, which pays off after many small appends."""
+        """Rewrite the table into evenly sized files without outdated rows."""
         manifest = self._required_manifest()
-        rows = self._load(manifest, manifest["paths"]).hint("rebalance", *manifest["partition_by"])
+        rows = self.read().hint("rebalance", *manifest["partition_by"])
         return self.replace(rows, manifest["partition_by"], manifest["format"])
 
     def _manifest(self) -> dict | None:
-        name = self.folder.last(f"{MANIFESTS}/*.json")
-        return json.loads(self.folder.read(f"{MANIFESTS}/{name}")) if name else None
+        """The manifests are listed once. After that it is enough to look for the next number."""
+        if not self._version:
+            self._version = int((self.folder.last(f"{MANIFESTS}/*.json") or "0").removesuffix(".json"))
+        while self.folder.exists(_manifest_name(self._version + 1)):
+            self._version += 1
+        return json.loads(self.folder.read(_manifest_name(self._version))) if self._version else None
 
     def _required_manifest(self) -> dict:
         manifest = self._manifest()
@@ -122,22 +128,52 @@ class StoredTable:
         located = [f"{self.folder.path}/{path}" for path in paths]
         return self.spark.read.load(located, format=layout["format"], schema=schema).select(*schema.names)
 
-    def _write(self, rows: DataFrame, previous: dict | None, layout: dict) -> str:
-        name = f"v{_next_version(previous):06d}-{uuid.uuid4().hex[:12]}"
+    def _resolve(self, layout: dict, segments: Sequence[dict], only: DataFrame | None = None) -> DataFrame:
+        """The rows of these segments that no later one of them drops."""
+        dropped = self._dropped_keys(layout, segments)
+        if dropped:
+            parts = (self._load(layout, [segment["path"]]) for segment in segments)
+            rows = reduce(DataFrame.union, (part.withColumn("_segment", F.lit(n)) for n, part in enumerate(parts)))
+        else:
+            rows = self._load(layout, [segment["path"] for segment in segments])
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+        for on, keys in dropped.items():
+            latest = keys.groupBy(*on).agg(F.max("_segment").alias("_segment")).select(F.struct("*").alias("_drop"))
+            matches = [F.col(name) == F.col("_drop")[name] for name in on]
+            rows = rows.join(latest, [*matches, F.col("_segment") < F.col("_drop._segment")], "left_anti")
+        return rows.drop("_segment")
+
+    def _dropped_keys(self, layout: dict, segments: Sequence[dict]) -> dict[tuple[str, ...], DataFrame]:
+        by_columns = defaultdict(list)
+        for number, segment in enumerate(segments):
+            for drop in segment["drops"]:
+                keys = self._load(layout, [drop["path"]]).select(*drop["on"], F.lit(number).alias("_segment"))
+                by_columns[tuple(drop["on"])].append(keys)
+        return {on: reduce(DataFrame.union, keys) for on, keys in by_columns.items()}
+
+    def _extend(self, current: dict, segment: dict, notes: Mapping | None) -> None:
+        segments = [*current["segments"], segment]
+        while sum(other["tier"] == segments[-1]["tier"] for other in segments) >= SEGMENTS_PER_TIER:
+            earlier, last = segments[:-SEGMENTS_PER_TIER], segments[-SEGMENTS_PER_TIER:]
+            dropped = self._dropped_keys(current, last) if earlier else {}
+            drops = [{"on": on, "path": self._write(dropped[on].select(*on).distinct(), current)} for on in dropped]
+            combined = self._write(self._resolve(current, last).hint("rebalance"), current)
+            segments = [*earlier, {"path": combined, "drops": drops, "tier": last[0]["tier"] + 1}]
+        self._publish(current, current, segments, notes)
+
+    def _write(self, rows: DataFrame, layout: dict) -> str:
+        name = f"v{self._version + 1:06d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(layout["format"]).partitionBy(*layout["partition_by"])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(f"{self.folder.path}/{name}")
         return name
 
-    def _publish(self, previous: dict | None, layout: dict, paths: list[str], notes: Mapping | None) -> None:
-        version = _next_version(previous)
-        carried = previous["notes"] if previous else {}
-        manifest = {**layout, "version": version, "paths": paths, "notes": {**carried, **(notes or {})}}
-        self.folder.create(f"{MANIFESTS}/{version:012d}.json", json.dumps(manifest).encode())
-
-
-def _next_version(manifest: dict | None) -> int:
-    return manifest["version"] + 1 if manifest else 1
+    def _publish(self, previous: dict | None, layout: dict, segments: list[dict], notes: Mapping | None) -> None:
+        version, carried = (previous["version"] + 1, previous["notes"]) if previous else (1, {})
+        manifest = {**layout, "version": version, "segments": segments, "notes": {**carried, **(notes or {})}}
+        self.folder.create(_manifest_name(version), json.dumps(manifest).encode())
+        self._version = version
 
 
-def _relative(file_uri: str) -> str:
-    return "/".join(file_uri.split("/")[-2:])
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:012d}.json"

@@ -1,9 +1,13 @@
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clausemill.models.hashing import HashingEncoder
+from clausemill.models.words import WordVectors
+from clausemill.sources import store
 from clausemill.sources.collection import encoder_note, open_collection
 from clausemill.sources.files import Folder
 from clausemill.sources.store import StoredTable
@@ -35,16 +39,39 @@ def test_a_failed_write_leaves_the_old_table(spark, table):
         assert tuples(table.read()) == [(1, "old")]
 
 
-def test_a_merge_rewrites_only_the_files_that_it_touches(spark, table):
+def test_a_merge_replaces_and_drops_rows_without_rewriting_files(spark, table):
     untouched = table.append(pairs(spark, (1, "a"))).inputFiles()
     table.append(pairs(spark, (2, "b"), (3, "c"), (4, "d")), notes={"batch": 1})
     table.merge(pairs(spark, (2, "B"), (5, "E")), ["key"])
     table.merge(pairs(spark), ["key"], outdated=pairs(spark, (3, "")))
     assert set(untouched) < set(table.read().inputFiles())
+    with pytest.raises(ValueError, match="Compact"):
+        table.locations()
+    assert tuples(table.read(only=pairs(spark, (2, ""), (3, "")).select("key"))) == [(2, "B")]
     assert tuples(table.read()) == tuples(table.compact()) == [(1, "a"), (2, "B"), (4, "d"), (5, "E")]
     assert (len(table.read().inputFiles()), table.notes()) == (1, {"batch": 1})
 
 
+def test_merging_scattered_keys_writes_only_their_rows(spark, table):
+    table.replace(spark.range(0, 100_000, 1, 20).selectExpr("int(id) AS key", "'old' AS value"))
+    table.merge(spark.range(0, 100_000, 1_000).selectExpr("int(id) AS key", "'new' AS value"), ["key"])
+    assert sum(pq.read_metadata(file).num_rows for file in Path(table.folder.path).glob("v*2-*/*.parquet")) == 100
+    assert tuples(table.read().groupBy("value").count()) == [("new", 100), ("old", 99_900)]
+
+
+def test_the_segments_stay_few_and_combining_them_changes_no_row(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "SEGMENTS_PER_TIER", 2)
+    expected = {}
+    for step in range(1, 13):
+        key, gone = step * 3 % 7, step % 5
+        outdated = pairs(spark, (key, ""), (gone, "")) if step % 2 else None
+        table.merge(pairs(spark, (key, f"step {step}")), ["key"], outdated)
+        expected = {old: value for old, value in expected.items() if outdated is None or old != gone}
+        expected[key] = f"step {step}"
+        assert tuples(StoredTable(spark, table.folder.path).read()) == sorted(expected.items())
+        assert len(table._manifest()["segments"]) == step.bit_count()
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     table.append(pairs(spark, (1, "a")))
     with pytest.raises(ValueError, match="holds struct<key:int,value:string>"):
@@ -68,3 +95,12 @@ def test_opening_a_collection_checks_it(spark, output):
     stored.replace(chunks, notes=encoder_note(HashingEncoder(8)))
     with pytest.raises(ValueError, match="built with the encoder"):
         open_collection(spark, output, encoder=HashingEncoder(16))
+
+
+def test_a_collection_refuses_another_encoder_of_the_same_class_and_size(spark, output):
+    stored, chunks = StoredTable(spark, f"{output}/contracts"), frame(spark, [], "stored_chunks")
+    stored.replace(chunks, notes=encoder_note(WordVectors(["a", "b"], [4, 5], np.eye(2))))
+    open_collection(spark, output, encoder=WordVectors(["b", "a"], [5, 4], np.eye(2)[::-1]))
+    for other in (WordVectors(["a", "c"], [4, 5], np.eye(2)), WordVectors(["a", "b"], [4, 5], np.eye(2)[::-1])):
+        with pytest.raises(ValueError, match="built with the encoder"):
+            open_collection(spark, output, encoder=other)
