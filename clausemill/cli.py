@@ -8,7 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,10 @@ from clausemill.functions.text import Sliding
 from clausemill.models.generators import ClauseLineGenerator, SourceListGenerator
 from clausemill.models.hashing import HashingEncoder
 from clausemill.models.interfaces import Encoder
-from clausemill.models.networks import AttentionClassifier, ConvolutionalSpanNetwork
 from clausemill.models.words import SimilaritySpanModel
 from clausemill.operators.baseline import BaselineModel
 from clausemill.operators.chunks import CHUNK
-from clausemill.operators.contracts import IS_TRAINING, MIN_CLASS_SIZE
+from clausemill.operators.contracts import CONTRACT_KEY, IS_TRAINING, MIN_CLASS_SIZE
 from clausemill.operators.inference import BATCH_SIZE
 from clausemill.operators.questions import evaluation_paragraphs, first_articles
 from clausemill.operators.search import HITS
@@ -43,11 +42,13 @@ CONCURRENCY = DEFAULT_LIMITS.concurrency
 
 OPTION_HELP = {
     "deliveries": "folder of JSON files, with a subfolder per corpus such as train and test",
-    "corpus": "folder of tables, as import-articles makes it",
+    "corpus": "folder of tables, as import-articles, load-contracts or load-files makes it",
     "tables": "folder of tables",
     "output": "folder for the results",
     "model": "folder of the saved model",
-    "dataset": "output folder of the matching prepare command",
+    "files": "CORPUS=PATH pairs with commas between them, or a folder whose files are each a corpus",
+    "shards": "tasks that train side by side",
+    "averages_per_epoch": "how often in an epoch the shards' weights are averaged",
     "collections": "folder that holds collections",
     "questions": "Parquet file or folder",
     "strict": "fail on an invalid file instead of only quarantining it",
@@ -70,6 +71,13 @@ def supplied(factory: str) -> object:
     return pkgutil.resolve_name(factory)()
 
 
+def named_files(text: str) -> dict[str, str] | str:
+    """``train=a.json,test=b.json`` as a mapping; anything else is a folder."""
+    pairs = [pair.partition("=") for pair in text.split(",")]
+    is_mapping = all(path and "/" not in corpus for corpus, _, path in pairs)
+    return {corpus: path for corpus, _, path in pairs} if is_mapping else text
+
+
 @command
 def import_articles(spark: SparkSession, deliveries: str, corpus: str, strict: bool = False):
     """Turn a folder of JSON files, with a subfolder per corpus, into the table of articles."""
@@ -85,12 +93,22 @@ def load_contracts(
     return contracts.groupBy("corpus", "contract_type").count()
 
 
+@command
+def load_files(
+    spark: SparkSession, files: named_files, output: str, min_class_size: int = MIN_CLASS_SIZE, strict: bool = False
+):
+    """Turn JSON files that are each a corpus, such as train=a.json,test=b.json, into a table of labelled contracts."""
+    contracts = loading.load_named_files(spark, files, output, min_class_size, strict=strict)
+    return contracts.groupBy("corpus", "contract_type", "kept").count()
+
+
 @command
 def merge_deliveries(spark: SparkSession, corpus: str, deliveries: str, output: str):
     """Upsert a folder of JSON files into the contract table, which starts from the corpus."""
     if not loading.contract_table(spark, output).exists():
         loading.start_contract_table(Inputs(spark, corpus).read("articles"), output)
-    return loading.merge_deliveries(read_deliveries(spark, deliveries), output).groupBy("action").count()
+    rows = loading.apply_deliveries(read_deliveries(spark, deliveries), output)
+    return rows.select(*CONTRACT_KEY, "action").distinct().groupBy("action").count()
 
 
 @command
@@ -166,17 +184,27 @@ def prepare_qa_dataset(
 
 
 @command
-def finetune_classifier(spark: SparkSession, corpus: str, dataset: str, model: str):
-    """Fine-tune the built-in attention network on a prepared classifier dataset."""
-    make_network = partial(AttentionClassifier, Inputs(spark, corpus).encoder())
-    return finetune.finetune_classifier(spark, dataset, make_network, model)
+def train_head(
+    spark: SparkSession,
+    corpus: str,
+    model: str,
+    encoder: supplied = None,
+    shards: int = finetune.HEAD_SCHEDULE.shards,
+    averages_per_epoch: int = finetune.HEAD_SCHEDULE.averages_per_epoch,
+):
+    """Train a linear classifier over a frozen encoder, save its best epoch and show every epoch's quality."""
+    schedule = replace(finetune.HEAD_SCHEDULE, shards=shards, averages_per_epoch=averages_per_epoch)
+    finetune.fit_head(Inputs(spark, corpus).training(), encoder or _encoder(spark, corpus), model, schedule)
+    return StoredTable(spark, f"{model}/history").read()
 
 
 @command
-def finetune_span_model(spark: SparkSession, corpus: str, dataset: str, model: str):
-    """Train the built-in span network on a prepared question-answering dataset."""
-    network = ConvolutionalSpanNetwork(Inputs(spark, corpus).encoder())
-    return finetune.finetune_span_model(spark, dataset, network, model)
+def classify_deliveries(
+    spark: SparkSession, model: str, deliveries: str, output: str, corpus: str = None, encoder: supplied = None
+):
+    """Label the contracts in a folder of JSON files with the model that train-head saved."""
+    files = read_deliveries(spark, deliveries)
+    return finetune.classify_deliveries(files, encoder or _encoder(spark, corpus), model, output)
 
 
 @command
@@ -250,6 +278,15 @@ def build_index(
     return index.build_index(contracts, encoder, collections, name, window, waves).groupBy("contract_type").count()
 
 
+@command
+def reembed(
+    spark: SparkSession, collections: str, name: str = DEFAULT_COLLECTION, corpus: str = None, encoder: supplied = None
+):
+    """Move a collection to another encoder, from its stored texts."""
+    chunks = index.reembed_collection(spark, encoder or _encoder(spark, corpus), collections, name)
+    return chunks.groupBy("contract_type").count()
+
+
 @command
 def search(
     spark: SparkSession,
@@ -265,6 +302,25 @@ def search(
     return answer.search_text(question, open_collection(spark, collections, name, encoder).read(), encoder, hits)
 
 
+@command
+def ask(
+    spark: SparkSession,
+    collections: str,
+    question: str,
+    hits: int = HITS,
+    name: str = DEFAULT_COLLECTION,
+    corpus: str = None,
+    encoder: supplied = None,
+    generator: supplied = None,
+):
+    """Answer one question from a collection, and show the passages that the answer rests on."""
+    models = (encoder or _encoder(spark, corpus), generator or SourceListGenerator())
+    reply = answer.ask(spark, question, collections, *models, name, hits).first()
+    for rank, (source, passage) in enumerate(zip(reply.sources, reply.previews), start=1):
+        print(f"{rank}. {source}: {passage}")
+    print(f"Answer: {reply.answer}")
+
+
 @command
 def answer_questions(
     spark: SparkSession,
@@ -286,7 +342,8 @@ def answer_questions(
 @command
 def watch_deliveries(spark: SparkSession, deliveries: str, output: str, interval: str = None):
     """Append the articles of arriving JSON files to a table, exactly once."""
-    ingest_corpus(stream_deliveries(spark, deliveries), output, options=StreamOptions(interval)).awaitTermination()
+    files = stream_deliveries(spark, deliveries)
+    ingest_corpus(files, output, options=StreamOptions(interval), watched=deliveries).awaitTermination()
 
 
 @command
@@ -301,7 +358,7 @@ def watch_index(
 ):
     """Keep a collection at the latest delivered version of every contract."""
     files, encoder = stream_deliveries(spark, deliveries), encoder or _encoder(spark, corpus)
-    update_index(files, encoder, collections, name, options=StreamOptions(interval)).awaitTermination()
+    update_index(files, encoder, collections, name, options=StreamOptions(interval), watched=deliveries).awaitTermination()
 
 
 @command

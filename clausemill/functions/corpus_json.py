@@ -13,10 +13,12 @@ from clausemill.sources.schemas import PARAGRAPHS
 OK, UNREADABLE, BAD_LAYOUT = "ok", "unreadable", "bad_layout"
 
 _ARTICLES = f"array<struct<title: string, paragraphs: {PARAGRAPHS}>>"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# Spark's variant type holds no value of this many bytes.
+_MAX_VALUE_BYTES = 128 << 20
 
 # The same layout with leaves that remember their JSON type.
-_UNTYPED_FILE = """misfit string, data array<struct<
+_UNTYPED_FILE = """data: array<struct<
     title: variant,
     paragraphs: array<struct<
         context: variant,
@@ -27,27 +29,43 @@ _UNTYPED_FILE = """misfit string, data array<struct<
 
 
 def parse_corpus_file(body: Column) -> Column:
-    """``struct<status, articles>``; the articles are null unless the status is ``ok``."""
+    """``struct<status, articles>``; the articles are null unless the status is ``ok``.
+
+    A valid file is parsed once, and a faulty one again to tell why. A single string of 128 MiB cannot be parsed,
+    so a file large enough to hold one raises an error rather than be rejected on suspicion.
+    """
 
     def outcome(status: str, articles: Column | None = None) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(articles).cast(_ARTICLES).alias("articles"))
 
-    def judge(file: Column) -> Column:
-        fits = file["misfit"].isNull() & F.forall(file["data"], _is_article)
-        return F.when(fits, outcome(OK, file["data"])).otherwise(outcome(BAD_LAYOUT))
+    def judge(parsed: Column) -> Column:
+        articles = F.get(parsed["values"], 1)["data"]
+        fits = parsed["misfit"].isNull() & _holds_one_object(parsed, body) & F.forall(articles, _is_article)
+        may_be_too_long = parsed["misfit"].isNotNull() & (F.octet_length(body) >= _MAX_VALUE_BYTES)
+        complaint = F.concat(F.lit("A file has a mistyped list or a string of 128 MiB: "), F.left(body, F.lit(200)))
+        is_object = let(_between_markers(body), lambda again: _holds_one_object(again, body))
+        misfit = F.when(may_be_too_long, F.raise_error(complaint)).otherwise(outcome(BAD_LAYOUT))
+        return F.when(fits, outcome(OK, articles)).when(is_object, misfit).otherwise(outcome(UNREADABLE))
+
+    return let(_between_markers(body, _UNTYPED_FILE), judge)
+
+
+def _marker(body: Column) -> Column:
+    """A value that the body cannot contain on purpose."""
+    return F.xxhash64(body).cast("string")
+
 
-    untyped = F.from_json(body, _UNTYPED_FILE, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"})
-    return F.when(_is_one_object(body), let(untyped, judge)).otherwise(outcome(UNREADABLE))
+def _between_markers(body: Column, *fields: str) -> Column:
+    """Parse ``{"values": [marker, body, marker]}``. ``misfit`` is null if nothing was of the wrong kind."""
+    marker = F.concat(F.lit('{"marker":"'), _marker(body), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"values":['), marker, F.lit(","), body, F.lit(","), marker, F.lit("]}"))
+    schema = f"misfit string, `values` array<struct<{', '.join(['marker: string', *fields])}>>"
+    return F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"})
 
 
-def _is_one_object(body: Column) -> Column:
-    """Parse ``[body, marker]``: the marker comes second only if the body is exactly one value."""
-    marker = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"marker":"'), marker, F.lit('"}]'))
-    return let(
-        F.from_json(wrapped, "array<struct<marker: string>>", _STANDARD_JSON),
-        lambda values: F.get(values, 0).isNotNull() & (F.get(values, 1)["marker"] == marker),
-    )
+def _holds_one_object(parsed: Column, body: Column) -> Column:
+    first, file, last = (F.get(parsed["values"], place) for place in range(3))
+    return file.isNotNull() & (first["marker"] == last["marker"]) & (last["marker"] == _marker(body))
 
 
 def _is(value: Column, *json_types: str) -> Column:

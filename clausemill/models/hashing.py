@@ -15,6 +15,7 @@ class HashingEncoder:
 
     def __init__(self, dimensions: int = DIMENSIONS):
         self.dimensions = dimensions
+        self.name = f"HashingEncoder({dimensions})"
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         found = count_terms(split_tokens(pa.array(texts, pa.string())))

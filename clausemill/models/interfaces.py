@@ -2,10 +2,14 @@
 
 A model is pickled and sent to the executors. One with large weights or a network client should
 hold only a path or settings, and load the rest on first use; credentials then never enter a plan.
+
+A model whose output is stored has a ``name``, which must change whenever its weights or settings do.
+Stored vectors, predictions and replies are reused only for a model of the same name.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple, Protocol
+from hashlib import sha256
+from typing import NamedTuple, Protocol, runtime_checkable
 
 import numpy as np
 
@@ -13,6 +17,12 @@ Weights = dict[str, np.ndarray]
 Batch = Mapping[str, np.ndarray]
 
 
+def fingerprint(model: object, *state: object) -> str:
+    """A name made of the model's class and a digest of its arrays and settings."""
+    digests = [sha256(part.tobytes() if isinstance(part, np.ndarray) else repr(part).encode()) for part in state]
+    return f"{type(model).__name__}-{sha256(b''.join(digest.digest() for digest in digests)).hexdigest()[:16]}"
+
+
 class SpecialIds(NamedTuple):
     """The ids that frame a sequence. ``separators`` many stand between a question and its context."""
 
@@ -34,6 +44,7 @@ class Tokens(NamedTuple):
 class Tokenizer(Protocol):
     """Tokenizes whole texts. Cutting, special tokens and padding are left to the jobs."""
 
+    name: str
     special: SpecialIds
 
     def ids(self, texts: Sequence[str]) -> list[Sequence[int]]: ...
@@ -42,12 +53,21 @@ class Tokenizer(Protocol):
 
 
 class Encoder(Protocol):
+    name: str
     dimensions: int
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         """One vector per text; all zeros for a text that means nothing to the encoder."""
 
 
+@runtime_checkable
+class CountingEncoder(Encoder, Protocol):
+    """An encoder that can also tell how much of a text it understood."""
+
+    def encode_and_count(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors, and the number of known words in each text."""
+
+
 class SequenceClassifier(Protocol):
     labels: Sequence[str]
 
@@ -56,26 +76,16 @@ class SequenceClassifier(Protocol):
 
 
 class SpanModel(Protocol):
+    name: str
+
     def logits(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end scores per position. Pointing both at position 0 means "no answer"."""
 
 
 class Generator(Protocol):
-    """A chat model. Stored replies are reused only for a generator of the same ``name``."""
+    """A chat model."""
 
     name: str
 
     def reply(self, messages: list[dict[str, str]], temperature: float, max_tokens: int) -> str | None:
         """The reply to ``{"role", "content"}`` messages. Raise if the call fails."""
-
-
-class Trainable(Protocol):
-    """A network that can be trained across a cluster. It holds no weights of its own."""
-
-    def initial_weights(self, random: np.random.Generator) -> Weights: ...
-
-    def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
-        """Scores whose last axis runs over the choices: classes, or positions in a window."""
-
-    def gradients(self, weights: Weights, batch: Batch) -> Weights:
-        """Gradients of the mean cross-entropy between the logits and ``batch["target"]``."""

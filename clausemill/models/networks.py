@@ -1,29 +1,8 @@
-"""Small trainable networks over pretrained word embeddings. They are not transformers.
-
-They let the fine-tuning jobs run without a deep-learning framework. A larger network plugs into
-the same jobs through the ``Trainable`` interface.
-"""
-
-from collections.abc import Sequence
-from typing import NamedTuple
+"""The one network that is trained here. Transformers are trained elsewhere, on the prepared datasets."""
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-
-from clausemill.functions.batches import question_and_context
-from clausemill.models.interfaces import Batch, Trainable, Weights
-from clausemill.models.words import WordVectors
-
-
-def _errors(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The gradient of the mean cross-entropy with respect to the logits."""
-    shares = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    shares /= shares.sum(axis=-1, keepdims=True)
-    return (shares - (np.arange(logits.shape[-1]) == target[..., None])) / target.size
-
 
-def _zeros(*shape: int) -> np.ndarray:
-    return np.zeros(shape, np.float32)
+from clausemill.models.interfaces import Batch, Weights
 
 
 class LinearHead:
@@ -32,160 +11,17 @@ class LinearHead:
     def __init__(self, dimensions: int, n_classes: int):
         self.dimensions, self.n_classes = dimensions, n_classes
 
-    def initial_weights(self, random: np.random.Generator) -> Weights:
-        return {"output": _zeros(self.dimensions, self.n_classes), "bias": _zeros(self.n_classes)}
+    def initial_weights(self) -> Weights:
+        shapes = {"output": (self.dimensions, self.n_classes), "bias": self.n_classes}
+        return {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
 
     def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
         return batch["vector"] @ weights["output"] + weights["bias"]
 
     def gradients(self, weights: Weights, batch: Batch) -> Weights:
-        errors = _errors(self.logits(weights, batch), batch["target"])
+        """Gradients of the mean cross-entropy between the logits and ``batch["target"]``."""
+        logits, target = self.logits(weights, batch), batch["target"]
+        shares = np.exp(logits - logits.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        errors = (shares - (np.arange(self.n_classes) == target[:, None])) / len(target)
         return {"output": batch["vector"].T @ errors, "bias": errors.sum(axis=0)}
-
-
-class _Pooling(NamedTuple):
-    """The intermediate values of attention pooling, over the batch's distinct tokens."""
-
-    rows: np.ndarray
-    embeddings: np.ndarray
-    attention: np.ndarray
-    lengths: np.ndarray
-    vectors: np.ndarray
-
-
-class AttentionClassifier:
-    """Pools token embeddings with one learnt attention query and classifies the result.
-
-    The embeddings are tuned too, as small adjustments that weight decay pulls back towards zero.
-    """
-
-    ADJUSTMENT_SCALE = 0.01
-
-    def __init__(self, vectors: WordVectors, n_classes: int):
-        self.vectors = vectors
-        self.head = LinearHead(vectors.dimensions, n_classes)
-
-    def initial_weights(self, random: np.random.Generator) -> Weights:
-        own = {"adjustments": _zeros(*self.vectors.embeddings.shape), "query": _zeros(self.vectors.dimensions)}
-        return own | self.head.initial_weights(random)
-
-    def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
-        return self.head.logits(weights, {"vector": self._pool(weights, batch).vectors})
-
-    def gradients(self, weights: Weights, batch: Batch) -> Weights:
-        rows, embeddings, attention, lengths, vectors = self._pool(weights, batch)
-        errors = _errors(self.head.logits(weights, {"vector": vectors}), batch["target"])
-        by_vector = errors @ weights["output"].T
-        by_sum = (by_vector - vectors * (vectors * by_vector).sum(axis=1, keepdims=True)) / lengths
-        by_score = (attention * (by_sum @ embeddings.T)).sum(axis=0)
-        adjustments = np.zeros_like(weights["adjustments"])
-        adjustments[rows] = self.ADJUSTMENT_SCALE * (attention.T @ by_sum + np.outer(by_score, weights["query"]))
-        return {
-            "adjustments": adjustments,
-            "query": by_score @ embeddings,
-            "output": vectors.T @ errors,
-            "bias": errors.sum(axis=0),
-        }
-
-    def _pool(self, weights: Weights, batch: Batch) -> _Pooling:
-        """Special ids and unknown words share the last row of the embeddings, which gets no attention."""
-        token_rows = self.vectors.rows(batch["input_ids"])
-        counts = np.array([np.bincount(row, minlength=len(self.vectors.embeddings))[:-1] for row in token_rows])
-        rows = np.flatnonzero(counts.any(axis=0))
-        embeddings = self.vectors.embeddings[rows] + self.ADJUSTMENT_SCALE * weights["adjustments"][rows]
-        scores = embeddings @ weights["query"]
-        attention = counts[:, rows].astype(scores.dtype) * np.exp(scores - scores.max(initial=0))
-        sums = attention @ embeddings
-        lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        return _Pooling(rows, embeddings, attention, lengths, sums / lengths)
-
-
-class _SpanPass(NamedTuple):
-    """The intermediate values of the span network."""
-
-    rows: np.ndarray
-    in_context: np.ndarray
-    questions: np.ndarray
-    neighbourhoods: np.ndarray
-    logits: np.ndarray
-
-
-class ConvolutionalSpanNetwork:
-    """Scores starts and ends by a convolution over each context token's features.
-
-    The first feature is the token's learnt similarity to the question. The others are learnt per
-    vocabulary entry, and pick up cues such as headings and section numbers.
-    """
-
-    def __init__(self, vectors: WordVectors, cues: int = 3, reach: int = 12):
-        self.vectors, self.cues, self.reach = vectors, cues, reach
-
-    def initial_weights(self, random: np.random.Generator) -> Weights:
-        return {
-            "gate": _zeros(self.vectors.dimensions),
-            "cues": _zeros(len(self.vectors.embeddings), self.cues),
-            "kernel": random.normal(0, 0.1, (2, 2 * self.reach + 1, self.cues + 1)).astype(np.float32),
-            "abstention": _zeros(2),
-        }
-
-    def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
-        """Shaped (window, start or end, position)."""
-        return self._forward(weights, batch).logits
-
-    def gradients(self, weights: Weights, batch: Batch) -> Weights:
-        rows, in_context, questions, neighbourhoods, logits = self._forward(weights, batch)
-        n_tokens = len(self.vectors.embeddings)
-        errors = _errors(logits, batch["target"])
-        by_score = errors.transpose(0, 2, 1) * in_context[..., None]
-        mirrored = weights["kernel"][:, ::-1].transpose(1, 0, 2).reshape(-1, self.cues + 1)
-        by_feature = self._neighbourhoods(by_score) @ mirrored * in_context.reshape(-1, 1)
-        by_similarity = by_feature[:, 0].reshape(rows.shape)
-        per_token = np.array([np.bincount(own, slopes, n_tokens) for own, slopes in zip(rows, by_similarity)])
-        return {
-            "gate": (per_token.astype(errors.dtype) @ self.vectors.embeddings * questions).sum(axis=0),
-            "cues": np.array([np.bincount(rows.ravel(), slopes, n_tokens) for slopes in by_feature.T[1:]]).T,
-            "kernel": (by_score.reshape(-1, 2).T @ neighbourhoods).reshape(weights["kernel"].shape),
-            "abstention": errors[:, :, 0].sum(axis=0),
-        }
-
-    def _forward(self, weights: Weights, batch: Batch) -> _SpanPass:
-        ids = batch["input_ids"]
-        in_question, in_context = question_and_context(ids, batch["attention_mask"], self.vectors.tokenizer.special)
-        questions = self.vectors.unit_vectors([row[asked] for row, asked in zip(ids, in_question)]).astype(np.float32)
-
-        rows = self.vectors.rows(ids)
-        similarity = np.take_along_axis(questions * (1 + weights["gate"]) @ self.vectors.embeddings.T, rows, axis=1)
-        features = np.dstack([similarity, weights["cues"][rows]]) * in_context[..., None]
-        neighbourhoods = self._neighbourhoods(features)
-        scores = (neighbourhoods @ weights["kernel"].reshape(2, -1).T).reshape(*ids.shape, 2).transpose(0, 2, 1)
-        logits = np.where(in_context[:, None], scores, -np.inf)
-        logits[:, :, 0] = weights["abstention"]
-        return _SpanPass(rows, in_context, questions, neighbourhoods, logits)
-
-    def _neighbourhoods(self, values: np.ndarray) -> np.ndarray:
-        """From (window, position, channel): one row per position, with its neighbours' channels end to end."""
-        channels = values.shape[2]
-        flat = np.pad(values, ((0, 0), (self.reach, self.reach), (0, 0))).reshape(len(values), -1)
-        width = (2 * self.reach + 1) * channels
-        return sliding_window_view(flat, width, axis=1)[:, ::channels].reshape(-1, width)
-
-
-class TunedClassifier:
-    """A trained network as a ``SequenceClassifier``."""
-
-    def __init__(self, network: Trainable, weights: Weights, labels: Sequence[str]):
-        self.network, self.weights, self.labels = network, weights, labels
-
-    def logits(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
-        return self.network.logits(self.weights, {"input_ids": input_ids, "attention_mask": attention_mask})
-
-
-class TunedSpanModel:
-    """A trained network as a ``SpanModel``."""
-
-    def __init__(self, network: Trainable, weights: Weights):
-        self.network, self.weights = network, weights
-
-    def logits(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = self.network.logits(self.weights, {"input_ids": input_ids, "attention_mask": attention_mask})
-        return scores[:, 0], scores[:, 1]

@@ -1,9 +1,10 @@
 """Adapters for pretrained transformers: a ``tokenizer.json`` file and networks exported to ONNX.
 
 They need the optional packages ``tokenizers`` and ``onnxruntime``. Each holds only a path, which must
-be valid on the executors: a shared mount, or the name of a file sent with ``spark-submit --files``.
+be valid on every machine: a shared mount, or the name of a file sent with ``spark-submit --files``.
 """
 
+import hashlib
 import os
 from collections.abc import Sequence
 from functools import cached_property
@@ -13,13 +14,21 @@ from pyspark import SparkFiles
 
 from clausemill.functions.batches import model_inputs
 from clausemill.functions.vectors import DIMENSIONS
-from clausemill.models.interfaces import SpecialIds, Tokenizer, Tokens
+from clausemill.models.interfaces import SpecialIds, Tokenizer, Tokens, fingerprint
 
 
 class _LoadedOnFirstUse:
     def __init__(self, path: str):
         self.path = str(path)
 
+    @cached_property
+    def name(self) -> str:
+        """Follows the file's content and the settings, wherever the file lies."""
+        with open(self._local_path(), "rb") as file:
+            content = hashlib.file_digest(file, "sha256").digest()
+        settings = sorted((key, getattr(value, "name", value)) for key, value in self.__getstate__().items())
+        return fingerprint(self, content, [setting for setting in settings if setting[0] != "path"])
+
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_loaded"}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.batches import flat_values, question_and_context
 from clausemill.functions.vectors import DIMENSIONS, is_finite
-from clausemill.models.interfaces import SpecialIds, Tokens
+from clausemill.models.interfaces import SpecialIds, Tokens, fingerprint
 from clausemill.runtime import collect_bounded
 
 MAX_VOCABULARY = 250_000
@@ -41,6 +41,7 @@ class WordTokenizer:
 
     def __init__(self, vocabulary: Mapping[str, int] | None = None):
         self._word_ids = _WordIds(vocabulary or {}, self.special.unknown)
+        self.name = fingerprint(self, sorted((vocabulary or {}).items()))
 
     @classmethod
     def from_table(cls, token_vocab: DataFrame) -> "WordTokenizer":
@@ -70,6 +71,7 @@ class WordVectors:
         # The extra last row is all zeros and serves every id that has no embedding.
         self.token_ids = np.append(np.asarray(token_ids, np.int64)[order], np.iinfo(np.int64).max)
         self.embeddings = np.vstack([embeddings[order], np.zeros(self.dimensions)], dtype=np.float32)
+        self.name = fingerprint(self, self.tokenizer.name, self.embeddings)
 
     @classmethod
     def from_table(cls, token_vocab: DataFrame, dimensions: int = DIMENSIONS) -> "WordVectors":
@@ -103,6 +105,10 @@ class WordVectors:
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         return self.unit_vectors(self.tokenizer.ids(texts))
 
+    def encode_and_count(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        sequences, unknown = self.tokenizer.ids(texts), self.tokenizer.special.unknown
+        return self.unit_vectors(sequences), np.array([np.count_nonzero(ids != unknown) for ids in sequences])
+
 
 class LinearClassifier:
     """A sequence classifier: one linear layer over the sequence's word vector."""
@@ -133,6 +139,7 @@ class SimilaritySpanModel:
 
     def __init__(self, vectors: WordVectors, reach: int = 5, threshold: float = 15.0):
         self.vectors, self.reach, self.threshold = vectors, reach, threshold
+        self.name = fingerprint(self, vectors.name, reach, threshold)
 
     def logits(self, input_ids: np.ndarray, attention_mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         in_question, in_context = question_and_context(input_ids, attention_mask, self.vectors.tokenizer.special)

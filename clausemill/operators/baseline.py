@@ -1,7 +1,7 @@
 """The bag-of-words contract classifier: TF-IDF weights into a class-balanced logistic regression."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,6 +21,7 @@ from clausemill.operators.terms import (
     MAX_VOCABULARY_SIZE,
     TEXTS_PER_CALL,
     VOCABULARY_SIZE,
+    Bags,
     Vocabulary,
     sum_subtotals,
     term_subtotals,
@@ -43,18 +44,26 @@ class BaselineModel:
     coefficients: np.ndarray
     intercepts: np.ndarray
 
-    def score(self, contracts: Contracts) -> DataFrame:
+    def score(self, contracts: Contracts | Bags) -> DataFrame:
         """The contracts' key columns with ``probabilities``, one per label."""
-        keys = contracts.keys
-        of_text = batch_udf(self._text_probabilities, "array<double>", TEXTS_PER_CALL)("text")
+        is_counted = isinstance(contracts, Bags)
+        weigh = self.vocabulary.weigh_bags if is_counted else self.vocabulary.weigh
+
+        def weigh_and_score(content: pa.Array) -> pa.Array:
+            return self._vector_probabilities(weigh(content))
+
+        def scored(rows: DataFrame, compute: Callable[[pa.Array], pa.Array], column: str) -> DataFrame:
+            probabilities = batch_udf(compute, "array<double>", TEXTS_PER_CALL)(column)
+            return rows.select(*contracts.keys, probabilities.alias("probabilities"))
 
         def from_parts(parts: DataFrame) -> DataFrame:
-            of_vector = batch_udf(self._vector_probabilities, "array<double>", TEXTS_PER_CALL)("vector")
-            return vectors_of_parts(parts, keys, self.vocabulary).select(*keys, of_vector.alias("probabilities"))
+            counted = parts if is_counted else Bags.of(contracts).parts
+            vectors = vectors_of_parts(counted, contracts.keys, self.vocabulary)
+            return scored(vectors, self._vector_probabilities, "vector")
 
-        return contracts.derive(lambda whole: whole.select(*keys, of_text.alias("probabilities")), from_parts)
+        return contracts.derive(lambda whole: scored(whole, weigh_and_score, contracts.content), from_parts)
 
-    def predict(self, contracts: Contracts) -> DataFrame:
+    def predict(self, contracts: Contracts | Bags) -> DataFrame:
         """The contracts' key columns with the ``predicted`` type and its ``probability``."""
         return self.score(contracts).select(
             *contracts.keys,
@@ -91,9 +100,6 @@ class BaselineModel:
         numbers = to_matrix(pa.concat_tables([terms, intercept])["coefficients"])
         return cls(Vocabulary.from_table(terms), table.notes()["labels"], numbers[:-1], numbers[-1])
 
-    def _text_probabilities(self, texts: pa.Array) -> pa.Array:
-        return self._vector_probabilities(self.vocabulary.weigh(texts))
-
     def _vector_probabilities(self, vectors: pa.StructArray) -> pa.Array:
         rows = zip(to_rows(vectors.field("indices")), to_rows(vectors.field("weights")))
         scores = np.array([weights @ self.coefficients[indices] for indices, weights in rows]) + self.intercepts
@@ -101,40 +107,40 @@ class BaselineModel:
 
 
 def fit_candidates(
-    contracts: Contracts,
+    bags: Bags,
     c_values: Sequence[float],
     vocabulary_size: int = VOCABULARY_SIZE,
     subtotals: DataFrame | None = None,
 ) -> list[BaselineModel]:
     """One model per inverse regularisation strength, all from the same features.
 
-    The contracts are read several times, so pass them materialized. Pass their term ``subtotals``
+    The bags are read several times, so pass them materialized. Pass their term ``subtotals``
     too, if they are counted already.
     """
-    labels = Labels.fit(contracts.names()).for_training()
+    labels = Labels.fit(bags.names()).for_training()
     n_contracts = sum(labels.sizes)
     if subtotals is None:
-        subtotals = term_subtotals(contracts)
+        subtotals = term_subtotals(bags)
     vocabulary = Vocabulary.from_subtotals(subtotals, n_contracts, vocabulary_size)
-    examples = labels.encode(term_vectors(contracts, vocabulary))
-    tasks = _gradient_tasks(n_contracts, contracts.spark.sparkContext.defaultParallelism)
+    examples = labels.encode(term_vectors(bags, vocabulary))
+    tasks = _gradient_tasks(n_contracts, bags.spark.sparkContext.defaultParallelism)
     with training_blocks(examples.repartition(tasks, "filename").sortWithinPartitions("filename")) as blocks:
         problem = SoftmaxProblem(blocks, len(vocabulary.terms), len(labels.names))
-        solutions = side_by_side(contracts.spark, *(partial(problem.solve, c) for c in c_values))
+        solutions = side_by_side(bags.spark, *(partial(problem.solve, c) for c in c_values))
     return [BaselineModel(vocabulary, labels.names, *solution) for solution in solutions]
 
 
-def fit_baseline(contracts: Contracts, c: float = 1.0, subtotals: DataFrame | None = None) -> BaselineModel:
-    return fit_candidates(contracts, [c], subtotals=subtotals)[0]
+def fit_baseline(bags: Bags, c: float = 1.0, subtotals: DataFrame | None = None) -> BaselineModel:
+    return fit_candidates(bags, [c], subtotals=subtotals)[0]
 
 
-def cross_val_predict(contracts: Contracts, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def cross_val_predict(bags: Bags, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Predict each ``fold`` with a model whose vocabulary, idf and class weights come from the others.
 
     Terms are counted once, per fold, and each vocabulary is chosen from the sum of the other folds' counts.
     """
-    fold_of_row = stratified_folds(contracts.names(), ["filename"], "contract_type", folds, seed)
-    folded = contracts.with_key("fold", fold_of_row)
+    fold_of_row = stratified_folds(bags.names(), ["filename"], "contract_type", folds, seed)
+    folded = bags.with_key("fold", fold_of_row)
     counted = materialize(sum_subtotals(term_subtotals(folded, by="fold"), "group"))
 
     def predict_fold(fold: int) -> DataFrame:
@@ -142,7 +148,7 @@ def cross_val_predict(contracts: Contracts, folds: int = FOLDS, seed: int = SEED
         return model.predict(folded.where(f"fold = {fold}"))
 
     steps = (partial(predict_fold, fold) for fold in range(folds))
-    return reduce(DataFrame.unionByName, side_by_side(contracts.spark, *steps))
+    return reduce(DataFrame.unionByName, side_by_side(bags.spark, *steps))
 
 
 def _gradient_tasks(n_contracts: int, cores: int) -> int:

@@ -1,26 +1,33 @@
-"""Cells of similar vectors, by k-means: topics to browse, and the routing step of approximate search."""
+"""Cells of similar vectors, by k-means: flat ones to browse topics, and a tree that routes approximate searches.
+
+Every row takes part in every fit, at any size. Results depend on the rows alone, not on their partitioning.
+"""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, from_rows, to_matrix
 from clausemill.operators.blocks import Blocks
+from clausemill.operators.neighbours import TopK
 from clausemill.operators.splits import SEED
-from clausemill.runtime import collect_bounded, materialize
+from clausemill.runtime import broadcast_if_small, collect_bounded, materialize
 from clausemill.sources.store import StoredTable
 
-MAX_CELLS = 16_384
-_SEED_POOL = 512
-_TRAINING_ROWS_PER_CELL = 64
+MAX_CELLS = 1_024
+FAN_OUT = 256
+SLICE_ROWS = 8 * MAX_CELLS
+ROOT = ""
+_LOCAL_PASSES = 10
 _VECTORS_PER_PRODUCT = 1_024
 
+ScopedJoin = Callable[[TopK, DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -29,21 +36,18 @@ class Cells:
     centres: np.ndarray
     means: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.centres)
-
     @classmethod
     def fit(
         cls, vectors: DataFrame, count: int, max_passes: int = 50, tolerance: float = 1e-4, seed: int = SEED
     ) -> "Cells":
-        """Lloyd's k-means over the column ``vector``. Cells that end up empty are dropped.
-
-        The start depends on the vectors alone, where MLlib's depends on how they are partitioned,
-        so a rerun gives the same cells.
-        """
+        """Lloyd's k-means over the column ``vector``, started from ``_centres``. Cells that end up empty are dropped."""
         if not 0 < count <= MAX_CELLS:
-            raise ValueError(f"The number of cells must be between 1 and {MAX_CELLS:,}.")
-        centres = means = _seeds(vectors, count, seed)
+            raise ValueError(f"The number of cells must be between 1 and {MAX_CELLS:,}. For more, build a CellTree.")
+        n_rows = vectors.count()
+        distinct = vectors.groupBy("vector").agg(F.count("*").alias("weight"))
+        plan = {"scope": F.lit(ROOT), "members": F.lit(n_rows), "wanted": F.lit(count), "item_id": F.xxhash64("vector")}
+        seeds = collect_bounded(_centres(distinct.withColumns(plan), n_rows, count, seed), count, "centres")
+        centres = means = to_matrix(seeds.sort_by("item_id")["vector"]) if len(seeds) else np.empty((0, 0))
         if len(centres):
             with Blocks(vectors.select("vector"), _pack, _VECTORS_PER_PRODUCT) as blocks:
                 for _ in range(max_passes):
@@ -54,19 +58,6 @@ class Cells:
                         break
         return cls(centres, means)
 
-    @classmethod
-    def fit_for_search(cls, items: DataFrame, n_items: int) -> "Cells":
-        """Many small cells, for routing searches.
-
-        Every item is later placed in a cell and can be found. But the centres need not be precise, so
-        in a large collection they are learnt from about 64 items each.
-        """
-        count = min(max(round(4 * math.sqrt(n_items)), 1), MAX_CELLS)
-        one_in = max(n_items // (count * _TRAINING_ROWS_PER_CELL), 1)
-        training = items.where(is_drawn("item_id", one_in)) if one_in > 1 else items
-        tasks = n_items // one_in // max(count, _VECTORS_PER_PRODUCT) + 1
-        return cls.fit(materialize(training.repartition(tasks, "item_id").select("vector")), count, max_passes=4)
-
     def place(self, vector: Column | str) -> Column:
         """``struct<cell, distance>``: the vector's cell and its squared distance to that cell's mean."""
         centres, means = self.centres, self.means
@@ -78,59 +69,138 @@ class Cells:
 
         return batch_udf(place_vectors, "struct<cell: int, distance: double>", _VECTORS_PER_PRODUCT)(vector)
 
-    def near(
-        self, vector: str, probes: int, source: str | None = None, sole_sources: Mapping[int, str] | None = None
-    ) -> Column:
-        """The ``probes`` nearest cells. A cell whose sole source is the row's own ``source`` comes last."""
-        if not len(self):
-            return F.array().cast("array<int>")
-        centres = self.centres
-        owners = pa.array([(sole_sources or {}).get(cell) for cell in range(len(self))], pa.string())
-        owner_codes = pc.index_in(owners, owners, skip_nulls=True).fill_null(-1).to_numpy()
-
-        def near_cells(vectors: pa.Array, sources: pa.Array) -> pa.Array:
-            costs = _remoteness(to_matrix(vectors), centres)
-            codes = pc.index_in(sources, owners, skip_nulls=True).fill_null(-2).to_numpy()
-            costs[codes[:, None] == owner_codes] = np.inf
-            return from_rows(costs.argpartition(min(probes, len(centres)) - 1, axis=1)[:, :probes], np.int32)
-
-        sources = F.col(source) if source else F.lit(None).cast("string")
-        return batch_udf(near_cells, "array<int>", _VECTORS_PER_PRODUCT)(vector, sources)
-
     def save(self, table: StoredTable) -> None:
         rows = {
-            "cell": np.arange(len(self), dtype=np.int32),
+            "cell": np.arange(len(self.centres), dtype=np.int32),
             "centre": from_rows(self.centres, np.float64),
             "mean": from_rows(self.means, np.float64),
         }
         table.replace(table.spark.createDataFrame(pa.table(rows)).coalesce(1))
 
-    @classmethod
-    def load(cls, table: StoredTable) -> "Cells":
-        rows = collect_bounded(table.read(), MAX_CELLS, "cells").sort_by("cell")
-        return cls(*(to_matrix(rows[name]) if len(rows) else np.empty((0, 0)) for name in ("centre", "mean")))
 
+@dataclass(frozen=True)
+class CellTree:
+    """Cells within cells, held in tables so that neither their number nor their size is bound by one machine.
+
+    ``cells`` has each cell's ``level``, name (``item_id``), parent (``scope``), centre (``vector``) and the
+    ``source`` that all its members share, if any. ``items`` has each item's leaf as its ``scope``.
+    """
 
-def is_drawn(key: str, one_in: int) -> Column:
-    """A repeatable pseudo-random draw of about one row in ``one_in``, for choosing centres."""
-    return F.pmod(F.xxhash64(key, F.lit(one_in)), F.lit(one_in)) == 0
+    cells: DataFrame
+    items: DataFrame
+    depth: int
 
+    @classmethod
+    def build(cls, items: DataFrame, leaf_rows: int, fan_out: int = FAN_OUT, seed: int = SEED) -> "CellTree":
+        """Split ``(item_id, vector, source)`` by k-means, level by level, into leaves of about ``leaf_rows``.
 
-def _seeds(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Starting centres: k-means++ among the distinct vectors with the lowest hashes."""
-    hashed = vectors.select("vector", F.xxhash64(F.lit(seed), "vector").alias("ticket"))
-    size = max(count, _SEED_POOL)
-    lowest = hashed.select("ticket").distinct().orderBy("ticket").limit(size)
-    drawn = hashed.join(F.broadcast(lowest), "ticket", "left_semi").dropDuplicates(["ticket"])
-    table = collect_bounded(drawn, size, "starting vectors").sort_by("ticket")
-    pool = to_matrix(table["vector"]) if len(table) else np.empty((0, 0))
-    if len(pool) <= count:
-        return pool
-    random, chosen, gaps = np.random.default_rng(seed), [0], np.inf
-    while len(chosen) < count:
-        gaps = np.minimum(gaps, ((pool - pool[chosen[-1]]) ** 2).sum(axis=1))
-        chosen.append(random.choice(len(pool), p=gaps / gaps.sum()))
-    return pool[chosen]
+        The tree is as deep as it must be for a typical cell to have at most ``fan_out`` children.
+        """
+        if leaf_rows < 1 or not 2 <= fan_out <= MAX_CELLS:
+            raise ValueError(f"A leaf needs a row, and a cell between 2 and {MAX_CELLS:,} children.")
+        items = materialize(items.withColumn("scope", F.lit(ROOT)))
+        census, largest = _census(items), items.count()
+        depth, levels = max(math.ceil(math.log(max(largest / leaf_rows, 1), fan_out)), 1), None
+        for level in range(depth):
+            wanted = F.least(F.ceil(F.pow(F.col("members") / leaf_rows, 1 / (depth - level))), F.lit(MAX_CELLS))
+            plans = broadcast_if_small(census.select("scope", "members", wanted.alias("wanted")))
+            largest, most_wanted = plans.agg(F.max("members"), F.max("wanted")).first()
+            planned = items.join(plans, "scope").withColumn("weight", F.lit(1))
+            centres = materialize(_centres(planned, largest or 0, most_wanted or 1, seed))
+            items = materialize(_moved_to_nearest(planned, centres, items))
+            census = _census(items)
+            used = centres.join(census.selectExpr("scope AS item_id", "source"), "item_id")
+            used = used.select(F.lit(level).alias("level"), "item_id", "scope", "vector", "source")
+            levels = used if levels is None else levels.union(used)
+        return cls(materialize(levels), items, depth)
+
+    def route(self, queries: DataFrame, probes: int, join: ScopedJoin = TopK.join_in_scopes) -> DataFrame:
+        """The queries with their ``probes`` nearest leaves as ``scopes``.
+
+        A wrong turn cannot be made good further down, so twice as many cells are followed above the leaves. A cell
+        that holds nothing but a query's own ``source`` is passed over, so each leaf offers it at least one item.
+        """
+        routed = materialize(queries.withColumn("scopes", F.array(F.lit(ROOT))))
+        for level in range(self.depth):
+            width = probes if level == self.depth - 1 else 2 * probes
+            nearest = join(TopK(width), routed, self.cells.where(F.col("level") == level).drop("level"))
+            scopes = nearest.groupBy("query_id").agg(F.collect_list("item_id").alias("scopes"))
+            routed = materialize(routed.drop("scopes").join(scopes, "query_id"))
+        return routed
+
+
+def sole_source() -> Column:
+    """Aggregate: the ``source`` of a group's rows if they all have the same one."""
+    return F.expr("if(min(source) = max(source), min(source), NULL) AS source")
+
+
+def _census(items: DataFrame) -> DataFrame:
+    return items.groupBy("scope").agg(sole_source(), F.count("*").alias("members"))
+
+
+def _slice_of(rows: Column) -> Column:
+    return F.pmod(F.xxhash64("item_id"), F.ceil(rows / SLICE_ROWS))
+
+
+def _centres(points: DataFrame, largest: int, most_wanted: int, seed: int) -> DataFrame:
+    """Up to ``wanted`` centres for the ``members`` of each ``scope``, by divide and conquer (Guha et al., 2003).
+
+    A scope is dealt into slices that fit a task. Each slice is clustered in full, and its centres, weighted by
+    their members, are the points of the next round, until one slice is left.
+    """
+
+    def cluster_slice(table: pa.Table) -> pa.Table:
+        table = table.sort_by("item_id")
+        scope, number, wanted = (table[name][0].as_py() for name in ("scope", "slice", "wanted"))
+        centres, weights = _k_means(to_matrix(table["vector"]), table["weight"].to_numpy(), wanted, seed)
+        found = {name: table[name][: len(centres)].cast(pa.int64()) for name in ("members", "wanted")}
+        found["item_id"] = [f"{scope}/{number * wanted + child}" for child in range(len(centres))]
+        found |= {"scope": [scope] * len(centres), "vector": from_rows(centres, np.float32), "weight": weights}
+        return pa.table(found)
+
+    schema = "members bigint, wanted bigint, item_id string, scope string, vector array<float>, weight double"
+    rows = F.col("members")
+    while True:
+        sliced = points.select("item_id", "scope", "vector", "weight", "members", "wanted", _slice_of(rows).alias("slice"))
+        points = sliced.groupBy("scope", "slice").applyInArrow(cluster_slice, schema)
+        if largest <= SLICE_ROWS:
+            return points
+        rows, largest = F.ceil(rows / SLICE_ROWS) * F.col("wanted"), math.ceil(largest / SLICE_ROWS) * most_wanted
+
+
+def _moved_to_nearest(planned: DataFrame, centres: DataFrame, like: DataFrame) -> DataFrame:
+    """The items, with the columns of ``like``, each in the scope of the nearest centre of its present one."""
+    names = like.columns
+
+    def move_slice(items: pa.Table, children: pa.Table) -> pa.Table:
+        if not len(items):
+            return pa.table({})
+        children = children.sort_by("item_id")
+        nearest = _remoteness(to_matrix(items["vector"]), to_matrix(children["vector"])).argmin(axis=1)
+        return items.drop_columns("scope").append_column("scope", children["item_id"].take(nearest)).select(names)
+
+    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("members") / SLICE_ROWS) - 1))
+    sliced = planned.select(*names, _slice_of(F.col("members")).alias("slice")).groupBy("scope", "slice")
+    copied = centres.select("item_id", "scope", "vector", every_slice.alias("slice")).groupBy("scope", "slice")
+    return sliced.cogroup(copied).applyInArrow(move_slice, like.schema.toNullable())
+
+
+def _k_means(vectors: np.ndarray, weights: np.ndarray, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted k-means++ and Lloyd's passes within one task: up to ``count`` centres and their members' weights."""
+    random, lengths = np.random.default_rng(seed), np.einsum("ij,ij->i", vectors, vectors)
+    chosen, gaps, odds = [], np.inf, weights
+    while len(chosen) < count and odds.any():
+        chosen.append(random.choice(len(vectors), p=odds / odds.sum()))
+        gaps = np.minimum(gaps, np.maximum(lengths + lengths[chosen[-1]] - 2 * (vectors @ vectors[chosen[-1]]), 0))
+        odds = weights * gaps
+    centres = vectors[chosen]
+    for _ in range(_LOCAL_PASSES):
+        used, members = np.unique(_remoteness(vectors, centres).argmin(axis=1), return_inverse=True)
+        shares = (np.arange(len(used))[:, None] == members) * weights.astype(np.float64)
+        centres, before = shares @ vectors / shares.sum(axis=1, keepdims=True), centres
+        if np.array_equal(centres, before):
+            break
+    return centres, shares.sum(axis=1)
 
 
 def _pack(batch: pa.RecordBatch) -> np.ndarray:
@@ -139,7 +209,7 @@ def _pack(batch: pa.RecordBatch) -> np.ndarray:
 
 def _remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances less each vector's own squared length, which ranks the centres alike."""
-    return np.einsum("ij,ij->i", centres, centres) - 2 * vectors @ centres.T
+    return np.einsum("ij,ij->i", centres, centres) - 2 * (vectors @ centres.T)
 
 
 def _sum_members(centres: np.ndarray, blocks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:

@@ -3,11 +3,13 @@
 An article is a contract or a part of one; the articles with the same corpus and title belong
 together, in ``article_id`` order. Titles are not trustworthy keys: a placeholder title can gather
 any share of the corpus. Only ``assemble`` builds such a contract as one string, because that is
-what it is asked for. Everything else goes through ``Contracts``, which leaves it in parts.
+what it is asked for, and it does so from blocks in a last step. Everything else goes through
+``Contracts``, which leaves it in parts.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,13 +17,15 @@ from pyspark.sql import functions as F
 from clausemill.functions.common import constant, ordered_concat
 from clausemill.functions.keywords import title_type
 from clausemill.functions.text import first_words
-from clausemill.operators.skew import top_per_group
-from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize
+from clausemill.operators.skew import BLOCK_BITS, top_per_group
+from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize, stage
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 CONTRACT_KEY = ["corpus", "filename"]
 MIN_CLASS_SIZE = 5
 MAX_PARTS_PER_ROW = 256
+# A row in Spark has fewer than 2**31 bytes. This leaves room for its other columns.
+MAX_TEXT_BYTES = 2_000_000_000
 IS_TRAINING, IS_TEST = "corpus = 'train'", "corpus = 'test'"
 HAS_TEXT = "array_max(paragraphs.context) IS NOT NULL"
 
@@ -31,15 +35,19 @@ _MAX_INLINED_CLASSES = 500
 Step = Callable[[DataFrame], DataFrame]
 
 
+class OversizedContractError(ValueError):
+    """A contract was asked for as one string, but is too long for one."""
+
+
 @dataclass(frozen=True)
-class Contracts:
-    """A set of contracts in which no row holds an unbounded number of articles.
+class ContractRows:
+    """Something per contract, held so that no row stands for an unbounded number of articles.
 
-    ``whole`` has the key columns and ``text``, one row per ordinary contract. ``parts`` has the key
-    columns, ``position`` and ``text``, one row per article of an oversized contract; it is None if
-    there is none. Key columns are never null.
+    ``whole`` has the key columns and the column ``content``, one row per ordinary contract. ``parts`` has the
+    key columns and many rows per oversized contract; it is None if there is none. Key columns are never null.
     """
 
+    content: ClassVar[str]
     whole: DataFrame
     parts: DataFrame | None = None
 
@@ -49,20 +57,21 @@ class Contracts:
 
     @property
     def keys(self) -> list[str]:
-        return [name for name in self.whole.columns if name != "text"]
+        return [name for name in self.whole.columns if name != self.content]
 
-    def transform(self, step: Step) -> "Contracts":
+    def transform(self, step: Step) -> Self:
         """Apply a step that depends on the key columns alone."""
-        return Contracts(step(self.whole), None if self.parts is None else step(self.parts))
+        return type(self)(step(self.whole), None if self.parts is None else step(self.parts))
 
-    def where(self, condition: Column | str) -> "Contracts":
+    def where(self, condition: Column | str) -> Self:
         return self.transform(lambda rows: rows.where(condition))
 
-    def with_key(self, name: str, value: Column) -> "Contracts":
+    def with_key(self, name: str, value: Column) -> Self:
         return self.transform(lambda rows: rows.withColumn(name, value))
 
-    def materialized(self) -> "Contracts":
-        return self.transform(materialize)
+    def materialized(self) -> Self:
+        """Computed once, into Parquet, so that reading the names does not read the content."""
+        return self.transform(lambda rows: stage(rows, "contracts"))
 
     def derive(self, from_whole: Step, from_parts: Step) -> DataFrame:
         """One result for all contracts, computed in the way that suits each form."""
@@ -71,7 +80,13 @@ class Contracts:
 
     def names(self) -> DataFrame:
         """The key columns, one row per contract."""
-        return self.derive(lambda whole: whole.drop("text"), lambda parts: parts.select(*self.keys).distinct())
+        return self.derive(lambda whole: whole.drop(self.content), lambda parts: parts.select(*self.keys).distinct())
+
+
+class Contracts(ContractRows):
+    """Contracts' ``text``. The parts of an oversized one are its articles, with their ``position`` and ``text``."""
+
+    content = "text"
 
     def openings(self, n_words: int) -> DataFrame:
         """One row per contract, its text cut after ``n_words`` words, for models that read no further."""
@@ -100,10 +115,50 @@ def contract_parts(articles: DataFrame) -> DataFrame:
 
 
 def assemble(
-    articles: DataFrame, order: Sequence[str] = ("article_id",), by: Sequence[str] = (), tasks: int | None = None
+    articles: DataFrame, order: Sequence[str] = ("article_id",), by: Sequence[str] = (), block: Column | None = None
 ) -> DataFrame:
     """One row per corpus, title and value of ``by``, with its whole ``text`` and ``n_paragraphs``.
 
+    The articles of an oversized contract are first joined into blocks by many tasks; see ``assemble_blocks``.
+    """
+    whole, blocks = assemble_blocks(articles, order, by, block)
+    if blocks is None:
+        return whole
+    paragraphs = F.sum("n_paragraphs").alias("n_paragraphs")
+    return whole.unionByName(join_blocks(stage(blocks, "blocks"), by, paragraphs))
+
+
+def assemble_blocks(
+    articles: DataFrame, order: Sequence[str] = ("article_id",), by: Sequence[str] = (), block: Column | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary contracts whole, and the oversized ones, if any, as one row per ``block``.
+
+    ``block`` must rise with ``order`` and hold a bounded number of articles. By default it is a range of ids.
+    """
+    oversized = _oversized_titles(articles, MAX_PARTS_PER_ROW)
+    if oversized is None:
+        return join_articles(articles, order, by), None
+    ordinary, others = (articles.join(oversized, oversized.columns, how) for how in ("left_anti", "left_semi"))
+    others = others.withColumn("block", F.shiftright("article_id", BLOCK_BITS) if block is None else block)
+    return join_articles(ordinary, order, by), join_articles(others, order, [*by, "block"])
+
+
+def join_blocks(blocks: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    """Each contract's blocks as one ``text``. Fails at once, with its name, if some contract cannot be one."""
+    sizes = blocks.groupBy(*CONTRACT_KEY).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    if largest := sizes.where(F.col("bytes") > MAX_TEXT_BYTES).first():
+        raise OversizedContractError(
+            f"The title {largest.filename!r} of the corpus {largest.corpus!r} gathers {largest.bytes:,} bytes, "
+            "too many for one value. Leave it out, or use gather, which keeps it in parts."
+        )
+    return blocks.groupBy(*CONTRACT_KEY, *by).agg(ordered_concat("\n", "text", ["block"]).alias("text"), *totals)
+
+
+def join_articles(
+    articles: DataFrame, order: Sequence[str] = ("article_id",), by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """``assemble`` in one step, for groups that are known to be bounded, such as those within one file.
+
     ``tasks`` fixes the number of partitions, where Spark would size them by bytes and not by the work to come.
     """
     parts = contract_parts(articles)
@@ -125,25 +180,28 @@ def gather(
     ``by`` names further key columns, which must follow from the title. Finding the oversized
     contracts reads no text.
     """
-    on = ["corpus", "title"]
-    oversized = articles.where("title IS NOT NULL").groupBy(*on).count().where(f"count > {max_parts}").drop("count")
+    oversized = _oversized_titles(articles, max_parts)
+    if oversized is None:
+        return Contracts(_whole(articles, by, tasks))
+    ordinary, others = (articles.join(oversized, oversized.columns, how) for how in ("left_anti", "left_semi"))
+    parts = contract_parts(others).select(*CONTRACT_KEY, *by, F.col("article_id").alias("position"), "text")
+    # Operators read the parts several times, which should not cost a scan of the whole corpus each time.
+    return Contracts(_whole(ordinary, by, tasks), materialize(parts.repartition(tasks, "position") if tasks else parts))
+
+
+def _oversized_titles(articles: DataFrame, max_parts: int) -> DataFrame | None:
+    """The ``(corpus, title)`` of more than ``max_parts`` articles, as a join side; None if there is none."""
+    counts = articles.where("title IS NOT NULL").groupBy("corpus", "title").count()
+    oversized = counts.where(F.col("count") > max_parts).drop("count")
     listed = collect_if_small(oversized, MAX_LOOKUP_ROWS)
     if listed is None:
         # Adaptive execution splits the hot keys of a join only if its inputs are plain scans.
-        oversized = materialize(oversized.hint("rebalance"))
-    elif listed.num_rows:
-        oversized = F.broadcast(articles.sparkSession.createDataFrame(listed))
-    else:
-        return Contracts(_whole(articles, by, tasks))
-    parts = contract_parts(articles.join(oversized, on, "left_semi"))
-    parts = parts.select(*CONTRACT_KEY, *by, F.col("article_id").alias("position"), "text")
-    whole = _whole(articles.join(oversized, on, "left_anti"), by, tasks)
-    # Operators read the parts several times, which should not cost a scan of the whole corpus each time.
-    return Contracts(whole, materialize(parts.repartition(tasks, "position") if tasks else parts))
+        return materialize(oversized.hint("rebalance"))
+    return F.broadcast(articles.sparkSession.createDataFrame(listed)) if listed.num_rows else None
 
 
 def _whole(articles: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
-    return assemble(articles, by=by, tasks=tasks).drop("n_paragraphs")
+    return join_articles(articles, by=by, tasks=tasks).drop("n_paragraphs")
 
 
 def label_titles(articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.corpus_json import OK, parse_corpus_file
 from clausemill.functions.keywords import title_type
-from clausemill.operators.contracts import CONTRACT_KEY, assemble
+from clausemill.operators.contracts import CONTRACT_KEY, join_articles
+from clausemill.runtime import broadcast_if_small
+from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CONTRACT_TYPES
 
 FILE_ORDER = ["source_file", "article_pos"]
@@ -44,13 +46,17 @@ def describe_articles(articles: DataFrame, contract_types: Sequence[str] = CONTR
 
 def latest_versions(articles: DataFrame) -> DataFrame:
     """For each contract, its ``text`` in the latest delivery that has any, and that delivery."""
-    versions = assemble(articles, order=["article_pos"], by=DELIVERY_ORDER)
+    versions = join_articles(articles, order=["article_pos"], by=DELIVERY_ORDER)
     latest = versions.groupBy(*CONTRACT_KEY).agg(F.max(F.struct(*DELIVERY_ORDER, "text")).alias("version"))
     return latest.select(*CONTRACT_KEY, "version.*")
 
 
-def newer_than(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions that come from a later delivery than the stored one, with its other columns."""
-    known = stored.withColumn("stored_delivery", F.struct(*DELIVERY_ORDER)).drop(*DELIVERY_ORDER)
+def newer_than(versions: DataFrame, table: StoredTable) -> DataFrame:
+    """The versions that come from a later delivery than the stored one. They are read twice.
+
+    Only the stored rows of the delivered titles go past the scan.
+    """
+    stored = table.read(only=broadcast_if_small(versions.select(*CONTRACT_KEY)))
+    known = stored.groupBy(*CONTRACT_KEY).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("stored_delivery"))
     is_newer = F.col("stored_delivery").isNull() | (F.struct(*DELIVERY_ORDER) > F.col("stored_delivery"))
     return versions.join(known, CONTRACT_KEY, "left").where(is_newer).drop("stored_delivery")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clausemill.functions.batches import batch_udf, from_rows, model_inputs, padded, to_rows
 from clausemill.functions.text import Sliding
 from clausemill.functions.vectors import argmax, top_probability
-from clausemill.models.interfaces import Encoder, SequenceClassifier, SpanModel, Tokenizer
+from clausemill.models.interfaces import CountingEncoder, Encoder, SequenceClassifier, SpanModel, Tokenizer
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.labels import decode_label
 from clausemill.operators.questions import QUESTION_KEY
@@ -29,6 +29,19 @@ def embedding(text: Column | str, encoder: Encoder, batch_size: int = ENCODER_BA
     return _encode(text, encoder, batch_size, np.float32, "array<float>")
 
 
+def counted_embedding(text: Column | str, encoder: Encoder, batch_size: int = ENCODER_BATCH_SIZE) -> Column:
+    """``struct<n_known, embedding>`` of a non-null text, from one call. The count is null if the encoder has none."""
+    can_count = isinstance(encoder, CountingEncoder)
+
+    def encode_and_count(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        vectors, counts = encoder.encode_and_count(texts) if can_count else (encoder.encode(texts), [None] * len(texts))
+        fields = [pa.array(counts, pa.int64()), from_rows(vectors, np.float32)]
+        return pa.StructArray.from_arrays(fields, ["n_known", "embedding"])
+
+    return batch_udf(encode_and_count, "struct<n_known: bigint, embedding: array<float>>", batch_size)(text)
+
+
 def _encode(text: Column | str, encoder: Encoder, batch_size: int, dtype: type, return_type: str) -> Column:
     def encode_texts(texts: pa.Array) -> pa.Array:
         return from_rows(encoder.encode(texts.to_pylist()), dtype)

@@ -12,7 +12,7 @@ Columns, by name:
 - items: ``item_id`` and ``vector``, and ``scope`` or ``source`` where a rule needs them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clausemill.functions.batches import flat_values, to_matrix
+from clausemill.functions.batches import to_matrix
 from clausemill.operators.metrics import COMPARED_DECIMALS
 from clausemill.operators.skew import top_per_group
 from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize
@@ -30,11 +30,10 @@ from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_s
 MAX_BROADCAST_QUERIES = 20_000
 TILE_ROWS = 8_192
 _QUERIES_PER_PRODUCT = 256
-_SPARSE_ITEMS_PER_PRODUCT = 512
 
 
 def squared_distances(queries: pa.ChunkedArray, items: pa.ChunkedArray) -> np.ndarray:
-    """The cost between dense vectors."""
+    """The cost between each query and each item."""
     left, right = to_matrix(queries), to_matrix(items)
     costs = (-2 * left) @ right.T
     costs += np.einsum("ij,ij->i", left, left)[:, None]
@@ -42,23 +41,6 @@ def squared_distances(queries: pa.ChunkedArray, items: pa.ChunkedArray) -> np.nd
     return np.maximum(costs, 0, out=costs)
 
 
-def negative_products(queries: pa.ChunkedArray, items: pa.ChunkedArray) -> np.ndarray:
-    """The cost between sparse vectors of positive weights. Those without a shared term never match."""
-    terms = np.unique(flat_values(pc.struct_field(queries, "indices"))[0])
-
-    def over_terms(vectors: pa.ChunkedArray) -> np.ndarray:
-        indices, bounds = flat_values(pc.struct_field(vectors, "indices"))
-        shared = np.flatnonzero(np.isin(indices, terms))
-        matrix = np.zeros((len(vectors), len(terms)))
-        rows, columns = bounds.searchsorted(shared, "right") - 1, terms.searchsorted(indices[shared])
-        matrix[rows, columns] = flat_values(pc.struct_field(vectors, "weights"))[0][shared]
-        return matrix
-
-    asked, starts = over_terms(queries), range(0, len(items), _SPARSE_ITEMS_PER_PRODUCT)
-    products = np.hstack([asked @ over_terms(items.slice(start, _SPARSE_ITEMS_PER_PRODUCT)).T for start in starts])
-    return np.where(products > 0, -products, np.inf)
-
-
 @dataclass(frozen=True)
 class TopK:
     """Find each query's ``k`` items of least cost; with ``one_per_source``, each from another source.
@@ -68,7 +50,6 @@ class TopK:
     """
 
     k: int
-    cost: Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray] = squared_distances
     one_per_source: bool = False
     round_costs: bool = False
     max_broadcast: int = MAX_BROADCAST_QUERIES
@@ -152,7 +133,7 @@ class TopK:
         sources = pc.index_in(names, distinct_names).fill_null(-1).to_numpy()
         for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
             asking = queries.slice(start, _QUERIES_PER_PRODUCT)
-            costs = self.cost(asking["vector"], items["vector"])
+            costs = squared_distances(asking["vector"], items["vector"])
             order = costs.round(COMPARED_DECIMALS)
             if "source" in asking.column_names:
                 own = pc.index_in(asking["source"], distinct_names).fill_null(-2).to_numpy()

@@ -1,20 +1,18 @@
 """For every chunk of a collection, its near neighbours in other contracts: an approximate self-join."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.vectors import DIMENSIONS
-from clausemill.operators.cells import MAX_CELLS, Cells, is_drawn
+from clausemill.operators.cells import FAN_OUT, CellTree, sole_source
 from clausemill.operators.neighbours import TopK
 from clausemill.operators.search import searchable_items
-from clausemill.operators.skew import top_per_group
-from clausemill.runtime import collect_bounded, materialize
+from clausemill.operators.skew import salted_lookup, top_per_group
+from clausemill.runtime import materialize
 
 NEIGHBOURS = 3
 PROBES = 8
-MAX_CELL_ROWS = 4_096
+LEAF_ROWS = 32
 
 
 def similar_passages(
@@ -22,67 +20,39 @@ def similar_passages(
     k: int = NEIGHBOURS,
     probes: int = PROBES,
     dimensions: int = DIMENSIONS,
-    max_cell_rows: int = MAX_CELL_ROWS,
+    leaf_rows: int = LEAF_ROWS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For every chunk, ``k`` near chunks of other contracts: ``(chunk_id, rank, neighbour_id, distance)``.
 
-    A chunk is compared with the members of its ``probes`` nearest cells only. Cells that hold nothing
-    but its own contract do not use up a probe, so it always finds ``k`` neighbours if there are as
-    many. If a cell has more than ``max_cell_rows`` members, the cells are subdivided, level by level,
-    which keeps the work per chunk logarithmic in the size of the collection.
+    The distinct vectors go into a tree of cells, and a chunk is compared with those of its ``probes`` nearest
+    leaves only, so its work is logarithmic in the size of the collection. The nearest vectors are then
+    expanded to the chunks that have them, lowest id first. Cells and vectors of nothing but the chunk's own
+    contract are passed over, so it always finds ``k`` neighbours if there are as many.
     """
-    probes = max(probes, k)
     named = chunks.where("filename IS NOT NULL")
     passages = searchable_items(named, F.col("filename").alias("source"), dimensions=dimensions)
-    items = materialize(_without_surplus_copies(passages, k))
-    cells = Cells.fit_for_search(items, items.count())
-    items = materialize(items.withColumn("scope", cells.place("vector")["cell"]))
-
-    census = collect_bounded(_census(items), MAX_CELLS, "cells").to_pydict()
-    scopes = cells.near("vector", probes, "source", dict(zip(census["scope"], census["source"])))
-    queries = materialize(passages.withColumnRenamed("item_id", "query_id").withColumn("scopes", scopes))
-
-    cell_rows = max(census["members"], default=0)
-    while cell_rows > max_cell_rows:
-        cell_rows = max(math.isqrt(cell_rows), cell_rows // max(max_cell_rows, 2))
-        queries, items = _subdivide(queries, items, cell_rows, probes)
-    hits = TopK(k, round_costs=True).join_in_scopes(queries, items)
-    return hits.toDF("chunk_id", "rank", "neighbour_id", "distance")
-
-
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Of candidates with equal vectors, keep ``k`` per source and ``2k`` in all.
-
-    Whatever source a query excludes, that leaves it ``k`` of them if there were as many. No distance
-    at any rank changes, and a large group of copies no longer costs its size squared.
-    """
-    hashed = items.select("item_id", "source", F.struct(F.xxhash64("vector"), F.hash("vector")).alias("digest"))
-    per_source = top_per_group(hashed, ["digest", "source"], ["item_id"], k)
-    kept = top_per_group(per_source, ["digest"], ["item_id"], 2 * k)
-    return items.join(kept.select("item_id"), "item_id", "left_semi")
-
-
-def _census(items: DataFrame) -> DataFrame:
-    """Every scope's number of ``members``, and their ``source`` if they all have the same one."""
-    sole_source = F.expr("if(min(source) = max(source), min(source), NULL) AS source")
-    return items.groupBy("scope").agg(sole_source, F.count("*").alias("members"))
-
-
-def _subdivide(queries: DataFrame, items: DataFrame, cell_rows: int, probes: int) -> tuple[DataFrame, DataFrame]:
-    """Split every cell around leaders drawn from its members (Chierichetti et al., PODS 2007).
-
-    Each item joins the nearest leader of its cell, and each query goes on to the nearest leaders of
-    the cells that it had.
+    vectors = materialize(_distinct_vectors(passages, k))
+    tree = CellTree.build(vectors.drop("holders"), leaf_rows, fan_out)
+    queries = tree.route(passages.withColumnRenamed("item_id", "query_id"), max(probes, k))
+    hits = TopK(k, round_costs=True).join_in_scopes(queries, tree.items)
+    hits = materialize(hits.join(queries.select("query_id", "source"), "query_id"))
+    expanded = (
+        salted_lookup(hits, vectors.select("item_id", "holders"), ["item_id"], salt_by="query_id")
+        .select("query_id", "cost", F.inline(F.filter("holders", lambda holder: holder.source != F.col("source"))))
+        .selectExpr("query_id AS chunk_id", "item_id AS neighbour_id", "cost AS distance")
+    )
+    nearest = top_per_group(expanded, ["chunk_id"], ["distance", "neighbour_id"], k)
+    return nearest.select("chunk_id", "rank", "neighbour_id", "distance")
+
+
+def _distinct_vectors(passages: DataFrame, k: int) -> DataFrame:
+    """One item per vector, with the ``holders`` among which any chunk finds the first ``k`` of other sources.
+
+    Those are the first ``2k`` of the first ``k`` per source. So expanding to the holders gives exactly what
+    expanding to all copies would, without costing the square of their number.
     """
-    drawn = items.where(is_drawn("item_id", cell_rows)).select("item_id")
-    one_per_cell = items.groupBy("scope").agg(F.min("item_id").alias("item_id")).select("item_id")
-    leaders = materialize(items.drop("source").join(drawn.union(one_per_cell), "item_id", "left_semi"))
-
-    members = items.selectExpr("item_id AS query_id", "vector", "array(scope) AS scopes")
-    homes = TopK(1).join_in_scopes(members, leaders).selectExpr("query_id AS item_id", "item_id AS scope")
-    items = materialize(items.drop("scope").join(homes, "item_id"))
-
-    followed = materialize(leaders.join(_census(items).selectExpr("scope AS item_id", "source"), "item_id"))
-    nearest = TopK(probes).join_in_scopes(queries, followed)
-    routes = nearest.groupBy("query_id").agg(F.collect_list("item_id").alias("scopes"))
-    return materialize(queries.drop("scopes").join(routes, "query_id")), items
+    per_source = top_per_group(passages, ["vector", "source"], ["item_id"], k)
+    holders = top_per_group(per_source, ["vector"], ["item_id"], 2 * k)
+    listed = F.collect_list(F.struct("item_id", "source")).alias("holders")
+    return holders.groupBy("vector").agg(F.min("item_id").alias("item_id"), sole_source(), listed)

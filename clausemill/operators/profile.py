@@ -1,34 +1,89 @@
 """A funnel report: how much of each corpus reaches each stage."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.operators.chunks import chunk_contracts
-from clausemill.operators.contracts import CONTRACT_KEY, class_counts, contract_parts, labelled_contracts
-from clausemill.operators.questions import asked_paragraphs, is_short
+from clausemill.functions.common import let
+from clausemill.functions.keywords import first_keyword, title_type
+from clausemill.functions.text import words
+from clausemill.operators.chunks import CHUNK, MIN_CHUNK_CHARS
+from clausemill.operators.contracts import CONTRACT_KEY, HAS_TEXT, MIN_CLASS_SIZE, article_text, is_kept
+from clausemill.operators.questions import MAX_CONTEXT_CHARS
+from clausemill.operators.skew import top_per_group
+from clausemill.runtime import stage
 from clausemill.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES
 
+# A chunk of more words than this is long enough, however short they are.
+_TAIL_WORDS = MIN_CHUNK_CHARS // 2
+
 
 def dataset_counts(
     articles: DataFrame, contract_types: Sequence[str] = CONTRACT_TYPES, clause_types: Sequence[str] = CLAUSE_TYPES
 ) -> DataFrame:
-    """One row per corpus. ``n_shared`` counts contracts that another corpus has too, which is leakage."""
-    names = contract_parts(articles).select(*CONTRACT_KEY).distinct()
+    """One row per corpus. ``n_shared`` counts contracts that another corpus has too, which is leakage.
+
+    The text is read once, into a few numbers per article. None of it is shuffled, and no chunk is built.
+    """
+    measured = stage(measure_articles(articles, clause_types), "article-sizes")
     is_shared = F.count("*").over(Window.partitionBy("filename")) > 1
-    n_questions = F.size("questions")
-    tallies = [
-        articles.selectExpr("corpus", "1 AS n_articles"),
-        names.select("corpus", F.lit(1).alias("n_contracts"), is_shared.cast("int").alias("n_shared")),
-        class_counts(articles, contract_types)
-        .where("kept")
-        .selectExpr("corpus", "contracts AS n_labelled", "1 AS n_classes"),
-        chunk_contracts(labelled_contracts(articles, contract_types)).selectExpr("corpus", "1 AS n_chunks"),
-        asked_paragraphs(articles, clause_types).select(
-            "corpus", n_questions.alias("n_examples"), F.when(is_short(), n_questions).alias("n_pairs")
-        ),
-    ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
-    return stacked.groupBy("corpus").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in stacked.columns[1:]))
+    per_type = (
+        _count_chunks(measured.where("filename IS NOT NULL"))
+        .withColumns({"is_shared": is_shared, "contract_type": title_type("filename", contract_types)})
+        .groupBy("corpus", "contract_type")
+        .agg(*map(F.expr, ("count(*) AS contracts", "count_if(is_shared) AS n_shared", "sum(chunks) AS chunks")))
+    )
+    kept = is_kept(MIN_CLASS_SIZE)
+    totals = {
+        "n_articles": F.col("articles"),
+        "n_contracts": F.col("contracts"),
+        "n_shared": F.col("n_shared"),
+        "n_labelled": F.when(kept, F.col("contracts")),
+        "n_classes": F.when(kept, 1),
+        "n_chunks": F.when(kept, F.col("chunks")),
+        "n_examples": F.col("n_examples"),
+        "n_pairs": F.col("n_pairs"),
+    }
+    per_article = measured.selectExpr("corpus", "1 AS articles", "n_examples", "n_pairs")
+    stacked = per_type.unionByName(per_article, allowMissingColumns=True).groupBy("corpus")
+    return stacked.agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in totals.items()))
+
+
+def measure_articles(articles: DataFrame, clause_types: Sequence[str] = CLAUSE_TYPES) -> DataFrame:
+    """Per article: its contract's ``filename`` if it has one, its words, the lengths of the last few, and questions."""
+
+    def tally(counts: Column, paragraph: Column) -> Column:
+        tracked = F.filter(paragraph["qas"], lambda qa: first_keyword(qa["question"], clause_types).isNotNull())
+        is_short = F.length(paragraph["context"]) <= MAX_CONTEXT_CHARS
+        return let(
+            F.coalesce(F.when(paragraph["context"].isNotNull(), F.array_size(tracked)), F.lit(0)),
+            lambda asked: F.array(counts[0] + asked, counts[1] + F.when(is_short, asked).otherwise(0)),
+        )
+
+    def sizes(own: Column) -> Column:
+        tail = F.slice(own, F.greatest(F.size(own) - _TAIL_WORDS, F.lit(0)) + 1, _TAIL_WORDS)
+        return F.struct(F.size(own).alias("n_words"), F.reverse(F.transform(tail, F.length)).alias("last_lengths"))
+
+    return articles.select(
+        "corpus",
+        "article_id",
+        F.when(F.expr(HAS_TEXT), F.col("title")).alias("filename"),
+        let(words(article_text()), sizes).alias("sizes"),
+        F.aggregate("paragraphs", F.array(F.lit(0), F.lit(0)), tally).alias("asked"),
+    ).selectExpr("corpus", "article_id", "filename", "sizes.*", "asked[0] AS n_examples", "asked[1] AS n_pairs")
+
+
+def _count_chunks(parts: DataFrame) -> DataFrame:
+    """Each contract's ``chunks``. Only the last one can be too short, and the contract's last words tell."""
+    totals = parts.groupBy(*CONTRACT_KEY).agg(F.sum("n_words").alias("n_words"))
+    endings = (
+        top_per_group(parts.where("n_words > 0"), CONTRACT_KEY, [F.desc("article_id")], _TAIL_WORDS)
+        .groupBy(*CONTRACT_KEY)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(rank, last_lengths))).last_lengths) AS last_lengths"))
+    )
+    rest = (F.col("n_words") % CHUNK.step).cast("int")
+    chars = F.aggregate(F.slice("last_lengths", 1, rest), rest - 1, lambda total, length: total + length)
+    last_chunk = F.when((rest > _TAIL_WORDS) | (chars >= MIN_CHUNK_CHARS), 1).otherwise(0)
+    chunks = F.expr(f"n_words DIV {CHUNK.step}") + last_chunk
+    return totals.join(endings, CONTRACT_KEY, "left").select(*CONTRACT_KEY, chunks.alias("chunks"))

@@ -15,11 +15,12 @@ from clausemill.functions.text import Sliding, has_word, single_spaced
 from clausemill.functions.vectors import DIMENSIONS, is_searchable, norm
 from clausemill.models.interfaces import Encoder
 from clausemill.operators.chunks import CHUNK, chunk_id, chunk_texts, word_chunks
-from clausemill.operators.contracts import Contracts
 from clausemill.operators.inference import ENCODER_BATCH_SIZE, text_vector
 from clausemill.operators.metrics import COMPARED_DECIMALS
-from clausemill.operators.neighbours import TopK, negative_products
-from clausemill.operators.terms import Vocabulary, term_vector, term_vectors
+from clausemill.operators.neighbours import TopK
+from clausemill.operators.skew import top_per_group
+from clausemill.operators.terms import Bags, Vocabulary, term_vector, term_vectors, vector_entries
+from clausemill.runtime import broadcast_if_small
 from clausemill.taxonomy import UNKNOWN
 
 HITS = 5
@@ -78,13 +79,22 @@ def search_documents(
     return _as_chunks(hits.withColumn("doc_id", doc_id), "doc_id")
 
 
-def keyword_search(questions: DataFrame, contracts: Contracts, vocabulary: Vocabulary, k: int = HITS) -> DataFrame:
-    """The ``k`` contracts of one corpus whose TF-IDF vectors have the highest cosine ``score`` with each question's."""
-    asked = questions.where("question IS NOT NULL")
-    queries = asked.select("query_id", term_vector("question", vocabulary).alias("vector"))
-    items = term_vectors(contracts, vocabulary).selectExpr("filename AS item_id", "vector")
-    hits = TopK(k, cost=negative_products).join(queries, items)
-    return hits.selectExpr("query_id", "rank", "item_id AS filename", "-cost AS score")
+def keyword_search(questions: DataFrame, bags: Bags, vocabulary: Vocabulary, k: int = HITS) -> DataFrame:
+    """The ``k`` contracts of one corpus whose TF-IDF vectors have the highest cosine ``score`` with each question's.
+
+    Only shared terms meet. While the questions' terms can be broadcast, each task sums the scores of its own
+    contracts and passes on no more than its best ``k`` per question.
+    """
+    asked = questions.where("question IS NOT NULL").withColumn("vector", term_vector("question", vocabulary))
+    wanted = asked.select("query_id", vector_entries()).withColumnRenamed("weight", "asked_weight")
+    postings = term_vectors(bags, vocabulary).repartition("filename").select("filename", vector_entries())
+    scores = (
+        postings.join(broadcast_if_small(wanted), "term_index")
+        .groupBy("filename", "query_id")
+        .agg(F.expr("sum(weight * asked_weight) AS score"))
+        .withColumn("order", F.floor(F.col("score") * -(10**COMPARED_DECIMALS) + 0.5))
+    )
+    return top_per_group(scores, ["query_id"], ["order", "filename"], k).select("query_id", "rank", "filename", "score")
 
 
 def with_context(questions: DataFrame, hits: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ passes. Here the features are centred instead, and L-BFGS (Nocedal, 1980) starts
 Hessian's diagonal, which takes a dozen or two. Neither changes the solution.
 """
 
-import logging
 from collections import deque
 from collections.abc import Callable, Iterable
 
@@ -22,7 +21,9 @@ TOLERANCE = 1e-7
 _HISTORY = 10
 _ROWS_PER_BLOCK = 64
 
-log = logging.getLogger(__name__)
+
+class NotConvergedError(RuntimeError):
+    """The solver ran out of iterations, so its coefficients would not be those of the stated problem."""
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -147,8 +148,7 @@ def _minimise(
         if (curvature := _dot(step, change)) > 0:
             history.append((step, change.astype(np.float32), curvature))
         point, value, gradient, length = point + step, new_value, new_gradient, 1.0
-    log.warning("The classifier had not converged after %d iterations.", max_iterations)
-    return point
+    raise NotConvergedError(f"The classifier had not converged after {max_iterations} iterations. Try a smaller C.")
 
 
 def _newton_direction(gradient: np.ndarray, history: deque, diagonal: np.ndarray) -> np.ndarray:

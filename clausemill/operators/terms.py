@@ -1,5 +1,6 @@
 """Bag-of-words features: term counts, the vocabulary and TF-IDF weights.
 
+A text is tokenized once, into a bag of its terms; vocabularies and weights all come from the bags.
 An ordinary contract is counted and weighted within its row, so the only shuffle of terms is that of
 per-batch totals for the vocabulary. An oversized contract is counted part by part and summed by term.
 """
@@ -13,15 +14,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clausemill.functions.batches import batch_udf, bounds_of
-from clausemill.functions.ngrams import count_terms, split_tokens
-from clausemill.operators.contracts import Contracts
+from clausemill.functions.batches import batch_udf, bounds_of, flat_values
+from clausemill.functions.ngrams import TermCounts, TokenStream, count_terms, split_tokens
+from clausemill.operators.contracts import ContractRows, Contracts
 from clausemill.operators.skew import position_block
 from clausemill.runtime import collect_bounded, materialize
 
 VOCABULARY_SIZE = 20_000
 MAX_VOCABULARY_SIZE = 1_000_000
 TEXTS_PER_CALL = 2_048
+_BAG = "struct<terms: string, counts: array<int>>"
+_VECTOR = "struct<indices: array<int>, weights: array<double>>"
+
+
+class Bags(ContractRows):
+    """Contracts' term counts. Materialize them wherever they are read more than once.
+
+    A ``bag`` holds its terms as one string, each followed by a line break, which Spark moves far faster than
+    a list. The parts of an oversized contract are a row per ``term`` with its ``tf``, and one row without a
+    term, which keeps the contract's name even if it has none.
+    """
+
+    content = "bag"
+
+    @classmethod
+    def of(cls, contracts: Contracts) -> "Bags":
+        def bag_of_terms(texts: pa.Array) -> pa.Array:
+            return _pack(split_tokens(texts), len(texts))
+
+        bag = batch_udf(bag_of_terms, _BAG, TEXTS_PER_CALL)("text").alias("bag")
+        parts = None if contracts.parts is None else _count_across_parts(contracts.parts, contracts.keys)
+        return cls(contracts.whole.select(*contracts.keys, bag), parts)
 
 
 @dataclass(frozen=True)
@@ -32,8 +55,8 @@ class Vocabulary:
     idf: np.ndarray
 
     @classmethod
-    def fit(cls, contracts: Contracts, size: int = VOCABULARY_SIZE) -> "Vocabulary":
-        return cls.from_subtotals(term_subtotals(contracts), contracts.names().count(), size)
+    def fit(cls, bags: Bags, size: int = VOCABULARY_SIZE) -> "Vocabulary":
+        return cls.from_subtotals(term_subtotals(bags), bags.names().count(), size)
 
     @classmethod
     def from_subtotals(cls, subtotals: DataFrame, n_contracts: int, size: int = VOCABULARY_SIZE) -> "Vocabulary":
@@ -46,10 +69,21 @@ class Vocabulary:
 
     def weigh(self, texts: pa.Array) -> pa.StructArray:
         """Sparse vectors: ``(1 + ln tf) * idf`` of each text's vocabulary terms, scaled to unit length."""
-        _, rows, indices, counts = count_terms(split_tokens(texts), self.terms)
+        return self._vectors(count_terms(split_tokens(texts), self.terms), len(texts))
+
+    def weigh_bags(self, bags: pa.Array) -> pa.StructArray:
+        """``weigh`` for texts that are counted already."""
+        terms, rows, counts = _unpack(bags)
+        indices = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
+        known = np.flatnonzero(indices >= 0)
+        known = known[np.argsort(rows[known] * len(self.terms) + indices[known])]
+        return self._vectors(TermCounts(self.terms, rows[known], indices[known], counts[known]), len(bags))
+
+    def _vectors(self, found: TermCounts, n_texts: int) -> pa.StructArray:
+        _, rows, indices, counts = found
         weights = (1 + np.log(counts)) * self.idf[indices]
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
+        bounds = bounds_of(np.bincount(rows, minlength=n_texts))
         fields = [pa.ListArray.from_arrays(bounds, values) for values in (indices.astype(np.int32), weights)]
         return pa.StructArray.from_arrays(fields, ["indices", "weights"])
 
@@ -60,15 +94,12 @@ class Vocabulary:
         return F.broadcast(spark.createDataFrame(table))
 
 
-def term_counts(contracts: Contracts) -> DataFrame:
+def term_counts(bags: Bags) -> DataFrame:
     """The contracts' key columns with one row per distinct ``term`` and its count ``tf``."""
-    return contracts.derive(
-        lambda whole: _listed(whole.withColumn("bag", _bag_of_terms("text")), contracts.keys),
-        lambda parts: _count_across_parts(parts, contracts.keys),
-    )
+    return bags.derive(lambda whole: _listed(whole, bags.keys), lambda parts: parts.dropna())
 
 
-def term_subtotals(contracts: Contracts, by: str | None = None) -> DataFrame:
+def term_subtotals(bags: Bags, by: str | None = None) -> DataFrame:
     """``(group, term, total_count, doc_freq)`` per batch of contracts, still to be summed.
 
     ``group`` is the value of the integer key column ``by``, or 0 without one.
@@ -78,19 +109,18 @@ def term_subtotals(contracts: Contracts, by: str | None = None) -> DataFrame:
     def total_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch["group"].unique():
-                texts = batch["text"].filter(pc.equal(batch["group"], value))
-                for start in range(0, len(texts), TEXTS_PER_CALL):
-                    yield _subtotals(value, texts.slice(start, TEXTS_PER_CALL))
+                own = batch["bag"].filter(pc.equal(batch["group"], value))
+                for start in range(0, len(own), TEXTS_PER_CALL):
+                    yield _subtotals(value, own.slice(start, TEXTS_PER_CALL))
 
     def from_whole(whole: DataFrame) -> DataFrame:
         schema = "group int, term string, total_count bigint, doc_freq bigint"
-        return whole.select(group, "text").mapInArrow(total_per_batch, schema)
+        return whole.select(group, "bag").mapInArrow(total_per_batch, schema)
 
     def from_parts(parts: DataFrame) -> DataFrame:
-        counts = _count_across_parts(parts, contracts.keys)
-        return counts.select(group, "term", F.col("tf").alias("total_count"), F.lit(1).alias("doc_freq"))
+        return parts.dropna().select(group, "term", F.col("tf").alias("total_count"), F.lit(1).alias("doc_freq"))
 
-    return contracts.derive(from_whole, from_parts)
+    return bags.derive(from_whole, from_parts)
 
 
 def sum_subtotals(subtotals: DataFrame, *by: str) -> DataFrame:
@@ -98,9 +128,9 @@ def sum_subtotals(subtotals: DataFrame, *by: str) -> DataFrame:
     return subtotals.groupBy(*by, "term").agg(*sums)
 
 
-def vocabulary_table(contracts: Contracts, size: int = VOCABULARY_SIZE) -> DataFrame:
+def vocabulary_table(bags: Bags, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent terms, ties by term, numbered in code point order."""
-    frequent = _frequent_terms(term_subtotals(contracts), contracts.names().count(), size)
+    frequent = _frequent_terms(term_subtotals(bags), bags.names().count(), size)
     entry = F.struct("term", "total_count", "doc_freq", "idf")
     ordered = frequent.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     numbered = ordered.select(F.posexplode("entries").alias("term_index", "entry"))
@@ -109,20 +139,20 @@ def vocabulary_table(contracts: Contracts, size: int = VOCABULARY_SIZE) -> DataF
 
 def term_vector(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The text's TF-IDF vector as ``struct<indices, weights>``."""
-    return batch_udf(vocabulary.weigh, "struct<indices: array<int>, weights: array<double>>", TEXTS_PER_CALL)(text)
+    return batch_udf(vocabulary.weigh, _VECTOR, TEXTS_PER_CALL)(text)
 
 
-def term_vectors(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
+def term_vectors(bags: Bags, vocabulary: Vocabulary) -> DataFrame:
     """The contracts' key columns with their ``vector``, which is empty if no term is known."""
-    return contracts.derive(
-        lambda whole: whole.select(*contracts.keys, term_vector("text", vocabulary).alias("vector")),
-        lambda parts: vectors_of_parts(parts, contracts.keys, vocabulary),
+    vector = batch_udf(vocabulary.weigh_bags, _VECTOR, TEXTS_PER_CALL)("bag").alias("vector")
+    return bags.derive(
+        lambda whole: whole.select(*bags.keys, vector), lambda parts: vectors_of_parts(parts, bags.keys, vocabulary)
     )
 
 
 def vectors_of_parts(parts: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
-    """However large a contract is, its vector gathers at most one entry per vocabulary term."""
-    known = _count_across_parts(parts, keys).join(vocabulary.lookup(parts.sparkSession), "term")
+    """From the parts of ``Bags``. However large a contract is, it gathers at most one entry per vocabulary term."""
+    known = parts.join(vocabulary.lookup(parts.sparkSession), "term")
     raw = F.expr("(1 + ln(tf)) * idf")
     weighted = known.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys))))
     entry = F.struct("term_index", "weight")
@@ -132,20 +162,41 @@ def vectors_of_parts(parts: DataFrame, keys: Sequence[str], vocabulary: Vocabula
     return parts.select(*keys).distinct().join(listed, list(keys), "left").select(*keys, vector.alias("vector"))
 
 
-def term_weights(contracts: Contracts, vocabulary: Vocabulary) -> DataFrame:
+def vector_entries() -> Column:
+    """One row per entry of ``vector``: its ``term_index`` and ``weight``."""
+    return F.inline(F.arrays_zip("vector.indices", "vector.weights")).alias("term_index", "weight")
+
+
+def term_weights(bags: Bags, vocabulary: Vocabulary) -> DataFrame:
     """The contracts' key columns with one row per vocabulary ``term`` and its ``weight``."""
-    entries = F.inline(F.arrays_zip("vector.indices", "vector.weights")).alias("term_index", "weight")
-    listed = term_vectors(contracts, vocabulary).select(*contracts.keys, entries)
-    return listed.join(vocabulary.lookup(listed.sparkSession), "term_index").select(*contracts.keys, "term", "weight")
+    listed = term_vectors(bags, vocabulary).select(*bags.keys, vector_entries())
+    return listed.join(vocabulary.lookup(listed.sparkSession), "term_index").select(*bags.keys, "term", "weight")
+
+
+def _pack(tokens: TokenStream, n_texts: int) -> pa.StructArray:
+    found = count_terms(tokens)
+    bounds = bounds_of(np.bincount(found.rows, minlength=n_texts))
+    lines = pc.binary_join_element_wise(found.terms, "", "\n").take(found.columns)
+    terms, counts = (pa.ListArray.from_arrays(bounds, values) for values in (lines, found.counts.astype(np.int32)))
+    return pa.StructArray.from_arrays([pc.binary_join(terms, ""), counts], ["terms", "counts"])
+
+
+def _unpack(bags: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """For each entry of the bags: its term, the row of its bag, and its count."""
+    terms, counts = bags.flatten()
+    lines = pc.split_pattern(terms, "\n").flatten()
+    values, bounds = flat_values(counts)
+    return lines.filter(pc.not_equal(lines, "")), np.repeat(np.arange(len(bags)), np.diff(bounds)), values
 
 
-def _subtotals(group: pa.Scalar, texts: pa.Array) -> pa.RecordBatch:
-    found = count_terms(split_tokens(texts))
+def _subtotals(group: pa.Scalar, bags: pa.StructArray) -> pa.RecordBatch:
+    terms, _, counts = _unpack(bags)
+    coded = terms.dictionary_encode()
     columns = {
-        "group": pa.repeat(group, len(found.terms)),
-        "term": found.terms,
-        "total_count": np.bincount(found.columns, found.counts).astype(np.int64),
-        "doc_freq": np.bincount(found.columns),
+        "group": pa.repeat(group, len(coded.dictionary)),
+        "term": coded.dictionary,
+        "total_count": np.bincount(coded.indices.to_numpy(), counts).astype(np.int64),
+        "doc_freq": np.bincount(coded.indices.to_numpy()),
     }
     return pa.record_batch(columns)
 
@@ -157,31 +208,28 @@ def _frequent_terms(subtotals: DataFrame, n_contracts: int, size: int) -> DataFr
     return sum_subtotals(subtotals).orderBy(F.desc("total_count"), "term").limit(size).withColumn("idf", idf)
 
 
-def _bag_of_terms(text: str) -> Column:
-    """A text's distinct terms with their counts, and its first and last token."""
+def _bag_with_edges(text: str) -> Column:
+    """A text's ``bag``, and its ``first`` and ``last`` token."""
 
-    def bag_of_terms(texts: pa.Array) -> pa.Array:
+    def bag_with_edges(texts: pa.Array) -> pa.Array:
         tokens = split_tokens(texts)
-        found = count_terms(tokens)
-        entries = pa.StructArray.from_arrays([found.terms.take(found.columns), found.counts], ["term", "tf"])
-        terms = pa.ListArray.from_arrays(bounds_of(np.bincount(found.rows, minlength=len(texts))), entries)
         bounds, codes = tokens.rows.searchsorted(np.arange(len(texts) + 1)), pa.array(tokens.codes)
         places = (pa.array(at, mask=bounds[:-1] == bounds[1:]) for at in (bounds[:-1], bounds[1:] - 1))
         edges = [tokens.spellings.take(codes.take(at)) for at in places]
-        return pa.StructArray.from_arrays([terms, *edges], ["terms", "first", "last"])
+        return pa.StructArray.from_arrays([_pack(tokens, len(texts)), *edges], ["bag", "first", "last"])
 
-    return_type = "struct<terms: array<struct<term: string, tf: bigint>>, first: string, last: string>"
-    return batch_udf(bag_of_terms, return_type, TEXTS_PER_CALL)(text)
+    return batch_udf(bag_with_edges, f"struct<bag: {_BAG}, first: string, last: string>", TEXTS_PER_CALL)(text)
 
 
 def _listed(bags: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return bags.select(*keys, F.inline("bag.terms"))
+    terms, counts = F.array_remove(F.split("bag.terms", "\n"), ""), F.col("bag.counts").cast("array<bigint>")
+    return bags.select(*keys, F.inline(F.arrays_zip(terms, counts)).alias("term", "tf"))
 
 
 def _count_across_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the parts' counts, and add the word pairs that span the seam between two parts."""
-    bags = materialize(parts.select(*keys, "position", _bag_of_terms("text").alias("bag")))
-    edges = bags.select(*keys, position_block().alias("block"), "position", "bag.first", "bag.last").dropna()
+    bags = materialize(parts.withColumn("counted", _bag_with_edges("text")).select(*keys, "position", "counted.*"))
+    edges = bags.select(*keys, position_block().alias("block"), "position", "first", "last").dropna()
     block_edges = edges.groupBy(*keys, "block").agg(
         F.min_by("first", "position").alias("first"), F.max_by("last", "position").alias("last")
     )
@@ -192,5 +240,6 @@ def _count_across_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     within_blocks = seams(edges, [*keys, "block"], "position")
     between_blocks = seams(block_edges, keys, "block")
-    counts = _listed(bags, keys).union(within_blocks).union(between_blocks)
+    names = bags.selectExpr(*keys, "string(NULL) AS term", "0 AS tf")
+    counts = _listed(bags, keys).union(within_blocks).union(between_blocks).union(names)
     return counts.groupBy(*keys, "term").agg(F.sum("tf").alias("tf"))

@@ -1,7 +1,7 @@
-"""Data-parallel training of a supplied network by local updates and averaging (McDonald et al., 2010).
+"""Data-parallel training of a linear head by local updates and averaging (McDonald et al., 2010).
 
-In an epoch, every task starts from the same weights and runs mini-batch AdamW over its own shard;
-the results are averaged. No task waits for another, so a lost executor costs only its shard's epoch.
+Every task starts from the same weights and runs mini-batch AdamW over a stretch of its own shard; then
+the results are averaged. No task waits for another, so a lost executor costs only its shard's stretch.
 """
 
 import math
@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.functions.batches import flat_values
-from clausemill.models.interfaces import Batch, Trainable, Weights
+from clausemill.functions.batches import to_matrix
+from clausemill.models.interfaces import Batch, Weights
+from clausemill.models.networks import LinearHead
 from clausemill.operators.blocks import Blocks
 from clausemill.operators.softmax import log_softmax
 from clausemill.operators.splits import SEED
@@ -25,7 +26,11 @@ _MOMENTUM, _SQUARES_MOMENTUM = 0.9, 0.999
 
 @dataclass(frozen=True)
 class Schedule:
-    """The learning rate rises over the first ``warmup_share`` of training and then falls to zero."""
+    """The learning rate rises over the first ``warmup_share`` of training and then falls to zero.
+
+    The examples are dealt into ``shards``, whose weights are averaged ``averages_per_epoch`` times in each epoch.
+    Neither follows the data or the cluster: more rows give more steps, and any cluster learns the same weights.
+    """
 
     epochs: int
     batch_size: int
@@ -33,12 +38,12 @@ class Schedule:
     weight_decay: float = 0.01
     warmup_share: float = 0.1
     seed: int = SEED
-    min_shard_rows: int = 400
-    max_shards: int = 4_096
+    shards: int = 4
+    averages_per_epoch: int = 1
 
-    def shards(self, n_rows: int) -> int:
-        """Follows from the data and not from the cluster, so that any cluster learns the same weights."""
-        return min(max(math.ceil(n_rows / self.min_shard_rows), 1), self.max_shards)
+    def __post_init__(self):
+        if min(self.epochs, self.batch_size, self.shards, self.averages_per_epoch) < 1:
+            raise ValueError("Epochs, batch size, shards and averages per epoch must each be at least 1.")
 
     def rate(self, epochs_done: float) -> float:
         progress = min(epochs_done / self.epochs, 1)
@@ -47,36 +52,40 @@ class Schedule:
         return self.learning_rate * (1 - progress) / (1 - self.warmup_share)
 
 
-def shard(examples: DataFrame, key: Sequence[str], n_rows: int, schedule: Schedule) -> Blocks:
+def shard(examples: DataFrame, key: Sequence[str], schedule: Schedule) -> Blocks:
     """Shuffle the examples into shards by a seeded hash of ``key``. Their other columns make the batches."""
     ticket = F.xxhash64(F.lit(schedule.seed), *key)
-    shuffled = examples.repartition(schedule.shards(n_rows), ticket).sortWithinPartitions(ticket)
+    shuffled = examples.repartition(schedule.shards, ticket).sortWithinPartitions(ticket)
     return Blocks(shuffled.drop(*key), _pack, _ROWS_PER_BLOCK)
 
 
 def train_epoch(
-    shards: Blocks, n_rows: int, network: Trainable, weights: Weights, schedule: Schedule, epoch_no: int
+    shards: Blocks, n_rows: int, network: LinearHead, weights: Weights, schedule: Schedule, epoch_no: int
 ) -> Weights:
-    """The weights after one more epoch: the average, by rows, of what each shard makes of them."""
-    rows_per_shard = n_rows / schedule.shards(n_rows)
+    """The weights after one more epoch. Each stretch of it ends with the shards' average, by rows."""
+    stretches = schedule.averages_per_epoch
 
-    def descend(start: Weights, blocks: Iterable[Batch]) -> list:
+    def descend(state: tuple[Weights, int], blocks: Iterable[Batch]) -> list:
+        start, stretch = state
         own = {name: values.copy() for name, values in start.items()}
         optimizers = {name: _AdamW(values, schedule.weight_decay) for name, values in own.items()}
+        shares = ({name: values[stretch::stretches] for name, values in block.items()} for block in blocks)
         seen = 0
-        for batch in _batches(blocks, schedule.batch_size, np.random.default_rng([schedule.seed, epoch_no])):
+        for batch in _batches(shares, schedule.batch_size, np.random.default_rng([schedule.seed, epoch_no])):
             size = len(batch["target"])
-            rate = schedule.rate(epoch_no - 1 + (seen + size / 2) / rows_per_shard)
+            rate = schedule.rate(epoch_no - 1 + stretch / stretches + (seen + size / 2) * schedule.shards / n_rows)
             for name, gradient in network.gradients(own, batch).items():
                 optimizers[name].step(gradient, rate)
             seen += size
         return [seen, *(values * seen for values in own.values())]
 
-    seen, *sums = shards.total(descend, weights)
-    return {name: total / seen for name, total in zip(weights, sums)}
+    for stretch in range(stretches):
+        seen, *sums = shards.total(descend, (weights, stretch))
+        weights = {name: total / seen for name, total in zip(weights, sums)} if seen else weights
+    return weights
 
 
-def validate(shards: Blocks, network: Trainable, weights: Weights, batch_size: int) -> dict[str, float]:
+def validate(shards: Blocks, network: LinearHead, weights: Weights, batch_size: int) -> dict[str, float]:
     """``loss``, ``accuracy`` and ``macro_f1``, from counts that every task makes of its own shard."""
 
     def tally(own: Weights, blocks: Iterable[Batch]) -> list:
@@ -125,24 +134,12 @@ class _AdamW:
 
 
 def _pack(batch: pa.RecordBatch) -> Batch:
-    """Token ids and masks are cached in the narrowest type that holds them, a quarter of their size."""
-
-    def as_array(column: pa.Array) -> np.ndarray:
-        if not pa.types.is_nested(column.type):
-            return column.to_numpy()
-        matrix = flat_values(column)[0].reshape(len(column), -1)
-        is_counting = matrix.dtype.kind == "i" and matrix.min() >= 0
-        return matrix.astype(np.min_scalar_type(matrix.max())) if is_counting else matrix
-
-    return {name: as_array(batch[name]) for name in batch.column_names}
+    return {"target": batch["target"].to_numpy(), "vector": to_matrix(batch["vector"], np.float32)}
 
 
 def _batches(blocks: Iterable[Batch], size: int, random: np.random.Generator | None = None) -> Iterator[Batch]:
-    def widened(values: np.ndarray) -> np.ndarray:
-        return values.astype(np.int64) if values.dtype.kind == "u" else values
-
     for block in blocks:
         n_rows = len(block["target"])
         order = random.permutation(n_rows) if random else np.arange(n_rows)
         for start in range(0, n_rows, size):
-            yield {name: widened(values[order[start : start + size]]) for name, values in block.items()}
+            yield {name: values[order[start : start + size]] for name, values in block.items()}

@@ -1,6 +1,8 @@
 """Looking up questions in a collection and answering them from what is found."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.functions.prompts import answer_request, question_message
@@ -8,6 +10,7 @@ from clausemill.functions.text import preview
 from clausemill.models.interfaces import Encoder, Generator
 from clausemill.operators.search import HITS, search_chunks, with_context
 from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, generate
+from clausemill.runtime import materialize, scratch_folder
 from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
 from clausemill.sources.store import StoredTable
 
@@ -16,11 +19,36 @@ HIT_PREVIEW_CHARS = 200
 
 def search_text(question: str, chunks: DataFrame, encoder: Encoder, k: int = HITS) -> DataFrame:
     """The ``k`` chunks nearest to one question, with a preview of each."""
-    questions = chunks.sparkSession.sql("SELECT 0L AS query_id, :question AS question", {"question": question})
-    hits = search_chunks(questions, chunks, encoder, k)
+    hits = search_chunks(_as_table(chunks.sparkSession, question), chunks, encoder, k)
     return hits.select("rank", "chunk_id", "filename", preview("text", HIT_PREVIEW_CHARS).alias("preview"), "distance")
 
 
+def ask(
+    spark: SparkSession,
+    question: str,
+    collection_folder: str,
+    encoder: Encoder,
+    generator: Generator,
+    name: str = DEFAULT_COLLECTION,
+    k: int = HITS,
+    limits: CallLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """One row: the ``question``, its hits' ``chunk_ids``, ``sources`` and ``previews`` by rank, and the ``answer``."""
+    questions, chunks = _as_table(spark, question), open_collection(spark, collection_folder, name, encoder).read()
+    hits = materialize(search_chunks(questions, chunks, encoder, k).fillna("", ["filename", "text"]))
+    passage = F.struct("rank", "filename", preview("text", HIT_PREVIEW_CHARS).alias("preview"))
+    shown = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(passage)).alias("shown"))
+    grounded = with_context(questions, hits).join(shown, "query_id", "left")
+    calls = StoredTable(spark, scratch_folder(spark, "calls"))
+    return _answered(grounded, generator, calls, replace(limits, concurrency=1, strict=True)).selectExpr(
+        "question",
+        "chunk_ids",
+        "coalesce(shown.filename, array()) AS sources",
+        "coalesce(shown.preview, array()) AS previews",
+        "answer",
+    )
+
+
 def answer_from_chunks(
     questions: DataFrame,
     chunks: DataFrame,
@@ -30,12 +58,8 @@ def answer_from_chunks(
     k: int = HITS,
     limits: CallLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """``(query_id, question, chunk_ids, context, answer)`` for every non-null question."""
-    grounded = with_context(questions, search_chunks(questions, chunks, encoder, k))
-    message = question_message(F.col("question"), F.col("context"))
-    subjects = grounded.withColumns({"text": message, "topics": F.array(F.lit("answer"))})
-    replies = generate(subjects, lambda _, text: answer_request(text), generator, calls, limits)
-    return replies.select(*grounded.columns, F.col("reply").alias("answer"))
+    """``(query_id, question, chunk_ids, context, answer)`` for every non-null question whose call succeeds."""
+    return _answered(with_context(questions, search_chunks(questions, chunks, encoder, k)), generator, calls, limits)
 
 
 def answer_questions(
@@ -57,3 +81,14 @@ def answer_questions(
     calls = StoredTable(spark, f"{output}/calls")
     answers.append(answer_from_chunks(questions, chunks, encoder, generator, calls, k, limits))
     return answers.read()
+
+
+def _as_table(spark: SparkSession, question: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.col("id").alias("query_id"), F.lit(question).alias("question"))
+
+
+def _answered(grounded: DataFrame, generator: Generator, calls: StoredTable, limits: CallLimits) -> DataFrame:
+    message = question_message(F.col("question"), F.col("context"))
+    subjects = grounded.withColumns({"text": message, "topics": F.array(F.lit("answer"))})
+    replies = generate(subjects, lambda _, text: answer_request(text), generator, calls, limits)
+    return replies.where("answered").select(*grounded.columns, F.col("reply").alias("answer"))

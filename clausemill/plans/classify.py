@@ -17,6 +17,7 @@ from clausemill.operators.inference import BATCH_SIZE, classify_contracts
 from clausemill.operators.labels import Labels
 from clausemill.operators.metrics import classification_report, classification_scores, mark_best
 from clausemill.operators.splits import FOLDS, SEED, TRAIN, VALIDATION, validation_split
+from clausemill.operators.terms import Bags
 from clausemill.runtime import side_by_side
 from clausemill.sources.store import StoredTable
 
@@ -30,22 +31,22 @@ def model_table(spark: SparkSession, model_folder: str) -> StoredTable:
 def fit_and_save(contracts: Contracts, model_folder: str, c: float = 1.0) -> StoredTable:
     """Fit the baseline on the training corpus and save it, without reports."""
     table = model_table(contracts.spark, model_folder)
-    fit_baseline(contracts.where(IS_TRAINING).materialized(), c).save(table)
+    fit_baseline(Bags.of(contracts.where(IS_TRAINING)).materialized(), c).save(table)
     return table
 
 
 def train_baseline(contracts: Contracts, model_folder: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Report the baseline's cross-validated (``cv``) and held-out (``test``) quality, and only then save it."""
     spark = contracts.spark
-    contracts = contracts.where(f"{IS_TRAINING} OR {IS_TEST}").materialized()
-    training = contracts.where(IS_TRAINING)
+    bags = Bags.of(contracts.where(f"{IS_TRAINING} OR {IS_TEST}")).materialized()
+    training = bags.where(IS_TRAINING)
     labels, model, out_of_fold = side_by_side(
         spark,
-        lambda: Labels.fit(contracts.names()),
+        lambda: Labels.fit(bags.names()),
         lambda: fit_baseline(training),
         lambda: cross_val_predict(training, folds, seed),
     )
-    stages = {"cv": out_of_fold, "test": model.predict(contracts.where(IS_TEST))}
+    stages = {"cv": out_of_fold, "test": model.predict(bags.where(IS_TEST))}
     report = classification_report(_stacked(stages, "stage"), ["stage"], labels.names)
     stored = StoredTable(spark, f"{model_folder}/report").replace(report)
     model.save(model_table(spark, model_folder))
@@ -57,7 +58,7 @@ def tune_baseline(
 ) -> DataFrame:
     """Fit one candidate per C on 80% of the training corpus, and save the best by macro F1 on the rest."""
     spark = contracts.spark
-    training = contracts.where(IS_TRAINING).materialized()
+    training = Bags.of(contracts.where(IS_TRAINING)).materialized()
     drawn = training.with_key("split", validation_split(training.names(), ["filename"], "contract_type", seed=seed))
     split, models = side_by_side(
         spark,

@@ -1,11 +1,21 @@
 """Jobs that load delivered JSON files and keep the contract table current."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clausemill.operators.contracts import CONTRACT_KEY, MIN_CLASS_SIZE, assemble, labelled_articles
+from clausemill.functions.keywords import title_type
+from clausemill.operators.contracts import (
+    CONTRACT_KEY,
+    MIN_CLASS_SIZE,
+    assemble,
+    assemble_blocks,
+    is_kept,
+    join_articles,
+    join_blocks,
+    labelled_articles,
+)
 from clausemill.operators.deliveries import (
     DELIVERY_ORDER,
     FILE_ORDER,
@@ -17,8 +27,8 @@ from clausemill.operators.deliveries import (
 )
 from clausemill.operators.questions import audit_answers
 from clausemill.operators.skew import with_offsets
-from clausemill.runtime import materialize
-from clausemill.sources.deliveries import read_deliveries
+from clausemill.runtime import materialize, stage
+from clausemill.sources.deliveries import read_deliveries, read_named_files
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CONTRACT_TYPES
 
@@ -29,7 +39,7 @@ class InvalidDeliveryError(ValueError):
 
 def validate_deliveries(deliveries: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Parse every file once, and store the rejected ones with their status in ``output/quarantine``."""
-    checked = materialize(check_files(deliveries))
+    checked = stage(check_files(deliveries), "checked-files")
     quarantine = StoredTable(deliveries.sparkSession, f"{output}/quarantine")
     rejected = quarantine.replace(rejected_files(checked).hint("rebalance"))
     if strict and (file := rejected.select("corpus", "source_file", "status").first()):
@@ -38,9 +48,7 @@ def validate_deliveries(deliveries: DataFrame, output: str, strict: bool = False
 
 
 def _read_articles(spark: SparkSession, folder: str, output: str, strict: bool) -> DataFrame:
-    # A scan task opens only a few dozen files, however small they are; this regroups them by size.
-    deliveries = read_deliveries(spark, folder).hint("rebalance")
-    return delivered_articles(validate_deliveries(deliveries, output, strict))
+    return delivered_articles(validate_deliveries(read_deliveries(spark, folder), output, strict))
 
 
 def convert_corpus(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
@@ -78,41 +86,83 @@ def load_contracts(
 ) -> DataFrame:
     """Store the whole, labelled contracts of a folder of deliveries as ``output/contracts``."""
     labelled = labelled_articles(_read_articles(spark, folder, output, strict), contract_types, min_class_size)
-    contracts = assemble(labelled, order=FILE_ORDER, by=["contract_type"])
+    contracts = assemble(labelled, order=FILE_ORDER, by=["contract_type"], block=F.col("source_file"))
     return StoredTable(spark, f"{output}/contracts").replace(contracts.select(*CONTRACT_KEY, "text", "contract_type"))
 
 
+def load_named_files(
+    spark: SparkSession,
+    files: Mapping[str, str] | str,
+    output: str,
+    min_class_size: int = MIN_CLASS_SIZE,
+    contract_types: Sequence[str] = CONTRACT_TYPES,
+    strict: bool = False,
+) -> DataFrame:
+    """Like ``load_contracts``, for files that are each a corpus: a mapping from corpus to path, or a folder.
+
+    Returns all their contracts, with the ``class_size`` of each one's type in its file and whether it was ``kept``.
+    """
+    articles = delivered_articles(validate_deliveries(read_named_files(spark, files), output, strict))
+    # A corpus is one file here, which was one row, so no group below is larger than that.
+    contracts = (
+        join_articles(articles.repartition("corpus"), FILE_ORDER)
+        .select(*CONTRACT_KEY, "text", title_type("filename", contract_types).alias("contract_type"))
+        .withColumn("contracts", F.count("*").over(Window.partitionBy("corpus", "contract_type")))
+        .withColumn("kept", is_kept(min_class_size))
+    )
+    contracts = stage(contracts.withColumnRenamed("contracts", "class_size"), "named-files")
+    StoredTable(spark, f"{output}/contracts").replace(contracts.where("kept").drop("class_size", "kept"))
+    return contracts
+
+
 def contract_table(spark: SparkSession, output: str) -> StoredTable:
+    """One row per contract, or per ``block`` of an oversized one, with its delivery and its ``action``."""
     return StoredTable(spark, f"{output}/current_contracts")
 
 
 def start_contract_table(articles: DataFrame, output: str) -> None:
-    """Store the assembled corpus as ``output/current_contracts``, ready to take deliveries."""
-    rows = assemble(articles).selectExpr(
-        *CONTRACT_KEY,
-        "text",
-        "CAST(NULL AS timestamp_ntz) AS exported_at",
-        "string(NULL) AS source_file",
-        "sha2(text, 256) AS starting_digest",
+    """Store the corpus as ``output/current_contracts``, ready to take deliveries, and digests to compare them with."""
+    spark = articles.sparkSession
+    whole, blocks = assemble_blocks(articles)
+    rows = whole.withColumn("block", F.lit(None).cast("bigint"))
+    rows = stage((rows if blocks is None else rows.unionByName(blocks)).drop("n_paragraphs"), "starting-contracts")
+    contract = Window.partitionBy(*CONTRACT_KEY)
+    digests = rows.select(*CONTRACT_KEY, "block", F.octet_length("text").alias("size"), F.md5("text").alias("digest"))
+    places = {
+        "start": F.sum(F.col("size") + 1).over(contract.orderBy("block")) - F.col("size"),
+        "total": F.sum(F.col("size") + 1).over(contract) - 1,
+    }
+    StoredTable(spark, f"{output}/starting_digests").replace(digests.withColumns(places).drop("block"))
+    origin = ("CAST(NULL AS timestamp_ntz) AS exported_at", "string(NULL) AS source_file", "'kept' AS action")
+    contract_table(spark, output).replace(rows.selectExpr("*", *origin))
+
+
+def apply_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
+    """Upsert delivered contracts into the ``contract_table`` and return it; the latest delivery of a title wins.
+
+    ``action`` compares a contract with the starting table, block by block. Rows remember their delivery, so
+    neither the order of deliveries nor repeating them makes a difference.
+    """
+    spark = deliveries.sparkSession
+    table, starting = contract_table(spark, output), StoredTable(spark, f"{output}/starting_digests").read()
+    versions = stage(latest_versions(delivered_articles(validate_deliveries(deliveries, output))), "versions")
+    agrees = F.expr("bool_and(md5(substr(binary(text), int(start), size)) = digest) AS agrees")
+    equally_long = versions.withColumn("total", F.octet_length("text")).join(starting, [*CONTRACT_KEY, "total"])
+    action = "CASE WHEN start IS NULL THEN 'inserted' WHEN agrees THEN 'unchanged' ELSE 'updated' END AS action"
+    judged = (
+        newer_than(versions, table)
+        .join(starting.where("start = 1").select(*CONTRACT_KEY, "start"), CONTRACT_KEY, "left")
+        .join(equally_long.groupBy(*CONTRACT_KEY).agg(agrees), CONTRACT_KEY, "left")
     )
-    contract_table(articles.sparkSession, output).replace(rows)
+    table.merge(judged.selectExpr(*CONTRACT_KEY, "text", "bigint(NULL) AS block", *DELIVERY_ORDER, action), CONTRACT_KEY)
+    return table.read()
 
 
 def merge_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
-    """Upsert delivered contracts into ``output/current_contracts``; the latest delivery of a title wins.
-
-    Returns the table with each row's ``action`` relative to the starting table. Rows remember their
-    delivery, so neither the order of deliveries nor repeating them makes a difference.
-    """
-    table = contract_table(deliveries.sparkSession, output)
-    stored = table.read().select(*CONTRACT_KEY, *DELIVERY_ORDER, "starting_digest")
-    versions = latest_versions(delivered_articles(validate_deliveries(deliveries, output)))
-    table.merge(newer_than(versions, stored), on=CONTRACT_KEY)
-    action = """CASE WHEN source_file IS NULL THEN 'kept'
-                     WHEN starting_digest IS NULL THEN 'inserted'
-                     WHEN starting_digest = sha2(text, 256) THEN 'unchanged'
-                     ELSE 'updated' END AS action"""
-    return table.read().selectExpr(*CONTRACT_KEY, "text", "source_file", action)
+    """``apply_deliveries``, returning each contract as one text with its ``source_file`` and ``action``."""
+    rows, origin = apply_deliveries(deliveries, output), ["source_file", "action"]
+    whole = rows.where("block IS NULL").select(*CONTRACT_KEY, "text", *origin)
+    return whole.unionByName(join_blocks(rows.where("block IS NOT NULL"), origin))
 
 
 def audit_annotations(articles: DataFrame, output: str) -> DataFrame:

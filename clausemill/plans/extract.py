@@ -1,9 +1,9 @@
 """Jobs that extract clauses with a language model or a span model, and score them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.answers import matches_gold, says_not_found
@@ -23,9 +23,12 @@ from clausemill.operators.questions import (
     asked_clauses,
     is_short,
     per_clause,
+    per_question,
 )
 from clausemill.operators.replies import pending_requests
+from clausemill.operators.skew import salted_lookup
 from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, generate
+from clausemill.runtime import materialize
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES, NOT_FOUND, UNKNOWN
 
@@ -74,19 +77,20 @@ def evaluate_extractors(
 ) -> DataFrame:
     """Put the same questions to the ``span`` model and the ``llm``, and store the ``comparison``.
 
-    Without a generator, that model is listed as ``skipped``.
+    Without a generator, that model is listed as ``skipped``. A stored prediction is reused only for a model of
+    the same name and the same question and context, and is judged against the annotation as it is now.
     """
     spark = paragraphs.sparkSession
-
-    def judge(model: str, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        predictions = _predict_once(paragraphs, predict, StoredTable(spark, f"{output}/{model}_predictions"))
-        return _judged(predictions).withColumn("model", F.lit(model))
-
-    judged = judge("span", lambda asked: extract_spans(asked, tokenizer, span_model, batch_size))
+    spans = _span_predictions(paragraphs, tokenizer, span_model, batch_size, f"{output}/span_predictions")
+    predictions = spans.withColumn("model", F.lit("span"))
     if generator is None:
         log.warning("No generator was given, so the language model is skipped.")
     else:
-        judged = judged.unionByName(judge("llm", lambda asked: _generated_answers(asked, generator, output, limits)))
+        answers = _generated_answers(paragraphs, generator, output, limits)
+        answers = StoredTable(spark, f"{output}/llm_predictions").replace(answers)
+        predictions = predictions.join(answers, QUESTION_KEY, "left_semi")
+        predictions = predictions.unionByName(answers.withColumn("model", F.lit("llm")))
+    judged = _judged(predictions)
     scores = extraction_scores(judged, ["model"], groups=spark.sql("VALUES ('span'), ('llm') AS models(model)"))
     skipped = (F.col("model") == "llm") & F.lit(generator is None)
     return StoredTable(spark, f"{output}/comparison").replace(scores.withColumn("skipped", skipped))
@@ -103,7 +107,8 @@ def extract_from_long(
     long = paragraphs.where(~is_short(piece.size))
     texts = long.select(*PARAGRAPH_KEY, asked_clauses().alias("topics"), F.col("context").alias("text"))
     finds = _earliest_finds(cut_texts(texts, piece), PARAGRAPH_KEY, generator, output, limits)
-    return finds.withColumnRenamed("wording", "predicted").fillna(NOT_FOUND, "predicted")
+    complete = finds.where("answered").drop("answered")
+    return complete.withColumnRenamed("wording", "predicted").fillna(NOT_FOUND, "predicted")
 
 
 def review_contracts(
@@ -119,16 +124,17 @@ def review_contracts(
     """Settle each contract's type and extract every tracked clause from its whole text, into ``output/review``.
 
     It needs no annotations. The classifier decides only where the title names no type, and
-    contracts that are in the table already are skipped.
+    contracts that are in the table already are skipped. One with a failed request is left for the next run.
     """
     review = StoredTable(contracts.spark, f"{output}/review")
     if review.exists():
-        reviewed = review.read().select(*CONTRACT_KEY)
-        contracts = contracts.transform(lambda rows: rows.join(reviewed, CONTRACT_KEY, "left_anti"))
+        contracts = _unreviewed(contracts, review.read())
     contracts = contracts.with_key("title_type", title_type("filename", contract_types))
 
     pieces = cut_contracts(contracts).withColumn("topics", constant(list(clause_types), "array<string>"))
     finds = _earliest_finds(pieces, [*CONTRACT_KEY, "title_type"], generator, output, limits)
+    is_complete = F.bool_and("answered").over(Window.partitionBy(*CONTRACT_KEY))
+    finds = finds.withColumn("answered", is_complete).where("answered")
     is_untyped = F.col("title_type") == UNKNOWN
     guesses = classify_contracts(contracts.where(is_untyped), tokenizer, classifier).select(*CONTRACT_KEY, "predicted")
     review.append(
@@ -143,6 +149,15 @@ def review_contracts(
     return review.read()
 
 
+def _unreviewed(contracts: Contracts, review: DataFrame) -> Contracts:
+    """The parts of an oversized contract all have one title, so they are looked up with a salt."""
+    reviewed = review.select(*CONTRACT_KEY).distinct().withColumn("reviewed", F.lit(True))
+    parts = contracts.parts
+    if parts is not None:
+        parts = salted_lookup(parts, reviewed, CONTRACT_KEY, "position").where("reviewed IS NULL").drop("reviewed")
+    return Contracts(contracts.whole.join(reviewed, CONTRACT_KEY, "left_anti"), parts)
+
+
 def _judged(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("correct", matches_gold(F.col("gold"), F.col("predicted")))
 
@@ -156,7 +171,8 @@ def _generated_answers(paragraphs: DataFrame, generator: Generator, output: str,
     questions = F.expr("transform(questions, qa -> struct(qa.qa_pos, qa.clause, qa.gold)) AS questions")
     topics = asked_clauses().alias("topics")
     subjects = paragraphs.select(*PARAGRAPH_KEY, questions, F.col("context").alias("text"), topics)
-    return _ask(subjects, generator, output, limits).selectExpr(
+    replies = _ask(subjects, generator, output, limits).where("answered")
+    return replies.selectExpr(
         *PARAGRAPH_KEY, "inline(filter(questions, qa -> qa.clause = topic))", "coalesce(reply, '') AS predicted"
     )
 
@@ -169,14 +185,21 @@ def _earliest_finds(
     return (
         _ask(pieces, generator, output, limits)
         .groupBy(*keys, F.col("topic").alias("clause"))
-        .agg((F.max("piece_no") + 1).alias("n_pieces"), F.min(find).alias("find"))
-        .select(*keys, "clause", "n_pieces", "find.*")
+        .agg(F.expr("max(piece_no) + 1 AS n_pieces"), F.min(find).alias("find"), F.expr("bool_and(answered) AS answered"))
+        .select(*keys, "clause", "n_pieces", "find.*", "answered")
     )
 
 
-def _predict_once(paragraphs: DataFrame, predict: Callable[[DataFrame], DataFrame], table: StoredTable) -> DataFrame:
-    """The paragraphs' predictions, of which only those that ``table`` lacks are computed and added."""
-    if not table.exists():
-        return table.append(predict(paragraphs))
-    table.append(predict(paragraphs.join(table.read().select(*PARAGRAPH_KEY), PARAGRAPH_KEY, "left_anti")))
-    return table.read().join(paragraphs.select(*PARAGRAPH_KEY), PARAGRAPH_KEY, "left_semi")
+def _span_predictions(
+    paragraphs: DataFrame, tokenizer: Tokenizer, model: SpanModel, batch_size: int, path: str
+) -> DataFrame:
+    """The paragraphs' predictions, of which only those that the table lacks are computed and added."""
+    table = StoredTable(paragraphs.sparkSession, path)
+    asked = F.to_json(F.struct("context", "questions.qa_pos", "questions.question"))
+    paragraphs = paragraphs.withColumn("input_id", F.sha2(F.concat(F.lit(f"{model.name} {tokenizer.name}"), asked), 256))
+    key = [*PARAGRAPH_KEY, "input_id"]
+    questions = materialize(per_question(paragraphs).select(*key, "qa_pos", "clause", "gold"))
+    missing = paragraphs.join(table.read().select(*key), key, "left_anti") if table.exists() else paragraphs
+    found = extract_spans(missing.drop("input_id"), tokenizer, model, batch_size).drop("clause", "gold")
+    table.append(found.join(questions.drop("clause", "gold"), QUESTION_KEY))
+    return questions.join(table.read(), [*key, "qa_pos"]).drop("input_id")

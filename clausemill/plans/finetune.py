@@ -1,4 +1,4 @@
-"""Jobs that train a network epoch by epoch across the cluster and keep the best epoch.
+"""Jobs that train a classification head over a frozen encoder across the cluster, and apply it later.
 
 Weights and validation measures are saved after every epoch, and a restart continues from there.
 """
@@ -6,7 +6,7 @@ Weights and validation measures are saved after every epoch, and a restart conti
 import hashlib
 import io
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,26 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, to_matrix
-from clausemill.models.interfaces import Encoder, Trainable, Weights
+from clausemill.functions.keywords import title_type
+from clausemill.models.interfaces import Encoder, Weights
 from clausemill.models.networks import LinearHead
 from clausemill.operators.blocks import Blocks
-from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts
+from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts, join_articles
+from clausemill.operators.deliveries import delivered_articles
 from clausemill.operators.inference import embedding
-from clausemill.operators.labels import Labels, NothingToLearnError, decode_label, require_two_types
-from clausemill.operators.metrics import COMPARED_DECIMALS, classification_report
+from clausemill.operators.labels import Labels, NothingToLearnError, decode_label
+from clausemill.operators.metrics import COMPARED_DECIMALS
 from clausemill.operators.splits import TRAIN, VALIDATION, validation_split
 from clausemill.operators.tokens import MAX_LENGTH
 from clausemill.operators.training import Schedule, shard, train_epoch, validate
-from clausemill.operators.windows import WINDOW_KEY
-from clausemill.plans.datasets import SKIPPED
+from clausemill.plans.corpus import validate_deliveries
 from clausemill.runtime import materialize, side_by_side
 from clausemill.sources.files import Folder
 from clausemill.sources.store import StoredTable
+from clausemill.taxonomy import CONTRACT_TYPES
 
 HEAD_SCHEDULE = Schedule(epochs=10, batch_size=8, learning_rate=0.05)
-CLASSIFIER_SCHEDULE = Schedule(epochs=10, batch_size=16, learning_rate=0.03)
-SPAN_SCHEDULE = Schedule(epochs=3, batch_size=16, learning_rate=0.05, min_shard_rows=3_000)
-
 HISTORY_SCHEMA = "epoch_no int, loss double, accuracy double, macro_f1 double, best boolean"
 
 log = logging.getLogger(__name__)
@@ -42,11 +41,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FinalModel:
-    """The kept epoch of a run. ``labels`` is empty for a span model."""
+    """The kept epoch of a run, with its labels and the name of the encoder that it was trained over."""
 
     epoch_no: int
     weights: Weights
     labels: list[str]
+    encoder: str
 
     @classmethod
     def load(cls, spark: SparkSession, model_folder: str) -> "FinalModel":
@@ -54,72 +54,67 @@ class FinalModel:
         if final is None:
             raise FileNotFoundError(f"There is no finished model in {model_folder}. Train one first.")
         weights, _ = _read_epoch(Folder(spark, model_folder), final["file"])
-        return cls(final["epoch_no"], weights, final["labels"])
+        return cls(final["epoch_no"], weights, final["labels"], final["encoder"])
 
+    def predict(self, contracts: Contracts, encoder: Encoder) -> DataFrame:
+        """The contracts' key columns with the ``predicted`` type and the model's ``epoch_no``."""
+        if encoder.name != self.encoder:
+            raise ValueError(f"This head was trained over the encoder {self.encoder}; use the same one.")
+        network, weights = LinearHead(encoder.dimensions, len(self.labels)), self.weights
 
-def train_encoder_head(
+        def choose(vectors: pa.Array) -> pa.Array:
+            return pa.array(network.logits(weights, {"vector": to_matrix(vectors)}).argmax(axis=1), pa.int32())
+
+        predicted = decode_label(batch_udf(choose, "int", batch_size=1_024)("vector"), self.labels)
+        outcome = {"predicted": predicted, "epoch_no": F.lit(self.epoch_no)}
+        return _features(contracts, encoder).withColumns(outcome).drop("vector")
+
+
+def fit_head(
     contracts: Contracts, encoder: Encoder, model_folder: str, schedule: Schedule = HEAD_SCHEDULE
-) -> DataFrame:
-    """Train a linear layer over a frozen encoder on the training corpus, and label the test corpus with it."""
-    openings = contracts.where(f"{IS_TRAINING} OR {IS_TEST}").openings(MAX_LENGTH - 2)
-    features = materialize(openings.withColumn("vector", embedding("text", encoder)).drop("text"))
-    training = features.where(IS_TRAINING)
+) -> FinalModel:
+    """Train a linear layer on the training corpus, and save the epoch with the highest validation macro F1."""
+    training = materialize(_features(contracts.where(IS_TRAINING), encoder))
     labels, split = side_by_side(
-        features.sparkSession,
+        contracts.spark,
         lambda: Labels.fit(training).for_training(),
         lambda: validation_split(training, ["filename"], "contract_type", seed=schedule.seed),
     )
     target = F.col("label").alias("target")
     examples = labels.encode(training).select("filename", split.alias("split"), target, "vector")
-    network = LinearHead(encoder.dimensions, len(labels.names))
-    final = _train(examples, ["filename"], network, schedule, model_folder, _highest_macro_f1, labels.names)
-    predicted = decode_label(_best_choice(network, final.weights, vector=np.float64), labels.names)
-    return features.where(IS_TEST).select(
-        "filename", "contract_type", predicted.alias("predicted"), F.lit(final.epoch_no).alias("epoch_no")
-    )
+    return _train(examples, encoder, labels.names, schedule, model_folder)
 
 
-def finetune_classifier(
-    spark: SparkSession,
-    dataset_folder: str,
-    make_network: Callable[[int], Trainable],
-    model_folder: str,
-    schedule: Schedule = CLASSIFIER_SCHEDULE,
+def train_encoder_head(
+    contracts: Contracts, encoder: Encoder, model_folder: str, schedule: Schedule = HEAD_SCHEDULE
 ) -> DataFrame:
-    """Fine-tune on a prepared classifier dataset and keep the epoch with the highest validation macro F1.
+    """``fit_head``, and the test corpus as that model labels it."""
+    model = fit_head(contracts, encoder, model_folder, schedule)
+    predictions = model.predict(contracts.where(IS_TEST), encoder)
+    return predictions.select("filename", "contract_type", "predicted", "epoch_no")
 
-    ``make_network`` is given the number of classes. Returns the history, and stores the kept epoch's
-    per-type validation report as ``model_folder/report``.
-    """
-    dataset = StoredTable(spark, f"{dataset_folder}/examples")
-    examples, labels = dataset.read().withColumnRenamed("label", "target"), dataset.notes()["labels"]
-    require_two_types(labels)
-    network = make_network(len(labels))
-    final = _train(examples, ["filename"], network, schedule, model_folder, _highest_macro_f1, labels)
-    choice = _best_choice(network, final.weights, input_ids=np.int64, attention_mask=np.int64)
-    predictions = examples.where(F.col("split") == VALIDATION).select(
-        decode_label(F.col("target"), labels).alias("truth"), decode_label(choice, labels).alias("predicted")
-    )
-    StoredTable(spark, f"{model_folder}/report").replace(classification_report(predictions, labels=labels))
-    return _history(spark, model_folder).read()
 
-
-def finetune_span_model(
-    spark: SparkSession, dataset_folder: str, network: Trainable, model_folder: str, schedule: Schedule = SPAN_SCHEDULE
+def classify_deliveries(
+    deliveries: DataFrame,
+    encoder: Encoder,
+    model_folder: str,
+    output: str,
+    contract_types: Sequence[str] = CONTRACT_TYPES,
 ) -> DataFrame:
-    """Fine-tune on a prepared question-answering dataset and keep the epoch with the lowest validation loss.
+    """Label each contract of each valid file with a saved head, beside the type that its title names.
 
-    Returns the history, in which ``accuracy`` is the share of start and end positions hit exactly.
+    The result is stored as ``output/predictions``, and invalid files go to ``output/quarantine``.
     """
-    windows = StoredTable(spark, f"{dataset_folder}/examples").read().where(F.col("subset") != SKIPPED)
-    target = F.array("start_position", "end_position").alias("target")
-    examples = windows.select(*WINDOW_KEY, "split", target, "input_ids", "attention_mask")
-    _train(examples, WINDOW_KEY, network, schedule, model_folder, lambda measures: measures["loss"])
-    return _history(spark, model_folder).read().drop("macro_f1")
+    spark = deliveries.sparkSession
+    model = FinalModel.load(spark, model_folder)
+    articles = delivered_articles(validate_deliveries(deliveries, output))
+    contracts = Contracts(join_articles(articles, ["article_pos"], by=["source_file"]).drop("n_paragraphs"))
+    predictions = model.predict(contracts.with_key("title_type", title_type("filename", contract_types)), encoder)
+    return StoredTable(spark, f"{output}/predictions").replace(predictions)
 
 
-def _highest_macro_f1(measures: dict) -> float:
-    return -measures["macro_f1"]
+def _features(contracts: Contracts, encoder: Encoder) -> DataFrame:
+    return contracts.openings(MAX_LENGTH - 2).withColumn("vector", embedding("text", encoder)).drop("text")
 
 
 def _history(spark: SparkSession, model_folder: str) -> StoredTable:
@@ -127,25 +122,20 @@ def _history(spark: SparkSession, model_folder: str) -> StoredTable:
 
 
 def _train(
-    examples: DataFrame,
-    key: Sequence[str],
-    network: Trainable,
-    schedule: Schedule,
-    model_folder: str,
-    badness: Callable[[dict], float],
-    labels: Sequence[str] = (),
+    examples: DataFrame, encoder: Encoder, labels: Sequence[str], schedule: Schedule, model_folder: str
 ) -> FinalModel:
     """Run the epochs that are not saved yet, then publish the history together with the best of them."""
     spark = examples.sparkSession
     folder = Folder(spark, model_folder)
     sizes, checksum = _measure_sides(examples)
-    weights = network.initial_weights(np.random.default_rng(schedule.seed))
-    # Saved epochs are resumed only by a run with the same examples, schedule and kind of network.
-    identity = (sizes, checksum, schedule, type(network).__name__, [values.shape for values in weights.values()])
+    network = LinearHead(encoder.dimensions, len(labels))
+    weights = network.initial_weights()
+    # Saved epochs are resumed only by a run with the same examples, schedule and labels.
+    identity = (sizes, checksum, schedule, labels)
     epoch_file = f"epochs/{hashlib.sha256(repr(identity).encode()).hexdigest()[:12]}/{{:03d}}.npz".format
 
     def shards_of(side: str) -> Blocks:
-        return shard(examples.where(F.col("split") == side).drop("split"), key, sizes[side], schedule)
+        return shard(examples.where(F.col("split") == side).drop("split"), ["filename"], schedule)
 
     history = []
     with shards_of(TRAIN) as training, shards_of(VALIDATION) as validation:
@@ -159,9 +149,9 @@ def _train(
             log.info("Epoch %d of %d: %s", epoch_no, schedule.epochs, measures)
             history.append({"epoch_no": epoch_no, **measures})
 
-    best = min(history, key=lambda measures: round(badness(measures), COMPARED_DECIMALS))["epoch_no"]
+    best = max(history, key=lambda measures: round(measures["macro_f1"], COMPARED_DECIMALS))["epoch_no"]
     rows = pa.Table.from_pylist([measures | {"best": measures["epoch_no"] == best} for measures in history])
-    notes = {"final": {"epoch_no": best, "file": epoch_file(best), "labels": list(labels)}}
+    notes = {"final": {"epoch_no": best, "file": epoch_file(best), "labels": list(labels), "encoder": encoder.name}}
     _history(spark, model_folder).replace(spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1), notes=notes)
     return FinalModel.load(spark, model_folder)
 
@@ -185,13 +175,3 @@ def _read_epoch(folder: Folder, name: str) -> tuple[Weights, dict[str, float]]:
     with np.load(io.BytesIO(folder.read(name))) as saved:
         weights = {part.removeprefix("weights."): saved[part] for part in saved if part.startswith("weights.")}
         return weights, {part: float(saved[part]) for part in saved if not part.startswith("weights.")}
-
-
-def _best_choice(network: Trainable, weights: Weights, **inputs: type) -> Column:
-    """The network's choice for each row, as a column; ``inputs`` gives its input columns and their types."""
-
-    def choose(*columns: pa.Array) -> pa.Array:
-        batch = {name: to_matrix(column, dtype) for (name, dtype), column in zip(inputs.items(), columns)}
-        return pa.array(network.logits(weights, batch).argmax(axis=-1), pa.int32())
-
-    return batch_udf(choose, "int", batch_size=64)(*inputs)

@@ -3,6 +3,7 @@
 Calls are slow and paid for, and Spark may run any part of a plan twice. So replies go into a stored
 log before anything uses them. The log is keyed by the content of a request: equal texts share one
 call, a restart sends only what is missing, and a changed text or prompt is asked afresh.
+A request that keeps failing holds up no other: it is listed in a table beside the log.
 """
 
 import logging
@@ -17,18 +18,20 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.prompts import flat_request
 from clausemill.models.interfaces import Generator
+from clausemill.operators.skew import salted_lookup
 from clausemill.runtime import materialize, scratch_folder
 from clausemill.sources.store import StoredTable
 
-_LOG_COLUMNS = ("text_id", "topic", "reply", "error")
-_MAX_WAVES = 1_000
+_REQUEST = ["text_id", "topic"]
+_LOG_COLUMNS = (*_REQUEST, "reply", "error")
 _FAILURES_BEFORE_GIVING_UP = 10
+_GAVE_UP = f"{_FAILURES_BEFORE_GIVING_UP} failures in a row, the last one "
 
 log = logging.getLogger(__name__)
 
 
 class GenerationError(RuntimeError):
-    """Some calls kept failing. The replies that did arrive are stored, so run the job again."""
+    """The service seems dead, or a call failed under strict limits. The replies that did arrive are stored."""
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,14 @@ class CallLimits:
     """At most ``concurrency`` calls run at once, and each is tried ``attempts`` times with doubling pauses.
 
     Replies are stored after every wave of about ``texts_per_wave`` texts, which bounds what a crash can lose.
+    With ``strict``, a job fails after its last wave if any request did, instead of leaving those out of its results.
     """
 
     concurrency: int = 8
     attempts: int = 3
     pause_seconds: float = 1.0
     texts_per_wave: int = 100_000
+    strict: bool = False
 
     def __post_init__(self):
         if min(self.concurrency, self.attempts, self.texts_per_wave) < 1:
@@ -61,21 +66,40 @@ def generate(
     """Send ``request(topic, text)`` for every row's ``text`` and each of its ``topics``.
 
     Topics come from a short fixed list, such as the clause types; a text is shuffled once for all of
-    them. Returns the other columns of ``subjects`` with one row per ``topic`` and its ``reply``.
+    them. Returns the other columns of ``subjects`` with one row per ``topic``, its ``reply``, and whether
+    it was ``answered`` at all. Requests that were not are listed in ``failed_requests(calls)``.
     """
     template = F.to_json(request(F.lit(""), F.lit("")))
     text_id = F.sha2(F.concat(F.lit(generator.name), template, "text"), 256)
-    subjects = materialize(subjects.withColumn("text_id", text_id))
-    n_waves = min(math.ceil(subjects.count() / limits.texts_per_wave), _MAX_WAVES)
+    subjects = materialize(subjects.withColumns({"text_id": text_id, "row_no": F.monotonically_increasing_id()}))
+    n_waves, last_error = math.ceil(subjects.count() / limits.texts_per_wave), None
     for number, wave in enumerate(_waves(_unanswered(subjects, calls), n_waves), start=1):
         dealt = wave.repartition(limits.concurrency, "text_id").withColumn("topic", F.explode("topics"))
-        requests = dealt.select("text_id", "topic", *flat_request(request(F.col("topic"), F.col("text"))))
+        is_retry = F.array_contains("failed_before", F.col("topic")).alias("is_retry")
+        requests = dealt.select("text_id", "topic", is_retry, *flat_request(request(F.col("topic"), F.col("text"))))
         logged = calls.append(_send(requests, generator, limits))
-        if failure := logged.where("error IS NOT NULL").select("error").first():
-            raise GenerationError(f"Calls to {generator.name} failed ({failure.error}); see {calls.folder.path}.")
+        error, is_dead = logged.agg(F.max("error"), F.bool_or(F.col("error").startswith(_GAVE_UP))).first()
+        last_error = error or last_error
         log.info("Stored wave %d of %d from %s.", number, max(n_waves, 1), generator.name)
+        if is_dead:
+            break
+
+    failures = failed_requests(calls)
+    if last_error or failures.exists():
+        _list_failures(subjects, calls, failures)
+    if last_error:
+        report = f"Calls to {generator.name} failed ({last_error}); see {failures.folder.path}."
+        if is_dead or limits.strict:
+            raise GenerationError(report)
+        log.warning("%s They are left out of the results, and the next run tries them again.", report)
     asked = subjects.withColumn("topic", F.explode("topics")).drop("text", "topics")
-    return asked.join(_replies(calls), ["text_id", "topic"]).drop("text_id")
+    replied = salted_lookup(asked, _replies(calls).withColumn("answered", F.lit(True)), _REQUEST, salt_by="row_no")
+    return replied.fillna(False, "answered").drop("text_id", "row_no")
+
+
+def failed_requests(calls: StoredTable) -> StoredTable:
+    """The requests that were sent and still have no reply, with their ``text``, ``topic`` and ``error``."""
+    return StoredTable(calls.spark, f"{calls.folder.path}_failed")
 
 
 def _replies(calls: StoredTable) -> DataFrame:
@@ -83,15 +107,27 @@ def _replies(calls: StoredTable) -> DataFrame:
     return calls.read().where("error IS NULL").drop("error")
 
 
+def _list_failures(subjects: DataFrame, calls: StoredTable, failures: StoredTable) -> None:
+    errors = calls.read().where("error IS NOT NULL").groupBy(*_REQUEST).agg(F.max("error").alias("error"))
+    texts = subjects.select("text_id", "text")
+    texts = texts.union(failures.read().select(*texts.columns)) if failures.exists() else texts
+    open_errors = errors.join(_replies(calls), _REQUEST, "left_anti")
+    failures.replace(open_errors.join(texts.dropDuplicates(["text_id"]), "text_id"))
+
+
 def _unanswered(subjects: DataFrame, calls: StoredTable) -> DataFrame:
+    """Each distinct text with the ``topics`` still to ask, and those that ``failed_before``."""
     distinct = subjects.groupBy("text_id").agg(
         F.first("text").alias("text"), F.expr("array_distinct(flatten(collect_set(sort_array(topics)))) AS topics")
     )
+    none = F.array().cast("array<string>")
     if not calls.exists():
-        return distinct
-    answered = _replies(calls).groupBy("text_id").agg(F.collect_set("topic").alias("answered"))
-    remaining = F.array_except("topics", F.coalesce("answered", F.array()))
-    return distinct.join(answered, "text_id", "left").withColumn("topics", remaining).where("size(topics) > 0")
+        return distinct.withColumn("failed_before", none)
+    outcomes = {"answered": "error IS NULL", "failed_before": "error IS NOT NULL"}
+    topics_by_outcome = (F.expr(f"collect_set(topic) FILTER (WHERE {test}) AS {name}") for name, test in outcomes.items())
+    known = distinct.join(calls.read().groupBy("text_id").agg(*topics_by_outcome), "text_id", "left")
+    known = known.withColumns({name: F.coalesce(name, none) for name in outcomes})
+    return known.withColumn("topics", F.array_except("topics", "answered")).where("size(topics) > 0")
 
 
 def _waves(pending: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -118,18 +154,21 @@ def _send(requests: DataFrame, generator: Generator, limits: CallLimits) -> Data
         return None, error
 
     def send_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task that meets nothing but failures stops calling; what it leaves out stays unanswered."""
+        """A task that meets nothing but failures stops calling; what it leaves out stays unanswered.
+
+        A request that failed in an earlier run says nothing about the service, so it does not count.
+        """
         failures_in_a_row = 0
         for batch in batches:
             text_ids, topics, *arguments = batch.columns
             replies, errors = [], []
-            for request in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in arguments)):
+            for is_retry, *request in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in arguments)):
                 if failures_in_a_row >= _FAILURES_BEFORE_GIVING_UP:
                     break
                 reply, error = call(*request)
+                failures_in_a_row = 0 if error is None else failures_in_a_row + (not is_retry)
                 replies.append(reply)
-                errors.append(error)
-                failures_in_a_row = 0 if error is None else failures_in_a_row + 1
+                errors.append(_GAVE_UP + error if failures_in_a_row >= _FAILURES_BEFORE_GIVING_UP else error)
             sent = len(replies)
             columns = [text_ids[:sent], topics[:sent], pa.array(replies, pa.string()), pa.array(errors, pa.string())]
             yield pa.record_batch(columns, names=_LOG_COLUMNS)

@@ -1,7 +1,6 @@
 """Jobs that build and maintain a collection of embedded chunks, and the indexes over it."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from clausemill.functions.text import Sliding
 from clausemill.functions.vectors import DIMENSIONS, is_finite, is_searchable
 from clausemill.models.interfaces import Encoder
-from clausemill.operators.cells import MAX_CELLS, Cells
+from clausemill.operators.cells import FAN_OUT, Cells, CellTree
 from clausemill.operators.chunks import CHUNK, chunk_contracts
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.inference import embedding
@@ -17,7 +16,7 @@ from clausemill.operators.neighbours import TopK
 from clausemill.operators.search import HITS, question_vectors, searchable_items
 from clausemill.operators.skew import salted_lookup
 from clausemill.plans.answer import search_text
-from clausemill.runtime import collect_bounded, materialize
+from clausemill.runtime import collect_if_small
 from clausemill.sources.collection import DEFAULT_COLLECTION, encoder_note, open_collection
 from clausemill.sources.store import StoredTable
 
@@ -26,6 +25,8 @@ CHUNK_COLUMNS = ["chunk_id", "text", "filename", "contract_type"]
 TRIAL_QUESTION = "What is the governing law?"
 TRIAL_HITS = 3
 TOPIC_CELLS = 16
+LEAF_ROWS, PROBES = 4, 16
+_MAX_LISTED_CELLS = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,23 @@ def embedded(chunks: DataFrame, encoder: Encoder) -> DataFrame:
     return chunks.select(*CHUNK_COLUMNS, embedding("text", encoder).alias("embedding"))
 
 
-def import_collection(chunks: DataFrame, folder: str, name: str = DEFAULT_COLLECTION) -> None:
-    """Store chunks that are embedded already as a collection, replacing one of the same name."""
-    StoredTable(chunks.sparkSession, f"{folder}/{name}").replace(chunks.select(*CHUNK_COLUMNS, "embedding"))
+def import_collection(
+    chunks: DataFrame, folder: str, name: str = DEFAULT_COLLECTION, encoder: Encoder | None = None
+) -> None:
+    """Store chunks that are embedded already, by ``encoder`` if it is known, replacing a collection of that name."""
+    notes = encoder_note(encoder) if encoder else {"encoder": None}
+    StoredTable(chunks.sparkSession, f"{folder}/{name}").replace(chunks.select(*CHUNK_COLUMNS, "embedding"), notes=notes)
+
+
+def reembed_collection(spark: SparkSession, encoder: Encoder, folder: str, name: str = DEFAULT_COLLECTION) -> DataFrame:
+    """Move a collection to another encoder, from its stored texts. A chunk without a text gets no vector.
+
+    The vectors and the encoder's name change in one step, so no reader ever sees a mix. Nothing is shuffled.
+    """
+    collection = open_collection(spark, folder, name)
+    chunks = collection.read().withColumn("embedding", embedding(F.coalesce("text", F.lit("")), encoder))
+    chunks = chunks.withColumn("embedding", F.when(F.col("text").isNotNull(), F.col("embedding")))
+    return collection.replace(chunks, notes=encoder_note(encoder))
 
 
 def add_contracts(
@@ -125,33 +140,41 @@ def cluster_collection(
     return StoredTable(spark, f"{output}/chunks").replace(placed, partition_by=["cell"])
 
 
-def build_approximate_index(chunks: DataFrame, output: str, dimensions: int = DIMENSIONS) -> None:
-    """Store the chunks' vectors ordered by cell, so that a search can skip the cells it does not probe."""
-    spark = chunks.sparkSession
-    items = searchable_items(chunks, dimensions=dimensions)
-    cells = Cells.fit_for_search(items, items.count())
-    vectors = StoredTable(spark, f"{output}/vectors")
-    # The vectors name the centres that belong to them, so a rebuild that stops halfway spoils nothing.
-    build = vectors.notes().get("build", 0) + 1
-    cells.save(StoredTable(spark, f"{output}/cells_{build}"))
-    placed = items.withColumn("scope", cells.place("vector")["cell"])
-    vectors.replace(placed.hint("rebalance", "scope").sortWithinPartitions("scope"), notes={"build": build})
+def build_approximate_index(
+    chunks: DataFrame, output: str, dimensions: int = DIMENSIONS, leaf_rows: int = LEAF_ROWS, fan_out: int = FAN_OUT
+) -> None:
+    """Store a tree of cells and the chunks' vectors as one table, ordered so that a search can skip most of it."""
+    items = searchable_items(chunks, F.lit(None).cast("string").alias("source"), dimensions=dimensions)
+    tree = CellTree.build(items, leaf_rows, fan_out)
+    rows = tree.cells.unionByName(tree.items.withColumn("level", F.lit(tree.depth))).drop("source")
+    ordered = rows.repartitionByRange("level", "scope", "item_id").sortWithinPartitions("level", "scope")
+    StoredTable(chunks.sparkSession, f"{output}/vectors").replace(ordered, ["level"], notes={"depth": tree.depth})
+
+
+def open_approximate_index(spark: SparkSession, index: str) -> CellTree:
+    table = StoredTable(spark, f"{index}/vectors")
+    rows, depth = table.read(), table.notes()["depth"]
+    return CellTree(rows.where(F.col("level") < depth), rows.where(F.col("level") == depth).drop("level"), depth)
 
 
 def search_approximately(
-    spark: SparkSession, index: str, questions: DataFrame, encoder: Encoder, k: int = HITS, probes: int | None = None
+    spark: SparkSession, index: str, questions: DataFrame, encoder: Encoder, k: int = HITS, probes: int = PROBES
 ) -> DataFrame:
     """``k`` near chunks per question from a saved index: ``(query_id, rank, chunk_id, distance)``.
 
-    A question is compared with the members of its ``probes`` nearest cells. More probes find more of
-    the true neighbours and cost more; the default is twice the square root of the number of cells.
+    A question is compared with the members of its ``probes`` nearest leaves. More probes find more of
+    the true neighbours and cost more.
     """
-    vectors = StoredTable(spark, f"{index}/vectors")
-    items = vectors.read()
-    cells = Cells.load(StoredTable(spark, f"{index}/cells_{vectors.notes()['build']}"))
-    probes = max(probes or max(math.ceil(2 * math.sqrt(len(cells))), 16), k)
-    queries = materialize(question_vectors(questions, encoder).withColumn("scopes", cells.near("vector", probes)))
-    probed = collect_bounded(queries.select(F.explode("scopes").alias("scope")).distinct(), MAX_CELLS, "cells")
-    listed = ", ".join(map(str, probed["scope"].to_pylist())) or "NULL"
-    hits = TopK(k, round_costs=True).join(queries, items.where(f"scope IN ({listed})"))
+    tree = open_approximate_index(spark, index)
+    queries = tree.route(question_vectors(questions, encoder), max(probes, k), _join_probed_cells)
+    hits = _join_probed_cells(TopK(k, round_costs=True), queries, tree.items)
     return hits.toDF("query_id", "rank", "chunk_id", "distance")
+
+
+def _join_probed_cells(top: TopK, queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """While few cells are probed, their names go to the scan as a filter."""
+    probed = collect_if_small(queries.select(F.explode("scopes").alias("scope")).distinct(), _MAX_LISTED_CELLS)
+    if probed is None:
+        return top.join_in_scopes(queries, rows)
+    listed = ", ".join(f"'{scope}'" for scope in probed["scope"].to_pylist()) or "NULL"
+    return top.join(queries, rows.where(f"scope IN ({listed})"))

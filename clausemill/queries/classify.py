@@ -1,20 +1,18 @@
 """Queries that classify contracts by type, and that judge classifiers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.functions.keywords import title_type
-from clausemill.models.networks import AttentionClassifier
 from clausemill.operators import baseline, class_scores, metrics, terms
 from clausemill.operators.baseline import BaselineModel
 from clausemill.operators.class_scores import CHECKPOINT_KEY
 from clausemill.operators.contracts import IS_TEST, IS_TRAINING, gather
 from clausemill.operators.inference import classify_contracts
 from clausemill.operators.labels import NothingToLearnError, decode_label
+from clausemill.operators.terms import Bags
 from clausemill.plans import classify as jobs
-from clausemill.plans import datasets, finetune
+from clausemill.plans import finetune
 from clausemill.queries.guards import empty_if_nothing_to_learn
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder, side_by_side
@@ -23,18 +21,18 @@ from clausemill.taxonomy import UNKNOWN
 
 def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """How often each word and word pair occurs in each labelled contract."""
-    return terms.term_counts(Inputs(spark, folder).labelled()).drop("contract_type")
+    return terms.term_counts(Bags.of(Inputs(spark, folder).labelled())).drop("contract_type")
 
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The 20,000 most frequent terms of the training contracts, with index and idf."""
-    return terms.vocabulary_table(Inputs(spark, folder).training())
+    return terms.vocabulary_table(Bags.of(Inputs(spark, folder).training()))
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """The term weights of all labelled contracts under the training vocabulary."""
-    contracts = Inputs(spark, folder).labelled().materialized()
-    return terms.term_weights(contracts, terms.Vocabulary.fit(contracts.where(IS_TRAINING))).drop("contract_type")
+    bags = Bags.of(Inputs(spark, folder).labelled()).materialized()
+    return terms.term_weights(bags, terms.Vocabulary.fit(bags.where(IS_TRAINING))).drop("contract_type")
 
 
 @empty_if_nothing_to_learn("contract_type string, term string, coefficient double")
@@ -57,7 +55,7 @@ def predict_contract_types(spark: SparkSession, folder: str) -> DataFrame:
 @empty_if_nothing_to_learn("filename string, contract_type string, fold int, predicted string")
 def cross_val_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Every training contract as labelled by a baseline that never saw it."""
-    training = Inputs(spark, folder).training().materialized()
+    training = Bags.of(Inputs(spark, folder).training()).materialized()
     return baseline.cross_val_predict(training).select("filename", "contract_type", "fold", "predicted")
 
 
@@ -66,7 +64,7 @@ def classify_unknown_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline's three likeliest types for each contract whose title names none."""
     inputs = Inputs(spark, folder)
     untyped = inputs.read("articles").where(title_type("title", inputs.contract_types()) == UNKNOWN)
-    return baseline.fit_baseline(inputs.training().materialized()).suggest(gather(untyped))
+    return baseline.fit_baseline(Bags.of(inputs.training()).materialized()).suggest(gather(untyped))
 
 
 @empty_if_nothing_to_learn(
@@ -102,14 +100,15 @@ def train_encoder_head(spark: SparkSession, folder: str) -> DataFrame:
     return finetune.train_encoder_head(contracts, encoder, scratch_folder(spark, "head"))
 
 
-@empty_if_nothing_to_learn(finetune.HISTORY_SCHEMA)
-def finetune_sequence_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation quality after each of ten epochs of tuning the pretrained embeddings under an attention layer."""
-    inputs, dataset = Inputs(spark, folder), scratch_folder(spark, "dataset")
-    contracts, vectors = side_by_side(spark, inputs.training, inputs.encoder)
-    datasets.prepare_classifier_dataset(contracts, vectors.tokenizer, dataset)
-    make_network = partial(AttentionClassifier, vectors)
-    return finetune.finetune_classifier(spark, dataset, make_network, scratch_folder(spark, "model"))
+@empty_if_nothing_to_learn("source_file string, filename string, title_type string, predicted string, epoch_no int")
+def classify_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered contracts as labelled by the encoder head, which one job saves and another loads."""
+    inputs, model, output = Inputs(spark, folder), scratch_folder(spark, "head"), scratch_folder(spark, "predictions")
+    contracts, encoder = side_by_side(spark, inputs.training, inputs.encoder)
+    finetune.fit_head(contracts, encoder, model)
+    files = inputs.spread("corpus_files")
+    predictions = finetune.classify_deliveries(files, encoder, model, output, inputs.contract_types())
+    return predictions.select("source_file", "filename", "title_type", "predicted", "epoch_no")
 
 
 def classify_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,13 @@ def load_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_contracts(spark, files, scratch_folder(spark, "contracts"), contract_types=inputs.contract_types())
 
 
+def load_named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The contracts of all valid JSON files, with each file as a corpus of its own, and which of them are kept."""
+    inputs, output = Inputs(spark, folder), scratch_folder(spark, "contracts")
+    files, _ = inputs.delivery_folder(by_corpus=False)
+    return jobs.load_named_files(spark, files, output, contract_types=inputs.contract_types())
+
+
 def merge_corpus_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The contract table after all deliveries were applied to it, with what happened to each row."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "contracts")

@@ -57,6 +57,13 @@ SELECT * FROM (
 WHERE contract_type != 'Unknown'
 QUALIFY count(*) OVER (PARTITION BY corpus, contract_type) >= 5"""
 
+CONTRACTS_BY_FILE = f"""
+SELECT *, count(*) OVER (PARTITION BY corpus, contract_type) AS class_size,
+       contract_type != 'Unknown' AND class_size >= 5 AS kept
+FROM (SELECT *, {title_type("filename")} AS contract_type
+      FROM (SELECT source_file AS corpus, filename, string_agg(context, chr(10) ORDER BY article_pos, para_pos) AS text
+            FROM ({_DELIVERED_CONTEXTS}) GROUP BY source_file, filename))"""
+
 LATEST_VERSIONS = f"""
 SELECT corpus, filename, source_file, string_agg(context, chr(10) ORDER BY article_pos, para_pos) AS text
 FROM ({_DELIVERED_CONTEXTS}) JOIN (SELECT source_file, exported_at FROM corpus_files) USING (source_file)

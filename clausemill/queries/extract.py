@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clausemill.models.generators import ClauseLineGenerator
-from clausemill.models.networks import ConvolutionalSpanNetwork
 from clausemill.models.words import SimilaritySpanModel, WordTokenizer
 from clausemill.operators import inference, replies, span_scores
 from clausemill.operators.questions import flatten_paragraphs
-from clausemill.plans import datasets, finetune
 from clausemill.plans import extract as jobs
-from clausemill.queries.guards import empty_if_nothing_to_learn
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder, side_by_side
 
@@ -61,17 +58,6 @@ def review_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.review_contracts(contracts, *models, output, inputs.contract_types(), inputs.clause_types())
 
 
-@empty_if_nothing_to_learn("epoch_no int, loss double, accuracy double, best boolean")
-def finetune_span_extractor(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation loss after each of three epochs of training a span network over the pretrained embeddings."""
-    inputs, dataset = Inputs(spark, folder), scratch_folder(spark, "dataset")
-    vectors = inputs.encoder()
-    articles = inputs.spread("articles")
-    datasets.prepare_qa_dataset(articles, vectors.tokenizer, dataset, clause_types=inputs.clause_types())
-    network = ConvolutionalSpanNetwork(vectors)
-    return finetune.finetune_span_model(spark, dataset, network, scratch_folder(spark, "model"))
-
-
 def decode_span(spark: SparkSession, folder: str) -> DataFrame:
     """The logged scores of first windows as answer text."""
     return span_scores.decode_first_windows(*_scores_and_paragraphs(spark, folder), WordTokenizer())

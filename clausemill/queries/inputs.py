@@ -1,7 +1,9 @@
 """What the queries take from a folder of tables: sets of contracts and questions, and the built-in models."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clausemill.models.interfaces import Encoder
 from clausemill.models.words import LinearClassifier, WordTokenizer, WordVectors
 from clausemill.operators.contracts import Contracts, gather, labelled_contracts
 from clausemill.operators.questions import asked_paragraphs, evaluation_paragraphs
@@ -12,14 +14,21 @@ from clausemill.sources.tables import Tables
 
 
 class Inputs(Tables):
-    """A folder of tables, read with the default parameters."""
+    """A folder of tables, read with the default parameters.
+
+    In place of ``articles`` it may hold the table ``contracts`` that the loading jobs store.
+    """
 
     def contracts(self) -> Contracts:
         """Every contract, whatever its title."""
+        if self._has_only_contracts():
+            return Contracts(self.read("contracts"))
         return gather(self.read("articles"), tasks=self.tasks("articles"))
 
     def labelled(self, corpus: str | None = None) -> Contracts:
         """The labelled contracts of one corpus, or of all."""
+        if self._has_only_contracts():
+            return self.contracts() if corpus is None else self.contracts().where(F.col("corpus") == corpus)
         articles = self.read("articles")
         chosen = articles if corpus is None else articles.where(articles["corpus"] == corpus)
         return labelled_contracts(chosen, self.contract_types(), tasks=self.tasks("articles"))
@@ -35,15 +44,15 @@ class Inputs(Tables):
         """The asked paragraphs on which extractors are judged."""
         return evaluation_paragraphs(self.spread("articles"), self.clause_types())
 
-    def delivery_folder(self) -> tuple[str, int]:
+    def delivery_folder(self, by_corpus: bool = True) -> tuple[str, int]:
         """Unpack the archive table ``corpus_files`` into a new folder. Returns it and its number of files."""
         folder = scratch_folder(self.spark, "deliveries")
-        return folder, write_deliveries(self.spread("corpus_files"), folder)
+        return folder, write_deliveries(self.spread("corpus_files"), folder, by_corpus)
 
-    def collection_folder(self) -> str:
+    def collection_folder(self, encoder: Encoder | None = None) -> str:
         """Store the table ``stored_chunks`` as the default collection of a new folder, and return that folder."""
         folder = scratch_folder(self.spark, "collections")
-        import_collection(self.read("stored_chunks"), folder)
+        import_collection(self.read("stored_chunks"), folder, encoder=encoder)
         return folder
 
     def tokenizer(self) -> WordTokenizer:
@@ -55,3 +64,6 @@ class Inputs(Tables):
     def classifier(self) -> tuple[WordTokenizer, LinearClassifier]:
         vectors = self.encoder()
         return vectors.tokenizer, LinearClassifier.from_table(self.read("head_weights"), vectors)
+
+    def _has_only_contracts(self) -> bool:
+        return self.has("contracts") and not self.has("articles")

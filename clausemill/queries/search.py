@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.prompts import answer_request, flat_request, question_message
 from clausemill.functions.text import preview
+from clausemill.functions.vectors import is_searchable
 from clausemill.models.generators import SourceListGenerator
 from clausemill.models.hashing import HashingEncoder
 from clausemill.operators import precedents, search
 from clausemill.operators.chunks import chunk_contracts
-from clausemill.operators.inference import embedding
+from clausemill.operators.inference import counted_embedding
 from clausemill.operators.questions import PARAGRAPH_KEY, flatten_paragraphs
-from clausemill.operators.terms import Vocabulary
-from clausemill.operators.tokens import token_summary
+from clausemill.operators.terms import Bags, Vocabulary
 from clausemill.plans import answer, index
 from clausemill.plans.answer import HIT_PREVIEW_CHARS
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder, side_by_side
 from clausemill.sources.collection import open_collection
 
+SAMPLE_QUESTION = "Which contracts have governing law clauses mentioning Delaware?"
+
 
 def chunk_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract cut into overlapping chunks of 500 words, with stable ids."""
@@ -29,11 +31,9 @@ def chunk_words(spark: SparkSession, folder: str) -> DataFrame:
 def embed_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph's unit-length vector, and how many of its words the encoder knows."""
     inputs = Inputs(spark, folder)
-    encoder = inputs.encoder()
     paragraphs = flatten_paragraphs(inputs.spread("articles")).where("context IS NOT NULL")
-    tokens = token_summary("context", encoder.tokenizer)
-    encoded = paragraphs.withColumns({"tokens": tokens, "embedding": embedding("context", encoder)})
-    return encoded.selectExpr(*PARAGRAPH_KEY, "tokens.n_words - tokens.n_unknown AS n_known", "embedding")
+    encoded = paragraphs.withColumn("encoded", counted_embedding("context", inputs.encoder()))
+    return encoded.select(*PARAGRAPH_KEY, "encoded.*")
 
 
 def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +61,16 @@ def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.refresh_index(contracts, encoder, collections)
 
 
+def reembed_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored collection after its move to the hashing encoder, and which chunks could and can be found."""
+    inputs = Inputs(spark, folder)
+    collections = inputs.collection_folder(inputs.encoder())
+    searchable = is_searchable("embedding")
+    before = open_collection(spark, collections).read().select("chunk_id", searchable.alias("was_searchable"))
+    after = index.reembed_collection(spark, HashingEncoder(), collections)
+    return after.join(before, "chunk_id").withColumn("searchable", searchable)
+
+
 def open_index(spark: SparkSession, folder: str) -> DataFrame:
     """What the stored collection holds per contract type, and how much of it can be found."""
     collection = open_collection(spark, Inputs(spark, folder).collection_folder())
@@ -110,8 +120,8 @@ def approximate_search(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     """The five training contracts whose terms match each question best, which finds rare names."""
     inputs = Inputs(spark, folder)
-    contracts = inputs.training().materialized()
-    return search.keyword_search(inputs.read("search_questions"), contracts, Vocabulary.fit(contracts))
+    bags = Bags.of(inputs.training()).materialized()
+    return search.keyword_search(inputs.read("search_questions"), bags, Vocabulary.fit(bags))
 
 
 def rag_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +145,13 @@ def rag_answer(spark: SparkSession, folder: str) -> DataFrame:
     return answers.select("query_id", "question", F.size("chunk_ids").alias("hits"), "context", "answer")
 
 
+def ask_question(spark: SparkSession, folder: str, question: str = SAMPLE_QUESTION) -> DataFrame:
+    """The answer to one question from the stored collection, with the passages that it rests on."""
+    inputs = Inputs(spark, folder)
+    encoder = inputs.encoder()
+    return answer.ask(spark, question, inputs.collection_folder(encoder), encoder, SourceListGenerator())
+
+
 def index_and_search(spark: SparkSession, folder: str) -> DataFrame:
     """From the corpus to hits in one run: build a collection and search it with every question."""
     inputs = Inputs(spark, folder)

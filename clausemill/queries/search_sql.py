@@ -4,6 +4,7 @@ from clausemill.functions.prompts import ANSWER_INSTRUCTIONS
 from clausemill.queries.classify_sql import terms_of, weights_of
 from clausemill.queries.corpus_sql import DOCUMENTS, PARAGRAPHS, QA_EXAMPLES, TRAINING_CONTRACTS, WORD, chunks_of
 from clausemill.queries.datasets_sql import finite, vectors_of
+from clausemill.queries.search import SAMPLE_QUESTION
 
 
 def _searchable(vector: str) -> str:
@@ -112,17 +113,31 @@ FROM (SELECT query_id, filename, sum(q.weight * c.weight) AS score
       JOIN ({weights_of(TRAINING_CONTRACTS, "filename")}) c USING (term) GROUP BY ALL)
 QUALIFY rank <= 5"""
 
-GROUNDED_QUESTIONS = f"""
-SELECT query_id, question, coalesce(ids, []) AS chunk_ids, coalesce(excerpts, '') AS context,
-       'Question: ' || question || chr(10) || chr(10) || 'Contract excerpts:' || chr(10) || context AS user_message,
-       list_filter(string_split(user_message, chr(10)), lambda line: starts_with(line, '[Source: ')) AS cited,
-       nullif(array_to_string(list_filter(cited, lambda line, i: list_position(cited, line) = i), ' '), '') AS answer
-FROM search_questions
-LEFT JOIN (SELECT query_id, list(chunk_id ORDER BY rank) AS ids,
-                  string_agg(concat(chr(10), '[Source: ', filename, ']', chr(10), text[:1000], chr(10)),
-                             '' ORDER BY rank) AS excerpts
-           FROM ({NEAREST_CHUNKS}) GROUP BY query_id) USING (query_id)
-WHERE question IS NOT NULL"""
+
+def _grounded(questions: str) -> str:
+    hits = _nearest(_distances(questions, "FROM stored_chunks"), "query_id, rank, chunk_id, filename, text, preview")
+    return f"""
+    SELECT query_id, question, coalesce(ids, []) AS chunk_ids, coalesce(names, []) AS sources,
+           coalesce(openings, []) AS previews, coalesce(excerpts, '') AS context,
+           'Question: ' || question || chr(10) || chr(10) || 'Contract excerpts:' || chr(10) || context AS user_message,
+           list_filter(string_split(user_message, chr(10)), lambda line: starts_with(line, '[Source: ')) AS cited,
+           list_filter(cited, lambda line, i: list_position(cited, line) = i) AS cited_once,
+           nullif(array_to_string(cited_once, ' '), '') AS answer
+    FROM ({questions})
+    LEFT JOIN (SELECT query_id, list(chunk_id ORDER BY rank) AS ids,
+                      list(coalesce(filename, '') ORDER BY rank) AS names,
+                      list(coalesce(preview, '') ORDER BY rank) AS openings,
+                      string_agg(concat(chr(10), '[Source: ', filename, ']', chr(10), text[:1000], chr(10)),
+                                 '' ORDER BY rank) AS excerpts
+               FROM ({hits}) GROUP BY query_id) USING (query_id)
+    WHERE question IS NOT NULL"""
+
+
+GROUNDED_QUESTIONS = _grounded("FROM search_questions")
+
+SAMPLE_ANSWER = f"""
+SELECT question, chunk_ids, sources, previews, answer
+FROM ({_grounded(f"SELECT 0 AS query_id, '{SAMPLE_QUESTION}' AS question, NULL AS contract_type")})"""
 
 QUESTION_CONTEXTS = f"SELECT query_id, question, chunk_ids, context FROM ({GROUNDED_QUESTIONS})"
 
@@ -160,6 +175,15 @@ def _hashed_cells(texts: str, key: str) -> str:
     WHERE total != 0"""
 
 
+REEMBEDDED_COLLECTION = f"""
+SELECT chunk_id, text, filename, contract_type,
+       CASE WHEN text IS NOT NULL THEN list_transform(range(384), lambda cell: coalesce(cells[cell], 0))::FLOAT[] END
+           AS embedding,
+       coalesce({_searchable("stored_chunks.embedding")}, false) AS was_searchable, cells IS NOT NULL AS searchable
+FROM stored_chunks
+LEFT JOIN (SELECT chunk_id, map(list(cell), list(number)) AS cells
+           FROM ({_hashed_cells("FROM stored_chunks", "chunk_id")}) GROUP BY chunk_id) USING (chunk_id)"""
+
 HASHED_SEARCH_HITS = f"""
 WITH asked AS ({_hashed_cells("FROM benchmark", "item_id")}),
 passages AS ({_hashed_cells(chunks_of("SELECT doc_id, text FROM documents"), "doc_id, word_offset")}),

@@ -14,6 +14,9 @@ from clausemill.sources.deliveries import FILES_PER_BATCH, stream_deliveries
 from clausemill.sources.store import StoredTable
 from clausemill.streaming import corpus, replies, search
 from clausemill.streaming.replay import REPLAY_BATCHES, replay, replay_options
+from clausemill.streaming.runner import StreamOptions
+
+_STATELESS = StreamOptions(light_checkpoints=True)
 
 
 def stream_ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +25,8 @@ def stream_ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
     watched, n_files = inputs.delivery_folder()
     if n_files:
         files = stream_deliveries(spark, watched, min(math.ceil(n_files / REPLAY_BATCHES), FILES_PER_BATCH))
-        articles = _result(spark, corpus.ingest_corpus(files, output, inputs.contract_types()), f"{output}/delivered")
+        stream = corpus.ingest_corpus(files, output, inputs.contract_types(), _STATELESS, watched)
+        articles = _result(spark, stream, f"{output}/delivered")
     else:
         # A stream that never sees a file stores no table.
         articles = describe_articles(delivered_articles(check_files(inputs.read("corpus_files"))))
@@ -32,8 +36,8 @@ def stream_ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def stream_index_updates(spark: SparkSession, folder: str) -> DataFrame:
     """A collection that followed the deliveries, with the file that each chunk's version came from."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "collections")
-    deliveries = replay(inputs, "corpus_files")
-    search.update_index(deliveries, inputs.encoder(), output, contract_types=inputs.contract_types()).awaitTermination()
+    files, types = replay(inputs, "corpus_files"), inputs.contract_types()
+    search.update_index(files, inputs.encoder(), output, contract_types=types, options=_STATELESS).awaitTermination()
     return search.chunks_with_source_file(spark, output)
 
 

@@ -31,11 +31,11 @@ def open_collection(
     if found != expected:
         raise ValueError(f"The collection {name!r} in {folder} has the columns {found}, not {expected}.")
     built_with = collection.notes().get("encoder")
-    if encoder and built_with not in (None, encoder_note(encoder)["encoder"]):
+    if encoder and built_with not in (None, encoder.name):
         raise ValueError(f"The collection {name!r} was built with the encoder {built_with}; use the same one.")
     return collection
 
 
 def encoder_note(encoder: Encoder) -> dict:
     """Written along with new vectors, because those of different encoders cannot be compared."""
-    return {"encoder": f"{type(encoder).__name__}({encoder.dimensions})"}
+    return {"encoder": encoder.name}

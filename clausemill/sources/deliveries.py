@@ -1,12 +1,13 @@
-"""Folders of delivered JSON files, laid out as ``FOLDER/CORPUS/FILE``.
+"""Delivered JSON files: a folder laid out as ``FOLDER/CORPUS/FILE``, or single files that are each a corpus.
 
-Both readers give ``(source_file, corpus, exported_at, body)``, one row per file. ``exported_at`` is
-the file's modification time in UTC, and ``body`` is null if the file is not UTF-8 text.
+All readers give ``(source_file, corpus, exported_at, body)``, one row per file. ``source_file`` is the
+path below the corpus's folder, ``exported_at`` is the modification time in UTC, and ``body`` is null if
+the file is not UTF-8 text.
 """
 
-import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,47 +24,93 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _EMPTY_NAME = "%"
 _HIDDEN = (".", "_")
 
-log = logging.getLogger(__name__)
-
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """All files at any depth. One that lies directly in ``folder`` belongs to the corpus named like the folder."""
     files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    empty = _zero_byte_files(spark, folder)
-    return _deliveries(files.union(spark.createDataFrame(empty, _FILE_SCHEMA)) if empty else files)
+    return _deliveries(files, Folder(spark, folder).qualified()).union(empty_deliveries(spark, folder))
+
+
+def read_named_files(spark: SparkSession, files: Mapping[str, str] | str) -> DataFrame:
+    """Files that are each a corpus: a mapping from corpus to path, or a folder whose file names are the corpora."""
+    if isinstance(files, str):
+        return read_deliveries(spark, files).withColumn("corpus", F.col("source_file"))
+
+    def read_one(corpus: str, path: str) -> DataFrame:
+        file = Folder(spark, path)
+        if not file.is_file(""):
+            raise FileNotFoundError(f"There is no file {path} for the corpus {corpus!r}.")
+        if file.size():
+            found = spark.read.load(path, "binaryFile", _FILE_SCHEMA)
+        else:
+            found = spark.createDataFrame([(file.qualified(), None, 0, b"")], _FILE_SCHEMA)
+        return _deliveries(found, file.qualified().rpartition("/")[0]).withColumn("corpus", F.lit(corpus))
+
+    return reduce(DataFrame.union, (read_one(*named) for named in files.items()))
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Watch the folder, into which files must be moved whole.
+    """Watch the folder, into which files must be moved whole. A file is picked up however old it claims to be.
 
-    A file is picked up however old its modification time is. One of zero bytes is not seen.
-    Spark would look up a batch's files with one task each, which takes far longer than reading them,
-    so this limits the session's listing jobs to one task per core unless a limit is set already.
+    A file of zero bytes starts a batch but gives no row, so pass the folder to the streaming job too, as
+    ``watched``. Spark would look up a batch's files with one task each, which takes far longer than reading
+    them, so the stream gets a copy of the session that lists with one task per core.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    for name, value in {_LISTING_TASKS: spark.sparkContext.defaultParallelism, **spark.conf.getAll}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _deliveries(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options))
+    files = session.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
+    return _deliveries(files, Folder(spark, folder).qualified())
+
 
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes. Spark's readers pass over them, but an export that wrote nothing has failed.
+
+    Executors do the listing: the folder in one task, and its subfolders side by side.
+    """
+    system, root = _file_system(spark, folder)
+    fields = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "is_file": pa.bool_()})
 
-def write_deliveries(deliveries: DataFrame, folder: str) -> int:
-    """Write each ``body`` as the file ``folder/corpus/source_file``. Returns the number of files.
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                found = [entry]
+                if not entry["is_file"]:
+                    inside = system.get_file_info(FileSelector(entry["path"], recursive=recursive))
+                    found = [dict(zip(fields.names, (it.path, it.mtime, it.is_file))) for it in inside if not it.size]
+                yield pa.RecordBatch.from_pylist(found, fields)
+
+        listed = entries.mapInArrow(list_folders, "path string, modificationTime timestamp, is_file boolean")
+        return listed.where(~F.substr("path", F.lit(len(root) + 1)).rlike("/[._]"))
+
+    top = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), F.lit(False).alias("is_file"))
+    entries = descend(descend(top, False).repartition(spark.sparkContext.defaultParallelism, "path"), True)
+    return _deliveries(entries.where("is_file").withColumn("content", F.lit(b"")), root)
+
+
+def write_deliveries(deliveries: DataFrame, folder: str, by_corpus: bool = True) -> int:
+    """Write each ``body`` as ``folder/corpus/source_file``, or as ``folder/source_file``. Returns their number.
 
     Executors write the files, each under a hidden name first, so a watcher never sees half a file
-    and a retried task does no harm. A missing body is written as one line break, so that a watcher
-    sees and rejects it.
+    and a retried task does no harm. A missing body makes an empty file.
     """
     system, root = _file_system(deliveries.sparkSession, folder)
     system.create_dir(root)
 
+    def parent_of(corpus: str) -> str:
+        return f"{root}/{_escape(corpus)}" if by_corpus else root
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for corpus in batch["corpus"].unique().to_pylist():
-                system.create_dir(f"{root}/{_escape(corpus)}")
+                system.create_dir(parent_of(corpus))
             for row in batch.to_pylist():
-                parent = f"{root}/{_escape(row['corpus'])}"
+                parent = parent_of(row["corpus"])
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(row["content"] or b"\n")
+                    stream.write(row["content"] or b"")
                 system.move(draft, f"{parent}/{_escape(row['source_file'])}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
@@ -75,18 +122,6 @@ def _file_system(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(Folder(spark, folder).uri().replace("s3a://", "s3://", 1))
 
 
-def _zero_byte_files(spark: SparkSession, folder: str) -> list[tuple]:
-    """Spark's file sources pass over these, but an export that wrote nothing has failed and must be reported."""
-    try:
-        system, root = _file_system(spark, folder)
-        listed = system.get_file_info(FileSelector(root, recursive=True))
-    except (OSError, pa.ArrowException) as error:
-        log.warning("Could not look for files of zero bytes in %s: %s", folder, error)
-        return []
-    empty = (file for file in listed if file.size == 0 and not file.base_name.startswith(_HIDDEN))
-    return [(file.path, file.mtime, 0, b"") for file in empty]
-
-
 def _escape(name: str) -> str:
     """A name that stays inside its folder and that Spark does not take for a hidden file."""
     escaped = quote(name, safe="")
@@ -100,12 +135,14 @@ def _unescape(segment: Column) -> Column:
     return F.when(segment == _EMPTY_NAME, "").otherwise(F.coalesce(decoded, segment))
 
 
-def _deliveries(files: DataFrame) -> DataFrame:
+def _deliveries(files: DataFrame, root: str) -> DataFrame:
     segments = F.split("path", "/")
+    corpus_at = F.least(F.lit(root.count("/") + 2), F.size(segments) - 1)
+    below = F.transform(F.slice(segments, corpus_at + 1, F.size(segments)), _unescape)
     modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return files.select(
-        _unescape(F.element_at(segments, -1)).alias("source_file"),
-        _unescape(F.element_at(segments, -2)).alias("corpus"),
+        F.array_join(below, "/").alias("source_file"),
+        _unescape(F.element_at(segments, corpus_at)).alias("corpus"),
         modified.alias("exported_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )

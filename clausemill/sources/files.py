@@ -19,6 +19,10 @@ class Folder:
     def uri(self) -> str:
         return self._system.makeQualified(self._at("")).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The whole path, spelt as Spark's file readers spell it."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 

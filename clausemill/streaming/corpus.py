@@ -6,22 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clausemill.functions.corpus_json import UNREADABLE
 from clausemill.functions.keywords import title_type
 from clausemill.models.interfaces import SequenceClassifier, Tokenizer
 from clausemill.operators.contracts import CONTRACT_KEY, HAS_TEXT, MIN_CLASS_SIZE, article_text, contract_parts, is_kept
 from clausemill.operators.deliveries import check_files, delivered_articles, describe_articles, rejected_files
 from clausemill.operators.inference import BATCH_SIZE, classify_texts
-from clausemill.runtime import materialize
+from clausemill.runtime import stage
+from clausemill.sources.deliveries import empty_deliveries
 from clausemill.sources.store import StoredTable
 from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, start
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 
-def accepted_articles(files: MicroBatch, quarantine: StoredTable) -> DataFrame:
-    """Parse a batch of files once, add the rejected ones to ``quarantine`` and return the others' articles."""
-    checked = materialize(check_files(files.rows.hint("rebalance")))
+def accepted_articles(files: MicroBatch, quarantine: StoredTable, watched: str | None) -> DataFrame:
+    """Parse a batch of files once, add the rejected ones to ``quarantine`` and return the others' articles.
+
+    Files of zero bytes never reach a batch, so the ``watched`` folder, if any, is searched for new ones.
+    """
+    checked = stage(check_files(files.rows), "checked-files")
     if files.is_new_to(quarantine):
-        quarantine.append(rejected_files(checked), files.stamp)
+        rejected, name = rejected_files(checked), ["corpus", "source_file"]
+        if watched:
+            empty = empty_deliveries(checked.sparkSession, watched).withColumn("status", F.lit(UNREADABLE))
+            unlisted = empty.join(quarantine.read().select(*name), name, "left_anti") if quarantine.exists() else empty
+            rejected = rejected.unionByName(unlisted)
+        quarantine.append(rejected.hint("rebalance"), files.stamp)
     return delivered_articles(checked)
 
 
@@ -30,13 +40,14 @@ def ingest_corpus(
     output: str,
     contract_types: Sequence[str] = CONTRACT_TYPES,
     options: StreamOptions = CATCH_UP,
+    watched: str | None = None,
 ) -> StreamingQuery:
     """Append the whole, labelled articles of arriving files to ``output/delivered``; bad files go to ``quarantine``."""
     delivered = StoredTable(deliveries.sparkSession, f"{output}/delivered")
     quarantine = StoredTable(deliveries.sparkSession, f"{output}/quarantine")
 
     def apply_batch(batch: MicroBatch) -> None:
-        delivered.append(describe_articles(accepted_articles(batch, quarantine), contract_types), batch.stamp)
+        delivered.append(describe_articles(accepted_articles(batch, quarantine, watched), contract_types), batch.stamp)
 
     return start(deliveries, apply_batch, delivered, options)
 

@@ -35,6 +35,10 @@ def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFram
 
 
 def replay_options(tables: Tables, name: str) -> StreamOptions:
-    """Every state partition writes files in every batch, so a small table gets few of them."""
+    """Every state partition writes files in every batch, so a small table gets few of them.
+
+    A replay can simply be run again, so it does with light checkpoints.
+    """
     tasks = tables.tasks(name)
-    return StreamOptions(state_partitions=tasks and min(math.ceil(tables.size(name) / _MIN_FILE_BYTES), tasks))
+    partitions = tasks and min(math.ceil(tables.size(name) / _MIN_FILE_BYTES), tasks)
+    return StreamOptions(state_partitions=partitions, light_checkpoints=True)

@@ -38,10 +38,12 @@ class StreamOptions:
     """A batch runs every ``interval``, such as ``"1 minute"``; without one, the stream catches up and stops.
 
     ``state_partitions`` is fixed at the first start, and defaults to the session's shuffle partitions.
+    ``light_checkpoints`` leaves a checkpoint on a mounted file system to Hadoop's checksums alone, which is faster.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    light_checkpoints: bool = False
 
 
 CATCH_UP = StreamOptions()
@@ -79,7 +81,8 @@ def start(
             rows.write.format("noop").mode("append").save()
 
     spark = stream.sparkSession
-    defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if table.folder.uri().startswith("file:") else {})
+    is_light = options.light_checkpoints and table.folder.uri().startswith("file:")
+    defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if is_light else {})
     settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)

@@ -14,7 +14,7 @@ from clausemill.operators.contracts import CONTRACT_KEY
 from clausemill.operators.deliveries import DELIVERY_ORDER, latest_versions, newer_than
 from clausemill.operators.search import HITS
 from clausemill.plans.answer import answer_from_chunks
-from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits
+from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, failed_requests
 from clausemill.plans.index import embedded
 from clausemill.runtime import materialize
 from clausemill.sources.collection import DEFAULT_COLLECTION, encoder_note, open_collection
@@ -33,6 +33,7 @@ def update_index(
     contract_types: Sequence[str] = CONTRACT_TYPES,
     window: Sliding = CHUNK,
     options: StreamOptions = CATCH_UP,
+    watched: str | None = None,
 ) -> StreamingQuery:
     """Keep a collection at the latest delivered version of every typed contract of one corpus.
 
@@ -46,8 +47,8 @@ def update_index(
     contract_type = title_type("filename", contract_types)
 
     def apply_batch(batch: MicroBatch) -> None:
-        winners = latest_versions(accepted_articles(batch, quarantine).where(is_indexed))
-        winners = materialize(newer_than(winners, versions.read()) if versions.exists() else winners)
+        winners = materialize(latest_versions(accepted_articles(batch, quarantine, watched).where(is_indexed)))
+        winners = materialize(newer_than(winners, versions)) if versions.exists() else winners
         chunks = chunk_texts(winners.withColumn("contract_type", contract_type), window)
         rows = embedded(chunks.withColumn("chunk_id", chunk_id("filename")), encoder)
         collection.merge(rows, on=["filename"], outdated=winners, notes=encoder_note(encoder))
@@ -75,12 +76,18 @@ def answer_arriving_questions(
     limits: CallLimits = DEFAULT_LIMITS,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Append answers to ``output/answers``. Every batch searches the collection as it is at that moment."""
+    """Append answers to ``output/answers``. Every batch searches the collection as it is at that moment.
+
+    Questions whose call failed go to ``output/unanswered``, from where ``answer_questions`` can take them up.
+    """
     spark = questions.sparkSession
-    answers, calls = StoredTable(spark, f"{output}/answers"), StoredTable(spark, f"{output}/calls")
+    answers, calls, unanswered = (StoredTable(spark, f"{output}/{name}") for name in ("answers", "calls", "unanswered"))
 
     def apply_batch(batch: MicroBatch) -> None:
-        answered = answer_from_chunks(batch.rows, collection.read(), encoder, generator, calls, k, limits)
+        asked = materialize(batch.rows.where("question IS NOT NULL"))
+        answered = answer_from_chunks(asked, collection.read(), encoder, generator, calls, k, limits)
+        if failed_requests(calls).exists() and batch.is_new_to(unanswered):
+            unanswered.append(asked.join(answered, "query_id", "left_anti"), batch.stamp)
         answers.append(answered, batch.stamp)
 
     return start(questions, apply_batch, answers, options)

@@ -17,10 +17,13 @@ from clausemill.sources.schemas import TABLES
 LAW_QUESTION = "Find the Governing Law clause"
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     fields = StructType.fromDDL(TABLES.get(schema, schema))
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(TABLES.get(schema, schema)))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -48,6 +51,27 @@ class FailingEncoder(HashingEncoder):
         return super().encode(texts)
 
 
+class FixedGenerator:
+    """Gives the same reply to everything, and is named after it."""
+
+    def __init__(self, answer: str):
+        self.name = answer
+
+    def reply(self, messages, temperature, max_tokens):
+        return self.name
+
+
+class FixedSpanModel:
+    """Always points at the same position; without one, it fails when it is called."""
+
+    def __init__(self, name: str, position: int | None):
+        self.name, self.position = name, position
+
+    def logits(self, input_ids, attention_mask):
+        scores = -abs(attention_mask.cumsum(axis=1) - 1 - self.position)
+        return scores, scores
+
+
 class RecordingGenerator(ClauseLineGenerator):
     """Leaves a file per call in ``folder``, and fails on messages that contain ``failing``."""
 

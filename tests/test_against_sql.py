@@ -23,6 +23,7 @@ STATED = {
     corpus.read_corpus: corpus_sql.DELIVERED_ARTICLES,
     corpus.import_articles: corpus_sql.IMPORTED_ARTICLES,
     corpus.load_contracts: corpus_sql.LOADED_CONTRACTS,
+    corpus.load_named_files: corpus_sql.CONTRACTS_BY_FILE,
     corpus.merge_corpus_deliveries: corpus_sql.MERGED_CONTRACTS,
     corpus.flatten_paragraphs: corpus_sql.PARAGRAPHS,
     corpus.flatten_questions: corpus_sql.QUESTIONS,
@@ -78,6 +79,7 @@ STATED = {
     search.build_search_index: search_sql.NEW_COLLECTION,
     search.append_index: search_sql.APPENDED_COLLECTION,
     search.refresh_index: search_sql.COLLECTION_CHANGES,
+    search.reembed_collection: search_sql.REEMBEDDED_COLLECTION,
     search.open_index: search_sql.COLLECTION_SUMMARY,
     search.knn_join: search_sql.NEAREST_CHUNKS,
     search.search_top_chunks: search_sql.GOVERNING_LAW_CHUNKS,
@@ -87,6 +89,7 @@ STATED = {
     search.rag_context: search_sql.QUESTION_CONTEXTS,
     search.rag_prompts: search_sql.ANSWER_REQUESTS,
     search.rag_answer: search_sql.CITED_ANSWERS,
+    search.ask_question: search_sql.SAMPLE_ANSWER,
     search.index_and_search: search_sql.NEAREST_NEW_CHUNKS,
     search.retrieval_recall: search_sql.RETRIEVAL_RECALL,
     search.search_documents_hashed: search_sql.HASHED_SEARCH_HITS,

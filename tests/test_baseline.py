@@ -8,6 +8,7 @@ import pytest
 from clausemill.operators.baseline import INTERCEPT, BaselineModel, fit_baseline
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.labels import NothingToLearnError
+from clausemill.operators.terms import Bags
 from clausemill.plans import classify as jobs
 from clausemill.queries import classify, classify_sql, corpus_sql, datasets_sql
 from clausemill.queries.inputs import Inputs
@@ -136,7 +137,7 @@ def test_tuning_saves_the_best_candidate(spark, folder, corpus, output):
 
 def test_of_two_types_the_first_stays_at_zero_and_saving_changes_nothing(spark, output):
     contracts = contracts_of(spark, {"A": ["aa bb aa", "aa", "x"], "B": ["bb cc", "cc dd"]})
-    model = fit_baseline(contracts)
+    model = fit_baseline(Bags.of(contracts))
     assert not model.coefficients[:, 0].any() and model.intercepts[0] == 0
     rows = {row["filename"]: row for row in rows_of(contracts.whole)}
     assert_likeliest(rows_of(model.predict(contracts)), rows, ExactClassifier(list(rows.values())))
@@ -146,14 +147,14 @@ def test_of_two_types_the_first_stays_at_zero_and_saving_changes_nothing(spark,
 
 def test_texts_without_any_term_are_labelled_first_by_name(spark, output):
     contracts = contracts_of(spark, {"A": ["?"] * 7, "B": [""] * 3, "C": ["x y"] * 11})
-    fit_baseline(contracts).save(StoredTable(spark, output))
+    fit_baseline(Bags.of(contracts)).save(StoredTable(spark, output))
     predictions = BaselineModel.load(StoredTable(spark, output)).predict(contracts)
     assert tuples(predictions, "predicted", "probability") == [("A", pytest.approx(1 / 3))] * 21
 
 
 def test_one_type_is_refused(spark):
     with pytest.raises(NothingToLearnError):
-        fit_baseline(contracts_of(spark, {"A": ["aa", "bb"]}))
+        fit_baseline(Bags.of(contracts_of(spark, {"A": ["aa", "bb"]})))
 
 
 def test_a_missing_model_is_a_clear_error(spark, output):

@@ -58,6 +58,23 @@ def test_from_json_files_to_answers(spark, tmp_path, run):
     assert spark.read.parquet(*run("locate --table @collections/live --compact").split()).count() == 10
 
 
+def test_from_two_named_files_to_a_saved_head_and_an_answer(spark, tmp_path, run):
+    write_corpus(tmp_path / "files" / "new")
+    run("load-files --files train=@files/new/all.json,test=@files/new/all.json --output @corpus")
+    with pytest.raises(FileNotFoundError, match="no finished model"):
+        run("classify-deliveries --model @head --deliveries @files --output @types")
+    assert "macro_f1" in run("train-head --corpus @corpus --model @head --shards 1")
+    run("classify-deliveries --model @head --deliveries @files --output @types")
+    predictions = tuples(StoredTable(spark, tmp_path / "types/predictions").read(), "title_type", "predicted")
+    assert len(predictions) == 10 and all(named == predicted for named, predicted in predictions)
+
+    run("build-index --corpus @corpus --collections @collections")
+    assert "|License Agreement|    5|" in run("reembed --collections @collections")
+    shown = run("ask --collections @collections --hits 1 --question", "patent royalty").splitlines()
+    assert shown[0].startswith("1. 0 License Agreement: patent royalty trademark")
+    assert shown[1:] == ["Answer: [Source: 0 License Agreement]"]
+
+
 def test_any_query_can_be_run_by_name(odd_folder, run):
     assert "Supply Agreement" in run("query --name corpus.class_counts --output @counts --tables", odd_folder)
 

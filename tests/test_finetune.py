@@ -4,36 +4,43 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from clausemill.functions.answers import matches_gold
-from clausemill.models import networks
-from clausemill.models.words import WordVectors
-from clausemill.operators.inference import classify_contracts, extract_spans
+from clausemill.models.hashing import HashingEncoder
+from clausemill.models.networks import LinearHead
 from clausemill.operators.softmax import log_softmax
-from clausemill.plans import datasets, finetune
-from clausemill.queries import classify, corpus_sql, extract
+from clausemill.plans import finetune
+from clausemill.queries import classify, corpus_sql
 from clausemill.queries.inputs import Inputs
 from clausemill.sources.store import StoredTable
 from tests.builders import tuples
 from tests.compare import run_sql
 
-VECTORS = WordVectors(list("abcde"), [4, 5, 6, 7, 9], np.random.default_rng(0).normal(size=(5, 6)))
-INPUT_IDS = np.array([[0, 4, 5, 2, 2, 6, 3, 9, 6, 2], [0, 7, 2, 2, 4, 5, 2, 1, 1, 1]])
-BATCH = {"input_ids": INPUT_IDS, "attention_mask": INPUT_IDS != 1, "vector": VECTORS.embeddings[:2]}
 
+def nearest_mean_types(spark, folder: str, texts: list[str]) -> np.ndarray:
+    """For each text, the type whose training contracts' mean vector is nearest."""
+    training, encoder = run_sql(folder, corpus_sql.TRAINING_CONTRACTS), Inputs(spark, folder).encoder()
+    known_vectors, vectors = (
+        encoder.encode([" ".join(text.split()[:510]) for text in own])
+        for own in ([row["text"] for row in training], texts)
+    )
+    known, labels = np.unique([row["contract_type"] for row in training], return_inverse=True)
+    means = np.array([known_vectors[labels == label].mean(axis=0) for label in range(len(known))])
+    return known[np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1)]
 
-@pytest.mark.parametrize(
-    ("network", "target"),
-    [
-        (networks.LinearHead(6, 3), [2, 0]),
-        (networks.AttentionClassifier(VECTORS, 3), [2, 0]),
-        (networks.ConvolutionalSpanNetwork(VECTORS, reach=2), [[5, 7], [0, 0]]),
-    ],
-)
-def test_gradients_match_finite_differences(network, target):
-    random, batch = np.random.default_rng(1), BATCH | {"target": np.array(target)}
-    weights = {name: random.normal(0, 0.3, start.shape) for name, start in network.initial_weights(random).items()}
+
+def assert_rivals_the_nearest_mean(spark, folder: str, predictions: list) -> None:
+    contracts = [row for row in run_sql(folder, corpus_sql.LABELLED_CONTRACTS) if row["corpus"] == "test"]
+    nearest = nearest_mean_types(spark, folder, [row["text"] for row in contracts])
+    assert len(predictions) == len(contracts)
+    assert len({row.epoch_no for row in predictions}) == 1
+    accuracy = np.mean([row.predicted == row.contract_type for row in predictions])
+    assert accuracy >= np.mean(nearest == [row["contract_type"] for row in contracts]) - 0.15
+
+
+def test_gradients_match_finite_differences():
+    random, network = np.random.default_rng(1), LinearHead(6, 3)
+    batch = {"vector": random.normal(size=(2, 6)), "target": np.array([2, 0])}
+    weights = {name: random.normal(0, 0.3, start.shape) for name, start in network.initial_weights().items()}
 
     def loss(changed):
         log_shares = log_softmax(network.logits(weights | changed, batch))
@@ -47,22 +54,38 @@ def test_gradients_match_finite_differences(network, target):
 
 
 def test_the_encoder_head_rivals_the_nearest_class_mean(spark, folder):
-    contracts = run_sql(folder, corpus_sql.LABELLED_CONTRACTS)
-    vectors = Inputs(spark, folder).encoder().encode([" ".join(row["text"].split()[:510]) for row in contracts])
-    types, corpora = (np.array([row[name] for row in contracts]) for name in ("contract_type", "corpus"))
-    known = np.unique(types[corpora == "train"])
-    means = np.array([vectors[(types == name) & (corpora == "train")].mean(axis=0) for name in known])
-    nearest = known[np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1)]
-
-    predictions = classify.train_encoder_head(spark, folder).collect()
-    assert len(predictions) == (corpora == "test").sum()
-    assert len({row.epoch_no for row in predictions}) == 1
-    accuracy = np.mean([row.predicted == row.contract_type for row in predictions])
-    assert accuracy >= (nearest == types)[corpora == "test"].mean() - 0.15
+    assert_rivals_the_nearest_mean(spark, folder, classify.train_encoder_head(spark, folder).collect())
+
+
+@pytest.mark.parametrize(("shards", "averages"), [(1, 2), (16, 1)])
+def test_the_best_epoch_is_kept_and_good_with_few_or_many_shards(spark, sample_folder, output, shards, averages):
+    inputs = Inputs(spark, sample_folder)
+    schedule = replace(finetune.HEAD_SCHEDULE, shards=shards, averages_per_epoch=averages)
+    predictions = finetune.train_encoder_head(inputs.labelled(), inputs.encoder(), output, schedule).collect()
+    assert_rivals_the_nearest_mean(spark, sample_folder, predictions)
+
+    history, final = StoredTable(spark, f"{output}/history").read().collect(), finetune.FinalModel.load(spark, output)
+    best = max(history, key=lambda row: (round(row.macro_f1, 9), -row.epoch_no))
+    assert [row.epoch_no for row in history if row.best] == [best.epoch_no] == [final.epoch_no]
+    assert len(history) == len(list(Path(output).rglob("*.npz"))) == 10
+    with pytest.raises(ValueError, match="trained over the encoder"):
+        final.predict(inputs.labelled(), HashingEncoder())
+
+
+def test_the_saved_head_labels_deliveries_as_well_as_the_nearest_mean(spark, folder):
+    delivered = {(row["corpus"], row["filename"]): row for row in run_sql(folder, corpus_sql.CONTRACTS_BY_FILE)}
+    nearest = dict(zip(delivered, nearest_mean_types(spark, folder, [row["text"] for row in delivered.values()])))
+    known = {row["contract_type"] for row in run_sql(folder, corpus_sql.TRAINING_CONTRACTS)}
+    found = classify.classify_deliveries(spark, folder).collect()
+    assert sorted(row[:3] for row in found) == sorted((*key, row["contract_type"]) for key, row in delivered.items())
+    assert {row.predicted for row in found} <= known
+    judged = [row for row in found if row.title_type in known]
+    floor = sum(nearest[row[:2]] == row.title_type for row in judged) - 0.15 * len(judged) - 3
+    assert sum(row.predicted == row.title_type for row in judged) >= floor
 
 
 def test_training_continues_from_the_last_saved_epoch(spark, odd_folder, tmp_path, monkeypatch):
-    inputs, schedule = Inputs(spark, odd_folder), replace(finetune.HEAD_SCHEDULE, epochs=4, min_shard_rows=5)
+    inputs, schedule = Inputs(spark, odd_folder), replace(finetune.HEAD_SCHEDULE, epochs=4, shards=3)
     train = partial(finetune.train_encoder_head, inputs.labelled().materialized(), inputs.encoder(), schedule=schedule)
     uninterrupted = tuples(train(f"{tmp_path}/whole"))
     started, train_epoch = [], finetune.train_epoch
@@ -82,44 +105,3 @@ def test_training_continues_from_the_last_saved_epoch(spark, odd_folder, tmp_pat
     assert started == [1, 2, 3, 3, 4]
     whole, stopped = (tuples(StoredTable(spark, f"{tmp_path}/{name}/history").read()) for name in ("whole", "stopped"))
     assert whole == stopped
-
-
-def test_the_tuned_classifier_labels_held_out_contracts(spark, sample_folder, output):
-    inputs = Inputs(spark, sample_folder)
-    vectors = inputs.encoder()
-    datasets.prepare_classifier_dataset(inputs.labelled("train"), vectors.tokenizer, output)
-    make_network = partial(networks.AttentionClassifier, vectors)
-    history = finetune.finetune_classifier(spark, output, make_network, output).collect()
-    best, final = max(history, key=lambda row: (row.macro_f1, -row.epoch_no)), finetune.FinalModel.load(spark, output)
-    assert [row.epoch_no for row in history if row.best] == [best.epoch_no] == [final.epoch_no]
-    assert len(history) == len(list(Path(output).rglob("*.npz"))) == 10
-    report = StoredTable(spark, f"{output}/report").read()
-    assert report.where("label = 'macro avg'").first().f1 == pytest.approx(best.macro_f1)
-
-    tuned = networks.TunedClassifier(make_network(len(final.labels)), final.weights, final.labels)
-    predictions = classify_contracts(inputs.labelled("test"), vectors.tokenizer, tuned).collect()
-    assert np.mean([row.predicted == row.contract_type for row in predictions]) > 0.7
-
-
-def test_the_trained_span_model_beats_never_answering(spark, sample_folder, output):
-    inputs = Inputs(spark, sample_folder)
-    vectors = inputs.encoder()
-    network = networks.ConvolutionalSpanNetwork(vectors)
-    datasets.prepare_qa_dataset(inputs.spread("articles").where("corpus = 'train'"), vectors.tokenizer, output)
-    history = finetune.finetune_span_model(spark, output, network, output).collect()
-    assert [row for row in history if row.best] == [min(history, key=lambda row: row.loss)]
-
-    tuned = networks.TunedSpanModel(network, finetune.FinalModel.load(spark, output).weights)
-    answers = extract_spans(inputs.evaluated().where("corpus = 'test'"), vectors.tokenizer, tuned)
-    guesses = (F.col("predicted"), F.lit("NOT FOUND"))
-    trained, silent = answers.agg(*(F.avg(matches_gold(F.col("gold"), guess).cast("int")) for guess in guesses)).first()
-    assert trained > silent + 0.1
-
-
-@pytest.mark.parametrize(
-    ("query", "epochs"), [(classify.finetune_sequence_classifier, 10), (extract.finetune_span_extractor, 3)]
-)
-def test_odd_rows_do_not_derail_training(spark, odd_folder, query, epochs):
-    history = query(spark, odd_folder).collect()
-    assert len(history) == epochs and sum(row.best for row in history) == 1
-    assert np.isfinite([row.loss for row in history]).all()

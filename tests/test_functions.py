@@ -138,6 +138,7 @@ def test_only_a_single_standard_json_object_is_readable(spark):
     # Deliberately corrupted files, made up for the test.
     unreadable = [None, "", "null", "1", "[]", '{"data": []', '{"data": []} x', '{"data": []}]', '{"data": []},{}']
     unreadable += ["{'data': []}", '{"data": [], "x": NaN}', '{"data": [],}', '{"data": [], "x": "\\q"}']
+    unreadable += ['[{"data": []}]', '1], "values": [{}, {"data": []}', '{"data": []}]}']
     readable = [' {"data": []}\r\n', '{"data": [], "data": []}']
     readable += ['{"marker": {"a": [1]}, "misfit": 1, "d\\u0061ta": []}']
     rows = [(body,) for body in unreadable + readable]

@@ -1,13 +1,18 @@
 """Oversized contracts and the fallbacks behind size checks give the same results as the plain ways."""
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from clausemill import runtime
 from clausemill.functions.text import Sliding
 from clausemill.operators import chunks, contracts, skew, terms, tokens
+from clausemill.operators.terms import Bags, Vocabulary
+from clausemill.plans import corpus
 from clausemill.queries.inputs import Inputs
-from tests.builders import frame, tuples
+from tests.builders import article, frame, tuples
 from tests.compare import assert_same_rows, rows_of
 
 OPERATORS = {
@@ -16,10 +21,10 @@ OPERATORS = {
     "pieces": lambda gathered, inputs: chunks.cut_contracts(gathered, Sliding(97, 60)),
     "pieces without overlap": lambda gathered, inputs: chunks.cut_contracts(gathered, Sliding(40, 0)),
     "tokens": lambda gathered, inputs: tokens.tokenize_contracts(gathered, inputs.tokenizer(), length=40),
-    "terms": lambda gathered, inputs: terms.term_counts(gathered),
-    "weights": lambda gathered, inputs: terms.term_vectors(gathered, terms.Vocabulary.fit(gathered, 50)).select(
-        "corpus", "filename", "vector.*"
-    ),
+    "terms": lambda gathered, inputs: terms.term_counts(Bags.of(gathered)),
+    "weights": lambda gathered, inputs: terms.term_vectors(
+        Bags.of(gathered), Vocabulary.fit(Bags.of(gathered), 50)
+    ).select("corpus", "filename", "vector.*"),
 }
 
 
@@ -41,6 +46,33 @@ def test_a_placeholder_title_is_never_assembled(inputs):
     assert gathered.parts.where("filename = 'UNTITLED'").count() == 270
 
 
+@pytest.fixture(scope="module")
+def skewed_articles(spark):
+    rows = [article(at, "hot" if at % 3 == 0 else f"t{at}", f"é {at}") for at in range(3_000)]
+    return frame(spark, rows[::-1], "articles")
+
+
+HOT_TEXT = "\n".join(f"é {at}" for at in range(0, 3_000, 3))
+
+
+def test_a_hot_title_is_assembled_from_blocks_or_refused_by_name(skewed_articles, monkeypatch):
+    assert contracts.assemble_blocks(skewed_articles)[1].count() == 3
+    assert tuples(contracts.assemble(skewed_articles).where("filename = 'hot'")) == [("train", "hot", HOT_TEXT, 1_000)]
+    monkeypatch.setattr(contracts, "MAX_TEXT_BYTES", 5_000)
+    with pytest.raises(contracts.OversizedContractError, match="'hot' of the corpus 'train'"):
+        contracts.assemble(skewed_articles)
+
+
+def test_a_hot_title_is_stored_and_compared_in_blocks(spark, skewed_articles, output):
+    corpus.start_contract_table(skewed_articles, output)
+    assert corpus.contract_table(spark, output).read().where("filename = 'hot'").count() == 3
+    for day, text, action in ((1, HOT_TEXT.replace("é 1500", "é 1501"), "updated"), (2, HOT_TEXT, "unchanged")):
+        body = json.dumps({"data": [{"title": "hot", "paragraphs": [{"context": text, "qas": []}]}]})
+        files = frame(spark, [("f.json", "train", datetime(2025, 1, day), body)], "corpus_files")
+        merged = corpus.merge_deliveries(files, output).where("action != 'kept' OR filename = 'hot'")
+        assert tuples(merged, "text", "action") == [(text, action)]
+
+
 def test_lists_too_long_to_broadcast_are_joined(inputs, monkeypatch):
     expected = tuples(chunks.chunk_contracts(inputs.labelled()), "chunk_id", "corpus", "contract_type", "text")
     monkeypatch.setattr(contracts, "collect_if_small", lambda rows, limit: None)

@@ -1,13 +1,14 @@
 """What the batch jobs store, and how they behave on a second run or after a failure."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from clausemill.models.hashing import HashingEncoder
-from clausemill.models.words import SimilaritySpanModel, WordTokenizer
+from clausemill.models.words import WordTokenizer
 from clausemill.operators.contracts import Contracts, gather
 from clausemill.operators.inference import classify_contracts, embedding, extract_spans
 from clausemill.operators.questions import asked_paragraphs
@@ -16,7 +17,16 @@ from clausemill.plans.generation import CallLimits, GenerationError
 from clausemill.queries.inputs import Inputs
 from clausemill.sources.collection import open_collection
 from clausemill.sources.store import StoredTable
-from tests.builders import FailingEncoder, RecordingGenerator, article, frame, qa, tuples
+from tests.builders import (
+    FailingEncoder,
+    FixedGenerator,
+    FixedSpanModel,
+    RecordingGenerator,
+    article,
+    frame,
+    qa,
+    tuples,
+)
 
 NO_PAUSE = CallLimits(attempts=2, pause_seconds=0)
 
@@ -66,6 +76,28 @@ def test_loading_quarantines_bad_files_and_a_rerun_replaces_the_table(spark, tmp
     assert not StoredTable(spark, f"{output}/delivered").exists()
 
 
+def test_a_long_context_and_a_nested_folder_are_loaded(spark, tmp_path, output):
+    files = tmp_path / "deliveries" / "train"
+    (files / "2025").mkdir(parents=True)
+    (files / "a.json").write_text(corpus_file("long", "x" * 21_000_000))
+    (files / "2025" / "a.json").write_text(corpus_file("nested", "text"))
+    articles = corpus.convert_corpus(spark, str(files.parent), output, strict=True)
+    found = tuples(articles.selectExpr("corpus", "source_file", "length(paragraphs[0].context)"))
+    assert found == [("train", "2025/a.json", 4), ("train", "a.json", 21_000_000)]
+
+
+def test_named_files_of_one_folder_are_separate_corpora(spark, tmp_path, output):
+    for name in ("a", "b", "not named"):
+        (tmp_path / f"{name}.json").write_text(corpus_file("Supply Agreement", name))
+    (tmp_path / "c.json").touch()
+    files = {"train": f"{tmp_path}/a.json", "test": f"{tmp_path}/b.json", "empty": f"{tmp_path}/c.json"}
+    corpus.load_named_files(spark, files, output, min_class_size=1)
+    assert tuples(Inputs(spark, output).labelled().whole, "corpus", "text") == [("test", "b"), ("train", "a")]
+    assert stored(spark, f"{output}/quarantine", "corpus", "source_file") == [("empty", "c.json")]
+    with pytest.raises(FileNotFoundError, match="missing.json for the corpus 'train'"):
+        corpus.load_named_files(spark, {"train": f"{tmp_path}/missing.json"}, output)
+
+
 def test_deliveries_can_be_merged_in_any_order_and_again(spark, output):
     corpus.start_contract_table(frame(spark, [article(1, "a", "start"), article(2, "b", "kept")], "articles"), output)
     for day, text in ((2, "changed"), (3, "start"), (1, "late and old"), (3, "start")):
@@ -104,7 +136,7 @@ def test_a_failed_call_is_no_reply_and_a_restart_sends_only_that(spark, tmp_path
     paragraphs = asked(spark, "Governing law: Ohio", "Governing law: Ohio", "flaky", "")
     first, second = RecordingGenerator(tmp_path / "first", failing="flaky"), RecordingGenerator(tmp_path / "second")
     with pytest.raises(GenerationError, match="TimeoutError"):
-        extract.extract_clauses(paragraphs, first, output, NO_PAUSE)
+        extract.extract_clauses(paragraphs, first, output, replace(NO_PAUSE, strict=True))
     assert [message.split("\n")[-1] for message in first.messages()] == ["", "Governing law: Ohio", "flaky", "flaky"]
     assert not StoredTable(spark, f"{output}/results").exists()
 
@@ -112,6 +144,24 @@ def test_a_failed_call_is_no_reply_and_a_restart_sends_only_that(spark, tmp_path
     assert [message.split("\n")[-1] for message in second.messages()] == ["flaky"]
     assert tuples(results, "article_id", "correct") == [(0, True), (1, True), (2, False), (3, True)]
     assert stored(spark, f"{output}/accuracy") == [("ALL", 4, 3, 0.75), ("Governing Law", 4, 3, 0.75)]
+    assert stored(spark, f"{output}/calls_failed") == []
+
+
+def test_a_request_that_always_fails_holds_up_no_other(spark, tmp_path, output):
+    paragraphs, limits = asked(spark, "poison", *map(str, range(59))), CallLimits(attempts=1, texts_per_wave=10)
+    for run, n_calls in (("first", 60), ("second", 1)):
+        generator = RecordingGenerator(tmp_path / run, failing="poison")
+        assert extract.extract_clauses(paragraphs, generator, output, limits).count() == 59
+        assert len(generator.messages()) == n_calls
+        assert stored(spark, f"{output}/calls_failed", "text", "topic") == [("poison", "Governing Law")]
+
+
+def test_known_failures_are_not_taken_for_a_dead_service(spark, tmp_path, output):
+    generator, limits = RecordingGenerator(tmp_path / "calls", failing="poison"), CallLimits(concurrency=1, attempts=1)
+    for n_poisoned in (8, 16):
+        paragraphs = asked(spark, "sound", *(f"poison {number}" for number in range(n_poisoned)))
+        assert extract.extract_clauses(paragraphs, generator, output, limits).count() == 1
+        assert len(stored(spark, f"{output}/calls_failed")) == n_poisoned
 
 
 def test_a_dead_service_is_not_called_for_every_row(spark, tmp_path, output):
@@ -128,15 +178,20 @@ def test_calls_run_in_waves_with_bounded_concurrency(spark, tmp_path, output):
     assert len(StoredTable(spark, f"{output}/calls").locations()) == 3
 
 
-def test_evaluation_skips_a_missing_generator_and_reuses_predictions(spark, inputs, tmp_path, output):
-    vectors, paragraphs = inputs.encoder(), asked(spark, "governing law Ohio", "nothing")
-    first = extract.evaluate_extractors(paragraphs, vectors.tokenizer, SimilaritySpanModel(vectors), None, output)
-    assert tuples(first.where("model = 'llm'")) == [("llm", "ALL", 0, 0, None, True)]
-    unusable_model = object()
-    generator = RecordingGenerator(tmp_path / "calls")
-    second = extract.evaluate_extractors(paragraphs, vectors.tokenizer, unusable_model, generator, output)
-    assert tuples(second.where("model = 'span'")) == tuples(first.where("model = 'span'"))
-    assert ("llm", "ALL", 2, 1, 0.5, False) in tuples(second)
+def test_evaluation_reuses_predictions_only_for_the_same_model_and_text(spark, output):
+    def evaluate(paragraphs, model, generator):
+        scores = extract.evaluate_extractors(paragraphs, WordTokenizer(), model, generator, output)
+        return tuples(scores.where("clause = 'ALL'"), "model", "accuracy", "skipped")
+
+    # Position 8 is the first word of the context.
+    first_word, broken, second_word = FixedSpanModel("one", 8), FixedSpanModel("one", None), FixedSpanModel("two", 9)
+    right, wrong = FixedGenerator("Ohio"), FixedGenerator("Utah")
+    paragraphs, edited = asked(spark, "Ohio law"), asked(spark, "Texas law")
+    corrected = asked_paragraphs(frame(spark, [article(0, "t", "Ohio law", qa(text="law"))], "articles"))
+    assert evaluate(paragraphs, first_word, None) == [("llm", None, True), ("span", 1.0, False)]
+    assert evaluate(paragraphs, broken, right) == [("llm", 1.0, False), ("span", 1.0, False)]
+    for changed in ((paragraphs, second_word, wrong), (edited, first_word, wrong), (corrected, broken, right)):
+        assert evaluate(*changed) == [("llm", 0.0, False), ("span", 0.0, False)]
 
 
 def test_a_review_skips_contracts_that_it_has(spark, inputs, tmp_path, output):
@@ -152,6 +207,17 @@ def test_a_review_skips_contracts_that_it_has(spark, inputs, tmp_path, output):
     assert tuples(table, "filename", "type_source", "wording") == expected
 
 
+def test_a_review_restarts_with_a_third_of_the_rows_on_one_title(spark, inputs, tmp_path, output):
+    rows = [article(at, "hot" if at % 3 == 0 else f"t{at}", f"assignment {at};") for at in range(900)]
+    contracts, limits = gather(frame(spark, rows, "articles")), CallLimits(attempts=1)
+    for run, failing, n_calls, n_reviewed in (("first", "assignment 1;", 601, 600), ("second", None, 1, 601)):
+        models = (*inputs.classifier(), RecordingGenerator(tmp_path / run, failing))
+        review = extract.review_contracts(contracts, *models, output, clause_types=["Assignment"], limits=limits)
+        assert (len(models[-1].messages()), review.count()) == (n_calls, n_reviewed)
+    assert contracts.parts.count() == 300
+    assert tuples(review.where("filename = 'hot'"), "wording") == [("assignment 0;",)]
+
+
 def test_the_batch_size_changes_no_result(inputs):
     tokenizer, classifier = inputs.classifier()
     contracts, vectors = Contracts(inputs.contracts().whole), classifier.vectors
@@ -201,6 +267,19 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, tmp_
     assert tuples(open_collection(spark, output).read()) == tuples(rebuilt)
 
 
+def test_a_collection_moves_to_another_encoder_whole_or_not_at_all(spark, output):
+    old, contracts = HashingEncoder(8), labelled(spark, a="bolts " * 30, b="nuts " * 30)
+    before = tuples(index.build_index(contracts, old, output))
+    with pytest.raises(Exception, match="made up for the test"):
+        index.reembed_collection(spark, FailingEncoder("nuts"), output)
+    assert tuples(open_collection(spark, output, encoder=old).read()) == before
+    index.reembed_collection(spark, HashingEncoder(), output)
+    moved = open_collection(spark, output, encoder=HashingEncoder()).read()
+    assert tuples(moved) == tuples(index.build_index(contracts, HashingEncoder(), output, name="fresh"))
+    with pytest.raises(ValueError, match="built with the encoder"):
+        open_collection(spark, output, encoder=old)
+
+
 def test_a_restart_answers_only_new_questions(spark, tmp_path, output):
     encoder, questions = HashingEncoder(), frame(spark, [(1, "bolts"), (2, "nuts")], "query_id bigint, question string")
     first, second = RecordingGenerator(tmp_path / "first"), RecordingGenerator(tmp_path / "second")

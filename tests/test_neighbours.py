@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clausemill.operators.cells import Cells
+from clausemill.operators import cells as cell_operators
+from clausemill.operators.cells import Cells, CellTree
 from clausemill.operators.neighbours import TopK
 from clausemill.operators.precedents import similar_passages
+from clausemill.operators.search import question_vectors
 from clausemill.plans import index
 from clausemill.queries import search, search_sql
 from clausemill.queries.inputs import Inputs
@@ -90,18 +92,36 @@ def test_cells_do_not_depend_on_the_partitioning(spark):
     assert np.allclose(*(Cells.fit(vectors.repartition(count), 5, max_passes=3).means for count in (1, 4)))
 
 
+def test_every_row_steers_the_cells_however_many_slices_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(cell_operators, "SLICE_ROWS", 20)
+    points = np.vstack([np.random.default_rng(0).normal(size=(900, 2)), [[1e4, 0], [0, 1e4]]])
+    rows = [(f"i{at}", list(point), None) for at, point in enumerate(points)]
+    tree = CellTree.build(frame(spark, rows, "item_id string, vector array<float>, source string"), leaf_rows=301)
+    centres = sorted((row.vector for row in tree.cells.collect()), key=lambda centre: centre[0] + 2 * centre[1])
+    assert np.allclose(centres, [points[:900].mean(axis=0), *points[900:]], atol=1e-5)
+    assert tuples(tree.items.groupBy("scope").count(), "count") == [(1,), (1,), (900,)]
+
+
+def test_similar_passages_stay_good_through_a_deep_tree(spark, sample_folder):
+    """About 300 vectors of 384 numbers, in leaves of 2 below four levels of cells."""
+    named = [chunk for chunk in sound_chunks(sample_folder) if chunk["filename"] is not None]
+    found = similar_passages(Inputs(spark, sample_folder).read("stored_chunks"), leaf_rows=2, fan_out=4)
+    assert share_of_good_neighbours(found, named) >= 0.9
+
+
 def test_similar_passages_are_nearly_the_nearest(spark, folder):
     named = [chunk for chunk in sound_chunks(folder) if chunk["filename"] is not None]
     assert share_of_good_neighbours(search.similar_passages(spark, folder), named) >= 0.9
 
 
-@pytest.mark.parametrize("max_cell_rows", [4_096, 2], ids=["flat", "subdivided"])
-def test_similar_passages_cope_with_a_dominant_contract_and_many_copies(spark, max_cell_rows):
+@pytest.mark.parametrize("fan_out", [256, 6], ids=["flat", "deep"])
+def test_similar_passages_cope_with_a_dominant_contract_and_many_copies(spark, fan_out):
     random = np.random.default_rng(5)
     vectors = np.vstack([random.normal(50, 1, (400, 3)), np.ones((400, 3)), random.normal(0, 1, (400, 3))])
     names = ["giant"] * 400 + ["twin"] * 300 + [f"other {at % 150}" for at in range(500)]
     stored, chunks = passages(spark, vectors, names)
-    assert share_of_good_neighbours(similar_passages(stored, dimensions=3, max_cell_rows=max_cell_rows), chunks) >= 0.9
+    found = similar_passages(stored, dimensions=3, leaf_rows=4, fan_out=fan_out)
+    assert share_of_good_neighbours(found, chunks) >= 0.9
 
 
 def test_a_chunk_with_few_candidates_gets_them_all(spark):
@@ -117,6 +137,15 @@ def test_approximate_search_finds_most_true_hits(spark, folder):
     assert np.mean([row.distance <= exact[row.query_id, 5] + 1e-5 for row in hits]) >= 0.9
 
 
+def test_a_question_meets_a_small_part_of_the_collection(spark, sample_folder, output):
+    inputs = Inputs(spark, sample_folder)
+    index.build_approximate_index(inputs.read("stored_chunks"), output)
+    tree = index.open_approximate_index(spark, output)
+    routed = tree.route(question_vectors(inputs.read("search_questions"), inputs.encoder()), index.PROBES)
+    met = routed.select(F.explode("scopes").alias("scope")).join(tree.items, "scope").count()
+    assert met < routed.count() * tree.items.count() / 3
+
+
 def test_probing_every_cell_is_exact(spark, odd_folder, output):
     inputs = Inputs(spark, odd_folder)
     index.build_approximate_index(inputs.read("stored_chunks"), output)

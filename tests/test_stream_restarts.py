@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from clausemill.queries import streams, streams_sql
 from clausemill.queries.inputs import Inputs
+from clausemill.sources.deliveries import stream_deliveries
 from clausemill.sources.store import StoredTable
 from clausemill.streaming import corpus, replies, runner, search
 from clausemill.streaming.replay import stream_table
+from tests.builders import tuples
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 # Each stream, what it must have stored in the end, and the table after whose second write it is stopped.
@@ -57,3 +59,14 @@ def test_calls_logged_again_after_a_restart_count_once(spark, odd_folder, tmp_pa
     days = StoredTable(spark, f"{output}/daily_accuracy").read()
     assert_same_rows(rows_of(days), run_sql(odd_folder, streams_sql.DAILY_ACCURACY))
     assert spark.conf.getAll == settings
+
+
+def test_a_watcher_quarantines_each_empty_file_once_and_leaves_the_session_alone(spark, tmp_path, output):
+    watched, settings = tmp_path / "deliveries", spark.conf.getAll
+    (watched / "train" / "2025").mkdir(parents=True)
+    for name in ("first.json", "2025/second.json"):
+        (watched / "train" / name).touch()
+        corpus.ingest_corpus(stream_deliveries(spark, str(watched)), output, watched=str(watched)).awaitTermination()
+    quarantined = tuples(StoredTable(spark, f"{output}/quarantine").read(), "corpus", "source_file", "status")
+    assert quarantined == [("train", "2025/second.json", "unreadable"), ("train", "first.json", "unreadable")]
+    assert spark.conf.getAll == settings
