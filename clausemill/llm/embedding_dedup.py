@@ -12,7 +12,7 @@ from clausemill.functions.batches import flat_values
 from clausemill.functions.vectors import is_searchable
 from clausemill.llm.arrays import places_in_runs, with_computed
 from clausemill.llm.components import connected_components, unite
-from clausemill.llm.relational import annotate, running_totals, skewed_join
+from clausemill.llm.relational import annotate, running_totals, skewed_join, stage_narrow
 from clausemill.runtime import stage
 
 # Axes are found within this many leading components, which bounds the covariance matrix. Any axes are correct.
@@ -54,7 +54,7 @@ def embedding_components(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("count"))
     )
     points = stage(points, "distinct-vectors")
-    ordered = stage(_grid_order(points, grid_dimensions, reach, block_rows), "grid-order")
+    ordered = stage_narrow(_grid_order(points, grid_dimensions, reach, block_rows), "grid-order")
     sides = _close_blocks(ordered, grid_dimensions, reach)
     sides = sides.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     tiles = ordered.join(points.drop("space"), "point").join(sides, ["space", "block"])
@@ -70,7 +70,8 @@ def embedding_components(
         "point", "first_id", (F.col("count") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
     )
     members = rows.select("point", "vec_id").dropna().distinct()
-    members = stage(skewed_join(members, degrees.where("n_links > 0"), "point", "vec_id", counts=points), "linked")
+    members = skewed_join(members, degrees.where("n_links > 0"), "point", "vec_id", counts=points)
+    members = stage_narrow(members, "linked-vectors")
     components = connected_components(members.select("vec_id", "first_id").union(found.select("first_id", "root_id")))
 
     keys = {name: F.col(name) for name in ("point", "vec_id")}
@@ -142,7 +143,7 @@ def _close_blocks(ordered: DataFrame, dimensions: int, reach: float) -> DataFram
     blocks = ordered.groupBy("space", "block").agg(
         corner(F.min, "position").alias("low"), corner(F.max, "position").alias("high")
     )
-    blocks = stage(blocks, "block-boxes")
+    blocks = stage_narrow(blocks, "block-boxes")
 
     def boxes(level: int, side: str) -> DataFrame:
         intervals = blocks.groupBy("space", F.shiftright("block", level * _FAN_OUT_BITS).alias(side))

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from clausemill.runtime import stage
 
 _ROWS_PER_SALT = 64
+_PARTITIONS_PER_NARROW_FILE = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stage_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage a table far smaller than the texts that the shuffle partitions are sized for, in fewer, larger files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stage(rows.coalesce(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_NARROW_FILE)), purpose)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}
