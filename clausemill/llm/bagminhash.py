@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from clausemill.llm.arrays import Words, places_in_runs, scramble
 
 _LEFT, _RIGHT, _SIBLING, _LEAF = (np.uint64(stream << 60) for stream in range(1, 5))
+_UNITS_PER_PRODUCT = 4096
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,26 @@ class Bags:
             shared[pair] = np.minimum(self.weights[mine], others.weights[at]) @ is_common
         return shared / (self.totals() + others.totals() - shared)
 
+    def similarity_matrix(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The exact similarities between two selections of these bags, by matrix products over what bags share.
+
+        The k-th occurrence of an element is a unit of its own, which makes a multiset's overlap that of a set.
+        """
+        owners = np.repeat(np.arange(len(self)), self.totals())
+        units = np.repeat(self.elements, self.weights) + scramble(places_in_runs(self.weights).astype(np.uint64))
+        order = np.argsort(units)
+        repeats = np.append(False, np.diff(units[order]) == 0)
+        is_shared = repeats | np.roll(repeats, -1)
+        owners, columns = owners[order][is_shared], np.cumsum(~repeats[is_shared]) - 1
+        shared = np.zeros((len(ones), len(others)))
+        cuts = np.flatnonzero(np.diff(columns // _UNITS_PER_PRODUCT)) + 1
+        for rows, places in zip(np.split(owners, cuts), np.split(columns % _UNITS_PER_PRODUCT, cuts)):
+            holds = np.zeros((len(self), places.max(initial=0) + 1), np.float32)
+            holds[rows, places] = 1
+            shared += holds[ones] @ holds[others].T
+        totals = self.totals()
+        return np.where(ones[:, None] == others, 1, shared / (totals[ones, None] + totals[others] - shared))
+
 
 def signatures(bags: Bags, size: int, seed: int = 0) -> np.ndarray:
     """``size`` values per bag. Two bags agree in each with a probability equal to their weighted Jaccard similarity.

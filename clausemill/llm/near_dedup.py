@@ -1,6 +1,5 @@
 """Group near-duplicate documents: BagMinHash signatures, banding, and an exact check of multiset overlap."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,15 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.llm.arrays import character_classes, cut_at, scramble, utf8_of, whole_text, with_computed
+from clausemill.llm.arrays import character_classes, cut_at, scramble, whole_text, with_computed
 from clausemill.llm.bagminhash import Bags, signatures
-from clausemill.llm.components import connected_components
-from clausemill.llm.relational import skewed_join, unused_name
+from clausemill.llm.components import connected_components, unite
+from clausemill.llm.relational import skewed_join, stage_narrow, unused_name
 from clausemill.runtime import stage
 
-# Signatures that agree this many standard deviations less than the threshold predicts are not worth a check.
-_DOUBT_SIGMAS = 5
-_STRAYS_PER_STEP = 32
+# In a tile, a text counts as one more row for each of these.
+_BYTES_PER_TILE_ROW = 4096
 
 
 @dataclass(frozen=True)
@@ -24,7 +22,7 @@ class Likeness:
     """When two texts are near duplicates, and how they are searched for.
 
     With the defaults, banding misses 6 in 100,000 pairs at the threshold, and 3 in 10 million at 0.85.
-    ``tile_rows`` bounds what one call compares of a large bucket, and has no effect on the result.
+    ``tile_rows`` bounds what one call compares of a large group, and has no effect on the result.
     """
 
     threshold: float = 0.8
@@ -79,25 +77,26 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna(subset="doc_id")
     signed = stage(_signed(texts, likeness), "signatures")
-    bags = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
-    bags = stage(bags.where("count > 1"), "equal-bags")
-    copies = skewed_join(signed.drop("signature"), bags.drop("count"), "digest", "doc_id", counts=bags)
-    copies = stage(copies.where("doc_id != first_id"), "copies")
-    distinct = signed.join(copies, ["doc_id", "digest"], "left_anti").distinct().drop("digest")
-
-    members = stage(_bucket_members(distinct, likeness), "bucket-members")
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = stage(candidates.distinct(), "candidate-texts")
-    to_leaders = members.where("doc_id != leader").select("doc_id", F.col("leader").alias("other_id"))
-    classes = connected_components(_verified(to_leaders, texts, likeness).union(copies.select("doc_id", "first_id")))
-
-    remaining = _verified(_open_pairs(members, signed, classes, likeness), texts, likeness)
-    remaining = stage(remaining, "remaining-links")
+    bags = signed.groupBy("digest", "signature").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+    bags = stage_narrow(bags, "distinct-bags")
+    copied = bags.where("count > 1").select("digest", "first_id")
+    copies = skewed_join(signed, copied, "digest", "doc_id", counts=bags).select("doc_id", "first_id")
+
+    followers = stage_narrow(_followers(bags.withColumnRenamed("first_id", "doc_id"), likeness), "followers")
+    involved = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+    texts = stage(texts.join(involved, "doc_id", "left_semi").distinct(), "candidate-texts")
+    compared = stage_narrow(_compared_with_leaders(followers, texts, likeness), "compared")
+    to_leaders = compared.where(F.col("similarity") >= likeness.threshold).select("doc_id", "leader")
+    classes = connected_components(to_leaders.union(copies))
+
+    placed = compared.join(classes, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("leader", "doc_id", "load", F.coalesce("component", "doc_id").alias("class_id"))
+    remaining = stage_narrow(_remaining_links(stage_narrow(placed, "placed"), texts, likeness), "remaining-links")
     return classes if remaining.isEmpty() else connected_components(classes.union(remaining))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Keep one byte of each component: chance adds under 0.4% to the agreement, and a signature is a quarter the size."""
+    """Keep one byte of each component, a quarter of its size. Chance then adds under 0.4% to the agreement."""
     classes = character_classes()
 
     def as_binary(matrix: np.ndarray) -> pa.Array:
@@ -112,87 +111,111 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return with_computed(texts, [F.col("text")], sign, "digest binary, signature binary", ["text"], 256 << 10)
 
 
-def _bucket_members(signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket``, ``doc_id``, the bucket's ``count`` and its ``leader``, for buckets of two or more.
+def _followers(signed: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``doc_id`` with the ``leader`` of each band bucket that it is in and does not lead.
 
-    The leader is the member with the smallest hash: random, but mostly the same in all bands of a group.
+    The leader is the member with the smallest hash: random, but mostly the same in all bands of a group. Two
+    documents that share a bucket are thus a leader and its follower, or two followers of one leader.
     """
-    rows = likeness.band_rows
-    banded = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1)))).select(
-        "doc_id", F.xxhash64("band", F.substr("signature", F.col("band") * rows + 1, F.lit(rows))).alias("bucket")
-    )
-    leader = F.min_by("doc_id", F.xxhash64("doc_id"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("count"), leader.alias("leader"))
-    buckets = stage(buckets.where("count > 1"), "buckets")
-    return skewed_join(banded, buckets, "bucket", "doc_id", counts=buckets)
+    values = F.substr("signature", F.col("band") * likeness.band_rows + 1, F.lit(likeness.band_rows))
+    banded = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
+    banded = banded.select("doc_id", F.xxhash64("band", values).alias("bucket"))
+    leader = F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader")
+    buckets = stage(banded.groupBy("bucket").agg(F.count("*").alias("count"), leader).where("count > 1"), "buckets")
+    members = skewed_join(banded, buckets, "bucket", "doc_id", counts=buckets)
+    return members.where("doc_id != leader").select("doc_id", "leader").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs (``doc_id``, ``other_id``) whose texts really are alike. The second id may be a hub."""
+def _compared_with_leaders(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add each follower's exact ``similarity`` to its leader, and the ``load`` that its text puts on a tile."""
     classes = character_classes()
 
     def compare(ones: pa.Array, others: pa.Array) -> list[pa.Array]:
         bags, other_bags = (Bags.of_shingles(batch, classes, likeness.shingle_words) for batch in (ones, others))
         return [pa.array(bags.similarities(other_bags))]
 
-    pairs = stage(pairs.distinct(), "candidate-pairs")
-    others, counts = texts.toDF("other_id", "other_text"), pairs.groupBy("other_id").count()
-    both = skewed_join(pairs.join(texts, "doc_id"), others, "other_id", "doc_id", counts=counts)
-    names = ["text", "other_text"]
-    compared = with_computed(both, [F.col(name) for name in names], compare, "similarity double", names)
-    return compared.where(F.col("similarity") >= likeness.threshold).select("doc_id", "other_id")
+    leading, counts = texts.toDF("leader", "leader_text"), followers.groupBy("leader").count()
+    both = skewed_join(followers.join(texts, "doc_id"), leading, "leader", "doc_id", counts=counts)
+    both = both.withColumn("load", F.floor(F.octet_length("text") / _BYTES_PER_TILE_ROW) + 1)
+    names = ["text", "leader_text"]
+    return with_computed(both, [F.col(name) for name in names], compare, "similarity double", names)
 
 
-def _open_pairs(members: DataFrame, signed: DataFrame, classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs that share a bucket but no class yet, and whose whole signatures agree well enough.
+def _remaining_links(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between the classes of followers who share a leader.
 
-    Such a pair holds a stray: a member outside its bucket's largest class. Blocks of strays meet blocks of all
-    members in tiles, so a bucket of any size is searched completely, by many tasks.
+    Such a link touches a stray: a follower outside the largest class among them. Blocks of strays meet blocks of
+    all followers in tiles, so a group of any size is searched completely, by many tasks, and no pair becomes a row.
     """
-    placed = members.where("count > 2 AND doc_id != leader").join(classes, F.col("doc_id") == F.col("node"), "left")
-    placed = stage(placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class_id")), "placed")
-    mixed = (
-        placed.groupBy("bucket", "class_id")
-        .agg(F.count("*").alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.sum("size").alias("count"),
-            (F.sum("size") - F.max("size")).alias("strays"),
-            F.max_by("class_id", "size").alias("main_id"),
-        )
-    )
-    mixed = stage(mixed.where("strays > 0"), "mixed-buckets")
-    rows = skewed_join(placed, mixed, "bucket", "doc_id", counts=mixed).join(signed.drop("digest"), "doc_id")
+    mixed = _mixed_groups(placed)
+    if not mixed.where(F.col("count") > likeness.tile_rows).isEmpty():
+        placed = _without_loners(skewed_join(placed, mixed, "leader", "doc_id", counts=mixed), texts, likeness)
+        mixed = _mixed_groups(placed)
+    classes = character_classes()
 
-    def own_block(size: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / likeness.tile_rows))
+    def own_block(load: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(load) / likeness.tile_rows))
 
-    def all_blocks(size: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / likeness.tile_rows) - 1)
+    def all_blocks(load: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.ceil(F.col(load) / likeness.tile_rows) - 1)
 
-    def tile(stray_block: Column, block: Column, asks: bool) -> Column:
-        return F.struct(stray_block.alias("stray_block"), block.alias("block"), F.lit(asks).alias("asks"))
+    def link_tile(tile: pa.Table) -> pa.Table:
+        bags = Bags.of_shingles(tile["text"].combine_chunks(), classes, likeness.shingle_words)
+        strays, others = (np.flatnonzero(tile[side].to_numpy()) for side in ("asks", "answers"))
+        at, other_at = np.nonzero(bags.similarity_matrix(strays, others) >= likeness.threshold)
+        class_ids, class_of = np.unique(tile["class_id"].to_numpy(), return_inverse=True)
+        roots = np.arange(len(class_ids))
+        unite(roots, class_of[strays[at]], class_of[others[other_at]])
+        return pa.table({"one": class_ids, "other": class_ids[roots]}).filter(class_ids != class_ids[roots])
 
     is_stray = F.col("class_id") != F.col("main_id")
-    answering = F.transform(all_blocks("strays"), lambda stray_block: tile(stray_block, own_block("count"), False))
-    asking = F.transform(all_blocks("count"), lambda block: tile(own_block("strays"), block, True))
-    tiles = F.when(is_stray, F.concat(answering, asking)).otherwise(answering)
-    tiled = rows.select("bucket", "doc_id", "class_id", "signature", is_stray.alias("is_stray"), F.inline(tiles))
-
-    size, threshold = likeness.components, likeness.threshold
-    least = size * threshold - _DOUBT_SIGMAS * math.sqrt(size * threshold * (1 - threshold))
-
-    def compare_signatures(table: pa.Table) -> pa.Table:
-        ids, classes, strays, asks = (table[name].to_numpy() for name in ("doc_id", "class_id", "is_stray", "asks"))
-        values = utf8_of(table["signature"].combine_chunks())[0].reshape(len(ids), size)
-        askers, answerers = np.flatnonzero(asks), np.flatnonzero(~asks)
-        found = [np.empty((2, 0), np.int64)]
-        for start in range(0, len(askers), _STRAYS_PER_STEP):
-            some = askers[start : start + _STRAYS_PER_STEP]
-            at, other_at = np.nonzero((values[some, None] == values[answerers]).sum(axis=2, dtype=np.int32) >= least)
-            one, other = some[at], answerers[other_at]
-            is_open = (classes[one] != classes[other]) & (~strays[other] | (ids[one] < ids[other]))
-            found.append(np.array([ids[other[is_open]], ids[one[is_open]]]))
-        return pa.table(list(np.hstack(found)), names=["doc_id", "other_id"])
-
-    return tiled.groupBy("bucket", "stray_block", "block").applyInArrow(compare_signatures, "doc_id long, other_id long")
+    answering = F.transform(all_blocks("strays"), lambda block: F.array(block, own_block("count")))
+    asking = F.transform(all_blocks("count"), lambda block: F.array(own_block("strays"), block))
+    asks, answers = is_stray & (F.col("tile")[0] == own_block("strays")), F.col("tile")[1] == own_block("count")
+    return (
+        skewed_join(placed, mixed, "leader", "doc_id", counts=mixed)
+        .join(texts, "doc_id")
+        .withColumn("tile", F.explode(F.when(is_stray, F.array_union(answering, asking)).otherwise(answering)))
+        .select("leader", "tile", "class_id", "text", asks.alias("asks"), answers.alias("answers"))
+        .groupBy("leader", "tile")
+        .applyInArrow(link_tile, "one long, other long")
+    )
+
+
+def _mixed_groups(placed: DataFrame) -> DataFrame:
+    """The leaders with followers of several classes: the load of all (``count``), the largest class, and the rest."""
+    per_class = placed.groupBy("leader", "class_id").agg(F.sum("load").alias("load"))
+    sums = ("sum(load) AS count", "max_by(class_id, load) AS main_id", "sum(load) - max(load) AS strays")
+    return stage_narrow(per_class.groupBy("leader").agg(*map(F.expr, sums)).where("strays > 0"), "mixed-groups")
+
+
+def _without_loners(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Shrink the groups that need several tiles by the followers who provably resemble none of the others.
+
+    A text's similarity to any other is at most the share of its bag that others have at all. So documents that
+    merely have a passage in common, however many they are, never meet in a tile.
+    """
+    classes = character_classes()
+
+    def list_shingles(batch: pa.Array) -> list[pa.Array]:
+        bags = Bags.of_shingles(batch, classes, likeness.shingle_words)
+        shares = bags.weights / np.repeat(bags.totals(), np.diff(bags.bounds))
+        entries = pa.StructArray.from_arrays([bags.elements.view(np.int64), shares], ["shingle", "share"])
+        return [pa.ListArray.from_arrays(bags.bounds.astype(np.int32), entries)]
+
+    placed, is_large = stage_narrow(placed, "mixed-followers"), F.col("count") > likeness.tile_rows
+    crowd = texts.join(placed.where(is_large), "doc_id", "left_semi")
+    crowd = crowd.withColumn("n_texts", F.count("*").over(Window.partitionBy("doc_id")))
+    schema = "shingles array<struct<shingle: long, share: double>>"
+    loners = (
+        with_computed(crowd, [F.col("text")], list_shingles, schema, ["text"])
+        .select("doc_id", "n_texts", F.inline("shingles"))
+        .groupBy("shingle")
+        .agg(*map(F.expr, ("sum(n_texts) AS n_texts", "max(doc_id) AS loner", "max(share) AS share")))
+        .where("n_texts = 1")
+        .groupBy("loner")
+        .agg(F.sum("share").alias("own_share"))
+        .where(F.col("own_share") > 1 - likeness.threshold + 1e-9)
+    )
+    others = placed.join(loners, is_large & (F.col("doc_id") == F.col("loner")), "left_anti")
+    return stage_narrow(others.drop("count", "main_id", "strays"), "placed")

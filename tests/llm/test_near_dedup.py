@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clausemill.llm import bagminhash
 from clausemill.llm.arrays import character_classes
 from clausemill.llm.bagminhash import Bags, signatures
 from clausemill.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
@@ -42,11 +43,14 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_index_says(one, other
     assert np.std(shares) == pytest.approx(spread, rel=0.2)
 
 
-def test_similarities_are_exact_and_a_signature_ignores_its_neighbours():
+def test_similarities_are_exact_and_a_signature_ignores_its_neighbours(monkeypatch):
+    monkeypatch.setattr(bagminhash, "_UNITS_PER_PRODUCT", 100)
     draw = random.Random(0)
     texts = [" ".join(draw.choices(["a", "B", "ab" * 9, "é\n"], k=draw.randint(0, 400))) for _ in range(60)] + ["", "a"]
     bags, others = (Bags.of_shingles(pa.array(own), character_classes(), 5) for own in (texts, texts[::-1]))
     assert bags.similarities(others).tolist() == [similarity(bag_of(a), bag_of(b)) for a, b in zip(texts, texts[::-1])]
+    expected = [[similarity(bag_of(a), bag_of(b)) for b in texts[20:]] for a in texts[:30]]
+    assert bags.similarity_matrix(np.arange(30), np.arange(20, len(texts))).tolist() == expected
     assert (signatures(bags, 64) == signatures(others, 64)[::-1]).all()
 
 
