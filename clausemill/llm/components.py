@@ -1,5 +1,6 @@
 """Connected components of a table of links, which may be far larger than any one machine's memory."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,31 +8,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.llm.relational import skewed_join
+from clausemill.llm.relational import skewed_join, stage_narrow
 from clausemill.runtime import stage
 
-_LINKS_PER_STEP = 1 << 20
+LINKS_PER_TASK = 1 << 18
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for the nodes in two columns of non-null ids.
 
-    Nodes that are linked only to themselves are left out. Each round alternates the two steps of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", 2014), so that long chains take logarithmically many rounds.
-    Tasks also reduce their own links to stars before any are shuffled, which leaves a hub one link per task.
-    Every round is staged in the shared folder, so a lost executor repeats a part of one round only.
+    Nodes that are linked only to themselves are left out. Each pass alternates the two steps of Kiveris et al.
+    ("Connected Components in MapReduce and Beyond", 2014), so that long chains take logarithmically many passes.
+    Each task also reduces its ``links_per_task`` links to stars before any are shuffled, which leaves a hub one
+    link per task and saves passes. Every pass is staged, so a lost executor repeats a part of one pass only.
     """
     one, other = (F.col(name).cast("long") for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = stage_narrow(edges, "links")
+    tasks = max(math.ceil(edges.count() / links_per_task), 1)
     while True:
-        reduced = edges.mapInArrow(_as_stars, "high long, low long").repartition("high")
-        edges = stage(reduced.mapInArrow(_as_stars, "high long, low long"), "links")
+        stars = edges.coalesce(tasks).mapInArrow(_as_stars, "high long, low long")
+        if tasks > 1:
+            stars = stars.repartition(tasks, "high").mapInArrow(_as_stars, "high long, low long")
+        edges = stage(stars, "links")
         parents = (
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
             .groupBy("node")
             .agg(F.min("low").alias("component"), F.max("low").alias("rival"), F.count("*").alias("count"))
         )
-        parents = stage(parents, "components")
+        parents = stage_narrow(parents, "components")
         if parents.where(F.col("component") != F.col("rival")).isEmpty():
             return parents.select("node", "component")
         of_low = parents.withColumnRenamed("node", "low")
@@ -54,7 +59,7 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         waiting.append(np.array([column.to_numpy() for column in batch.columns]))
         count += batch.num_rows
-        if count >= max(_LINKS_PER_STEP, stars.shape[1]):
+        if count >= max(LINKS_PER_TASK, stars.shape[1]):
             stars, waiting, count = _contract(np.hstack([stars, *waiting])), [], 0
     yield pa.record_batch(list(_contract(np.hstack([stars, *waiting]))), names=["high", "low"])
 

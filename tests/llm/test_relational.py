@@ -1,6 +1,7 @@
 import random
 from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from clausemill.llm.components import connected_components
@@ -25,10 +26,12 @@ def test_a_hot_key_is_joined_by_all_tasks(many_tasks):
     assert max(load[2] for load in loads) < 3_000
 
 
-def test_components_of_chains_hubs_and_loops(many_tasks):
+@pytest.mark.parametrize("links_per_task", [200, 10_000])
+def test_components_of_chains_hubs_and_loops(many_tasks, links_per_task):
     chain = random.Random(0).sample(range(-300, 300), 600)
     links = [*pairwise(chain), *((5000, leaf) for leaf in range(1000, 2000)), (8001, 8000), (8000, 8001)]
-    found = connected_components(table(many_tasks, [*links, (7000, 7000)], "one long, other long").repartition(8))
+    rows = table(many_tasks, [*links, (7000, 7000)], "one long, other long").repartition(8)
+    found = connected_components(rows, links_per_task)
     assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
 
 
