@@ -82,36 +82,36 @@ class Vocabulary:
     lookahead: int
     classes: np.ndarray
 
-    @classmethod
-    def load(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> "Vocabulary":
-        """Read a ``tokenizers`` JSON file from ``folder``, by default ``$TOKENIZER_DIR``. Executors don't need it."""
-        settings = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"))
-        _require_plain_byte_level(settings)
-        ids = settings["model"]["vocab"]
-        merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in settings["model"]["merges"]]
-        added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-        alphabet = _byte_alphabet()
-        to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
-        by_id = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in ids.items()}
-        by_id |= {number: token for token, number in added.items()}
-        tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
-        return cls(
-            tokens=pa.array(tokens, pa.large_binary()),
-            lengths=np.array([len(token) for token in tokens], np.int32),
-            byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
-            pairs=pd.Index([ids[left] * len(tokens) + ids[right] for left, right in merges], dtype=np.int64),
-            merged=np.array([ids[left + right] for left, right in merges], np.int32),
-            added=added,
-            lookahead=max([sufficient_lookahead(merges), *map(len, added)]),
-            classes=character_classes(),
-        )
-
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the merge that joins each pair; the number of merges where there is none."""
         found = self.pairs.get_indexer(left.astype(np.int64) * len(self.lengths) + right)
         return np.where(found < 0, len(self.merged), found).astype(np.int32)
 
 
+def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Vocabulary:
+    """Read a ``tokenizers`` JSON file from ``folder``, by default ``$TOKENIZER_DIR``. Executors don't need it."""
+    settings = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"))
+    _require_plain_byte_level(settings)
+    ids = settings["model"]["vocab"]
+    merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in settings["model"]["merges"]]
+    added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+    alphabet = _byte_alphabet()
+    to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
+    by_id = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in ids.items()}
+    by_id |= {number: token for token, number in added.items()}
+    tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
+    return Vocabulary(
+        tokens=pa.array(tokens, pa.large_binary()),
+        lengths=np.array([len(token) for token in tokens], np.int32),
+        byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
+        pairs=pd.Index([ids[left] * len(tokens) + ids[right] for left, right in merges], dtype=np.int64),
+        merged=np.array([ids[left + right] for left, right in merges], np.int32),
+        added=added,
+        lookahead=max([sufficient_lookahead(merges), *map(len, added)]),
+        classes=character_classes(),
+    )
+
+
 def sufficient_lookahead(merges: list[list[str]]) -> int:
     """How many bytes must follow a token before no further input can change it.
 
@@ -191,7 +191,8 @@ def _decode(token_lists: pa.Array, vocabulary: Vocabulary, window: int) -> pa.Ar
     machine = Detokenizer(vocabulary)
 
     def text_of(row: np.ndarray) -> str:
-        return "".join(machine.feed(row[at : at + window], at + window >= len(row)) for at in range(0, len(row), window))
+        starts = range(0, len(row), window)
+        return "".join(machine.feed(row[start : start + window], start + window >= len(row)) for start in starts)
 
     return pa.array([text_of(token_ids[start:end]) for start, end in pairwise(bounds.tolist())], pa.string())
 
@@ -246,7 +247,7 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
 def _apply_merges(token_at: np.ndarray, piece_at: np.ndarray, vocabulary: Vocabulary) -> None:
     """Merge in place: a token stands at its first byte, and -1 at its others.
 
-    In each round every piece applies its lowest-ranked merge, left to right. Pieces without one drop out.
+    In each pass every piece applies its lowest-ranked merge, left to right. Pieces without one drop out.
     """
     no_merge = len(vocabulary.merged)
     heads = np.flatnonzero(token_at >= 0)

@@ -18,12 +18,13 @@ from clausemill.sources.tables import Tables
 
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 SHARDS = 40
+_ID_COLUMNS = {"documents": "doc_id", "embeddings": "vec_id"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with all its columns, dealt out by the first of them only if its scan would leave cores idle."""
+    """A table with all its columns, dealt out by id only if its scan would leave cores idle."""
     rows, tasks = spark.read.parquet(f"{folder}/{name}.parquet"), Tables(spark, folder).tasks(name)
-    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
+    return rows.repartition(tasks, _ID_COLUMNS[name]) if tasks else rows
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of the text decoded from them."""
-    coded = bpe.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), bpe.Vocabulary.load())
+    coded = bpe.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), bpe.load_vocabulary())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

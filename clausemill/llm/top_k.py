@@ -65,7 +65,8 @@ def search_top_k(
     asking = queries.select("*", every(shards).alias("shard"), own(blocks).alias("block")).groupBy("shard", "block")
     indexed = vectors.select("*", own(shards).alias("shard"), every(blocks).alias("block")).groupBy("shard", "block")
     hits = asking.cogroup(indexed).applyInArrow(search_shard, "query_id long, vec_id long, score long")
-    return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 class Segment:

@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clausemill.llm.bpe import Transducer, Vocabulary, decode_tokens, encode_texts, round_trip, sufficient_lookahead
+from clausemill.llm.bpe import (
+    Transducer,
+    Vocabulary,
+    decode_tokens,
+    encode_texts,
+    load_vocabulary,
+    round_trip,
+    sufficient_lookahead,
+)
 from tests.compare import rows_of
 from tests.llm.builders import has_own_columns, plan_of, table, with_clashing_columns
 
@@ -19,7 +27,7 @@ BITS = [
 
 @pytest.fixture(scope="module")
 def vocabulary() -> Vocabulary:
-    return Vocabulary.load()
+    return load_vocabulary()
 
 
 @pytest.fixture(scope="module")
@@ -86,4 +94,4 @@ def test_odd_rows(spark, vocabulary, library):
 
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary.load("word_bpe_49k.json")
+        load_vocabulary("word_bpe_49k.json")

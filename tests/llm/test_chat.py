@@ -58,7 +58,7 @@ def test_texts_and_roles_full_of_markup_are_read_back(spark, template):
 
 def test_odd_rows_and_an_endless_conversation(spark):
     endless = [(["user", "assistant"][n % 2], f"turn {n}") for n in range(5000)]
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(None, 0, "assistant", "long " * 200_000), *((2, n - 3, *turn) for n, turn in enumerate(endless))]
     formatted = format_chats(with_clashing_columns(table(spark, rows, SCHEMA)))
     assert formatted.where("conv_id = 2").count() == 6
@@ -73,7 +73,7 @@ def test_an_empty_table(spark):
     assert audits(format_chats(table(spark, [], SCHEMA))) == {}
 
 
-@pytest.mark.parametrize("markers", [("### ", "#:", "#+", "#."), ("<a", "<ab", "<c", "<d"), ("<a>", "[b]", "<c>", "<d>")])
+@pytest.mark.parametrize("markers", [("### ", "#:", "#+", "#."), ("<a", "<ab", "<c", "<d"), ("<a", "[b", "<c", "<d")])
 def test_markers_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)
