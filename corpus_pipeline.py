@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` (none for a null text), their number, and whether they decode to its text again."""
     rows = docs.select("doc_id", "lang", "source", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    return bpe.round_trip(rows, bpe.Vocabulary.load()).select(
+    return bpe.round_trip(rows, bpe.load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
