@@ -358,7 +358,8 @@ def watch_index(
 ):
     """Keep a collection at the latest delivered version of every contract."""
     files, encoder = stream_deliveries(spark, deliveries), encoder or _encoder(spark, corpus)
-    update_index(files, encoder, collections, name, options=StreamOptions(interval), watched=deliveries).awaitTermination()
+    stream = update_index(files, encoder, collections, name, options=StreamOptions(interval), watched=deliveries)
+    stream.awaitTermination()
 
 
 @command

@@ -40,7 +40,7 @@ class Cells:
     def fit(
         cls, vectors: DataFrame, count: int, max_passes: int = 50, tolerance: float = 1e-4, seed: int = SEED
     ) -> "Cells":
-        """Lloyd's k-means over the column ``vector``, started from ``_centres``. Cells that end up empty are dropped."""
+        """Lloyd's k-means over the column ``vector``, started from ``_centres``. Empty cells are dropped."""
         if not 0 < count <= MAX_CELLS:
             raise ValueError(f"The number of cells must be between 1 and {MAX_CELLS:,}. For more, build a CellTree.")
         n_rows = vectors.count()
@@ -146,7 +146,7 @@ def _centres(points: DataFrame, largest: int, most_wanted: int, seed: int) -> Da
     """Up to ``wanted`` centres for the ``members`` of each ``scope``, by divide and conquer (Guha et al., 2003).
 
     A scope is dealt into slices that fit a task. Each slice is clustered in full, and its centres, weighted by
-    their members, are the points of the next round, until one slice is left.
+    their members, are the points of the next step, until one slice is left.
     """
 
     def cluster_slice(table: pa.Table) -> pa.Table:
@@ -161,8 +161,8 @@ def _centres(points: DataFrame, largest: int, most_wanted: int, seed: int) -> Da
     schema = "members bigint, wanted bigint, item_id string, scope string, vector array<float>, weight double"
     rows = F.col("members")
     while True:
-        sliced = points.select("item_id", "scope", "vector", "weight", "members", "wanted", _slice_of(rows).alias("slice"))
-        points = sliced.groupBy("scope", "slice").applyInArrow(cluster_slice, schema)
+        slices = points.withColumn("slice", _slice_of(rows)).groupBy("scope", "slice")
+        points = slices.applyInArrow(cluster_slice, schema)
         if largest <= SLICE_ROWS:
             return points
         rows, largest = F.ceil(rows / SLICE_ROWS) * F.col("wanted"), math.ceil(largest / SLICE_ROWS) * most_wanted

@@ -154,7 +154,8 @@ def apply_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
         .join(starting.where("start = 1").select(*CONTRACT_KEY, "start"), CONTRACT_KEY, "left")
         .join(equally_long.groupBy(*CONTRACT_KEY).agg(agrees), CONTRACT_KEY, "left")
     )
-    table.merge(judged.selectExpr(*CONTRACT_KEY, "text", "bigint(NULL) AS block", *DELIVERY_ORDER, action), CONTRACT_KEY)
+    rows = judged.selectExpr(*CONTRACT_KEY, "text", "bigint(NULL) AS block", *DELIVERY_ORDER, action)
+    table.merge(rows, on=CONTRACT_KEY)
     return table.read()
 
 

@@ -185,7 +185,11 @@ def _earliest_finds(
     return (
         _ask(pieces, generator, output, limits)
         .groupBy(*keys, F.col("topic").alias("clause"))
-        .agg(F.expr("max(piece_no) + 1 AS n_pieces"), F.min(find).alias("find"), F.expr("bool_and(answered) AS answered"))
+        .agg(
+            (F.max("piece_no") + 1).alias("n_pieces"),
+            F.min(find).alias("find"),
+            F.bool_and("answered").alias("answered"),
+        )
         .select(*keys, "clause", "n_pieces", "find.*", "answered")
     )
 
@@ -195,8 +199,8 @@ def _span_predictions(
 ) -> DataFrame:
     """The paragraphs' predictions, of which only those that the table lacks are computed and added."""
     table = StoredTable(paragraphs.sparkSession, path)
-    asked = F.to_json(F.struct("context", "questions.qa_pos", "questions.question"))
-    paragraphs = paragraphs.withColumn("input_id", F.sha2(F.concat(F.lit(f"{model.name} {tokenizer.name}"), asked), 256))
+    asked = F.struct(F.lit(f"{model.name} {tokenizer.name}"), "context", "questions.qa_pos", "questions.question")
+    paragraphs = paragraphs.withColumn("input_id", F.sha2(F.to_json(asked), 256))
     key = [*PARAGRAPH_KEY, "input_id"]
     questions = materialize(per_question(paragraphs).select(*key, "qa_pos", "clause", "gold"))
     missing = paragraphs.join(table.read().select(*key), key, "left_anti") if table.exists() else paragraphs

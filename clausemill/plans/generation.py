@@ -124,8 +124,8 @@ def _unanswered(subjects: DataFrame, calls: StoredTable) -> DataFrame:
     if not calls.exists():
         return distinct.withColumn("failed_before", none)
     outcomes = {"answered": "error IS NULL", "failed_before": "error IS NOT NULL"}
-    topics_by_outcome = (F.expr(f"collect_set(topic) FILTER (WHERE {test}) AS {name}") for name, test in outcomes.items())
-    known = distinct.join(calls.read().groupBy("text_id").agg(*topics_by_outcome), "text_id", "left")
+    by_outcome = (F.expr(f"collect_set(topic) FILTER (WHERE {test}) AS {name}") for name, test in outcomes.items())
+    known = distinct.join(calls.read().groupBy("text_id").agg(*by_outcome), "text_id", "left")
     known = known.withColumns({name: F.coalesce(name, none) for name in outcomes})
     return known.withColumn("topics", F.array_except("topics", "answered")).where("size(topics) > 0")
 

@@ -40,8 +40,8 @@ def import_collection(
     chunks: DataFrame, folder: str, name: str = DEFAULT_COLLECTION, encoder: Encoder | None = None
 ) -> None:
     """Store chunks that are embedded already, by ``encoder`` if it is known, replacing a collection of that name."""
-    notes = encoder_note(encoder) if encoder else {"encoder": None}
-    StoredTable(chunks.sparkSession, f"{folder}/{name}").replace(chunks.select(*CHUNK_COLUMNS, "embedding"), notes=notes)
+    rows, notes = chunks.select(*CHUNK_COLUMNS, "embedding"), encoder_note(encoder) if encoder else {"encoder": None}
+    StoredTable(chunks.sparkSession, f"{folder}/{name}").replace(rows, notes=notes)
 
 
 def reembed_collection(spark: SparkSession, encoder: Encoder, folder: str, name: str = DEFAULT_COLLECTION) -> DataFrame:

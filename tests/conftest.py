@@ -16,6 +16,8 @@ SMALL_DATA_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Python workers cannot import this package, as on a cluster where it is not installed.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
