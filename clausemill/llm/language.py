@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clausemill.functions.common import constant
 from clausemill.llm.arrays import (
     LETTER,
     MARK,
@@ -22,9 +23,12 @@ from clausemill.llm.arrays import (
 )
 from clausemill.llm.crf import forward_backward
 from clausemill.operators.skew import top_per_group
+from clausemill.runtime import collect_bounded
 
 UNDETERMINED = "und"
-_PREDICTION = "lang_pred string, score double, n_words int, lang_spans array<struct<start: int, end: int, lang: string>>"
+MAX_LANGUAGES = 1_000
+_PREDICTION = """lang_pred string, score double, n_words int,
+    lang_spans array<struct<start: int, end: int, lang: string>>"""
 _HASH_BITS = 16
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _EXCERPTS_PER_SEQUENCE = 4
@@ -34,7 +38,7 @@ _BATCH_BYTES_TIMES_LANGUAGES = 8 << 20
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Log-potentials: ``weights`` by language and word feature, ``transitions`` from one word's language to the next."""
+    """Log-potentials: ``weights`` by language and word feature, ``transitions`` between two words' languages."""
 
     languages: list[str]
     lexicons: list[pa.Array]
@@ -137,11 +141,18 @@ class _LetterWords:
 
 
 def _excerpts(labelled: DataFrame, max_examples: int, examples_per_language: int, chars: int) -> list:
-    """The training sample, in random order. Each task passes on only its own best draws."""
+    """The training sample, in random order.
+
+    A language's rows are drawn at a rate that yields about twice as many as it needs, so what is ranked
+    afterwards does not grow with the corpus.
+    """
+    labelled = labelled.where(F.col("lang").isNotNull())
+    sizes = collect_bounded(labelled.select("lang").groupBy("lang").count(), MAX_LANGUAGES, "languages").to_pylist()
+    rates = constant({size["lang"]: 2 * examples_per_language / size["count"] for size in sizes}, "map<string, double>")
     place = F.pmod("lot", F.greatest(F.length("text") + 3 - chars, F.lit(1))).cast("int") + 1
     drawn = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", whole_text("text").alias("text"), F.xxhash64("doc_id", "text").alias("lot"))
+        labelled.select("lang", whole_text("text").alias("text"), F.xxhash64("doc_id", "text").alias("lot"))
+        .where((F.col("lot") / 2.0**64 + 0.5 < rates[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "lot", F.substr(F.concat(F.lit(" "), "text", F.lit(" ")), place, F.lit(chars)).alias("excerpt"))
     )
     chosen = top_per_group(drawn, ["lang"], ["lot"], examples_per_language).orderBy("rank", "lang").limit(max_examples)
