@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant
-from clausemill.llm.relational import annotate, named, row_identity, running_totals, skewed_join
-from clausemill.runtime import stage
+from clausemill.llm.relational import annotate, named, row_identity, running_totals, skewed_join, stage_narrow
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -43,13 +42,14 @@ def mix_sources(
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and a mix needs at least one epoch.")
-    size = F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long")
-    identity = {**row_identity(), "queue": F.struct("source"), "size": size}
-    units = documents.select(*named(identity)).groupBy(*identity).agg(F.sum("size").alias("load"))
-    units = stage(units, "mix-sizes")
+    # A word count follows from the text, so finding a document's row again does not need a second count.
+    identity = {**row_identity(), "queue": F.struct("source")} | ({} if size is None else {"given_size": size})
+    size = F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long").alias("size")
+    units = documents.select(*named(identity), size).groupBy(*identity, "size").agg(F.sum("size").alias("load"))
+    units = stage_narrow(units, "mix-sizes")
 
     sources = units.groupBy("queue").agg(F.sum("load").alias("source_size"), F.count("*").alias("count"))
-    sources = stage(_with_weights(sources, weights), "mix-sources")
+    sources = stage_narrow(_with_weights(sources, weights), "mix-sources")
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = sources.select("queue", "source_size", _target(sources, budget, max_epochs).alias("target"))
     queued = skewed_join(units, targets, "queue", "doc_id", counts=sources)
