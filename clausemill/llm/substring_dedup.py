@@ -38,18 +38,19 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50, chunk_word
 
     # Of each batch only the first document's copies meet under the digest, so no digest is a hot key.
     meeting_place = F.when(F.col("is_repeat"), F.xxhash64("doc_id", "start")).otherwise(F.col("digest"))
+    word_range = F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("words")
     repeats = (
         chunks.withColumn("digest", meeting_place)
         .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("digest")))
         .where(F.col("is_repeat") | (F.col("doc_id") > F.col("first_id")))
         .groupBy(*identity)
-        .agg(F.sort_array(F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("words"))))).alias("bounds"))
+        .agg(F.sort_array(F.collect_set(word_range)).alias("ranges"))
     )
-    marked = annotate(documents, repeats, identity, lambda repeated: {"removed_spans": repeated.bounds})
+    marked = annotate(documents, repeats, identity, lambda repeated: {"removed_spans": repeated.ranges})
 
-    def cut_stretches(texts: pa.Array, chunk_bounds: pa.Array) -> list[pa.Array]:
+    def cut_stretches(texts: pa.Array, ranges: pa.Array) -> list[pa.Array]:
         remaining, removed, spans = texts.to_pylist(), np.zeros(len(texts), np.int64), [[]] * len(texts)
-        for row, stretches in _stretches(chunk_bounds, least).items():
+        for row, stretches in _stretches(ranges, least).items():
             remaining[row], spans[row] = _cut(texts.slice(row, 1), stretches, classes)
             removed[row] = sum(end - start for start, end in stretches)
         return [pa.array(remaining, pa.string()), pa.array(removed), pa.array(spans, _SPANS)]
@@ -106,11 +107,11 @@ def _chunks(documents: DataFrame, chunk_words: int) -> DataFrame:
     return chunked.select("*", F.inline("chunks")).drop("chunks")
 
 
-def _stretches(chunk_bounds: pa.Array, least: int) -> dict[int, list[tuple[int, int]]]:
+def _stretches(ranges: pa.Array, least: int) -> dict[int, list[tuple[int, int]]]:
     """By row, the word ranges to cut: runs of adjacent repeated chunks with at least ``least`` words."""
-    values, bounds = flat_values(chunk_bounds)
-    starts, ends = values[0::2], values[1::2]
-    rows = np.repeat(np.arange(len(chunk_bounds)), np.diff(bounds) // 2)
+    values, bounds = flat_values(ranges)
+    starts, ends = np.divmod(values, 1 << 32)
+    rows = np.repeat(np.arange(len(ranges)), np.diff(bounds))
     opens = (np.diff(rows, prepend=-1) > 0) | (starts != np.roll(ends, 1))
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     is_long = ends[lasts] - starts[firsts] >= least

@@ -19,7 +19,7 @@ def test_an_insertion_moves_only_the_cuts_around_it():
 def test_every_long_repeat_is_cut_and_nothing_else(many_tasks):
     draw, texts, planted = random.Random(0), [], {}
     for n in range(600):
-        passage = words([25, 50, 50, 120][n % 4], n) if n % 3 else words(60, -1)
+        passage = words([25, 50, 50, 120][n % 4], n) if n % 3 else words(60, 10_000)
         for copy in range(2):
             before, after = ([f"é{draw.random()}" for _ in range(draw.randint(0, 40))] for _ in range(2))
             if len(passage) >= 50 and (copy or (n and n % 3 == 0)):
