@@ -4,59 +4,58 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import flat_values
-from clausemill.llm.arrays import Words, character_classes, hash_sequences, places_in_runs, whole_text, with_computed
+from clausemill.llm.arrays import (
+    Words,
+    character_classes,
+    hash_sequences,
+    places_in_runs,
+    scramble,
+    whole_text,
+    with_computed,
+)
 from clausemill.llm.relational import annotate, named, row_identity
 
 _LAST_ID = 2**63 - 1
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+# A range of words is one number: its start in the upper 32 bits, and its length in the lower.
+_PIECES = "pieces array<struct<digest: long, range: long, has_earlier: boolean, has_later: boolean>>"
 
 
-def drop_repeated_passages(documents: DataFrame, min_words: int = 50, chunk_words: int = 10) -> DataFrame:
-    """Remove from each document the passages that a document with a smaller id has too.
+def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
+    """Remove from each document the passages of ``min_words`` or more that a document with a smaller id has too.
 
-    Texts are cut into chunks of up to ``chunk_words`` words at places that depend on the nearby words alone, so
-    an insertion shifts no cut beyond its neighbourhood. Chunks are compared by digest, ignoring the white space
-    between words. A repeat of ``min_words`` words always holds a stretch of whole chunks that is at most two
-    chunks shorter, and such stretches go. So every repeat of ``min_words`` is caught, though a few words at its
-    ends may stay, and no shorter stretch than that is touched. Repeats inside one document are left alone.
+    Texts are cut into chunks, a third of a passage long at most, at places that depend on the nearby words alone,
+    so an insertion shifts no cut beyond its neighbourhood. Chunks are compared by digest, ignoring the white space
+    between words. Every repeat is a stretch of shared chunks with ragged ends. Only around such stretches are all
+    windows of ``min_words`` compared as well, which finds the ends to the word and spares shorter repeats. Repeats
+    inside one document are left alone.
 
     Returns ``documents`` (``doc_id``, ``text``) with the remaining ``text``, ``removed_words`` and
     ``removed_spans``, the code point ranges of the original text, from 0 and end exclusive. Null and empty texts
     stay as they are. Rows with the same id count as one document, and all rows with a null id as the last one.
     Texts of any length are read whole. An empty table gives no rows.
     """
-    least = min_words - 2 * chunk_words
-    if chunk_words < 1 or least < chunk_words:
-        raise ValueError("A passage must be at least three chunks long.")
-    classes = character_classes()
-    identity = {**row_identity(), "doc_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))}
-    chunks = _chunks(documents.select(*named(identity), "text"), chunk_words)
-
-    # Of each batch only the first document's copies meet under the digest, so no digest is a hot key.
-    meeting_place = F.when(F.col("is_repeat"), F.xxhash64("doc_id", "start")).otherwise(F.col("digest"))
-    word_range = F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("words")
-    repeats = (
-        chunks.withColumn("digest", meeting_place)
-        .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("digest")))
-        .where(F.col("is_repeat") | (F.col("doc_id") > F.col("first_id")))
-        .groupBy(*identity)
-        .agg(F.sort_array(F.collect_set(word_range)).alias("ranges"))
-    )
-    marked = annotate(documents, repeats, identity, lambda repeated: {"removed_spans": repeated.ranges})
+    if min_words < 3:
+        raise ValueError("A passage must be at least three words long.")
+    classes, chunk_words = character_classes(), min_words // 3
+    shared = _with_ranges(documents, _chunks(documents, chunk_words), F.col("has_earlier") | F.col("has_later"))
+    repeated = _with_ranges(documents, _windows(shared, min_words, chunk_words), F.col("has_earlier"))
 
     def cut_stretches(texts: pa.Array, ranges: pa.Array) -> list[pa.Array]:
         remaining, removed, spans = texts.to_pylist(), np.zeros(len(texts), np.int64), [[]] * len(texts)
-        for row, stretches in _stretches(ranges, least).items():
-            remaining[row], spans[row] = _cut(texts.slice(row, 1), stretches, classes)
-            removed[row] = sum(end - start for start, end in stretches)
+        rows, starts, ends = _stretches(ranges)
+        np.add.at(removed, rows, ends - starts)
+        for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
+            own = slice(first, first + count)
+            remaining[row], spans[row] = _cut(texts.slice(row, 1), starts[own], ends[own], classes)
         return [pa.array(remaining, pa.string()), pa.array(removed), pa.array(spans, _SPANS)]
 
     schema = "text string, removed_words long, removed_spans array<struct<start: int, end: int>>"
-    return with_computed(marked, [F.make_valid_utf8("text"), F.col("removed_spans")], cut_stretches, schema)
+    return with_computed(repeated, [F.make_valid_utf8("text"), F.col("removed_spans")], cut_stretches, schema)
 
 
 def chunk_bounds(gears: np.ndarray, text_bounds: np.ndarray, window: int) -> np.ndarray:
@@ -82,49 +81,107 @@ def chunk_bounds(gears: np.ndarray, text_bounds: np.ndarray, window: int) -> np.
     return np.flatnonzero(is_bound)
 
 
+def _identity() -> dict[str, Column]:
+    return {**row_identity(), "doc_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))}
+
+
 def _chunks(documents: DataFrame, chunk_words: int) -> DataFrame:
-    """One row per chunk. ``is_repeat`` says that a smaller id in the same batch has it already."""
+    """Each document's identity, and its chunks as ``pieces``."""
     classes = character_classes()
 
     def chunk(texts: pa.Array, ids: pa.Array) -> list[pa.Array]:
         words = Words(texts, classes)
         gears = words.hashes()
         bounds = chunk_bounds(gears, words.bounds, chunk_words)
-        digests = hash_sequences(gears, np.diff(bounds)).view(np.int64)
-        text_bounds = np.searchsorted(bounds, words.bounds)
-        text = np.repeat(np.arange(len(texts)), np.diff(text_bounds))
-        owners, codes = ids.to_numpy()[text], pa.array(digests).dictionary_encode().indices.to_numpy()
-        first_ids = np.full(len(codes), _LAST_ID)
-        np.minimum.at(first_ids, codes, owners)
-        places = [(bounds[:-1] - words.bounds[text]).astype(np.int32), np.diff(bounds).astype(np.int32)]
-        rows = pa.StructArray.from_arrays(
-            [digests, *places, owners > first_ids[codes]], ["digest", "start", "words", "is_repeat"]
-        )
-        return [pa.ListArray.from_arrays(text_bounds.astype(np.int32), rows)]
-
-    schema = "chunks array<struct<digest: long, start: int, words: int, is_repeat: boolean>>"
-    chunked = with_computed(documents, [whole_text("text"), F.col("doc_id")], chunk, schema, ["text"])
-    return chunked.select("*", F.inline("chunks")).drop("chunks")
-
-
-def _stretches(ranges: pa.Array, least: int) -> dict[int, list[tuple[int, int]]]:
-    """By row, the word ranges to cut: runs of adjacent repeated chunks with at least ``least`` words."""
+        sizes = np.diff(bounds)
+        return [_pieces(hash_sequences(gears, sizes), bounds[:-1], sizes, words.bounds, ids)]
+
+    identified = documents.select(*named(_identity()), "text")
+    return with_computed(identified, [whole_text("text"), F.col("doc_id")], chunk, _PIECES, ["text"])
+
+
+def _windows(shared: DataFrame, min_words: int, chunk_words: int) -> DataFrame:
+    """Each document's identity, and as ``pieces`` the windows of ``min_words`` that its shared chunks allow to repeat.
+
+    A repeat's second word has the first gear hash that all its copies agree on. So their first common cut comes
+    within ``chunk_words + 1`` words, and their last within ``chunk_words - 1`` of the end.
+    """
+    classes = character_classes()
+
+    def list_windows(texts: pa.Array, ids: pa.Array, ranges: pa.Array) -> list[pa.Array]:
+        words = Words(texts, classes)
+        rows, starts, ends = _stretches(ranges)
+        starts = np.maximum(starts - chunk_words - 1, 0)
+        ends = np.minimum(ends + chunk_words - 1, np.diff(words.bounds)[rows])
+        counts = np.maximum(ends - starts - min_words + 1, 0)
+        firsts = np.repeat(words.bounds[rows] + starts, counts) + places_in_runs(counts)
+        return [_pieces(_window_digests(words.hashes(), min_words)[firsts], firsts, min_words, words.bounds, ids)]
+
+    # All rows and columns pass through, so that Spark reuses this shuffle of the texts when it cuts them.
+    ranges = F.col("removed_spans")
+    inputs = [whole_text(F.when(ranges.isNotNull(), F.col("text"))), F.col("doc_id"), ranges]
+    return with_computed(shared.withColumns(_identity()), inputs, list_windows, _PIECES, ["text", "removed_spans"])
+
+
+def _window_digests(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A digest of the ``size`` words from each word on, built by doubling."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        hashes, width = scramble(hashes[:-step]) + hashes[step:], width + step
+    return hashes
+
+
+def _pieces(
+    digests: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, text_bounds: np.ndarray, ids: pa.Array
+) -> pa.Array:
+    """List ascending word ranges by text, and say whether smaller or larger ids in this batch have their digests."""
+    bounds = np.searchsorted(starts, text_bounds)
+    text = np.repeat(np.arange(len(ids)), np.diff(bounds))
+    owners, codes = ids.to_numpy()[text], pa.array(digests).dictionary_encode().indices.to_numpy()
+    first_ids, last_ids = np.full(len(codes), _LAST_ID), np.full(len(codes), -_LAST_ID - 1)
+    np.minimum.at(first_ids, codes, owners)
+    np.maximum.at(last_ids, codes, owners)
+    ranges = (starts - text_bounds[text]) << 32 | sizes
+    fields = [digests.view(np.int64), ranges, owners > first_ids[codes], owners < last_ids[codes]]
+    pieces = pa.StructArray.from_arrays(fields, ["digest", "range", "has_earlier", "has_later"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), pieces)
+
+
+def _with_ranges(documents: DataFrame, listed: DataFrame, is_wanted: Column) -> DataFrame:
+    """Compare the listed pieces across the corpus, and give each document its wanted ones as ``removed_spans``.
+
+    Of each batch only the first document's copies meet under a digest, so a common digest is no hot key.
+    """
+    identity, holders = _identity(), Window.partitionBy("digest")
+    settled = {
+        "has_earlier": F.col("has_earlier") | (F.col("doc_id") > F.min("doc_id").over(holders)),
+        "has_later": F.col("has_later") | (F.col("doc_id") < F.max("doc_id").over(holders)),
+    }
+    wanted = (
+        listed.select(*identity, F.inline("pieces"))
+        .withColumn("digest", F.when(F.col("has_earlier"), F.xxhash64(*identity)).otherwise(F.col("digest")))
+        .withColumns(settled)
+        .where(is_wanted)
+        .groupBy(*identity)
+        .agg(F.sort_array(F.collect_set("range")).alias("ranges"))
+    )
+    return annotate(documents, wanted, identity, lambda found: {"removed_spans": found.ranges})
+
+
+def _stretches(ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, first word and end of each run of ranges that touch or overlap."""
     values, bounds = flat_values(ranges)
-    starts, ends = np.divmod(values, 1 << 32)
-    rows = np.repeat(np.arange(len(ranges)), np.diff(bounds))
-    opens = (np.diff(rows, prepend=-1) > 0) | (starts != np.roll(ends, 1))
-    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    is_long = ends[lasts] - starts[firsts] >= least
-    found: dict[int, list[tuple[int, int]]] = {}
-    for first, last in zip(firsts[is_long], lasts[is_long]):
-        found.setdefault(int(rows[first]), []).append((starts[first], ends[last]))
-    return found
-
-
-def _cut(one_text: pa.Array, stretches: list[tuple[int, int]], classes: np.ndarray) -> tuple[str, list[tuple]]:
+    starts, sizes = np.divmod(values, 1 << 32)
+    rows, ends = np.repeat(np.arange(len(ranges)), np.diff(bounds)), starts + sizes
+    opens = (np.diff(rows, prepend=-1) > 0) | (starts > np.roll(ends, 1))
+    return rows[opens], starts[opens], ends[np.roll(opens, -1)]
+
+
+def _cut(one_text: pa.Array, starts: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> tuple[str, list[tuple]]:
     """The text without these words, and where they stood."""
     words, text = Words(one_text, classes), one_text[0].as_py()
-    offsets = np.array([(words.starts[start], words.ends[end - 1]) for start, end in stretches])
+    offsets = np.column_stack([words.starts[starts], words.ends[ends - 1]])
     spans = (offsets - np.searchsorted(np.flatnonzero(words.data >> 6 == 0b10), offsets)).tolist()
     gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
     return "".join(text[end:start] for (_, end), (start, _) in gaps), list(map(tuple, spans))

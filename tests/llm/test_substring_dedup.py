@@ -2,10 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from clausemill.llm.substring_dedup import chunk_bounds, drop_repeated_passages
 from tests.compare import rows_of
-from tests.llm.builders import has_own_columns, table, with_clashing_columns, words
+from tests.llm.builders import has_own_columns, plan_of, table, with_clashing_columns, words
 
 
 def test_an_insertion_moves_only_the_cuts_around_it():
@@ -19,7 +20,7 @@ def test_an_insertion_moves_only_the_cuts_around_it():
 def test_every_long_repeat_is_cut_and_nothing_else(many_tasks):
     draw, texts, planted = random.Random(0), [], {}
     for n in range(600):
-        passage = words([25, 50, 50, 120][n % 4], n) if n % 3 else words(60, 10_000)
+        passage = words([25, 49, 50, 50, 120][n % 5], n) if n % 3 else words(60, 10_000)
         for copy in range(2):
             before, after = ([f"é{draw.random()}" for _ in range(draw.randint(0, 40))] for _ in range(2))
             if len(passage) >= 50 and (copy or (n and n % 3 == 0)):
@@ -34,10 +35,36 @@ def test_every_long_repeat_is_cut_and_nothing_else(many_tasks):
             continue
         [span] = row["removed_spans"]
         removed = original[span["start"] : span["end"]].split()
-        assert " ".join(removed) in " ".join(passage) and row["removed_words"] == len(removed) >= len(passage) - 20
+        assert removed == passage and row["removed_words"] == len(passage)
         assert row["text"] == original[: span["start"]] + original[span["end"] :]
 
 
+@pytest.mark.parametrize("min_words", [3, 8, 50])
+def test_the_cut_words_equal_brute_force(many_tasks, min_words):
+    draw, source = random.Random(min_words), words(150 * min_words, 1)
+
+    def excerpt() -> list[str]:
+        start, size = draw.randrange(len(source)), draw.randint(0, 3 * min_words)
+        return source[start : start + size] if draw.random() < 0.8 else draw.choices("ab", [9, 1], k=size)
+
+    texts = [[word for _ in range(draw.randint(0, 5)) for word in excerpt()] for _ in range(300)]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        windows = [tuple(text[start : start + min_words]) for start in range(len(text) - min_words + 1)]
+        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(min_words)}
+        expected[doc_id] = ([word for place, word in enumerate(text) if place not in gone], len(gone))
+        seen.update(windows)
+    documents = table(many_tasks, list(enumerate(map(" ".join, texts)))).repartition(5)
+    found = rows_of(drop_repeated_passages(documents, min_words))
+    assert {row["doc_id"]: (row["text"].split(), row["removed_words"]) for row in found} == expected
+
+
+def test_the_texts_are_shuffled_once(many_tasks, sample_folder):
+    cleaned = drop_repeated_passages(many_tasks.read.parquet(f"{sample_folder}/documents.parquet"))
+    cleaned.collect()
+    assert "ReusedExchange" in plan_of(cleaned)
+
+
 def test_odd_rows(spark):
     passage, inner, long_text = (" ".join(words(count, count)) for count in (70, 80, 200_000))
     cases = [(1, None, None), (2, "", ""), (3, " \n", " \n"), (4, passage, passage), (4, passage, passage)]
