@@ -151,16 +151,18 @@ def _pieces(
 def _with_ranges(documents: DataFrame, listed: DataFrame, is_wanted: Column) -> DataFrame:
     """Compare the listed pieces across the corpus, and give each document its wanted ones as ``removed_spans``.
 
-    Of each batch only the first document's copies meet under a digest, so a common digest is no hot key.
+    Of each batch only the first document's copies meet under a digest, however many documents have it. The others
+    are known repeats, and pass by in groups of 1,024 words, so those of a very long document are spread too.
     """
     identity, holders = _identity(), Window.partitionBy("digest")
+    bypass = F.xxhash64(*identity, F.shiftright("range", 32 + 10))
     settled = {
         "has_earlier": F.col("has_earlier") | (F.col("doc_id") > F.min("doc_id").over(holders)),
         "has_later": F.col("has_later") | (F.col("doc_id") < F.max("doc_id").over(holders)),
     }
     wanted = (
         listed.select(*identity, F.inline("pieces"))
-        .withColumn("digest", F.when(F.col("has_earlier"), F.xxhash64(*identity)).otherwise(F.col("digest")))
+        .withColumn("digest", F.when(F.col("has_earlier"), bypass).otherwise(F.col("digest")))
         .withColumns(settled)
         .where(is_wanted)
         .groupBy(*identity)
