@@ -1,9 +1,11 @@
 """Cut passages that repeat across documents, found by content-defined chunking with a gear rolling hash."""
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from clausemill.llm.relational import annotate, named, row_identity
 _LAST_ID = 2**63 - 1
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 # A range of words is one number: its start in the upper 32 bits, and its length in the lower.
-_PIECES = "pieces array<struct<digest: long, range: long, has_earlier: boolean, has_later: boolean>>"
+# A piece has a digest if the corpus must decide about it, and ``repeats`` if its own batch already has.
+_CHUNKS = "pieces array<struct<range: long, digest: long, context: long, repeats: boolean>>"
+_WINDOWS = "pieces array<struct<range: long, digest: long, repeats: boolean>>"
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -30,9 +34,10 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
 
     Texts are cut into chunks, a third of a passage long at most, at places that depend on the nearby words alone,
     so an insertion shifts no cut beyond its neighbourhood. Chunks are compared by digest, ignoring the white space
-    between words. Every repeat is a stretch of shared chunks with ragged ends. Only around such stretches are all
-    windows of ``min_words`` compared as well, which finds the ends to the word and spares shorter repeats. Repeats
-    inside one document are left alone.
+    between words. A chunk's context is all windows of ``min_words`` that hold it. If an earlier document has the
+    chunk in the same context, that context goes, which settles copies and the inside of long repeats. Only along
+    stretches of chunks that occur in several contexts are the windows compared one by one, which finds the ends of
+    a repeat to the word and spares shorter ones. Repeats inside one document are left alone.
 
     Returns ``documents`` (``doc_id``, ``text``) with the remaining ``text``, ``removed_words`` and
     ``removed_spans``, the code point ranges of the original text, from 0 and end exclusive. Null and empty texts
@@ -41,21 +46,21 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     """
     if min_words < 3:
         raise ValueError("A passage must be at least three words long.")
-    classes, chunk_words = character_classes(), min_words // 3
-    shared = _with_ranges(documents, _chunks(documents, chunk_words), F.col("has_earlier") | F.col("has_later"))
-    repeated = _with_ranges(documents, _windows(shared, min_words, chunk_words), F.col("has_earlier"))
+    classes = character_classes()
+    chunked = _with_ranges(documents, _judge_chunks(_chunks(documents, min_words)))
+    judged = _with_ranges(documents, _judge_windows(_windows(chunked, min_words)))
 
     def cut_stretches(texts: pa.Array, ranges: pa.Array) -> list[pa.Array]:
         remaining, removed, spans = texts.to_pylist(), np.zeros(len(texts), np.int64), [[]] * len(texts)
-        rows, starts, ends = _stretches(ranges)
-        np.add.at(removed, rows, ends - starts)
-        for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
-            own = slice(first, first + count)
-            remaining[row], spans[row] = _cut(texts.slice(row, 1), starts[own], ends[own], classes)
+        cuts = _Ranges.unpack(ranges).merged()
+        np.add.at(removed, cuts.rows, cuts.sizes)
+        for row, first, count in zip(*np.unique(cuts.rows, return_index=True, return_counts=True)):
+            own = cuts[first : first + count]
+            remaining[row], spans[row] = _cut(texts.slice(row, 1), own.starts, own.ends, classes)
         return [pa.array(remaining, pa.string()), pa.array(removed), pa.array(spans, _SPANS)]
 
     schema = "text string, removed_words long, removed_spans array<struct<start: int, end: int>>"
-    return with_computed(repeated, [F.make_valid_utf8("text"), F.col("removed_spans")], cut_stretches, schema)
+    return with_computed(judged, [F.make_valid_utf8("text"), F.col("removed_spans.repeated")], cut_stretches, schema)
 
 
 def chunk_bounds(gears: np.ndarray, text_bounds: np.ndarray, window: int) -> np.ndarray:
@@ -81,46 +86,158 @@ def chunk_bounds(gears: np.ndarray, text_bounds: np.ndarray, window: int) -> np.
     return np.flatnonzero(is_bound)
 
 
+@dataclass(frozen=True)
+class _Ranges:
+    """Ranges of words in a batch: ``rows`` names each one's text, within which ``starts`` and ``ends`` count."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def unpack(cls, lists: pa.Array) -> "_Ranges":
+        values, bounds = flat_values(lists)
+        starts, sizes = np.divmod(values, 1 << 32)
+        return cls(np.repeat(np.arange(len(lists)), np.diff(bounds)), starts, starts + sizes)
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> "_Ranges":
+        return _Ranges(self.rows[chosen], self.starts[chosen], self.ends[chosen])
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.ends - self.starts
+
+    def widened(self, before: np.ndarray | int, after: np.ndarray | int, lengths: np.ndarray) -> "_Ranges":
+        """With more words on either side, as far as texts of these ``lengths`` have them."""
+        ends = np.minimum(self.ends + after, lengths[self.rows])
+        return _Ranges(self.rows, np.maximum(self.starts - before, 0), ends)
+
+    def contexts(self, window: int, lengths: np.ndarray) -> "_Ranges":
+        """What the windows that hold each range cover. A range as long as a window is its own context."""
+        slack = np.maximum(window - self.sizes, 0)
+        return self.widened(slack, slack, lengths)
+
+    def merged(self, groups: np.ndarray | None = None) -> "_Ranges":
+        """Join the ranges that touch or overlap within a text, or within numbered ``groups`` that divide the texts."""
+        offsets = (self.rows if groups is None else groups).astype(np.int64) << 32
+        order = np.argsort(offsets + self.starts)
+        reached = np.maximum.accumulate((offsets + self.ends)[order])
+        opens = (offsets + self.starts)[order] > np.append(-1, reached)[:-1]
+        firsts = order[opens]
+        return _Ranges(self.rows[firsts], self.starts[firsts], reached[np.roll(opens, -1)] - offsets[firsts])
+
+    def pieces(self, **fields: np.ndarray | pa.Array) -> pa.Table:
+        return pa.table({"row": self.rows, "range": self.starts << 32 | self.sizes, **fields})
+
+    def decided(self, repeats: bool) -> pa.Table:
+        stretches = self.merged()
+        return stretches.pieces(repeats=np.full(len(stretches.rows), repeats))
+
+
 def _identity() -> dict[str, Column]:
     return {**row_identity(), "doc_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))}
 
 
-def _chunks(documents: DataFrame, chunk_words: int) -> DataFrame:
-    """Each document's identity, and its chunks as ``pieces``."""
+def _chunks(documents: DataFrame, min_words: int) -> DataFrame:
+    """The chunks of all texts that are long enough for a passage, with one row per digest and batch at most.
+
+    A chunk that a batch has several times without settling it is in doubt anyway. Its one row has no context, which
+    tells the other batches so.
+    """
     classes = character_classes()
 
     def chunk(texts: pa.Array, ids: pa.Array) -> list[pa.Array]:
         words = Words(texts, classes)
-        gears = words.hashes()
-        bounds = chunk_bounds(gears, words.bounds, chunk_words)
-        sizes = np.diff(bounds)
-        return [_pieces(hash_sequences(gears, sizes), bounds[:-1], sizes, words.bounds, ids)]
+        gears, lengths = words.hashes(), np.diff(words.bounds)
+        bounds = chunk_bounds(gears, words.bounds, min_words // 3)
+        rows = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
+        matters = lengths[rows] >= min_words
+        chunks = _Ranges(rows, bounds[:-1] - words.bounds[rows], bounds[1:] - words.bounds[rows])[matters]
+        digests = hash_sequences(gears, np.diff(bounds)).view(np.int64)[matters]
+
+        around, origins = chunks.contexts(min_words, lengths), words.bounds[chunks.rows]
+        windows = _window_digests(gears, min_words)
+        opening, closing = windows[origins + around.starts], windows[origins + around.ends - min_words]
+        contexts = (scramble(opening + around.sizes.astype(np.uint64)) + closing).view(np.int64)
+        repeats = _has_earlier(contexts, ids.to_numpy()[chunks.rows])
+
+        unsettled = np.flatnonzero(~repeats)
+        _, firsts, counts = np.unique(digests[unsettled], return_index=True, return_counts=True)
+        sent, doubted = unsettled[firsts], np.delete(unsettled, firsts)
+        asked = chunks[sent].pieces(digest=digests[sent], context=pa.array(contexts[sent], mask=counts > 1))
+        return [_by_text(len(texts), asked, around[repeats].decided(True), chunks[doubted].decided(False))]
 
     identified = documents.select(*named(_identity()), "text")
-    return with_computed(identified, [whole_text("text"), F.col("doc_id")], chunk, _PIECES, ["text"])
+    return _spread(with_computed(identified, [whole_text("text"), F.col("doc_id")], chunk, _CHUNKS, ["text"]))
+
 
+def _judge_chunks(chunks: DataFrame) -> DataFrame:
+    """``repeats`` is true if an earlier document has the chunk in its context, else false if it has other contexts."""
+    holders, alike = Window.partitionBy("digest"), Window.partitionBy("digest", "context")
+    counted = chunks.withColumns({"first_id": F.min("doc_id").over(alike), "alike": F.count("context").over(alike)})
+    is_copy = F.col("context").isNotNull() & (F.col("doc_id") > F.col("first_id"))
+    verdict = F.when(is_copy, True).when(F.count("alike").over(holders) > F.col("alike"), False)
+    return counted.withColumn("repeats", F.coalesce("repeats", verdict))
 
-def _windows(shared: DataFrame, min_words: int, chunk_words: int) -> DataFrame:
-    """Each document's identity, and as ``pieces`` the windows of ``min_words`` that its shared chunks allow to repeat.
+
+def _windows(chunked: DataFrame, min_words: int) -> DataFrame:
+    """What the chunks have settled, and the windows of ``min_words`` that the doubted ones allow to repeat.
 
     A repeat's second word has the first gear hash that all its copies agree on. So their first common cut comes
-    within ``chunk_words + 1`` words, and their last within ``chunk_words - 1`` of the end.
+    within ``chunk_words + 1`` words, and their last within ``chunk_words - 1`` of the end. If no chunk between
+    these cuts settles a repeated window, all of them are in doubt, both there and in the window's first document.
     """
-    classes = character_classes()
+    classes, chunk_words = character_classes(), min_words // 3
 
-    def list_windows(texts: pa.Array, ids: pa.Array, ranges: pa.Array) -> list[pa.Array]:
-        words = Words(texts, classes)
-        rows, starts, ends = _stretches(ranges)
-        starts = np.maximum(starts - chunk_words - 1, 0)
-        ends = np.minimum(ends + chunk_words - 1, np.diff(words.bounds)[rows])
-        counts = np.maximum(ends - starts - min_words + 1, 0)
-        firsts = np.repeat(words.bounds[rows] + starts, counts) + places_in_runs(counts)
-        return [_pieces(_window_digests(words.hashes(), min_words)[firsts], firsts, min_words, words.bounds, ids)]
+    def list_windows(texts: pa.Array, ids: pa.Array, repeated: pa.Array, doubted: pa.Array) -> list[pa.Array]:
+        settled, stretches = _Ranges.unpack(repeated), _Ranges.unpack(doubted).merged()
+        stretches = stretches[stretches.sizes + 2 * chunk_words >= min_words]
+        matters = np.bincount(np.append(settled.rows, stretches.rows), minlength=len(texts)) > 0
+        words = Words(pc.if_else(matters, texts, ""), classes)
+        lengths, all_digests = np.diff(words.bounds), _window_digests(words.hashes(), min_words).view(np.int64)
+
+        def digests(ranges: _Ranges) -> np.ndarray:
+            return all_digests[words.bounds[ranges.rows] + ranges.starts]
+
+        stretches = stretches.widened(chunk_words + 1, chunk_words - 1, lengths)
+        counts = np.maximum(stretches.sizes - min_words + 1, 0)
+        starts = np.repeat(stretches.starts, counts) + places_in_runs(counts)
+        windows = _Ranges(np.repeat(stretches.rows, counts), starts, starts + min_words)
+        repeats = _has_earlier(digests(windows), ids.to_numpy()[windows.rows])
+        # The equal windows of a periodic text overlap and share their fate, so they travel as one.
+        asked = windows[~repeats]
+        asked = asked.merged(_codes(digests(asked) + asked.rows))
+        known = [settled.contexts(min_words, lengths).decided(True), windows[repeats].decided(True)]
+        return [_by_text(len(texts), asked.pieces(digest=digests(asked)), *known)]
 
     # All rows and columns pass through, so that Spark reuses this shuffle of the texts when it cuts them.
     ranges = F.col("removed_spans")
-    inputs = [whole_text(F.when(ranges.isNotNull(), F.col("text"))), F.col("doc_id"), ranges]
-    return with_computed(shared.withColumns(_identity()), inputs, list_windows, _PIECES, ["text", "removed_spans"])
+    inputs = [whole_text(F.when(ranges.isNotNull(), F.col("text"))), F.col("doc_id"), ranges.repeated, ranges.doubted]
+    identified = chunked.withColumns(_identity())
+    return _spread(with_computed(identified, inputs, list_windows, _WINDOWS, ["text", "removed_spans"]))
+
+
+def _judge_windows(windows: DataFrame) -> DataFrame:
+    """``repeats`` is true if an earlier document has the window."""
+    is_copy = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("digest"))
+    return windows.withColumn("repeats", F.coalesce("repeats", F.when(is_copy, True)))
+
+
+def _spread(listed: DataFrame) -> DataFrame:
+    """A row for each piece, shuffled by digest. Decided pieces pass by in groups of 1,024 words of their text."""
+    identity = _identity()
+    bypass = F.xxhash64(*identity, F.shiftright("range", 32 + 10))
+    pieces = listed.select(*identity, F.inline("pieces"))
+    return pieces.withColumn("digest", F.coalesce("digest", bypass)).repartition("digest")
+
+
+def _with_ranges(documents: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give each document its ``repeated`` and ``doubted`` ranges, in the column that the result replaces."""
+    identity, repeats = _identity(), F.col("repeats")
+    kinds = {"repeated": repeats, "doubted": ~repeats}
+    lists = F.struct(*named({name: F.collect_set(F.when(kind, F.col("range"))) for name, kind in kinds.items()}))
+    found = pieces.where(repeats.isNotNull()).groupBy(*identity).agg(lists.alias("ranges"))
+    return annotate(documents, found, identity, lambda own: {"removed_spans": own.ranges})
 
 
 def _window_digests(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -132,52 +249,24 @@ def _window_digests(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def _pieces(
-    digests: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, text_bounds: np.ndarray, ids: pa.Array
-) -> pa.Array:
-    """List ascending word ranges by text, and say whether smaller or larger ids in this batch have their digests."""
-    bounds = np.searchsorted(starts, text_bounds)
-    text = np.repeat(np.arange(len(ids)), np.diff(bounds))
-    owners, codes = ids.to_numpy()[text], pa.array(digests).dictionary_encode().indices.to_numpy()
-    first_ids, last_ids = np.full(len(codes), _LAST_ID), np.full(len(codes), -_LAST_ID - 1)
-    np.minimum.at(first_ids, codes, owners)
-    np.maximum.at(last_ids, codes, owners)
-    ranges = (starts - text_bounds[text]) << 32 | sizes
-    fields = [digests.view(np.int64), ranges, owners > first_ids[codes], owners < last_ids[codes]]
-    pieces = pa.StructArray.from_arrays(fields, ["digest", "range", "has_earlier", "has_later"])
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), pieces)
+def _codes(digests: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that agree where the digests do."""
+    return pa.array(digests).dictionary_encode().indices.to_numpy()
 
 
-def _with_ranges(documents: DataFrame, listed: DataFrame, is_wanted: Column) -> DataFrame:
-    """Compare the listed pieces across the corpus, and give each document its wanted ones as ``removed_spans``.
+def _has_earlier(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether a smaller one of the ``owners`` has each digest too."""
+    codes, first_ids = _codes(digests), np.full(len(digests), _LAST_ID)
+    np.minimum.at(first_ids, codes, owners)
+    return owners > first_ids[codes]
 
-    Of each batch only the first document's copies meet under a digest, however many documents have it. The others
-    are known repeats, and pass by in groups of 1,024 words, so those of a very long document are spread too.
-    """
-    identity, holders = _identity(), Window.partitionBy("digest")
-    bypass = F.xxhash64(*identity, F.shiftright("range", 32 + 10))
-    settled = {
-        "has_earlier": F.col("has_earlier") | (F.col("doc_id") > F.min("doc_id").over(holders)),
-        "has_later": F.col("has_later") | (F.col("doc_id") < F.max("doc_id").over(holders)),
-    }
-    wanted = (
-        listed.select(*identity, F.inline("pieces"))
-        .withColumn("digest", F.when(F.col("has_earlier"), bypass).otherwise(F.col("digest")))
-        .withColumns(settled)
-        .where(is_wanted)
-        .groupBy(*identity)
-        .agg(F.sort_array(F.collect_set("range")).alias("ranges"))
-    )
-    return annotate(documents, wanted, identity, lambda found: {"removed_spans": found.ranges})
-
-
-def _stretches(ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, first word and end of each run of ranges that touch or overlap."""
-    values, bounds = flat_values(ranges)
-    starts, sizes = np.divmod(values, 1 << 32)
-    rows, ends = np.repeat(np.arange(len(ranges)), np.diff(bounds)), starts + sizes
-    opens = (np.diff(rows, prepend=-1) > 0) | (starts > np.roll(ends, 1))
-    return rows[opens], starts[opens], ends[np.roll(opens, -1)]
+
+def _by_text(count: int, *tables: pa.Table) -> pa.Array:
+    """A list of pieces for each of ``count`` texts. Fields that a table lacks are null."""
+    pieces = pa.concat_tables(tables, promote_options="default").sort_by("row")
+    rows, *fields = (column.combine_chunks() for column in pieces.columns)
+    bounds = np.searchsorted(rows.to_numpy(), np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, pieces.column_names[1:]))
 
 
 def _cut(one_text: pa.Array, starts: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> tuple[str, list[tuple]]:

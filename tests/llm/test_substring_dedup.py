@@ -4,11 +4,30 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clausemill.llm.substring_dedup import chunk_bounds, drop_repeated_passages
+from clausemill.llm.substring_dedup import (
+    _chunks,
+    _judge_chunks,
+    _windows,
+    _with_ranges,
+    chunk_bounds,
+    drop_repeated_passages,
+)
 from tests.compare import rows_of
 from tests.llm.builders import has_own_columns, plan_of, table, with_clashing_columns, words
 
 
+def assert_equals_brute_force(spark, texts: list[list[str]], min_words: int, tasks: int) -> None:
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        windows = [tuple(text[start : start + min_words]) for start in range(len(text) - min_words + 1)]
+        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(min_words)}
+        expected[doc_id] = ([word for place, word in enumerate(text) if place not in gone], len(gone))
+        seen.update(windows)
+    documents = table(spark, list(enumerate(map(" ".join, texts)))).repartition(tasks)
+    found = rows_of(drop_repeated_passages(documents, min_words))
+    assert {row["doc_id"]: (row["text"].split(), row["removed_words"]) for row in found} == expected
+
+
 def test_an_insertion_moves_only_the_cuts_around_it():
     gears = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
     before, after = (chunk_bounds(own, np.array([0, len(own)]), 10) for own in (gears, np.insert(gears, 2000, 7)))
@@ -48,15 +67,31 @@ def test_the_cut_words_equal_brute_force(many_tasks, min_words):
         return source[start : start + size] if draw.random() < 0.8 else draw.choices("ab", [9, 1], k=size)
 
     texts = [[word for _ in range(draw.randint(0, 5)) for word in excerpt()] for _ in range(300)]
-    seen, expected = set(), {}
-    for doc_id, text in enumerate(texts):
-        windows = [tuple(text[start : start + min_words]) for start in range(len(text) - min_words + 1)]
-        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(min_words)}
-        expected[doc_id] = ([word for place, word in enumerate(text) if place not in gone], len(gone))
-        seen.update(windows)
-    documents = table(many_tasks, list(enumerate(map(" ".join, texts)))).repartition(5)
-    found = rows_of(drop_repeated_passages(documents, min_words))
-    assert {row["doc_id"]: (row["text"].split(), row["removed_words"]) for row in found} == expected
+    assert_equals_brute_force(many_tasks, texts, min_words, tasks=5)
+
+
+@pytest.mark.parametrize(("min_words", "tasks"), [(4, 3), (9, 24), (50, 1), (50, 24)])
+def test_edited_copies_and_periodic_texts_equal_brute_force(many_tasks, min_words, tasks):
+    draw = random.Random(min_words + tasks)
+    originals = [words(draw.randint(min_words - 1, 8 * min_words), n) for n in range(60)]
+    originals += [words(period, period) * (6 * min_words // period) for period in (1, 2, 7, min_words + 1)]
+
+    def edited(text: list[str]) -> list[str]:
+        for _ in range(draw.choice([0, 0, 1, 3])):
+            place = draw.randint(0, len(text))
+            text = text[:place] + words(draw.randint(0, 2), place) + text[place + draw.choice([0, 1, min_words]) :]
+        return text
+
+    assert_equals_brute_force(many_tasks, [edited(draw.choice(originals)) for _ in range(300)], min_words, tasks)
+
+
+def test_copies_need_no_windows_and_no_digest_is_crowded(many_tasks):
+    texts = [" ".join(words(400, n // 3)) for n in range(60)] + ["ha " * 20_000, "no " + "ha " * 20_000]
+    documents = table(many_tasks, list(enumerate(texts))).repartition(4)
+    chunks = _chunks(documents, 50)
+    windows = _windows(_with_ranges(documents, _judge_chunks(chunks)), 50)
+    asked = [Counter(row.digest for row in rows.where("repeats IS NULL").collect()) for rows in (chunks, windows)]
+    assert max(asked[0].values()) <= 4 and asked[1].total() <= 4
 
 
 def test_the_texts_are_shuffled_once(many_tasks, sample_folder):
