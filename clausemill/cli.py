@@ -4,14 +4,13 @@ A model option takes ``package.module:factory``, a function without arguments th
 """
 
 import argparse
-import inspect
-import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clausemill.commands import command_parser, run_command
 from clausemill.functions.text import Sliding
 from clausemill.models.generators import ClauseLineGenerator, SourceListGenerator
 from clausemill.models.hashing import HashingEncoder
@@ -29,7 +28,6 @@ from clausemill.plans import answer, classify, datasets, extract, finetune, inde
 from clausemill.plans import corpus as loading
 from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits
 from clausemill.queries.inputs import Inputs
-from clausemill.session import build_session
 from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
 from clausemill.sources.deliveries import read_deliveries, stream_deliveries
 from clausemill.sources.store import StoredTable
@@ -392,33 +390,8 @@ def _encoder(spark: SparkSession, corpus: str | None) -> Encoder:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clausemill", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in COMMANDS:
-        name, summary = function.__name__.replace("_", "-"), function.__doc__
-        options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(run=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            _add_option(options, parameter)
-    return parser
-
-
-def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
-    text = OPTION_HELP.get(parameter.name, "")
-    if parameter.annotation is bool:
-        options.add_argument(flag, action="store_true", help=text)
-    elif parameter.default is parameter.empty:
-        options.add_argument(flag, type=parameter.annotation, required=True, help=text)
-    else:
-        text += "" if parameter.default is None else " (default: %(default)s)"
-        options.add_argument(flag, type=parameter.annotation, default=parameter.default, help=text)
+    return command_parser("clausemill", __doc__, COMMANDS, OPTION_HELP)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("clausemill").setLevel(logging.INFO)
-    result = options.pop("run")(build_session(), **options)
-    if result is not None:
-        result.orderBy(*result.columns[:2]).show(100, truncate=100)
+    run_command(build_parser(), arguments)
