@@ -71,13 +71,17 @@ def ids_digest(token_ids: Column | str) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """A byte-level BPE vocabulary as arrays. Merge ``r`` joins the ids coded in ``pairs[r]`` into ``merged[r]``."""
+    """A byte-level BPE vocabulary as arrays. Merge ``r`` joins the ids coded in ``pairs[r]`` into ``merged[r]``.
+
+    ``joinable[a, b]`` says whether any merge joins a token that ends in byte ``a`` to one that starts with ``b``.
+    """
 
     tokens: pa.Array
     lengths: np.ndarray
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    joinable: np.ndarray
     added: dict[bytes, int]
     lookahead: int
     classes: np.ndarray
@@ -100,12 +104,16 @@ def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
     by_id = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in ids.items()}
     by_id |= {number: token for token, number in added.items()}
     tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
+    joinable = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joinable[tokens[ids[left]][-1], tokens[ids[right]][0]] = True
     return Vocabulary(
         tokens=pa.array(tokens, pa.large_binary()),
         lengths=np.array([len(token) for token in tokens], np.int32),
         byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
         pairs=pd.Index([ids[left] * len(tokens) + ids[right] for left, right in merges], dtype=np.int64),
         merged=np.array([ids[left + right] for left, right in merges], np.int32),
+        joinable=joinable,
         added=added,
         lookahead=max([sufficient_lookahead(merges), *map(len, added)]),
         classes=character_classes(),
@@ -230,7 +238,10 @@ def _piece_starts(data: np.ndarray, fences: np.ndarray, classes: np.ndarray) ->
 
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """The tokens of all pieces, end to end. Each distinct piece is merged once."""
+    """The tokens of all pieces, end to end. Each distinct piece is merged once.
+
+    A piece falls into independent parts between bytes that no merge joins, so long words take few passes too.
+    """
     coded = pc.dictionary_encode(pieces)
     data, bounds = utf8_of(coded.dictionary)
     token_at = vocabulary.byte_ids[data]
@@ -238,7 +249,10 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     added_ids = list(vocabulary.added.values())
     for piece in np.flatnonzero(added >= 0):
         token_at[bounds[piece]], token_at[bounds[piece] + 1 : bounds[piece + 1]] = added_ids[added[piece]], -1
-    _apply_merges(token_at, np.repeat(np.arange(len(added), dtype=np.int32), np.diff(bounds)), vocabulary)
+    starts_part = np.zeros(len(data) + 1, bool)
+    starts_part[1:-1] = ~vocabulary.joinable[data[:-1], data[1:]]
+    starts_part[bounds] = True
+    _apply_merges(token_at, np.cumsum(starts_part, dtype=np.int32), vocabulary)
     heads = np.flatnonzero(token_at >= 0)
     lists = pa.LargeListArray.from_arrays(np.searchsorted(heads, bounds), token_at[heads])
     return lists.take(coded.indices).flatten().to_numpy()

@@ -1,6 +1,7 @@
 import os
 import random
 from collections import Counter
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -62,6 +63,12 @@ def test_an_endless_word_is_emitted_as_it_comes(vocabulary, library, letters):
     assert emitted == library.encode(word).ids
 
 
+def test_a_word_of_megabytes_equals_the_librarys_tokens(spark, vocabulary, library):
+    word = "".join(random.Random(0).choices(ascii_letters, k=2_200_000))
+    [row] = rows_of(round_trip(table(spark, [(1, word)]), vocabulary))
+    assert row["token_ids"] == library.encode(word).ids and row["decoded"] == word
+
+
 def test_the_lookahead_covers_a_chain_of_merges():
     # "abcd" is ab|cd, but "abcde" is a|bc|de: one more letter changes the token four letters back.
     assert sufficient_lookahead([["d", "e"], ["c", "d"], ["b", "c"], ["a", "b"]]) == 4
