@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clausemill.functions import text, vectors
+from clausemill.functions import corpus_json, text, vectors
 from clausemill.functions.answers import matches_gold, nearest_occurrence
 from clausemill.functions.corpus_json import parse_corpus_file
 from clausemill.functions.keywords import title_type
@@ -144,3 +144,13 @@ def test_only_a_single_standard_json_object_is_readable(spark):
     rows = [(body,) for body in unreadable + readable]
     statuses = evaluate(spark, rows, "body string", parse_corpus_file(F.col("body"))["status"])
     assert statuses == ["unreadable"] * len(unreadable) + ["ok"] * len(readable)
+
+
+def test_a_file_that_may_hold_an_overlong_string_raises_instead_of_being_rejected(spark, monkeypatch):
+    monkeypatch.setattr(corpus_json, "_MAX_VALUE_BYTES", 100)
+    status = parse_corpus_file(F.col("body"))["status"]
+    # A deliberately corrupted file, made up for the test.
+    mistyped, padding = '{"data": [{"title": "Lease", "paragraphs": 1}]}', " " * 100
+    assert evaluate(spark, [(mistyped,), ('{"data": []}' + padding,)], "body string", status) == ["bad_layout", "ok"]
+    with pytest.raises(Exception, match="128 MiB.*Lease"):
+        evaluate(spark, [(mistyped + padding,)], "body string", status)
