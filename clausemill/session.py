@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +22,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("clausemill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def copy_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A new session with this one's settings, and with ``defaults`` for those that it lacks.
+
+    A later ``getOrCreate`` leaves even settings in a session that cannot change any more, such as the driver's
+    memory. They have no effect there, and the copy does without them.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items() - inherited.items():
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as refusal:
+            if not refusal.getCondition().startswith("CANNOT_MODIFY"):
+                raise
+    return session

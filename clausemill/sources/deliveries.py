@@ -15,6 +15,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clausemill.session import copy_session
 from clausemill.sources.files import Folder
 
 FILES_PER_BATCH = 100_000
@@ -56,10 +57,7 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = F
     ``watched``. Spark would look up a batch's files with one task each, which takes far longer than reading
     them, so the stream gets a copy of the session that lists with one task per core.
     """
-    session = spark.newSession()
-    for name, value in {_LISTING_TASKS: spark.sparkContext.defaultParallelism, **spark.conf.getAll}.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+    session = copy_session(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     files = session.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
     return _deliveries(files, Folder(spark, folder).qualified())
