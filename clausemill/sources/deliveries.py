@@ -3,33 +3,32 @@
 All readers give ``(source_file, corpus, exported_at, body)``, one row per file. ``source_file`` is the
 path below the corpus's folder, ``exported_at`` is the modification time in UTC, and ``body`` is null if
 the file is not UTF-8 text.
+
+A file that is named is read whatever its name. In a folder, names that begin with ``_`` or ``.`` are taken for
+markers and unfinished uploads and are skipped, and percent escapes in the other names are decoded.
 """
 
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.session import copy_session
 from clausemill.sources.files import Folder
+from clausemill.sources.trees import HIDDEN_PREFIXES, FileTree
 
 FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _EMPTY_NAME = "%"
-_HIDDEN = (".", "_")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All files at any depth. One that lies directly in ``folder`` belongs to the corpus named like the folder."""
-    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    return _deliveries(files, Folder(spark, folder).qualified()).union(empty_deliveries(spark, folder))
+    tree = FileTree.at(spark, folder)
+    return _deliveries_in(tree, tree.read(tree.files(spark)))
 
 
 def read_named_files(spark: SparkSession, files: Mapping[str, str] | str) -> DataFrame:
@@ -38,14 +37,11 @@ def read_named_files(spark: SparkSession, files: Mapping[str, str] | str) -> Dat
         return read_deliveries(spark, files).withColumn("corpus", F.col("source_file"))
 
     def read_one(corpus: str, path: str) -> DataFrame:
-        file = Folder(spark, path)
-        if not file.is_file(""):
+        parent, _, name = Folder(spark, path).qualified().rpartition("/")
+        tree = FileTree.at(spark, parent)
+        if (file := tree.file(spark, name)) is None:
             raise FileNotFoundError(f"There is no file {path} for the corpus {corpus!r}.")
-        if file.size():
-            found = spark.read.load(path, "binaryFile", _FILE_SCHEMA)
-        else:
-            found = spark.createDataFrame([(file.qualified(), None, 0, b"")], _FILE_SCHEMA)
-        return _deliveries(found, file.qualified().rpartition("/")[0]).withColumn("corpus", F.lit(corpus))
+        return _deliveries(tree.read(file), F.col("path"), F.lit(corpus))
 
     return reduce(DataFrame.union, (read_one(*named) for named in files.items()))
 
@@ -60,72 +56,41 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = F
     session = copy_session(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     files = session.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
-    return _deliveries(files, Folder(spark, folder).qualified())
+    files = files.withColumnRenamed("modificationTime", "modified_at")
+    return _deliveries(files, *_names(F.col("path"), Folder(spark, folder).qualified()))
 
 
 def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes. Spark's readers pass over them, but an export that wrote nothing has failed.
-
-    Executors do the listing: the folder in one task, and its subfolders side by side.
-    """
-    system, root = _file_system(spark, folder)
-    fields = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "is_file": pa.bool_()})
-
-    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                found = [entry]
-                if not entry["is_file"]:
-                    inside = system.get_file_info(FileSelector(entry["path"], recursive=recursive))
-                    found = [dict(zip(fields.names, (it.path, it.mtime, it.is_file))) for it in inside if not it.size]
-                yield pa.RecordBatch.from_pylist(found, fields)
-
-        listed = entries.mapInArrow(list_folders, "path string, modificationTime timestamp, is_file boolean")
-        return listed.where(~F.substr("path", F.lit(len(root) + 1)).rlike("/[._]"))
-
-    top = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), F.lit(False).alias("is_file"))
-    entries = descend(descend(top, False).repartition(spark.sparkContext.defaultParallelism, "path"), True)
-    return _deliveries(entries.where("is_file").withColumn("content", F.lit(b"")), root)
+    """The files of zero bytes. A stream passes over them, but an export that wrote nothing has failed."""
+    tree = FileTree.at(spark, folder)
+    return _deliveries_in(tree, tree.files(spark).where("n_bytes = 0").withColumn("content", F.lit(b"")))
 
 
 def write_deliveries(deliveries: DataFrame, folder: str, by_corpus: bool = True) -> int:
-    """Write each ``body`` as ``folder/corpus/source_file``, or as ``folder/source_file``. Returns their number.
+    """Write each ``body`` as ``folder/corpus/source_file``, or as ``folder/source_file``. Returns their number."""
+    names = ["corpus", "source_file"] if by_corpus else ["source_file"]
+    path = F.concat_ws("/", *(_escape(F.col(name)) for name in names))
+    return FileTree.at(deliveries.sparkSession, folder).write(deliveries, path, F.col("body"))
 
-    Executors write the files, each under a hidden name first, so a watcher never sees half a file
-    and a retried task does no harm. A missing body makes an empty file.
-    """
-    system, root = _file_system(deliveries.sparkSession, folder)
-    system.create_dir(root)
 
-    def parent_of(corpus: str) -> str:
-        return f"{root}/{_escape(corpus)}" if by_corpus else root
+def read_delivery_list(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` of each announced file, from text with one per line or from a table named ``*.parquet``."""
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(location).select("path")
+    return spark.read.text(location).toDF("path")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for corpus in batch["corpus"].unique().to_pylist():
-                system.create_dir(parent_of(corpus))
-            for row in batch.to_pylist():
-                parent = parent_of(row["corpus"])
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(row["content"] or b"")
-                system.move(draft, f"{parent}/{_escape(row['source_file'])}")
-            yield pa.record_batch({"files": [batch.num_rows]})
 
-    contents = deliveries.select("corpus", "source_file", F.col("body").cast("binary").alias("content"))
-    return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+def file_body() -> Column:
+    """A file's ``content`` as text; null if it is no UTF-8."""
+    return F.try_validate_utf8(F.col("content").cast("string")).alias("body")
 
 
-def _file_system(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(Folder(spark, folder).uri().replace("s3a://", "s3://", 1))
-
-
-def _escape(name: str) -> str:
-    """A name that stays inside its folder and that Spark does not take for a hidden file."""
-    escaped = quote(name, safe="")
-    if escaped.startswith(_HIDDEN):
-        return f"%{ord(escaped[0]):02X}{escaped[1:]}"
-    return escaped or _EMPTY_NAME
+def _escape(name: Column) -> Column:
+    """A name that stays inside its folder and is not taken for a hidden file or a pattern."""
+    escaped = F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    for prefix in HIDDEN_PREFIXES:
+        escaped = F.regexp_replace(escaped, f"^[{prefix}]", f"%{ord(prefix):02X}")
+    return F.when(name == "", _EMPTY_NAME).otherwise(escaped)
 
 
 def _unescape(segment: Column) -> Column:
@@ -133,14 +98,19 @@ def _unescape(segment: Column) -> Column:
     return F.when(segment == _EMPTY_NAME, "").otherwise(F.coalesce(decoded, segment))
 
 
-def _deliveries(files: DataFrame, root: str) -> DataFrame:
-    segments = F.split("path", "/")
+def _names(path: Column, root: str) -> tuple[Column, Column]:
+    """The ``source_file`` and the ``corpus`` of a path that begins with ``root``."""
+    segments = F.split(path, "/")
     corpus_at = F.least(F.lit(root.count("/") + 2), F.size(segments) - 1)
     below = F.transform(F.slice(segments, corpus_at + 1, F.size(segments)), _unescape)
-    modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return files.select(
-        F.array_join(below, "/").alias("source_file"),
-        _unescape(F.element_at(segments, corpus_at)).alias("corpus"),
-        modified.alias("exported_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    return F.array_join(below, "/"), _unescape(F.element_at(segments, corpus_at))
+
+
+def _deliveries_in(tree: FileTree, files: DataFrame) -> DataFrame:
+    return _deliveries(files, *_names(F.concat(F.lit(f"{tree.root}/"), "path"), tree.root))
+
+
+def _deliveries(files: DataFrame, source_file: Column, corpus: Column) -> DataFrame:
+    modified = F.convert_timezone(None, F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz"))
+    names = (source_file.alias("source_file"), corpus.alias("corpus"))
+    return files.select(*names, modified.alias("exported_at"), file_body())

@@ -1,8 +1,11 @@
 """Streams of delivered files and of articles."""
 
+import math
+import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,20 +22,35 @@ from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, sta
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
 
-def accepted_articles(files: MicroBatch, quarantine: StoredTable, watched: str | None) -> DataFrame:
-    """Parse a batch of files once, add the rejected ones to ``quarantine`` and return the others' articles.
+@dataclass
+class Intake:
+    """Checks arriving files, and adds the rejected ones to ``quarantine``.
 
-    Files of zero bytes never reach a batch, so the ``watched`` folder, if any, is searched for new ones.
+    Files of zero bytes never reach a batch. So the ``watched`` folder, if any, is swept for new ones in the first
+    batch after a start, and then at most once in ``sweep_seconds``.
     """
-    checked = stage(check_files(files.rows), "checked-files")
-    if files.is_new_to(quarantine):
-        rejected, name = rejected_files(checked), ["corpus", "source_file"]
-        if watched:
-            empty = empty_deliveries(checked.sparkSession, watched).withColumn("status", F.lit(UNREADABLE))
-            unlisted = empty.join(quarantine.read().select(*name), name, "left_anti") if quarantine.exists() else empty
-            rejected = rejected.unionByName(unlisted)
-        quarantine.append(rejected.hint("rebalance"), files.stamp)
-    return delivered_articles(checked)
+
+    quarantine: StoredTable
+    watched: str | None
+    sweep_seconds: float
+    next_sweep: float = -math.inf
+
+    def accepted_articles(self, files: MicroBatch) -> DataFrame:
+        """Parse a batch of files once, and return the articles of the valid ones."""
+        checked = stage(check_files(files.rows), "checked-files")
+        if files.is_new_to(self.quarantine):
+            rejected = rejected_files(checked)
+            if self.watched and time.monotonic() >= self.next_sweep:
+                rejected = rejected.unionByName(self._new_empty_files(checked.sparkSession))
+                self.next_sweep = time.monotonic() + self.sweep_seconds
+            self.quarantine.append(rejected.hint("rebalance"), files.stamp)
+        return delivered_articles(checked)
+
+    def _new_empty_files(self, spark: SparkSession) -> DataFrame:
+        empty, name = empty_deliveries(spark, self.watched), ["corpus", "source_file"]
+        if self.quarantine.exists():
+            empty = empty.join(self.quarantine.read().select(*name), name, "left_anti")
+        return empty.withColumn("status", F.lit(UNREADABLE))
 
 
 def ingest_corpus(
@@ -44,10 +62,10 @@ def ingest_corpus(
 ) -> StreamingQuery:
     """Append the whole, labelled articles of arriving files to ``output/delivered``; bad files go to ``quarantine``."""
     delivered = StoredTable(deliveries.sparkSession, f"{output}/delivered")
-    quarantine = StoredTable(deliveries.sparkSession, f"{output}/quarantine")
+    intake = Intake(StoredTable(deliveries.sparkSession, f"{output}/quarantine"), watched, options.sweep_seconds)
 
     def apply_batch(batch: MicroBatch) -> None:
-        delivered.append(describe_articles(accepted_articles(batch, quarantine, watched), contract_types), batch.stamp)
+        delivered.append(describe_articles(intake.accepted_articles(batch), contract_types), batch.stamp)
 
     return start(deliveries, apply_batch, delivered, options)
 

@@ -1,5 +1,6 @@
 """Small hand-made inputs and scripted models."""
 
+import json
 import time
 import uuid
 from datetime import datetime
@@ -12,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from clausemill.models.generators import ClauseLineGenerator
 from clausemill.models.hashing import HashingEncoder
+from clausemill.operators.contracts import Contracts
+from clausemill.operators.questions import asked_paragraphs
 from clausemill.sources.schemas import TABLES
+from clausemill.sources.store import StoredTable
 
 LAW_QUESTION = "Find the Governing Law clause"
 
@@ -38,6 +42,24 @@ def qa(question: str = LAW_QUESTION, text: str | None = None, start: int = 0) ->
     return {"question": question, "answers": [] if text is None else [{"text": text, "answer_start": start}]}
 
 
+def stored(spark: SparkSession, path: str, *columns: str) -> list[tuple]:
+    return tuples(StoredTable(spark, path).read(), *columns)
+
+
+def corpus_file(title: str, context: str) -> str:
+    return json.dumps({"data": [{"title": title, "paragraphs": [{"context": context, "qas": []}]}]})
+
+
+def asked(spark: SparkSession, *contexts: str) -> DataFrame:
+    rows = [article(at, "t", context, qa(text="Ohio")) for at, context in enumerate(contexts)]
+    return asked_paragraphs(frame(spark, rows, "articles"))
+
+
+def labelled(spark: SparkSession, **texts: str) -> Contracts:
+    rows = [("train", name, "Supply Agreement", text) for name, text in texts.items()]
+    return Contracts(frame(spark, rows, "corpus string, filename string, contract_type string, text string"))
+
+
 class FailingEncoder(HashingEncoder):
     """Fails on texts that contain any of ``failing``."""
 
@@ -61,6 +83,13 @@ class FixedGenerator:
         return self.name
 
 
+class RefusingGenerator:
+    name = "refusing"
+
+    def reply(self, messages, temperature, max_tokens):
+        raise ConnectionError("made up for the test")
+
+
 class FixedSpanModel:
     """Always points at the same position; without one, it fails when it is called."""
 
