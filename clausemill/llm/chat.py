@@ -3,12 +3,14 @@
 import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.common import let, ordered_concat
-from clausemill.runtime import MAX_LOOKUP_ROWS, stage
+from clausemill.llm.conversations import TURNS_PER_PART, gather_parts, number_turns
+from clausemill.llm.relational import named
 
 
 @dataclass(frozen=True)
@@ -50,32 +52,31 @@ def format_chats(
     turns: DataFrame,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Write out each conversation, with adjacent turns of one role merged under one header.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Returns ``conv_id``, ``part``, ``text`` and
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Returns ``conv_id``, ``part``, ``is_last``, ``text`` and
     ``loss_spans``: the code point ranges, from 0 and end exclusive, of the texts that ``loss_roles`` said.
-    A part holds ``turns_per_part`` consecutive turn numbers, so an ordinary conversation is its part 0 and an
-    endless one is never gathered in one task. The parts' texts, in order, make the whole conversation.
+    A part holds ``turns_per_part`` rows, so an ordinary conversation is its part 0 and an endless one is never
+    gathered in one task. Each part knows the roles next to it, so the parts' texts, in order, make the same whole
+    conversation however it is cut.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Rows without a turn
-    number make a last part, whose ``part`` is null. Rows with equal numbers all stay, ordered by role and text.
+    number come last. Rows with equal numbers all stay, ordered by role and text.
     No text is cut. Other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    gathered = (
-        turns.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
-    laid_out = gathered.withColumn("pieces", _pieces(_merge_same_roles(F.col("turns")), template, loss_roles))
+    lanes = number_turns(turns, turns_per_part, nulls_first=False)
+    gathered = reduce(DataFrame.union, (gather_parts(lane.turns, turns_per_part, "role", "text") for lane in lanes))
+    merged = gathered.withColumn("blocks", _merge_same_roles(F.col("turns")))
+    laid_out = merged.withColumn("pieces", _pieces(F.col("blocks"), template, loss_roles))
     text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), "")
-    return laid_out.select("conv_id", "part", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans"))
+    written = {"is_last": F.isnull("after"), "text": text, "loss_spans": _loss_spans(F.col("pieces"))}
+    return laid_out.select("conv_id", "part", *named(written))
 
 
 def read_turns(text: Column, template: Template = Template()) -> Column:
-    """The turns of a formatted text as they were before merging: ``array<struct<role, text>>``."""
+    """The turns of a whole formatted conversation as they were before merging: ``array<struct<role, text>>``."""
 
     def turns_of(halves: Column) -> Column:
         role = template.unescape(F.substr(halves[0], F.lit(len(template.turn_start) + 1))).alias("role")
@@ -96,40 +97,31 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
     """Per conversation, counts and SHA-256 digests of what can be read back from the output of ``format_chats``.
 
     A digest needs its input as one value, so conversations of several parts are put together here. The others
-    are not shuffled again, as long as the list of the former is small enough to broadcast.
+    are read where they lie, and their texts are not shuffled again.
     """
-    text = F.col("text")
-    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    parts = formatted.withColumn("turns", read_turns(text, template)).select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(transcript, "").alias("transcript"),
-        read_loss_text(text, F.col("loss_spans"), template).alias("loss"),
-        F.length(text).cast("long").alias("formatted_chars"),
-    )
-    divided = formatted.where(~F.col("part").eqNullSafe(0)).select(F.col("conv_id").alias("divided_id")).distinct()
-    divided = stage(divided, "divided-chats")
-    divided = F.broadcast(divided) if divided.count() <= MAX_LOOKUP_ROWS else divided
-    is_divided = F.col("conv_id").eqNullSafe(F.col("divided_id"))
-    rejoined = (
-        parts.join(divided, is_divided, "left_semi")
-        .withColumn("is_last", F.isnull("part"))
+
+    def findings(text: Column, loss: Column) -> Column:
+        def of_turns(turns: Column) -> Column:
+            lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+            return F.struct(
+                F.size(turns).cast("long").alias("n_turns"),
+                F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                F.length(loss).cast("long").alias("loss_chars"),
+                F.sha2(loss, 256).alias("loss_sha256"),
+                F.length(text).cast("long").alias("formatted_chars"),
+            )
+
+        return let(read_turns(text, template), of_turns)
+
+    is_whole, texts = F.col("is_last") & (F.col("part") == 0), {name: F.col(name) for name in ("text", "loss")}
+    conversations = (
+        formatted.withColumn("loss", read_loss_text(F.col("text"), F.col("loss_spans"), template))
+        .withColumn("found", F.when(is_whole, findings(**texts)))
+        .withColumns({name: F.when(~is_whole, text) for name, text in texts.items()})
         .groupBy("conv_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
-            *(ordered_concat("", name, ["is_last", "part"]).alias(name) for name in ("transcript", "loss")),
-        )
-    )
-    conversations = parts.join(divided, is_divided, "left_anti").drop("part").unionByName(rejoined)
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        .agg(F.max("found").alias("found"), *(ordered_concat("", name, ["part"]).alias(name) for name in texts))
     )
+    return conversations.select("conv_id", F.inline(F.array(F.coalesce("found", findings(**texts)))))
 
 
 def _merge_same_roles(turns: Column) -> Column:
@@ -144,16 +136,20 @@ def _merge_same_roles(turns: Column) -> Column:
 
 
 def _pieces(blocks: Column, template: Template, loss_roles: Sequence[str]) -> Column:
-    """Every escaped text, with the markup before and after it."""
+    """Every escaped text, with the markup before and after it. A block may go on from, or into, another part."""
 
-    def pieces_of(block: Column) -> Column:
+    def pieces_of(block: Column, number: Column) -> Column:
+        began_earlier = (number == 0) & (block.role == F.col("before.role"))
+        goes_on = (number == F.size(blocks) - 1) & (block.role == F.col("after.role"))
         header = F.concat(F.lit(template.turn_start), template.escape(block.role), F.lit(template.text_start))
+        opening = F.when(began_earlier, template.text_break).otherwise(header)
+        closing = F.when(goes_on, "").otherwise(template.turn_end + "\n")
         return F.transform(
             block.texts,
             lambda text, place: F.struct(
-                F.when(place == 0, header).otherwise(template.text_break).alias("before"),
+                F.when(place == 0, opening).otherwise(template.text_break).alias("before"),
                 template.escape(text).alias("text"),
-                F.when(place == F.size(block.texts) - 1, template.turn_end + "\n").otherwise("").alias("after"),
+                F.when(place == F.size(block.texts) - 1, closing).otherwise("").alias("after"),
                 block.role.isin(list(loss_roles)).alias("has_loss"),
             ),
         )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.runtime import stage
+from clausemill.runtime import MAX_LOOKUP_ROWS, stage
 
 _ROWS_PER_SALT = 64
 _PARTITIONS_PER_NARROW_FILE = 8
@@ -74,16 +74,31 @@ def skewed_join(
     return spread.join(copied, [key, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, max_broadcast_rows: int = MAX_LOOKUP_ROWS
+) -> DataFrame:
+    """Left-join a staged table of narrow rows: by broadcast if it is counted to be small, else with salted keys."""
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return skewed_join(rows, lookup, key, spread_by, "left")
+
+
 def running_totals(
-    rows: DataFrame, values: Mapping[str, Column], order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    split_by: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Add each value's sum up to and including the row, in ``order``, starting anew for each ``within`` group.
 
     The rows are range-sorted, so a large group spans many tasks. The ranges are staged, because their bounds
     are sampled and would differ if computed again. Only the first group of a range can have begun earlier, so
-    the sums carried over are one row per range at most, and are broadcast.
+    the sums carried over are one row per range at most, and are broadcast. Where the order has long keys,
+    ``split_by`` may name a coarser form of it from which to take the bounds.
     """
-    ranged = stage(rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    ranged = rows.repartitionByRange(*within, *(split_by or order))
+    ranged = stage(ranged.withColumn("range", F.spark_partition_id()), "ranges")
     part = ["range", *within]
     earlier = Window.partitionBy(*within).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

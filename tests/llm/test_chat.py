@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -61,7 +62,7 @@ def test_odd_rows_and_an_endless_conversation(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(None, 0, "assistant", "long " * 200_000), *((2, n - 3, *turn) for n, turn in enumerate(endless))]
     formatted = format_chats(with_clashing_columns(table(spark, rows, SCHEMA)))
-    assert formatted.where("conv_id = 2").count() == 6
+    assert formatted.where("conv_id = 2").count() == 5
     assert audits(formatted) == {
         1: expected_audit(1, [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),
         2: expected_audit(2, endless),
@@ -69,6 +70,25 @@ def test_odd_rows_and_an_endless_conversation(spark):
     }
 
 
+def test_the_output_is_the_same_however_a_conversation_is_cut_or_numbered(many_tasks):
+    draw = random.Random(2)
+    turns = [(draw.choice(["user", "assistant", "assistant"]), f"text {place}") for place in range(40)]
+    numberings = {1: range(40), 2: range(1010, 1050), 3: range(0, 40 * 5000, 5000)}
+    rows = [(conv_id, number, *turn) for conv_id in numberings for number, turn in zip(numberings[conv_id], turns)]
+    rows += [(4, None, "assistant", "again")] * 7
+    outputs = []
+    for turns_per_part in (1, 3, 1024):
+        texts, spans = defaultdict(str), defaultdict(list)
+        for part in sorted(format_chats(table(many_tasks, rows, SCHEMA), turns_per_part=turns_per_part).collect()):
+            assert part.text.count("text ") + part.text.count("again") <= turns_per_part
+            offset = len(texts[part.conv_id])
+            spans[part.conv_id] += [(offset + start, offset + end) for start, end in part.loss_spans]
+            texts[part.conv_id] += part.text
+        outputs.append((texts, spans))
+    assert outputs[0] == outputs[1] == outputs[2]
+    assert texts[1] == texts[2] == texts[3] and texts[4].count("<turn>") == 1
+
+
 def test_an_empty_table(spark):
     assert audits(format_chats(table(spark, [], SCHEMA))) == {}
 
