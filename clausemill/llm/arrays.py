@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -50,6 +51,31 @@ def with_computed(
     return wide.mapInArrow(run, result).toDF(*names)
 
 
+def with_running_digest(rows: DataFrame, keys: Sequence[str], order: str, text: str, separator: str) -> DataFrame:
+    """Replace the column ``text`` by ``digest``: the SHA-256 of the group's texts up to the row, joined in ``order``.
+
+    Empty texts are left out. That hash cannot be split between tasks, but a group's texts stream through it and are
+    never held together.
+    """
+    schema = StructType([*rows.drop(text).schema, *StructType.fromDDL("digest string")])
+
+    def digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = state = joint = None
+        for batch in batches:
+            digests = []
+            for *key, piece in zip(*(batch[name].to_pylist() for name in keys), batch[text]):
+                if key != current:
+                    current, state, joint = key, sha256(), b""
+                if len(content := piece.as_buffer()):
+                    state.update(joint)
+                    state.update(content)
+                    joint = separator.encode()
+                digests.append(state.hexdigest())
+            yield batch.drop_columns(text).append_column("digest", pa.array(digests, pa.string()))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(digest_groups, schema)
+
+
 def _row_bytes(values: pa.Array) -> np.ndarray:
     """Roughly what each row costs to work on. Even an empty one costs something."""
     if pa.types.is_primitive(values.type):

@@ -17,9 +17,13 @@ from clausemill.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    prefix_trie,
+    repair,
+    reputation,
     sharding,
     substring_dedup,
     top_k,
+    url_filter,
 )
 from clausemill.runtime import stage
 
@@ -30,6 +34,10 @@ OPTION_HELP = {
     "queries": "Parquet table with query_id and embedding",
     "tokens": "Parquet table with token_ids",
     "turns": "Parquet table with conv_id, turn, role and text",
+    "pages": "Parquet table with page_id and url",
+    "outcomes": "Parquet table with url and bad, true or false, for the pages that were reviewed",
+    "rules": "text file with lines such as 'block example.com/ads/' and 'allow example.org'",
+    "cautious": "block every host that is not known to be good, instead of those known to be bad",
     "output": "folder for the result, which must not exist yet",
     "vocabulary": "JSON file of a byte-level BPE tokenizer",
     "weights": "SOURCE=WEIGHT pairs with commas between them; other sources are left out",
@@ -48,6 +56,25 @@ def vocabulary_file(path: str) -> bpe.Vocabulary:
     return bpe.load_vocabulary(Path(path).name, str(Path(path).parent))
 
 
+def rules_file(path: str) -> list[url_filter.Rule]:
+    return [url_filter.Rule.parse(line) for line in Path(path).read_text().splitlines() if line.strip()]
+
+
+def filter_urls(
+    spark: SparkSession,
+    pages: str,
+    outcomes: str,
+    output: str,
+    rules: rules_file = None,
+    max_bad_rate: float = 0.5,
+    cautious: bool = False,
+) -> None:
+    """Keep the pages that a rule or the reputation of their host allows."""
+    model = reputation.fit_reputation(spark.read.parquet(outcomes).withColumn("host", url_filter.host_of("url")))
+    judged = url_filter.judge_urls(spark.read.parquet(pages), model, rules or (), max_bad_rate, cautious=cautious)
+    judged.where(judged["verdict"] == url_filter.ALLOW).write.parquet(output)
+
+
 def identify_languages(spark: SparkSession, documents: str, output: str, labelled: str = None) -> None:
     """Add each document's language, its share of the words, and the stretches of each language."""
     model = language.fit_language_model(spark.read.parquet(labelled or documents))
@@ -108,6 +135,16 @@ def decode(spark: SparkSession, tokens: str, output: str, vocabulary: vocabulary
     bpe.decode_tokens(spark.read.parquet(tokens), vocabulary).write.parquet(output)
 
 
+def repair_chats(spark: SparkSession, turns: str, output: str) -> None:
+    """Make users and assistants take turns with the cheapest edits, and write the turns with each one's edit."""
+    repair.repaired_turns(repair.repair_conversations(spark.read.parquet(turns))).write.parquet(output)
+
+
+def share_prefixes(spark: SparkSession, turns: str, output: str) -> None:
+    """Write the trie of the turns that conversations begin with, and what sharing each subtree would save."""
+    prefix_trie.build_prefix_trie(spark.read.parquet(turns)).nodes().write.parquet(output)
+
+
 def format_chats(spark: SparkSession, turns: str, output: str) -> None:
     """Write conversations as training texts, with a loss mask over what the assistant says."""
     chat.format_chats(spark.read.parquet(turns)).write.parquet(output)
@@ -119,6 +156,7 @@ def shard(spark: SparkSession, documents: str, output: str, shards: int) -> None
 
 
 COMMANDS = [
+    filter_urls,
     identify_languages,
     dedup_lines,
     dedup_documents,
@@ -128,6 +166,8 @@ COMMANDS = [
     mix,
     encode,
     decode,
+    repair_chats,
+    share_prefixes,
     format_chats,
     shard,
 ]

@@ -10,14 +10,17 @@ from clausemill.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    reputation,
     sharding,
     substring_dedup,
     top_k,
+    url_filter,
 )
 from clausemill.sources.tables import Tables
 
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 SHARDS = 40
+URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
 _ID_COLUMNS = {"documents": "doc_id", "embeddings": "vec_id"}
 
 
@@ -95,3 +98,15 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = line_dedup.drop_shared_lines(read_table(spark, folder, "documents"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's URL, by five rules and otherwise by the reputation of its host.
+
+    Reputations are learnt from the pages whose id has a row in ``labels``: one of low quality, or a toxic one, is bad.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    outcomes = pages.join(labels.selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS bad"), "page_id")
+    model = reputation.fit_reputation(outcomes.withColumn("host", url_filter.host_of("url")))
+    return url_filter.judge_urls(pages, model, [url_filter.Rule.parse(line) for line in URL_RULES]).drop("url")

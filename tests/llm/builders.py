@@ -23,8 +23,8 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long
     return spark.createDataFrame(content, fields)
 
 
-def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, "with.dot"]})
+def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, "with.dot", *more]})
 
 
 def has_own_columns(row: dict) -> bool:

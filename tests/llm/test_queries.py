@@ -30,6 +30,13 @@ def test_a_query_equals_its_sql(spark, sample_folder, query, sql):
     assert_same_rows(rows_of(query(spark, sample_folder)), run_sql(sample_folder, sql))
 
 
+def test_url_rules_equal_their_sql_and_reputation_decides_the_rest(spark, sample_folder):
+    judged = queries.filter_urls(spark, sample_folder)
+    ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
+    assert_same_rows(rows_of(ruled), run_sql(sample_folder, queries_sql.URL_RULINGS))
+    assert all((row.verdict == "block") == (row.bad_rate_low > 0.5) for row in judged.where("rule IS NULL").collect())
+
+
 def test_token_digests(spark, sample_folder, documents):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = []
