@@ -20,23 +20,28 @@ from clausemill.operators.baseline import BaselineModel
 from clausemill.operators.chunks import CHUNK
 from clausemill.operators.contracts import CONTRACT_KEY, IS_TRAINING, MIN_CLASS_SIZE
 from clausemill.operators.inference import BATCH_SIZE
+from clausemill.operators.packing import ARTICLES_PER_FILE
 from clausemill.operators.questions import evaluation_paragraphs, first_articles
 from clausemill.operators.search import HITS
 from clausemill.operators.splits import FOLDS, SEED, VALIDATION_SHARE
 from clausemill.operators.windows import QA_WINDOW
-from clausemill.plans import answer, classify, datasets, extract, finetune, index
+from clausemill.plans import answer, classify, datasets, export, extract, finetune, index, reconcile, relevance, resume
 from clausemill.plans import corpus as loading
 from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits
 from clausemill.queries.inputs import Inputs
 from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
-from clausemill.sources.deliveries import read_deliveries, stream_deliveries
+from clausemill.sources.deliveries import read_deliveries, read_delivery_list, stream_deliveries
 from clausemill.sources.store import StoredTable
+from clausemill.streaming.answers import answer_arriving_questions, answer_backlog
 from clausemill.streaming.corpus import ingest_corpus
-from clausemill.streaming.runner import StreamOptions
+from clausemill.streaming.replay import stream_table
+from clausemill.streaming.runner import CATCH_UP, StreamOptions
 from clausemill.streaming.search import update_index
 
 COMMANDS: list[Callable[..., DataFrame | None]] = []
 CONCURRENCY = DEFAULT_LIMITS.concurrency
+SWEEP_SECONDS = CATCH_UP.sweep_seconds
+QUESTIONS = "query_id bigint, question string"
 
 OPTION_HELP = {
     "deliveries": "folder of JSON files, with a subfolder per corpus such as train and test",
@@ -49,7 +54,12 @@ OPTION_HELP = {
     "averages_per_epoch": "how often in an epoch the shards' weights are averaged",
     "collections": "folder that holds collections",
     "questions": "Parquet file or folder",
-    "strict": "fail on an invalid file instead of only quarantining it",
+    "strict": "end with an error at a missing or invalid file or a failed call, instead of only listing it",
+    "root": "folder that the listed paths are relative to",
+    "delivery_list": "text file with one path per line, or a table NAME.parquet with the column path",
+    "replies": "Parquet log of calls, with the columns of llm_replies",
+    "generators": "package.module:factory, a function from the name of a logged model to its generator",
+    "sweep_seconds": "least time between two searches of the folder for empty files",
     "concurrency": "most calls to the generator at once",
     "max_articles": "use only this many training articles, from the start of the corpus",
     "split_by_contract": "keep all questions of a contract on the same side",
@@ -109,6 +119,21 @@ def merge_deliveries(spark: SparkSession, corpus: str, deliveries: str, output:
     return rows.select(*CONTRACT_KEY, "action").distinct().groupBy("action").count()
 
 
+@command
+def reconcile_deliveries(spark: SparkSession, root: str, delivery_list: str, output: str, strict: bool = False):
+    """Check a delivery list against a folder tree, load the listed files, and count missing and unlisted ones."""
+    report = reconcile.reconcile_deliveries(root, read_delivery_list(spark, delivery_list), output, strict)
+    return report.groupBy("status").count()
+
+
+@command
+def export_corpus(spark: SparkSession, corpus: str, output: str, articles_per_file: int = ARTICLES_PER_FILE):
+    """Write the articles as JSON corpus files, print their folder, and count what they cannot hold."""
+    export.export_corpus(Inputs(spark, corpus).spread("articles"), output, articles_per_file)
+    print(export.export_folder(spark, output))
+    return StoredTable(spark, f"{output}/dropped").read()
+
+
 @command
 def train_baseline(spark: SparkSession, corpus: str, model: str, folds: int = FOLDS, seed: int = SEED):
     """Train the bag-of-words classifier, report its quality and save it."""
@@ -212,11 +237,28 @@ def extract_clauses(
     output: str,
     generator: supplied = None,
     concurrency: int = CONCURRENCY,
+    strict: bool = False,
     max_articles: int = None,
 ):
     """Ask a language model for each annotated clause and score the replies."""
-    paragraphs = _evaluated(Inputs(spark, corpus), max_articles)
-    extract.extract_clauses(paragraphs, generator or ClauseLineGenerator(), output, CallLimits(concurrency))
+    paragraphs, limits = _evaluated(Inputs(spark, corpus), max_articles), CallLimits(concurrency, strict=strict)
+    extract.extract_clauses(paragraphs, generator or ClauseLineGenerator(), output, limits)
+    return StoredTable(spark, f"{output}/accuracy").read()
+
+
+@command
+def resume_extractions(
+    spark: SparkSession,
+    corpus: str,
+    replies: str,
+    output: str,
+    generators: pkgutil.resolve_name,
+    concurrency: int = CONCURRENCY,
+    strict: bool = False,
+):
+    """Send each logged model the requests that it has not answered, and score all its replies."""
+    log, paragraphs = spark.read.parquet(replies), Inputs(spark, corpus).evaluated()
+    resume.resume_extractions(log, paragraphs, generators, output, CallLimits(concurrency, strict=strict))
     return StoredTable(spark, f"{output}/accuracy").read()
 
 
@@ -229,12 +271,13 @@ def evaluate_extractors(
     span_model: supplied = None,
     generator: supplied = None,
     concurrency: int = CONCURRENCY,
+    strict: bool = False,
     max_articles: int = None,
 ):
     """Compare a span model with a language model, which is skipped if no generator is given."""
-    inputs = Inputs(spark, corpus)
+    inputs, limits = Inputs(spark, corpus), CallLimits(concurrency, strict=strict)
     models = (tokenizer or inputs.tokenizer(), span_model or SimilaritySpanModel(inputs.encoder()), generator)
-    return extract.evaluate_extractors(_evaluated(inputs, max_articles), *models, output, CallLimits(concurrency))
+    return extract.evaluate_extractors(_evaluated(inputs, max_articles), *models, output, limits)
 
 
 @command
@@ -246,14 +289,14 @@ def review_contracts(
     classifier: supplied = None,
     generator: supplied = None,
     concurrency: int = CONCURRENCY,
+    strict: bool = False,
 ):
     """Settle every contract's type and extract each tracked clause, without annotations."""
-    inputs = Inputs(spark, corpus)
+    inputs, limits = Inputs(spark, corpus), CallLimits(concurrency, strict=strict)
     sequence = (tokenizer or inputs.tokenizer(), classifier) if classifier else inputs.classifier()
+    models = (*sequence, generator or ClauseLineGenerator())
     categories = (inputs.contract_types(), inputs.clause_types())
-    return extract.review_contracts(
-        inputs.contracts(), *sequence, generator or ClauseLineGenerator(), output, *categories, CallLimits(concurrency)
-    )
+    return extract.review_contracts(inputs.contracts(), *models, output, *categories, limits)
 
 
 @command
@@ -330,18 +373,56 @@ def answer_questions(
     encoder: supplied = None,
     generator: supplied = None,
     concurrency: int = CONCURRENCY,
+    strict: bool = False,
 ):
     """Answer a Parquet table of (query_id, question) from a collection, citing the sources."""
-    asked = spark.read.schema("query_id bigint, question string").parquet(questions)
+    asked = spark.read.schema(QUESTIONS).parquet(questions)
     models = (encoder or _encoder(spark, corpus), generator or SourceListGenerator())
-    return answer.answer_questions(asked, collections, *models, output, name, limits=CallLimits(concurrency))
+    limits = CallLimits(concurrency, strict=strict)
+    return answer.answer_questions(asked, collections, *models, output, name, limits=limits)
+
+
+@command
+def evaluate_search(
+    spark: SparkSession, corpus: str, questions: str, output: str, encoder: supplied = None, hits: int = HITS
+):
+    """Compare keyword and vector search over the training contracts, on the questions that name a clause."""
+    inputs, asked = Inputs(spark, corpus), spark.read.schema(QUESTIONS).parquet(questions)
+    articles, encoder = inputs.read("articles").where(IS_TRAINING), encoder or _encoder(spark, corpus)
+    categories = (inputs.contract_types(), inputs.clause_types())
+    return relevance.evaluate_search(articles, asked, encoder, output, *categories, hits, inputs.tasks("articles"))
 
 
 @command
-def watch_deliveries(spark: SparkSession, deliveries: str, output: str, interval: str = None):
+def watch_questions(
+    spark: SparkSession,
+    collections: str,
+    questions: str,
+    output: str,
+    name: str = DEFAULT_COLLECTION,
+    corpus: str = None,
+    encoder: supplied = None,
+    generator: supplied = None,
+    concurrency: int = CONCURRENCY,
+    strict: bool = False,
+    interval: str = None,
+):
+    """Answer each question of arriving Parquet files once, and ask again where a call fails."""
+    arriving, encoder = stream_table(spark, questions, "search_questions"), encoder or _encoder(spark, corpus)
+    collection, limits = open_collection(spark, collections, name, encoder), CallLimits(concurrency, strict=strict)
+    job = (arriving, collection, encoder, generator or SourceListGenerator(), output, HITS, limits)
+    if interval is None:
+        return answer_backlog(*job)
+    answer_arriving_questions(*job, StreamOptions(interval)).awaitTermination()
+
+
+@command
+def watch_deliveries(
+    spark: SparkSession, deliveries: str, output: str, interval: str = None, sweep_seconds: float = SWEEP_SECONDS
+):
     """Append the articles of arriving JSON files to a table, exactly once."""
-    files = stream_deliveries(spark, deliveries)
-    ingest_corpus(files, output, options=StreamOptions(interval), watched=deliveries).awaitTermination()
+    files, options = stream_deliveries(spark, deliveries), StreamOptions(interval, sweep_seconds=sweep_seconds)
+    ingest_corpus(files, output, options=options, watched=deliveries).awaitTermination()
 
 
 @command
@@ -353,11 +434,12 @@ def watch_index(
     corpus: str = None,
     encoder: supplied = None,
     interval: str = None,
+    sweep_seconds: float = SWEEP_SECONDS,
 ):
     """Keep a collection at the latest delivered version of every contract."""
     files, encoder = stream_deliveries(spark, deliveries), encoder or _encoder(spark, corpus)
-    stream = update_index(files, encoder, collections, name, options=StreamOptions(interval), watched=deliveries)
-    stream.awaitTermination()
+    options = StreamOptions(interval, sweep_seconds=sweep_seconds)
+    update_index(files, encoder, collections, name, options=options, watched=deliveries).awaitTermination()
 
 
 @command

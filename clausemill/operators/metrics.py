@@ -1,4 +1,4 @@
-"""Quality measures for classifiers and extractors, each for any number of models at once.
+"""Quality measures for classifiers, extractors and searches, each for any number of models at once.
 
 Classifier measures take rows with ``truth`` and ``predicted``. ``by`` names the columns that tell
 the runs apart. All counting is partial aggregation, so only a few rows per task are shuffled.
@@ -110,6 +110,34 @@ def by_clause(judged: DataFrame, by: Sequence[str], *measures: Column, groups: D
 
 
 def extraction_scores(judged: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
-    """``pairs``, ``correct`` and ``accuracy`` per clause and overall, from rows with a ``correct`` flag."""
-    measures = ("count(correct) AS pairs", "count_if(correct) AS correct", "avg(int(correct)) AS accuracy")
-    return by_clause(judged, by, *map(F.expr, measures), groups=groups)
+    """``pairs``, ``correct``, ``accuracy`` and ``unanswered`` per clause and overall.
+
+    A pair whose ``correct`` flag is null is unanswered. It counts in ``pairs``, but accuracy is taken over the others.
+    """
+    measures = (
+        "count(is_pair) AS pairs",
+        "count_if(correct) AS correct",
+        "avg(int(correct)) AS accuracy",
+        "count(is_pair) - count(correct) AS unanswered",
+    )
+    return by_clause(judged.withColumn("is_pair", F.lit(True)), by, *map(F.expr, measures), groups=groups)
+
+
+def ranking_scores(questions: DataFrame, hits: DataFrame, methods: Sequence[str], k: int) -> DataFrame:
+    """Per search method and clause, and overall: ``questions``, precision at ``k``, ``mrr`` and mean ``chance``.
+
+    ``questions`` has ``query_id``, ``clause`` and ``chance``, and ``hits`` has ``method``, ``query_id``, ``rank`` and
+    ``relevant``. A question without a relevant hit counts as 0, even if it has no hit at all.
+    """
+    key = ["method", "query_id"]
+    found = hits.where("relevant").groupBy(*key).agg(F.count("*").alias("n"), F.min("rank").alias("best"))
+    every_method = F.explode(F.lit(list(methods))).alias("method")
+    return by_clause(
+        questions.select(every_method, "query_id", "clause", "chance").join(found, key, "left"),
+        ["method"],
+        F.count("chance").alias("questions"),
+        F.expr(f"try_divide(coalesce(sum(n), 0), {k} * count(chance)) AS precision_at_{k}"),
+        F.expr("try_divide(coalesce(sum(1 / best), 0), count(chance)) AS mrr"),
+        F.avg("chance").alias("chance"),
+        groups=questions.sparkSession.range(1).select(every_method),
+    )

@@ -126,9 +126,13 @@ def accuracy_intervals(judged: DataFrame, resamples: int = RESAMPLES, seed: int
     return resampled.selectExpr("*", "ends[0] AS low", "ends[1] AS high").drop("histogram", "ends")
 
 
+def logged_models(replies: DataFrame) -> list[str]:
+    return sorted(collect_bounded(replies.select("model").distinct(), MAX_MODELS, "models")["model"].to_pylist())
+
+
 def pending_requests(replies: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """For every model in the log, the requests that it has not answered successfully yet."""
-    models = collect_bounded(replies.select("model").distinct(), MAX_MODELS, "models")["model"].to_pylist()
+    models = logged_models(replies)
     due = per_clause(paragraphs).select(*REQUEST_KEY, F.explode(constant(models, "array<string>")).alias("model"))
     history = replies.groupBy(*CALL_KEY).agg(
         F.count_distinct("reply_id").alias("attempts"),

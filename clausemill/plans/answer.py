@@ -9,12 +9,13 @@ from clausemill.functions.prompts import answer_request, question_message
 from clausemill.functions.text import preview
 from clausemill.models.interfaces import Encoder, Generator
 from clausemill.operators.search import HITS, search_chunks, with_context
-from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, generate
+from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, Generation, generate, store_finished
 from clausemill.runtime import materialize, scratch_folder
 from clausemill.sources.collection import DEFAULT_COLLECTION, open_collection
 from clausemill.sources.store import StoredTable
 
 HIT_PREVIEW_CHARS = 200
+ANSWER_COLUMNS = ["query_id", "question", "chunk_ids", "context", "answer"]
 
 
 def search_text(question: str, chunks: DataFrame, encoder: Encoder, k: int = HITS) -> DataFrame:
@@ -40,7 +41,8 @@ def ask(
     shown = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(passage)).alias("shown"))
     grounded = with_context(questions, hits).join(shown, "query_id", "left")
     calls = StoredTable(spark, scratch_folder(spark, "calls"))
-    return _answered(grounded, generator, calls, replace(limits, concurrency=1, strict=True)).selectExpr(
+    run = _answer(grounded, generator, calls, replace(limits, concurrency=1))
+    return run.checked().selectExpr(
         "question",
         "chunk_ids",
         "coalesce(shown.filename, array()) AS sources",
@@ -57,9 +59,9 @@ def answer_from_chunks(
     calls: StoredTable,
     k: int = HITS,
     limits: CallLimits = DEFAULT_LIMITS,
-) -> DataFrame:
-    """``(query_id, question, chunk_ids, context, answer)`` for every non-null question whose call succeeds."""
-    return _answered(with_context(questions, search_chunks(questions, chunks, encoder, k)), generator, calls, limits)
+) -> Generation:
+    """The ``ANSWER_COLUMNS`` of every non-null question, whether it was ``answered``, and otherwise its ``error``."""
+    return _answer(with_context(questions, search_chunks(questions, chunks, encoder, k)), generator, calls, limits)
 
 
 def answer_questions(
@@ -72,23 +74,28 @@ def answer_questions(
     k: int = HITS,
     limits: CallLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Answer the questions whose ``query_id`` is not in ``output/answers`` yet, and return that table."""
+    """Answer the questions whose ``query_id`` is not in ``output/answers`` yet.
+
+    Those whose call fails go to ``output/unfinished`` instead, and the next run asks them again. Returns the rows of
+    both tables, with whether they are ``answered``.
+    """
     spark = questions.sparkSession
     chunks = open_collection(spark, collection_folder, name, encoder).read()
     answers = StoredTable(spark, f"{output}/answers")
     if answers.exists():
         questions = questions.join(answers.read().select("query_id"), "query_id", "left_anti")
     calls = StoredTable(spark, f"{output}/calls")
-    answers.append(answer_from_chunks(questions, chunks, encoder, generator, calls, k, limits))
-    return answers.read()
+    run = answer_from_chunks(questions, chunks, encoder, generator, calls, k, limits)
+    results = run.checked().select(*ANSWER_COLUMNS, "answered")
+    return store_finished(results, "answered", run, answers, StoredTable(spark, f"{output}/unfinished"))
 
 
 def _as_table(spark: SparkSession, question: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.col("id").alias("query_id"), F.lit(question).alias("question"))
 
 
-def _answered(grounded: DataFrame, generator: Generator, calls: StoredTable, limits: CallLimits) -> DataFrame:
+def _answer(grounded: DataFrame, generator: Generator, calls: StoredTable, limits: CallLimits) -> Generation:
     message = question_message(F.col("question"), F.col("context"))
     subjects = grounded.withColumns({"text": message, "topics": F.array(F.lit("answer"))})
-    replies = generate(subjects, lambda _, text: answer_request(text), generator, calls, limits)
-    return replies.where("answered").select(*grounded.columns, F.col("reply").alias("answer"))
+    run = generate(subjects, lambda _, text: answer_request(text), generator, calls, limits)
+    return replace(run, rows=run.rows.withColumnRenamed("reply", "answer").drop("topic"))

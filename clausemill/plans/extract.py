@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.answers import matches_gold, says_not_found
@@ -27,7 +27,7 @@ from clausemill.operators.questions import (
 )
 from clausemill.operators.replies import pending_requests
 from clausemill.operators.skew import salted_lookup
-from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, generate
+from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, Generation, generate, store_finished
 from clausemill.runtime import materialize
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES, NOT_FOUND, UNKNOWN
@@ -56,7 +56,10 @@ def write_work_list(replies: DataFrame, paragraphs: DataFrame, output: str) -> D
 def extract_clauses(
     paragraphs: DataFrame, generator: Generator, output: str, limits: CallLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Ask for every clause that the paragraphs have a question about; store ``results`` and ``accuracy``."""
+    """Ask for every clause that the paragraphs have a question about; store ``results`` and ``accuracy``.
+
+    A question whose request failed keeps its row, with a null ``predicted`` and ``correct``, and counts as unanswered.
+    """
     spark = paragraphs.sparkSession
     judged = _judged(_generated_answers(paragraphs, generator, output, limits))
     previews = (preview(name, RESULT_PREVIEW_CHARS).alias(name) for name in ("gold", "predicted"))
@@ -79,6 +82,7 @@ def evaluate_extractors(
 
     Without a generator, that model is listed as ``skipped``. A stored prediction is reused only for a model of
     the same name and the same question and context, and is judged against the annotation as it is now.
+    Both models are given all pairs; those whose call failed count as ``unanswered`` for the language model.
     """
     spark = paragraphs.sparkSession
     spans = _span_predictions(paragraphs, tokenizer, span_model, batch_size, f"{output}/span_predictions")
@@ -88,7 +92,6 @@ def evaluate_extractors(
     else:
         answers = _generated_answers(paragraphs, generator, output, limits)
         answers = StoredTable(spark, f"{output}/llm_predictions").replace(answers)
-        predictions = predictions.join(answers, QUESTION_KEY, "left_semi")
         predictions = predictions.unionByName(answers.withColumn("model", F.lit("llm")))
     judged = _judged(predictions)
     scores = extraction_scores(judged, ["model"], groups=spark.sql("VALUES ('span'), ('llm') AS models(model)"))
@@ -103,12 +106,15 @@ def extract_from_long(
     limits: CallLimits = DEFAULT_LIMITS,
     piece: Sliding = PIECE,
 ) -> DataFrame:
-    """For asked paragraphs too long for one request, ask piece by piece and keep the earliest find."""
+    """For asked paragraphs too long for one request, ask piece by piece and keep the earliest find.
+
+    ``predicted`` is null for a clause as long as the request for any piece is unanswered.
+    """
     long = paragraphs.where(~is_short(piece.size))
     texts = long.select(*PARAGRAPH_KEY, asked_clauses().alias("topics"), F.col("context").alias("text"))
-    finds = _earliest_finds(cut_texts(texts, piece), PARAGRAPH_KEY, generator, output, limits)
-    complete = finds.where("answered").drop("answered")
-    return complete.withColumnRenamed("wording", "predicted").fillna(NOT_FOUND, "predicted")
+    finds = _earliest_finds(_ask(cut_texts(texts, piece), generator, output, limits).checked(), PARAGRAPH_KEY)
+    predicted = F.when(F.col("answered"), F.coalesce("wording", F.lit(NOT_FOUND)))
+    return finds.withColumn("predicted", predicted).drop("wording", "answered")
 
 
 def review_contracts(
@@ -124,7 +130,8 @@ def review_contracts(
     """Settle each contract's type and extract every tracked clause from its whole text, into ``output/review``.
 
     It needs no annotations. The classifier decides only where the title names no type, and
-    contracts that are in the table already are skipped. One with a failed request is left for the next run.
+    contracts that are in the table already are skipped. One with a failed request goes to ``output/unfinished``
+    instead, and the next run takes it up again. Returns the rows of both tables, with whether they are ``finished``.
     """
     review = StoredTable(contracts.spark, f"{output}/review")
     if review.exists():
@@ -132,21 +139,25 @@ def review_contracts(
     contracts = contracts.with_key("title_type", title_type("filename", contract_types))
 
     pieces = cut_contracts(contracts).withColumn("topics", constant(list(clause_types), "array<string>"))
-    finds = _earliest_finds(pieces, [*CONTRACT_KEY, "title_type"], generator, output, limits)
-    is_complete = F.bool_and("answered").over(Window.partitionBy(*CONTRACT_KEY))
-    finds = finds.withColumn("answered", is_complete).where("answered")
+    run = _ask(pieces, generator, output, limits)
+    finds = _earliest_finds(run.checked(), [*CONTRACT_KEY, "title_type"])
     is_untyped = F.col("title_type") == UNKNOWN
     guesses = classify_contracts(contracts.where(is_untyped), tokenizer, classifier).select(*CONTRACT_KEY, "predicted")
-    review.append(
-        finds.join(guesses, CONTRACT_KEY, "left").select(
-            *CONTRACT_KEY,
-            "clause",
-            F.when(is_untyped, F.col("predicted")).otherwise(F.col("title_type")).alias("contract_type"),
-            F.when(is_untyped, "model").otherwise("title").alias("type_source"),
-            "wording",
-        )
+    entries = finds.join(guesses, CONTRACT_KEY, "left").select(
+        *CONTRACT_KEY,
+        "clause",
+        F.when(is_untyped, F.col("predicted")).otherwise(F.col("title_type")).alias("contract_type"),
+        F.when(is_untyped, "model").otherwise("title").alias("type_source"),
+        "wording",
+        F.bool_and("answered").over(Window.partitionBy(*CONTRACT_KEY)).alias("finished"),
     )
-    return review.read()
+    return store_finished(entries, "finished", run, review, StoredTable(contracts.spark, f"{output}/unfinished"))
+
+
+def answers_per_question() -> list[Column]:
+    """Turns a request into its paragraph's ``questions`` on that clause, and ``predicted``, null if unanswered."""
+    predicted = F.when(F.col("answered"), F.coalesce("reply", F.lit("")))
+    return [F.expr("inline(filter(questions, qa -> qa.clause = topic))"), predicted.alias("predicted")]
 
 
 def _unreviewed(contracts: Contracts, review: DataFrame) -> Contracts:
@@ -162,7 +173,7 @@ def _judged(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("correct", matches_gold(F.col("gold"), F.col("predicted")))
 
 
-def _ask(subjects: DataFrame, generator: Generator, output: str, limits: CallLimits) -> DataFrame:
+def _ask(subjects: DataFrame, generator: Generator, output: str, limits: CallLimits) -> Generation:
     calls = StoredTable(subjects.sparkSession, f"{output}/calls")
     return generate(subjects, extraction_request, generator, calls, limits)
 
@@ -171,23 +182,17 @@ def _generated_answers(paragraphs: DataFrame, generator: Generator, output: str,
     questions = F.expr("transform(questions, qa -> struct(qa.qa_pos, qa.clause, qa.gold)) AS questions")
     topics = asked_clauses().alias("topics")
     subjects = paragraphs.select(*PARAGRAPH_KEY, questions, F.col("context").alias("text"), topics)
-    replies = _ask(subjects, generator, output, limits).where("answered")
-    return replies.selectExpr(
-        *PARAGRAPH_KEY, "inline(filter(questions, qa -> qa.clause = topic))", "coalesce(reply, '') AS predicted"
-    )
+    return _ask(subjects, generator, output, limits).checked().select(*PARAGRAPH_KEY, *answers_per_question())
 
 
-def _earliest_finds(
-    pieces: DataFrame, keys: Sequence[str], generator: Generator, output: str, limits: CallLimits
-) -> DataFrame:
+def _earliest_finds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     reply = F.col("reply")
     find = F.when((reply != "") & ~says_not_found(reply), F.struct("piece_no", reply.alias("wording")))
     return (
-        _ask(pieces, generator, output, limits)
-        .groupBy(*keys, F.col("topic").alias("clause"))
+        pieces.groupBy(*keys, F.col("topic").alias("clause"))
         .agg(
             (F.max("piece_no") + 1).alias("n_pieces"),
-            F.min(find).alias("find"),
+            F.when(F.bool_and("answered"), F.min(find)).alias("find"),
             F.bool_and("answered").alias("answered"),
         )
         .select(*keys, "clause", "n_pieces", "find.*", "answered")

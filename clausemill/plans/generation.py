@@ -3,7 +3,9 @@
 Calls are slow and paid for, and Spark may run any part of a plan twice. So replies go into a stored
 log before anything uses them. The log is keyed by the content of a request: equal texts share one
 call, a restart sends only what is missing, and a changed text or prompt is asked afresh.
-A request that keeps failing holds up no other: it is listed in a table beside the log.
+
+A request that keeps failing holds up no other. It stays in the result as unanswered, and is listed in a table beside
+the log. Whether the service itself is dead is decided from the totals of all tasks, never by one of them.
 """
 
 import logging
@@ -13,7 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clausemill.functions.prompts import flat_request
@@ -22,10 +24,12 @@ from clausemill.operators.skew import salted_lookup
 from clausemill.runtime import materialize, scratch_folder
 from clausemill.sources.store import StoredTable
 
+NOT_SENT = "not sent, because the run was stopped"
+
 _REQUEST = ["text_id", "topic"]
-_LOG_COLUMNS = (*_REQUEST, "reply", "error")
-_FAILURES_BEFORE_GIVING_UP = 10
-_GAVE_UP = f"{_FAILURES_BEFORE_GIVING_UP} failures in a row, the last one "
+_LOGGED = pa.struct({"text_id": pa.string(), "topic": pa.string(), "reply": pa.string(), "error": pa.string()})
+_SENT = pa.struct([*_LOGGED, pa.field("known_bad", pa.bool_()), pa.field("gave_up", pa.bool_())])
+_SENT_SCHEMA = "text_id string, topic string, reply string, error string, known_bad boolean, gave_up boolean"
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +43,9 @@ class CallLimits:
     """At most ``concurrency`` calls run at once, and each is tried ``attempts`` times with doubling pauses.
 
     Replies are stored after every wave of about ``texts_per_wave`` texts, which bounds what a crash can lose.
-    With ``strict``, a job fails after its last wave if any request did, instead of leaving those out of its results.
+    A task stops when ``give_up_after`` texts in a row fail for the first time. If the wave had any success, what the
+    task left is dealt out again; if it had none, the run ends. With None, every request is sent whatever happens.
+    With ``strict``, a task stops at its first failed request, and the run ends once that wave is stored.
     """
 
     concurrency: int = 8
@@ -47,13 +53,53 @@ class CallLimits:
     pause_seconds: float = 1.0
     texts_per_wave: int = 100_000
     strict: bool = False
+    give_up_after: int | None = 10
 
     def __post_init__(self):
-        if min(self.concurrency, self.attempts, self.texts_per_wave) < 1:
-            raise ValueError("Concurrency, attempts and texts per wave must each be at least 1.")
+        if min(self.concurrency, self.attempts, self.texts_per_wave, self.patience) < 1:
+            raise ValueError("Concurrency, attempts, texts per wave and failures in a row must each be at least 1.")
+
+    @property
+    def patience(self) -> float:
+        """The number of failed texts in a row at which a task stops."""
+        return 1 if self.strict else math.inf if self.give_up_after is None else self.give_up_after
 
 
 DEFAULT_LIMITS = CallLimits()
+STRICT_LIMITS = CallLimits(strict=True)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What became of the requests that were sent, over all tasks.
+
+    ``news`` counts the failures that speak against the service: all but those of requests that have failed before
+    in a run in which it worked.
+    """
+
+    answered: int = 0
+    failed: int = 0
+    news: int = 0
+    error: str | None = None
+
+    def __add__(self, later: "Tally") -> "Tally":
+        counts = (self.answered + later.answered, self.failed + later.failed, self.news + later.news)
+        return Tally(*counts, later.error or self.error)
+
+
+@dataclass(frozen=True)
+class Generation:
+    """The outcome of a run: a row for every request, its ``tally``, and the ``fault`` that makes it a failure."""
+
+    rows: DataFrame
+    tally: Tally
+    fault: str | None
+
+    def checked(self) -> DataFrame:
+        """The rows of a run that has not failed."""
+        if self.fault:
+            raise GenerationError(self.fault)
+        return self.rows
 
 
 def generate(
@@ -62,76 +108,100 @@ def generate(
     generator: Generator,
     calls: StoredTable,
     limits: CallLimits = DEFAULT_LIMITS,
-) -> DataFrame:
+) -> Generation:
     """Send ``request(topic, text)`` for every row's ``text`` and each of its ``topics``.
 
-    Topics come from a short fixed list, such as the clause types; a text is shuffled once for all of
-    them. Returns the other columns of ``subjects`` with one row per ``topic``, its ``reply``, and whether
-    it was ``answered`` at all. Requests that were not are listed in ``failed_requests(calls)``.
+    Topics come from a short fixed list, such as the clause types; a text is shuffled once for all of them.
+    The result has the other columns of ``subjects`` with one row per ``topic``, whether it was ``answered``, and
+    its ``reply`` or its last ``error``. Failed requests are also listed in ``failed_requests(calls)``.
+
+    The run has failed if no call succeeded, however few were made. Only a restart that has nothing left but requests
+    known to be bad ends normally, with the replies of the earlier runs. The run has failed too if the service died
+    midway, or if any call failed under strict limits.
     """
     template = F.to_json(request(F.lit(""), F.lit("")))
     text_id = F.sha2(F.concat(F.lit(generator.name), template, "text"), 256)
     subjects = materialize(subjects.withColumns({"text_id": text_id, "row_no": F.monotonically_increasing_id()}))
-    n_waves, last_error = math.ceil(subjects.count() / limits.texts_per_wave), None
+    failures, n_waves = failed_requests(calls), max(math.ceil(subjects.count() / limits.texts_per_wave), 1)
+    tally = Tally()
     for number, wave in enumerate(_waves(_unanswered(subjects, calls), n_waves), start=1):
-        dealt = wave.repartition(limits.concurrency, "text_id").withColumn("topic", F.explode("topics"))
-        is_retry = F.array_contains("failed_before", F.col("topic")).alias("is_retry")
-        requests = dealt.select("text_id", "topic", is_retry, *flat_request(request(F.col("topic"), F.col("text"))))
-        logged = calls.append(_send(requests, generator, limits))
-        error, is_dead = logged.agg(F.max("error"), F.bool_or(F.col("error").startswith(_GAVE_UP))).first()
-        last_error = error or last_error
-        log.info("Stored wave %d of %d from %s.", number, max(n_waves, 1), generator.name)
-        if is_dead:
+        sent, was_stopped = _send_wave(wave, request, generator, calls, limits)
+        tally += sent
+        log.info("Stored wave %d of %d from %s: %d failures.", number, n_waves, generator.name, sent.failed)
+        if was_stopped:
             break
 
-    failures = failed_requests(calls)
-    if last_error or failures.exists():
-        _list_failures(subjects, calls, failures)
-    if last_error:
-        report = f"Calls to {generator.name} failed ({last_error}); see {failures.folder.path}."
-        if is_dead or limits.strict:
-            raise GenerationError(report)
-        log.warning("%s They are left out of the results, and the next run tries them again.", report)
+    has_worked = tally.answered > 0 and not was_stopped
+    outcomes = _replies(calls).withColumn("answered", F.lit(True))
+    if failures.exists():
+        still_open = failures.read().join(outcomes, _REQUEST, "left_anti").fillna(has_worked, "known_bad")
+        errors = failures.replace(still_open).select(*_REQUEST, "error")
+        outcomes = outcomes.unionByName(errors, allowMissingColumns=True)
     asked = subjects.withColumn("topic", F.explode("topics")).drop("text", "topics")
-    replied = salted_lookup(asked, _replies(calls).withColumn("answered", F.lit(True)), _REQUEST, salt_by="row_no")
-    return replied.fillna(False, "answered").drop("text_id", "row_no")
+    rows = salted_lookup(asked, outcomes, _REQUEST, salt_by="row_no").fillna(False, "answered")
+    error = F.when(~F.col("answered"), F.coalesce("error", F.lit(NOT_SENT)))
+    rows = rows.withColumn("error", error).drop("text_id", "row_no")
+    if not tally.failed:
+        return Generation(rows, tally, None)
+
+    counts = f"{tally.failed:,} of {tally.failed + tally.answered:,} requests to {generator.name} failed"
+    report = f"{counts} ({tally.error}); see {failures.folder.path}."
+    if was_stopped or (not tally.answered and (tally.news or rows.where("answered").isEmpty())):
+        return Generation(rows, tally, report)
+    log.warning("%s They stay unanswered, and the next run tries them again.", report)
+    return Generation(rows, tally, None)
 
 
 def failed_requests(calls: StoredTable) -> StoredTable:
-    """The requests that were sent and still have no reply, with their ``text``, ``topic`` and ``error``."""
+    """The requests that were sent and still have no reply, with their ``text``, ``topic`` and last ``error``.
+
+    A request is ``known_bad`` once it has failed in a run in which the service worked.
+    """
     return StoredTable(calls.spark, f"{calls.folder.path}_failed")
 
 
-def _replies(calls: StoredTable) -> DataFrame:
-    """A failed call is logged with its error, and is never taken for a reply."""
-    return calls.read().where("error IS NULL").drop("error")
+def store_finished(
+    results: DataFrame, flag: str, run: Generation, finished: StoredTable, unfinished: StoredTable
+) -> DataFrame:
+    """Add the results of a run that have ``flag`` to ``finished``, and let the others replace ``unfinished``.
+
+    Returns the rows of both tables, with the flag. The second table is not created until a request fails.
+    """
+    has_unfinished = run.tally.failed or unfinished.exists()
+    results = materialize(results) if has_unfinished else results
+    finished.append(results.where(flag).drop(flag))
+    rows = finished.read().withColumn(flag, F.lit(True))
+    if has_unfinished:
+        rows = rows.union(unfinished.replace(results.where(~F.col(flag)).drop(flag)).withColumn(flag, F.lit(False)))
+    return rows
 
 
-def _list_failures(subjects: DataFrame, calls: StoredTable, failures: StoredTable) -> None:
-    errors = calls.read().where("error IS NOT NULL").groupBy(*_REQUEST).agg(F.max("error").alias("error"))
-    texts = subjects.select("text_id", "text")
-    texts = texts.union(failures.read().select(*texts.columns)) if failures.exists() else texts
-    open_errors = errors.join(_replies(calls), _REQUEST, "left_anti")
-    failures.replace(open_errors.join(texts.dropDuplicates(["text_id"]), "text_id"))
+def _replies(calls: StoredTable) -> DataFrame:
+    """A failed call is logged with its error, and is never taken for a reply."""
+    return calls.read().where("error IS NULL")
 
 
 def _unanswered(subjects: DataFrame, calls: StoredTable) -> DataFrame:
-    """Each distinct text with the ``topics`` still to ask, and those that ``failed_before``."""
-    distinct = subjects.groupBy("text_id").agg(
+    """Each distinct text with the ``topics`` still to ask, and a ``history`` from failed topics to ``known_bad``."""
+    pending = subjects.groupBy("text_id").agg(
         F.first("text").alias("text"), F.expr("array_distinct(flatten(collect_set(sort_array(topics)))) AS topics")
     )
-    none = F.array().cast("array<string>")
-    if not calls.exists():
-        return distinct.withColumn("failed_before", none)
-    outcomes = {"answered": "error IS NULL", "failed_before": "error IS NOT NULL"}
-    by_outcome = (F.expr(f"collect_set(topic) FILTER (WHERE {test}) AS {name}") for name, test in outcomes.items())
-    known = distinct.join(calls.read().groupBy("text_id").agg(*by_outcome), "text_id", "left")
-    known = known.withColumns({name: F.coalesce(name, none) for name in outcomes})
-    return known.withColumn("topics", F.array_except("topics", "answered")).where("size(topics) > 0")
+    if calls.exists():
+        pending = _without(pending, _replies(calls))
+    if not (failures := failed_requests(calls)).exists():
+        return pending.withColumn("history", F.lit(None).cast("map<string, boolean>"))
+    history = F.expr("map_from_entries(collect_list(struct(topic, known_bad IS TRUE))) AS history")
+    return pending.join(failures.read().groupBy("text_id").agg(history), "text_id", "left")
+
+
+def _without(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    known = texts.join(requests.groupBy("text_id").agg(F.collect_set("topic").alias("done")), "text_id", "left")
+    remaining = known.withColumn("topics", F.array_except("topics", F.coalesce("done", F.array())))
+    return remaining.where("size(topics) > 0").drop("done")
 
 
 def _waves(pending: DataFrame, count: int) -> Iterator[DataFrame]:
-    if count <= 1:
+    if count == 1:
         yield pending
         return
     spark = pending.sparkSession
@@ -140,6 +210,43 @@ def _waves(pending: DataFrame, count: int) -> Iterator[DataFrame]:
     yield from (staged.where(F.col("wave") == wave) for wave in range(count))
 
 
+def _send_wave(
+    wave: DataFrame,
+    request: Callable[[Column, Column], Column],
+    generator: Generator,
+    calls: StoredTable,
+    limits: CallLimits,
+) -> tuple[Tally, bool]:
+    """Send a wave and store its outcomes. Returns their tally, and whether the run has to stop."""
+    total = Tally()
+    while True:
+        # Dealt by the id itself, the texts could stay in the few tasks to which Spark shrank the step before.
+        dealt = wave.repartition(limits.concurrency, F.crc32("text_id")).withColumn("topic", F.explode("topics"))
+        dealt = dealt.withColumn("known_bad", F.col("history")[F.col("topic")])
+        requests = dealt.select(*_REQUEST, "known_bad", *flat_request(request(F.col("topic"), F.col("text"))))
+        totals = Observation()
+        sent = _send(requests, generator, limits).observe(
+            totals,
+            F.expr("count_if(error IS NULL) AS answered"),
+            F.expr("count(error) AS failed"),
+            F.expr("count_if(error IS NOT NULL AND known_bad IS NOT TRUE) AS news"),
+            F.expr("max(error) AS error"),
+            F.expr("bool_or(gave_up) AS gave_up"),
+        )
+        logged = calls.append(sent.select(*_LOGGED.names))
+        counts = dict(totals.get)
+        gave_up, tally = counts.pop("gave_up"), Tally(**counts)
+        total += tally
+        if tally.failed:
+            failed = dealt.join(logged.where("error IS NOT NULL"), _REQUEST)
+            # Whether a new failure is the request's own fault is settled at the end of the run.
+            listed = failed.selectExpr(*_REQUEST, "text", "error", "nullif(known_bad, false) AS known_bad")
+            failed_requests(calls).merge(listed, on=_REQUEST)
+        if not gave_up or limits.strict or not tally.answered:
+            return total, bool(gave_up)
+        wave = materialize(_without(wave, logged))
+
+
 def _send(requests: DataFrame, generator: Generator, limits: CallLimits) -> DataFrame:
     def call(system: str, user: str, temperature: float, max_tokens: int) -> tuple[str | None, str | None]:
         """The reply, or the last error."""
@@ -154,23 +261,18 @@ def _send(requests: DataFrame, generator: Generator, limits: CallLimits) -> Data
         return None, error
 
     def send_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task that meets nothing but failures stops calling; what it leaves out stays unanswered.
-
-        A request that failed in an earlier run says nothing about the service, so it does not count.
-        """
-        failures_in_a_row = 0
+        failed_in_a_row, patience = set(), limits.patience
         for batch in batches:
-            text_ids, topics, *arguments = batch.columns
-            replies, errors = [], []
-            for is_retry, *request in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in arguments)):
-                if failures_in_a_row >= _FAILURES_BEFORE_GIVING_UP:
+            outcomes, columns = [], (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+            for text_id, topic, known_bad, *request in zip(*columns):
+                if len(failed_in_a_row) >= patience:
                     break
                 reply, error = call(*request)
-                failures_in_a_row = 0 if error is None else failures_in_a_row + (not is_retry)
-                replies.append(reply)
-                errors.append(_GAVE_UP + error if failures_in_a_row >= _FAILURES_BEFORE_GIVING_UP else error)
-            sent = len(replies)
-            columns = [text_ids[:sent], topics[:sent], pa.array(replies, pa.string()), pa.array(errors, pa.string())]
-            yield pa.record_batch(columns, names=_LOG_COLUMNS)
-
-    return requests.mapInArrow(send_requests, ", ".join(f"{name} string" for name in _LOG_COLUMNS))
+                if error is None:
+                    failed_in_a_row.clear()
+                elif known_bad is None or limits.strict:
+                    failed_in_a_row.add(text_id)
+                outcomes.append((text_id, topic, reply, error, known_bad, len(failed_in_a_row) >= patience))
+            yield pa.RecordBatch.from_struct_array(pa.array(outcomes, _SENT))
+
+    return requests.mapInArrow(send_requests, _SENT_SCHEMA)

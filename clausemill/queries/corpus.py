@@ -7,6 +7,7 @@ from clausemill.operators import clauses, contracts, profile, questions
 from clausemill.operators.contracts import CONTRACT_KEY, IS_TRAINING
 from clausemill.operators.questions import PARAGRAPH_KEY, QUESTION_KEY
 from clausemill.plans import corpus as jobs
+from clausemill.plans import export
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder
 
@@ -51,6 +52,11 @@ def merge_corpus_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.merge_deliveries(inputs.spread("corpus_files"), output)
 
 
+def export_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The titled articles, as read back from the valid JSON files of 500 articles that they were exported to."""
+    return export.export_corpus(Inputs(spark, folder).spread("articles"), scratch_folder(spark, "export"))
+
+
 def flatten_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph, with its length and whether it fits into one extraction request."""
     return questions.flatten_paragraphs(Inputs(spark, folder).read("articles")).select(

@@ -70,6 +70,16 @@ FROM ({_DELIVERED_CONTEXTS}) JOIN (SELECT source_file, exported_at FROM corpus_f
 GROUP BY corpus, filename, source_file, exported_at
 QUALIFY row_number() OVER (PARTITION BY corpus, filename ORDER BY exported_at DESC, source_file DESC) = 1"""
 
+EXPORTED_ARTICLES = """
+SELECT corpus, (place // 500)::INT AS file_no, (place % 500)::INT AS article_pos, title,
+       [{'context': p.context,
+         'qas': [{'question': q.question, 'is_impossible': q.is_impossible,
+                  'answers': [a FOR a IN coalesce(q.answers, []) IF a.text IS NOT NULL AND a.answer_start IS NOT NULL]}
+                 FOR q IN coalesce(p.qas, []) IF q.question IS NOT NULL]}
+        FOR p IN coalesce(paragraphs, []) IF p.context IS NOT NULL] AS paragraphs
+FROM (SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY article_id) - 1 AS place
+      FROM articles WHERE title IS NOT NULL)"""
+
 _PARAGRAPHS = """
 SELECT article_id, corpus, title, generate_subscripts(paragraphs, 1)::INT - 1 AS para_pos,
        unnest(paragraphs).context AS context, unnest(paragraphs).qas AS qas

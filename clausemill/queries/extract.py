@@ -1,14 +1,19 @@
 """Queries that extract clauses, and that judge extractors."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clausemill.models.generators import ClauseLineGenerator
+from clausemill.models.generators import ClauseLineGenerator, UnreliableGenerator
 from clausemill.models.words import SimilaritySpanModel, WordTokenizer
 from clausemill.operators import inference, replies, span_scores
 from clausemill.operators.questions import flatten_paragraphs
 from clausemill.plans import extract as jobs
+from clausemill.plans import resume
+from clausemill.plans.generation import STRICT_LIMITS, CallLimits, GenerationError
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder, side_by_side
+from clausemill.sources.store import StoredTable
 
 
 def extraction_prompts(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def evaluate_extractors(spark: SparkSession, folder: str) -> DataFrame:
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "evaluation")
     paragraphs, vectors = side_by_side(spark, inputs.evaluated, inputs.encoder)
     models = (vectors.tokenizer, SimilaritySpanModel(vectors), ClauseLineGenerator())
-    return jobs.evaluate_extractors(paragraphs, *models, output).drop("skipped")
+    return jobs.evaluate_extractors(paragraphs, *models, output, STRICT_LIMITS).drop("unanswered", "skipped")
 
 
 def extract_long_contracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +60,8 @@ def review_contracts(spark: SparkSession, folder: str) -> DataFrame:
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "review")
     contracts, (tokenizer, classifier) = side_by_side(spark, inputs.contracts, inputs.classifier)
     models = (tokenizer, classifier, ClauseLineGenerator())
-    return jobs.review_contracts(contracts, *models, output, inputs.contract_types(), inputs.clause_types())
+    categories = (inputs.contract_types(), inputs.clause_types())
+    return jobs.review_contracts(contracts, *models, output, *categories, STRICT_LIMITS).drop("finished")
 
 
 def decode_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +110,22 @@ def pending_extractions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_work_list(*_log_and_paragraphs(spark, folder), scratch_folder(spark, "work"))
 
 
+def resume_extractions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged model's answer to every pair, after its pending requests went to an unreliable generator.
+
+    The service of a model that never replied stays down. Its pairs are reported as unanswered, in a failed run.
+    """
+    (log, paragraphs), output = _log_and_paragraphs(spark, folder), scratch_folder(spark, "resumed")
+    working = replies.logged_models(log.where("status = 'ok'"))
+
+    def service(model: str) -> UnreliableGenerator:
+        return UnreliableGenerator(model, is_down=model not in working)
+
+    with suppress(GenerationError):
+        resume.resume_extractions(log, paragraphs, service, output, CallLimits(pause_seconds=0, give_up_after=None))
+    return StoredTable(spark, f"{output}/results").read()
+
+
 def extraction_cost_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, tokens, cost and latency percentiles per logged language model and month."""
     return replies.monthly_usage(Inputs(spark, folder).read("llm_replies"))

@@ -193,6 +193,16 @@ FROM (SELECT DISTINCT unnest((SELECT list(DISTINCT model) FROM llm_replies)) AS
 LEFT JOIN llm_replies USING (model, article_id, para_pos, clause)
 GROUP BY model, article_id, para_pos, clause HAVING count(*) FILTER (status = 'ok') = 0"""
 
+RESUMED_ANSWERS = f"""
+SELECT model, article_id, para_pos, qa_pos, clause, source, answer AS predicted, {is_correct("answer")} AS correct,
+       bool_or(source = 'unanswered') OVER run AND NOT bool_or(source = 'new') OVER run AS run_failed
+FROM (SELECT *, CASE WHEN predicted IS NOT NULL THEN 'logged' WHEN works AND length(context) % 10 != 0 THEN 'new'
+                     ELSE 'unanswered' END AS source,
+             if(source = 'new', reply, predicted) AS answer
+      FROM (FROM ({_GENERATED_ANSWERS}), (SELECT model, bool_or(status = 'ok') AS works FROM llm_replies GROUP BY ALL))
+      LEFT JOIN ({_LATEST_REPLIES}) USING (model, article_id, para_pos, clause))
+WINDOW run AS (PARTITION BY model)"""
+
 # The monthly report estimates latencies and articles. These are the exact figures behind the estimates.
 EXACT_MONTHLY_USAGE = """
 SELECT model, strftime(requested_at, '%Y-%m') AS month, count(*) AS calls,

@@ -10,10 +10,11 @@ from clausemill.models.generators import SourceListGenerator
 from clausemill.models.hashing import HashingEncoder
 from clausemill.operators import precedents, search
 from clausemill.operators.chunks import chunk_contracts
+from clausemill.operators.contracts import IS_TRAINING
 from clausemill.operators.inference import counted_embedding
 from clausemill.operators.questions import PARAGRAPH_KEY, flatten_paragraphs
 from clausemill.operators.terms import Bags, Vocabulary
-from clausemill.plans import answer, index
+from clausemill.plans import answer, index, relevance
 from clausemill.plans.answer import HIT_PREVIEW_CHARS
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder, side_by_side
@@ -168,6 +169,14 @@ def retrieval_recall(spark: SparkSession, folder: str) -> DataFrame:
     return search.retrieval_recall(inputs.asked(), inputs.encoder())
 
 
+def evaluate_search(spark: SparkSession, folder: str) -> DataFrame:
+    """How often keyword and vector search find training contracts that have the clause a question asks about."""
+    inputs, output = Inputs(spark, folder), scratch_folder(spark, "relevance")
+    articles, questions = inputs.read("articles").where(IS_TRAINING), inputs.read("search_questions")
+    categories, tasks = (inputs.contract_types(), inputs.clause_types()), inputs.tasks("articles")
+    return relevance.evaluate_search(articles, questions, inputs.encoder(), output, *categories, tasks=tasks)
+
+
 def search_documents_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Five passages of ``documents`` for every text of ``benchmark``, by hashed terms and without a model."""
     inputs = Inputs(spark, folder)

@@ -2,7 +2,15 @@
 
 from clausemill.functions.prompts import ANSWER_INSTRUCTIONS
 from clausemill.queries.classify_sql import terms_of, weights_of
-from clausemill.queries.corpus_sql import DOCUMENTS, PARAGRAPHS, QA_EXAMPLES, TRAINING_CONTRACTS, WORD, chunks_of
+from clausemill.queries.corpus_sql import (
+    CLAUSE_REGISTER,
+    DOCUMENTS,
+    PARAGRAPHS,
+    QA_EXAMPLES,
+    TRAINING_CONTRACTS,
+    WORD,
+    chunks_of,
+)
 from clausemill.queries.datasets_sql import finite, vectors_of
 from clausemill.queries.search import SAMPLE_QUESTION
 
@@ -113,6 +121,30 @@ FROM (SELECT query_id, filename, sum(q.weight * c.weight) AS score
       JOIN ({weights_of(TRAINING_CONTRACTS, "filename")}) c USING (term) GROUP BY ALL)
 QUALIFY rank <= 5"""
 
+_NEAREST_NEW_CONTRACTS = _nearest(
+    f"""FROM ({_distances("FROM search_questions", NEW_COLLECTION)})
+        QUALIFY row_number() OVER (PARTITION BY query_id, filename ORDER BY round(distance, 9), chunk_id) = 1""",
+    "query_id, rank, filename",
+)
+
+SEARCH_COMPARISON = f"""
+WITH register AS (SELECT filename, clause, status = 'present' AS relevant
+                  FROM ({CLAUSE_REGISTER}) WHERE corpus = 'train'),
+asked AS (SELECT query_id, arg_min(clause, clause_pos) AS clause
+          FROM search_questions JOIN clause_types ON contains(lower(question), lower(clause)) GROUP BY ALL),
+hits AS (SELECT 'keyword' AS method, query_id, rank, filename FROM ({KEYWORD_HITS})
+         UNION ALL SELECT 'vector', * FROM ({_NEAREST_NEW_CONTRACTS})),
+found AS (SELECT method, query_id, count(*) AS n, min(rank) AS best
+          FROM hits JOIN asked USING (query_id) JOIN register USING (filename, clause) WHERE relevant GROUP BY ALL),
+judged AS (FROM (VALUES ('keyword'), ('vector')) methods(method) LEFT JOIN asked ON true
+           LEFT JOIN found USING (method, query_id)
+           LEFT JOIN (SELECT clause, avg(relevant::INT) AS share FROM register GROUP BY ALL) USING (clause))
+SELECT method, coalesce(clause, 'ALL') AS clause, count(query_id) AS questions,
+       coalesce(sum(n), 0) / 5 / nullif(questions, 0) AS precision_at_5,
+       coalesce(sum(1 / best), 0) / nullif(questions, 0) AS mrr,
+       coalesce(sum(share), 0) / nullif(questions, 0) AS chance
+FROM judged GROUP BY method, ROLLUP (judged.clause) HAVING questions > 0 OR grouping(judged.clause) = 1"""
+
 
 def _grounded(questions: str) -> str:
     hits = _nearest(_distances(questions, "FROM stored_chunks"), "query_id, rank, chunk_id, filename, text, preview")

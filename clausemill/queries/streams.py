@@ -12,7 +12,7 @@ from clausemill.runtime import scratch_folder
 from clausemill.sources.collection import open_collection
 from clausemill.sources.deliveries import FILES_PER_BATCH, stream_deliveries
 from clausemill.sources.store import StoredTable
-from clausemill.streaming import corpus, replies, search
+from clausemill.streaming import answers, corpus, replies, search
 from clausemill.streaming.replay import REPLAY_BATCHES, replay, replay_options
 from clausemill.streaming.runner import StreamOptions
 
@@ -76,8 +76,8 @@ def stream_rag_answers(spark: SparkSession, folder: str) -> DataFrame:
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "answers")
     collection = open_collection(spark, inputs.collection_folder())
     questions = replay(inputs, "search_questions")
-    stream = search.answer_arriving_questions(questions, collection, inputs.encoder(), SourceListGenerator(), output)
-    return _result(spark, stream, f"{output}/answers").select("query_id", "chunk_ids", "answer")
+    answered = answers.answer_backlog(questions, collection, inputs.encoder(), SourceListGenerator(), output)
+    return answered.select("query_id", "chunk_ids", "answer")
 
 
 def _result(spark: SparkSession, stream: StreamingQuery, table: str) -> DataFrame:

@@ -39,11 +39,13 @@ class StreamOptions:
 
     ``state_partitions`` is fixed at the first start, and defaults to the session's shuffle partitions.
     ``light_checkpoints`` leaves a checkpoint on a mounted file system to Hadoop's checksums alone, which is faster.
+    ``sweep_seconds`` is the least time between two searches of a watched folder for empty files.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
     light_checkpoints: bool = False
+    sweep_seconds: float = 3600.0
 
 
 CATCH_UP = StreamOptions()
@@ -63,6 +65,12 @@ class MicroBatch:
         return {"batch": self.number}
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The stream with a row of nulls at every trigger, so that a batch runs even if nothing has arrived."""
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(beats.select(), allowMissingColumns=True)
+
+
 def start(
     stream: DataFrame,
     apply_batch: Callable[[MicroBatch], object],

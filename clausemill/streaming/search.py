@@ -1,4 +1,4 @@
-"""Streams that feed a collection and that answer questions from one."""
+"""A stream that keeps a collection current."""
 
 from collections.abc import Sequence
 
@@ -8,18 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clausemill.functions.keywords import title_type
 from clausemill.functions.text import Sliding
-from clausemill.models.interfaces import Encoder, Generator
+from clausemill.models.interfaces import Encoder
 from clausemill.operators.chunks import CHUNK, chunk_id, chunk_texts
 from clausemill.operators.contracts import CONTRACT_KEY
 from clausemill.operators.deliveries import DELIVERY_ORDER, latest_versions, newer_than
-from clausemill.operators.search import HITS
-from clausemill.plans.answer import answer_from_chunks
-from clausemill.plans.generation import DEFAULT_LIMITS, CallLimits, failed_requests
 from clausemill.plans.index import embedded
 from clausemill.runtime import materialize
 from clausemill.sources.collection import DEFAULT_COLLECTION, encoder_note, open_collection
 from clausemill.sources.store import StoredTable
-from clausemill.streaming.corpus import accepted_articles
+from clausemill.streaming.corpus import Intake
 from clausemill.streaming.runner import CATCH_UP, MicroBatch, StreamOptions, start
 from clausemill.taxonomy import CONTRACT_TYPES, UNKNOWN
 
@@ -42,12 +39,13 @@ def update_index(
     """
     spark, feed = deliveries.sparkSession, f"{folder}/{name}_feed"
     collection = open_collection(spark, folder, name, encoder, create=True)
-    versions, quarantine = StoredTable(spark, f"{feed}/versions"), StoredTable(spark, f"{feed}/quarantine")
+    versions = StoredTable(spark, f"{feed}/versions")
+    intake = Intake(StoredTable(spark, f"{feed}/quarantine"), watched, options.sweep_seconds)
     is_indexed = (F.col("corpus") == corpus) & (title_type("title", contract_types) != UNKNOWN)
     contract_type = title_type("filename", contract_types)
 
     def apply_batch(batch: MicroBatch) -> None:
-        winners = materialize(latest_versions(accepted_articles(batch, quarantine, watched).where(is_indexed)))
+        winners = materialize(latest_versions(intake.accepted_articles(batch).where(is_indexed)))
         winners = materialize(newer_than(winners, versions)) if versions.exists() else winners
         chunks = chunk_texts(winners.withColumn("contract_type", contract_type), window)
         rows = embedded(chunks.withColumn("chunk_id", chunk_id("filename")), encoder)
@@ -64,30 +62,3 @@ def chunks_with_source_file(spark: SparkSession, folder: str, name: str = DEFAUL
     versions = StoredTable(spark, f"{folder}/{name}_feed/versions").read()
     traced = chunks.join(versions.select("filename", "source_file"), "filename", "left")
     return traced.select(*chunks.columns, "source_file")
-
-
-def answer_arriving_questions(
-    questions: DataFrame,
-    collection: StoredTable,
-    encoder: Encoder,
-    generator: Generator,
-    output: str,
-    k: int = HITS,
-    limits: CallLimits = DEFAULT_LIMITS,
-    options: StreamOptions = CATCH_UP,
-) -> StreamingQuery:
-    """Append answers to ``output/answers``. Every batch searches the collection as it is at that moment.
-
-    Questions whose call failed go to ``output/unanswered``, from where ``answer_questions`` can take them up.
-    """
-    spark = questions.sparkSession
-    answers, calls, unanswered = (StoredTable(spark, f"{output}/{name}") for name in ("answers", "calls", "unanswered"))
-
-    def apply_batch(batch: MicroBatch) -> None:
-        asked = materialize(batch.rows.where("question IS NOT NULL"))
-        answered = answer_from_chunks(asked, collection.read(), encoder, generator, calls, k, limits)
-        if failed_requests(calls).exists() and batch.is_new_to(unanswered):
-            unanswered.append(asked.join(answered, "query_id", "left_anti"), batch.stamp)
-        answers.append(answered, batch.stamp)
-
-    return start(questions, apply_batch, answers, options)

@@ -25,6 +25,7 @@ STATED = {
     corpus.load_contracts: corpus_sql.LOADED_CONTRACTS,
     corpus.load_named_files: corpus_sql.CONTRACTS_BY_FILE,
     corpus.merge_corpus_deliveries: corpus_sql.MERGED_CONTRACTS,
+    corpus.export_corpus: corpus_sql.EXPORTED_ARTICLES,
     corpus.flatten_paragraphs: corpus_sql.PARAGRAPHS,
     corpus.flatten_questions: corpus_sql.QUESTIONS,
     corpus.assemble_documents: corpus_sql.DOCUMENTS,
@@ -74,6 +75,7 @@ STATED = {
     extract.reply_grounding: extract_sql.REPLY_GROUNDING,
     extract.compare_extractors: extract_sql.SHARED_FAILURES,
     extract.pending_extractions: extract_sql.PENDING_REQUESTS,
+    extract.resume_extractions: extract_sql.RESUMED_ANSWERS,
     search.chunk_words: search_sql.WORD_CHUNKS,
     search.embed_paragraphs: search_sql.PARAGRAPH_EMBEDDINGS,
     search.build_search_index: search_sql.NEW_COLLECTION,
@@ -92,6 +94,7 @@ STATED = {
     search.ask_question: search_sql.SAMPLE_ANSWER,
     search.index_and_search: search_sql.NEAREST_NEW_CHUNKS,
     search.retrieval_recall: search_sql.RETRIEVAL_RECALL,
+    search.evaluate_search: search_sql.SEARCH_COMPARISON,
     search.search_documents_hashed: search_sql.HASHED_SEARCH_HITS,
     streams.stream_ingest_corpus: streams_sql.INGESTED_ARTICLES,
     streams.stream_index_updates: streams_sql.DELIVERED_COLLECTION,

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from clausemill.cli import main
+from clausemill.plans.generation import GenerationError
 from clausemill.sources.store import StoredTable
 from tests.builders import frame, qa, tuples
 
@@ -43,7 +44,7 @@ def test_from_json_files_to_answers(spark, tmp_path, run):
     assert all(kind in name for name, kind in stored("types/predictions", "filename", "predicted"))
 
     run("extract-clauses --corpus @corpus --output @clauses --max-articles 3")
-    assert ("ALL", 3, 3, 1.0) in stored("clauses/accuracy")
+    assert ("ALL", 3, 3, 1.0, 0) in stored("clauses/accuracy")
 
     run("build-index --corpus @corpus --collections @collections")
     hits = run("search --collections @collections --hits 2 --question", "patent royalty")
@@ -51,6 +52,8 @@ def test_from_json_files_to_answers(spark, tmp_path, run):
     frame(spark, [(1, "bolts")], "query_id bigint, question string").write.parquet(f"{tmp_path}/questions")
     answers = run("answer-questions --collections @collections --questions @questions --output @rag")
     assert "[Source: 0 Supply Agreement]" in answers
+    assert "[Source: 0 Supply" in run("watch-questions --collections @collections --questions @questions --output @new")
+    assert "precision_at_5" in run("evaluate-search --corpus @corpus --questions @questions --output @relevance")
 
     run("watch-deliveries --deliveries @files --output @watched")
     assert len(stored("watched/delivered")) == 20
@@ -75,6 +78,25 @@ def test_from_two_named_files_to_a_saved_head_and_an_answer(spark, tmp_path, run
     assert shown[1:] == ["Answer: [Source: 0 License Agreement]"]
 
 
+def test_an_export_can_be_reconciled_as_a_delivery(odd_folder, tmp_path, run):
+    root = run("export-corpus --output @export --articles-per-file 100000 --corpus", odd_folder).splitlines()[0]
+    (tmp_path / "list.txt").write_text("train/0000000000.json\ntrain/0000000001.json\n")
+    report = run("reconcile-deliveries --delivery-list @list.txt --output @checked --root", root)
+    assert "| missing|    1|" in report and "|      ok|    1|" in report and "|unlisted|" in report
+
+
+def test_a_strict_command_ends_at_a_failed_call(odd_folder, run):
+    generator = "--generator tests.builders:RefusingGenerator"
+    with pytest.raises(GenerationError, match="1 of 1 requests"):
+        run(f"extract-clauses --output @clauses --strict --concurrency 1 {generator} --corpus", odd_folder)
+
+
+def test_logged_models_are_resumed_with_the_generators_of_a_factory(odd_folder, run):
+    log, generators = f"{odd_folder}/llm_replies.parquet", "--generators tests.builders:FixedGenerator"
+    report = run(f"resume-extractions --output @resumed {generators} --replies", log, "--corpus", odd_folder)
+    assert "unanswered" in report and "true" not in report
+
+
 def test_any_query_can_be_run_by_name(odd_folder, run):
     assert "Supply Agreement" in run("query --name corpus.class_counts --output @counts --tables", odd_folder)
 

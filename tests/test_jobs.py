@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave on a second run or after a failure."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -23,8 +24,12 @@ from tests.builders import (
     FixedSpanModel,
     RecordingGenerator,
     article,
+    asked,
+    corpus_file,
     frame,
+    labelled,
     qa,
+    stored,
     tuples,
 )
 
@@ -36,29 +41,11 @@ def inputs(spark, odd_folder):
     return Inputs(spark, odd_folder)
 
 
-def stored(spark, path, *columns):
-    return tuples(StoredTable(spark, path).read(), *columns)
-
-
 def subfolders(spark, path):
     (location,) = StoredTable(spark, path).locations()
     return sorted(child.name for child in Path(location).iterdir() if child.is_dir())
 
 
-def corpus_file(title, context):
-    return json.dumps({"data": [{"title": title, "paragraphs": [{"context": context, "qas": []}]}]})
-
-
-def asked(spark, *contexts):
-    rows = [article(at, "t", context, qa(text="Ohio")) for at, context in enumerate(contexts)]
-    return asked_paragraphs(frame(spark, rows, "articles"))
-
-
-def labelled(spark, **texts):
-    rows = [("train", name, "Supply Agreement", text) for name, text in texts.items()]
-    return Contracts(frame(spark, rows, "corpus string, filename string, contract_type string, text string"))
-
-
 def test_loading_quarantines_bad_files_and_a_rerun_replaces_the_table(spark, tmp_path, output):
     files = tmp_path / "deliveries" / "train"
     files.mkdir(parents=True)
@@ -143,7 +130,7 @@ def test_a_failed_call_is_no_reply_and_a_restart_sends_only_that(spark, tmp_path
     results = extract.extract_clauses(paragraphs, second, output, NO_PAUSE)
     assert [message.split("\n")[-1] for message in second.messages()] == ["flaky"]
     assert tuples(results, "article_id", "correct") == [(0, True), (1, True), (2, False), (3, True)]
-    assert stored(spark, f"{output}/accuracy") == [("ALL", 4, 3, 0.75), ("Governing Law", 4, 3, 0.75)]
+    assert stored(spark, f"{output}/accuracy") == [("ALL", 4, 3, 0.75, 0), ("Governing Law", 4, 3, 0.75, 0)]
     assert stored(spark, f"{output}/calls_failed") == []
 
 
@@ -151,17 +138,19 @@ def test_a_request_that_always_fails_holds_up_no_other(spark, tmp_path, output):
     paragraphs, limits = asked(spark, "poison", *map(str, range(59))), CallLimits(attempts=1, texts_per_wave=10)
     for run, n_calls in (("first", 60), ("second", 1)):
         generator = RecordingGenerator(tmp_path / run, failing="poison")
-        assert extract.extract_clauses(paragraphs, generator, output, limits).count() == 59
+        results = extract.extract_clauses(paragraphs, generator, output, limits)
+        assert Counter(tuples(results, "correct", "predicted")) == {(False, "NOT FOUND"): 59, (None, None): 1}
+        assert ("ALL", 60, 0, 0.0, 1) in stored(spark, f"{output}/accuracy")
         assert len(generator.messages()) == n_calls
         assert stored(spark, f"{output}/calls_failed", "text", "topic") == [("poison", "Governing Law")]
 
 
 def test_known_failures_are_not_taken_for_a_dead_service(spark, tmp_path, output):
     generator, limits = RecordingGenerator(tmp_path / "calls", failing="poison"), CallLimits(concurrency=1, attempts=1)
-    for n_poisoned in (8, 16):
-        paragraphs = asked(spark, "sound", *(f"poison {number}" for number in range(n_poisoned)))
-        assert extract.extract_clauses(paragraphs, generator, output, limits).count() == 1
-        assert len(stored(spark, f"{output}/calls_failed")) == n_poisoned
+    for n_sound, n_poisoned in ((1, 8), (2, 16), (2, 16)):
+        paragraphs = asked(spark, *"ab"[:n_sound], *(f"poison {number}" for number in range(n_poisoned)))
+        assert extract.extract_clauses(paragraphs, generator, output, limits).dropna().count() == n_sound
+        assert stored(spark, f"{output}/calls_failed", "known_bad") == [(True,)] * n_poisoned
 
 
 def test_a_dead_service_is_not_called_for_every_row(spark, tmp_path, output):
@@ -213,7 +202,8 @@ def test_a_review_restarts_with_a_third_of_the_rows_on_one_title(spark, inputs,
     for run, failing, n_calls, n_reviewed in (("first", "assignment 1;", 601, 600), ("second", None, 1, 601)):
         models = (*inputs.classifier(), RecordingGenerator(tmp_path / run, failing))
         review = extract.review_contracts(contracts, *models, output, clause_types=["Assignment"], limits=limits)
-        assert (len(models[-1].messages()), review.count()) == (n_calls, n_reviewed)
+        assert (len(models[-1].messages()), review.where("finished").count()) == (n_calls, n_reviewed)
+        assert (review.count(), len(stored(spark, f"{output}/unfinished"))) == (601, 601 - n_reviewed)
     assert contracts.parts.count() == 300
     assert tuples(review.where("filename = 'hot'"), "wording") == [("assignment 0;",)]
 

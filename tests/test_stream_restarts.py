@@ -10,9 +10,9 @@ from clausemill.queries import streams, streams_sql
 from clausemill.queries.inputs import Inputs
 from clausemill.sources.deliveries import stream_deliveries
 from clausemill.sources.store import StoredTable
-from clausemill.streaming import corpus, replies, runner, search
+from clausemill.streaming import answers, corpus, replies, runner, search
 from clausemill.streaming.replay import stream_table
-from tests.builders import tuples
+from tests.builders import corpus_file, tuples
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 # Each stream, what it must have stored in the end, and the table after whose second write it is stopped.
@@ -44,7 +44,7 @@ def test_a_crash_between_write_and_checkpoint_changes_nothing(spark, odd_folder,
         return runner.start(*arguments)
 
     monkeypatch.setattr(StoredTable, "_publish", publish_then_crash)
-    for module in (corpus, replies, search):
+    for module in (answers, corpus, replies, search):
         monkeypatch.setattr(module, "start", start_twice)
     assert_same_rows(rows_of(query(spark, odd_folder)), run_sql(odd_folder, sql))
 
@@ -70,3 +70,14 @@ def test_a_watcher_quarantines_each_empty_file_once_and_leaves_the_session_alone
     quarantined = tuples(StoredTable(spark, f"{output}/quarantine").read(), "corpus", "source_file", "status")
     assert quarantined == [("train", "2025/second.json", "unreadable"), ("train", "first.json", "unreadable")]
     assert spark.conf.getAll == settings
+
+
+def test_a_watched_folder_is_swept_on_a_schedule_and_not_in_every_batch(spark, tmp_path, output, monkeypatch):
+    watched, sweeps, sweep = tmp_path / "train", [], corpus.empty_deliveries
+    watched.mkdir()
+    for name in "abc":
+        (watched / name).write_text(corpus_file(name, "text"))
+    monkeypatch.setattr(corpus, "empty_deliveries", lambda *arguments: sweeps.append(1) or sweep(*arguments))
+    stream = corpus.ingest_corpus(stream_deliveries(spark, str(watched), 1), output, watched=str(watched))
+    stream.awaitTermination()
+    assert (len(stream.recentProgress), len(sweeps)) == (3, 1)
