@@ -1,6 +1,7 @@
 """Language identification, word by word, with a linear-chain conditional random field."""
 
-from collections import Counter
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ from clausemill.llm.arrays import (
     with_computed,
 )
 from clausemill.llm.crf import forward_backward
+from clausemill.llm.relational import stage_narrow
+from clausemill.operators.blocks import Blocks
 from clausemill.operators.skew import top_per_group
 from clausemill.runtime import collect_bounded
 
@@ -31,7 +34,9 @@ _PREDICTION = """lang_pred string, score double, n_words int,
     lang_spans array<struct<start: int, end: int, lang: string>>"""
 _HASH_BITS = 16
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
-_EXCERPTS_PER_SEQUENCE = 4
+_LONGEST_LEXICON_WORD = 40
+_WORDS_PER_RUN, _RUNS_PER_SEQUENCE = 40, 4
+_SEQUENCES_PER_BLOCK, _SEQUENCES_PER_TASK = 1024, 2048
 _WORD_RATE, _TRANSITION_RATE, _PENALTY = 0.05, 0.5, 0.1
 _BATCH_BYTES_TIMES_LANGUAGES = 8 << 20
 
@@ -50,32 +55,30 @@ def fit_language_model(
     labelled: DataFrame,
     max_examples: int = 4000,
     examples_per_language: int = 1000,
-    excerpt_chars: int = 240,
     lexicon_words: int = 300,
-    iterations: int = 25,
+    epochs: int = 3,
+    batches: int = 6,
 ) -> LanguageModel:
-    """Learn from the rows (``doc_id``, ``text``, ``lang``) that have a language and a letter.
+    """Learn from the whole texts of a bounded sample of the rows (``doc_id``, ``text``, ``lang``).
 
-    The sample is bounded: an excerpt of ``excerpt_chars`` from a random place in each of ``max_examples`` random
-    documents at most, taken from the languages in turn, with up to ``examples_per_language`` each. The id only
-    seeds the draw. Documents are labelled as a whole, so their excerpts are spliced into code-switched sequences,
-    from which the transitions are learnt too. Adagrad raises the conditional likelihood ``iterations`` times.
-    Without any such row the model knows no language.
+    The sample is ``max_examples`` random rows with a language and a letter at most, taken from the languages in turn,
+    with up to ``examples_per_language`` each. The id only seeds the draw. Documents are labelled as a whole, so each
+    is divided into runs of words, and all runs are spliced into code-switched sequences, from which the transitions
+    are learnt too. The sequences stay on the executors. In each of the ``epochs``, Adagrad raises their conditional
+    likelihood once for each of the ``batches``, by a gradient that is summed over all tasks.
+
+    Repeated rows count once, and other columns are ignored. Without any usable row the model knows no language,
+    and more than ``MAX_LANGUAGES`` are an error.
     """
-    examples = _excerpts(labelled, max_examples, examples_per_language, excerpt_chars)
-    languages = sorted({example.lang for example in examples})
-    words = _LetterWords(pa.array([example.excerpt for example in examples], pa.string()), character_classes(MARK))
-    excerpt = np.repeat(np.arange(len(examples)), np.diff(words.bounds))
-    truth = np.array([languages.index(example.lang) for example in examples], int)[excerpt]
-    is_first = np.diff(excerpt // _EXCERPTS_PER_SEQUENCE, prepend=-1) > 0
-
-    count = len(languages)
-    frequent = [Counter(words.codes[truth == label].tolist()).most_common(lexicon_words) for label in range(count)]
-    lexicons = [words.distinct.take(np.array([code for code, _ in found], int)) for found in frequent]
+    if min(max_examples, examples_per_language, epochs, batches) < 1:
+        raise ValueError("The sample's bounds, the epochs and the batches must each be at least 1.")
+    runs, n_runs, languages = _training_runs(labelled, max_examples, examples_per_language)
+    lexicons, count = _lexicons(runs, languages, lexicon_words), len(languages)
     width = (1 << _HASH_BITS) + sum(len(lexicon) + 1 for lexicon in lexicons)
     model = LanguageModel(languages, lexicons, *(np.zeros((count, size), np.float32) for size in (width, count)))
-    if len(truth):
-        _maximize_likelihood(model, words, truth, is_first, iterations)
+    if count > 1:
+        with _spliced(runs, n_runs, languages, lexicons, batches) as blocks:
+            _maximize_likelihood(model, blocks, [*range(batches)] * epochs)
     return model
 
 
@@ -86,7 +89,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     language with the largest expected share of the words, the first in code point order on ties; ``score``, that
     share; and ``lang_spans``, the stretches of one language as code point ranges, from 0 and end exclusive.
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no
-    language. Only the text is read, whole and row by row; an empty table gives no rows.
+    language. Only the text is read, whole and row by row. The four columns replace any of the same name, and all
+    others stay. An empty table gives no rows.
     """
     classes = character_classes(MARK)
 
@@ -140,24 +144,83 @@ class _LetterWords:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
 
 
-def _excerpts(labelled: DataFrame, max_examples: int, examples_per_language: int, chars: int) -> list:
-    """The training sample, in random order.
+@dataclass(frozen=True)
+class _Sequences:
+    """Labelled words end to end. ``codes`` names each one's distinct word, which ``owners`` pairs with ``features``."""
+
+    codes: np.ndarray
+    truth: np.ndarray
+    is_first: np.ndarray
+    owners: np.ndarray
+    features: np.ndarray
+
+    def add_gradients(self, model: LanguageModel, of_weights: np.ndarray, of_transitions: np.ndarray) -> None:
+        """The features and transitions that these words have, less those that the model expects of them."""
+        emissions = _emissions(model, self.owners, self.features).take(self.codes, axis=1)
+        posterior = forward_backward(emissions, np.exp(model.transitions), self.is_first)
+        for label, gradient in enumerate(of_weights):
+            errors = np.bincount(self.codes, (self.truth == label) - posterior.labels[label])
+            gradient += np.bincount(self.features, errors[self.owners], len(gradient))
+        np.add.at(of_transitions, (self.truth[:-1], self.truth[1:]), ~self.is_first[1:])
+        of_transitions -= posterior.moves
+
+
+def _training_runs(labelled: DataFrame, max_examples: int, per_language: int) -> tuple[DataFrame, int, list[str]]:
+    """Every ``run`` of the sampled texts with its ``lang`` and a random ``lot``; their number; and their languages.
 
     A language's rows are drawn at a rate that yields about twice as many as it needs, so what is ranked
     afterwards does not grow with the corpus.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = collect_bounded(labelled.select("lang").groupBy("lang").count(), MAX_LANGUAGES, "languages").to_pylist()
-    rates = constant({size["lang"]: 2 * examples_per_language / size["count"] for size in sizes}, "map<string, double>")
-    place = F.pmod("lot", F.greatest(F.length("text") + 3 - chars, F.lit(1))).cast("int") + 1
+    rates = constant({size["lang"]: 2 * per_language / size["count"] for size in sizes}, "map<string, double>")
+    all_runs = F.regexp_extract_all("text", F.lit(rf"(?:\S++\s*+){{1,{_WORDS_PER_RUN}}}"), 0)
     drawn = (
         labelled.select("lang", whole_text("text").alias("text"), F.xxhash64("doc_id", "text").alias("lot"))
         .where((F.col("lot") / 2.0**64 + 0.5 < rates[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
-        .select("lang", "lot", F.substr(F.concat(F.lit(" "), "text", F.lit(" ")), place, F.lit(chars)).alias("excerpt"))
+        .distinct()
+        .select("lang", "lot", all_runs.alias("runs"))
     )
-    chosen = top_per_group(drawn, ["lang"], ["lot"], examples_per_language).orderBy("rank", "lang").limit(max_examples)
-    whole_words = F.regexp_replace("excerpt", r"^\S{1,30}\s|\s\S{1,30}$", "")
-    return sorted(chosen.select("lot", "lang", whole_words.alias("excerpt")).collect())
+    drawn = stage_narrow(drawn.withColumn("n_runs", F.size("runs")), "language-sample")
+    ranked = top_per_group(drawn.drop("runs"), ["lang"], ["lot"], per_language).orderBy("rank", "lang")
+    quotas = sorted(ranked.limit(max_examples).groupBy("lang").agg(F.max("lot"), F.sum("n_runs")).collect())
+    last_lots = constant({lang: lot for lang, lot, _ in quotas}, "map<string, bigint>")
+    chosen = drawn.where(F.col("lot") <= last_lots[F.col("lang")])
+    runs = chosen.select("lang", "lot", F.posexplode("runs").alias("place", "run"))
+    runs = runs.select("lang", F.xxhash64("lot", "place").alias("lot"), "run")
+    return runs, sum(count for _, _, count in quotas), [lang for lang, _, _ in quotas]
+
+
+def _lexicons(runs: DataFrame, languages: list[str], size: int) -> list[pa.Array]:
+    """Each language's most frequent words."""
+    word = F.explode(F.regexp_extract_all(F.lower("run"), F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0)).alias("word")
+    counts = runs.select("lang", word).where(F.length("word") <= _LONGEST_LEXICON_WORD).groupBy("lang", "word").count()
+    frequent = top_per_group(counts, ["lang"], [F.desc("count"), "word"], size)
+    listed = dict(frequent.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).collect())
+    return [pa.array(listed.get(language, []), pa.string()) for language in languages]
+
+
+def _spliced(runs: DataFrame, n_runs: int, languages: list[str], lexicons: list[pa.Array], batches: int) -> Blocks:
+    """Blocks with the fields of ``_Sequences`` for each batch. Lots decide what goes together, not the partitioning."""
+    classes, names = character_classes(MARK), pa.array(languages)
+    n_sequences = math.ceil(n_runs / _RUNS_PER_SEQUENCE)
+
+    def pack(rows: pa.RecordBatch) -> dict[int, tuple]:
+        block, numbers = {}, rows["sequence"].to_numpy() % batches
+        for number in np.unique(numbers).tolist():
+            sequences = rows["runs"].filter(numbers == number)
+            _, langs, texts = sequences.flatten().flatten()
+            words = _LetterWords(texts, classes)
+            if len(words.codes):
+                of_runs = (pc.index_in(langs, names), pc.list_parent_indices(sequences))
+                truth, sequence = (np.repeat(values.to_numpy(), np.diff(words.bounds)) for values in of_runs)
+                is_first = np.diff(sequence, prepend=-1) > 0
+                block[number] = (words.codes, truth, is_first, *_features(words.distinct, lexicons))
+        return block
+
+    in_order = F.sort_array(F.collect_list(F.struct("lot", "lang", "run"))).alias("runs")
+    spliced = runs.groupBy(F.pmod("lot", F.lit(n_sequences)).alias("sequence")).agg(in_order)
+    return Blocks(spliced.coalesce(math.ceil(n_sequences / _SEQUENCES_PER_TASK)), pack, _SEQUENCES_PER_BLOCK)
 
 
 def _features(words: pa.Array, lexicons: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,24 +260,23 @@ def _emissions(model: LanguageModel, owners: np.ndarray, features: np.ndarray) -
     return np.exp(np.maximum(scores - scores.max(axis=0), -30))
 
 
-def _maximize_likelihood(
-    model: LanguageModel, words: _LetterWords, truth: np.ndarray, is_first: np.ndarray, iterations: int
-) -> None:
-    owners, features = _features(words.distinct, model.lexicons)
-    count, width = model.weights.shape
-    seen_moves = np.zeros((count, count))
-    np.add.at(seen_moves, (truth[:-1], truth[1:]), ~is_first[1:])
+def _maximize_likelihood(model: LanguageModel, blocks: Blocks, batch_numbers: list[int]) -> None:
     word_history, move_history = np.ones_like(model.weights), np.ones_like(model.transitions)
 
+    def gradients(step: tuple[dict, int], own_blocks: Iterable[dict[int, tuple]]) -> list[np.ndarray]:
+        current, number = LanguageModel(**step[0]), step[1]
+        sums = [np.zeros(current.weights.shape), np.zeros(current.transitions.shape)]
+        for block in own_blocks:
+            if number in block:
+                _Sequences(*block[number]).add_gradients(current, *sums)
+        return sums
+
     def ascend(values: np.ndarray, gradient: np.ndarray, history: np.ndarray, rate: float) -> None:
         gradient = gradient - _PENALTY * values
         history += gradient**2
         values += rate * gradient / np.sqrt(history)
 
-    for _ in range(iterations):
-        emissions = _emissions(model, owners, features).take(words.codes, axis=1)
-        posterior = forward_backward(emissions, np.exp(model.transitions), is_first)
-        errors = (np.bincount(words.codes, (truth == label) - posterior.labels[label]) for label in range(count))
-        gradient = np.array([np.bincount(features, error[owners], width) for error in errors])
-        ascend(model.weights, gradient, word_history, _WORD_RATE)
-        ascend(model.transitions, seen_moves - posterior.moves, move_history, _TRANSITION_RATE)
+    for batch_number in batch_numbers:
+        of_weights, of_transitions = blocks.total(gradients, (vars(model), batch_number))
+        ascend(model.weights, of_weights, word_history, _WORD_RATE)
+        ascend(model.transitions, of_transitions, move_history, _TRANSITION_RATE)

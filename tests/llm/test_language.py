@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clausemill.llm.crf import forward_backward
-from clausemill.llm.language import fit_language_model, identify_languages
+from clausemill.llm.language import _training_runs, fit_language_model, identify_languages
 from tests.compare import rows_of
 from tests.llm.builders import has_own_columns, plan_of, table, with_clashing_columns
 
@@ -85,6 +85,34 @@ def test_odd_rows(spark, model):
     assert identify_languages(table(spark, []), model).collect() == []
 
 
+def test_the_sample_bounds_rows_and_keeps_every_word_of_them(many_tasks):
+    rows = [(n, " ".join(f"w{n}.{k}" for k in range(1 + 37 * n)), "aa" if n % 4 else "bb") for n in range(80)]
+    runs, n_runs, languages = _training_runs(table(many_tasks, rows + rows[:10], SCHEMA), 30, 20)
+    found = runs.collect()
+    sampled = {int(row.run[1:].split(".")[0]) for row in found}
+    assert (n_runs, languages) == (len(found), ["aa", "bb"])
+    assert Counter(rows[n][2] for n in sampled) == {"aa": 15, "bb": 15}
+    assert Counter(" ".join(row.run for row in found).split()) == Counter(" ".join(rows[n][1] for n in sampled).split())
+
+
+def test_words_at_the_very_end_of_long_texts_are_learnt(spark):
+    shared = "ma ko len " * 3000
+    rows = [(n, shared + ("tusha pitu " if n % 2 else "zübervo nachtzü ") * 20, "ba"[n % 2] * 2) for n in range(10)]
+    model = fit_language_model(table(spark, rows, SCHEMA))
+    judged = identify_languages(table(spark, [(1, "pitu tusha"), (2, "nachtzü zübervo")]), model).collect()
+    assert {row.doc_id: row.lang_pred for row in judged if row.score > 0.9} == {1: "aa", 2: "bb"}
+
+
+def test_the_model_does_not_depend_on_the_number_of_tasks(many_tasks, monkeypatch):
+    draw = random.Random(3)
+    rows = [(n, speak(language, 200, draw), language) for n, language in enumerate(list(SYLLABLES) * 20)]
+    in_one = fit_language_model(table(many_tasks, rows, SCHEMA), epochs=1)
+    monkeypatch.setattr("clausemill.llm.language._SEQUENCES_PER_TASK", 5)
+    in_many = fit_language_model(table(many_tasks, rows[::-1], SCHEMA).repartition(7), epochs=1)
+    assert np.allclose(in_one.weights, in_many.weights, atol=1e-3) and np.abs(in_one.weights).max() > 0.05
+    assert np.allclose(in_one.transitions, in_many.transitions, atol=1e-3)
+
+
 def test_without_examples_no_language_is_known(spark):
     model = fit_language_model(table(spark, [], SCHEMA))
     [row] = identify_languages(table(spark, [(1, "some words")]), model).collect()
