@@ -50,8 +50,7 @@ OPTION_HELP = {
     "output": "folder for the results",
     "model": "folder of the saved model",
     "files": "CORPUS=PATH pairs with commas between them, or a folder whose files are each a corpus",
-    "shards": "tasks that train side by side",
-    "averages_per_epoch": "how often in an epoch the shards' weights are averaged",
+    "steps_per_epoch": "batches into which an epoch deals the contracts; each is one pass of the cluster",
     "collections": "folder that holds collections",
     "questions": "Parquet file or folder",
     "strict": "end with an error at a missing or invalid file or a failed call, instead of only listing it",
@@ -212,11 +211,10 @@ def train_head(
     corpus: str,
     model: str,
     encoder: supplied = None,
-    shards: int = finetune.HEAD_SCHEDULE.shards,
-    averages_per_epoch: int = finetune.HEAD_SCHEDULE.averages_per_epoch,
+    steps_per_epoch: int = finetune.HEAD_SCHEDULE.steps_per_epoch,
 ):
     """Train a linear classifier over a frozen encoder, save its best epoch and show every epoch's quality."""
-    schedule = replace(finetune.HEAD_SCHEDULE, shards=shards, averages_per_epoch=averages_per_epoch)
+    schedule = replace(finetune.HEAD_SCHEDULE, steps_per_epoch=steps_per_epoch)
     finetune.fit_head(Inputs(spark, corpus).training(), encoder or _encoder(spark, corpus), model, schedule)
     return StoredTable(spark, f"{model}/history").read()
 

@@ -13,7 +13,7 @@ class LinearHead:
 
     def initial_weights(self) -> Weights:
         shapes = {"output": (self.dimensions, self.n_classes), "bias": self.n_classes}
-        return {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
+        return {name: np.zeros(shape) for name, shape in shapes.items()}
 
     def logits(self, weights: Weights, batch: Batch) -> np.ndarray:
         return batch["vector"] @ weights["output"] + weights["bias"]

@@ -1,11 +1,11 @@
-"""Data-parallel training of a linear head by local updates and averaging (McDonald et al., 2010).
+"""Synchronous data-parallel training of a linear head with AdamW (Loshchilov and Hutter, 2019).
 
-Every task starts from the same weights and runs mini-batch AdamW over a stretch of its own shard; then
-the results are averaged. No task waits for another, so a lost executor costs only its shard's stretch.
+A batch is a share of all examples, chosen by their hashes. Every task sums the gradients of its own part of the batch,
+and the sums meet in a tree. So the examples stay where they lie, in as many tasks as their size calls for, the number
+of passes does not grow with them, and any partitioning learns the same weights up to rounding.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,30 +20,29 @@ from clausemill.operators.blocks import Blocks
 from clausemill.operators.softmax import log_softmax
 from clausemill.operators.splits import SEED
 
-_ROWS_PER_BLOCK = 1_024
-_MOMENTUM, _SQUARES_MOMENTUM = 0.9, 0.999
+ROWS_PER_TASK = 16_384
+
+_ROWS_PER_BLOCK = 4_096
+_MOMENTA = np.array([0.9, 0.999])
 
 
 @dataclass(frozen=True)
 class Schedule:
     """The learning rate rises over the first ``warmup_share`` of training and then falls to zero.
 
-    The examples are dealt into ``shards``, whose weights are averaged ``averages_per_epoch`` times in each epoch.
-    Neither follows the data or the cluster: more rows give more steps, and any cluster learns the same weights.
+    Each epoch deals the examples anew into ``steps_per_epoch`` batches. More rows give larger batches, not more steps.
     """
 
     epochs: int
-    batch_size: int
+    steps_per_epoch: int
     learning_rate: float
     weight_decay: float = 0.01
     warmup_share: float = 0.1
     seed: int = SEED
-    shards: int = 4
-    averages_per_epoch: int = 1
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size, self.shards, self.averages_per_epoch) < 1:
-            raise ValueError("Epochs, batch size, shards and averages per epoch must each be at least 1.")
+        if min(self.epochs, self.steps_per_epoch) < 1:
+            raise ValueError("Epochs and steps per epoch must each be at least 1.")
 
     def rate(self, epochs_done: float) -> float:
         progress = min(epochs_done / self.epochs, 1)
@@ -52,53 +51,74 @@ class Schedule:
         return self.learning_rate * (1 - progress) / (1 - self.warmup_share)
 
 
-def shard(examples: DataFrame, key: Sequence[str], schedule: Schedule) -> Blocks:
-    """Shuffle the examples into shards by a seeded hash of ``key``. Their other columns make the batches."""
-    ticket = F.xxhash64(F.lit(schedule.seed), *key)
-    shuffled = examples.repartition(schedule.shards, ticket).sortWithinPartitions(ticket)
-    return Blocks(shuffled.drop(*key), _pack, _ROWS_PER_BLOCK)
+@dataclass(frozen=True)
+class Progress:
+    """All that training continues from. ``moments`` stacks the decaying means of each gradient and of its square."""
+
+    weights: Weights
+    moments: Weights
+    steps: int
+
+    @classmethod
+    def start(cls, weights: Weights) -> "Progress":
+        return cls(weights, {name: np.zeros((2, *values.shape)) for name, values in weights.items()}, 0)
+
+    def after(self, gradients: Weights, rate: float, weight_decay: float) -> "Progress":
+        weights, moments, steps = {}, {}, self.steps + 1
+        for name, gradient in gradients.items():
+            momenta = _MOMENTA.reshape(2, *[1] * gradient.ndim)
+            moments[name] = momenta * self.moments[name] + (1 - momenta) * np.array([gradient, gradient**2])
+            mean, square = moments[name] / (1 - momenta**steps)
+            weights[name] = self.weights[name] * (1 - rate * weight_decay) - rate * mean / (np.sqrt(square) + 1e-8)
+        return Progress(weights, moments, steps)
+
+
+def pack_examples(examples: DataFrame, key: Sequence[str], n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> Blocks:
+    """Cache the ``n_rows`` examples (``vector``, ``target``) without a shuffle. Only small partitions are combined."""
+    ticketed = examples.select("target", "vector", F.xxhash64(*key).alias("ticket"))
+    return Blocks(ticketed.coalesce(-(-n_rows // rows_per_task)), _pack, _ROWS_PER_BLOCK)
 
 
 def train_epoch(
-    shards: Blocks, n_rows: int, network: LinearHead, weights: Weights, schedule: Schedule, epoch_no: int
-) -> Weights:
-    """The weights after one more epoch. Each stretch of it ends with the shards' average, by rows."""
-    stretches = schedule.averages_per_epoch
-
-    def descend(state: tuple[Weights, int], blocks: Iterable[Batch]) -> list:
-        start, stretch = state
-        own = {name: values.copy() for name, values in start.items()}
-        optimizers = {name: _AdamW(values, schedule.weight_decay) for name, values in own.items()}
-        shares = ({name: values[stretch::stretches] for name, values in block.items()} for block in blocks)
-        seen = 0
-        for batch in _batches(shares, schedule.batch_size, np.random.default_rng([schedule.seed, epoch_no])):
-            size = len(batch["target"])
-            rate = schedule.rate(epoch_no - 1 + stretch / stretches + (seen + size / 2) * schedule.shards / n_rows)
-            for name, gradient in network.gradients(own, batch).items():
-                optimizers[name].step(gradient, rate)
-            seen += size
-        return [seen, *(values * seen for values in own.values())]
-
-    for stretch in range(stretches):
-        seen, *sums = shards.total(descend, (weights, stretch))
-        weights = {name: total / seen for name, total in zip(weights, sums)} if seen else weights
-    return weights
-
-
-def validate(shards: Blocks, network: LinearHead, weights: Weights, batch_size: int) -> dict[str, float]:
-    """``loss``, ``accuracy`` and ``macro_f1``, from counts that every task makes of its own shard."""
+    examples: Blocks, network: LinearHead, progress: Progress, schedule: Schedule, epoch_no: int
+) -> Progress:
+    """One step for each batch of the epoch that holds an example."""
+    names, steps = list(progress.weights), schedule.steps_per_epoch
+    multiplier = np.random.default_rng([schedule.seed, epoch_no]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+
+    def sum_gradients(state: tuple[Weights, int], blocks: Iterable[Batch]) -> list:
+        weights, step = state
+        seen, sums = 0, {name: np.zeros(weights[name].shape) for name in names}
+        for block in blocks:
+            chosen = np.flatnonzero((block["ticket"] * multiplier >> np.uint64(32)) % np.uint64(steps) == step)
+            if len(chosen):
+                means = network.gradients(weights, {name: values[chosen] for name, values in block.items()})
+                seen, sums = seen + len(chosen), {name: sums[name] + len(chosen) * means[name] for name in names}
+        return [seen, *sums.values()]
+
+    for step in range(steps):
+        seen, *sums = examples.total(sum_gradients, (progress.weights, step))
+        if seen:
+            gradients = {name: total / seen for name, total in zip(names, sums)}
+            rate = schedule.rate(epoch_no - 1 + (step + 0.5) / steps)
+            progress = progress.after(gradients, rate, schedule.weight_decay)
+    return progress
+
+
+def validate(examples: Blocks, network: LinearHead, weights: Weights) -> dict[str, float]:
+    """``loss``, ``accuracy`` and ``macro_f1``, from counts that every task makes of its own examples."""
 
     def tally(own: Weights, blocks: Iterable[Batch]) -> list:
         loss = counts = 0
-        for batch in _batches(blocks, batch_size):
-            log_shares, target = log_softmax(network.logits(own, batch)), batch["target"]
+        for block in blocks:
+            log_shares, target = log_softmax(network.logits(own, block)), block["target"]
             predicted = log_shares.argmax(axis=-1)
             loss -= float(np.take_along_axis(log_shares, target[..., None], axis=-1).sum())
             choices = (target, predicted, target[target == predicted])
             counts += np.array([np.bincount(chosen.ravel(), minlength=log_shares.shape[-1]) for chosen in choices])
         return [loss, counts]
 
-    loss, (support, claimed, hits) = shards.total(tally, weights)
+    loss, (support, claimed, hits) = examples.total(tally, weights)
     occurs = support + claimed > 0
     return {
         "loss": float(loss / support.sum()),
@@ -107,39 +127,6 @@ def validate(shards: Blocks, network: LinearHead, weights: Weights, batch_size:
     }
 
 
-class _AdamW:
-    """Updates one array of weights in place (Loshchilov and Hutter, 2019)."""
-
-    def __init__(self, values: np.ndarray, weight_decay: float):
-        self.values, self.weight_decay = values, weight_decay
-        self.mean, self.square, self.scratch = np.zeros((3, *values.shape), values.dtype)
-        self.steps = 0
-
-    def step(self, gradient: np.ndarray, rate: float) -> None:
-        self.steps += 1
-        self.mean *= _MOMENTUM
-        self.mean += gradient
-        self.square *= _SQUARES_MOMENTUM
-        self.square += np.square(gradient, out=self.scratch)
-        np.sqrt(self.square, out=self.scratch)
-        self.scratch += 1e-7
-        np.divide(self.mean, self.scratch, out=self.scratch)
-        self.scratch *= rate * math.sqrt(self._total_weight(_SQUARES_MOMENTUM)) / self._total_weight(_MOMENTUM)
-        self.values *= 1 - rate * self.weight_decay
-        self.values -= self.scratch
-
-    def _total_weight(self, momentum: float) -> float:
-        """What turns a decaying sum over the steps so far into an average."""
-        return (1 - momentum**self.steps) / (1 - momentum)
-
-
 def _pack(batch: pa.RecordBatch) -> Batch:
-    return {"target": batch["target"].to_numpy(), "vector": to_matrix(batch["vector"], np.float32)}
-
-
-def _batches(blocks: Iterable[Batch], size: int, random: np.random.Generator | None = None) -> Iterator[Batch]:
-    for block in blocks:
-        n_rows = len(block["target"])
-        order = random.permutation(n_rows) if random else np.arange(n_rows)
-        for start in range(0, n_rows, size):
-            yield {name: values[order[start : start + size]] for name, values in block.items()}
+    vectors, tickets = to_matrix(batch["vector"], np.float32), batch["ticket"].to_numpy().view(np.uint64)
+    return {"target": batch["target"].to_numpy(), "vector": vectors, "ticket": tickets}

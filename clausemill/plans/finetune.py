@@ -1,6 +1,6 @@
 """Jobs that train a classification head over a frozen encoder across the cluster, and apply it later.
 
-Weights and validation measures are saved after every epoch, and a restart continues from there.
+Weights, the optimizer's state and validation measures are saved after every epoch, and a restart continues from there.
 """
 
 import hashlib
@@ -26,15 +26,16 @@ from clausemill.operators.labels import Labels, NothingToLearnError, decode_labe
 from clausemill.operators.metrics import COMPARED_DECIMALS
 from clausemill.operators.splits import TRAIN, VALIDATION, validation_split
 from clausemill.operators.tokens import MAX_LENGTH
-from clausemill.operators.training import Schedule, shard, train_epoch, validate
+from clausemill.operators.training import ROWS_PER_TASK, Progress, Schedule, pack_examples, train_epoch, validate
 from clausemill.plans.corpus import validate_deliveries
 from clausemill.runtime import materialize, side_by_side
 from clausemill.sources.files import Folder
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CONTRACT_TYPES
 
-HEAD_SCHEDULE = Schedule(epochs=10, batch_size=8, learning_rate=0.05)
+HEAD_SCHEDULE = Schedule(epochs=10, steps_per_epoch=2, learning_rate=0.15)
 HISTORY_SCHEMA = "epoch_no int, loss double, accuracy double, macro_f1 double, best boolean"
+_STATE = ("weights", "moments")
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +54,8 @@ class FinalModel:
         final = _history(spark, model_folder).notes().get("final")
         if final is None:
             raise FileNotFoundError(f"There is no finished model in {model_folder}. Train one first.")
-        weights, _ = _read_epoch(Folder(spark, model_folder), final["file"])
-        return cls(final["epoch_no"], weights, final["labels"], final["encoder"])
+        progress, _ = _read_epoch(Folder(spark, model_folder), final["file"])
+        return cls(final["epoch_no"], progress.weights, final["labels"], final["encoder"])
 
     def predict(self, contracts: Contracts, encoder: Encoder) -> DataFrame:
         """The contracts' key columns with the ``predicted`` type and the model's ``epoch_no``."""
@@ -71,9 +72,16 @@ class FinalModel:
 
 
 def fit_head(
-    contracts: Contracts, encoder: Encoder, model_folder: str, schedule: Schedule = HEAD_SCHEDULE
+    contracts: Contracts,
+    encoder: Encoder,
+    model_folder: str,
+    schedule: Schedule = HEAD_SCHEDULE,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> FinalModel:
-    """Train a linear layer on the training corpus, and save the epoch with the highest validation macro F1."""
+    """Train a linear layer on the training corpus, and save the epoch with the highest validation macro F1.
+
+    Partitions with fewer than ``rows_per_task`` contracts share a task. That has no effect on the model.
+    """
     training = materialize(_features(contracts.where(IS_TRAINING), encoder))
     labels, split = side_by_side(
         contracts.spark,
@@ -82,7 +90,7 @@ def fit_head(
     )
     target = F.col("label").alias("target")
     examples = labels.encode(training).select("filename", split.alias("split"), target, "vector")
-    return _train(examples, encoder, labels.names, schedule, model_folder)
+    return _train(examples, encoder, labels.names, schedule, model_folder, rows_per_task)
 
 
 def train_encoder_head(
@@ -122,30 +130,35 @@ def _history(spark: SparkSession, model_folder: str) -> StoredTable:
 
 
 def _train(
-    examples: DataFrame, encoder: Encoder, labels: Sequence[str], schedule: Schedule, model_folder: str
+    examples: DataFrame,
+    encoder: Encoder,
+    labels: Sequence[str],
+    schedule: Schedule,
+    model_folder: str,
+    rows_per_task: int,
 ) -> FinalModel:
     """Run the epochs that are not saved yet, then publish the history together with the best of them."""
     spark = examples.sparkSession
     folder = Folder(spark, model_folder)
     sizes, checksum = _measure_sides(examples)
     network = LinearHead(encoder.dimensions, len(labels))
-    weights = network.initial_weights()
+    progress = Progress.start(network.initial_weights())
     # Saved epochs are resumed only by a run with the same examples, schedule and labels.
     identity = (sizes, checksum, schedule, labels)
     epoch_file = f"epochs/{hashlib.sha256(repr(identity).encode()).hexdigest()[:12]}/{{:03d}}.npz".format
 
-    def shards_of(side: str) -> Blocks:
-        return shard(examples.where(F.col("split") == side).drop("split"), ["filename"], schedule)
+    def blocks_of(side: str) -> Blocks:
+        return pack_examples(examples.where(F.col("split") == side), ["filename"], sizes[side], rows_per_task)
 
     history = []
-    with shards_of(TRAIN) as training, shards_of(VALIDATION) as validation:
+    with blocks_of(TRAIN) as training, blocks_of(VALIDATION) as validation:
         for epoch_no in range(1, schedule.epochs + 1):
             if folder.exists(epoch_file(epoch_no)):
-                weights, measures = _read_epoch(folder, epoch_file(epoch_no))
+                progress, measures = _read_epoch(folder, epoch_file(epoch_no))
             else:
-                weights = train_epoch(training, sizes[TRAIN], network, weights, schedule, epoch_no)
-                measures = validate(validation, network, weights, 2 * schedule.batch_size)
-                _write_epoch(folder, epoch_file(epoch_no), weights, measures)
+                progress = train_epoch(training, network, progress, schedule, epoch_no)
+                measures = validate(validation, network, progress.weights)
+                _write_epoch(folder, epoch_file(epoch_no), progress, measures)
             log.info("Epoch %d of %d: %s", epoch_no, schedule.epochs, measures)
             history.append({"epoch_no": epoch_no, **measures})
 
@@ -165,13 +178,15 @@ def _measure_sides(examples: DataFrame) -> tuple[dict[str, int], int]:
     return {side.split: side.size for side in sides}, sum(side.digest for side in sides)
 
 
-def _write_epoch(folder: Folder, name: str, weights: Weights, measures: dict[str, float]) -> None:
+def _write_epoch(folder: Folder, name: str, progress: Progress, measures: dict[str, float]) -> None:
+    arrays = {f"{kind}.{part}": values for kind in _STATE for part, values in getattr(progress, kind).items()}
     content = io.BytesIO()
-    np.savez(content, **{f"weights.{part}": values for part, values in weights.items()}, **measures)
+    np.savez(content, **arrays, steps=progress.steps, **measures)
     folder.create(name, content.getvalue())
 
 
-def _read_epoch(folder: Folder, name: str) -> tuple[Weights, dict[str, float]]:
+def _read_epoch(folder: Folder, name: str) -> tuple[Progress, dict[str, float]]:
     with np.load(io.BytesIO(folder.read(name))) as saved:
-        weights = {part.removeprefix("weights."): saved[part] for part in saved if part.startswith("weights.")}
-        return weights, {part: float(saved[part]) for part in saved if not part.startswith("weights.")}
+        state = ({key.split(".")[1]: saved[key] for key in saved if key.startswith(f"{kind}.")} for kind in _STATE)
+        numbers = {key: saved[key].item() for key in saved if "." not in key}
+        return Progress(*state, numbers.pop("steps", 0)), numbers

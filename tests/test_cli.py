@@ -66,7 +66,7 @@ def test_from_two_named_files_to_a_saved_head_and_an_answer(spark, tmp_path, run
     run("load-files --files train=@files/new/all.json,test=@files/new/all.json --output @corpus")
     with pytest.raises(FileNotFoundError, match="no finished model"):
         run("classify-deliveries --model @head --deliveries @files --output @types")
-    assert "macro_f1" in run("train-head --corpus @corpus --model @head --shards 1")
+    assert "macro_f1" in run("train-head --corpus @corpus --model @head --steps-per-epoch 1")
     run("classify-deliveries --model @head --deliveries @files --output @types")
     predictions = tuples(StoredTable(spark, tmp_path / "types/predictions").read(), "title_type", "predicted")
     assert len(predictions) == 10 and all(named == predicted for named, predicted in predictions)

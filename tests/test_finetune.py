@@ -7,6 +7,7 @@ import pytest
 
 from clausemill.models.hashing import HashingEncoder
 from clausemill.models.networks import LinearHead
+from clausemill.operators.blocks import Blocks
 from clausemill.operators.softmax import log_softmax
 from clausemill.plans import finetune
 from clausemill.queries import classify, corpus_sql
@@ -57,10 +58,30 @@ def test_the_encoder_head_rivals_the_nearest_class_mean(spark, folder):
     assert_rivals_the_nearest_mean(spark, folder, classify.train_encoder_head(spark, folder).collect())
 
 
-@pytest.mark.parametrize(("shards", "averages"), [(1, 2), (16, 1)])
-def test_the_best_epoch_is_kept_and_good_with_few_or_many_shards(spark, sample_folder, output, shards, averages):
+def test_one_task_and_sixteen_learn_the_same_head(spark, sample_folder, tmp_path, monkeypatch):
+    inputs, features, total, task_counts = Inputs(spark, sample_folder), finetune._features, Blocks.total, []
+
+    def count_tasks(blocks, compute, model):
+        *sums, tasks = total(blocks, lambda *arguments: [*compute(*arguments), 1], model)
+        task_counts.append(tasks)
+        return sums
+
+    monkeypatch.setattr(finetune, "_features", lambda *arguments: features(*arguments).repartition(16, "filename"))
+    monkeypatch.setattr(Blocks, "total", count_tasks)
+    contracts, schedule = inputs.labelled().materialized(), replace(finetune.HEAD_SCHEDULE, epochs=3)
+    one, many = (
+        finetune.fit_head(contracts, inputs.encoder(), f"{tmp_path}/{rows}", schedule, rows_per_task=rows)
+        for rows in (10_000, 1)
+    )
+    assert task_counts == [1] * 9 + [16] * 9
+    assert all(np.allclose(one.weights[name], many.weights[name], rtol=0, atol=1e-8) for name in one.weights)
+    assert tuples(one.predict(contracts, inputs.encoder())) == tuples(many.predict(contracts, inputs.encoder()))
+
+
+@pytest.mark.parametrize("steps", [1, 4])
+def test_the_best_epoch_is_kept_and_good_with_few_or_many_steps(spark, sample_folder, output, steps):
     inputs = Inputs(spark, sample_folder)
-    schedule = replace(finetune.HEAD_SCHEDULE, shards=shards, averages_per_epoch=averages)
+    schedule = replace(finetune.HEAD_SCHEDULE, steps_per_epoch=steps)
     predictions = finetune.train_encoder_head(inputs.labelled(), inputs.encoder(), output, schedule).collect()
     assert_rivals_the_nearest_mean(spark, sample_folder, predictions)
 
@@ -85,7 +106,7 @@ def test_the_saved_head_labels_deliveries_as_well_as_the_nearest_mean(spark, fol
 
 
 def test_training_continues_from_the_last_saved_epoch(spark, odd_folder, tmp_path, monkeypatch):
-    inputs, schedule = Inputs(spark, odd_folder), replace(finetune.HEAD_SCHEDULE, epochs=4, shards=3)
+    inputs, schedule = Inputs(spark, odd_folder), replace(finetune.HEAD_SCHEDULE, epochs=4)
     train = partial(finetune.train_encoder_head, inputs.labelled().materialized(), inputs.encoder(), schedule=schedule)
     uninterrupted = tuples(train(f"{tmp_path}/whole"))
     started, train_epoch = [], finetune.train_epoch
