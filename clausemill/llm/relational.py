@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from clausemill.runtime import MAX_LOOKUP_ROWS, stage
 
 _ROWS_PER_SALT = 64
 _PARTITIONS_PER_NARROW_FILE = 8
+_MAX_FILTER_WORDS, _IDS_PER_FILTER_WORD, _BITS_PER_ID = 1 << 21, 6, 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -83,6 +85,37 @@ def lookup_join(
     return skewed_join(rows, lookup, key, spread_by, "left")
 
 
+def split_by_ids(
+    rows: DataFrame, key: str, ids: DataFrame, max_words: int = _MAX_FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose integer ``key`` may be in the staged table ``ids``, and those whose is not.
+
+    Only the first, which include about 2% by mistake, need to meet the ids in a join. The test is a blocked Bloom
+    filter of ``max_words`` 64-bit words at most, which bounds its broadcast. With more ids than those suit, it makes
+    more of these mistakes, but never the opposite one.
+    """
+    size, value = min(ids.count() // _IDS_PER_FILTER_WORD + 1, max_words), F.col(key).cast("long")
+    slot, bits = unused_name(rows, "slot"), unused_name(rows, "bits")
+    own_slot, own_bits = F.pmod(F.xxhash64(value), F.lit(size)), F.lit(0).cast("long")
+    for draw in range(_BITS_PER_ID):
+        own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(value, F.lit(draw))))
+    words = ids.groupBy(own_slot.alias(slot)).agg(F.bit_or(own_bits).alias(bits))
+    tested = rows.join(F.broadcast(words), own_slot == F.col(slot), "left")
+    may_be = value.isNotNull() & own_bits.bitwiseAND(F.col(bits)).eqNullSafe(own_bits)
+    return tested.where(may_be).drop(slot, bits), tested.where(~may_be).drop(slot, bits)
+
+
+def with_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """A semi join of wide rows with a staged table of ids, which shuffles few rows besides those that stay."""
+    return split_by_ids(rows, key, ids)[0].join(ids, key, "left_semi")
+
+
+def without_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """An anti join of wide rows with a staged table of ids, which shuffles few rows besides those that go."""
+    (suspects, others), listed = split_by_ids(rows, key, ids), unused_name(rows, "listed")
+    return suspects.join(ids.select(F.col(key).alias(listed)), F.col(key) == F.col(listed), "left_anti").union(others)
+
+
 def running_totals(
     rows: DataFrame,
     values: Mapping[str, Column],
@@ -114,3 +147,23 @@ def running_totals(
         {name: F.col(name) for name in part},
         lambda carry: {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in values},
     ).drop("range")
+
+
+def in_stored_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of a Parquet table with each row's ``position`` from 0, by file name and place in the file.
+
+    That restores the order in which a sorted table was written, however it is split when read. Only one count per
+    file is shuffled. Rows that are no plain scan of files are staged first, so their partitions give the order.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(*columns, origin.file_path.alias("file"), origin.row_index.alias("position"))
+    except AnalysisException:
+        return in_stored_order(stage(rows.select(*columns), "ordered-rows"), *columns)
+    files = located.groupBy("file").agg(F.count("*").alias("rows"), F.max("position").alias("last"))
+    files = stage_narrow(files, "file-sizes")
+    if not files.where("rows != last + 1").isEmpty():
+        return in_stored_order(stage(rows.select(*columns), "ordered-rows"), *columns)
+    ends = running_totals(files, {"end": F.col("rows")}, [F.length("file"), "file"])
+    starts = stage_narrow(ends.selectExpr("file", "end - rows AS start"), "file-starts")
+    return lookup_join(located, starts, "file", "position").select(*columns, F.expr("start + position AS position"))

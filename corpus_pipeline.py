@@ -2,8 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``: the session, what the stage before it kept, and the folder of input
 tables. All stages but the last return the columns they were given. Each stage's result is written to the shared
-folder and read again, so the loss of an executor never reaches back into an earlier stage. An empty table passes
-through all stages as an empty table.
+folder and read again, so the loss of an executor never reaches back into an earlier stage. Texts of any length are
+read whole, further columns may have any name, and an empty table passes through all stages as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from clausemill.llm import bpe, language, line_dedup, mixing, near_dedup
 from clausemill.llm.queries import MIX_SETTINGS, read_table
+from clausemill.llm.relational import in_stored_order, stage_narrow, without_ids
 from clausemill.runtime import stage
+from clausemill.sources.tables import Tables
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -19,7 +21,8 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language, learnt from the rows that have a ``lang``, holds half of the words.
 
-    Texts that are null or have no letter always go. If no row has a label to learn from, all others stay.
+    Texts that are null or have no letter always go. If no row has a label to learn from, all others stay. Each row
+    is judged by its text alone, so repeated rows and null ids, labels and sources make no difference.
     """
     model = language.fit_language_model(docs)
     judged = language.identify_languages(_packed(docs, "text"), model)
@@ -28,27 +31,49 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that documents share to the first of them, and count ``n_chars`` anew. Every row stays."""
+    """Leave each line that documents share to the one with the smallest id, and count ``n_chars`` anew.
+
+    Every row stays, and a null text stays null. Rows with one id are one document; a null id is never the smallest.
+    """
     cleaned = _unpacked(line_dedup.drop_shared_lines(_packed(docs, "doc_id", "text")), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Blank texts are one such group."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near copies, as delivered and as they are now.
+
+    Line dedup leaves of a near copy only its edited lines, which no longer resemble the original. So documents are
+    first grouped by the texts that their ids have in the folder's ``documents``, if there is such a table. Those
+    that stay are grouped by their present texts, which finds the copies that differed only in their boilerplate.
+
+    Null and blank texts go. Of several rows with one id the smallest text stays, and rows with a null id all do.
+    """
+    if Tables(spark, sf_dir).has("documents"):
+        docs = _without_remnants(docs, read_table(spark, sf_dir, "documents"))
+    return near_dedup.drop_near_duplicates(docs.where(F.col("text").rlike(r"(?U)\S")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document, under its own id, as often as the mix draws it: never, once or twice."""
+    """Return each document as often as the mix draws it (never, once or twice), sorted into the training order.
+
+    A null source is a source, and a null or empty text costs nothing. Identical rows are drawn together, and equal
+    finish times are ordered by a seeded shuffle, so reruns agree.
+    """
     mix = mixing.mix_sources(_packed(docs, "doc_id", "source", "text"), **MIX_SETTINGS)
-    return _unpacked(mixing.mixed_stream(mix), docs)
+    return _unpacked(mixing.mixed_stream(mix).orderBy("position"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` (none for a null text), their number, and whether they decode to its text again."""
-    rows = docs.select("doc_id", "lang", "source", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    """Each row's ``token_ids`` (none for a null text), their number, and whether they decode to its text again.
+
+    ``position`` is the row's place in the stored mix, from 0: it gives the training order and tells repeats apart.
+    Only ``doc_id``, ``lang`` and ``source`` are carried over, null or not.
+    """
+    rows = in_stored_order(docs, "doc_id", "lang", "source", "text")
+    rows = rows.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
     return bpe.round_trip(rows, bpe.load_vocabulary()).select(
         "doc_id",
+        "position",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -74,6 +99,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _without_remnants(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Drop all but the first of the ``docs`` that were near copies as ``delivered``. A rejected one is never first."""
+    copies = stage_narrow(near_dedup.near_duplicate_classes(delivered).where("NOT kept"), "delivered-copies")
+    members = copies.select("class_id", F.explode(F.array("doc_id", "class_id")).alias("doc_id")).distinct()
+    present = stage_narrow(members.join(docs.select("doc_id"), "doc_id", "left_semi"), "present-copies")
+    firsts = present.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"))
+    return without_ids(docs, "doc_id", stage_narrow(present.join(firsts, "doc_id", "left_anti"), "remnants"))
+
+
 def _packed(docs: DataFrame, *used: str) -> DataFrame:
     """The columns that an operator uses, and the others under numbered names that none of its outputs replaces."""
     return docs.toDF(*(name if name in used else f"carried_{place}" for place, name in enumerate(docs.columns)))

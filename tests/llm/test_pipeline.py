@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clausemill.llm import mixing
+from clausemill.llm.queries import MIX_SETTINGS
 from clausemill.runtime import stage
 from tests.compare import rows_of
 from tests.llm.builders import has_own_columns, table, with_clashing_columns, words
@@ -38,6 +40,36 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(ids("mix_sources").values()) == {1, 2} and ids("bpe_encode") == ids("mix_sources")
     assert all(has_own_columns(row) and row["score"] == row["size"] == "mine" for row in results["mix_sources"])
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in results["bpe_encode"])
+    assert sorted(row["position"] for row in results["bpe_encode"]) == list(range(ids("mix_sources").total()))
+
+
+def test_no_copy_survives_losing_its_shared_lines(spark, tmp_path):
+    def page(seed: int, edited: tuple = ()) -> str:
+        lines = [words(60, 100 * seed + line) + [f"edit{edited}"] * (line in edited) for line in range(12)]
+        return "\n".join(map(" ".join, lines))
+
+    body, menus = " ".join(words(80, 1)), [" ".join(words(100, seed)) for seed in (2, 3)]
+    stay = {0: "\n".join(menus), 1: page(1), 2: page(2), 10: f"{menus[0]}\n{body}", 21: page(3, (1,))}
+    go = {3: page(1), 4: page(1, (0, 5)), 5: page(2, (7,)), 6: page(2) + "\nHome", 11: f"{menus[1]}\n{body} again"}
+    go |= {7: None, 8: " \n", 22: page(3, (2, 3))}
+    rejected = {20: page(3)}
+    rows = [(n, text, "xx", "web", None) for n, text in (stay | go | rejected).items()]
+    table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").where("doc_id != 20")
+    docs = stage(corpus_pipeline.drop_shared_lines(spark, docs, str(tmp_path)), "lines")
+    assert docs.count() == len(stay | go)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == sorted(stay)
+
+
+def test_the_tokens_keep_the_order_of_the_mix(many_tasks):
+    rows = [(n, " ".join(words(5 + n % 7, n)) if n else None, None, [None, "a", "b"][n % 3], None) for n in range(300)]
+    docs = table(many_tasks, rows, SCHEMA)
+    mixed = stage(corpus_pipeline.mix_sources(many_tasks, docs, "unused"), "mix")
+    tokens = corpus_pipeline.tokenize(many_tasks, mixed, "unused").collect()
+    planned = mixing.mixed_stream(mixing.mix_sources(docs, **MIX_SETTINGS)).select("position", "doc_id")
+    assert sorted((row.position, row.doc_id) for row in tokens) == sorted(map(tuple, planned.collect()))
+    assert all(row.round_trips and (row.n_tokens == 0) == (row.doc_id == 0) for row in tokens)
 
 
 def test_an_empty_table_passes_through(spark):

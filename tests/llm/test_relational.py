@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clausemill.llm.components import connected_components
-from clausemill.llm.relational import running_totals, skewed_join
+from clausemill.llm.relational import in_stored_order, running_totals, skewed_join, split_by_ids
+from clausemill.runtime import stage
 from tests.llm.builders import smallest_reachable, table
 
 
@@ -26,6 +27,20 @@ def test_a_hot_key_is_joined_by_all_tasks(many_tasks):
     assert max(load[2] for load in loads) < 3_000
 
 
+def test_the_order_of_a_sorted_table_survives_storing_it(many_tasks):
+    wide_rows_last = many_tasks.range(3000).withColumn("file", F.repeat(F.md5(F.expr("string(id)")), F.expr("int(id)")))
+    ordered = wide_rows_last.repartition(5).orderBy("id")
+    for rows in (stage(ordered, "sorted"), ordered):
+        assert sorted(map(tuple, in_stored_order(rows, "id").collect())) == [(n, n) for n in range(3000)]
+
+
+@pytest.mark.parametrize(("max_words", "most_others"), [(10_000, 1500), (8, 45_000)])
+def test_the_bloom_filter_loses_no_id_even_when_it_is_full(spark, max_words, most_others):
+    passed, rest = split_by_ids(spark.range(50_000), "id", spark.range(0, 50_000, 10), max_words)
+    wanted, others = passed.agg(F.count_if(F.col("id") % 10 == 0), F.count_if(F.col("id") % 10 > 0)).first()
+    assert wanted == 5000 and others <= most_others and rest.count() == 45_000 - others
+
+
 @pytest.mark.parametrize("links_per_task", [200, 10_000])
 def test_components_of_chains_hubs_and_loops(many_tasks, links_per_task):
     chain = random.Random(0).sample(range(-300, 300), 600)
