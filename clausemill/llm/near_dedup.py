@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clausemill.llm.arrays import character_classes, cut_at, scramble, whole_text, with_computed
 from clausemill.llm.bagminhash import Bags, signatures
 from clausemill.llm.components import connected_components, unite
-from clausemill.llm.relational import skewed_join, stage_narrow, unused_name
+from clausemill.llm.relational import skewed_join, stage_narrow, unused_name, with_ids
 from clausemill.runtime import stage
 
 # In a tile, a text counts as one more row for each of these.
@@ -65,7 +65,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     """
     loser, place = unused_name(documents, "loser"), unused_name(documents, "place")
     losers = _classes(documents, likeness).where("node != component").select(F.col("node").alias(loser))
-    winners = documents.dropna(subset="doc_id").join(_shuffled(losers), F.col("doc_id") == F.col(loser), "left_anti")
+    winners = documents.dropna(subset="doc_id").join(losers, F.col("doc_id") == F.col(loser), "left_anti")
     numbered = winners.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
     return numbered.where(F.col(place) == 1).drop(place).union(documents.where(F.isnull("doc_id")))
 
@@ -84,8 +84,8 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
     followers = stage_narrow(_followers(bags.withColumnRenamed("first_id", "doc_id"), likeness), "followers")
     involved = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    texts = stage(texts.join(_shuffled(involved), "doc_id", "left_semi").distinct(), "candidate-texts")
-    compared = stage_narrow(_compared_with_leaders(followers, texts, likeness), "compared")
+    texts = stage(with_ids(texts, "doc_id", stage_narrow(involved, "candidates")).distinct(), "candidate-texts")
+    compared = stage(_compared_with_leaders(followers, texts, likeness), "compared")
     to_leaders = compared.where(F.col("similarity") >= likeness.threshold).select("doc_id", "leader")
     classes = connected_components(to_leaders.union(copies))
 
@@ -95,11 +95,6 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     return classes if remaining.isEmpty() else connected_components(classes.union(remaining))
 
 
-def _shuffled(ids: DataFrame) -> DataFrame:
-    """A list of ids grows with the corpus, so it meets the texts by the same plan at every size."""
-    return ids.hint("merge")
-
-
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Keep one byte of each component, a quarter of its size. Chance then adds under 0.4% to the agreement."""
     classes = character_classes()
