@@ -43,6 +43,7 @@ OPTION_HELP = {
     "weights": "SOURCE=WEIGHT pairs with commas between them; other sources are left out",
     "budget_share": "size of the mix, as a multiple of the words of all documents",
     "max_epochs": "most draws of one document",
+    "edited_share": "share of replaced words that a copy may have; sets the threshold and the bands to suit",
     "scale": "components are multiplied by this and rounded down",
 }
 
@@ -87,10 +88,17 @@ def dedup_lines(spark: SparkSession, documents: str, output: str, min_documents:
 
 
 def dedup_documents(
-    spark: SparkSession, documents: str, output: str, threshold: float = 0.8, bands: int = 32, band_rows: int = 6
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    threshold: float = 0.8,
+    bands: int = 32,
+    band_rows: int = 6,
+    edited_share: float = None,
 ) -> None:
     """Keep one document of each group of near copies. A lower threshold needs more bands or fewer rows in each."""
-    likeness = near_dedup.Likeness(threshold, bands=bands, band_rows=band_rows)
+    given = near_dedup.Likeness(threshold, bands=bands, band_rows=band_rows)
+    likeness = given if edited_share is None else near_dedup.Likeness.for_edits(edited_share)
     near_dedup.drop_near_duplicates(spark.read.parquet(documents), likeness).write.parquet(output)
 
 

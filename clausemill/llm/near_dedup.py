@@ -15,6 +15,8 @@ from clausemill.runtime import stage
 
 # In a tile, a text counts as one more row for each of these.
 _BYTES_PER_TILE_ROW = 4096
+# With this many, chance alone puts next to no documents into one bucket, even among billions.
+_MIN_BAND_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,30 @@ class Likeness:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.tile_rows) < 1:
             raise ValueError("The threshold must lie above 0 and at most at 1, and all sizes must be positive.")
 
+    @classmethod
+    def for_edits(cls, share: float, min_words: int = 50, miss_rate: float = 0.001) -> "Likeness":
+        """The strictest likeness that links a text of ``min_words`` or more to a copy with that ``share`` replaced.
+
+        A replaced word spoils every shingle that holds it, so the default threshold allows one word in 45, and 5%
+        need 0.57. The bands are made as long as they can be while missing ``miss_rate`` of the pairs at most.
+        """
+        usual = cls()
+        spoilt = share * min_words * usual.shingle_words / max(min_words - usual.shingle_words + 1, 1)
+        if not 0 <= spoilt < 1:
+            raise ValueError("The edited share cannot be negative, and must leave some shingles whole.")
+        threshold = (1 - spoilt) / (1 + spoilt)
+        misses = {rows: (1 - threshold**rows) ** (usual.components // rows) for rows in range(1, usual.components + 1)}
+        band_rows = max((rows for rows, missed in misses.items() if missed <= miss_rate), default=1)
+        return cls(threshold, bands=usual.components // band_rows, band_rows=band_rows)
+
     @property
     def components(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def component_bytes(self) -> int:
+        return -(-_MIN_BAND_BYTES // self.band_rows)
+
 
 def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id that a chain of near duplicates reaches) and ``kept`` for each row.
@@ -96,7 +118,7 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Keep one byte of each component, a quarter of its size. Chance then adds under 0.4% to the agreement."""
+    """Keep one byte of each component, or more in short bands. Chance then adds under 0.4% to the agreement."""
     classes = character_classes()
 
     def as_binary(matrix: np.ndarray) -> pa.Array:
@@ -105,8 +127,9 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     def sign(batch: pa.Array) -> list[pa.Array]:
         bags = Bags.of_shingles(batch, classes, likeness.shingle_words)
-        values = signatures(bags, likeness.components, likeness.seed)
-        return [as_binary(bags.digests()), as_binary(scramble(values.astype(np.uint64)).astype(np.uint8))]
+        values = scramble(signatures(bags, likeness.components, likeness.seed).astype(np.uint64))
+        kept = values.view(np.uint8).reshape(*values.shape, -1)[:, :, : likeness.component_bytes]
+        return [as_binary(bags.digests()), as_binary(kept.reshape(len(bags), -1))]
 
     return with_computed(texts, [F.col("text")], sign, "digest binary, signature binary", ["text"], 256 << 10)
 
@@ -117,7 +140,8 @@ def _followers(signed: DataFrame, likeness: Likeness) -> DataFrame:
     The leader is the member with the smallest hash: random, but mostly the same in all bands of a group. Two
     documents that share a bucket are thus a leader and its follower, or two followers of one leader.
     """
-    values = F.substr("signature", F.col("band") * likeness.band_rows + 1, F.lit(likeness.band_rows))
+    band_bytes = likeness.band_rows * likeness.component_bytes
+    values = F.substr("signature", F.col("band") * band_bytes + 1, F.lit(band_bytes))
     banded = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
     banded = banded.select("doc_id", F.xxhash64("band", values).alias("bucket"))
     leader = F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader")

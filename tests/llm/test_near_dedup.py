@@ -72,6 +72,22 @@ def test_classes_equal_those_of_all_pairs(many_tasks, likeness):
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_a_likeness_made_for_five_percent_of_edits_finds_all_such_copies_and_nothing_else(spark):
+    draw, notice, texts, expected = random.Random(2), words(20, 0), [], []
+    for n in range(200):
+        original = words([60, 100, 300, 900][n % 4], 10 + n) + notice
+        edits = len(original) * (1 + n % 5) // 100
+        evenly_spaced = [f"new{n}" if place % 20 == 10 else word for place, word in enumerate(original)]
+        expected += [len(texts)] * 3
+        texts += [original, edited(original, edits, draw), evenly_spaced]
+    likeness = Likeness.for_edits(0.05)
+    found = near_duplicate_classes(table(spark, list(enumerate(map(" ".join, texts)))), likeness).collect()
+    assert (round(likeness.threshold, 2), likeness.bands, likeness.band_rows) == (0.57, 64, 3)
+    assert [row.class_id for row in sorted(found)] == expected
+    with pytest.raises(ValueError, match="leave some shingles whole"):
+        Likeness.for_edits(0.2)
+
+
 def test_large_groups_of_exact_and_near_copies(spark):
     near, exact = " ".join(words(100, 4)), " ".join(words(100, 5))
     rows = [(n, [f"{near} {n}", exact, " ".join(words(20, 10 + n))][n % 3]) for n in range(4500)]
