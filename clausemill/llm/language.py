@@ -1,7 +1,7 @@
 """Language identification, word by word, with a linear-chain conditional random field."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,8 @@ from clausemill.llm.arrays import (
 )
 from clausemill.llm.crf import forward_backward
 from clausemill.llm.relational import stage_narrow
-from clausemill.operators.blocks import Blocks
 from clausemill.operators.skew import top_per_group
-from clausemill.runtime import collect_bounded
+from clausemill.runtime import collect_bounded, stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -36,7 +35,8 @@ _HASH_BITS = 16
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LONGEST_LEXICON_WORD = 40
 _WORDS_PER_RUN, _RUNS_PER_SEQUENCE = 40, 4
-_SEQUENCES_PER_BLOCK, _SEQUENCES_PER_TASK = 1024, 2048
+_SEQUENCES_TIMES_LANGUAGES, _SEQUENCES_PER_TASK = 2048, 512
+_MAX_GRADIENT_BYTES = 64 << 20
 _WORD_RATE, _TRANSITION_RATE, _PENALTY = 0.05, 0.5, 0.1
 _BATCH_BYTES_TIMES_LANGUAGES = 8 << 20
 
@@ -64,7 +64,7 @@ def fit_language_model(
     The sample is ``max_examples`` random rows with a language and a letter at most, taken from the languages in turn,
     with up to ``examples_per_language`` each. The id only seeds the draw. Documents are labelled as a whole, so each
     is divided into runs of words, and all runs are spliced into code-switched sequences, from which the transitions
-    are learnt too. The sequences stay on the executors. In each of the ``epochs``, Adagrad raises their conditional
+    are learnt too. The sequences stay on the cluster. In each of the ``epochs``, Adagrad raises their conditional
     likelihood once for each of the ``batches``, by a gradient that is summed over all tasks.
 
     Repeated rows count once, and other columns are ignored. Without any usable row the model knows no language,
@@ -77,8 +77,8 @@ def fit_language_model(
     width = (1 << _HASH_BITS) + sum(len(lexicon) + 1 for lexicon in lexicons)
     model = LanguageModel(languages, lexicons, *(np.zeros((count, size), np.float32) for size in (width, count)))
     if count > 1:
-        with _spliced(runs, n_runs, languages, lexicons, batches) as blocks:
-            _maximize_likelihood(model, blocks, [*range(batches)] * epochs)
+        max_tasks = max(_MAX_GRADIENT_BYTES // model.weights.nbytes, 1)
+        _maximize_likelihood(model, _spliced(runs, n_runs, batches, max_tasks) * epochs)
     return model
 
 
@@ -144,27 +144,6 @@ class _LetterWords:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
 
 
-@dataclass(frozen=True)
-class _Sequences:
-    """Labelled words end to end. ``codes`` names each one's distinct word, which ``owners`` pairs with ``features``."""
-
-    codes: np.ndarray
-    truth: np.ndarray
-    is_first: np.ndarray
-    owners: np.ndarray
-    features: np.ndarray
-
-    def add_gradients(self, model: LanguageModel, of_weights: np.ndarray, of_transitions: np.ndarray) -> None:
-        """The features and transitions that these words have, less those that the model expects of them."""
-        emissions = _emissions(model, self.owners, self.features).take(self.codes, axis=1)
-        posterior = forward_backward(emissions, np.exp(model.transitions), self.is_first)
-        for label, gradient in enumerate(of_weights):
-            errors = np.bincount(self.codes, (self.truth == label) - posterior.labels[label])
-            gradient += np.bincount(self.features, errors[self.owners], len(gradient))
-        np.add.at(of_transitions, (self.truth[:-1], self.truth[1:]), ~self.is_first[1:])
-        of_transitions -= posterior.moves
-
-
 def _training_runs(labelled: DataFrame, max_examples: int, per_language: int) -> tuple[DataFrame, int, list[str]]:
     """Every ``run`` of the sampled texts with its ``lang`` and a random ``lot``; their number; and their languages.
 
@@ -200,27 +179,14 @@ def _lexicons(runs: DataFrame, languages: list[str], size: int) -> list[pa.Array
     return [pa.array(listed.get(language, []), pa.string()) for language in languages]
 
 
-def _spliced(runs: DataFrame, n_runs: int, languages: list[str], lexicons: list[pa.Array], batches: int) -> Blocks:
-    """Blocks with the fields of ``_Sequences`` for each batch. Lots decide what goes together, not the partitioning."""
-    classes, names = character_classes(MARK), pa.array(languages)
+def _spliced(runs: DataFrame, n_runs: int, batches: int, max_tasks: int) -> list[DataFrame]:
+    """Batches of sequences, each a list of ``runs``. Lots decide what goes together, never the partitioning."""
     n_sequences = math.ceil(n_runs / _RUNS_PER_SEQUENCE)
-
-    def pack(rows: pa.RecordBatch) -> dict[int, tuple]:
-        block, numbers = {}, rows["sequence"].to_numpy() % batches
-        for number in np.unique(numbers).tolist():
-            sequences = rows["runs"].filter(numbers == number)
-            _, langs, texts = sequences.flatten().flatten()
-            words = _LetterWords(texts, classes)
-            if len(words.codes):
-                of_runs = (pc.index_in(langs, names), pc.list_parent_indices(sequences))
-                truth, sequence = (np.repeat(values.to_numpy(), np.diff(words.bounds)) for values in of_runs)
-                is_first = np.diff(sequence, prepend=-1) > 0
-                block[number] = (words.codes, truth, is_first, *_features(words.distinct, lexicons))
-        return block
-
     in_order = F.sort_array(F.collect_list(F.struct("lot", "lang", "run"))).alias("runs")
     spliced = runs.groupBy(F.pmod("lot", F.lit(n_sequences)).alias("sequence")).agg(in_order)
-    return Blocks(spliced.coalesce(math.ceil(n_sequences / _SEQUENCES_PER_TASK)), pack, _SEQUENCES_PER_BLOCK)
+    tasks = min(math.ceil(n_sequences / batches / _SEQUENCES_PER_TASK), max_tasks)
+    spliced = stage(spliced.coalesce(tasks), "language-sequences").coalesce(tasks)
+    return [spliced.where(F.col("sequence") % batches == number).select("runs") for number in range(batches)]
 
 
 def _features(words: pa.Array, lexicons: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
@@ -260,23 +226,45 @@ def _emissions(model: LanguageModel, owners: np.ndarray, features: np.ndarray) -
     return np.exp(np.maximum(scores - scores.max(axis=0), -30))
 
 
-def _maximize_likelihood(model: LanguageModel, blocks: Blocks, batch_numbers: list[int]) -> None:
+def _gradient(model: LanguageModel, sequences: pa.Array, classes: np.ndarray) -> np.ndarray | float:
+    """By language, the features and then the transitions that the sequences have, less those that the model expects."""
+    _, langs, texts = sequences.flatten().flatten()
+    words, (count, width) = _LetterWords(texts, classes), model.weights.shape
+    if not len(words.codes):
+        return 0.0
+    of_runs = (pc.index_in(langs, pa.array(model.languages)), pc.list_parent_indices(sequences))
+    truth, sequence = (np.repeat(values.to_numpy(), np.diff(words.bounds)) for values in of_runs)
+    is_first, (owners, features) = np.diff(sequence, prepend=-1) > 0, _features(words.distinct, model.lexicons)
+
+    emissions = _emissions(model, owners, features).take(words.codes, axis=1)
+    posterior = forward_backward(emissions, np.exp(model.transitions), is_first)
+    errors = (np.bincount(words.codes, (truth == label) - posterior.labels[label]) for label in range(count))
+    seen_moves = np.zeros((count, count))
+    np.add.at(seen_moves, (truth[:-1], truth[1:]), ~is_first[1:])
+    return np.hstack([[np.bincount(features, error[owners], width) for error in errors], seen_moves - posterior.moves])
+
+
+def _maximize_likelihood(model: LanguageModel, batches: list[DataFrame]) -> None:
+    """One step for each batch. A task returns one array of the model's size, whatever the length of its texts."""
+    classes, (count, width) = character_classes(MARK), model.weights.shape
     word_history, move_history = np.ones_like(model.weights), np.ones_like(model.transitions)
+    at_once = max(_SEQUENCES_TIMES_LANGUAGES // count, 1)
 
-    def gradients(step: tuple[dict, int], own_blocks: Iterable[dict[int, tuple]]) -> list[np.ndarray]:
-        current, number = LanguageModel(**step[0]), step[1]
-        sums = [np.zeros(current.weights.shape), np.zeros(current.transitions.shape)]
-        for block in own_blocks:
-            if number in block:
-                _Sequences(*block[number]).add_gradients(current, *sums)
-        return sums
+    def sum_gradients(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((count, width + count))
+        for part in parts:
+            for start in range(0, part.num_rows, at_once):
+                total += _gradient(model, part["runs"].slice(start, at_once), classes)
+        yield pa.record_batch({"gradient": [total.astype(np.float32).tobytes()]})
 
     def ascend(values: np.ndarray, gradient: np.ndarray, history: np.ndarray, rate: float) -> None:
         gradient = gradient - _PENALTY * values
         history += gradient**2
         values += rate * gradient / np.sqrt(history)
 
-    for batch_number in batch_numbers:
-        of_weights, of_transitions = blocks.total(gradients, (vars(model), batch_number))
+    for batch in batches:
+        of_tasks = batch.mapInArrow(sum_gradients, "gradient binary").collect()
+        summed = sum((np.frombuffer(row.gradient, np.float32) for row in of_tasks), np.zeros(count * (width + count)))
+        of_weights, of_transitions = np.hsplit(summed.reshape(count, -1), [width])
         ascend(model.weights, of_weights, word_history, _WORD_RATE)
         ascend(model.transitions, of_transitions, move_history, _TRANSITION_RATE)

@@ -78,7 +78,8 @@ def test_odd_rows(spark, model):
     long_text = speak("aa", 20_000, draw) + " " + speak("bb", 80_000, draw)
     cases = [(1, None, "und"), (2, "", "und"), (3, "12 + 3 \u0301 😀", "und"), (None, "zübernacht", "bb")]
     cases += [(4, "shapitu", "aa"), (4, "shapitu", "aa"), (5, long_text, "bb"), (6, "sha" * 100_000, "aa")]
-    found = rows_of(identify_languages(with_clashing_columns(table(spark, cases, SCHEMA)), model))
+    documents = with_clashing_columns(table(spark, cases, SCHEMA), "lang_pred", "score", "n_words", "lang_spans")
+    found = rows_of(identify_languages(documents, model))
     assert Counter((row["doc_id"], row["text"], row["lang_pred"]) for row in found) == Counter(cases)
     assert all((row["score"] == 0) == (row["lang_pred"] == "und") and row["score"] <= 1 for row in found)
     assert all(map(has_own_columns, found))
