@@ -19,9 +19,11 @@ from clausemill.llm.arrays import (
     whole_text,
     with_computed,
 )
-from clausemill.llm.relational import annotate, named, row_identity
+from clausemill.llm.relational import annotate, named, row_identity, shuffle_partitions
+from clausemill.runtime import stage
 
 _LAST_ID = 2**63 - 1
+_MIN_WITNESSED_DIGESTS = 4096
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 # A range of words is one number: its start in the upper 32 bits, and its length in the lower.
 # A piece has a digest if the corpus must decide about it, and ``repeats`` if its own batch already has.
@@ -29,7 +31,7 @@ _CHUNKS = "pieces array<struct<range: long, digest: long, context: long, repeats
 _WINDOWS = "pieces array<struct<range: long, digest: long, repeats: boolean>>"
 
 
-def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, min_words: int = 50, scout_every: int = 128) -> DataFrame:
     """Remove from each document the passages of ``min_words`` or more that a document with a smaller id has too.
 
     Texts are cut into chunks, a third of a passage long at most, at places that depend on the nearby words alone,
@@ -39,16 +41,21 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     stretches of chunks that occur in several contexts are the windows compared one by one, which finds the ends of
     a repeat to the word and spares shorter ones. Repeats inside one document are left alone.
 
+    Boilerplate never crowds a task. One document in ``scout_every`` is counted first, by partial aggregation, which
+    names an early holder of each of the commonest digests. All later holders are settled against that witness where
+    they lie, so about ``scout_every`` rows of such a digest are shuffled. The scouts never affect the result.
+
     Returns ``documents`` (``doc_id``, ``text``) with the remaining ``text``, ``removed_words`` and
     ``removed_spans``, the code point ranges of the original text, from 0 and end exclusive. Null and empty texts
     stay as they are. Rows with the same id count as one document, and all rows with a null id as the last one.
-    Texts of any length are read whole. An empty table gives no rows.
+    Texts of any length are read whole. The three columns replace any of the same name, and all others stay. An
+    empty table gives no rows.
     """
-    if min_words < 3:
-        raise ValueError("A passage must be at least three words long.")
-    classes = character_classes()
-    chunked = _with_ranges(documents, _judge_chunks(_chunks(documents, min_words)))
-    judged = _with_ranges(documents, _judge_windows(_windows(chunked, min_words)))
+    if min_words < 3 or scout_every < 1:
+        raise ValueError("A passage must be at least three words long, and some documents must be scouts.")
+    classes, witnesses = character_classes(), _witnesses(documents, min_words, scout_every)
+    chunked = _with_ranges(documents, _judge_chunks(_spread(_chunks(documents, min_words), witnesses)))
+    judged = _with_ranges(documents, _judge_windows(_spread(_windows(chunked, min_words), witnesses)))
 
     def cut_stretches(texts: pa.Array, ranges: pa.Array) -> list[pa.Array]:
         remaining, removed, spans = texts.to_pylist(), np.zeros(len(texts), np.int64), [[]] * len(texts)
@@ -149,16 +156,8 @@ def _chunks(documents: DataFrame, min_words: int) -> DataFrame:
     def chunk(texts: pa.Array, ids: pa.Array) -> list[pa.Array]:
         words = Words(texts, classes)
         gears, lengths = words.hashes(), np.diff(words.bounds)
-        bounds = chunk_bounds(gears, words.bounds, min_words // 3)
-        rows = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
-        matters = lengths[rows] >= min_words
-        chunks = _Ranges(rows, bounds[:-1] - words.bounds[rows], bounds[1:] - words.bounds[rows])[matters]
-        digests = hash_sequences(gears, np.diff(bounds)).view(np.int64)[matters]
-
-        around, origins = chunks.contexts(min_words, lengths), words.bounds[chunks.rows]
-        windows = _window_digests(gears, min_words)
-        opening, closing = windows[origins + around.starts], windows[origins + around.ends - min_words]
-        contexts = (scramble(opening + around.sizes.astype(np.uint64)) + closing).view(np.int64)
+        chunks, digests, contexts = _digested_chunks(words, gears, _window_digests(gears, min_words), min_words)
+        around = chunks.contexts(min_words, lengths)
         repeats = _has_earlier(contexts, ids.to_numpy()[chunks.rows])
 
         unsettled = np.flatnonzero(~repeats)
@@ -168,7 +167,21 @@ def _chunks(documents: DataFrame, min_words: int) -> DataFrame:
         return [_by_text(len(texts), asked, around[repeats].decided(True), chunks[doubted].decided(False))]
 
     identified = documents.select(*named(_identity()), "text")
-    return _spread(with_computed(identified, [whole_text("text"), F.col("doc_id")], chunk, _CHUNKS, ["text"]))
+    return _pieces(with_computed(identified, [whole_text("text"), F.col("doc_id")], chunk, _CHUNKS, ["text"]))
+
+
+def _digested_chunks(
+    words: Words, gears: np.ndarray, windows: np.ndarray, min_words: int
+) -> tuple[_Ranges, np.ndarray, np.ndarray]:
+    """The chunks of the texts that are long enough for a passage, their digests, and those of their contexts."""
+    lengths, bounds = np.diff(words.bounds), chunk_bounds(gears, words.bounds, min_words // 3)
+    rows = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
+    matters = lengths[rows] >= min_words
+    chunks = _Ranges(rows, bounds[:-1] - words.bounds[rows], bounds[1:] - words.bounds[rows])[matters]
+    around, origins = chunks.contexts(min_words, lengths), words.bounds[chunks.rows]
+    opening, closing = windows[origins + around.starts], windows[origins + around.ends - min_words]
+    contexts = scramble(opening + around.sizes.astype(np.uint64)) + closing
+    return chunks, hash_sequences(gears, np.diff(bounds)).view(np.int64)[matters], contexts.view(np.int64)
 
 
 def _judge_chunks(chunks: DataFrame) -> DataFrame:
@@ -214,7 +227,7 @@ def _windows(chunked: DataFrame, min_words: int) -> DataFrame:
     ranges = F.col("removed_spans")
     inputs = [whole_text(F.when(ranges.isNotNull(), F.col("text"))), F.col("doc_id"), ranges.repeated, ranges.doubted]
     identified = chunked.withColumns(_identity())
-    return _spread(with_computed(identified, inputs, list_windows, _WINDOWS, ["text", "removed_spans"]))
+    return _pieces(with_computed(identified, inputs, list_windows, _WINDOWS, ["text", "removed_spans"]))
 
 
 def _judge_windows(windows: DataFrame) -> DataFrame:
@@ -223,12 +236,60 @@ def _judge_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumn("repeats", F.coalesce("repeats", F.when(is_copy, True)))
 
 
-def _spread(listed: DataFrame) -> DataFrame:
-    """A row for each piece, shuffled by digest. Decided pieces pass by in groups of 1,024 words of their text."""
-    identity = _identity()
-    bypass = F.xxhash64(*identity, F.shiftright("range", 32 + 10))
-    pieces = listed.select(*identity, F.inline("pieces"))
-    return pieces.withColumn("digest", F.coalesce("digest", bypass)).repartition("digest")
+def _pieces(listed: DataFrame) -> DataFrame:
+    return listed.select(*_identity(), F.inline("pieces"))
+
+
+def _witnesses(documents: DataFrame, min_words: int, scout_every: int) -> DataFrame:
+    """The digests of the chunks and windows that most scouts have, each with the first of those scouts.
+
+    A window is its own context. The list has a fixed length, of at least one digest per shuffle partition. So it can
+    be broadcast, and no digest that it lacks holds much more than a partition's fair share of the scouts' pieces.
+    """
+    classes = character_classes()
+
+    def scout(texts: pa.Array) -> list[pa.Array]:
+        words = Words(texts, classes)
+        gears = words.hashes()
+        window_digests = _window_digests(gears, min_words)
+        chunks, digests, contexts = _digested_chunks(words, gears, window_digests, min_words)
+        counts = np.maximum(np.diff(words.bounds) - min_words + 1, 0)
+        rows = np.repeat(np.arange(len(texts)), counts)
+        windows = window_digests[words.bounds[rows] + places_in_runs(counts)].view(np.int64)
+        kinds = ((chunks.rows, digests, contexts), (rows, windows, windows))
+        return [_by_text(len(texts), *(pa.table(list(kind), names=["row", "digest", "context"]) for kind in kinds))]
+
+    identified = documents.select(_identity()["doc_id"].alias("doc_id"), "text")
+    scouts = identified.where(F.pmod(F.xxhash64("doc_id"), F.lit(scout_every)) == 0)
+    schema = "pieces array<struct<digest: long, context: long>>"
+    counted = (
+        with_computed(scouts, [whole_text("text")], scout, schema, ["text"])
+        .select("doc_id", F.inline("pieces"))
+        .groupBy("digest")
+        .agg(
+            F.expr("count(*) AS count"),
+            F.expr("min(doc_id) AS witness_id"),
+            F.expr("min_by(context, doc_id) AS witness_context"),
+            F.expr("min(context) != max(context) AS varies"),
+            F.expr("max(doc_id) AS last_id"),
+        )
+    )
+    commonest = counted.where("last_id > witness_id").orderBy(F.desc("count"), "digest").drop("count", "last_id")
+    return stage(commonest.limit(max(shuffle_partitions(documents), _MIN_WITNESSED_DIGESTS)), "witnesses")
+
+
+def _spread(pieces: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """Decide what the witnesses can, and shuffle the rest by digest. Decided pieces pass by, 1,024 words together.
+
+    A chunk that the scouts have in several contexts is in doubt wherever its witness does not settle it.
+    """
+    context = F.col("context" if "context" in pieces.columns else "digest")
+    is_copy = (F.col("doc_id") > F.col("witness_id")) & (context == F.col("witness_context"))
+    verdict = F.coalesce("repeats", F.when(is_copy, True).when(F.col("varies"), False))
+    heard = pieces.join(F.broadcast(witnesses), "digest", "left").withColumn("repeats", verdict).select(*pieces.columns)
+    bypass = F.xxhash64(*_identity(), F.shiftright("range", 32 + 10))
+    routed = heard.withColumn("digest", F.when(F.isnull("repeats"), F.col("digest")).otherwise(bypass))
+    return routed.repartition("digest")
 
 
 def _with_ranges(documents: DataFrame, pieces: DataFrame) -> DataFrame:

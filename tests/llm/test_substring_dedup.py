@@ -3,12 +3,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clausemill.llm.substring_dedup import (
     _chunks,
     _judge_chunks,
+    _spread,
     _windows,
     _with_ranges,
+    _witnesses,
     chunk_bounds,
     drop_repeated_passages,
 )
@@ -16,7 +19,7 @@ from tests.compare import rows_of
 from tests.llm.builders import has_own_columns, plan_of, table, with_clashing_columns, words
 
 
-def assert_equals_brute_force(spark, texts: list[list[str]], min_words: int, tasks: int) -> None:
+def assert_equals_brute_force(spark, texts: list[list[str]], min_words: int, tasks: int, **options) -> None:
     seen, expected = set(), {}
     for doc_id, text in enumerate(texts):
         windows = [tuple(text[start : start + min_words]) for start in range(len(text) - min_words + 1)]
@@ -24,7 +27,7 @@ def assert_equals_brute_force(spark, texts: list[list[str]], min_words: int, tas
         expected[doc_id] = ([word for place, word in enumerate(text) if place not in gone], len(gone))
         seen.update(windows)
     documents = table(spark, list(enumerate(map(" ".join, texts)))).repartition(tasks)
-    found = rows_of(drop_repeated_passages(documents, min_words))
+    found = rows_of(drop_repeated_passages(documents, min_words, **options))
     assert {row["doc_id"]: (row["text"].split(), row["removed_words"]) for row in found} == expected
 
 
@@ -68,6 +71,7 @@ def test_the_cut_words_equal_brute_force(many_tasks, min_words):
 
     texts = [[word for _ in range(draw.randint(0, 5)) for word in excerpt()] for _ in range(300)]
     assert_equals_brute_force(many_tasks, texts, min_words, tasks=5)
+    assert_equals_brute_force(many_tasks, texts, min_words, tasks=5, scout_every=3)
 
 
 @pytest.mark.parametrize(("min_words", "tasks"), [(4, 3), (9, 24), (50, 1), (50, 24)])
@@ -82,7 +86,9 @@ def test_edited_copies_and_periodic_texts_equal_brute_force(many_tasks, min_word
             text = text[:place] + words(draw.randint(0, 2), place) + text[place + draw.choice([0, 1, min_words]) :]
         return text
 
-    assert_equals_brute_force(many_tasks, [edited(draw.choice(originals)) for _ in range(300)], min_words, tasks)
+    texts = [edited(draw.choice(originals)) for _ in range(300)]
+    assert_equals_brute_force(many_tasks, texts, min_words, tasks)
+    assert_equals_brute_force(many_tasks, texts, min_words, tasks, scout_every=2)
 
 
 def test_copies_need_no_windows_and_no_digest_is_crowded(many_tasks):
@@ -94,6 +100,25 @@ def test_copies_need_no_windows_and_no_digest_is_crowded(many_tasks):
     assert max(asked[0].values()) <= 4 and asked[1].total() <= 4
 
 
+def test_a_passage_in_every_document_leaves_the_tasks_even(spark):
+    """With one document per batch, no batch can settle anything by itself, as among the batches of a huge corpus."""
+    session, passage = spark.newSession(), words(60, 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    texts = [[f"head{n}", *passage, f"tail{n}"] for n in range(1200)]
+    documents = table(session, list(enumerate(map(" ".join, texts)))).coalesce(4)
+    witnesses = _witnesses(documents, 50, scout_every=16)
+    chunks, first_scout = _spread(_chunks(documents, 50), witnesses), witnesses.agg(F.min("witness_id")).first()[0]
+    for pieces in (chunks, _spread(_windows(_with_ranges(documents, _judge_chunks(chunks)), 50), witnesses)):
+        placed = pieces.select("digest", F.spark_partition_id()).collect()
+        by_digest, by_task = (Counter(column) for column in zip(*placed))
+        assert max(by_digest.values()) <= first_scout + 1 < len(texts) / 10
+        assert max(by_task.values()) < 2 * len(placed) / 32
+    cleaned = drop_repeated_passages(documents, scout_every=16)
+    assert dict(cleaned.select("doc_id", "removed_words").collect()) == {n: 60 * (n > 0) for n in range(1200)}
+
+
 def test_the_texts_are_shuffled_once(many_tasks, sample_folder):
     cleaned = drop_repeated_passages(many_tasks.read.parquet(f"{sample_folder}/documents.parquet"))
     cleaned.collect()
@@ -106,7 +131,9 @@ def test_odd_rows(spark):
     cases += [(5, passage, ""), (5, passage, ""), (5, "own", "own"), (None, passage, "")]
     cases += [(6, f"{inner} {inner}", f"{inner} {inner}"), (7, long_text, long_text), (8, long_text, "")]
     cases += [(9, "ha " * 500, "ha " * 500), (10, "ha " * 400, " ")]
-    found = rows_of(drop_repeated_passages(with_clashing_columns(table(spark, [case[:2] for case in cases]))))
+    documents = with_clashing_columns(table(spark, [case[:2] for case in cases]), "removed_words", "removed_spans")
+    found = rows_of(drop_repeated_passages(documents))
+    assert all((row["removed_words"] > 0) == (row["removed_spans"] != []) for row in found)
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter((case[0], case[2]) for case in cases)
     assert all(map(has_own_columns, found))
 
