@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from clausemill.functions.vectors import is_searchable
 from clausemill.llm.arrays import places_in_runs, with_computed
 from clausemill.llm.components import connected_components, unite
 from clausemill.llm.relational import annotate, running_totals, skewed_join, stage_narrow
+from clausemill.llm.shelf import Shelf
 from clausemill.runtime import stage
 
 # Axes are found within this many leading components, which bounds the covariance matrix. Any axes are correct.
@@ -20,6 +22,7 @@ _MAX_AXIS_COMPONENTS = 1024
 _FAN_OUT_BITS = 3
 _LEAF_ROWS = 256
 _ROUNDING_MARGIN = 1e-6
+_LINKS = "point struct<one: long, two: long>, first_id long, root_id long, partners long"
 
 
 def embedding_components(
@@ -30,8 +33,9 @@ def embedding_components(
     Unit vectors are projected on the corpus's leading principal axes, which never lengthens a distance, and
     sorted by their cells in a grid as wide as the largest distance of a link. Intervals of that order are joined
     recursively, skipping those whose bounding boxes are too far apart: by Spark down to blocks of ``block_rows``,
-    and inside tasks below that. Cosines are exact, in double precision. A task returns counts and a spanning
-    forest instead of pairs, and equal vectors are compared once for all their copies.
+    and inside tasks below that. A task holds one block and reads its partners from the shared folder, one at a
+    time, so the shuffle grows with the vectors and not with the pairs of blocks. Cosines are exact, in double
+    precision. A task returns counts and a spanning forest instead of pairs, and equal vectors are compared once.
 
     ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Returns for each row ``vec_id``, ``n_links`` (other
     rows linked directly), ``component_id`` (the smallest id reachable) and ``kept``. Rows with a null id or label,
@@ -55,15 +59,9 @@ def embedding_components(
     )
     points = stage(points, "distinct-vectors")
     ordered = stage_narrow(_grid_order(points, grid_dimensions, reach, block_rows), "grid-order")
-    sides = _close_blocks(ordered, grid_dimensions, reach)
-    sides = sides.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    tiles = ordered.join(points.drop("space"), "point").join(sides, ["space", "block"])
-
-    def join_tile(table: pa.Table) -> pa.Table:
-        return _join_tile(table.sort_by("place"), threshold, reach)
-
-    schema = "point struct<one: long, two: long>, first_id long, root_id long, partners long"
-    found = stage(tiles.groupBy("space", "left", "right").applyInArrow(join_tile, schema), "vector-links")
+    close = stage_narrow(_close_blocks(ordered, grid_dimensions, reach).where("left < right"), "close-blocks")
+    blocks = ordered.join(points.drop("space"), "point")
+    found = stage(_join_blocks(blocks, close, threshold, reach), "vector-links")
 
     partners = found.groupBy("point").agg(F.sum("partners").alias("partners"))
     degrees = points.join(partners, "point", "left").select(
@@ -181,20 +179,66 @@ def close_intervals(positions: np.ndarray, left: range, right: range, reach: flo
         yield from close_intervals(positions, *part, reach)
 
 
-def _join_tile(tile: pa.Table, threshold: float, reach: float) -> pa.Table:
-    """For each point with a link between the tile's two blocks: the rows linked to it, and one point it reaches."""
-    size, copies = tile.num_rows, tile["count"].to_numpy()
-    vectors = _unit_vectors(tile["embedding"], len(tile["embedding"][0]))
-    positions = flat_values(tile["position"])[0].reshape(size, -1).astype(np.float64)
-    blocks = tile["block"].to_numpy()
-    second = int(np.searchsorted(blocks, blocks[-1]))
-    partners, roots = np.zeros(size, np.int64), np.arange(size)
-    for left, right in close_intervals(positions, range(second or size), range(second, size), reach):
+def _join_blocks(blocks: DataFrame, close: DataFrame, threshold: float, reach: float) -> DataFrame:
+    """The links within each block and between the ``close`` ones. Either block of a pair hosts it, in turn."""
+    host = F.when((F.col("left") + F.col("right")) % 2 == 0, F.col("left")).otherwise(F.col("right"))
+    visits = close.select("space", host.alias("block"), (F.col("left") + F.col("right") - host).alias("guest"))
+    guests = blocks.join(visits.select("space", F.col("guest").alias("block")).distinct(), ["space", "block"])
+    marked = guests.repartition("space", "block").withColumn("shelf_mark", F.xxhash64("space", "block"))
+    shelf = None if close.isEmpty() else Shelf.stock(marked.drop("space", "block"), "vector-blocks")
+
+    def join_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        own = _Block.of(rows.filter(rows["shelf_mark"].is_null()))
+        yield from _links(own, range(len(own)), range(len(own)), threshold, reach)
+        for shelf_mark in rows["shelf_mark"].drop_null().to_pylist():
+            both = own + _Block.of(shelf.read(shelf_mark))
+            yield from _links(both, range(len(own)), range(len(own), len(both)), threshold, reach)
+
+    invitations = visits.select("space", "block", F.xxhash64("space", "guest").alias("shelf_mark"))
+    hosts = blocks.unionByName(invitations, allowMissingColumns=True).groupBy("space", "block")
+    return hosts.applyInArrow(join_block, _LINKS)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Points in grid order: the two halves of their digests, their smallest ids, copies, vectors and positions."""
+
+    digests: np.ndarray
+    first_ids: np.ndarray
+    copies: np.ndarray
+    vectors: np.ndarray
+    positions: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Block":
+        rows = rows.sort_by("place")
+        return cls(
+            np.column_stack([half.to_numpy() for half in rows["point"].flatten()]),
+            rows["first_id"].to_numpy(),
+            rows["count"].to_numpy(),
+            _unit_vectors(rows["embedding"], len(rows["embedding"][0])),
+            flat_values(rows["position"])[0].reshape(rows.num_rows, -1).astype(np.float64),
+        )
+
+    def __len__(self) -> int:
+        return len(self.copies)
+
+    def __add__(self, other: "_Block") -> "_Block":
+        return _Block(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
+
+def _links(points: _Block, one: range, other: range, threshold: float, reach: float) -> Iterator[pa.RecordBatch]:
+    """For each point with a link between two intervals: the rows linked to it, and one point that it reaches."""
+    partners, roots, vectors = np.zeros(len(points), np.int64), np.arange(len(points)), points.vectors
+    for left, right in close_intervals(points.positions, one, other, reach):
         is_link = vectors[left.start : left.stop] @ vectors[right.start : right.stop].T >= threshold
         ones, others = np.divmod(np.flatnonzero(np.triu(is_link, 1) if left == right else is_link), len(right))
         ones, others = ones + left.start, others + right.start
-        np.add.at(partners, ones, copies[others])
-        np.add.at(partners, others, copies[ones])
+        np.add.at(partners, ones, points.copies[others])
+        np.add.at(partners, others, points.copies[ones])
         unite(roots, ones, others)
-    columns = [tile["point"], tile["first_id"], tile["first_id"].take(roots), partners]
-    return pa.table(columns, names=["point", "first_id", "root_id", "partners"]).filter(partners > 0)
+    if len(linked := np.flatnonzero(partners)):
+        digests = pa.StructArray.from_arrays(list(points.digests[linked].T), ["one", "two"])
+        columns = [digests, points.first_ids[linked], points.first_ids[roots[linked]], partners[linked]]
+        yield pa.record_batch(columns, names=["point", "first_id", "root_id", "partners"])

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from clausemill.llm.embedding_dedup import close_intervals, embedding_components
-from tests.llm.builders import smallest_reachable, table, with_clashing_columns
+from tests.llm.builders import shuffled_bytes, smallest_reachable, table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -27,6 +27,26 @@ def test_links_and_components_equal_those_of_all_pairs(many_tasks, width, block_
     ]
 
 
+def test_the_shuffle_does_not_grow_with_the_pairs_of_blocks(spark):
+    vectors = np.random.default_rng(0).normal(size=(6000, 64))
+    rows = table(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    costs = []
+    for block_rows in (3000, 200):
+        before = shuffled_bytes(spark)
+        assert embedding_components(rows, block_rows=block_rows).where("kept").count() == 6000
+        costs.append(shuffled_bytes(spark) - before)
+    assert 0 < costs[1] < 1.2 * costs[0]
+
+
+def test_cosines_on_either_side_of_the_threshold(spark):
+    def at(cosine: float) -> list[float]:
+        return [cosine, math.sqrt(1 - cosine**2)]
+
+    rows = [(1, at(1), 1), (2, at(0.98 + 1e-12), 1), (3, at(1), 2), (4, at(0.98 - 1e-12), 2)]
+    found = embedding_components(table(spark, rows, SCHEMA.replace("float", "double")), block_rows=1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_distant_intervals_are_skipped():
     positions = np.random.default_rng(0).uniform(0, 4, (20_000, 2))
     positions = positions[np.lexsort(np.floor(positions / 0.2).T[::-1])]
