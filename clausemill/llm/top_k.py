@@ -1,13 +1,18 @@
 """Exact top-k search by integer inner product, with MaxScore (Turtle and Flood, 1995) over a sharded index."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clausemill.functions.batches import flat_values
 from clausemill.functions.vectors import is_finite
+from clausemill.llm.relational import shuffle_partitions
+from clausemill.llm.shelf import Shelf
 from clausemill.operators.skew import top_per_group
 from clausemill.runtime import stage
 
@@ -15,6 +20,8 @@ from clausemill.runtime import stage
 _MAX_SCORE = 2**62
 _FIRST_SEGMENT_ROWS, _SEGMENT_GROWTH = 1024, 8
 _ENTRIES = "array<struct<term: bigint, weight: bigint>>"
+# A stored segment has a row for each term, and one row with nothing but the ids of its vectors.
+_POSTINGS = "term long, rows array<int>, weights array<long>, ids array<long>, segment long, shelf_mark long"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -38,9 +45,11 @@ def search_top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` (``query_id``) and ``vectors`` (``vec_id``) have ``terms``, a map from integer terms to integer
-    weights of either sign. The vectors are dealt into shards of about ``shard_rows``, each with its own inverted
-    index, and the queries into blocks of about ``block_queries``. Every block searches every shard, so neither
-    side has to fit in memory, and the shards' best ``k`` are merged.
+    weights of either sign. The vectors are dealt into shards of about ``shard_rows``, whose inverted indexes are
+    built once and stored in the shared folder. A task holds about ``block_queries`` queries and reads shard after
+    shard, so that each one raises the thresholds for the next. Where the blocks are too few to fill the cluster,
+    several tasks divide a block's shards, and their best ``k`` are merged. Neither side has to fit in memory, and
+    no vector is shuffled once per block.
 
     Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. A vector that shares no
     term with the query, such as an empty one, scores 0. Rows with a null id, map or weight take no part. An id
@@ -50,36 +59,46 @@ def search_top_k(
     if min(k, shard_rows, block_queries) < 1:
         raise ValueError("The number of hits and all sizes must be positive.")
     queries, vectors = _one_per_id(queries, "query_id"), _one_per_id(vectors, "vec_id")
-    shards = max(math.ceil(vectors.count() / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shelf, shards = _index(vectors, max(math.ceil(vectors.count() / shard_rows), cores))
     blocks = max(math.ceil(queries.count() / block_queries), 1)
+    lanes = max(min(math.ceil(max(cores, shuffle_partitions(queries)) / blocks), len(shards)), 1)
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    def search_shards(block: pa.Table) -> pa.Table:
+        own_shards = shards[block["task"][0].as_py() % lanes :: lanes]
+        segments = (segment for shard in own_shards for segment in _segments(shelf.read(shard)))
+        return _search(block, segments, k, exclude_own_id)
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, exclude_own_id)
-
-    asking = queries.select("*", every(shards).alias("shard"), own(blocks).alias("block")).groupBy("shard", "block")
-    indexed = vectors.select("*", own(shards).alias("shard"), every(blocks).alias("block")).groupBy("shard", "block")
-    hits = asking.cogroup(indexed).applyInArrow(search_shard, "query_id long, vec_id long, score long")
+    first_task = _lot(blocks) * lanes
+    asking = queries.withColumn("task", F.explode(F.sequence(first_task, first_task + lanes - 1)))
+    tasks = asking.repartitionById(blocks * lanes, "task").groupBy("task")
+    hits = tasks.applyInArrow(search_shards, "query_id long, vec_id long, score long")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def postings_of(vectors: pa.Table) -> pa.Table:
+    """Rows of ``id`` and ``entries``, inverted into the stored form of a ``Segment``."""
+    terms, weights, sizes = _entries(vectors)
+    order = np.argsort(terms, kind="stable")
+    distinct, starts = np.unique(terms[order], return_index=True)
+    bounds = np.append(starts, len(order)).astype(np.int32)
+    lists = {"rows": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), "weights": weights}
+    lists = {name: pa.ListArray.from_arrays(bounds, values[order]) for name, values in lists.items()}
+    parts = [pa.table({"term": distinct, **lists}), pa.table({"ids": [vectors["id"].to_numpy()]})]
+    return pa.concat_tables(parts, promote_options="default")
+
+
 class Segment:
     """An inverted index of some vectors: for each term, the ascending rows that have it and their weights."""
 
-    def __init__(self, table: pa.Table):
-        self.ids = table["id"].to_numpy()
-        terms, weights, sizes = _entries(table)
-        order = np.argsort(terms, kind="stable")
-        self.terms, starts = np.unique(terms[order], return_index=True)
-        self.rows = np.split(np.repeat(np.arange(len(sizes)), sizes)[order], starts[1:])
-        self.weights = np.split(weights[order], starts[1:])
-        self.extremes = np.array([pick.reduceat(weights[order], starts) for pick in (np.minimum, np.maximum)])
+    def __init__(self, postings: pa.Table):
+        self.ids = flat_values(postings["ids"])[0]
+        postings = postings.filter(postings["term"].is_valid())
+        (rows, bounds), (weights, _) = flat_values(postings["rows"]), flat_values(postings["weights"])
+        self.terms = postings["term"].to_numpy()
+        self.rows, self.weights = np.split(rows.astype(np.int64), bounds[1:-1]), np.split(weights, bounds[1:-1])
+        self.extremes = np.array([pick.reduceat(weights, bounds[:-1]) for pick in (np.minimum, np.maximum)])
         self.postings_read = 0
 
     def at_least(self, threshold: int, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,23 +147,47 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return terms, weights, lists.value_lengths().to_numpy()
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    """A query meets ever larger segments, so that the small ones raise its threshold for the large ones."""
-    hits = [np.empty((3, 0), np.int64)]
-    if block.num_rows and shard.num_rows:
+def _lot(count: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+
+def _index(vectors: DataFrame, count: int) -> tuple[Shelf, list[int]]:
+    """Store the indexes of ``count`` shards, and list the shards that hold anything.
+
+    A shard's segments grow, so that the small ones raise a query's threshold for the large ones.
+    """
+
+    def index_shard(shard: pa.Table) -> pa.Table:
         segments, start, size = [], 0, _FIRST_SEGMENT_ROWS
         while start < shard.num_rows:
-            segments.append(Segment(shard.slice(start, size)))
+            postings = postings_of(shard.slice(start, size))
+            for name, value in {"segment": start, "shelf_mark": shard["shard"][0].as_py()}.items():
+                postings = postings.append_column(name, pa.repeat(value, postings.num_rows))
+            segments.append(postings)
             start, size = start + size, size * _SEGMENT_GROWTH
-        all_terms, all_weights, sizes = _entries(block)
-        terms_of, weights_of = (np.split(values, np.cumsum(sizes)[:-1]) for values in (all_terms, all_weights))
-        for query_id, terms, weights in zip(block["id"].to_numpy(), terms_of, weights_of):
-            ids = scores = np.empty(0, np.int64)
-            for segment in segments:
-                new_ids, new_scores = segment.at_least(scores[-1] if len(scores) == k else -_MAX_SCORE, terms, weights)
-                allowed = (new_ids != query_id) | (not exclude_own_id)
-                ids, scores = np.append(ids, new_ids[allowed]), np.append(scores, new_scores[allowed])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-            hits.append(np.array([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
+        return pa.concat_tables(segments)
+
+    sharded = vectors.withColumn("shard", _lot(count))
+    indexes = sharded.repartitionById(count, "shard").groupBy("shard").applyInArrow(index_shard, _POSTINGS)
+    filled = sorted(row.shard for row in sharded.select("shard").distinct().collect())
+    return Shelf.stock(indexes, "inverted-index"), filled
+
+
+def _segments(shard: pa.Table) -> Iterator[Segment]:
+    for start in np.unique(shard["segment"].to_numpy()):
+        yield Segment(shard.filter(pc.equal(shard["segment"], start)))
+
+
+def _search(block: pa.Table, segments: Iterable[Segment], k: int, exclude_own_id: bool) -> pa.Table:
+    """The best ``k`` of each query over all segments. Its threshold is the lowest score among them so far."""
+    query_ids, (all_terms, all_weights, sizes) = block["id"].to_numpy(), _entries(block)
+    terms_of, weights_of = (np.split(values, np.cumsum(sizes)[:-1]) for values in (all_terms, all_weights))
+    best = [np.empty((2, 0), np.int64)] * len(query_ids)
+    for segment in segments:
+        for query, (query_id, terms, weights) in enumerate(zip(query_ids, terms_of, weights_of)):
+            threshold = best[query][1, -1] if best[query].shape[1] == k else -_MAX_SCORE
+            found = np.array(segment.at_least(threshold, terms, weights))
+            ids, scores = hits = np.hstack([best[query], found[:, (found[0] != query_id) | (not exclude_own_id)]])
+            best[query] = hits[:, np.lexsort((ids, -scores))[:k]]
+    askers = np.repeat(query_ids, [hits.shape[1] for hits in best])
+    return pa.table([askers, *np.hstack(best)], names=["query_id", "vec_id", "score"])

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clausemill.llm.top_k import Segment, quantize, search_top_k
-from tests.llm.builders import table, with_clashing_columns
+from clausemill.llm.top_k import Segment, postings_of, quantize, search_top_k
+from tests.llm.builders import shuffled_bytes, table, with_clashing_columns
 
 SCHEMA = "vec_id long, terms map<int, long>"
 
@@ -16,7 +16,7 @@ def sparse(matrix: np.ndarray) -> list[tuple]:
 
 def segment_of(matrix: np.ndarray) -> Segment:
     entries = [[{"term": term, "weight": weight} for term, weight in terms] for _, terms in sparse(matrix)]
-    return Segment(pa.table({"id": range(len(matrix)), "entries": entries}))
+    return Segment(postings_of(pa.table({"id": range(len(matrix)), "entries": entries})))
 
 
 @pytest.mark.parametrize("largest, density, query_sign", [(1000, 1.0, 1), (2, 0.2, 1), (5, 0.5, -1)])
@@ -35,6 +35,17 @@ def test_hits_equal_those_of_scoring_everything(spark, largest, density, query_s
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_many_shards_and_blocks_find_the_same_and_shuffle_no_more(spark):
+    vectors = table(spark, sparse(np.random.default_rng(0).integers(-500, 500, (6000, 16))), SCHEMA)
+    queries = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    results, costs = [], []
+    for sizes in ({}, {"shard_rows": 400, "block_queries": 4}):
+        before = shuffled_bytes(spark)
+        results.append(sorted(search_top_k(queries, vectors, **sizes).collect()))
+        costs.append(shuffled_bytes(spark) - before)
+    assert results[0] == results[1] and 0 < costs[1] < 1.2 * costs[0]
+
+
 def test_postings_of_non_essential_terms_are_only_probed():
     draw = np.random.default_rng(0)
     matrix = np.hstack([draw.integers(1, 4, (5000, 6)), 100 * (draw.random((5000, 2)) < 0.01)])
