@@ -31,7 +31,8 @@ def encode_texts(rows: DataFrame, vocabulary: "Vocabulary", window: int = WINDOW
 
     The text passes through the transducer ``window`` bytes at a time, so that its working memory is the same for
     any length of text or word. The strings of added tokens become those tokens. A null or empty text has no
-    tokens. Rows are encoded independently and without a shuffle; an empty table gives no rows.
+    tokens. Rows are encoded independently and without a shuffle. An earlier ``token_ids`` is replaced too, all other
+    columns stay, and an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
@@ -44,6 +45,7 @@ def decode_tokens(rows: DataFrame, vocabulary: "Vocabulary", window: int = WINDO
     """Replace ``token_ids`` by ``text``, special tokens included.
 
     Bytes that are no UTF-8 become U+FFFD. Null and unknown ids are skipped, and a null list is the empty text.
+    An earlier ``text`` is replaced too, and all other columns stay.
     """
 
     def decode(token_ids: pa.Array) -> list[pa.Array]:

@@ -23,7 +23,8 @@ def drop_shared_lines(
     Returns ``documents`` (``doc_id``, ``text``) with the remaining ``text``, ``n_lines`` (before dropping) and
     ``n_dropped``. A null or empty text is one empty line and stays as it is; a text that loses all lines becomes
     empty. Rows with the same id count as one document, and so do all rows with a null id, which is never the
-    smallest. Texts of any length are read whole. An empty table gives no rows.
+    smallest. Texts of any length are read whole. The two counts replace columns of the same name, and all others
+    stay. An empty table gives no rows.
     """
     identity = row_identity()
     stripped = documents.select(*named(identity), F.posexplode(_lines()).alias("position", "line")).withColumn(

@@ -38,7 +38,8 @@ def mix_sources(
     (size times draws) and ``positions`` (the draws' places in the stream, from 0). The result depends on the rows
     and ``seed`` alone. A null source is a source, and a null or empty text has size 0. Rows that agree in id,
     source and text, null ids included, all count and are drawn together. Equal finish times are ordered by the
-    shuffle. An empty table gives no rows.
+    shuffle. A text of any length is counted and drawn whole. The five columns replace any of the same name, and all
+    others stay. An empty table gives no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and a mix needs at least one epoch.")

@@ -28,7 +28,8 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = 16, gro
 
     Returns ``documents`` (``doc_id``, ``text``) with the three columns. A null text or group counts as empty.
     Within a group, slots follow the ids, null first, and each repeated row has its own. With fewer groups than
-    shards, the last shards stay empty. An empty table gives no rows.
+    shards, the last shards stay empty. A text of any length stays whole, even if it outweighs a shard's share. The
+    three columns replace any of the same name, and all others stay. An empty table gives no rows.
     """
     if not 1 <= shards <= MAX_SHARDS or row_overhead < 1:
         raise ValueError(f"Ask for 1 to {MAX_SHARDS:,} shards and an overhead of at least one byte a row.")

@@ -51,3 +51,10 @@ def plan_of(rows: DataFrame) -> str:
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", plan_of(rows)))
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all tasks of the application have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -90,7 +90,7 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library, window):
 
 def test_odd_rows(spark, vocabulary, library):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "a long text " * 250_000)]
-    encoded = encode_texts(with_clashing_columns(table(spark, rows)), vocabulary)
+    encoded = encode_texts(with_clashing_columns(table(spark, rows), "token_ids"), vocabulary)
     found = rows_of(encoded)
     assert Counter((row["doc_id"], *row["token_ids"]) for row in found) == Counter(
         (doc_id, *library.encode(text or "").ids) for doc_id, text in rows

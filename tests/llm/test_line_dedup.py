@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from clausemill.llm.line_dedup import drop_shared_lines
@@ -21,7 +22,8 @@ def test_keys_first_holders_and_odd_rows(spark):
         (8, long_text, long_text, 30_000, 0),
         (9, long_text + "\nthe end", "the end", 30_001, 30_000),
     ]
-    cleaned = drop_shared_lines(with_clashing_columns(table(spark, [case[:2] for case in cases])))
+    documents = with_clashing_columns(table(spark, [case[:2] for case in cases]), "n_lines", "n_dropped")
+    cleaned = drop_shared_lines(documents)
     found = rows_of(cleaned)
     assert Counter((row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in found) == Counter(
         (case[0], *case[2:]) for case in cases
@@ -29,6 +31,20 @@ def test_keys_first_holders_and_odd_rows(spark):
     assert all(map(has_own_columns, found)) and not runs_python(cleaned)
 
 
+def test_the_kept_lines_equal_those_of_a_plain_loop(many_tasks):
+    draw, first_holders, rows, expected = random.Random(0), {}, [], {}
+    stems = ["", "short", "nine long", "ten chars.", "État des lieux", *(f"Sentence number {n}" for n in range(400))]
+    for doc_id in range(300):
+        cased = [draw.choice([str, str.upper, str.lower])(stem) for stem in draw.choices(stems, k=draw.randint(1, 8))]
+        lines = [draw.choice(["", " ", "\t", "\u00a0"]) + line + draw.choice(["", "\r", "\x0b "]) for line in cased]
+        keys = [line.encode().strip().lower().decode() for line in lines]
+        stays = [len(key) < 10 or first_holders.setdefault(key, doc_id) == doc_id for key in keys]
+        rows.append((doc_id, "\n".join(lines)))
+        expected[doc_id] = ("\n".join(line for line, kept in zip(lines, stays) if kept), len(lines), stays.count(False))
+    found = drop_shared_lines(table(many_tasks, rows[::-1])).collect()
+    assert {row.doc_id: (row.text, row.n_lines, row.n_dropped) for row in found} == expected
+
+
 def test_a_threshold_counts_documents_and_a_hot_line_goes_everywhere(many_tasks):
     rows = [(n, f"on every page\nin a pair {n // 2}\nin a pair {n // 2}") for n in range(2000)]
     cleaned = drop_shared_lines(table(many_tasks, rows), min_documents=3, keep_first=False)

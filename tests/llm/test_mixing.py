@@ -1,6 +1,10 @@
+import heapq
+import struct
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+import xxhash
 
 from clausemill.llm.mixing import mix_sources, mixed_stream
 from tests.compare import rows_of
@@ -45,6 +49,32 @@ def test_the_stream_is_in_order_of_finish_time_and_repeats_only_after_a_whole_pa
     assert finishes == sorted(finishes)
 
 
+def chained_hash(*fields: bytes | None) -> int:
+    """Spark's ``xxhash64``: each field that is not null is hashed with the hash so far as its seed."""
+    value = 42
+    for field in fields:
+        value = value if field is None else xxhash.xxh64_intdigest(field, value)
+    return value - (value >> 63 << 64)
+
+
+def test_the_stream_equals_that_of_a_plain_fair_queue(mix):
+    def queue(source: str | None, target: float):
+        draws = []
+        for epoch in (1, 2):
+            for doc_id, _, text in (row for row in ROWS if row[1] == source):
+                size = len(text.split())
+                numbers = map(struct.pack, ("<i", "<i", "<q", "<q"), (0, epoch, doc_id, chained_hash(text.encode())))
+                lot = chained_hash(*numbers, source and source.encode(), struct.pack("<q", size))
+                draws.append((epoch, lot, doc_id, size))
+        draws.sort()
+        return [(served / target, *draw[1:]) for served, draw in zip(accumulate(draw[3] for draw in draws), draws)]
+
+    targets, budget = {row["source"]: row["target"] for row in mix}, 1.5 * sum(len(row[2].split()) for row in ROWS)
+    merged = list(heapq.merge(*(queue(*source) for source in targets.items())))
+    expected = [draw[2] for draw, spent in zip(merged, accumulate(draw[3] for draw in merged)) if spent <= budget]
+    assert sorted((place, row["doc_id"]) for row in mix for place in row["positions"]) == list(enumerate(expected))
+
+
 def test_the_mix_does_not_depend_on_order_or_partitioning(spark, mix):
     again = mix_sources(table(spark, ROWS[::-1], SCHEMA).repartition(5), (5, 2, 1), budget_share=1.5, max_epochs=2)
     assert sorted(rows_of(again), key=lambda row: row["doc_id"]) == mix
@@ -53,7 +83,7 @@ def test_the_mix_does_not_depend_on_order_or_partitioning(spark, mix):
 def test_named_weights_and_odd_rows(spark):
     rows = [(1, "a", None), (2, "a", ""), (None, "a", "x\u00a0y z"), (3, None, "x " * 200_000), (4, "other", "x y")]
     rows += [(5, "a", "twice the same")] * 2 + [(6, "blank", " \r\n")]
-    documents = with_clashing_columns(table(spark, rows, SCHEMA))
+    documents = with_clashing_columns(table(spark, rows, SCHEMA), "size", "source_size", "target", "taken", "positions")
     mixed = mix_sources(documents, {"a": 0.7, None: 0.3, "blank": 1})
     found = rows_of(mixed)
     assert Counter((row["doc_id"], row["size"], row["taken"]) for row in found) == Counter(

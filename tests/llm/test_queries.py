@@ -5,11 +5,13 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from clausemill.llm import queries, queries_sql
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.llm.builders import table
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,16 @@ def test_a_query_equals_its_sql(spark, sample_folder, query, sql):
     assert_same_rows(rows_of(query(spark, sample_folder)), run_sql(sample_folder, sql))
 
 
+def test_embedding_components_equal_their_sql_on_a_table_with_many_links(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(30, 16))[draw.integers(0, 30, 400)] + draw.normal(0, 0.15, (400, 16))
+    rows = [(n, vector, n % 2) for n, vector in enumerate(vectors.tolist())]
+    table(spark, rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = rows_of(queries.dedup_embeddings(spark, str(tmp_path)))
+    assert 100 < sum(row["n_links"] > 0 for row in found) < 400
+    assert_same_rows(found, run_sql(str(tmp_path), queries_sql.EMBEDDING_COMPONENTS))
+
+
 def test_url_rules_equal_their_sql_and_reputation_decides_the_rest(spark, sample_folder):
     judged = queries.filter_urls(spark, sample_folder)
     ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")

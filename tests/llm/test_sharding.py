@@ -64,7 +64,7 @@ def _slots(file: Path) -> list[int]:
 
 def test_odd_rows_and_fewer_groups_than_shards(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (3, "other"), (4, "long " * 300_000)]
-    found = rows_of(assign_shards(with_clashing_columns(table(spark, rows)), 40))
+    found = rows_of(assign_shards(with_clashing_columns(table(spark, rows), "size", "shard", "slot"), 40))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     assert sorted(checked_loads(found)) == list(range(5)) and all(map(has_own_columns, found))
 
