@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant
-from clausemill.llm.relational import annotate, named, row_identity, running_totals, unused_name
+from clausemill.llm.relational import named, row_identity, running_totals, unused_name
 from clausemill.runtime import stage
 
 MAX_SHARDS = 1024
@@ -24,7 +24,7 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = 16, gro
     that keep this capacity, the most even ones are taken.
 
     Spark sorts and sums. The search reads only the largest groups and those near a cut: a number that grows with
-    the square of ``shards``, hence ``MAX_SHARDS``, but not with the corpus.
+    the square of ``shards``, hence ``MAX_SHARDS``, but not with the corpus. The texts are shuffled once.
 
     Returns ``documents`` (``doc_id``, ``text``) with the three columns. A null text or group counts as empty.
     Within a group, slots follow the ids, null first, and each repeated row has its own. With fewer groups than
@@ -35,16 +35,13 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = 16, gro
         raise ValueError(f"Ask for 1 to {MAX_SHARDS:,} shards and an overhead of at least one byte a row.")
     group = F.coalesce(F.col("text") if group is None else group, F.lit(""))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_overhead
-    own = unused_name(documents, "own")
-    described = {**row_identity(), "digest": F.unhex(F.md5(group)), "size": size}
-    identity = {name: F.col(own)[name] for name in [*described, "repeat"]}
-    repeat = F.row_number().over(Window.partitionBy(own).orderBy(own))
-    numbered = documents.withColumn(own, F.struct(*named(described)))
-    numbered = numbered.withColumn(own, F.col(own).withField("repeat", repeat))
-
-    totals = {"end": F.col("size"), "rows_through": F.lit(1)}
-    line = running_totals(numbered.select(*named(identity)), totals, ["digest", "doc_id", "text_hash", "repeat"])
-    line = line.withColumns({"start": F.col("end") - F.col("size"), "rows_before": F.col("rows_through") - 1})
+    own, place = unused_name(documents, "own"), unused_name(documents, "place")
+    identity = {**row_identity(), "digest": F.unhex(F.md5(group)), "size": size}
+    distinct = documents.select(*named(identity)).groupBy(*identity).agg(F.count("*").alias("copies"))
+
+    totals = {"end": F.expr("size * copies"), "rows_through": F.col("copies")}
+    line = running_totals(distinct, totals, ["digest", "doc_id", "text_hash"])
+    line = line.withColumns({"start": F.expr("end - size * copies"), "rows_before": F.expr("rows_through - copies")})
     line = stage(line, "shard-order")
     groups = line.groupBy("digest").agg(
         *(F.min(name).alias(name) for name in ("start", "rows_before")),
@@ -54,9 +51,12 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = 16, gro
 
     placed = line.withColumn("shard", _count_up_to(starts, F.col("start")) - 1)
     placed = placed.withColumn("slot", F.col("rows_before") - F.get(constant(first_rows, "array<bigint>"), "shard"))
-    return annotate(
-        numbered, placed, identity, lambda place: {name: place[name] for name in ("size", "shard", "slot")}
-    ).drop(own)
+    places = placed.select(F.struct(*identity).alias(own), F.struct("size", "shard", "slot").alias(place))
+    # With one key of exactly one type, the join and the numbering of repeated rows share a shuffle.
+    keyed = documents.withColumn(own, F.struct(*named(identity)).cast(places.schema[own].dataType))
+    found, repeat = F.col(place), F.row_number().over(Window.partitionBy(own).orderBy(own)) - 1
+    decisions = {"size": found["size"], "shard": found["shard"], "slot": found["slot"] + repeat}
+    return keyed.join(places, own, "left").withColumns(decisions).drop(own, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -1,5 +1,8 @@
+import io
 import random
+import re
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 from hashlib import md5
 from pathlib import Path
 
@@ -8,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clausemill.llm.sharding import assign_shards, write_shards
+from clausemill.session import copy_session
 from tests.compare import rows_of
 from tests.llm.builders import has_own_columns, table, with_clashing_columns
 
@@ -69,5 +73,16 @@ def test_odd_rows_and_fewer_groups_than_shards(spark):
     assert sorted(checked_loads(found)) == list(range(5)) and all(map(has_own_columns, found))
 
 
+def test_the_texts_are_shuffled_once(spark, output):
+    table(spark, [(n, f"text {n % 50}") for n in range(200)]).write.parquet(output)
+    session = copy_session(spark, {})
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        assign_shards(session.read.parquet(output), 4).explain("formatted")
+    shuffled = re.findall(r"\d\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert assign_shards(table(spark, []), 40).collect() == []
