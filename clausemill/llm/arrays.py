@@ -39,7 +39,7 @@ def with_computed(
     wide = wide.toDF(*(f"c{n}" for n in range(len(wide.columns))))
     result = StructType(wide.schema.fields[:-1] + added.fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = sum(_row_bytes(values) for values in batch.columns[-1].flatten())
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // batch_bytes)) + 1
@@ -47,10 +47,28 @@ def with_computed(
                 *carried, arguments = batch.slice(start, end - start).columns
                 yield pa.record_batch([*carried, *compute(*arguments.flatten())], names=result.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return returning_memory(in_slices(batches))
+
     run.__name__ = compute.__name__
     return wide.mapInArrow(run, result).toDF(*names)
 
 
+def returning_memory(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compute a task's results with the system's allocator, and hand back what they needed when the task ends.
+
+    Spark reuses its Python workers, and Arrow's own allocator would leave each at the peak of its largest task.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
 def with_running_digest(rows: DataFrame, keys: Sequence[str], order: str, text: str, separator: str) -> DataFrame:
     """Replace the column ``text`` by ``digest``: the SHA-256 of the group's texts up to the row, joined in ``order``.
 

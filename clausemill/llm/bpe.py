@@ -19,7 +19,7 @@ from clausemill.functions.batches import flat_values
 from clausemill.llm.arrays import SPACE, byte_classes, character_classes, cut_at, utf8_of, whole_text, with_computed
 
 WINDOW_BYTES = 2 << 20
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 # The English endings that byte-level vocabularies split off after an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # Whether a piece starts at some byte depends on fewer bytes than this on either side.

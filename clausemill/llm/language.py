@@ -38,7 +38,7 @@ _WORDS_PER_RUN, _RUNS_PER_SEQUENCE = 40, 4
 _SEQUENCES_TIMES_LANGUAGES, _SEQUENCES_PER_TASK = 2048, 512
 _MAX_GRADIENT_BYTES = 64 << 20
 _WORD_RATE, _TRANSITION_RATE, _PENALTY = 0.05, 0.5, 0.1
-_BATCH_BYTES_TIMES_LANGUAGES = 8 << 20
+_BATCH_BYTES_TIMES_LANGUAGES = 2 << 20
 
 
 @dataclass(frozen=True, eq=False)
