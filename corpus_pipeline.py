@@ -4,6 +4,8 @@ A stage takes ``(spark, docs, sf_dir)``: the session, what the stage before it k
 tables. All stages but the last return the columns they were given. Each stage's result is written to the shared
 folder and read again, so the loss of an executor never reaches back into an earlier stage. Texts of any length are
 read whole, further columns may have any name, and an empty table passes through all stages as an empty table.
+
+Unless the session has its own limit, the stages limit its Arrow batches to ``ARROW_BATCH_BYTES``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from clausemill.runtime import stage
 from clausemill.sources.tables import Tables
 
 MIN_LANGUAGE_SHARE = 0.5
+ARROW_BATCH_BYTES = 4 << 20
+
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter always go. If no row has a label to learn from, all others stay. Each row
     is judged by its text alone, so repeated rows and null ids, labels and sources make no difference.
     """
+    _limit_batches(spark)
     model = language.fit_language_model(docs)
     judged = language.identify_languages(_packed(docs, "text"), model)
     is_accepted = F.col("score") >= MIN_LANGUAGE_SHARE if model.languages else F.col("n_words") > 0
@@ -48,6 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts go. Of several rows with one id the smallest text stays, and rows with a null id all do.
     """
+    _limit_batches(spark)
     if Tables(spark, sf_dir).has("documents"):
         docs = _without_remnants(docs, read_table(spark, sf_dir, "documents"))
     return near_dedup.drop_near_duplicates(docs.where(F.col("text").rlike(r"(?U)\S")))
@@ -69,6 +76,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``position`` is the row's place in the stored mix, from 0: it gives the training order and tells repeats apart.
     Only ``doc_id``, ``lang`` and ``source`` are carried over, null or not.
     """
+    _limit_batches(spark)
     rows = in_stored_order(docs, "doc_id", "lang", "source", "text")
     rows = rows.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
     return bpe.round_trip(rows, bpe.load_vocabulary()).select(
@@ -99,6 +107,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Every task holds several copies of a batch outside the heap, where Spark's memory manager does not see them."""
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def _without_remnants(docs: DataFrame, delivered: DataFrame) -> DataFrame:
     """Drop all but the first of the ``docs`` that were near copies as ``delivered``. A rejected one is never first."""
     copies = stage_narrow(near_dedup.near_duplicate_classes(delivered).where("NOT kept"), "delivered-copies")
