@@ -22,6 +22,7 @@ from clausemill.operators.contracts import CONTRACT_KEY, IS_TRAINING, MIN_CLASS_
 from clausemill.operators.inference import BATCH_SIZE
 from clausemill.operators.packing import ARTICLES_PER_FILE
 from clausemill.operators.questions import evaluation_paragraphs, first_articles
+from clausemill.operators.reliability import CONFIDENCE, OUTAGE_REQUESTS, compare_language_models, service_outages
 from clausemill.operators.search import HITS
 from clausemill.operators.splits import FOLDS, SEED, VALIDATION_SHARE
 from clausemill.operators.windows import QA_WINDOW
@@ -57,6 +58,8 @@ OPTION_HELP = {
     "root": "folder that the listed paths are relative to",
     "delivery_list": "text file with one path per line, or a table NAME.parquet with the column path",
     "replies": "Parquet log of calls, with the columns of llm_replies",
+    "min_requests": "least number of different requests that must fail without a success between them",
+    "baseline": "logged model to test the others against; without it, the one with the most correct answers",
     "generators": "package.module:factory, a function from the name of a logged model to its generator",
     "sweep_seconds": "least time between two searches of the folder for empty files",
     "concurrency": "most calls to the generator at once",
@@ -260,6 +263,23 @@ def resume_extractions(
     return StoredTable(spark, f"{output}/accuracy").read()
 
 
+@command
+def find_outages(spark: SparkSession, replies: str, output: str, min_requests: int = OUTAGE_REQUESTS):
+    """List when each logged model was down, and how many requests that left unanswered."""
+    outages = service_outages(spark.read.parquet(replies), min_requests)
+    return StoredTable(spark, f"{output}/outages").replace(outages)
+
+
+@command
+def compare_models(
+    spark: SparkSession, corpus: str, replies: str, output: str, baseline: str = None, confidence: float = CONFIDENCE
+):
+    """Score the logged models on all pairs, answered or not, and test each against a baseline."""
+    log, paragraphs = spark.read.parquet(replies), Inputs(spark, corpus).evaluated()
+    comparison = compare_language_models(log, paragraphs, baseline, confidence)
+    return StoredTable(spark, f"{output}/model_comparison").replace(comparison)
+
+
 @command
 def evaluate_extractors(
     spark: SparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausemill.models.generators import ClauseLineGenerator, UnreliableGenerator
 from clausemill.models.words import SimilaritySpanModel, WordTokenizer
-from clausemill.operators import inference, replies, span_scores
+from clausemill.operators import inference, reliability, replies, span_scores
 from clausemill.operators.questions import flatten_paragraphs
 from clausemill.plans import extract as jobs
 from clausemill.plans import resume
@@ -126,6 +126,16 @@ def resume_extractions(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, f"{output}/results").read()
 
 
+def service_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each logged language model was down, whether it came back, and how many requests that left unanswered."""
+    return reliability.service_outages(Inputs(spark, folder).read("llm_replies"))
+
+
+def compare_language_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged model's accuracy with the range that its failed calls leave open, tested against the best model."""
+    return reliability.compare_language_models(*_log_and_paragraphs(spark, folder))
+
+
 def extraction_cost_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, tokens, cost and latency percentiles per logged language model and month."""
     return replies.monthly_usage(Inputs(spark, folder).read("llm_replies"))

@@ -203,6 +203,42 @@ FROM (SELECT *, CASE WHEN predicted IS NOT NULL THEN 'logged' WHEN works AND len
       LEFT JOIN ({_LATEST_REPLIES}) USING (model, article_id, para_pos, clause))
 WINDOW run AS (PARTITION BY model)"""
 
+SERVICE_OUTAGES = """
+SELECT model, first(reply_id ORDER BY requested_at, reply_id) AS first_reply_id, min(requested_at) AS started_at,
+       max(requested_at) FILTER (failed) AS last_failed_at,
+       last(status ORDER BY requested_at, reply_id) FILTER (failed) AS last_status,
+       count(*) FILTER (failed) AS failed_calls,
+       count(DISTINCT (article_id, para_pos, clause)) FILTER (failed) AS requests,
+       count(DISTINCT (article_id, para_pos, clause)) FILTER (NOT answered) AS unanswered,
+       max(requested_at) FILTER (NOT failed) AS recovered_at
+FROM (SELECT *, status != 'ok' AS failed, count(*) FILTER (status = 'ok') OVER earlier AS stretch,
+             bool_or(status = 'ok') OVER (PARTITION BY model, article_id, para_pos, clause) AS answered
+      FROM (SELECT DISTINCT * FROM llm_replies)
+      WINDOW earlier AS (PARTITION BY model ORDER BY requested_at, reply_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+GROUP BY model, stretch HAVING requests >= 3"""
+
+LANGUAGE_MODEL_COMPARISON = f"""
+WITH judged AS MATERIALIZED (
+    SELECT model, article_id, para_pos, qa_pos, clause, {is_correct("predicted")} AS correct
+    FROM (FROM ({EVALUATION_PAIRS}), (SELECT DISTINCT model FROM llm_replies))
+    LEFT JOIN ({_LATEST_REPLIES}) USING (model, article_id, para_pos, clause)),
+best AS (SELECT model FROM judged GROUP BY model ORDER BY count(*) FILTER (correct) DESC, model LIMIT 1),
+rival AS (SELECT article_id, para_pos, qa_pos, model AS baseline, correct AS rival_correct
+          FROM judged JOIN best USING (model)),
+per_article AS (
+    SELECT model, baseline, article_id, coalesce(clause, 'ALL') AS clause, count(*) AS asked,
+           count(correct) AS answered, count(*) FILTER (correct) AS hits, count(correct = rival_correct) AS common,
+           count(*) FILTER (correct > rival_correct) AS won, count(*) FILTER (correct < rival_correct) AS lost
+    FROM judged JOIN rival USING (article_id, para_pos, qa_pos)
+    GROUP BY model, baseline, article_id, ROLLUP (judged.clause))
+SELECT model, clause, sum(asked) AS pairs, sum(asked - answered) AS unanswered,
+       sum(hits) / nullif(sum(answered), 0) AS accuracy, sum(hits) / pairs AS worst_case,
+       (sum(hits) + unanswered) / pairs AS best_case, baseline, sum(common) AS shared, sum(won) AS wins,
+       sum(lost) AS losses, (wins - losses) / nullif(sqrt(sum((won - lost) ** 2)), 0) AS z,
+       CASE WHEN z >= 1.959963985 THEN 'better' WHEN z <= -1.959963985 THEN 'worse' ELSE 'undecided' END AS verdict
+FROM per_article GROUP BY model, clause, baseline"""
+
 # The monthly report estimates latencies and articles. These are the exact figures behind the estimates.
 EXACT_MONTHLY_USAGE = """
 SELECT model, strftime(requested_at, '%Y-%m') AS month, count(*) AS calls,

@@ -76,6 +76,8 @@ STATED = {
     extract.compare_extractors: extract_sql.SHARED_FAILURES,
     extract.pending_extractions: extract_sql.PENDING_REQUESTS,
     extract.resume_extractions: extract_sql.RESUMED_ANSWERS,
+    extract.service_outages: extract_sql.SERVICE_OUTAGES,
+    extract.compare_language_models: extract_sql.LANGUAGE_MODEL_COMPARISON,
     search.chunk_words: search_sql.WORD_CHUNKS,
     search.embed_paragraphs: search_sql.PARAGRAPH_EMBEDDINGS,
     search.build_search_index: search_sql.NEW_COLLECTION,

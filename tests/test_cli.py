@@ -97,6 +97,12 @@ def test_logged_models_are_resumed_with_the_generators_of_a_factory(odd_folder,
     assert "unanswered" in report and "true" not in report
 
 
+def test_a_log_of_calls_shows_outages_and_compares_models(odd_folder, run):
+    log = f"{odd_folder}/llm_replies.parquet"
+    assert "broken" in run("find-outages --output @calls --min-requests 20 --replies", log)
+    assert "worst_case" in run("compare-models --output @calls --baseline small --replies", log, "--corpus", odd_folder)
+
+
 def test_any_query_can_be_run_by_name(odd_folder, run):
     assert "Supply Agreement" in run("query --name corpus.class_counts --output @counts --tables", odd_folder)
 
