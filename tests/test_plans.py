@@ -37,8 +37,8 @@ def test_the_funnel_report_scans_the_text_once_and_shuffles_none(spark, odd_fold
 
 def test_deliveries_are_parsed_where_they_are_read(spark, odd_folder, staged):
     corpus.load_contracts(spark, odd_folder)
-    above_the_scan, _ = staged["checked-files"].split("FileScan binaryFile")
-    assert "Exchange" not in above_the_scan
+    after_reading, before_reading = re.split("MapInArrow read_files.*", staged["checked-files"])
+    assert "Exchange" not in after_reading and "content#" not in before_reading
 
 
 def test_paragraphs_are_embedded_and_counted_in_one_call(spark, odd_folder):
