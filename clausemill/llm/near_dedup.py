@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clausemill.llm.arrays import character_classes, cut_at, scramble, whole_text, with_computed
 from clausemill.llm.bagminhash import Bags, signatures
 from clausemill.llm.components import connected_components, unite
-from clausemill.llm.relational import skewed_join, stage_narrow, unused_name, with_ids
+from clausemill.llm.relational import skewed_join, split_by_ids, stage_narrow, unused_name, with_ids
 from clausemill.runtime import stage
 
 # In a tile, a text counts as one more row for each of these.
@@ -83,13 +83,17 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row, with all its columns, of each class of ``near_duplicate_classes``, and all rows with a null id.
 
-    The row is the one with the smallest id; among rows that share that id, the one with the smallest text.
+    The row is the one with the smallest id; among rows that share that id, the one with the smallest text. Only
+    the rows that may have to go are shuffled to settle that; all others pass straight through.
     """
     loser, place = unused_name(documents, "loser"), unused_name(documents, "place")
     losers = _classes(documents, likeness).where("node != component").select(F.col("node").alias(loser))
-    winners = documents.dropna(subset="doc_id").join(losers, F.col("doc_id") == F.col(loser), "left_anti")
+    ids = documents.select(F.col("doc_id").cast("long")).dropna()
+    repeated = ids.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    contested, settled = split_by_ids(documents, "doc_id", stage_narrow(repeated.union(losers), "contested-ids"))
+    winners = contested.join(losers, F.col("doc_id") == F.col(loser), "left_anti")
     numbered = winners.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return numbered.where(F.col(place) == 1).drop(place).union(documents.where(F.isnull("doc_id")))
+    return numbered.where(F.col(place) == 1).drop(place).union(settled)
 
 
 def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:

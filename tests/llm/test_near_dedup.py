@@ -11,7 +11,7 @@ from clausemill.llm.arrays import character_classes
 from clausemill.llm.bagminhash import Bags, signatures
 from clausemill.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.compare import rows_of
-from tests.llm.builders import has_own_columns, smallest_reachable, table, with_clashing_columns, words
+from tests.llm.builders import has_own_columns, shuffled_bytes, smallest_reachable, table, with_clashing_columns, words
 
 
 def bag_of(text: str) -> Counter:
@@ -95,6 +95,14 @@ def test_large_groups_of_exact_and_near_copies(spark):
     assert {row.doc_id: row.class_id for row in found} == {n: n if n % 3 == 2 else n % 3 for n in range(4500)}
 
 
+def test_dropping_a_few_copies_leaves_the_other_texts_unshuffled(many_tasks):
+    rows = [(n, " ".join(words(500, n % 390))) for n in range(400)]
+    kept = drop_near_duplicates(table(many_tasks, rows + rows[:2]))
+    before = shuffled_bytes(many_tasks)
+    assert sorted(map(tuple, kept.collect())) == rows[:390]
+    assert shuffled_bytes(many_tasks) - before < sum(len(text) for _, text in rows) / 5
+
+
 def test_odd_rows(spark):
     head, tail = " ".join(words(30_000, 6)), " ".join(words(60_000, 7))
     stay = [(1, None), (4, "Two words"), (6, "two other"), (7, "twice"), (8, "a"), (None, "twice"), (None, "twice")]
