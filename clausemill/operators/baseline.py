@@ -1,7 +1,7 @@
 """The bag-of-words contract classifier: TF-IDF weights into a class-balanced logistic regression."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, from_rows, to_matrix, to_rows
+from clausemill.functions.common import constant
 from clausemill.functions.vectors import argmax
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.labels import Labels, decode_label
-from clausemill.operators.softmax import SoftmaxProblem, log_softmax, training_blocks
+from clausemill.operators.softmax import TrainingSet, fit_softmax, log_softmax
 from clausemill.operators.splits import FOLDS, SEED, stratified_folds
 from clausemill.operators.terms import (
     MAX_VOCABULARY_SIZE,
@@ -23,15 +24,16 @@ from clausemill.operators.terms import (
     VOCABULARY_SIZE,
     Bags,
     Vocabulary,
+    frequency_vectors,
     sum_subtotals,
     term_subtotals,
-    term_vectors,
     vectors_of_parts,
 )
 from clausemill.runtime import collect_bounded, materialize, side_by_side
 from clausemill.sources.store import StoredTable
 
 INTERCEPT = "<intercept>"
+_NO_FOLD = -1
 _MIN_CONTRACTS_PER_TASK, _MAX_CONTRACTS_PER_TASK = 800, 200_000
 
 
@@ -118,16 +120,10 @@ def fit_candidates(
     too, if they are counted already.
     """
     labels = Labels.fit(bags.names()).for_training()
-    n_contracts = sum(labels.sizes)
     if subtotals is None:
         subtotals = term_subtotals(bags)
-    vocabulary = Vocabulary.from_subtotals(subtotals, n_contracts, vocabulary_size)
-    examples = labels.encode(term_vectors(bags, vocabulary))
-    tasks = _gradient_tasks(n_contracts, bags.spark.sparkContext.defaultParallelism)
-    with training_blocks(examples.repartition(tasks, "filename").sortWithinPartitions("filename")) as blocks:
-        problem = SoftmaxProblem(blocks, len(vocabulary.terms), len(labels.names))
-        solutions = side_by_side(bags.spark, *(partial(problem.solve, c) for c in c_values))
-    return [BaselineModel(vocabulary, labels.names, *solution) for solution in solutions]
+    vocabulary = Vocabulary.from_subtotals(subtotals, sum(labels.sizes), vocabulary_size)
+    return _fit_together(bags.with_key("fold", F.lit(0)), 1, {_NO_FOLD: (labels, vocabulary)}, c_values)[_NO_FOLD]
 
 
 def fit_baseline(bags: Bags, c: float = 1.0, subtotals: DataFrame | None = None) -> BaselineModel:
@@ -139,16 +135,61 @@ def cross_val_predict(bags: Bags, folds: int = FOLDS, seed: int = SEED) -> DataF
 
     Terms are counted once, per fold, and each vocabulary is chosen from the sum of the other folds' counts.
     """
+    return _cross_validate(bags, folds, seed, range(folds))[1]
+
+
+def fit_and_cross_validate(bags: Bags, folds: int = FOLDS, seed: int = SEED) -> tuple[BaselineModel, DataFrame]:
+    """``fit_baseline`` and ``cross_val_predict``, from the same passes over the bags."""
+    models, predictions = _cross_validate(bags, folds, seed, [_NO_FOLD, *range(folds)])
+    return models[_NO_FOLD], predictions
+
+
+def _cross_validate(
+    bags: Bags, folds: int, seed: int, held_out: Sequence[int]
+) -> tuple[dict[int, BaselineModel], DataFrame]:
     fold_of_row = stratified_folds(bags.names(), ["filename"], "contract_type", folds, seed)
     folded = bags.with_key("fold", fold_of_row)
     counted = materialize(sum_subtotals(term_subtotals(folded, by="fold"), "group"))
 
-    def predict_fold(fold: int) -> DataFrame:
-        model = fit_baseline(folded.where(f"fold != {fold}"), subtotals=counted.where(F.col("group") != fold))
-        return model.predict(folded.where(f"fold = {fold}"))
+    def describe_others(fold: int) -> tuple[Labels, Vocabulary]:
+        labels = Labels.fit(folded.where(f"fold != {fold}").names()).for_training()
+        return labels, Vocabulary.from_subtotals(counted.where(F.col("group") != fold), sum(labels.sizes))
 
-    steps = (partial(predict_fold, fold) for fold in range(folds))
-    return reduce(DataFrame.unionByName, side_by_side(bags.spark, *steps))
+    described = side_by_side(bags.spark, *(partial(describe_others, fold) for fold in held_out))
+    fitted = _fit_together(folded, folds, dict(zip(held_out, described)), [1.0])
+    models = {fold: model for fold, (model,) in fitted.items()}
+    predictions = (models[fold].predict(folded.where(f"fold = {fold}")) for fold in range(folds))
+    return models, reduce(DataFrame.unionByName, predictions)
+
+
+def _fit_together(
+    folded: Bags, folds: int, described: Mapping[int, tuple[Labels, Vocabulary]], c_values: Sequence[float]
+) -> dict[int, list[BaselineModel]]:
+    """For each held-out ``fold``, given the labels and vocabulary of the other rows, their model for each C.
+
+    The contracts are shuffled and cached once, with the terms of all vocabularies. A stratum is one type in one fold.
+    """
+    names = sorted({name for labels, _ in described.values() for name in labels.names})
+    terms = pa.concat_arrays([vocabulary.terms for _, vocabulary in described.values()]).unique()
+
+    def training_set(held_out: int, labels: Labels, vocabulary: Vocabulary) -> TrainingSet:
+        classes, weights = np.zeros((folds, len(names)), np.int32), np.zeros((folds, len(names)))
+        own = pc.index_in(labels.names, pa.array(names)).to_numpy()
+        classes[:, own], weights[:, own] = range(len(own)), labels.weights
+        weights[np.arange(folds) == held_out] = 0
+        features = pc.index_in(vocabulary.terms, terms).to_numpy()
+        return TrainingSet(features, vocabulary.idf, classes.ravel(), weights.ravel())
+
+    label = F.array_position(constant(names, "array<string>"), F.col("contract_type")) - 1
+    examples = frequency_vectors(folded, terms).withColumn("stratum", F.col("fold") * len(names) + label)
+    n_contracts = max(sum(labels.sizes) for labels, _ in described.values())
+    tasks = _gradient_tasks(n_contracts, folded.spark.sparkContext.defaultParallelism)
+    sets = [training_set(fold, *own) for fold, own in described.items()]
+    solutions = fit_softmax(examples.repartition(tasks, "filename").sortWithinPartitions("filename"), sets, c_values)
+    return {
+        fold: [BaselineModel(vocabulary, labels.names, *solution) for solution in own]
+        for (fold, (labels, vocabulary)), own in zip(described.items(), solutions)
+    }
 
 
 def _gradient_tasks(n_contracts: int, cores: int) -> int:

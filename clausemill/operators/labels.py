@@ -38,13 +38,18 @@ class Labels:
         require_two_types(self.names)
         return self
 
-    def dictionary(self, spark: SparkSession) -> DataFrame:
-        """``(contract_type, label, weight)``. With these row weights every class has the same total."""
+    @property
+    def weights(self) -> list[float]:
+        """With these row weights every class has the same total."""
         share = sum(self.sizes) / max(len(self.sizes), 1)
+        return [share / size for size in self.sizes]
+
+    def dictionary(self, spark: SparkSession) -> DataFrame:
+        """``(contract_type, label, weight)``."""
         columns = {
             "contract_type": pa.array(self.names, pa.string()),
             "label": pa.array(range(len(self.names)), pa.int32()),
-            "weight": pa.array([share / size for size in self.sizes], pa.float64()),
+            "weight": pa.array(self.weights, pa.float64()),
         }
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 

@@ -3,133 +3,213 @@
 MLlib's estimator always rescales features to unit variance. With a penalty on the unscaled
 coefficients of rare terms, that makes the problem so ill-conditioned that it takes hundreds of
 passes. Here the features are centred instead, and L-BFGS (Nocedal, 1980) starts from a guess at the
-Hessian's diagonal, which takes a dozen or two. Neither changes the solution.
+Hessian's diagonal, which takes a dozen or two, and more on a large corpus. Neither changes the solution.
+
+Models that learn from the same rows, such as those of several folds or strengths of regularisation,
+share one cache of the rows and every pass over it, and nothing else.
 """
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Generator, Iterable, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clausemill.functions.batches import flat_values
+from clausemill.functions.sparse import multiply, sparse_rows
 from clausemill.operators.blocks import Blocks
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-7
 _HISTORY = 10
-_ROWS_PER_BLOCK = 64
+_ROWS_PER_BLOCK = 2_500
 
 
 class NotConvergedError(RuntimeError):
     """The solver ran out of iterations, so its coefficients would not be those of the stated problem."""
 
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    shifted = scores - scores.max(axis=-1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
+class TrainingSet(NamedTuple):
+    """How a model sees the cached rows: their ``features`` alone, times ``scales``, at unit length.
+
+    ``classes`` and ``weights`` are indexed by a row's ``stratum``. Rows of weight 0 are held out.
+    """
 
+    features: np.ndarray
+    scales: np.ndarray
+    classes: np.ndarray
+    weights: np.ndarray
 
-def training_blocks(examples: DataFrame) -> Blocks:
-    """Cache rows of ``label``, ``weight`` and a sparse ``vector`` for fitting."""
-    return Blocks(examples.select("label", "weight", "vector.indices", "vector.weights"), _pack, _ROWS_PER_BLOCK)
 
+class _Request(NamedTuple):
+    """What a fit asks of a pass.
 
-class SoftmaxProblem:
-    """Minimise ``c * sum(weight * cross-entropy) + |coefficients|^2 / 2`` over the cached rows."""
+    ``respond(vectors @ matrix, classes, weights)`` gives some factors per row, and a tally. The answer is the sum over
+    all rows of their vectors, each entry raised to ``power``, times their factors, and the sum of the tallies.
+    """
 
-    def __init__(self, blocks: Blocks, n_features: int, n_classes: int):
-        self.blocks, self.n_classes = blocks, n_classes
-        class_weights, sums, squares = blocks.total(_moments, np.zeros((n_features, n_classes), np.float32))
-        self.total_weight = class_weights.sum()
-        mean = sums.sum(axis=1) / self.total_weight
-        self.variance = squares / self.total_weight - mean**2
-        # A class is decided about halfway between its own mean and everyone's, so it is centred there.
-        self.centres = (sums / class_weights + mean[:, None]) / 2
+    matrix: np.ndarray
+    respond: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    power: int = 1
 
-    def solve(self, c: float, max_iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients (features by classes) and intercepts. Of two classes, the first is held at zero."""
 
-        def uncentred(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return point[:-1], point[-1] - np.einsum("fc,fc->c", self.centres, point[:-1])
+_Passes = Generator[_Request, tuple[np.ndarray, np.ndarray], Any]
 
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            coefficients, intercepts = uncentred(point)
-            loss, slopes, intercept_slopes = self.blocks.total(_loss, (coefficients.astype(np.float32), intercepts))
-            gradient = np.vstack([c * (slopes - self.centres * intercept_slopes) + coefficients, c * intercept_slopes])
-            if self.n_classes == 2:
-                gradient[:, 0] = 0
-            return c * loss + _dot(coefficients, coefficients) / 2, gradient
 
-        # The more weight the data has, the surer the fitted model is, and sure predictions add no curvature.
-        class_weight = c * self.total_weight / self.n_classes
-        curvature = min(class_weight, 2 * np.sqrt(class_weight))
-        diagonal = np.append(1 + curvature * self.variance, curvature)[:, None]
-        return uncentred(_minimise(objective, np.zeros((len(diagonal), self.n_classes)), diagonal, max_iterations))
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    shifted = scores - scores.max(axis=-1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
 
 
-def _pack(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """A block is multiplied as a dense matrix over just the features that its rows have."""
+def fit_softmax(
+    examples: DataFrame, sets: Sequence[TrainingSet], c_values: Sequence[float], max_iterations: int = MAX_ITERATIONS
+) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """Minimise ``c * sum(weight * cross-entropy) + |coefficients|^2 / 2`` over rows of ``stratum`` and ``vector``.
+
+    Returns coefficients (features by classes) and intercepts for each set and each ``c``. Of two classes, the first
+    is held at zero. The vectors must have no feature that all sets lack.
+    """
+    n_columns = 1 + max(own.features.max(initial=0) for own in sets)
+    fits = {
+        (number, place): _fit(len(own.features), own.classes.max() + 1, c, max_iterations)
+        for number, own in enumerate(sets)
+        for place, c in enumerate(c_values)
+    }
+    waiting, solutions = {key: next(fit) for key, fit in fits.items()}, {}
+    rows = examples.select("stratum", "vector.indices", "vector.weights")
+    with Blocks(rows, partial(_pack, sets, n_columns), _ROWS_PER_BLOCK) as blocks:
+        while waiting:
+            power = max(request.power for request in waiting.values())
+            served = [key for key, request in waiting.items() if request.power == power]
+            answers = _run_pass(blocks, sets, n_columns, [(key[0], waiting.pop(key)) for key in served], power)
+            for key, answer in zip(served, answers):
+                try:
+                    waiting[key] = fits[key].send(answer)
+                except StopIteration as done:
+                    solutions[key] = done.value
+    return [[solutions[number, place] for place in range(len(c_values))] for number in range(len(sets))]
+
+
+def _pack(sets: Sequence[TrainingSet], n_columns: int, batch: pa.RecordBatch) -> dict:
+    """A block by row and by feature, with each row's class, weight and inverse length in every set."""
     indices, bounds = flat_values(batch["indices"])
-    features, columns = np.unique(indices, return_inverse=True)
-    rows = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+    sizes, strata = np.diff(bounds), batch["stratum"].to_numpy()
+    indices = indices.astype(np.min_scalar_type(n_columns))
+    rows = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+    order = np.argsort(indices, kind="stable")
+    indices, rows, values = indices[order], rows[order], flat_values(batch["weights"])[0][order]
+    by_feature = sparse_rows(np.bincount(indices, minlength=n_columns), rows, values)
+    order = np.argsort(rows, kind="stable")
+    by_row = sparse_rows(sizes, indices[order], values[order])
+    squared_scales = np.zeros((n_columns, len(sets)), np.float32)
+    for number, own in enumerate(sets):
+        squared_scales[own.features, number] = own.scales**2
+    lengths = np.sqrt(multiply(by_row, squared_scales, power=2))
     return {
-        "features": features,
-        "cells": (rows * len(features) + columns).astype(np.int32),
-        "values": flat_values(batch["weights"])[0].astype(np.float32),
-        "labels": batch["label"].to_numpy(),
-        "weights": batch["weight"].to_numpy(),
+        "by_row": by_row,
+        "by_feature": by_feature,
+        "shrinks": 1 / np.where(lengths > 0, lengths, 1).T[:, :, None],
+        "classes": [own.classes[strata] for own in sets],
+        "weights": [own.weights[strata] for own in sets],
     }
 
 
-def _dense(block: dict[str, np.ndarray]) -> np.ndarray:
-    matrix = np.zeros((len(block["labels"]), len(block["features"])), np.float32)
-    matrix.reshape(-1)[block["cells"]] = block["values"]
-    return matrix
-
-
-def _moments(zeros: np.ndarray, blocks: Iterable[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each class's total weight, each feature's weighted sum per class, and its weighted sum of squares."""
-    n_features, n_classes = zeros.shape
-    class_weights, sums, squares = np.zeros(n_classes), zeros.copy(), np.zeros(n_features)
-    for block in blocks:
-        matrix = _dense(block)
-        memberships = (block["labels"][:, None] == np.arange(n_classes)) * block["weights"][:, None].astype(np.float32)
-        class_weights += memberships.sum(axis=0)
-        sums[block["features"]] += matrix.T @ memberships
-        squares[block["features"]] += memberships.sum(axis=1) @ matrix**2
-    return class_weights, sums, squares
-
-
-def _loss(model: tuple[np.ndarray, np.ndarray], blocks: Iterable[dict]) -> tuple[float, np.ndarray, np.ndarray]:
-    coefficients, intercepts = model
-    loss, slopes, intercept_slopes = 0.0, np.zeros_like(coefficients), np.zeros_like(intercepts)
-    for block in blocks:
-        matrix, truth = _dense(block), (np.arange(len(block["labels"])), block["labels"])
-        log_shares = log_softmax(matrix @ coefficients.take(block["features"], axis=0) + intercepts)
-        errors = np.exp(log_shares)
-        errors[truth] -= 1
-        errors *= block["weights"][:, None]
-        loss -= block["weights"] @ log_shares[truth]
-        slopes[block["features"]] += matrix.T @ errors.astype(np.float32)
-        intercept_slopes += errors.sum(axis=0)
-    return loss, slopes, intercept_slopes
+def _run_pass(
+    blocks: Blocks, sets: Sequence[TrainingSet], n_columns: int, requests: Sequence[tuple[int, _Request]], power: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Answer the requests, each for the set of the given number, from one reading of the blocks."""
+    ends = np.cumsum([request.matrix.shape[1] for _, request in requests])
+    matrices = np.zeros((n_columns, ends[-1]), np.float32)
+    for (number, request), own in zip(requests, np.hsplit(matrices, ends)):
+        own[sets[number].features] = request.matrix * sets[number].scales[:, None]
+    responders = [(number, request.respond) for number, request in requests]
+
+    def add_up(matrices: np.ndarray, own_blocks: Iterable[dict]) -> list:
+        totals = [0] * (2 * len(responders))
+        for block in own_blocks:
+            factors, tallies = [], []
+            for (number, respond), products in zip(responders, np.hsplit(multiply(block["by_row"], matrices), ends)):
+                shrinks = block["shrinks"][number]
+                own, tally = respond(products * shrinks, block["classes"][number], block["weights"][number])
+                factors.append(own * shrinks**power)
+                tallies.append(tally)
+            sums = multiply(block["by_feature"], np.hstack(factors, dtype=np.float32), power)
+            per_request = np.hsplit(sums, np.cumsum([own.shape[1] for own in factors])[:-1])
+            for at, part in enumerate([*per_request, *tallies]):
+                totals[at] += part
+        return totals
+
+    totals = blocks.total(add_up, matrices)
+    return [
+        (sums[sets[number].features] * sets[number].scales[:, None] ** power, tally)
+        for (number, _), sums, tally in zip(requests, totals, totals[len(requests) :])
+    ]
+
+
+def _memberships(products: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    memberships = (classes[:, None] == np.arange(products.shape[1])) * weights[:, None]
+    return memberships, memberships.sum(axis=0)
+
+
+def _row_weights(products: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return weights[:, None], weights.sum()
+
+
+def _errors(
+    intercepts: np.ndarray, products: np.ndarray, classes: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of the loss by each row's scores. The tally is their sums, and then the loss."""
+    log_shares, truth = log_softmax(products + intercepts), (np.arange(len(classes)), classes)
+    errors = np.exp(log_shares)
+    errors[truth] -= 1
+    errors *= weights[:, None]
+    return errors, np.append(errors.sum(axis=0), -weights @ log_shares[truth])
+
+
+def _fit(n_features: int, n_classes: int, c: float, max_iterations: int) -> _Passes:
+    """One model's coefficients and intercepts. It yields a request whenever it needs a pass over the rows."""
+    sums, class_weights = yield _Request(np.zeros((n_features, n_classes)), _memberships)
+    squares, total_weight = yield _Request(np.zeros((n_features, 1)), _row_weights, power=2)
+    mean = sums.sum(axis=1) / total_weight
+    variance = squares[:, 0] / total_weight - mean**2
+    # A class is decided about halfway between its own mean and everyone's, so it is centred there.
+    centres = (sums / class_weights + mean[:, None]) / 2
+
+    def uncentred(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return point[:-1], point[-1] - np.einsum("fc,fc->c", centres, point[:-1])
+
+    def objective(point: np.ndarray) -> _Passes:
+        coefficients, intercepts = uncentred(point)
+        slopes, tally = yield _Request(coefficients, partial(_errors, intercepts))
+        intercept_slopes, loss = tally[:-1], tally[-1]
+        gradient = np.vstack([c * (slopes - centres * intercept_slopes) + coefficients, c * intercept_slopes])
+        if n_classes == 2:
+            gradient[:, 0] = 0
+        return c * loss + _dot(coefficients, coefficients) / 2, gradient
+
+    # The more weight the data has, the surer the fitted model is, and sure predictions add no curvature.
+    class_weight = c * total_weight / n_classes
+    curvature = min(class_weight, 2 * np.sqrt(class_weight))
+    diagonal = np.append(1 + curvature * variance, curvature)[:, None]
+    point = yield from _minimise(objective, np.zeros((len(diagonal), n_classes)), diagonal, max_iterations)
+    return uncentred(point)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Avoids BLAS, whose threads would compete with those of the fits that run side by side."""
     return float(np.einsum("fc,fc->c", left, right).sum(dtype=np.float64))
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    objective: Callable[[np.ndarray], _Passes],
     point: np.ndarray,
     diagonal: np.ndarray,
     max_iterations: int,
-) -> np.ndarray:
+) -> _Passes:
     """Descend until the expected gain falls below ``TOLERANCE`` times the objective."""
-    value, gradient = objective(point)
+    value, gradient = yield from objective(point)
     history, length = deque(maxlen=_HISTORY), 1.0
     for _ in range(max_iterations):
         step = -length * _newton_direction(gradient, history, diagonal)
@@ -140,7 +220,7 @@ def _minimise(
             # The objective cannot fall below zero, so this step is certainly too long.
             length *= 0.9 * value / promised
             continue
-        new_value, new_gradient = objective(point + step)
+        new_value, new_gradient = yield from objective(point + step)
         if new_value > value - 1e-4 * promised:
             length /= 3
             continue

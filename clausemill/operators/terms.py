@@ -155,6 +155,31 @@ def vectors_of_parts(parts: DataFrame, keys: Sequence[str], vocabulary: Vocabula
     known = parts.join(vocabulary.lookup(parts.sparkSession), "term")
     raw = F.expr("(1 + ln(tf)) * idf")
     weighted = known.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys))))
+    return _gathered(weighted, parts, keys)
+
+
+def frequency_vectors(bags: Bags, terms: pa.Array) -> DataFrame:
+    """Like ``term_vectors``, but with the weights ``1 + ln tf``, which vocabularies share, and in no fixed order."""
+
+    def frequencies(bags: pa.Array) -> pa.Array:
+        found, rows, counts = _unpack(bags)
+        indices = pc.index_in(found, terms).fill_null(-1).to_numpy()
+        known = indices >= 0
+        bounds = bounds_of(np.bincount(rows[known], minlength=len(bags)))
+        entries = indices[known], (1 + np.log(counts[known])).astype(np.float32)
+        fields = [pa.ListArray.from_arrays(bounds, values) for values in entries]
+        return pa.StructArray.from_arrays(fields, ["indices", "weights"])
+
+    def from_parts(parts: DataFrame) -> DataFrame:
+        known = parts.join(Vocabulary(terms, np.ones(len(terms))).lookup(bags.spark), "term")
+        return _gathered(known.withColumn("weight", F.expr("float(1 + ln(tf))")), parts, bags.keys)
+
+    vector = batch_udf(frequencies, "struct<indices: array<int>, weights: array<float>>", TEXTS_PER_CALL)("bag")
+    return bags.derive(lambda whole: whole.select(*bags.keys, vector.alias("vector")), from_parts)
+
+
+def _gathered(weighted: DataFrame, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every contract of ``parts`` with its rows of ``term_index`` and ``weight`` as one ``vector``."""
     entry = F.struct("term_index", "weight")
     listed = weighted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     entries = F.coalesce("entries", F.array())

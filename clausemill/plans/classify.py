@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant
 from clausemill.models.interfaces import SequenceClassifier, Tokenizer
-from clausemill.operators.baseline import BaselineModel, cross_val_predict, fit_baseline, fit_candidates
+from clausemill.operators.baseline import BaselineModel, fit_and_cross_validate, fit_baseline, fit_candidates
 from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts
 from clausemill.operators.inference import BATCH_SIZE, classify_contracts
 from clausemill.operators.labels import Labels
@@ -40,11 +40,8 @@ def train_baseline(contracts: Contracts, model_folder: str, folds: int = FOLDS,
     spark = contracts.spark
     bags = Bags.of(contracts.where(f"{IS_TRAINING} OR {IS_TEST}")).materialized()
     training = bags.where(IS_TRAINING)
-    labels, model, out_of_fold = side_by_side(
-        spark,
-        lambda: Labels.fit(bags.names()),
-        lambda: fit_baseline(training),
-        lambda: cross_val_predict(training, folds, seed),
+    labels, (model, out_of_fold) = side_by_side(
+        spark, lambda: Labels.fit(bags.names()), lambda: fit_and_cross_validate(training, folds, seed)
     )
     stages = {"cv": out_of_fold, "test": model.predict(bags.where(IS_TEST))}
     report = classification_report(_stacked(stages, "stage"), ["stage"], labels.names)
