@@ -40,3 +40,11 @@ def test_sparse_products_equal_dense_ones(power):
     dense, (rows, columns) = random.random((3_000, 5), np.float32), matrix.nonzero()
     packed = sparse_rows(np.count_nonzero(matrix, axis=1), columns, matrix[rows, columns].astype(np.float32))
     assert np.allclose(multiply(packed, dense, power), matrix**power @ dense, rtol=1e-5, atol=0)
+
+
+def test_candidates_share_their_passes(contracts, passes):
+    bags = Bags.of(contracts).materialized()
+    (alone,), n_passes = baseline.fit_candidates(bags, [1.0]), len(passes)
+    together = baseline.fit_candidates(bags, [1.0] * 3)
+    assert len(passes) == 2 * n_passes
+    assert all(np.allclose(model.coefficients, alone.coefficients, atol=1e-4) for model in together)
