@@ -3,14 +3,16 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 _MAX_FAN_IN = 32
 _BYTES_PER_REDUCER = 256 << 20
+_BYTES_TO_DRIVER = 1 << 20
 
 
 class Blocks:
@@ -36,14 +38,41 @@ class Blocks:
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def total(self, compute: Callable[[Any, Iterable], Sequence], model: Any) -> list:
-        """The element-wise sum over all tasks of ``compute(model, that task's blocks)``."""
+    def total(
+        self,
+        compute: Callable[[Any, Iterable], Sequence],
+        model: Any,
+        finish: Callable[[Any, Sequence], Sequence] | None = None,
+    ) -> list:
+        """The element-wise sum over all tasks of ``compute(model, that task's blocks)``.
+
+        Unless the results are small, the executors add them up, so the driver gets one however many tasks there are.
+        With ``finish`` they always do, and send ``finish(model, sum)`` instead.
+        """
         # A result is about as large as the model. The larger that is, the fewer may meet in one place.
-        fan_in = min(max(_BYTES_PER_REDUCER // len(pickle.dumps(model)), 2), _MAX_FAN_IN)
-        depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), fan_in))
+        size, tasks = len(pickle.dumps(model)), self._blocks.getNumPartitions()
+        fan_in = min(max(_BYTES_PER_REDUCER // size, 2), _MAX_FAN_IN)
+        most_collected = 1 if finish else min(max(_BYTES_TO_DRIVER // size, 1), fan_in)
         shared = self._blocks.context.broadcast(model)
         try:
-            per_task = self._blocks.mapPartitions(lambda blocks: [compute(shared.value, blocks)])
-            return per_task.treeReduce(lambda left, right: [a + b for a, b in zip(left, right)], depth)
+            results = self._blocks.mapPartitionsWithIndex(lambda task, blocks: [(task, compute(shared.value, blocks))])
+            while tasks > most_collected:
+                tasks = math.ceil(tasks / fan_in)
+                results = _summed_into(results, tasks)
+            if finish:
+                results = results.mapValues(lambda total: finish(shared.value, total))
+            total = _sum_in_order(results.collect())
+            results.cleanShuffleDependencies()
+            return list(total)
         finally:
             shared.destroy()
+
+
+def _summed_into(results: RDD, tasks: int) -> RDD:
+    return results.partitionBy(tasks, int).mapPartitionsWithIndex(lambda task, own: [(task, _sum_in_order(own))])
+
+
+def _sum_in_order(results: Iterable[tuple[int, Sequence]]) -> Sequence:
+    """By task number, so that the order of arrival changes no rounding."""
+    ordered = (result for _, result in sorted(results, key=lambda numbered: numbered[0]))
+    return reduce(lambda left, right: [a + b for a, b in zip(left, right)], ordered)

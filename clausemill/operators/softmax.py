@@ -49,11 +49,13 @@ class _Request(NamedTuple):
 
     ``respond(vectors @ matrix, classes, weights)`` gives some factors per row, and a tally. The answer is the sum over
     all rows of their vectors, each entry raised to ``power``, times their factors, and the sum of the tallies.
+    ``penalty`` times the matrix is added to the former, so that a gradient keeps its digits as it nears zero.
     """
 
     matrix: np.ndarray
     respond: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     power: int = 1
+    penalty: float = 0.0
 
 
 _Passes = Generator[_Request, tuple[np.ndarray, np.ndarray], Any]
@@ -126,6 +128,7 @@ def _run_pass(
     for (number, request), own in zip(requests, np.hsplit(matrices, ends)):
         own[sets[number].features] = request.matrix * sets[number].scales[:, None]
     responders = [(number, request.respond) for number, request in requests]
+    penalties = [(sets[number], request.penalty) for number, request in requests]
 
     def add_up(matrices: np.ndarray, own_blocks: Iterable[dict]) -> list:
         totals = [0] * (2 * len(responders))
@@ -142,11 +145,22 @@ def _run_pass(
                 totals[at] += part
         return totals
 
-    totals = blocks.total(add_up, matrices)
-    return [
-        (sums[sets[number].features] * sets[number].scales[:, None] ** power, tally)
-        for (number, _), sums, tally in zip(requests, totals, totals[len(requests) :])
-    ]
+    def per_set(matrices: np.ndarray, totals: list) -> list:
+        answers, tallies = [], totals[len(penalties) :]
+        for (own, penalty), matrix, sums, tally in zip(penalties, np.hsplit(matrices, ends), totals, tallies):
+            sums = sums[own.features] * own.scales[:, None] ** power
+            if penalty:
+                sums += penalty * (matrix[own.features] / own.scales[:, None])
+            answers.append((*_in_16_bits(sums), tally) if penalty else (sums.astype(np.float32), 1.0, tally))
+        return answers
+
+    return [(sums * units, tally) for sums, units, tally in blocks.total(add_up, matrices, per_set)]
+
+
+def _in_16_bits(gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole multiples of a unit per class. The error shrinks with the gradient, so the minimum stays where it is."""
+    units = np.abs(gradient).max(axis=0, initial=1e-30) / np.iinfo(np.int16).max
+    return np.rint(gradient / units).astype(np.int16), units
 
 
 def _memberships(products: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,9 +197,9 @@ def _fit(n_features: int, n_classes: int, c: float, max_iterations: int) -> _Pas
 
     def objective(point: np.ndarray) -> _Passes:
         coefficients, intercepts = uncentred(point)
-        slopes, tally = yield _Request(coefficients, partial(_errors, intercepts))
+        slopes, tally = yield _Request(coefficients, partial(_errors, intercepts), penalty=1 / c)
         intercept_slopes, loss = tally[:-1], tally[-1]
-        gradient = np.vstack([c * (slopes - centres * intercept_slopes) + coefficients, c * intercept_slopes])
+        gradient = c * np.vstack([slopes - centres * intercept_slopes, intercept_slopes])
         if n_classes == 2:
             gradient[:, 0] = 0
         return c * loss + _dot(coefficients, coefficients) / 2, gradient

@@ -48,3 +48,23 @@ def test_candidates_share_their_passes(contracts, passes):
     together = baseline.fit_candidates(bags, [1.0] * 3)
     assert len(passes) == 2 * n_passes
     assert all(np.allclose(model.coefficients, alone.coefficients, atol=1e-4) for model in together)
+
+
+@pytest.fixture
+def collected(monkeypatch) -> list[int]:
+    """For every pass during the test, how many results reached Spark's driver. Even few contracts get several tasks."""
+    counts, collect = [], RDD.collect
+
+    def count_results(results):
+        counts.append(len(found := collect(results)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", count_results)
+    monkeypatch.setattr(baseline, "_MIN_CONTRACTS_PER_TASK", 1)
+    return counts
+
+
+def test_large_results_are_summed_on_the_executors(spark, collected):
+    with Blocks(spark.range(0, 60, 1, 6), len, rows_per_block=7) as cached:
+        (total,) = cached.total(lambda model, sizes: [model * sum(sizes)], np.ones(100_000))
+    assert collected == [1] and (total == 60).all()
