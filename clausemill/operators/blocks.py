@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from clausemill.functions.batches import releasing_memory, slices
+
 _MAX_FAN_IN = 32
+_BYTES_PER_BLOCK = 8 << 20
 _BYTES_PER_REDUCER = 256 << 20
 _BYTES_TO_DRIVER = 1 << 20
 
@@ -25,9 +28,9 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Any], rows_per_block: int):
         def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, rows_per_block):
-                    yield pa.record_batch({"block": [pickle.dumps(pack(batch.slice(start, rows_per_block)))]})
+            for batch in releasing_memory(batches):
+                for (piece,) in slices([batch], rows_per_block, _BYTES_PER_BLOCK):
+                    yield pa.record_batch({"block": [pickle.dumps(pack(piece))]})
 
         packed = rows.mapInArrow(pack_blocks, "block binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)

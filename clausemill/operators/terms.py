@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clausemill.functions.batches import batch_udf, bounds_of, flat_values
+from clausemill.functions.batches import batch_udf, bounds_of, flat_values, releasing_memory, slices
 from clausemill.functions.ngrams import TermCounts, TokenStream, count_terms, split_tokens
 from clausemill.operators.contracts import ContractRows, Contracts
 from clausemill.operators.skew import position_block
@@ -23,6 +23,7 @@ from clausemill.runtime import collect_bounded, materialize
 VOCABULARY_SIZE = 20_000
 MAX_VOCABULARY_SIZE = 1_000_000
 TEXTS_PER_CALL = 2_048
+_BYTES_PER_SUBTOTAL = 8 << 20
 _BAG = "struct<terms: string, counts: array<int>>"
 _VECTOR = "struct<indices: array<int>, weights: array<double>>"
 
@@ -107,11 +108,12 @@ def term_subtotals(bags: Bags, by: str | None = None) -> DataFrame:
     group = (F.col(by) if by else F.lit(0)).cast("int").alias("group")
 
     def total_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch["group"].unique():
-                own = batch["bag"].filter(pc.equal(batch["group"], value))
-                for start in range(0, len(own), TEXTS_PER_CALL):
-                    yield _subtotals(value, own.slice(start, TEXTS_PER_CALL))
+        for batch in releasing_memory(batches):
+            groups = batch["group"].unique()
+            for value in groups:
+                own = batch["bag"] if len(groups) == 1 else batch["bag"].filter(pc.equal(batch["group"], value))
+                for (piece,) in slices([own], TEXTS_PER_CALL, _BYTES_PER_SUBTOTAL):
+                    yield _subtotals(value, piece)
 
     def from_whole(whole: DataFrame) -> DataFrame:
         schema = "group int, term string, total_count bigint, doc_freq bigint"

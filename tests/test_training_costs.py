@@ -68,3 +68,10 @@ def test_large_results_are_summed_on_the_executors(spark, collected):
     with Blocks(spark.range(0, 60, 1, 6), len, rows_per_block=7) as cached:
         (total,) = cached.total(lambda model, sizes: [model * sum(sizes)], np.ones(100_000))
     assert collected == [1] and (total == 60).all()
+
+
+def test_wide_rows_are_packed_in_small_blocks(spark):
+    rows = spark.range(0, 24, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    with Blocks(rows, len, rows_per_block=64) as cached:
+        (sizes,) = cached.total(lambda _, own: [list(own)], None)
+    assert sum(sizes) == 24 and max(sizes) <= 8
