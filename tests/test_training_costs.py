@@ -75,3 +75,8 @@ def test_wide_rows_are_packed_in_small_blocks(spark):
     with Blocks(rows, len, rows_per_block=64) as cached:
         (sizes,) = cached.total(lambda _, own: [list(own)], None)
     assert sum(sizes) == 24 and max(sizes) <= 8
+
+
+def test_suggesting_types_collects_one_gradient_per_pass(spark, sample_folder, collected):
+    classify.classify_unknown_contracts(spark, sample_folder)
+    assert set(collected) == {1}
