@@ -80,3 +80,8 @@ def test_wide_rows_are_packed_in_small_blocks(spark):
 def test_suggesting_types_collects_one_gradient_per_pass(spark, sample_folder, collected):
     classify.classify_unknown_contracts(spark, sample_folder)
     assert set(collected) == {1}
+
+
+def test_labelling_held_out_contracts_collects_one_gradient_per_pass(spark, sample_folder, collected):
+    classify.predict_contract_types(spark, sample_folder)
+    assert set(collected) == {1}
