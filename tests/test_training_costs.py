@@ -85,3 +85,11 @@ def test_suggesting_types_collects_one_gradient_per_pass(spark, sample_folder, c
 def test_labelling_held_out_contracts_collects_one_gradient_per_pass(spark, sample_folder, collected):
     classify.predict_contract_types(spark, sample_folder)
     assert set(collected) == {1}
+
+
+def test_the_work_of_a_pass_follows_the_terms_that_rows_have():
+    rows = [(0, list(range(100 * row, 100 * row + 50 + row % 50)), [1.0] * (50 + row % 50)) for row in range(200)]
+    (batch,) = arrow_table(rows, "stratum int, indices array<int>, weights array<float>").to_batches()
+    everything = softmax.TrainingSet(np.arange(20_000), np.ones(20_000), np.zeros(1, int), np.ones(1))
+    block, n_entries = softmax._pack([everything], 20_000, batch), sum(len(row[1]) for row in rows)
+    assert all(n_entries <= len(block[side]["columns"]) < 1.2 * n_entries for side in ("by_row", "by_feature"))
