@@ -3,16 +3,20 @@
 import os
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clausemill.functions.prompts import extraction_request
 from clausemill.functions.text import Sliding
+from clausemill.models.generators import UnreliableGenerator
 from clausemill.models.hashing import HashingEncoder
 from clausemill.models.words import WordTokenizer
 from clausemill.plans import answer, extract, index
-from clausemill.plans.generation import NOT_SENT, CallLimits, GenerationError
+from clausemill.plans.generation import NOT_SENT, CallLimits, GenerationError, failed_requests, generate
 from clausemill.plans.resume import resume_extractions
 from clausemill.sources.collection import open_collection
 from clausemill.sources.store import StoredTable
@@ -171,3 +175,15 @@ def test_a_strict_resumption_ends_at_the_first_failed_call(spark, tmp_path, outp
     with pytest.raises(GenerationError):
         resume_extractions(log, asked(spark, *"xyz"), lambda _: generator, output, CallLimits(1, 1, strict=True))
     assert len(generator.messages()) == 1 and not StoredTable(spark, f"{output}/results").exists()
+
+
+def test_the_texts_of_failed_requests_are_written_once_however_many_waves_fail(spark, output):
+    # Made-up noise, so that compression cannot hide a second copy.
+    texts, calls = [Random(seed).randbytes(10_000).hex() for seed in range(40)], StoredTable(spark, f"{output}/calls")
+    subjects = frame(spark, [(text, ["Law", "Term"]) for text in texts], "text string, topics array<string>")
+    limits = replace(ONE_TRY, texts_per_wave=20, give_up_after=None)
+    run = generate(subjects, extraction_request, UnreliableGenerator(is_down=True), calls, limits)
+    assert run.tally.failed == run.rows.where("NOT answered AND error LIKE 'ConnectionError%'").count() == 80
+    expected = sorted((text, topic) for text in texts for topic in ("Law", "Term"))
+    assert tuples(failed_requests(calls).read(), "text", "topic") == expected
+    assert sum(file.stat().st_size for file in Path(output).rglob("*.parquet")) < 1.5 * sum(map(len, texts))
