@@ -35,10 +35,11 @@ def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFram
 
 
 def replay_options(tables: Tables, name: str) -> StreamOptions:
-    """Every state partition writes files in every batch, so a small table gets few of them.
+    """At most one state partition per core, whatever the session's shuffle partitions, and fewer for a small table.
 
-    A replay can simply be run again, so it does with light checkpoints.
+    In every batch, each of them writes files and sends the driver a metric for every other, so their cost grows with
+    the square of their number. A replay can simply be run again, so it does with light checkpoints.
     """
-    tasks = tables.tasks(name)
-    partitions = tasks and min(math.ceil(tables.size(name) / _MIN_FILE_BYTES), tasks)
+    cores = tables.spark.sparkContext.defaultParallelism
+    partitions = min(math.ceil(tables.size(name) / _MIN_FILE_BYTES), cores)
     return StreamOptions(state_partitions=partitions, light_checkpoints=True)
