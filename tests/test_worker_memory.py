@@ -36,3 +36,9 @@ def test_results_leave_the_worker_before_its_batch_is_done(spark):
     results = list(batch_udf(swell, "string", batch_size=4).func(iter([pa.array(range(200))])))
     assert [int(text) for result in results for text in result.to_pylist()] == list(range(200))
     assert max(result.nbytes for result in results) < MAX_CHARS
+
+
+def test_extractors_are_evaluated_on_a_few_long_texts_at_a_time(spark, output):
+    models = SmallTokenizer(), FixedSpanModel("first", 8), None
+    scores = extract.evaluate_extractors(asked(spark, *LONG_TEXTS), *models, output)
+    assert tuples(scores.where("model = 'span' AND clause = 'ALL'"), "pairs") == [(len(LONG_TEXTS),)]
