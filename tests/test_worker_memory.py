@@ -42,3 +42,9 @@ def test_extractors_are_evaluated_on_a_few_long_texts_at_a_time(spark, output):
     models = SmallTokenizer(), FixedSpanModel("first", 8), None
     scores = extract.evaluate_extractors(asked(spark, *LONG_TEXTS), *models, output)
     assert tuples(scores.where("model = 'span' AND clause = 'ALL'"), "pairs") == [(len(LONG_TEXTS),)]
+
+
+def test_windows_are_cut_from_a_few_long_texts_at_a_time(spark):
+    windows = qa_windows(asked(spark, *LONG_TEXTS), SmallTokenizer())
+    ends = dict(windows.select("article_id", F.element_at("word_ends", -1)).collect())
+    assert ends == dict(enumerate(map(len, LONG_TEXTS)))
