@@ -48,3 +48,8 @@ def test_windows_are_cut_from_a_few_long_texts_at_a_time(spark):
     windows = qa_windows(asked(spark, *LONG_TEXTS), SmallTokenizer())
     ends = dict(windows.select("article_id", F.element_at("word_ends", -1)).collect())
     assert ends == dict(enumerate(map(len, LONG_TEXTS)))
+
+
+def test_long_paragraphs_are_embedded_a_few_at_a_time(spark):
+    encoded = asked(spark, *LONG_TEXTS).select(counted_embedding("context", SmallEncoder())["embedding"])
+    assert [any(vector) for (vector,) in encoded.collect()] == [True] * len(LONG_TEXTS)
