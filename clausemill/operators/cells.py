@@ -114,7 +114,7 @@ class CellTree:
             levels = used if levels is None else levels.union(used)
         return cls(materialize(levels), items, depth)
 
-    def route(self, queries: DataFrame, probes: int, join: ScopedJoin = TopK.join_in_scopes) -> DataFrame:
+    def route(self, queries: DataFrame, probes: int, join: ScopedJoin = TopK.join_to_few) -> DataFrame:
         """The queries with their ``probes`` nearest leaves as ``scopes``.
 
         A wrong turn cannot be made good further down, so twice as many cells are followed above the leaves. A cell

@@ -28,6 +28,7 @@ from clausemill.operators.skew import top_per_group
 from clausemill.runtime import MAX_LOOKUP_ROWS, broadcast_if_small, collect_if_small, materialize
 
 MAX_BROADCAST_QUERIES = 20_000
+MAX_BROADCAST_NUMBERS = 25 << 20
 TILE_ROWS = 8_192
 _QUERIES_PER_PRODUCT = 256
 
@@ -83,6 +84,27 @@ class TopK:
         """``join_in_tiles`` for queries that all list their scopes."""
         return self._merge(self._tile(queries.withColumn("scope", F.explode("scopes")).drop("scopes"), items))
 
+    def join_to_few(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """``join_in_scopes`` for items that are usually few, such as the centres of cells.
+
+        Up to ``MAX_BROADCAST_NUMBERS`` components in all, they are broadcast and the queries are scanned where they
+        lie, instead of being shuffled once per scope.
+        """
+        if (items.agg(F.sum(F.size("vector"))).first()[0] or 0) > MAX_BROADCAST_NUMBERS:
+            return self.join_in_scopes(queries, items)
+        few = items.toArrow().combine_chunks()
+        shared = items.sparkSession.sparkContext.broadcast((few, _rows_by_value(few["scope"], np.arange(len(few)))))
+
+        def scan_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            everything, by_scope = shared.value
+            for batch in batches:
+                table = pa.Table.from_batches([batch])
+                for scope, rows in _rows_by_scope(table)[1].items():
+                    if scope in by_scope:
+                        yield from self._candidates(table.take(rows), everything.take(by_scope[scope]))
+
+        return self._merge(queries.mapInArrow(scan_queries, _candidate_schema(queries, items)))
+
     def _scan(self, queries: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
         shared = items.sparkSession.sparkContext.broadcast((queries, *_rows_by_scope(queries)))
 

@@ -153,3 +153,17 @@ def test_probing_every_cell_is_exact(spark, odd_folder, output):
     exact = run_sql(odd_folder, search_sql.NEAREST_CHUNKS)
     expected = {(row["query_id"], row["rank"], row["chunk_id"]): pytest.approx(row["distance"]) for row in exact}
     assert {row[:3]: row.distance for row in hits.collect()} == expected
+
+
+def test_routing_copies_no_query_per_cell_and_finds_the_same_leaves(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(120, 6)).tolist()
+    rows = [(f"chunk {at}", vector, f"file {at % 9}") for at, vector in enumerate(vectors)]
+    items = frame(spark, rows, "item_id string, vector array<float>, source string")
+    tree, queries = CellTree.build(items, leaf_rows=3, fan_out=8), items.withColumnRenamed("item_id", "query_id")
+
+    def leaves(*join) -> list[tuple]:
+        return tuples(tree.route(queries, 2, *join).select("query_id", F.sort_array("scopes")))
+
+    shuffled = leaves(TopK.join_in_scopes)
+    monkeypatch.delattr(TopK, "_tile")
+    assert tree.depth == 2 and len(shuffled) == len(rows) and leaves() == shuffled
