@@ -53,3 +53,8 @@ def test_windows_are_cut_from_a_few_long_texts_at_a_time(spark):
 def test_long_paragraphs_are_embedded_a_few_at_a_time(spark):
     encoded = asked(spark, *LONG_TEXTS).select(counted_embedding("context", SmallEncoder())["embedding"])
     assert [any(vector) for (vector,) in encoded.collect()] == [True] * len(LONG_TEXTS)
+
+
+def test_long_chunks_are_indexed_a_few_at_a_time(spark, output):
+    contracts = labelled(spark, **{f"file{at}": text for at, text in enumerate(LONG_TEXTS)})
+    assert index.build_index(contracts, SmallEncoder(), output).count() == len(LONG_TEXTS)
