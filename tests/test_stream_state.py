@@ -25,3 +25,8 @@ def state_partitions(monkeypatch) -> set[int]:
 def test_class_counts_have_one_state_partition_per_core(spark, odd_folder, state_partitions):
     streams.stream_class_counts(spark, odd_folder)
     assert state_partitions == {spark.sparkContext.defaultParallelism}
+
+
+def test_daily_accuracy_has_one_state_partition_per_core(spark, odd_folder, state_partitions):
+    streams.stream_daily_accuracy(spark, odd_folder)
+    assert state_partitions == {spark.sparkContext.defaultParallelism}
