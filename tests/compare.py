@@ -56,7 +56,8 @@ def run_ahead(request: pytest.FixtureRequest, parameter: str, run: Callable) ->
 
     Queries on small tables mostly wait for Spark to plan, so several at once take little longer than one.
     """
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    neighbours = (test for test in request.session.items if test.module is request.module)
+    users = [test for test in neighbours if request.fixturename in test.fixturenames]
     values = dict.fromkeys(test.callspec.params[parameter] for test in users)
     with ThreadPoolExecutor(4) as pool:
         yield {value: pool.submit(run, value) for value in values}
