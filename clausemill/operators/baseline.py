@@ -8,7 +8,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions.batches import batch_udf, from_rows, to_matrix, to_rows
@@ -48,30 +48,11 @@ class BaselineModel:
 
     def score(self, contracts: Contracts | Bags) -> DataFrame:
         """The contracts' key columns with ``probabilities``, one per label."""
-        is_counted = isinstance(contracts, Bags)
-        weigh = self.vocabulary.weigh_bags if is_counted else self.vocabulary.weigh
-
-        def weigh_and_score(content: pa.Array) -> pa.Array:
-            return self._vector_probabilities(weigh(content))
-
-        def scored(rows: DataFrame, compute: Callable[[pa.Array], pa.Array], column: str) -> DataFrame:
-            probabilities = batch_udf(compute, "array<double>", TEXTS_PER_CALL)(column)
-            return rows.select(*contracts.keys, probabilities.alias("probabilities"))
-
-        def from_parts(parts: DataFrame) -> DataFrame:
-            counted = parts if is_counted else Bags.of(contracts).parts
-            vectors = vectors_of_parts(counted, contracts.keys, self.vocabulary)
-            return scored(vectors, self._vector_probabilities, "vector")
-
-        return contracts.derive(lambda whole: scored(whole, weigh_and_score, contracts.content), from_parts)
+        return _score_together([self], contracts)
 
     def predict(self, contracts: Contracts | Bags) -> DataFrame:
         """The contracts' key columns with the ``predicted`` type and its ``probability``."""
-        return self.score(contracts).select(
-            *contracts.keys,
-            decode_label(argmax("probabilities"), self.labels).alias("predicted"),
-            F.array_max("probabilities").alias("probability"),
-        )
+        return self.score(contracts).select(*contracts.keys, *_likeliest(self.labels))
 
     def suggest(self, contracts: Contracts, count: int = 3) -> DataFrame:
         """The ``count`` likeliest types of each contract, as ``rank``, ``suggested`` and ``probability``."""
@@ -102,10 +83,46 @@ class BaselineModel:
         numbers = to_matrix(pa.concat_tables([terms, intercept])["coefficients"])
         return cls(Vocabulary.from_table(terms), table.notes()["labels"], numbers[:-1], numbers[-1])
 
-    def _vector_probabilities(self, vectors: pa.StructArray) -> pa.Array:
+    def _vector_probabilities(self, vectors: pa.StructArray) -> np.ndarray:
         rows = zip(to_rows(vectors.field("indices")), to_rows(vectors.field("weights")))
         scores = np.array([weights @ self.coefficients[indices] for indices, weights in rows]) + self.intercepts
-        return from_rows(np.exp(log_softmax(scores)), np.float64)
+        return np.exp(log_softmax(scores))
+
+
+def predict_candidates(candidates: Mapping[str, BaselineModel], contracts: Contracts | Bags) -> DataFrame:
+    """``predict`` for each named ``candidate`` of one ``fit_candidates``, reading and weighing the contracts once."""
+    models = list(candidates.values())
+    labels, names = models[0].labels, constant(list(candidates), "array<string>")
+    listed = _score_together(models, contracts).select("*", F.posexplode(names).alias("place", "candidate"))
+    own = F.slice("probabilities", F.col("place") * len(labels) + 1, len(labels))
+    return listed.withColumn("probabilities", own).select("candidate", *contracts.keys, *_likeliest(labels))
+
+
+def _likeliest(labels: Sequence[str]) -> list[Column]:
+    predicted = decode_label(argmax("probabilities"), labels)
+    return [predicted.alias("predicted"), F.array_max("probabilities").alias("probability")]
+
+
+def _score_together(models: Sequence[BaselineModel], contracts: Contracts | Bags) -> DataFrame:
+    """The ``probabilities`` under models of one vocabulary, end to end."""
+    is_counted, vocabulary = isinstance(contracts, Bags), models[0].vocabulary
+    weigh = vocabulary.weigh_bags if is_counted else vocabulary.weigh
+
+    def score_vectors(vectors: pa.StructArray) -> pa.Array:
+        return from_rows(np.hstack([model._vector_probabilities(vectors) for model in models]), np.float64)
+
+    def weigh_and_score(content: pa.Array) -> pa.Array:
+        return score_vectors(weigh(content))
+
+    def scored(rows: DataFrame, compute: Callable[[pa.Array], pa.Array], column: str) -> DataFrame:
+        probabilities = batch_udf(compute, "array<double>", TEXTS_PER_CALL)(column)
+        return rows.select(*contracts.keys, probabilities.alias("probabilities"))
+
+    def from_parts(parts: DataFrame) -> DataFrame:
+        counted = parts if is_counted else Bags.of(contracts).parts
+        return scored(vectors_of_parts(counted, contracts.keys, vocabulary), score_vectors, "vector")
+
+    return contracts.derive(lambda whole: scored(whole, weigh_and_score, contracts.content), from_parts)
 
 
 def fit_candidates(

@@ -3,7 +3,9 @@
 MLlib's estimator always rescales features to unit variance. With a penalty on the unscaled
 coefficients of rare terms, that makes the problem so ill-conditioned that it takes hundreds of
 passes. Here the features are centred instead, and L-BFGS (Nocedal, 1980) starts from a guess at the
-Hessian's diagonal, which takes a dozen or two, and more on a large corpus. Neither changes the solution.
+Hessian's diagonal, which takes a dozen or two. A large corpus or a weak penalty makes the problem steep
+along the directions in which terms vary together, so the guess then covers those too. None of this changes
+the solution.
 
 Models that learn from the same rows, such as those of several folds or strengths of regularisation,
 share one cache of the rows and every pass over it, and nothing else.
@@ -12,6 +14,7 @@ share one cache of the rows and every pass over it, and nothing else.
 from collections import deque
 from collections.abc import Callable, Generator, Iterable, Sequence
 from functools import partial
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -26,6 +29,10 @@ MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-7
 _HISTORY = 10
 _ROWS_PER_BLOCK = 2_500
+# From this value of C times the weight of a class, principal directions save more passes than they cost.
+_STEEP_CLASS_WEIGHT = 4_000
+_DIRECTIONS = 128
+_ROWS_FOR_DIRECTIONS = 16_000
 
 
 class NotConvergedError(RuntimeError):
@@ -50,12 +57,24 @@ class _Request(NamedTuple):
     ``respond(vectors @ matrix, classes, weights)`` gives some factors per row, and a tally. The answer is the sum over
     all rows of their vectors, each entry raised to ``power``, times their factors, and the sum of the tallies.
     ``penalty`` times the matrix is added to the former, so that a gradient keeps its digits as it nears zero.
+    A ``stride`` asks for a rough answer instead, from one in so many of each task's blocks.
     """
 
     matrix: np.ndarray
     respond: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     power: int = 1
     penalty: float = 0.0
+    stride: int | None = None
+
+
+class _Spread(NamedTuple):
+    """How a set's rows lie: ``variances`` along orthonormal ``directions``, and each feature's ``other_variance``."""
+
+    total_weight: float
+    centres: np.ndarray
+    directions: np.ndarray
+    variances: np.ndarray
+    other_variance: np.ndarray
 
 
 _Passes = Generator[_Request, tuple[np.ndarray, np.ndarray], Any]
@@ -75,24 +94,34 @@ def fit_softmax(
     is held at zero. The vectors must have no feature that all sets lack.
     """
     n_columns = 1 + max(own.features.max(initial=0) for own in sets)
-    fits = {
-        (number, place): _fit(len(own.features), own.classes.max() + 1, c, max_iterations)
-        for number, own in enumerate(sets)
-        for place, c in enumerate(c_values)
-    }
-    waiting, solutions = {key: next(fit) for key, fit in fits.items()}, {}
     rows = examples.select("stratum", "vector.indices", "vector.weights")
     with Blocks(rows, partial(_pack, sets, n_columns), _ROWS_PER_BLOCK) as blocks:
-        while waiting:
+        serve = partial(_serve, partial(_run_pass, blocks, sets, n_columns))
+        spreads = serve({(number,): _describe(own, max(c_values, default=0)) for number, own in enumerate(sets)})
+        fits = {
+            (number, place): _fit(spread, c, max_iterations)
+            for (number,), spread in spreads.items()
+            for place, c in enumerate(c_values)
+        }
+        solutions = serve(fits)
+    return [[solutions[number, place] for place in range(len(c_values))] for number in range(len(sets))]
+
+
+def _serve(run_pass: Callable[[list], list], askers: dict[tuple, _Passes]) -> dict[tuple, Any]:
+    """What each asker returns once its requests are answered. A key starts with the number of the asker's set."""
+    waiting, results = {key: next(asker) for key, asker in askers.items()}, {}
+    while waiting:
+        # Rough requests are wide, so each gets a pass of its own.
+        served = [key for key, request in waiting.items() if request.stride][:1]
+        if not served:
             power = max(request.power for request in waiting.values())
             served = [key for key, request in waiting.items() if request.power == power]
-            answers = _run_pass(blocks, sets, n_columns, [(key[0], waiting.pop(key)) for key in served], power)
-            for key, answer in zip(served, answers):
-                try:
-                    waiting[key] = fits[key].send(answer)
-                except StopIteration as done:
-                    solutions[key] = done.value
-    return [[solutions[number, place] for place in range(len(c_values))] for number in range(len(sets))]
+        for key, answer in zip(served, run_pass([(key[0], waiting.pop(key)) for key in served])):
+            try:
+                waiting[key] = askers[key].send(answer)
+            except StopIteration as done:
+                results[key] = done.value
+    return results
 
 
 def _pack(sets: Sequence[TrainingSet], n_columns: int, batch: pa.RecordBatch) -> dict:
@@ -120,9 +149,10 @@ def _pack(sets: Sequence[TrainingSet], n_columns: int, batch: pa.RecordBatch) ->
 
 
 def _run_pass(
-    blocks: Blocks, sets: Sequence[TrainingSet], n_columns: int, requests: Sequence[tuple[int, _Request]], power: int
+    blocks: Blocks, sets: Sequence[TrainingSet], n_columns: int, requests: Sequence[tuple[int, _Request]]
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Answer the requests, each for the set of the given number, from one reading of the blocks."""
+    """Answer requests of one power and stride, each for the set of the given number, from one reading of the blocks."""
+    ((power, stride),) = {(request.power, request.stride) for _, request in requests}
     ends = np.cumsum([request.matrix.shape[1] for _, request in requests])
     matrices = np.zeros((n_columns, ends[-1]), np.float32)
     for (number, request), own in zip(requests, np.hsplit(matrices, ends)):
@@ -132,7 +162,7 @@ def _run_pass(
 
     def add_up(matrices: np.ndarray, own_blocks: Iterable[dict]) -> list:
         totals = [0] * (2 * len(responders))
-        for block in own_blocks:
+        for block in islice(own_blocks, 0, None, stride):
             factors, tallies = [], []
             for (number, respond), products in zip(responders, np.hsplit(multiply(block["by_row"], matrices), ends)):
                 shrinks = block["shrinks"][number]
@@ -151,7 +181,7 @@ def _run_pass(
             sums = sums[own.features] * own.scales[:, None] ** power
             if penalty:
                 sums += penalty * (matrix[own.features] / own.scales[:, None])
-            answers.append((*_in_16_bits(sums), tally) if penalty else (sums.astype(np.float32), 1.0, tally))
+            answers.append((*_in_16_bits(sums), tally) if penalty or stride else (sums.astype(np.float32), 1.0, tally))
         return answers
 
     return [(sums * units, tally) for sums, units, tally in blocks.total(add_up, matrices, per_set)]
@@ -172,6 +202,14 @@ def _row_weights(products: np.ndarray, classes: np.ndarray, weights: np.ndarray)
     return weights[:, None], weights.sum()
 
 
+def _deviations(
+    means: np.ndarray, products: np.ndarray, classes: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centred products of the rows that are not held out. The tally is their sums, and then their number."""
+    deviations = (products - means) * (weights > 0)[:, None]
+    return deviations, np.append(deviations.sum(axis=0), np.count_nonzero(weights))
+
+
 def _errors(
     intercepts: np.ndarray, products: np.ndarray, classes: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -183,14 +221,55 @@ def _errors(
     return errors, np.append(errors.sum(axis=0), -weights @ log_shares[truth])
 
 
-def _fit(n_features: int, n_classes: int, c: float, max_iterations: int) -> _Passes:
-    """One model's coefficients and intercepts. It yields a request whenever it needs a pass over the rows."""
+def _describe(rows: TrainingSet, largest_c: float) -> _Passes:
+    """A set's ``_Spread``, which all its models share. It yields a request whenever it needs a pass over the rows."""
+    n_features, n_classes = len(rows.features), rows.classes.max() + 1
     sums, class_weights = yield _Request(np.zeros((n_features, n_classes)), _memberships)
     squares, total_weight = yield _Request(np.zeros((n_features, 1)), _row_weights, power=2)
     mean = sums.sum(axis=1) / total_weight
     variance = squares[:, 0] / total_weight - mean**2
     # A class is decided about halfway between its own mean and everyone's, so it is centred there.
     centres = (sums / class_weights + mean[:, None]) / 2
+    directions, variances = np.zeros((n_features, 0), np.float32), np.zeros(0)
+    if n_features and largest_c * total_weight / n_classes >= _STEEP_CLASS_WEIGHT:
+        directions, variances = yield from _principal_directions(mean, int(total_weight // _ROWS_FOR_DIRECTIONS) + 1)
+    return _Spread(total_weight, centres, directions, variances, np.maximum(variance - directions**2 @ variances, 0))
+
+
+def _principal_directions(mean: np.ndarray, stride: int) -> _Passes:
+    """Where the rows vary most, and how much, by two steps of subspace iteration (Halko et al., 2011).
+
+    They only steer the descent, so a sample of the blocks is enough.
+    """
+    directions = np.random.default_rng(0).standard_normal((len(mean), _DIRECTIONS))
+    for _ in range(2):
+        sums, tally = yield _Request(directions, partial(_deviations, mean @ directions), stride=stride)
+        stretched = (sums - np.outer(mean, tally[:-1])) / max(tally[-1], 1)
+        squares, rotation = np.linalg.eigh(stretched.T @ stretched)
+        kept = squares > 1e-8 * squares.max()
+        variances = np.sqrt(squares[kept])
+        directions = stretched @ (rotation[:, kept] / variances)
+        if not kept.any():
+            break
+    return directions.astype(np.float32), variances
+
+
+def _inverse_hessian(spread: _Spread, curvature: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication by a guess at the inverse Hessian, if each class's loss has that curvature by its score."""
+    diagonal = np.append(1 + curvature * spread.other_variance, curvature)[:, None]
+    steepness, directions = 1 + curvature * spread.variances[:, None], np.pad(spread.directions, [(0, 1), (0, 0)])
+
+    def times(slopes: np.ndarray) -> np.ndarray:
+        along = directions.T @ slopes
+        across = ((slopes - directions @ along) / diagonal).astype(np.float32)
+        return across + directions @ (along / steepness - directions.T @ across).astype(np.float32)
+
+    return times if len(steepness) else lambda slopes: slopes / diagonal
+
+
+def _fit(spread: _Spread, c: float, max_iterations: int) -> _Passes:
+    """One model's coefficients and intercepts, from passes over all rows."""
+    centres, (n_features, n_classes) = spread.centres, spread.centres.shape
 
     def uncentred(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:-1], point[-1] - np.einsum("fc,fc->c", centres, point[:-1])
@@ -205,10 +284,9 @@ def _fit(n_features: int, n_classes: int, c: float, max_iterations: int) -> _Pas
         return c * loss + _dot(coefficients, coefficients) / 2, gradient
 
     # The more weight the data has, the surer the fitted model is, and sure predictions add no curvature.
-    class_weight = c * total_weight / n_classes
-    curvature = min(class_weight, 2 * np.sqrt(class_weight))
-    diagonal = np.append(1 + curvature * variance, curvature)[:, None]
-    point = yield from _minimise(objective, np.zeros((len(diagonal), n_classes)), diagonal, max_iterations)
+    class_weight = c * spread.total_weight / n_classes
+    guess = _inverse_hessian(spread, min(class_weight, 2 * np.sqrt(class_weight)))
+    point = yield from _minimise(objective, np.zeros((n_features + 1, n_classes)), guess, max_iterations)
     return uncentred(point)
 
 
@@ -219,14 +297,14 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
 def _minimise(
     objective: Callable[[np.ndarray], _Passes],
     point: np.ndarray,
-    diagonal: np.ndarray,
+    guess: Callable[[np.ndarray], np.ndarray],
     max_iterations: int,
 ) -> _Passes:
     """Descend until the expected gain falls below ``TOLERANCE`` times the objective."""
     value, gradient = yield from objective(point)
     history, length = deque(maxlen=_HISTORY), 1.0
     for _ in range(max_iterations):
-        step = -length * _newton_direction(gradient, history, diagonal)
+        step = -length * _newton_direction(gradient, history, guess)
         promised = -_dot(gradient, step)
         if promised / 2 <= TOLERANCE * value:
             return point
@@ -245,16 +323,16 @@ def _minimise(
     raise NotConvergedError(f"The classifier had not converged after {max_iterations} iterations. Try a smaller C.")
 
 
-def _newton_direction(gradient: np.ndarray, history: deque, diagonal: np.ndarray) -> np.ndarray:
-    """The gradient times the inverse Hessian, as estimated from the recent steps."""
+def _newton_direction(gradient: np.ndarray, history: deque, guess: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The gradient times the inverse Hessian, as estimated from a first ``guess`` and the recent steps."""
     direction, shares = gradient.astype(np.float32), []
     for step, change, curvature in reversed(history):
         shares.append(_dot(step, direction) / curvature)
         direction -= shares[-1] * change
-    direction /= diagonal
+    direction = guess(direction).astype(np.float32)
     if history:
         _, change, curvature = history[-1]
-        direction *= curvature / _dot(change, change / diagonal)
+        direction *= curvature / _dot(change, guess(change))
     for step, change, curvature in history:
         direction += (shares.pop() - _dot(change, direction) / curvature) * step
     return direction

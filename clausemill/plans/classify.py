@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant
 from clausemill.models.interfaces import SequenceClassifier, Tokenizer
-from clausemill.operators.baseline import BaselineModel, fit_and_cross_validate, fit_baseline, fit_candidates
+from clausemill.operators.baseline import (
+    BaselineModel,
+    fit_and_cross_validate,
+    fit_baseline,
+    fit_candidates,
+    predict_candidates,
+)
 from clausemill.operators.contracts import IS_TEST, IS_TRAINING, Contracts
 from clausemill.operators.inference import BATCH_SIZE, classify_contracts
 from clausemill.operators.labels import Labels
@@ -22,6 +28,7 @@ from clausemill.runtime import side_by_side
 from clausemill.sources.store import StoredTable
 
 C_VALUES = (0.1, 1.0, 10.0)
+_PREDICTION = ("filename", "contract_type AS truth", "predicted", "probability")
 
 
 def model_table(spark: SparkSession, model_folder: str) -> StoredTable:
@@ -64,7 +71,7 @@ def tune_baseline(
     )
     candidates = {f"{c:g}": model for c, model in zip(c_values, models)}
     held_out = drawn.where(F.col("split") == VALIDATION)
-    predicted = _stacked({name: model.predict(held_out) for name, model in candidates.items()}, "candidate")
+    predicted = predict_candidates(candidates, held_out).selectExpr("candidate", *_PREDICTION)
     predictions = StoredTable(spark, f"{model_folder}/validation_predictions").replace(predicted)
     n_train = split.where(F.col("split") == TRAIN).count()
     scores = classification_scores(predictions, ["candidate"]).selectExpr(
@@ -104,6 +111,5 @@ def evaluate_classifiers(
 
 def _stacked(predictions: dict[str, DataFrame], tag: str) -> DataFrame:
     """Several sets of predictions as one table, told apart by the column ``tag``."""
-    columns = ("filename", F.col("contract_type").alias("truth"), "predicted", "probability")
-    tagged = (rows.select(F.lit(name).alias(tag), *columns) for name, rows in predictions.items())
+    tagged = (rows.withColumn(tag, F.lit(name)).selectExpr(tag, *_PREDICTION) for name, rows in predictions.items())
     return reduce(DataFrame.union, tagged)

@@ -11,7 +11,9 @@ from clausemill.operators.contracts import Contracts
 from clausemill.operators.terms import Bags
 from clausemill.plans import classify as jobs
 from clausemill.queries import classify
-from tests.builders import arrow_table, frame
+from tests.builders import arrow_table, frame, tuples
+from tests.compare import rows_of
+from tests.exact_classifier import ExactClassifier
 
 
 @pytest.fixture
@@ -93,3 +95,46 @@ def test_the_work_of_a_pass_follows_the_terms_that_rows_have():
     everything = softmax.TrainingSet(np.arange(20_000), np.ones(20_000), np.zeros(1, int), np.ones(1))
     block, n_entries = softmax._pack([everything], 20_000, batch), sum(len(row[1]) for row in rows)
     assert all(n_entries <= len(block[side]["columns"]) < 1.2 * n_entries for side in ("by_row", "by_feature"))
+
+
+@pytest.fixture(scope="module")
+def boilerplate(spark) -> Contracts:
+    """Made-up contracts of shared clauses, whose terms come and go together. A few have the wrong type."""
+    random, rows = np.random.default_rng(0), []
+    clauses = [" ".join(f"clause{clause}word{at}" for at in range(2 + clause)) for clause in range(24)]
+    for at in range(750):
+        kind = random.integers(3) if random.random() < 0.2 else at % 3
+        text = " ".join([f"kind{kind}", *(clause for clause in clauses if random.random() < 0.3)])
+        rows.append(("train", f"file {at}", "ABC"[at % 3], text))
+    return Contracts(frame(spark, rows, "corpus string, filename string, contract_type string, text string"))
+
+
+def assert_exact(model: baseline.BaselineModel, contracts: Contracts, c: float) -> None:
+    exact = ExactClassifier(rows_of(contracts.whole), c)
+    lowest = exact.objective(exact.coefficients, exact.intercepts)
+    assert exact.objective(model.coefficients, model.intercepts) == pytest.approx(lowest, rel=1e-5)
+    assert np.allclose(model.coefficients, exact.coefficients, atol=0.02)
+
+
+def test_a_steep_problem_reaches_the_same_minimum_in_fewer_passes(boilerplate, passes, monkeypatch):
+    bags = Bags.of(boilerplate).materialized()
+    model, n_steered = baseline.fit_baseline(bags, c=100), len(passes)
+    monkeypatch.setattr(softmax, "_STEEP_CLASS_WEIGHT", np.inf)
+    baseline.fit_baseline(bags, c=100)
+    assert n_steered < 0.8 * (len(passes) - n_steered)
+    assert_exact(model, boilerplate, c=100)
+
+
+@pytest.mark.parametrize("text", ["", "aa", "aa bb cc"])
+def test_rows_that_do_not_vary_need_no_directions(contracts, monkeypatch, text):
+    monkeypatch.setattr(softmax, "_STEEP_CLASS_WEIGHT", 0)
+    model = baseline.fit_baseline(Bags.of(Contracts(contracts.names().selectExpr("*", f"'{text}' AS text"))))
+    assert np.allclose(np.vstack([model.coefficients, model.intercepts]), 0, atol=1e-4)
+
+
+def test_candidates_predict_from_one_reading(contracts):
+    bags = Bags.of(contracts).materialized()
+    models = dict(zip(["firm", "loose"], baseline.fit_candidates(bags, [0.1, 10.0])))
+    together = baseline.predict_candidates(models, bags)
+    assert tuples(together) == [(name, *row) for name, model in models.items() for row in tuples(model.predict(bags))]
+    assert together._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
