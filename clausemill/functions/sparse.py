@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 _ENTRIES_PER_BAND = 2_048
+_ROWS_PER_DECODING = 32
 
 
 def sparse_rows(sizes: np.ndarray, columns: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
@@ -17,7 +18,7 @@ def sparse_rows(sizes: np.ndarray, columns: np.ndarray, values: np.ndarray) -> d
         start += count
     shifts = sizes - np.cumsum(sizes)
     shifts[order] += np.cumsum(lengths) - lengths
-    places, coded = np.repeat(shifts, sizes) + np.arange(len(columns)), pa.array(values).dictionary_encode()
+    places, (codes, distinct) = np.repeat(shifts, sizes) + np.arange(len(columns)), _coded(values)
 
     def banded(entries: np.ndarray) -> np.ndarray:
         padded = np.zeros(lengths.sum(), np.min_scalar_type(entries.max(initial=0)))
@@ -28,20 +29,43 @@ def sparse_rows(sizes: np.ndarray, columns: np.ndarray, values: np.ndarray) -> d
         "order": order,
         "bands": np.array(bands),
         "columns": banded(columns),
-        "codes": banded(coded.indices.to_numpy() + 1),
-        "values": np.append(0, coded.dictionary.to_numpy()).astype(np.float32),
+        "codes": banded(codes),
+        "values": distinct,
     }
 
 
+def full_rows(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> dict:
+    """Pack a matrix that has so many entries that a dense product is faster. ``unpacked`` gives it back."""
+    codes, distinct = _coded(values)
+    grid = np.zeros(shape, np.min_scalar_type(len(distinct) - 1))
+    grid[rows, columns] = codes
+    return {"codes": grid, "values": distinct}
+
+
+def unpacked(rows: dict[str, np.ndarray], power: int = 1) -> np.ndarray:
+    """The matrix of ``full_rows`` in single precision, each entry raised to ``power``."""
+    values, matrix = rows["values"] ** power, np.empty(rows["codes"].shape, np.float32)
+    for start in range(0, len(matrix), _ROWS_PER_DECODING):
+        own = slice(start, start + _ROWS_PER_DECODING)
+        values.take(rows["codes"][own], out=matrix[own], mode="clip")
+    return matrix
+
+
 def multiply(rows: dict[str, np.ndarray], dense: np.ndarray, power: int = 1) -> np.ndarray:
     """The product of ``sparse_rows``, each entry raised to ``power``, and a single-precision matrix."""
-    values, width = (rows["values"] ** power)[rows["codes"]], dense.shape[1]
+    values, width = (rows["values"] ** power).take(rows["codes"], mode="clip"), dense.shape[1]
     product, row, entry = np.zeros((len(rows["order"]), 1, width), np.float32), 0, 0
     for count, length in rows["bands"].tolist():
         own = slice(entry, entry + count * length)
-        picked = dense.take(rows["columns"][own], axis=0).reshape(count, length, width)
+        picked = dense.take(rows["columns"][own], axis=0, mode="clip").reshape(count, length, width)
         np.matmul(values[own].reshape(count, 1, length), picked, out=product[row : row + count])
         row, entry = row + count, own.stop
     in_order = np.empty((len(product), width), np.float32)
     in_order[rows["order"]] = product[:, 0]
     return in_order
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the distinct ones, and those. Place 0 stands for an absent entry."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.indices.to_numpy() + 1, np.append(0, coded.dictionary.to_numpy()).astype(np.float32)

@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clausemill.functions.batches import flat_values
-from clausemill.functions.sparse import multiply, sparse_rows
+from clausemill.functions.sparse import full_rows, multiply, sparse_rows, unpacked
 from clausemill.operators.blocks import Blocks
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-7
 _HISTORY = 10
 _ROWS_PER_BLOCK = 2_500
+# In a block of enough rows, a feature that this share of them has is multiplied faster with its zeros than without.
+_COMMON_SHARE, _MIN_DENSE_ROWS = 0.08, 512
 # From this value of C times the weight of a class, principal directions save more passes than they cost.
 _STEEP_CLASS_WEIGHT = 4_000
 _DIRECTIONS = 128
@@ -54,8 +56,8 @@ class TrainingSet(NamedTuple):
 class _Request(NamedTuple):
     """What a fit asks of a pass.
 
-    ``respond(vectors @ matrix, classes, weights)`` gives some factors per row, and a tally. The answer is the sum over
-    all rows of their vectors, each entry raised to ``power``, times their factors, and the sum of the tallies.
+    With each entry of the vectors raised to ``power``, ``respond(vectors @ matrix, classes, weights)`` gives some
+    factors per row, and a tally. The answer is the sum of all vectors times their factors, and the sum of the tallies.
     ``penalty`` times the matrix is added to the former, so that a gradient keeps its digits as it nears zero.
     A ``stride`` asks for a rough answer instead, from one in so many of each task's blocks.
     """
@@ -125,21 +127,31 @@ def _serve(run_pass: Callable[[list], list], askers: dict[tuple, _Passes]) -> di
 
 
 def _pack(sets: Sequence[TrainingSet], n_columns: int, batch: pa.RecordBatch) -> dict:
-    """A block by row and by feature, with each row's class, weight and inverse length in every set."""
+    """A block with each row's class, weight and inverse length in every set.
+
+    Its ``common`` features are held in ``full``, and the others by row and by feature.
+    """
     indices, bounds = flat_values(batch["indices"])
     sizes, strata = np.diff(bounds), batch["stratum"].to_numpy()
     indices = indices.astype(np.min_scalar_type(n_columns))
     rows = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-    order = np.argsort(indices, kind="stable")
-    indices, rows, values = indices[order], rows[order], flat_values(batch["weights"])[0][order]
+    values, holders = flat_values(batch["weights"])[0], np.bincount(indices, minlength=n_columns)
+    is_common = (holders >= _COMMON_SHARE * len(sizes)) & (len(sizes) >= _MIN_DENSE_ROWS)
+    common, places, in_full = np.flatnonzero(is_common), np.cumsum(is_common) - 1, is_common.take(indices)
+    own, rest = np.flatnonzero(in_full), np.flatnonzero(~in_full)
+    full = full_rows((len(sizes), len(common)), rows[own], places.take(indices[own]), values[own])
+    order = rest[np.argsort(indices[rest], kind="stable")]
+    indices, rows, values = indices[order], rows[order], values[order]
     by_feature = sparse_rows(np.bincount(indices, minlength=n_columns), rows, values)
     order = np.argsort(rows, kind="stable")
-    by_row = sparse_rows(sizes, indices[order], values[order])
+    by_row = sparse_rows(np.bincount(rows, minlength=len(sizes)), indices[order], values[order])
     squared_scales = np.zeros((n_columns, len(sets)), np.float32)
     for number, own in enumerate(sets):
         squared_scales[own.features, number] = own.scales**2
-    lengths = np.sqrt(multiply(by_row, squared_scales, power=2))
+    lengths = np.sqrt(multiply(by_row, squared_scales, power=2) + unpacked(full, power=2) @ squared_scales[common])
     return {
+        "common": common,
+        "full": full,
         "by_row": by_row,
         "by_feature": by_feature,
         "shrinks": 1 / np.where(lengths > 0, lengths, 1).T[:, :, None],
@@ -163,13 +175,16 @@ def _run_pass(
     def add_up(matrices: np.ndarray, own_blocks: Iterable[dict]) -> list:
         totals = [0] * (2 * len(responders))
         for block in islice(own_blocks, 0, None, stride):
-            factors, tallies = [], []
-            for (number, respond), products in zip(responders, np.hsplit(multiply(block["by_row"], matrices), ends)):
+            factors, tallies, common, full = [], [], block["common"], unpacked(block["full"], power)
+            scores = multiply(block["by_row"], matrices, power) + full @ matrices[common]
+            for (number, respond), products in zip(responders, np.hsplit(scores, ends)):
                 shrinks = block["shrinks"][number]
                 own, tally = respond(products * shrinks, block["classes"][number], block["weights"][number])
                 factors.append(own * shrinks**power)
                 tallies.append(tally)
-            sums = multiply(block["by_feature"], np.hstack(factors, dtype=np.float32), power)
+            stacked = np.hstack(factors, dtype=np.float32)
+            sums = multiply(block["by_feature"], stacked, power)
+            sums[common] = (stacked.T @ full).T
             per_request = np.hsplit(sums, np.cumsum([own.shape[1] for own in factors])[:-1])
             for at, part in enumerate([*per_request, *tallies]):
                 totals[at] += part

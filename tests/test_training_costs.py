@@ -138,3 +138,16 @@ def test_candidates_predict_from_one_reading(contracts):
     together = baseline.predict_candidates(models, bags)
     assert tuples(together) == [(name, *row) for name, model in models.items() for row in tuples(model.predict(bags))]
     assert together._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+
+
+def test_common_terms_stay_out_of_the_sparse_products():
+    rows = [(0, [0, 1, 2, 3 + row], [1.0, 2.0, 2.0, 4.0]) for row in range(600)]
+    (batch,) = arrow_table(rows, "stratum int, indices array<int>, weights array<float>").to_batches()
+    everything = softmax.TrainingSet(np.arange(603), np.ones(603), np.zeros(1, int), np.ones(1))
+    block = softmax._pack([everything], 603, batch)
+    assert [len(block[side]["columns"]) for side in ("by_row", "by_feature")] == [600, 600]
+    assert np.allclose(block["shrinks"], 1 / 5)
+
+
+def test_common_and_rare_terms_together_reach_the_minimum(boilerplate):
+    assert_exact(baseline.fit_baseline(Bags.of(boilerplate).materialized()), boilerplate, c=1)
