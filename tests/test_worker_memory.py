@@ -1,15 +1,23 @@
 """However long the texts of a batch are, a Python worker has only a few megabytes of them in hand."""
 
+import shutil
+from types import SimpleNamespace
+
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from clausemill.functions import batches
 from clausemill.functions.batches import batch_udf
 from clausemill.models.hashing import HashingEncoder
 from clausemill.models.words import WordTokenizer
 from clausemill.operators.inference import counted_embedding
 from clausemill.operators.windows import qa_windows
-from clausemill.plans import extract, index
-from tests.builders import FixedSpanModel, asked, labelled, tuples
+from clausemill.plans import extract, generation, index
+from clausemill.queries import extract as extract_queries
+from clausemill.session import with_small_batches
+from tests.builders import FixedSpanModel, arrow_table, article, asked, labelled, qa, tuples
 
 MAX_CHARS = 3_000_000
 LONG_TEXTS = [f"{at} " + "x" * 1_000_000 for at in range(15)]
@@ -58,3 +66,43 @@ def test_long_paragraphs_are_embedded_a_few_at_a_time(spark):
 def test_long_chunks_are_indexed_a_few_at_a_time(spark, output):
     contracts = labelled(spark, **{f"file{at}": text for at, text in enumerate(LONG_TEXTS)})
     assert index.build_index(contracts, SmallEncoder(), output).count() == len(LONG_TEXTS)
+
+
+def test_prompts_and_replies_pass_through_a_few_at_a_time():
+    texts = [f"{at:100000}" for at in range(200)]
+    request = {"text_id": "id", "topic": "law", "known_bad": None, "system": ""}
+    batch = pa.RecordBatch.from_pylist([{**request, "user": text, "heat": 0.0, "tokens": 1} for text in texts])
+    requests = SimpleNamespace(mapInArrow=lambda run, schema: list(run(iter([batch]))))
+    echo = SimpleNamespace(reply=lambda messages, *settings: messages[1]["content"])
+    results = generation._send(requests, echo, generation.CallLimits())
+    assert [reply for result in results for reply in result["reply"].to_pylist()] == texts
+    assert max(result.nbytes for result in results) < MAX_CHARS
+
+
+@pytest.fixture
+def wordy_folder(tmp_path, odd_folder, monkeypatch) -> str:
+    """2,000 made-up articles of 14 MB in all. During the test, a worker that is handed over 5 MB at once fails."""
+    rows = [article(at, f"Supply Agreement {at}", "x" * 7_000, qa(text="x")) for at in range(2_000)]
+    pq.write_table(arrow_table(rows, "articles"), tmp_path / "articles.parquet")
+    shutil.copy(f"{odd_folder}/token_vocab.parquet", tmp_path)
+    slices = batches.slices
+
+    def refuse_large(columns, *limits):
+        if sum(column.nbytes for column in columns) > 5_000_000:
+            raise MemoryError
+        return slices(columns, *limits)
+
+    monkeypatch.setattr(batches, "slices", refuse_large)
+    return str(tmp_path)
+
+
+def test_small_batches_leave_the_caller_s_settings_alone(spark):
+    session, limit = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    assert with_small_batches(session).conf.get(limit, None) and not session.conf.get(limit, None)
+    session.conf.set(limit, "1000")
+    assert with_small_batches(session).conf.get(limit) == "1000"
+
+
+def test_evaluating_extractors_hands_workers_small_batches(spark, wordy_folder):
+    scores = extract_queries.evaluate_extractors(spark, wordy_folder)
+    assert tuples(scores.where("clause = 'ALL'"), "model", "pairs") == [("llm", 2_000), ("span", 2_000)]
