@@ -8,6 +8,7 @@ from clausemill.operators.contracts import IS_TRAINING, labelled_names
 from clausemill.operators.questions import QUESTION_KEY, per_question
 from clausemill.operators.windows import WINDOW_KEY
 from clausemill.plans import datasets as jobs
+from clausemill.queries.guards import in_small_batches
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import materialize, scratch_folder, side_by_side
 
@@ -43,6 +44,7 @@ def grouped_split(spark: SparkSession, folder: str) -> DataFrame:
     return examples.withColumn("split", splits.grouped_split(examples))
 
 
+@in_small_batches
 def tokenize_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract as 512 token ids with a mask, and how many words it has before the cut."""
     inputs = Inputs(spark, folder)
@@ -50,6 +52,7 @@ def tokenize_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.tokenize_contracts(contracts, tokenizer)
 
 
+@in_small_batches
 def qa_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The overlapping token windows of every clause question, with the offsets of their context words."""
     inputs = Inputs(spark, folder)
@@ -57,12 +60,14 @@ def qa_windows(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(*WINDOW_KEY, "input_ids", "n_tokens", "word_starts", "word_ends")
 
 
+@in_small_batches
 def align_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The token positions of the first answer in every window; 0 and 0 where a window lacks it."""
     cut = windows.qa_windows(Inputs(spark, folder).asked(), WordTokenizer())
     return cut.select(*WINDOW_KEY, "start_position", "end_position")
 
 
+@in_small_batches
 def prepare_classifier_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Training and validation sets for fine-tuning a contract classifier."""
     inputs = Inputs(spark, folder)
@@ -70,6 +75,7 @@ def prepare_classifier_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.prepare_classifier_dataset(contracts, tokenizer, scratch_folder(spark, "dataset"))
 
 
+@in_small_batches
 def prepare_qa_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Training and validation sets for fine-tuning a clause extractor."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "dataset")

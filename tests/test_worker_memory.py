@@ -1,5 +1,6 @@
 """However long the texts of a batch are, a Python worker has only a few megabytes of them in hand."""
 
+import pickle
 import shutil
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from clausemill.models.words import WordTokenizer
 from clausemill.operators.inference import counted_embedding
 from clausemill.operators.windows import qa_windows
 from clausemill.plans import extract, generation, index
+from clausemill.queries import datasets
 from clausemill.queries import extract as extract_queries
 from clausemill.session import with_small_batches
 from tests.builders import FixedSpanModel, arrow_table, article, asked, labelled, qa, tuples
@@ -106,3 +108,14 @@ def test_small_batches_leave_the_caller_s_settings_alone(spark):
 def test_evaluating_extractors_hands_workers_small_batches(spark, wordy_folder):
     scores = extract_queries.evaluate_extractors(spark, wordy_folder)
     assert tuples(scores.where("clause = 'ALL'"), "model", "pairs") == [("llm", 2_000), ("span", 2_000)]
+
+
+def test_cutting_windows_hands_workers_small_batches(spark, wordy_folder):
+    assert tuples(datasets.qa_windows(spark, wordy_folder), "word_ends") == [([7_000],)] * 2_000
+
+
+def test_a_tokenizer_stays_small_however_many_spellings_it_meets():
+    tokenizer = WordTokenizer({"law": 7})
+    ids, *_ = tokenizer.ids([" ".join(f"Law, name{at}" for at in range(450_000)), *LONG_TEXTS])
+    assert ids.tolist() == [7, tokenizer.special.unknown] * 450_000
+    assert len(pickle.dumps(tokenizer)) < MAX_CHARS
