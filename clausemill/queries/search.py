@@ -16,6 +16,7 @@ from clausemill.operators.questions import PARAGRAPH_KEY, flatten_paragraphs
 from clausemill.operators.terms import Bags, Vocabulary
 from clausemill.plans import answer, index, relevance
 from clausemill.plans.answer import HIT_PREVIEW_CHARS
+from clausemill.queries.guards import in_small_batches
 from clausemill.queries.inputs import Inputs
 from clausemill.runtime import scratch_folder, side_by_side
 from clausemill.sources.collection import open_collection
@@ -29,6 +30,7 @@ def chunk_words(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.select("corpus", "chunk_id", "filename", "word_offset", "n_words", "text")
 
 
+@in_small_batches
 def embed_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph's unit-length vector, and how many of its words the encoder knows."""
     inputs = Inputs(spark, folder)

@@ -16,7 +16,7 @@ from clausemill.models.words import WordTokenizer
 from clausemill.operators.inference import counted_embedding
 from clausemill.operators.windows import qa_windows
 from clausemill.plans import extract, generation, index
-from clausemill.queries import datasets
+from clausemill.queries import datasets, search
 from clausemill.queries import extract as extract_queries
 from clausemill.session import with_small_batches
 from tests.builders import FixedSpanModel, arrow_table, article, asked, labelled, qa, tuples
@@ -119,3 +119,7 @@ def test_a_tokenizer_stays_small_however_many_spellings_it_meets():
     ids, *_ = tokenizer.ids([" ".join(f"Law, name{at}" for at in range(450_000)), *LONG_TEXTS])
     assert ids.tolist() == [7, tokenizer.special.unknown] * 450_000
     assert len(pickle.dumps(tokenizer)) < MAX_CHARS
+
+
+def test_embedding_paragraphs_hands_workers_small_batches(spark, wordy_folder):
+    assert tuples(search.embed_paragraphs(spark, wordy_folder).select(F.size("embedding"))) == [(384,)] * 2_000
