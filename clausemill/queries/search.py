@@ -39,6 +39,7 @@ def embed_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(*PARAGRAPH_KEY, "encoded.*")
 
 
+@in_small_batches
 def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """A new collection of the labelled training contracts' chunks."""
     inputs = Inputs(spark, folder)
@@ -46,6 +47,7 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.build_index(contracts, encoder, scratch_folder(spark, "collections"))
 
 
+@in_small_batches
 def append_index(spark: SparkSession, folder: str) -> DataFrame:
     """The stored collection after adding the chunks that it lacked, which are marked ``added``."""
     inputs = Inputs(spark, folder)
@@ -57,6 +59,7 @@ def append_index(spark: SparkSession, folder: str) -> DataFrame:
     return compared.selectExpr(*index.CHUNK_COLUMNS, "array_size(embedding) AS dims", "known IS NULL AS added")
 
 
+@in_small_batches
 def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     """What happened to each chunk when the stored collection was brought up to date with the corpus."""
     inputs = Inputs(spark, folder)
@@ -64,6 +67,7 @@ def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.refresh_index(contracts, encoder, collections)
 
 
+@in_small_batches
 def reembed_collection(spark: SparkSession, folder: str) -> DataFrame:
     """The stored collection after its move to the hashing encoder, and which chunks could and can be found."""
     inputs = Inputs(spark, folder)
@@ -155,6 +159,7 @@ def ask_question(spark: SparkSession, folder: str, question: str = SAMPLE_QUESTI
     return answer.ask(spark, question, inputs.collection_folder(encoder), encoder, SourceListGenerator())
 
 
+@in_small_batches
 def index_and_search(spark: SparkSession, folder: str) -> DataFrame:
     """From the corpus to hits in one run: build a collection and search it with every question."""
     inputs = Inputs(spark, folder)
@@ -165,12 +170,14 @@ def index_and_search(spark: SparkSession, folder: str) -> DataFrame:
     return hits.select("query_id", "rank", "chunk_id", "filename", "contract_type", "preview", "distance")
 
 
+@in_small_batches
 def retrieval_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Per clause, how well chunk retrieval finds the annotated passage within its own text."""
     inputs = Inputs(spark, folder)
     return search.retrieval_recall(inputs.asked(), inputs.encoder())
 
 
+@in_small_batches
 def evaluate_search(spark: SparkSession, folder: str) -> DataFrame:
     """How often keyword and vector search find training contracts that have the clause a question asks about."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "relevance")
@@ -179,6 +186,7 @@ def evaluate_search(spark: SparkSession, folder: str) -> DataFrame:
     return relevance.evaluate_search(articles, questions, inputs.encoder(), output, *categories, tasks=tasks)
 
 
+@in_small_batches
 def search_documents_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Five passages of ``documents`` for every text of ``benchmark``, by hashed terms and without a model."""
     inputs = Inputs(spark, folder)

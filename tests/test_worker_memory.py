@@ -123,3 +123,7 @@ def test_a_tokenizer_stays_small_however_many_spellings_it_meets():
 
 def test_embedding_paragraphs_hands_workers_small_batches(spark, wordy_folder):
     assert tuples(search.embed_paragraphs(spark, wordy_folder).select(F.size("embedding"))) == [(384,)] * 2_000
+
+
+def test_building_the_index_hands_workers_small_batches(spark, wordy_folder):
+    assert search.build_search_index(spark, wordy_folder).count() == 2_000
