@@ -51,7 +51,8 @@ def monitor_accuracy(
     def apply_batch(batch: MicroBatch) -> None:
         calls = materialize(batch.rows)
         mentioned = answers.join(broadcast_if_small(calls.select("article_id").distinct()), "article_id", "left_semi")
-        counts = salted_lookup(calls, mentioned, REQUEST_KEY, salt_by="reply_id").select(
+        # The golds of a batch grow with its calls, and to broadcast them Spark would pass them through its driver.
+        counts = salted_lookup(calls.hint("merge"), mentioned, REQUEST_KEY, salt_by="reply_id").select(
             "model",
             F.to_date("requested_at").alias("day"),
             *(flag.cast("bigint").alias(name) for name, flag in tallies.items()),

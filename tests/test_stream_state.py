@@ -3,6 +3,7 @@
 import pytest
 
 from clausemill.queries import streams
+from clausemill.sources.store import StoredTable
 from clausemill.sources.tables import Tables
 
 
@@ -30,3 +31,16 @@ def test_class_counts_have_one_state_partition_per_core(spark, odd_folder, state
 def test_daily_accuracy_has_one_state_partition_per_core(spark, odd_folder, state_partitions):
     streams.stream_daily_accuracy(spark, odd_folder)
     assert state_partitions == {spark.sparkContext.defaultParallelism}
+
+
+def test_daily_accuracy_broadcasts_article_ids_and_no_golds(spark, odd_folder, monkeypatch):
+    steps, replace = [], StoredTable.replace
+
+    def record(table, rows, **options):
+        steps.extend(rows._jdf.queryExecution().executedPlan().toString().splitlines())
+        return replace(table, rows, **options)
+
+    monkeypatch.setattr(StoredTable, "replace", record)
+    streams.stream_daily_accuracy(spark, odd_folder)
+    lookups = [step for step in steps if "Join " in step and "LeftSemi" not in step]
+    assert lookups and all("SortMergeJoin" in step for step in lookups)
