@@ -9,6 +9,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clausemill.functions.prompts import extraction_request
 from clausemill.functions.text import Sliding
@@ -177,6 +178,33 @@ def test_a_strict_resumption_ends_at_the_first_failed_call(spark, tmp_path, outp
     assert len(generator.messages()) == 1 and not StoredTable(spark, f"{output}/results").exists()
 
 
+def test_a_resumption_reads_each_paragraph_once(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(article_id):
+        reads.add(1)
+        return article_id
+
+    ids = F.udf(counted, "bigint").asNondeterministic()("article_id")
+    log, paragraphs = logged(spark, ("a", 0, "ok", "x")), asked(spark, *"xyz").withColumn("article_id", ids)
+    results = resume_extractions(log, paragraphs, lambda _: FixedGenerator("Ohio"), output, ONE_TRY)
+    assert tuples(results, "source") == [("logged",), ("new",), ("new",)] and reads.value == 3
+
+
+def test_a_resumption_copes_with_repeated_and_missing_ids_and_with_nothing_to_send(spark, output):
+    ids = F.expr("if(article_id < 4, article_id DIV 2, NULL)")
+    paragraphs = asked(spark, *"vwxyz").withColumn("article_id", ids)
+    log = logged(spark, ("a", 0, "ok", None), ("b", 0, "ok", "x"), ("b", 1, "ok", "y"), ("b", 7, "ok", "z"))
+    results = resume_extractions(log, paragraphs, lambda _: FixedGenerator("Ohio"), output, ONE_TRY)
+    assert tuples(results, "model", "article_id", "source", "predicted") == [
+        *[("a", 0, "logged", "")] * 2,
+        *[("a", 1, "new", "Ohio")] * 4,
+        *[("b", 0, "logged", "x")] * 2,
+        *[("b", 1, "logged", "y")] * 2,
+    ]
+    assert resume_extractions(log.limit(0), paragraphs, {}.get, output, ONE_TRY).isEmpty()
+
+
 def test_the_texts_of_failed_requests_are_written_once_however_many_waves_fail(spark, output):
     # Made-up noise, so that compression cannot hide a second copy.
     texts, calls = [Random(seed).randbytes(10_000).hex() for seed in range(40)], StoredTable(spark, f"{output}/calls")
