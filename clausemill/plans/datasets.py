prepare_qa_dataset: write the split folders without sorting the windows

Symptom: Each task held all its padded 512-token windows in memory, and spilled them to disk once its input split was large enough.
Evidence: The partitioned write sorted every window by folder; on 0.06 GB that stage peaked at 371 MB in a task, while no other stage passed 34 MB.
Fix: Keep one file open for each of the three folders, sharing one file's Parquet buffer, so that windows go to disk as they are made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1792 -> 1408 s, shuffle 0.00 -> 0.00 GB, spill 2.41 -> 0.00 GB, read 3.15 -> 3.10 GB, longest task 95 -> 70 s, peak JVM execution memory of a task 843 -> 67 MB; at 6 GB of input CPU 8626 -> 8081 s, shuffle 0.00 -> 0.00 GB, spill 17.95 -> 0.00 GB, read 18.93 -> 18.57 GB, longest task 160 -> 140 s, peak JVM execution memory of a task 2332 -> 67 MB; with hot keys, at 1 GB of input CPU 1439 -> 1639 s, shuffle 0.00 -> 0.00 GB, spill 2.55 -> 0.00 GB, read 3.15 -> 3.10 GB, longest task 71 -> 87 s, peak JVM execution memory of a task 877 -> 67 MB.

@@ -13,14 +13,16 @@ from clausemill.models.interfaces import Tokenizer
 from clausemill.operators.contracts import Contracts
 from clausemill.operators.labels import Labels
 from clausemill.operators.questions import QUESTION_KEY, asked_paragraphs, per_question
-from clausemill.operators.splits import SEED, VALIDATION_SHARE, grouped_split, validation_split
+from clausemill.operators.splits import SEED, TRAIN, VALIDATION, VALIDATION_SHARE, grouped_split, validation_split
 from clausemill.operators.tokens import MAX_LENGTH, tokenize_texts
 from clausemill.operators.windows import QA_WINDOW, WINDOW_KEY, qa_windows
 from clausemill.runtime import materialize, side_by_side
+from clausemill.session import unsorted_writes
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CLAUSE_TYPES
 
 SKIPPED = "skipped"
+SUBSETS = (TRAIN, VALIDATION, SKIPPED)
 
 
 def write_label_dictionary(names: DataFrame, output: str) -> Labels:
@@ -74,7 +76,9 @@ def prepare_qa_dataset(
     columns = [*WINDOW_KEY, "split", "input_ids", "attention_mask", "start_position", "end_position"]
     subset = F.when(F.col("skip_reason").isNull(), F.col("split")).otherwise(SKIPPED)
     rows = windows.select(*columns, "skip_reason", subset.alias("subset"))
-    stored = StoredTable(spark, f"{output}/examples").replace(rows, partition_by=["subset"])
+    # Padded windows are many times the size of their text, too much for a task to hold and sort.
+    with unsorted_writes(spark, len(SUBSETS)):
+        stored = StoredTable(spark, f"{output}/examples").replace(rows, partition_by=["subset"])
     counts = stored.groupBy("split").agg(
         F.expr("count_if(coalesce(window_no, 0) = 0) AS examples"),
         F.count("skip_reason").alias("skipped"),

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ SETTINGS = {
     # Recording the Python call site of every column expression quadruples planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,3 +49,27 @@ def with_small_batches(spark: SparkSession) -> SparkSession:
     Spark's default is 10,000 rows or 64 MB, and a worker still holds one batch while it reads the next.
     """
     return copy_session(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)})
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task writes to this many partition folders at once instead of sorting its rows by folder.
+
+    The open files share the buffer that Parquet gives a single one. The session's own settings return afterwards.
+    """
+    settings = {
+        # Spark goes back to sorting as soon as the limit is reached, not when it is passed.
+        "spark.sql.maxConcurrentOutputFileWriters": folders + 1,
+        "parquet.block.size": int(spark.conf.get("parquet.block.size", str(_ROW_GROUP_BYTES))) // folders,
+    }
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

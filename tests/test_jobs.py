@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clausemill.models.hashing import HashingEncoder
 from clausemill.models.words import SimilaritySpanModel, WordTokenizer
@@ -111,6 +112,22 @@ def test_the_qa_dataset_has_a_folder_per_split_and_accounts_for_every_example(sp
     assert (examples, sum(skipped), sum(windows)) == ((2, 6), 1, 8)
 
 
+def test_the_qa_dataset_is_written_with_a_file_open_for_every_folder(spark, output, monkeypatch):
+    limits, save, before = {}, DataFrameWriter.save, spark.conf.getAll
+
+    def record(writer, path):
+        limits[Path(path).parent.name] = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    contexts = [(0, "a"), (0, "a"), (1, None), (2, ""), (3, "b"), (4, "c"), (5, "d")]
+    articles = frame(spark, [article(at, None, context, qa()) for at, context in contexts], "articles")
+    rows = datasets.prepare_qa_dataset(articles, WordTokenizer(), output)
+    assert limits["examples"] > len(subfolders(spark, f"{output}/examples")) and spark.conf.getAll == before
+    assert tuples(rows, "article_id") == [(0,), (0,), (3,), (4,), (5,)]
+    assert (2, "empty context") in stored(spark, f"{output}/examples", "article_id", "skip_reason")
+
+
 def test_requests_are_json_lines_with_the_system_message_first(spark, output):
     extract.write_requests(asked(spark, "one\r\ntwo"), output)
     (line,) = [line for file in Path(output).rglob("part-*.json") for line in file.read_text().splitlines()]
