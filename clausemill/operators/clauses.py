@@ -17,8 +17,13 @@ def _wordings(articles: DataFrame, clause_types: Sequence[str]) -> DataFrame:
     return examples.select("*", F.posexplode_outer("answers.text").alias("answer_pos", "wording"))
 
 
-def clause_register(labelled: DataFrame, clause_types: Sequence[str] = CLAUSE_TYPES) -> DataFrame:
-    """For every contract of the labelled articles and every clause: its status and first wording."""
+def clause_register(
+    labelled: DataFrame, clause_types: Sequence[str] = CLAUSE_TYPES, names: DataFrame | None = None
+) -> DataFrame:
+    """For every contract of the labelled articles and every clause: its status and first wording.
+
+    Passing the ``names`` of those contracts, with their types, saves a second scan of the articles.
+    """
     found = (
         _wordings(labelled, clause_types)
         .groupBy("corpus", F.col("title").alias("filename"), "clause")
@@ -29,8 +34,9 @@ def clause_register(labelled: DataFrame, clause_types: Sequence[str] = CLAUSE_TY
             F.count_distinct("wording").alias("n_wordings"),
         )
     )
-    contracts = contract_parts(labelled).select(*CONTRACT_KEY, "contract_type").distinct()
-    entries = contracts.withColumn("clause", F.explode(constant(list(clause_types), "array<string>")))
+    if names is None:
+        names = contract_parts(labelled).select(*CONTRACT_KEY, "contract_type").distinct()
+    entries = names.withColumn("clause", F.explode(constant(list(clause_types), "array<string>")))
     return entries.join(found, [*CONTRACT_KEY, "clause"], "left").selectExpr(
         *CONTRACT_KEY,
         "clause",

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clausemill.functions.common import constant
 from clausemill.functions.keywords import first_keyword
 from clausemill.models.interfaces import Encoder
 from clausemill.operators.clauses import clause_register
-from clausemill.operators.contracts import labelled_articles, labelled_contracts
+from clausemill.operators.contracts import Contracts, labelled_articles, labelled_contracts
 from clausemill.operators.metrics import ranking_scores
 from clausemill.operators.search import HITS, keyword_search, search_chunks
 from clausemill.operators.skew import salted_lookup
 from clausemill.operators.terms import Bags, Vocabulary
 from clausemill.plans.index import add_contracts
-from clausemill.runtime import collect_bounded, scratch_folder, side_by_side, stage
+from clausemill.runtime import scratch_folder, side_by_side, stage
 from clausemill.sources.collection import open_collection
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES
@@ -42,7 +42,9 @@ def evaluate_search(
     spark = articles.sparkSession
     asked = questions.select("query_id", "question", first_keyword("question", clause_types).alias("clause"))
     asked = asked.where("clause IS NOT NULL")
-    contracts = labelled_contracts(articles, contract_types, tasks=tasks)
+    gathered = labelled_contracts(articles, contract_types, tasks=tasks)
+    # All three steps start from the contracts, so they are assembled once. Oversized ones are stored already.
+    contracts = Contracts(stage(gathered.whole, "contracts"), gathered.parts)
 
     def by_keywords() -> DataFrame:
         bags = Bags.of(contracts).materialized()
@@ -53,22 +55,29 @@ def evaluate_search(
         add_contracts(contracts, encoder, collection)
         return search_chunks(asked, collection.read(), encoder, k, one_per_contract=True)
 
-    def annotated() -> DataFrame:
-        register = clause_register(labelled_articles(articles, contract_types), clause_types)
-        return stage(register.selectExpr("filename", "clause", "status = 'present' AS relevant"), "judgements")
+    def annotated() -> tuple[DataFrame, dict[str, float | None]]:
+        names = contracts.names()
+        register = clause_register(labelled_articles(articles, contract_types, names=names), clause_types, names)
+        return _relevant_pairs(register, clause_types)
 
-    *rankings, judgements = side_by_side(spark, by_keywords, by_vectors, annotated)
+    *rankings, (judgements, shares) = side_by_side(spark, by_keywords, by_vectors, annotated)
     keyword, vector = (
         ranking.select(F.lit(method).alias("method"), "query_id", "rank", "filename")
         for method, ranking in zip(METHODS, rankings)
     )
     hits = stage(keyword.union(vector).join(asked.drop("question"), "query_id"), "hits")
     hits = salted_lookup(hits, judgements, ["clause", "filename"], salt_by="query_id")
-    hits = hits.select("method", "query_id", "clause", "rank", "filename", "relevant")
+    hits = hits.select("method", "query_id", "clause", "rank", "filename", F.expr("relevant IS TRUE AS relevant"))
     hits = StoredTable(spark, f"{output}/hits").replace(hits)
 
-    shares = judgements.groupBy("clause").agg(F.expr("avg(int(relevant)) AS share"))
-    shares = dict(zip(*collect_bounded(shares, len(clause_types), "clauses").to_pydict().values()))
     chance = F.coalesce(constant(shares, "map<string, double>")[F.col("clause")], F.lit(0.0))
     scores = ranking_scores(asked.withColumn("chance", chance), hits, METHODS, k)
     return StoredTable(spark, f"{output}/comparison").replace(scores)
+
+
+def _relevant_pairs(register: DataFrame, clause_types: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
+    """The pairs of contract and clause that are ``relevant``, and each clause's share of all contracts, in one pass."""
+    judged, totals = register.selectExpr("filename", "clause", "status = 'present' AS relevant"), Observation()
+    shares = (F.avg(F.when(F.col("clause") == clause, F.col("relevant").cast("int"))) for clause in clause_types)
+    relevant = stage(judged.observe(totals, F.array(*shares).alias("shares")).where("relevant"), "judgements")
+    return relevant, dict(zip(clause_types, totals.get["shares"]))

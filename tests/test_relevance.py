@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from clausemill.models.hashing import HashingEncoder
 from clausemill.operators.metrics import ranking_scores
@@ -6,6 +7,7 @@ from clausemill.plans.relevance import evaluate_search
 from tests.builders import article, frame, qa, stored, tuples
 
 QUESTIONS = "query_id bigint, clause string, chance double"
+ASKED = "query_id bigint, question string"
 HITS = "method string, query_id bigint, rank int, relevant boolean"
 
 
@@ -25,3 +27,34 @@ def test_a_hit_is_relevant_if_its_contract_is_annotated_with_the_clause(spark, o
     assert tuples(scores, "questions", "precision_at_2", "mrr", "chance") == [pytest.approx((1, 0.5, 1.0, 0.2))] * 4
     judged = stored(spark, f"{output}/hits", "method", "rank", "relevant")
     assert judged == [("keyword", 1, True), ("vector", 1, True), ("vector", 2, False)]
+
+
+def test_the_articles_are_read_once_each_for_types_texts_and_annotations(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(title):
+        reads.add(1)
+        return title
+
+    rows = [article(at, f"{at} Supply Agreement", "the governing law " * 5, qa(text="law")) for at in range(5)]
+    articles = frame(spark, rows, "articles").withColumn("title", F.udf(counted).asNondeterministic()("title"))
+    evaluate_search(articles, frame(spark, [(1, "Which governing law?")], ASKED), HashingEncoder(), output)
+    assert reads.value == 3 * len(rows)
+
+
+def test_chance_counts_each_labelled_contract_once_whatever_its_articles(spark, output):
+    text, question = "the governing law is that of Ohio " * 3, frame(spark, [(1, "Which governing law?")], ASKED)
+    rows = [article(0, "Repeated Supply Agreement", text, qa(text="Ohio"))] * 2
+    rows += [article(at, f"{at} Supply Agreement", text) for at in (1, 2, 3)]
+    rows += [article(4, None, text, qa(text="Ohio")), article(5, "Empty Supply Agreement", None, qa(text="Ohio"))]
+    rows += [article(at, "Oversized Supply Agreement", text, qa(text="Ohio")) for at in range(6, 306)]
+    scores = evaluate_search(frame(spark, rows, "articles"), question, HashingEncoder(), output)
+    assert tuples(scores, "precision_at_5", "chance") == [(0.4, 0.4)] * 4
+    assert stored(spark, f"{output}/hits", "relevant") == [(False,)] * 6 + [(True,)] * 4
+
+
+@pytest.mark.parametrize(("clause_types", "expected"), [(["Governing Law"], [(1, 0.0)] * 4), ([], [(0, None)] * 2)])
+def test_a_search_of_no_contracts_is_scored_all_the_same(spark, output, clause_types, expected):
+    articles, question = frame(spark, [], "articles"), frame(spark, [(1, "Which governing law?")], ASKED)
+    scores = evaluate_search(articles, question, HashingEncoder(), output, clause_types=clause_types)
+    assert tuples(scores, "questions", "chance") == expected
