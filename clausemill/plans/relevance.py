@@ -15,7 +15,7 @@ from clausemill.operators.search import HITS, keyword_search, search_chunks
 from clausemill.operators.skew import salted_lookup
 from clausemill.operators.terms import Bags, Vocabulary
 from clausemill.plans.index import add_contracts
-from clausemill.runtime import scratch_folder, side_by_side, stage
+from clausemill.runtime import materialize, scratch_folder, side_by_side, stage
 from clausemill.sources.collection import open_collection
 from clausemill.sources.store import StoredTable
 from clausemill.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES
@@ -43,11 +43,12 @@ def evaluate_search(
     asked = questions.select("query_id", "question", first_keyword("question", clause_types).alias("clause"))
     asked = asked.where("clause IS NOT NULL")
     gathered = labelled_contracts(articles, contract_types, tasks=tasks)
-    # All three steps start from the contracts, so they are assembled once. Oversized ones are stored already.
-    contracts = Contracts(stage(gathered.whole, "contracts"), gathered.parts)
+    # Both methods read the texts, so they are assembled once; oversized ones are stored already. A checkpoint is
+    # read back row by row, where a Parquet scan would hold thousands of contracts at a time.
+    contracts = Contracts(materialize(gathered.whole), gathered.parts)
+    bags = Bags.of(contracts).materialized()
 
     def by_keywords() -> DataFrame:
-        bags = Bags.of(contracts).materialized()
         return keyword_search(asked, bags, Vocabulary.fit(bags), k)
 
     def by_vectors() -> DataFrame:
@@ -56,9 +57,9 @@ def evaluate_search(
         return search_chunks(asked, collection.read(), encoder, k, one_per_contract=True)
 
     def annotated() -> tuple[DataFrame, dict[str, float | None]]:
-        names = contracts.names()
+        names = bags.names()
         register = clause_register(labelled_articles(articles, contract_types, names=names), clause_types, names)
-        return _relevant_pairs(register, clause_types)
+        return _judgements(register, clause_types)
 
     *rankings, (judgements, shares) = side_by_side(spark, by_keywords, by_vectors, annotated)
     keyword, vector = (
@@ -75,9 +76,14 @@ def evaluate_search(
     return StoredTable(spark, f"{output}/comparison").replace(scores)
 
 
-def _relevant_pairs(register: DataFrame, clause_types: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
-    """The pairs of contract and clause that are ``relevant``, and each clause's share of all contracts, in one pass."""
+def _judgements(register: DataFrame, clause_types: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
+    """The pairs of contract and clause that are ``relevant``, and each clause's share of all contracts, in one pass.
+
+    A clause that is listed twice keeps its other pairs too, so that its hits repeat alike, relevant or not.
+    """
     judged, totals = register.selectExpr("filename", "clause", "status = 'present' AS relevant"), Observation()
     shares = (F.avg(F.when(F.col("clause") == clause, F.col("relevant").cast("int"))) for clause in clause_types)
-    relevant = stage(judged.observe(totals, F.array(*shares).alias("shares")).where("relevant"), "judgements")
-    return relevant, dict(zip(clause_types, totals.get["shares"]))
+    repeated = [clause for clause in clause_types if clause_types.count(clause) > 1]
+    judged = judged.observe(totals, F.array(*shares).alias("shares"))
+    kept = stage(judged.where(F.col("relevant") | F.col("clause").isin(repeated)), "judgements")
+    return kept, dict(zip(clause_types, totals.get["shares"]))

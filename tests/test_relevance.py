@@ -53,6 +53,17 @@ def test_chance_counts_each_labelled_contract_once_whatever_its_articles(spark,
     assert stored(spark, f"{output}/hits", "relevant") == [(False,)] * 6 + [(True,)] * 4
 
 
+def test_a_clause_listed_twice_leaves_the_share_of_relevant_hits_as_it_is(spark, output):
+    text, question = "the governing law is that of Ohio " * 3, frame(spark, [(1, "Which governing law?")], ASKED)
+    rows = [article(0, "0 Supply Agreement", text, qa(text="Ohio"))]
+    rows += [article(at, f"{at} Supply Agreement", text) for at in range(1, 5)]
+    articles = frame(spark, rows, "articles")
+    scores = evaluate_search(articles, question, HashingEncoder(), output, clause_types=["Governing Law"] * 2)
+    assert tuples(scores, "chance") == [(0.2,)] * 4
+    relevant = stored(spark, f"{output}/hits", "relevant")
+    assert relevant.count((True,)) / len(relevant) == 0.2
+
+
 @pytest.mark.parametrize(("clause_types", "expected"), [(["Governing Law"], [(1, 0.0)] * 4), ([], [(0, None)] * 2)])
 def test_a_search_of_no_contracts_is_scored_all_the_same(spark, output, clause_types, expected):
     articles, question = frame(spark, [], "articles"), frame(spark, [(1, "Which governing law?")], ASKED)
